@@ -77,11 +77,13 @@ def newest_snapshot(snapshots: DataFrame) -> DataFrame:
 
 
 def _latest_per_subject(snapshot: DataFrame, *keys: Column) -> DataFrame:
-    details = F.struct(*[name for name in snapshot.columns if name not in _SUBJECT])
+    """The remaining columns break any tie, so that every run and every report keeps the same row."""
+    recency = ("last_refresh_time", "name")
+    details = [name for name in snapshot.columns if name not in (*_SUBJECT, *recency)]
     return (
         snapshot.where(F.array_size("target_resources") > 0)
         .groupBy(*keys, *_SUBJECT)
-        .agg(F.max_by(details, F.struct("last_refresh_time", "name")).alias("latest"))
+        .agg(F.max(F.struct(*recency, *details)).alias("latest"))
         .select(*_SUBJECT, "latest.*")
     )
 

@@ -22,6 +22,14 @@ COMPONENT_SCHEMA = """
 """
 
 
+def _level_variance(values: np.ndarray, steps: np.ndarray, drift: float, horizon: int) -> np.ndarray:
+    """What ARIMA cannot know about the coming level: further steps, and whether its recent slope will last."""
+    ahead = np.arange(1, horizon + 1)
+    recent = values[-LEVEL_WINDOW:]
+    slope = np.polyfit(np.arange(len(recent)), recent, 1)[0]
+    return ahead * np.sum(np.diff(steps) ** 2) / len(values) + (ahead * (slope - drift)) ** 2
+
+
 def _fit(days: np.ndarray, costs: np.ndarray, horizon: int) -> dict[str, object]:
     parts = decompose(days, costs)
     cleaned = costs - parts.season - parts.spikes - parts.steps
@@ -35,6 +43,7 @@ def _fit(days: np.ndarray, costs: np.ndarray, horizon: int) -> dict[str, object]
 
     model = fit_arima(values, observed)
     future, future_variance = forecast_arima(model, values, horizon)
+    future_variance += _level_variance(values, parts.steps, model.mean * model.differences, horizon)
     residuals = model.residuals[slots]
     routine_miss = np.quantile(np.abs(residuals + parts.spikes), MIN_COVERAGE, method="higher")
     extra_variance = max((routine_miss / _COVERED_DEVIATIONS) ** 2 - model.variance, 0.0)
