@@ -7,7 +7,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
-from zoneinfo import ZoneInfo
+from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
+
+from spendloom.errors import SettingsError
 
 # Output column -> the label keys that may fill it.
 ColumnKeys = Mapping[str, Sequence[str]]
@@ -87,7 +89,7 @@ class LabelColumns:
     def __post_init__(self) -> None:
         for column, keys in {**self.resource, **self.project, **self.tags}.items():
             if isinstance(keys, str) or not keys:
-                raise ValueError(f"label column {column} needs a non-empty list of keys")
+                raise SettingsError(f"label column {column} needs a non-empty list of keys")
 
 
 @dataclass(frozen=True)
@@ -137,20 +139,21 @@ class Settings:
 
     def __post_init__(self) -> None:
         if self.as_of.tzinfo is None:
-            raise ValueError("as_of must carry a time zone")
+            raise SettingsError("as_of must carry a time zone")
+        try:
+            ZoneInfo(self.time_zone)
+        except ZoneInfoNotFoundError as error:
+            raise SettingsError(f"unknown time zone {self.time_zone}") from error
 
     @classmethod
     def from_file(cls, path: str, as_of: datetime) -> Settings:
         """Read settings from a TOML file whose keys and sections are named like the fields."""
-        values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
-        return cls(
-            as_of=as_of,
-            provider=Provider(**values.pop("provider", {})),
-            labels=LabelColumns(**values.pop("labels", {})),
-            model=ModelSettings(**values.pop("model", {})),
-            alerts=AlertSettings(**values.pop("alerts", {})),
-            **values,
-        )
+        sections = {"provider": Provider, "labels": LabelColumns, "model": ModelSettings, "alerts": AlertSettings}
+        try:
+            values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+            return cls(as_of, **values | {name: section(**values.get(name, {})) for name, section in sections.items()})
+        except (OSError, TypeError, tomllib.TOMLDecodeError) as error:
+            raise SettingsError(f"{path}: {error}") from error
 
     @property
     def open_ingest_day(self) -> date:

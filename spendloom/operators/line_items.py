@@ -79,7 +79,7 @@ def reportable(export: DataFrame, settings: Settings, since: date | None = None)
 
     ``since`` names a later first usage day. Both limits reach the scan as plain comparisons.
     """
-    first_instant = local_midnight(since or settings.start_date, settings.time_zone)
+    first_instant = local_midnight(max(since or date.min, settings.start_date), settings.time_zone)
     closed = ingested(export, settings.start_date, settings.last_closed_day)
     return with_usage_day(closed.where(F.col("usage_start_time") >= first_instant), settings.time_zone)
 

@@ -43,8 +43,10 @@ def _text(kind: str, text: Column) -> Column:
 
 
 def _block(kind: str, **parts: Column) -> Column:
-    members = [part.alias(name) for name, part in parts.items()]
-    return F.to_variant_object(F.struct(F.lit(kind).alias("type"), *members))
+    """One block of the message. The parts it does not have are null, and left out of the JSON."""
+    text_type = "struct<type: string, text: string>"
+    absent = {"text": F.lit(None).cast(text_type), "fields": F.lit(None).cast(f"array<{text_type}>")}
+    return F.struct(F.lit(kind).alias("type"), *[part.alias(name) for name, part in (absent | parts).items()])
 
 
 def _message() -> Column:
@@ -58,9 +60,8 @@ def _message() -> Column:
         _block("divider"),
         _block("section", text=_text("mrkdwn", F.col("advice"))),
     )
-    return F.to_json(
-        F.struct(F.col("slack_recipient_list").alias("channel"), F.col("title").alias("text"), blocks.alias("blocks"))
-    )
+    envelope = [F.col("slack_recipient_list").alias("channel"), F.col("title").alias("text"), blocks.alias("blocks")]
+    return F.to_json(F.struct(*envelope), {"ignoreNullFields": "true"})
 
 
 def render(alerts: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ sends an alert twice nor suppresses it because of its own first attempt.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,79 +46,81 @@ def finished_loads(warehouse: Warehouse) -> list[str]:
     return sorted(load_id for (load_id,) in warehouse.alert_outcomes.partitions())
 
 
-def _next_run_id(warehouse: Warehouse) -> str:
-    numbers = [int(load.removeprefix(_RUN_PREFIX)) for load in finished_loads(warehouse) if load.startswith(_RUN_PREFIX)]
-    return f"{_RUN_PREFIX}{max(numbers, default=0) + 1:06d}"
-
-
-def _log_before(warehouse: Warehouse, load_id: str) -> DataFrame:
-    return warehouse.alert_log.read().where(F.col(LOAD_ID) != load_id)
-
-
-def _deliver(
-    warehouse: Warehouse, load_id: str, decided: DataFrame, generator: TextGenerator | None, skipped: DataFrame | None
-) -> DataFrame:
-    """Store a run's messages, log rows and outcomes, and return the outcomes as stored."""
-    # Computed once: the generator may be slow, and may not say the same thing twice.
-    explained = materialize(advice.with_advice(decided, generator).drop("prompt", "service_history", "sku_history"))
-    as_of, table = warehouse.settings.as_of, warehouse.alert_outcomes
-    run_concurrently(
-        warehouse.spark,
-        lambda: warehouse.alert_log.put_load(alert_log.log_rows(explained, as_of), load_id),
-        lambda: warehouse.alert_outbox.put_load(
-            messages.render(alert_log.log_rows(explained, as_of, "project_name")), load_id
-        ),
-    )
-
-    outcomes = schemas.no_rows(warehouse.spark, table.schema)
-    columns = outcomes.columns
-    amounts = {"actual_cost": F.col("total_net_cost").try_cast(MONEY), "expected_spend": F.col("forecast_upper_bound")}
-    outcomes = outcomes.unionByName(explained.withColumns(amounts), allowMissingColumns=True)
-    if skipped is not None:
-        outcomes = outcomes.unionByName(skipped.withColumn("status", F.lit(alert_log.SKIPPED)), allowMissingColumns=True)
-    table.put_load(outcomes.select(columns), load_id)
-    return table.read(load_id=[load_id])
-
-
-def run_alerts(
-    warehouse: Warehouse,
-    scores: DataFrame,
-    costs: DataFrame,
-    overrides: DataFrame,
-    owners: DataFrame,
-    generator: TextGenerator | None = None,
-) -> DataFrame:
-    """The daily alert run over baseline or model ``scores``. Returns one outcome per anomaly and owner."""
-    settings, run_id = warehouse.settings, _next_run_id(warehouse)
-    log = _log_before(warehouse, run_id)
-    eligible = anomalies.eligible_anomalies(anomalies.anomaly_metrics(scores), overrides, owners, log, settings)
-    pending = materialize(anomalies.unalerted(eligible))
-    decided = triage(pending, "owner", costs, incidents.history(log, settings.alerts), settings.alerts)
-    return _deliver(warehouse, run_id, decided, generator, skipped=None)
-
-
-def handle_calls(
-    warehouse: Warehouse, calls: DataFrame, costs: DataFrame, generator: TextGenerator | None = None
-) -> DataFrame:
-    """Handle the JSON alert requests in ``calls`` that have no outcome yet. Returns one outcome for each."""
-    run_id = _next_run_id(warehouse)
-    past = incidents.history(_log_before(warehouse, run_id), warehouse.settings.alerts)
-    return handle_calls_as(warehouse, run_id, calls, costs, past, generator)
-
-
-def handle_calls_as(
-    warehouse: Warehouse,
-    load_id: str,
-    calls: DataFrame,
-    costs: DataFrame,
-    past: DataFrame,
-    generator: TextGenerator | None = None,
-) -> DataFrame:
-    """`handle_calls` under a given load id and against a given incident history."""
-    answered = warehouse.alert_outcomes.read().where(F.col(LOAD_ID) != load_id).select("call_id")
-    decoded = materialize(alert_calls.decode(calls.join(answered, "call_id", "left_anti")))
-    decided = triage(alert_calls.accepted(decoded), "call_id", costs, past, warehouse.settings.alerts)
-    return _deliver(warehouse, load_id, decided, generator, alert_calls.skipped(decoded))
+@dataclass(frozen=True)
+class AlertHandler:
+    """Handles anomalies or JSON requests for one warehouse. Its methods return the outcomes as stored.
+
+    Attributes:
+        costs: The cost rows that anomalies are attributed from; by default the stored summary.
+        generator: Writes the advice; by default it is put together offline.
+        earlier_log: An alert log kept elsewhere, which counts as history but is not written to.
+    """
+
+    warehouse: Warehouse
+    costs: DataFrame | None = None
+    generator: TextGenerator | None = None
+    earlier_log: DataFrame | None = None
+
+    def run_daily(self, scores: DataFrame, overrides: DataFrame, owners: DataFrame) -> DataFrame:
+        """Alert on the anomalies in baseline or model ``scores`` that pass their thresholds and are not yet logged."""
+        settings, run_id = self.warehouse.settings, self._next_run_id()
+        log = self._log_before(run_id)
+        eligible = anomalies.eligible_anomalies(anomalies.anomaly_metrics(scores), overrides, owners, log, settings)
+        pending = materialize(anomalies.unalerted(eligible))
+        return self._store(run_id, self._decide(pending, "owner", incidents.history(log, settings.alerts)))
+
+    def handle_calls(self, calls: DataFrame) -> DataFrame:
+        """Handle the requests in ``calls`` that have no outcome yet."""
+        run_id = self._next_run_id()
+        return self._answer(run_id, calls, incidents.history(self._log_before(run_id), self.warehouse.settings.alerts))
+
+    def handle_stream_batch(self, calls: DataFrame, stream: str, load_id: str) -> DataFrame:
+        """Like `handle_calls`, as if the earlier loads of ``stream`` had been part of the same run."""
+        if load_id in finished_loads(self.warehouse):
+            return self.warehouse.alert_outcomes.read(load_id=[load_id])
+        log, same_stream = self._log_before(load_id), F.col(LOAD_ID).startswith(f"{stream}-")
+        past = incidents.history(log.where(~same_stream), self.warehouse.settings.alerts, log.where(same_stream))
+        return self._answer(load_id, calls, past)
+
+    def _next_run_id(self) -> str:
+        runs = [load for load in finished_loads(self.warehouse) if load.startswith(_RUN_PREFIX)]
+        last_number = max((int(run.removeprefix(_RUN_PREFIX)) for run in runs), default=0)
+        return f"{_RUN_PREFIX}{last_number + 1:06d}"
+
+    def _log_before(self, load_id: str) -> DataFrame:
+        log = self.warehouse.alert_log.read().where(F.col(LOAD_ID) != load_id)
+        if self.earlier_log is None:
+            return log
+        return log.unionByName(self.earlier_log.withColumn(LOAD_ID, F.lit(ADOPTED)))
+
+    def _answer(self, load_id: str, calls: DataFrame, past: DataFrame) -> DataFrame:
+        answered = self.warehouse.alert_outcomes.read().where(F.col(LOAD_ID) != load_id).select("call_id")
+        decoded = materialize(alert_calls.decode(calls.join(answered, "call_id", "left_anti")))
+        skipped = alert_calls.skipped(decoded).withColumn("status", F.lit(alert_log.SKIPPED))
+        decided = self._decide(alert_calls.accepted(decoded), "call_id", past)
+        return self._store(load_id, decided.unionByName(skipped, allowMissingColumns=True))
+
+    def _decide(self, alerts: DataFrame, order_by: str, past: DataFrame) -> DataFrame:
+        costs = self.warehouse.daily_summary.read() if self.costs is None else self.costs
+        decided = triage(alerts, order_by, costs, past, self.warehouse.settings.alerts)
+        # Computed once: the generator may be slow, and may not say the same thing twice.
+        explained = advice.with_advice(decided, self.generator)
+        return materialize(explained.select(*alerts.columns, *_VERDICT, "error", "advice"))
+
+    def _store(self, load_id: str, decided: DataFrame) -> DataFrame:
+        warehouse = self.warehouse
+        as_of, table = warehouse.settings.as_of, warehouse.alert_outcomes
+        outbox = messages.render(alert_log.log_rows(decided, as_of, "project_name"))
+        run_concurrently(
+            warehouse.spark,
+            lambda: warehouse.alert_outbox.put_load(outbox, load_id),
+            lambda: warehouse.alert_log.put_load(alert_log.log_rows(decided, as_of), load_id),
+        )
+        outcomes = decided.withColumns(
+            {"actual_cost": F.col("total_net_cost").try_cast(MONEY), "expected_spend": F.col("forecast_upper_bound")}
+        )
+        table.put_load(schemas.padded(outcomes, table.schema), load_id)
+        return table.read(load_id=[load_id])
 
 
 def call_outcomes(outcomes: DataFrame) -> DataFrame:

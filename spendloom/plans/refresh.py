@@ -12,9 +12,10 @@ from collections.abc import Callable, Iterator, Sequence
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendloom.errors import SpendloomError
 from spendloom.operators import labels, line_items, recommendations, summary, taxonomy
 from spendloom.plans import run_log
 from spendloom.plans.run_log import Run
@@ -23,18 +24,21 @@ from spendloom.session import materialize, run_concurrently
 from spendloom.sources import exports, schemas
 from spendloom.sources.tables import LOAD_ID, Table
 
-# Brings one or more tables up to date for some usage days, or for all of them if given None.
-Stage = Callable[[Warehouse, Sequence[date] | None], None]
+# Some usage days, or None for all of them.
+Days = Sequence[date] | None
 
+# Brings one or more tables up to date for the given days.
+Stage = Callable[[Warehouse, Days], None]
 
-def _rebuild(target: Table, source: Table, build: Callable[[DataFrame], DataFrame], days: Sequence[date] | None) -> None:
+
+def _rebuild(target: Table, source: Table, build: Callable[[DataFrame], DataFrame], days: Days) -> None:
     if days is None:
         target.overwrite(build(source.read()))
     elif days:
         target.replace(build(source.read(usage_start_date=days)), usage_start_date=days)
 
 
-def rebuild_summary(warehouse: Warehouse, days: Sequence[date] | None) -> None:
+def rebuild_summary(warehouse: Warehouse, days: Days) -> None:
     """Recompute days of the daily summary from the detail table."""
 
     def summarize(detail: DataFrame) -> DataFrame:
@@ -43,7 +47,7 @@ def rebuild_summary(warehouse: Warehouse, days: Sequence[date] | None) -> None:
     _rebuild(warehouse.daily_summary, warehouse.usage_detail, summarize, days)
 
 
-def rebuild_derived_tables(warehouse: Warehouse, days: Sequence[date] | None) -> None:
+def rebuild_derived_tables(warehouse: Warehouse, days: Days) -> None:
     """Recompute days of the label tables and the wide table, and all of the sliding project spend."""
     settings, source = warehouse.settings, warehouse.daily_summary
 
@@ -105,7 +109,8 @@ def reload_detail(warehouse: Warehouse, export: DataFrame, through: date, run: R
     """Overwrite the detail table with all line items ingested from the start date through ``through``."""
     settings = warehouse.settings
     items = line_items.ingested(exports.billing_export(export), settings.start_date, through)
-    rows = line_items.with_usage_day(items, settings.time_zone).withColumn(LOAD_ID, F.lit(_load_id(settings.start_date)))
+    first_load = items.withColumn(LOAD_ID, F.lit(_load_id(settings.start_date)))
+    rows = line_items.with_usage_day(first_load, settings.time_zone)
     written = warehouse.usage_detail.overwrite(rows, *_load_metrics())
     if run is not None:
         _note_load(run, written.metrics)
@@ -116,7 +121,7 @@ def _load_id(first_ingest_day: date) -> str:
     return f"from-{first_ingest_day}"
 
 
-def _load_metrics() -> list:
+def _load_metrics() -> list[Column]:
     return [F.count("*").alias("rows"), F.max("ingest_date").alias("ingest_day"), F.max(DAY).alias("usage_day")]
 
 
@@ -140,7 +145,7 @@ def load_increment(
     export = exports.billing_export(export)
     start = current_position(warehouse)
     if start.unfinished_reset:
-        raise RuntimeError(f"the last {start.unfinished_reset} did not finish; run it again first")
+        raise SpendloomError(f"the last {start.unfinished_reset} did not finish; run it again first")
     first_day = start.bookmark + timedelta(days=1)
     last_day = min(through or date.max, warehouse.settings.last_closed_day)
     with run_log.logged_run(warehouse, start, run_log.INCREMENT) as run:
@@ -156,7 +161,7 @@ def daily_refresh(warehouse: Warehouse, export: DataFrame, snapshots: DataFrame
     warehouse.threshold_settings.create()
     first_new_day = current_position(warehouse).bookmark + timedelta(days=1)
 
-    def refresh_dimensions(warehouse: Warehouse, _: Sequence[date] | None) -> None:
+    def refresh_dimensions(warehouse: Warehouse, _: Days) -> None:
         extend_taxonomy(warehouse, export, first_new_day)
         if snapshots is not None:
             rebuild_recommendations(warehouse, snapshots)
@@ -193,7 +198,7 @@ def adopt(warehouse: Warehouse, export: DataFrame, log: DataFrame, stages: Seque
     Returns the bookmark, from which the next increment carries on.
     """
     if warehouse.batch_log.partitions():
-        raise RuntimeError(f"{warehouse.root} already has runs of its own")
+        raise SpendloomError(f"{warehouse.root} already has runs of its own")
     bookmark = run_log.position(log, warehouse.settings.start_date).bookmark
     reload_detail(warehouse, export, min(bookmark, warehouse.settings.last_closed_day))
     for stage in stages:
@@ -219,7 +224,7 @@ def withdraw(warehouse: Warehouse, since: date, stages: Sequence[Stage] = ALL_ST
     detail, start_date = warehouse.usage_detail, warehouse.settings.start_date
     start = current_position(warehouse)
     if start.unfinished_reset == run_log.FULL_REFRESH:
-        raise RuntimeError(f"the last {start.unfinished_reset} did not finish; run it again first")
+        raise SpendloomError(f"the last {start.unfinished_reset} did not finish; run it again first")
     with run_log.logged_run(warehouse, start, run_log.WITHDRAWAL) as run:
         detail.finish_update()
         affected = materialize(line_items.ingested(detail.read(), since).groupBy(DAY, LOAD_ID).count())

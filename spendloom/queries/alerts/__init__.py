@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,15 +45,11 @@ def _calls_to_send(data: Snapshot) -> DataFrame:
     return decided.where(F.col("status") == alert_log.SENT)
 
 
-def _warehouse_with_log(data: Snapshot) -> Warehouse:
-    warehouse = data.new_warehouse()
-    alerting.adopt_alert_log(warehouse, data.table("alert_log"))
-    return warehouse
-
-
 def _alert_on(data: Snapshot, warehouse: Warehouse, scores: DataFrame) -> DataFrame:
-    overrides, owners = data.table("threshold_settings"), data.table("project_owners")
-    return alerting.anomaly_outcomes(alerting.run_alerts(warehouse, scores, data.costs(), overrides, owners))
+    first_compared_day = data.settings.alert_days[0] - timedelta(days=attribution.LOOKBACK_DAYS)
+    handler = alerting.AlertHandler(warehouse, data.costs(first_compared_day), earlier_log=data.table("alert_log"))
+    outcomes = handler.run_daily(scores, data.table("threshold_settings"), data.table("project_owners"))
+    return alerting.anomaly_outcomes(outcomes)
 
 
 def latest_alert_status(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -123,15 +121,16 @@ def anomaly_advice(
 def handle_alert_calls(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Handle the waiting requests, writing outbox and log; report each as sent, suppressed or an error."""
     data = Snapshot(spark, folder, settings)
-    outcomes = alerting.handle_calls(_warehouse_with_log(data), data.table("alert_calls"), data.costs())
-    return alerting.call_outcomes(outcomes)
+    handler = alerting.AlertHandler(data.new_warehouse(), data.costs(), earlier_log=data.table("alert_log"))
+    return alerting.call_outcomes(handler.handle_calls(data.table("alert_calls")))
 
 
 def alert_log_append(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Handle the waiting requests; return the rows that this added to the stored alert log."""
     data = Snapshot(spark, folder, settings)
-    warehouse = _warehouse_with_log(data)
-    alerting.handle_calls(warehouse, data.table("alert_calls"), data.costs())
+    warehouse = data.new_warehouse()
+    alerting.adopt_alert_log(warehouse, data.table("alert_log"))
+    alerting.AlertHandler(warehouse, data.costs()).handle_calls(data.table("alert_calls"))
     return warehouse.alert_log.read().where(F.col(LOAD_ID).isin(alerting.finished_loads(warehouse))).drop(LOAD_ID)
 
 
@@ -147,12 +146,12 @@ def alert_messages(spark: SparkSession, folder: str, settings: Settings = DEFAUL
 def daily_alert_run(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The daily alert run on baseline scores, from raw line items to outbox and log; report each outcome."""
     data = Snapshot(spark, folder, settings)
-    return _alert_on(data, _warehouse_with_log(data), data.baseline_scores())
+    return _alert_on(data, data.new_warehouse(), data.baseline_scores())
 
 
 def model_alert_run(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """`daily_alert_run` on the scores of newly trained and stored models."""
     data = Snapshot(spark, folder, settings)
-    warehouse, spend = _warehouse_with_log(data), materialize(data.project_spend())
+    warehouse, spend = data.new_warehouse(), materialize(data.project_spend())
     models, _ = training.timed_fit(warehouse, spend)
     return _alert_on(data, warehouse, forecasting.model_scores(models, spend, settings.model.anomaly_level))

@@ -4,7 +4,9 @@ WITH floored AS (
                          cost, greatest(cost, 0)) AS cost)
     FROM {{service_lookback}}
 ), mapped AS (
-    SELECT project_id, anomaly_date, service_description, map(list(days_ago), list(cost)) AS costs FROM floored GROUP BY ALL
+    SELECT project_id, anomaly_date, service_description, map(list(days_ago), list(cost)) AS costs
+    FROM floored
+    GROUP BY ALL
 )
 SELECT * EXCLUDE costs, ifnull(costs[0], 0) AS cost_target_date, ifnull(costs[1], 0) AS cost_1_day_ago,
        ifnull(costs[2], 0) AS cost_2_days_ago, ifnull(costs[3], 0) AS cost_3_days_ago,

@@ -4,7 +4,8 @@ WITH requests AS (
     UNION ALL
     SELECT 'anomalies', NULL, owner, project_id, anomaly_date FROM {{unalerted_anomalies}}
 ), linked AS (
-    SELECT *, coalesce(lag(anomaly_date) OVER timeline >= coalesce(logged_day, anomaly_date - 7), false) AS follows_request
+    SELECT *, coalesce(lag(anomaly_date) OVER timeline >= coalesce(logged_day, anomaly_date - 7), false)
+                  AS follows_request
     FROM requests LEFT JOIN {{prior_log_entries}} USING (project_id, anomaly_date)
     WINDOW timeline AS (PARTITION BY run, project_id, service ORDER BY anomaly_date, call_id, owner)
 )

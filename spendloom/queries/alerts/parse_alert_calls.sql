@@ -17,5 +17,6 @@ SELECT call_id, coalesce(body ->> 'project_id', 'unknown') AS project_id,
        numbers[1] AS absolute_distance_from_threshold, numbers[2] AS absolute_percent_from_threshold,
        numbers[3] AS total_net_cost, body ->> 'anomaly_direction' AS anomaly_direction,
        numbers[4] AS forecast_upper_bound, numbers[5] AS forecast_lower_bound,
-       coalesce(lists[1], 'default@example.com') AS owner, coalesce(lists[2], '#default-channel') AS slack_recipient_list
+       coalesce(lists[1], 'default@example.com') AS owner,
+       coalesce(lists[2], '#default-channel') AS slack_recipient_list
 FROM fields

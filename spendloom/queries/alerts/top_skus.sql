@@ -6,8 +6,8 @@ WITH skus AS (
     GROUP BY ALL
 )
 SELECT project_id, anomaly_date,
-       row_number() OVER (PARTITION BY project_id, anomaly_date ORDER BY cost_target_date DESC, sku_description NULLS LAST)
-           AS sku_rank,
+       row_number() OVER (PARTITION BY project_id, anomaly_date
+                          ORDER BY cost_target_date DESC, sku_description NULLS LAST) AS sku_rank,
        * EXCLUDE (project_id, anomaly_date)
 FROM skus
 WHERE cost_target_date IS NOT NULL

@@ -40,7 +40,7 @@ def daily_credits(
 ) -> DataFrame:
     """Cost and credits by type, as numbers, for each day after ``after`` (by default New Year's Day)."""
     after = after or date(settings.local_today.year, 1, 1)
-    return credits.daily_credits(Snapshot(spark, folder, settings).costs(max(after, settings.start_date)), after)
+    return credits.daily_credits(Snapshot(spark, folder, settings).costs(after), after)
 
 
 def monthly_credit_report(

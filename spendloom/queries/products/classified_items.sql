@@ -65,7 +65,8 @@ SELECT sku.id AS id, ingest_date, usage_start_date, cost, csp_product_lvl2,
        coalesce(CASE WHEN is_compute THEN processor
                      WHEN is_ai AND service_name IN ('Compute Engine', 'Vertex AI', 'Gemini API')
                          THEN coalesce(by_sku[4], processor, [model FOR model IN
-                             ['Gemini 2.5 Flash', 'Gemini 2.5 Pro', 'Gemini 2.0 Flash'] IF contains(sku_name, model)][1])
+                             ['Gemini 2.5 Flash', 'Gemini 2.5 Pro', 'Gemini 2.0 Flash']
+                             IF contains(sku_name, model)][1])
                      WHEN is_ai THEN if(contains(sku_name, 'Anthropic'), regexp_extract(sku_name, 'Claude [^ ]+'), '')
                      WHEN service_name IN ('Cloud Bigtable', 'Cloud Spanner', 'Firestore', 'Datastore')
                          THEN coalesce(by_sku[4], replace(service_name, 'Cloud ', ''))

@@ -55,6 +55,5 @@ def savings_against_spend(spark: SparkSession, folder: str, settings: Settings =
     """Each project's open monthly savings beside its net cost over the last 30 closed days."""
     current = recommendations.current(_snapshots(spark, folder, settings))
     savings = recommendations.open_monthly_savings(current, settings.provider)
-    first_day = max(settings.start_date, settings.open_ingest_day - recommendations.SAVINGS_PERIOD)
-    costs = Snapshot(spark, folder, settings).costs(first_day)
+    costs = Snapshot(spark, folder, settings).costs(settings.open_ingest_day - recommendations.SAVINGS_PERIOD)
     return recommendations.savings_against_spend(savings, costs, settings.last_closed_day)

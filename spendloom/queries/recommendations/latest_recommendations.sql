@@ -1,6 +1,7 @@
 SELECT cloud_entity_type, cloud_entity_id, name AS recommender_name, location, r.recommender,
        replace(recommender_subtype, '_', ' ') AS recommender_subtype, description, last_refresh_time,
-       regexp_replace(string_split(description, '[Learn more]')[1], '^[\s\pZ\v\x85]+|[\s\pZ\v\x85]+$', '', 'g') AS action,
+       regexp_replace(string_split(description, '[Learn more]')[1],
+                      '^[\s\pZ\v\x85]+|[\s\pZ\v\x85]+$', '', 'g') AS action,
        regexp_extract_all(recommendation_details, '"link": "([^"]*)"', 1)[1] AS link,
        coalesce(joined.project, '') AS project, ancestors.organization_id, priority, state,
        coalesce(joined.type, '') AS resource_type, coalesce(joined.name, '') AS resource_name,

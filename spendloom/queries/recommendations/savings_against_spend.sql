@@ -11,6 +11,7 @@ WITH savings AS (
     WHERE usage_start_date BETWEEN DATE '2025-09-23' AND DATE '2025-10-22'
     GROUP BY ALL
 )
-SELECT savings.*, coalesce(cost, 0) AS net_cost_30_days, if(cost > 0, monthly_savings / cost::DOUBLE, NULL) AS savings_share
+SELECT savings.*, coalesce(cost, 0) AS net_cost_30_days,
+       if(cost > 0, monthly_savings / cost::DOUBLE, NULL) AS savings_share
 FROM savings LEFT JOIN recent USING (project_id)
 WHERE project_id IS NOT NULL

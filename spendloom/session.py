@@ -10,6 +10,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from spendloom.errors import SettingsError
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -45,7 +47,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder on shared storage")
+            raise SettingsError(f"set {CHECKPOINT_SETTING} to a folder on shared storage")
         folder = tempfile.mkdtemp(prefix="spendloom-")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)

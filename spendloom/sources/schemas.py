@@ -7,9 +7,12 @@ from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from spendloom.errors import SchemaError
+
 EXPORT_AMOUNT = "decimal(18,6)"
 LOGGED_AMOUNT = "decimal(38,9)"
 RESOURCE = "struct<name: string, global_name: string>"
@@ -117,10 +120,6 @@ MODEL_EVALUATION = f"""
 """
 
 
-class SchemaError(ValueError):
-    """A source lacks a required field, or holds it under another type."""
-
-
 @cache
 def parse(schema: str) -> StructType:
     """The struct type that a DDL string declares."""
@@ -153,6 +152,13 @@ def require(rows: DataFrame, schema: str, source: str) -> DataFrame:
     return rows
 
 
+def padded(rows: DataFrame, schema: str) -> DataFrame:
+    """Exactly the columns of ``schema``, null where ``rows`` lack them."""
+    present = set(rows.columns)
+    missing = {field.name: F.lit(None).cast(field.dataType) for field in parse(schema) if field.name not in present}
+    return rows.withColumns(missing).select(column_names(schema))
+
+
 def local_rows(spark: SparkSession, schema: str, rows: list[dict]) -> DataFrame:
     """A few bookkeeping rows as a frame. They are handed over as Arrow, which needs no Python worker."""
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(parse(schema))), parse(schema))

@@ -2,46 +2,37 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendloom.operators import incidents
-from spendloom.operators.advice import TextGenerator
-from spendloom.plans import alerting
+from spendloom.plans.alerting import AlertHandler
 from spendloom.plans.warehouse import Warehouse
-from spendloom.sources.tables import LOAD_ID
 from spendloom.streaming import runner
 
 _CALL_STREAM = "calls"
 
 
 def stream_alert_calls(
-    warehouse: Warehouse,
-    calls: DataFrame,
-    costs: DataFrame | None = None,
-    generator: TextGenerator | None = None,
-    continuous: runner.Continuous | None = None,
+    handler: AlertHandler, calls: DataFrame, continuous: runner.Continuous | None = None
 ) -> StreamingQuery:
-    """Handle each batch of calls like a batch run, against ``costs`` or else the summary as it then stands.
+    """Handle each batch of calls like a batch run, writing its outbox messages and log rows.
 
     The alert log is the only state. A batch sees what earlier batches logged but never its own rows, so
     the outcome does not depend on where batches are cut, and a replayed call cannot suppress itself.
     """
 
     def handle(warehouse: Warehouse, batch: DataFrame, load_id: str) -> None:
-        if load_id in alerting.finished_loads(warehouse):
-            return
-        log = warehouse.alert_log.read().where(F.col(LOAD_ID) != load_id)
-        from_stream = F.col(LOAD_ID).startswith(f"{_CALL_STREAM}-")
-        past = incidents.history(log.where(~from_stream), warehouse.settings.alerts, handled=log.where(from_stream))
-        current_costs = warehouse.daily_summary.read() if costs is None else costs
-        alerting.handle_calls_as(warehouse, load_id, batch, current_costs, past, generator)
+        replace(handler, warehouse=warehouse).handle_stream_batch(batch, _CALL_STREAM, load_id)
 
-    return runner.start(calls, warehouse, _CALL_STREAM, handle, continuous)
+    return runner.start(calls, handler.warehouse, _CALL_STREAM, handle, continuous)
 
 
-def stream_incidents(warehouse: Warehouse, log: DataFrame, continuous: runner.Continuous | None = None) -> StreamingQuery:
+def stream_incidents(
+    warehouse: Warehouse, log: DataFrame, continuous: runner.Continuous | None = None
+) -> StreamingQuery:
     """Keep ``alert_incidents`` equal to the sessions of all log rows seen so far.
 
     Spark's session windows merge two incidents when a late row bridges them. Since any incident can still

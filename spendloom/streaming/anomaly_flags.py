@@ -23,7 +23,7 @@ def store_bands(warehouse: Warehouse, spend: DataFrame) -> None:
 
 
 def _update_flags(warehouse: Warehouse, changed_totals: DataFrame, _: str) -> None:
-    """Judge anew the project-days whose total changed. The totals are absolute, so a replay is harmless."""
+    """Re-check the project-days whose total changed. The totals are absolute, so a replay is harmless."""
     changed = materialize(changed_totals.select("*", usage_month()))
     months = changed.agg(F.collect_set("usage_month")).first()[0]
     flags = baseline.overspent_days(changed, warehouse.weekday_bands.read())

@@ -1,16 +1,16 @@
 """ARIMA with automatically chosen orders.
 
 Differencing is decided by the KPSS test (Kwiatkowski et al., 1992), coefficients are estimated by
-regression (Hannan and Rissanen, 1982), and the orders with the lowest corrected AIC win (Hyndman and
-Khandakar, 2008).
+regression (Hannan and Rissanen, 1982), and the orders are searched stepwise, moving to neighbouring
+ones while the corrected AIC falls (Hyndman and Khandakar, 2008).
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 MAX_ORDER = 5
+STARTING_ORDERS = ((0, 0), (1, 0), (0, 1), (2, 2))
 DAYS_PER_COEFFICIENT = 12
 MIN_DAYS_TO_DIFFERENCE = 10
 KPSS_CRITICAL_VALUE = 0.463
@@ -67,32 +67,23 @@ def _is_stationary(values: np.ndarray) -> bool:
     return np.sum(np.cumsum(centred) ** 2) <= KPSS_CRITICAL_VALUE * count * long_run
 
 
-def _coefficients(series: np.ndarray, max_order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """AR and MA coefficients for every pair of orders. A long autoregression stands in for the shocks."""
-    centred = series - series.mean()
-    past = _lags(centred, 4 * max_order)
-    past_shocks = _lags(centred - past @ np.linalg.lstsq(past, centred)[0], max_order)
-    for p in range(max_order + 1):
-        for q in range(max_order + 1 - p):
-            estimate = np.linalg.lstsq(np.hstack([past[:, :p], past_shocks[:, :q]]), centred)[0]
-            yield -_stable(-estimate[:p]), _stable(estimate[p:])
+def _assess(series: np.ndarray, scored: np.ndarray, ar: np.ndarray, ma: np.ndarray, differences: int) -> Arima:
+    """The model with these coefficients and the best mean; a drift must earn its place."""
+    count = int(scored.sum())
+    errors, unit = _filter(series, -ar, ma), _filter(np.ones(len(series)), -ar, ma)
 
+    def with_mean(mean: float) -> Arima:
+        residuals = errors - mean * unit
+        variance = max(float(np.mean(residuals[scored] ** 2)), np.finfo(float).tiny)
+        parameters = len(ar) + len(ma) + bool(mean) + 1
+        log_likelihood = -count / 2 * (np.log(2 * np.pi * variance) + 1)
+        aic = 2 * parameters - 2 * log_likelihood
+        penalty = 2 * parameters * (parameters + 1) / max(count - parameters - 1, 1)
+        aligned = np.concatenate([np.zeros(differences), residuals])
+        return Arima(ar, ma, differences, mean, aligned, variance, log_likelihood, aic, aic + penalty)
 
-def _candidates(values: np.ndarray, observed: np.ndarray, differences: int) -> Iterator[Arima]:
-    series, scored = np.diff(values, differences), observed[differences:]
-    count = int(scored.sum())
-    for ar, ma in _coefficients(series, min(MAX_ORDER, count // DAYS_PER_COEFFICIENT)):
-        errors, unit = _filter(series, -ar, ma), _filter(np.ones(len(series)), -ar, ma)
-        best_mean = float(errors @ unit / (unit @ unit))
-        for mean in (0.0, best_mean) if differences else (best_mean,):
-            residuals = errors - mean * unit
-            variance = max(float(np.mean(residuals[scored] ** 2)), np.finfo(float).tiny)
-            parameters = len(ar) + len(ma) + bool(mean) + 1
-            log_likelihood = -count / 2 * (np.log(2 * np.pi * variance) + 1)
-            aic = 2 * parameters - 2 * log_likelihood
-            penalty = 2 * parameters * (parameters + 1) / max(count - parameters - 1, 1)
-            aligned = np.concatenate([np.zeros(differences), residuals])
-            yield Arima(ar, ma, differences, mean, aligned, variance, log_likelihood, aic, aic + penalty)
+    best_mean = float(errors @ unit / (unit @ unit))
+    return min(map(with_mean, (0.0, best_mean) if differences else (best_mean,)), key=lambda fit: fit.corrected_aic)
 
 
 def fit_arima(values: np.ndarray, observed: np.ndarray) -> Arima:
@@ -100,7 +91,25 @@ def fit_arima(values: np.ndarray, observed: np.ndarray) -> Arima:
     if np.ptp(values) <= 1e-9 * max(np.abs(values).max(), 1):
         return Arima(np.zeros(0), np.zeros(0), 0, float(np.median(values)), np.zeros(len(values)), 0.0)
     differences = int(observed.sum() >= MIN_DAYS_TO_DIFFERENCE and not _is_stationary(values))
-    return min(_candidates(values, observed, differences), key=lambda model: model.corrected_aic)
+    series, scored = np.diff(values, differences), observed[differences:]
+    max_order = min(MAX_ORDER, scored.sum() // DAYS_PER_COEFFICIENT)
+
+    # A long autoregression stands in for the unseen shocks, which makes every candidate a linear fit.
+    centred = series - series.mean()
+    past = _lags(centred, 4 * max_order)
+    past_shocks = _lags(centred - past @ np.linalg.lstsq(past, centred)[0], max_order)
+
+    def fit(p: int, q: int) -> Arima:
+        estimate = np.linalg.lstsq(np.hstack([past[:, :p], past_shocks[:, :q]]), centred)[0]
+        return _assess(series, scored, -_stable(-estimate[:p]), _stable(estimate[p:]), differences)
+
+    allowed = [(p, q) for p in range(max_order + 1) for q in range(max_order + 1 - p)]
+    tried, pending = {}, [order for order in STARTING_ORDERS if order in allowed]
+    while pending:
+        tried |= {order: fit(*order) for order in pending}
+        p, q = min(tried, key=lambda order: tried[order].corrected_aic)
+        pending = [(i, j) for i, j in allowed if abs(i - p) <= 1 and abs(j - q) <= 1 and (i, j) not in tried]
+    return tried[p, q]
 
 
 def forecast_arima(model: Arima, values: np.ndarray, horizon: int) -> tuple[np.ndarray, np.ndarray]:
