@@ -10,6 +10,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from spendloom.config import Settings
 from spendloom.errors import SpendloomError
@@ -124,7 +125,13 @@ def run_calls(spark: SparkSession, args: Namespace) -> None:
     _report_counts(outcomes, "status", "no new calls")
 
 
-def _stream_calls(warehouse: Warehouse, calls: DataFrame, continuous: runner.Continuous | None):
+def run_undelivered(spark: SparkSession, args: Namespace) -> None:
+    """Log that messages did not arrive, so that the next alert run sends them again."""
+    undelivered = exports.read_source(spark, args.messages, "anomaly_id string")
+    alerting.record_failed_deliveries(_warehouse(spark, args), undelivered)
+
+
+def _stream_calls(warehouse: Warehouse, calls: DataFrame, continuous: runner.Continuous | None) -> StreamingQuery:
     return alerts.stream_alert_calls(alerting.AlertHandler(warehouse), calls, continuous)
 
 
@@ -195,6 +202,7 @@ def _parser() -> ArgumentParser:
     options.add_argument("--dry-run", action="store_true", help="show eligible anomalies and write nothing")
 
     command("calls", run_calls).add_argument("calls", metavar="SOURCE", help="the requests")
+    command("undelivered", run_undelivered).add_argument("messages", metavar="SOURCE", help="rows with an anomaly_id")
 
     options = command("stream", run_stream)
     options.add_argument("stream", choices=STREAMS)

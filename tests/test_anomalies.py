@@ -90,7 +90,8 @@ def test_thresholds_are_strict_in_dollars_and_inclusive_in_proportion(spark):
         score("at its floor", 900),
     )
     overrides = overrides_of(spark, override("at its floor", october(1), None, created=1, max_cost=900.0))
-    assert values(anomalies.significant_increases(metrics, overrides, DEFAULTS.alerts), "project_id") == ["exactly 5% over"]
+    passing = anomalies.significant_increases(metrics, overrides, DEFAULTS.alerts)
+    assert values(passing, "project_id") == ["exactly 5% over"]
 
 
 def test_only_unlogged_and_failed_recent_anomalies_are_unalerted(spark):

@@ -18,7 +18,9 @@ def test_ingest_days_are_utc_and_usage_days_local():
     assert settings.training_days == (date(2024, 9, 17), october(20))
 
 
-@pytest.mark.parametrize("text", ["colour = 1", "[alerts]\nlimit = 1", 'time_zone = "Mars"', "=", '[labels.tags]\na = "b"'])
+@pytest.mark.parametrize(
+    "text", ["colour = 1", "[alerts]\nlimit = 1", 'time_zone = "Mars"', "=", '[labels.tags]\na = "b"']
+)
 def test_bad_settings_are_refused(tmp_path, text):
     (tmp_path / "settings.toml").write_text(text)
     with pytest.raises(SettingsError):

@@ -24,7 +24,8 @@ def chart(spark, tables):
 
 
 def test_eligibility_needs_strictly_more_than_the_floor_in_the_past_year(spark):
-    spend = spend_of(spark, {"at": {1: 1000}, "over": {1: 1, 22: 999.01}, "long ago": {-343: 5000, 1: 1}, None: {1: 5000}})
+    costs = {"at": {1: 1000}, "over": {1: 1, 22: 999.01}, "long ago": {-343: 5000, 1: 1}, None: {1: 5000}}
+    spend = spend_of(spark, costs)
     assert values(series.training_input(spend, DEFAULTS), *KEY) == [("over", october(1))]
     assert values(series.eligible_projects(spend, DEFAULTS), "project_id") == ["over"]
 
@@ -51,7 +52,8 @@ def test_every_series_is_reported_with_consistent_orders(spark, tables):
                        max(usage_start_date) AS last_day, count(*) >= 3 AS fitted FROM {{training_series}} GROUP BY 1"""
     assert_same_rows(report.select(range(5)), run_sql(catalogue.with_includes(ranges), tables))
     for fit in report.filter(report["fitted"]).to_pylist():
-        assert (len(fit["ar_coefficients"]), len(fit["ma_coefficients"])) == (fit["non_seasonal_p"], fit["non_seasonal_q"])
+        assert len(fit["ar_coefficients"]) == fit["non_seasonal_p"]
+        assert len(fit["ma_coefficients"]) == fit["non_seasonal_q"]
         assert fit["error_message"] is None and fit["variance"] >= 0 and not fit["has_holiday_effect"]
 
 
@@ -106,7 +108,8 @@ def test_the_total_adds_forecasts_and_variances(spark, tables, chart):
 
 
 def test_dead_short_and_constant_projects(spark, warehouse):
-    costs = {"dead": dict.fromkeys(range(-70, -60), 500), "short": {20: 9, 21: 9}, "flat": dict.fromkeys(range(22), 0.1)}
+    dead, flat = dict.fromkeys(range(-70, -60), 500), dict.fromkeys(range(22), 0.1)
+    costs = {"dead": dead, "short": {20: 9, 21: 9}, "flat": flat}
     models = training.store_models(warehouse, spend_of(spark, costs))
 
     upcoming = forecasting.upcoming_forecast(models, 0.95, 30)

@@ -20,7 +20,8 @@ from tests.builders import data_files, export_of, item, noon, october, pairs, va
 def test_every_missing_or_mistyped_field_is_named(spark):
     export = export_of(spark, item())
     broken = export.drop("credits").withColumns({"sku": F.col("sku").dropFields("id"), "cost": F.lit("free")})
-    with pytest.raises(SchemaError, match=r"sku.id is missing; cost is string, not decimal\(18,6\); credits is missing"):
+    problems = r"sku.id is missing; cost is string, not decimal\(18,6\); credits is missing"
+    with pytest.raises(SchemaError, match=problems):
         exports.billing_export(broken)
 
 

@@ -79,7 +79,8 @@ def test_money_is_rounded_half_to_even_and_zero_has_no_sign(spark):
 def test_lists_with_the_same_text_share_a_summary_row(spark):
     lists = [None, [], pairs(("a", "1"), ("b", "2")), pairs(("a", "1, b:::2")), pairs(None), pairs((None, None))]
     rows = summary.daily_summary(items_of(spark, *[item(labels=entries) for entries in lists]))
-    assert values(rows, "all_labels", "line_items") == [("", 2), ("No Label Key:::No Label Value", 2), ("a:::1, b:::2", 2)]
+    assert values(rows, "all_labels") == ["", "No Label Key:::No Label Value", "a:::1, b:::2"]
+    assert values(rows, "line_items") == [2, 2, 2]
 
 
 def test_the_key_separates_rows_that_the_legacy_key_merges(spark):
@@ -131,7 +132,12 @@ def test_chargeback_falls_back_to_the_project_and_skips_missing_months(spark):
         item(1, 7),
     )
     report = allocation.team_chargeback(costs, "team-name").drop("usage_month")
-    assert values(report) == [("Unassigned", 7, None, None), ("core", 1, None, None), ("core", 2, None, None), ("core", 5, 2, 3)]
+    assert values(report) == [
+        ("Unassigned", 7, None, None),
+        ("core", 1, None, None),
+        ("core", 2, None, None),
+        ("core", 5, 2, 3),
+    ]
 
 
 def test_only_identical_rows_count_as_repeats(spark):
@@ -146,11 +152,12 @@ def test_the_repeated_hour_of_autumn_is_one_dashboard_hour(spark):
     query = {"service": dashboards.WAREHOUSE_SERVICE, "sku": "Analysis"}
     rows = [item(**query, labels=pairs(source), usage_start_time=datetime(2024, 11, 3, h, tzinfo=UTC)) for h in (8, 9)]
     charges = dashboards.dashboard_charges(export_of(spark, *rows, item(**query, labels=pairs(("a", "b"), source))))
-    assert values(dashboards.hourly_cost(charges, DEFAULTS.time_zone), "usage_hour", "line_items") == [("2024-11-03 01", 2)]
+    hours = dashboards.hourly_cost(charges, DEFAULTS.time_zone)
+    assert values(hours, "usage_hour", "line_items") == [("2024-11-03 01", 2)]
 
 
 def test_ranks_run_on_across_the_slices_of_a_large_group(spark):
-    rows = spark.range(60_000).select(F.when(F.col("id") % 10 > 0, "large").alias("group"), F.hash("id").alias("x"), "id")
+    rows = spark.range(60_000).withColumns({"group": F.when(F.col("id") % 10 > 0, "large"), "x": F.hash("id")})
     ranked = with_rank(rows, ["group"], [F.desc("x"), F.asc("id")], "rank").toPandas().fillna("none")
     for _, group in ranked.groupby("group"):
         assert list(group.sort_values(["x", "id"], ascending=[False, True])["rank"]) == list(range(1, len(group) + 1))

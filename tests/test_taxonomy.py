@@ -12,7 +12,7 @@ VM = "Compute Engine"
 # (service, SKU description, machine spec) -> levels 2 to 7.
 PRODUCTS = {
     (VM, "N2D Core", "n2d-standard-4"): ("Compute", "General Purpose", "AMD", "n2d", "standard", "n2d-standard-4"),
-    (VM, "Custom Instance Core", "custom-4-8192"): ("Compute", "CPU Optimized", "Intel", "n1", "custom", "custom-4-8192"),
+    (VM, "Custom Core", "custom-4-8192"): ("Compute", "CPU Optimized", "Intel", "n1", "custom", "custom-4-8192"),
     (VM, "Core", "M3A"): ("Compute", "Memory Optimized", "Arm", "M3A", None, "M3A"),
     (VM, "Core", ""): ("Compute", "General Purpose", "Intel", "", None, ""),
     (VM, "Custom Instance Ram", None): ("Compute", "General Purpose", "", None, None, None),
@@ -94,5 +94,6 @@ def test_text_and_targets_are_parsed(spark):
 def test_callers_can_add_recommender_types(spark):
     ids = [None, "provider.iam.policy.Recommender", "provider.queue.IdleRecommender"]
     types = RECOMMENDER_TYPES | {"queue.IdleRecommender": "Idle Queue"}
-    counts = recommendations.type_counts(snapshots_of(spark, *[{"recommender": i} for i in ids]), DEFAULTS.provider, types)
+    snapshots = snapshots_of(spark, *[{"recommender": recommender} for recommender in ids])
+    counts = recommendations.type_counts(snapshots, DEFAULTS.provider, types)
     assert values(counts, "recommender", "recommendation_type") == list(zip(ids, ["Other", "IAM Policy", "Idle Queue"]))
