@@ -63,6 +63,8 @@ def run_refresh(spark: SparkSession, args: Namespace) -> None:
     """Load the newly closed export days and update the reporting tables."""
     warehouse = _warehouse(spark, args)
     snapshots = exports.read_recommendations(spark, *args.recommendations) if args.recommendations else None
+    if args.regions:
+        warehouse.geo_regions.create(exports.read_source(spark, args.regions, schemas.GEO_REGIONS))
     job = refresh.full_refresh if args.full else refresh.daily_refresh
     _report_run(job(warehouse, exports.read_billing_export(spark, *args.export), snapshots))
     if args.publish_in:
@@ -184,6 +186,7 @@ def _parser() -> ArgumentParser:
     options = command("refresh", run_refresh)
     options.add_argument("--export", nargs="+", required=True, metavar="SOURCE", help="billing exports")
     options.add_argument("--recommendations", nargs="+", metavar="SOURCE", help="recommendation exports")
+    options.add_argument("--regions", metavar="SOURCE", help="place names of regions, stored once for maps")
     options.add_argument("--full", action="store_true", help="rebuild everything instead")
     options.add_argument("--publish-in", metavar="DATABASE", help="create the reporting view in this database")
 

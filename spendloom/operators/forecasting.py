@@ -160,14 +160,17 @@ def actuals_and_forecast(models: DataFrame, level: float, horizon: int) -> DataF
 
 def total_forecast(models: DataFrame, level: float, horizon: int) -> DataFrame:
     """The whole estate's daily forecast. Projects are taken to err independently."""
-    total, reach = F.col("total_forecasted_cost"), F.col("total_standard_error") * critical_value(level)
+    # Errors are read off the published bounds, with the factor as it is usually quoted: 1.96 for 95%.
+    factor = round(critical_value(level), 2)
+    standard_error = (F.col("upper_bound") - F.col("lower_bound")) / (2 * factor)
+    total, reach = F.col("total_forecasted_cost"), F.col("total_standard_error") * factor
     return (
         upcoming_forecast(models, level, horizon)
         .groupBy(DAY)
         .agg(
             F.count("*").alias("projects"),
             F.sum("expected_cost").alias("total_forecasted_cost"),
-            F.sqrt(F.sum(F.pow("standard_error", 2))).alias("total_standard_error"),
+            F.sqrt(F.sum(standard_error**2)).alias("total_standard_error"),
         )
         .withColumns({"lower_bound": total - reach, "upper_bound": total + reach})
     )

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from spendloom.functions.money import MONEY
 from spendloom.operators.series import COST, DAY, PROJECT
+from spendloom.session import spread
 from spendloom.sources import schemas
 
 # Takes a series' ascending day numbers and its costs; returns the values of the columns it adds.
@@ -28,12 +29,8 @@ def apply_per_series(series: DataFrame, routine: SeriesRoutine, schema: str) ->
     Spark packs each series into one row, so thousands of them cross into Python in one Arrow batch.
     """
     points = F.sort_array(F.collect_list(F.struct(DAY, F.col(COST).cast(MONEY).alias(COST))))
-    packed = (
-        series.groupBy(PROJECT)
-        .agg(F.count("*").alias("training_days"), points[DAY].alias("days"), points[COST].alias("costs"))
-        # The rows are small but slow to process, so they are dealt out by core rather than by size.
-        .repartition(series.sparkSession.sparkContext.defaultParallelism)
-        .withColumn("amounts", F.col("costs").cast("array<double>"))
+    packed = series.groupBy(PROJECT).agg(
+        F.count("*").alias("training_days"), points[DAY].alias("days"), points[COST].alias("costs")
     )
     added = to_arrow_schema(schemas.parse(schema))
 
@@ -48,4 +45,5 @@ def apply_per_series(series: DataFrame, routine: SeriesRoutine, schema: str) ->
                 kept, new = part.drop_columns(["amounts"]), pa.RecordBatch.from_pylist(results, added)
                 yield pa.RecordBatch.from_arrays([*kept.columns, *new.columns], [*kept.schema.names, *added.names])
 
-    return packed.mapInArrow(apply, f"{PACKED_SERIES_SCHEMA}, {schema}")
+    with_doubles = spread(packed).withColumn("amounts", F.col("costs").cast("array<double>"))
+    return with_doubles.mapInArrow(apply, f"{PACKED_SERIES_SCHEMA}, {schema}")

@@ -67,6 +67,8 @@ class AlertHandler:
         log = self._log_before(run_id)
         eligible = anomalies.eligible_anomalies(anomalies.anomaly_metrics(scores), overrides, owners, log, settings)
         pending = materialize(anomalies.unalerted(eligible))
+        if pending.isEmpty():
+            return self.warehouse.alert_outcomes.read(load_id=[])
         return self._store(run_id, self._decide(pending, "owner", incidents.history(log, settings.alerts)))
 
     def handle_calls(self, calls: DataFrame) -> DataFrame:
@@ -96,6 +98,8 @@ class AlertHandler:
     def _answer(self, load_id: str, calls: DataFrame, past: DataFrame) -> DataFrame:
         answered = self.warehouse.alert_outcomes.read().where(F.col(LOAD_ID) != load_id).select("call_id")
         decoded = materialize(alert_calls.decode(calls.join(answered, "call_id", "left_anti")))
+        if decoded.isEmpty():
+            return self.warehouse.alert_outcomes.read(load_id=[])
         skipped = alert_calls.skipped(decoded).withColumn("status", F.lit(alert_log.SKIPPED))
         decided = self._decide(alert_calls.accepted(decoded), "call_id", past)
         return self._store(load_id, decided.unionByName(skipped, allowMissingColumns=True))

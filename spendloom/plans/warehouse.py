@@ -55,6 +55,7 @@ class Warehouse:
         )
         self.product_taxonomy = self._table("product_taxonomy", taxonomy.TAXONOMY_SCHEMA)
         self.latest_recommendations = self._table("latest_recommendations", None)
+        self.geo_regions = self._table("geo_regions", schemas.GEO_REGIONS)
         self.batch_log = self._by_load("batch_log", schemas.BATCH_LOG)
 
         # Models.

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendloom.errors import SettingsError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
@@ -27,26 +28,40 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     return tune((builder.master(master) if master else builder).getOrCreate())
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def tune(spark: SparkSession) -> SparkSession:
     """Apply performance defaults that the session has not set itself. None of them changes a result."""
+    cores = spark.sparkContext.defaultParallelism
     defaults = {
-        # List day folders with one task per core instead of one task per folder.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        # On a cluster, start from many partitions; Spark merges the ones that turn out small.
+        SHUFFLE_PARTITIONS: cores if _is_local(spark) else max(200, 4 * cores),
         # A small table still has a file per day, so its write should not collapse into one task.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     }
+    if _is_local(spark):
+        # Local folders list so quickly that one task per folder would be all overhead.
+        defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = cores
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, str(value))
     return spark
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out over many tasks, for work that is slow per row however few bytes the rows take."""
+    spark = rows.sparkSession
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS))))
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder that every executor can reach."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise SettingsError(f"set {CHECKPOINT_SETTING} to a folder on shared storage")
         folder = tempfile.mkdtemp(prefix="spendloom-")
     if not context.getCheckpointDir():

@@ -119,7 +119,8 @@ class Table:
         is then overwritten with an empty result.
         """
         before = self.partitions(**scope)
-        written = self._overwrite(rows, "dynamic", metrics)
+        # Into a new table, a plain write does the same without moving each partition into place.
+        written = self._overwrite(rows, "dynamic" if self.exists() else "static", metrics)
         for partition in before - written.partitions:
             nothing = schemas.no_rows(self.spark, self.schema).drop(*self.partition_by)
             nothing.write.mode("overwrite").parquet(self._folder(*map(_folder_value, partition)))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spendloom.errors import SpendloomError
 from spendloom.functions.dates import usage_month
 from spendloom.functions.money import totals
 from spendloom.operators import baseline, line_items, summary
@@ -41,6 +42,8 @@ def stream_anomaly_flags(
     Spark's state holds one sum per project and day. A correction that brings a day back inside its band
     withdraws the flag. Rows ingested after ``through`` are ignored.
     """
+    if not warehouse.weekday_bands.exists():
+        raise SpendloomError(f"{warehouse.weekday_bands.path} does not exist; train, or store the bands, first")
     settings = warehouse.settings
     items = line_items.with_usage_day(line_items.ingested(export, settings.start_date, through), settings.time_zone)
     running_totals = (

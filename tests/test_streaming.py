@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from spendloom.errors import SpendloomError
 from spendloom.plans import alerting, refresh
 from spendloom.sources import schemas
 from spendloom.sources.schemas import local_rows
@@ -60,6 +61,8 @@ def test_a_correction_withdraws_a_flag(spark, warehouse, deliver):
     def flags():
         return values(warehouse.anomaly_flags.read(), "usage_start_date", "overspend")
 
+    with pytest.raises(SpendloomError, match="bands"):
+        start(export_of(spark))
     anomaly_flags.store_bands(warehouse, spend_of(spark, {"p": dict.fromkeys(range(-20, 1), 100)}))
     deliver(export_of(spark, item(-1, 150), item(1, 120), item(2, 100), item(2, 999, project="no band")), start)
     assert flags() == [(october(-1), 50), (october(1), 20)]
