@@ -1,10 +1,4 @@
-"""Strict, field-by-field reading of JSON that comes from outside.
-
-Fields are read as variants, which keep their JSON type, so ``"12"`` is not taken for a number and one
-mistyped field does not spoil the others.
-"""
-
-from collections.abc import Iterable
+"""Strict reading of JSON that comes from outside."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,39 +8,23 @@ _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _SEAL = "_seal"
 
 
-def parse_sealed(text: Column, fields: Iterable[str]) -> Column:
-    """Parse ``text`` followed by a seal; pass the result to `sealed_object`.
+def is_json_object(text: Column) -> Column:
+    """Whether ``text`` is exactly one well-formed JSON object.
 
-    Spark stops reading after the first JSON value and would accept anything behind it. Parsing
-    ``[text, seal]`` instead reaches the seal only if ``text`` is exactly one complete value.
+    Spark ignores what follows the first value, and recovers from errors inside the fields it is asked
+    for. So ``[text, seal]`` is parsed for the seal alone, which only flawless syntax leads up to.
     """
-    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), F.md5(text), F.lit('"}]'))
-    members = "".join(f"{name}: variant, " for name in fields)
-    return F.from_json(sealed, f"array<struct<{members}{_SEAL}: string>>", STRICT_JSON)
-
-
-def sealed_object(parsed: Column, text: Column) -> Column:
-    """The struct of fields if ``text`` was one well-formed JSON object, otherwise null."""
-    intact = (F.size(parsed) == 2) & (F.get(parsed, 1)[_SEAL] == F.md5(text))
-    return F.when(intact & text.rlike(r"\A\s*\{"), F.get(parsed, 0))
-
-
-def as_text(value: Column) -> Column:
-    """A JSON value as text; null when it is missing or null."""
-    return value.try_cast("string")
-
-
-def as_joined_text(value: Column, separator: str) -> Column:
-    """A JSON string, or a list of them joined by ``separator``."""
-    return F.coalesce(F.array_join(value.try_cast("array<string>"), separator), as_text(value))
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]"))
+    seals = F.from_json(sealed, f"array<struct<{_SEAL}: bigint>>", STRICT_JSON)[_SEAL]
+    return F.coalesce(text.rlike(r"\A\s*\{") & (F.get(seals, 1) == seal), F.lit(False))
 
 
-def as_number(value: Column) -> Column:
-    """A JSON number as a double; null for every other type."""
-    return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), value.try_cast("double"))
+def joined_text(variant: Column, separator: str) -> Column:
+    """A JSON string as it is, or a list of them joined by ``separator``."""
+    return F.coalesce(F.array_join(variant.try_cast("array<string>"), separator), variant.try_cast("string"))
 
 
-def as_date(value: Column) -> Column:
+def iso_date(text: Column) -> Column:
     """A real date written ``YYYY-MM-DD``; null for anything else."""
-    text = as_text(value)
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))

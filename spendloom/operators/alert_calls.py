@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.functions import json_values
+from spendloom.functions.json_values import STRICT_JSON, is_json_object, iso_date, joined_text
 from spendloom.operators.anomalies import ALERT_FIELDS, DIRECTION
 
 # What a request is taken to mean when it leaves a field out.
@@ -13,8 +13,13 @@ FIELD_DEFAULTS = {
     "owner": "default@example.com",
     "slack_recipient_list": "#default-channel",
 }
-_TEXT_FIELDS = ("project_id", "project_name", DIRECTION)
-_LIST_FIELDS = ("owner", "slack_recipient_list")
+
+# How each field is read. A variant keeps its JSON type, so it can be either a string or a list.
+_JSON_TYPES = {
+    **dict.fromkeys(ALERT_FIELDS, "double"),
+    **dict.fromkeys(("project_id", "project_name", "anomaly_date", DIRECTION), "string"),
+    **dict.fromkeys(("owner", "slack_recipient_list"), "variant"),
+}
 
 
 def payloads(anomalies: DataFrame) -> DataFrame:
@@ -23,34 +28,26 @@ def payloads(anomalies: DataFrame) -> DataFrame:
     return anomalies.select("project_id", "anomaly_date", "owner", payload.alias("payload"))
 
 
-def _typed_field(name: str) -> Column:
-    raw = F.col("request")[name]
-    if name in _TEXT_FIELDS:
-        value = json_values.as_text(raw)
-    elif name in _LIST_FIELDS:
-        value = json_values.as_joined_text(raw, ",")
+def _field(name: str) -> Column:
+    value = F.col("request")[name]
+    if _JSON_TYPES[name] == "variant":
+        value = joined_text(value, ",")
     elif name == "anomaly_date":
-        value = json_values.as_date(raw)
-    else:
-        value = json_values.as_number(raw)
+        value = iso_date(value)
     return (F.coalesce(value, F.lit(FIELD_DEFAULTS[name])) if name in FIELD_DEFAULTS else value).alias(name)
 
 
 def decode(calls: DataFrame) -> DataFrame:
-    """Every call with its typed fields, or else with ``well_formed`` false and its ``raw_payload``."""
-    payload = F.col("payload")
-    well_formed = F.col("request").isNotNull()
+    """Every call with its typed fields, or else with ``well_formed`` false and its ``raw_payload``.
+
+    A mistyped field is null and leaves the others intact.
+    """
+    payload, well_formed = F.col("payload"), F.col("well_formed")
+    request = F.from_json(payload, ", ".join(f"{name} {kind}" for name, kind in _JSON_TYPES.items()), STRICT_JSON)
     # Produced by a generator, which stops Spark from parsing the payload again in each filter above.
-    parsed = F.explode(F.array(json_values.parse_sealed(payload, ALERT_FIELDS)))
-    return (
-        calls.select("call_id", payload, parsed.alias("parsed"))
-        .withColumn("request", json_values.sealed_object(F.col("parsed"), payload))
-        .select(
-            "call_id",
-            *map(_typed_field, ALERT_FIELDS),
-            well_formed.alias("well_formed"),
-            F.when(~well_formed, payload).alias("raw_payload"),
-        )
+    parsed = F.inline(F.array(F.struct(request, is_json_object(payload)))).alias("request", "well_formed")
+    return calls.select("call_id", payload, parsed).select(
+        "call_id", *map(_field, ALERT_FIELDS), well_formed, F.when(~well_formed, payload).alias("raw_payload")
     )
 
 

@@ -69,30 +69,26 @@ def increases(metrics: DataFrame, days: tuple[date, date] | None = None) -> Data
     return above if days is None else above.where(F.col(DAY).between(*days))
 
 
-def _winning_overrides(overrides: DataFrame, first: Column, last: Column) -> DataFrame:
-    """The newest override that covers each project-day from ``first`` through ``last``.
+def _winning_overrides(overrides: DataFrame, calendar: Column) -> DataFrame:
+    """The newest override that covers each project and day of ``calendar``, a list of dates.
 
     A range join would pair every day with every override of a much-edited project in one task.
-    Here periods are clipped, reduced to one winner per distinct period, and unrolled into days in
-    parallel.
+    Here overrides are reduced to one winner per distinct period, which also spreads them over all
+    tasks, and each period is then unrolled into its days.
     """
+    start, end = F.col("setting_start_date"), F.col("setting_end_date")
     override = F.struct(
         "setting_creation_timestamp", "absolute_delta_threshold", "absolute_percent_threshold", "max_cost_threshold"
     )
-    periods = (
-        overrides.where(F.col("setting_start_date") <= last)
-        .select(
-            PROJECT,
-            F.greatest("setting_start_date", first).alias("start"),
-            F.least("setting_end_date", last).alias("end"),
-            override.alias("override"),
-        )
-        .where(F.col("start") <= F.col("end"))
-        .groupBy(PROJECT, "start", "end")
+    covered = F.filter("calendar", lambda day: (start <= day) & (end.isNull() | (day <= end)))
+    return (
+        overrides.groupBy(PROJECT, start, end)
+        .agg(F.max(override).alias("override"))
+        .withColumn("calendar", calendar)
+        .select(PROJECT, F.explode(covered).alias(DAY), "override")
+        .groupBy(PROJECT_DAY)
         .agg(F.max("override").alias("override"))
     )
-    days = periods.withColumn(DAY, F.explode(F.sequence("start", "end")))
-    return days.groupBy(PROJECT_DAY).agg(F.max("override").alias("override"))
 
 
 def with_thresholds(
@@ -102,12 +98,14 @@ def with_thresholds(
 
     The newest applicable override wins as a whole: what it leaves null comes from ``defaults``, never
     from an older override. ``days`` is the range in which ``rows`` are known to lie; without it, they
-    are computed first to find out.
+    are computed first to find their days.
     """
     if days is None:
         rows = materialize(rows)
-        days = rows.agg(F.min(DAY), F.max(DAY)).first()
-    winners = _winning_overrides(overrides, *[F.lit(day).cast("date") for day in days])
+        calendar = rows.agg(F.collect_set(DAY)).scalar()
+    else:
+        calendar = F.sequence(*map(F.lit, days))
+    winners = _winning_overrides(overrides, calendar)
     thresholds = {
         "delta_threshold": F.coalesce("override.absolute_delta_threshold", F.lit(defaults.delta_threshold)),
         "percent_threshold": F.coalesce("override.absolute_percent_threshold", F.lit(defaults.percent_threshold)),

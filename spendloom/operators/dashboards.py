@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spendloom.functions.dates import local_day, local_hour
 from spendloom.functions.money import total
 from spendloom.operators.ranking import with_rank
+from spendloom.session import materialize
 
 # How the export marks a query that a dashboard ran: its service, its SKU and its leading label.
 WAREHOUSE_SERVICE = "BigQuery"
@@ -62,4 +63,6 @@ def ranked_data_sources(charges: DataFrame) -> DataFrame:
 
 def job_details(history: DataFrame, charges: DataFrame) -> DataFrame:
     """The job history's entries for the jobs behind ``charges``. Job ids are unique per project only."""
-    return history.join(charges.select("project_id", "job_id").distinct(), ["project_id", "job_id"], "left_semi")
+    keys = ["project_id", "job_id"]
+    # With its size known, a short list of jobs is joined without shuffling the query texts.
+    return history.join(materialize(charges.select(keys).distinct()), keys, "left_semi")

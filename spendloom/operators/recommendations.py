@@ -98,7 +98,9 @@ def current_per_organization(snapshots: DataFrame) -> DataFrame:
     organization = F.col("ancestors.organization_id")
     newest = snapshots.groupBy(organization.alias("organization")).agg(F.max("ingest_date").alias("newest_day"))
     is_newest = organization.eqNullSafe(F.col("organization")) & (F.col("ingest_date") == F.col("newest_day"))
-    return _latest_per_subject(snapshots.join(newest, is_newest, "left_semi"), organization)
+    # Snapshots older than every organisation's newest need not be read, let alone joined.
+    candidates = snapshots.where(F.col("ingest_date") >= newest.agg(F.min("newest_day")).scalar())
+    return _latest_per_subject(candidates.join(newest, is_newest, "left_semi"), organization)
 
 
 def flatten(

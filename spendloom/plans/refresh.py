@@ -47,22 +47,35 @@ def rebuild_summary(warehouse: Warehouse, days: Days) -> None:
     _rebuild(warehouse.daily_summary, warehouse.usage_detail, summarize, days)
 
 
-def rebuild_derived_tables(warehouse: Warehouse, days: Days) -> None:
-    """Recompute days of the label tables and the wide table, and all of the sliding project spend."""
-    settings, source = warehouse.settings, warehouse.daily_summary
+def rebuild_project_spend(warehouse: Warehouse, days: Days) -> None:
+    """Bring the sliding window of project spend up to date.
+
+    Besides the touched days, this builds those that the table lacks and empties those that have left the
+    window. It ends like a rebuild from scratch without reading the whole year's summary every day.
+    """
+    settings, table = warehouse.settings, warehouse.project_daily_spend
+    first_day = settings.first_spend_day
 
     def project_spend(rows: DataFrame) -> DataFrame:
-        return summary.project_daily_spend(summary.with_net_cost(rows, settings.net_cost), settings.first_spend_day)
+        return summary.project_daily_spend(summary.with_net_cost(rows, settings.net_cost), first_day)
 
-    widen = partial(labels.wide_summary, chosen=warehouse.pivots.values())
+    if days is not None:
+        stored = set(table.read().agg(F.collect_set(DAY)).first()[0])
+        summarized = {date.fromisoformat(day) for (day,) in warehouse.daily_summary.partitions()}
+        outdated = {day for day in {*days, *(summarized - stored)} if day >= first_day}
+        days = sorted(outdated | {day for day in stored if day < first_day})
+    _rebuild(table, warehouse.daily_summary, project_spend, days)
+
+
+def rebuild_derived_tables(warehouse: Warehouse, days: Days) -> None:
+    """Recompute days of the label tables, the wide table and project spend from the summary, side by side."""
+    builds = {warehouse.wide_summary: partial(labels.wide_summary, chosen=warehouse.pivots.values())}
+    for name, pivot in warehouse.pivots.items():
+        builds[warehouse.label_tables[name]] = partial(labels.label_table, pivot=pivot)
     run_concurrently(
         warehouse.spark,
-        partial(_rebuild, warehouse.wide_summary, source, widen, days),
-        partial(_rebuild, warehouse.project_daily_spend, source, project_spend, None),
-        *[
-            partial(_rebuild, warehouse.label_tables[name], source, partial(labels.label_table, pivot=pivot), days)
-            for name, pivot in warehouse.pivots.items()
-        ],
+        partial(rebuild_project_spend, warehouse, days),
+        *[partial(_rebuild, table, warehouse.daily_summary, build, days) for table, build in builds.items()],
     )
 
 

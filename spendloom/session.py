@@ -15,6 +15,10 @@ from spendloom.errors import SettingsError
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# Parquet checksums its own pages. On a local disk Hadoop would add a checksum file beside every data
+# file, which nearly doubles the cost of writing many days. Other file systems ignore these options.
+PARQUET_OPTIONS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Start a tuned session. Without ``master``, the choice is left to ``spark-submit``."""
@@ -57,16 +61,15 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    """The checkpoint folder that every executor can reach."""
+    """The checkpoint folder that every executor can reach. Only a local session is given one if it has none."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not _is_local(spark):
-            raise SettingsError(f"set {CHECKPOINT_SETTING} to a folder on shared storage")
-        folder = tempfile.mkdtemp(prefix="spendloom-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    if folder:
+        return folder.rstrip("/")
+    if not _is_local(spark):
+        raise SettingsError(f"set {CHECKPOINT_SETTING} to a folder on shared storage")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="spendloom-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -75,9 +78,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared storage, where the result survives the loss of executors."""
-    _shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into shared storage, where the result survives the loss of executors.
+
+    Unlike a checkpoint, a written table can be read by column, and tells the planner its true size.
+    """
+    path = scratch_folder(rows.sparkSession, "rows")
+    rows.write.options(**PARQUET_OPTIONS).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def run_concurrently(spark: SparkSession, *jobs: Callable[[], object]) -> None:

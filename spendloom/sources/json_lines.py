@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.json_values import STRICT_JSON
+from spendloom.session import materialize
 from spendloom.sources import schemas
 from spendloom.sources.tables import Table
 
@@ -24,14 +25,12 @@ class JsonDelivery:
     broken_lines: DataFrame
 
 
-def load_json_export(
-    spark: SparkSession, source: str, landing: str, quarantine: str, since: date
-) -> JsonDelivery:
+def load_json_export(spark: SparkSession, source: str, quarantine: str, since: date) -> JsonDelivery:
     """Parse the day folders from ``since`` on, under the declared schema.
 
-    The text is parsed once, into Parquet at ``landing``. Whether a line is broken then no longer
-    depends on which columns a later query happens to read. Broken lines go to ``quarantine`` as JSON
-    lines. Both folders are overwritten.
+    The text is parsed once, into Parquet in the shared scratch folder. Whether a line is broken then no
+    longer depends on which columns a later query happens to read. Broken lines are added to
+    ``quarantine`` as JSON lines, unless an earlier load has put them there already.
     """
     lines = (
         spark.read.schema(_PARSED_LINES)
@@ -39,13 +38,9 @@ def load_json_export(
         .json(source)
         .where(F.col("ingest_date") >= since)
     )
-    landed = Table(spark, landing, _PARSED_LINES)
-    landed.overwrite(lines)
-
-    parsed = landed.read()
-    broken = parsed.where(F.col(BROKEN_LINE).isNotNull()).select("ingest_date", BROKEN_LINE)
-    broken.write.mode("overwrite").json(quarantine)
-    return JsonDelivery(
-        items=parsed.where(F.col(BROKEN_LINE).isNull()).drop(BROKEN_LINE),
-        broken_lines=spark.read.schema(broken.schema).json(quarantine),
-    )
+    parsed = materialize(lines)
+    broken = unseen = parsed.where(F.col(BROKEN_LINE).isNotNull()).select("ingest_date", BROKEN_LINE)
+    if Table(spark, quarantine).exists():
+        unseen = broken.exceptAll(spark.read.schema(broken.schema).json(quarantine))
+    unseen.write.mode("append").json(quarantine)
+    return JsonDelivery(items=parsed.where(F.col(BROKEN_LINE).isNull()).drop(BROKEN_LINE), broken_lines=broken)

@@ -19,7 +19,8 @@ RESOURCE = "struct<name: string, global_name: string>"
 _PAIRS = "array<struct<key: string, value: string>>"
 _NAMED = "struct<id: string, description: string>"
 
-STANDARD_BILLING_EXPORT = f"""
+# The resource-level export. The standard export is the same without `resource`.
+BILLING_EXPORT = f"""
     billing_account_id string,
     usage_start_time timestamp,
     service {_NAMED},
@@ -31,6 +32,7 @@ STANDARD_BILLING_EXPORT = f"""
     system_labels {_PAIRS},
     tags {_PAIRS},
     location struct<region: string>,
+    resource {RESOURCE},
     invoice struct<month: string>,
     transaction_type string,
     consumption_model {_NAMED},
@@ -45,9 +47,6 @@ STANDARD_BILLING_EXPORT = f"""
     ingest_date date
 """
 
-# The resource-level export also names the resource behind each line item.
-BILLING_EXPORT = f"{STANDARD_BILLING_EXPORT}, resource {RESOURCE}"
-
 RECOMMENDATIONS_EXPORT = """
     cloud_entity_type string, cloud_entity_id string, name string, location string,
     recommender string, recommender_subtype string, description string,

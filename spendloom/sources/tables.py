@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from spendloom.session import PARQUET_OPTIONS
 from spendloom.sources import schemas
 
 # The partition column that names the load which wrote a row, so that a retry replaces its own output.
@@ -18,13 +19,6 @@ LOAD_ID = "load_id"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Parquet checksums its own pages. On a local disk Hadoop would add a checksum file beside every data
-# file, which nearly doubles the cost of writing many days. Other file systems ignore these options.
-_NO_LOCAL_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
 # The values of a partition's columns, as they appear in its folder names.
 Partition = tuple[str | None, ...]
 
@@ -171,7 +165,7 @@ class Table:
         return rows.sortWithinPartitions(*self.partition_by, *self.cluster_by) if self.cluster_by else rows
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.options(**_NO_LOCAL_CHECKSUM_FILES).partitionBy(*self.partition_by)
+        return rows.write.options(**PARQUET_OPTIONS).partitionBy(*self.partition_by)
 
     def _overwrite(self, rows: DataFrame, mode: str, metrics: Collection[Column]) -> Written:
         # Observed after the shuffle, in the writing tasks, where a retried task counts only once.

@@ -15,6 +15,7 @@ from spendloom.operators import baseline, line_items, summary
 from spendloom.operators.series import COST, DAY, PROJECT, PROJECT_DAY
 from spendloom.plans.warehouse import Warehouse
 from spendloom.session import materialize
+from spendloom.sources import exports
 from spendloom.streaming import runner
 
 
@@ -45,7 +46,8 @@ def stream_anomaly_flags(
     if not warehouse.weekday_bands.exists():
         raise SpendloomError(f"{warehouse.weekday_bands.path} does not exist; train, or store the bands, first")
     settings = warehouse.settings
-    items = line_items.with_usage_day(line_items.ingested(export, settings.start_date, through), settings.time_zone)
+    arrived = line_items.ingested(exports.billing_export(export), settings.start_date, through)
+    items = line_items.with_usage_day(arrived, settings.time_zone)
     running_totals = (
         summary.with_net_cost(line_items.cost_rows(items), settings.net_cost)
         .where(F.col(PROJECT).isNotNull() & (F.col(DAY) >= settings.first_spend_day))

@@ -25,7 +25,8 @@ class Continuous:
 
 def arriving_files(spark: SparkSession, folder: str, schema: str, max_files: int | None = None) -> DataFrame:
     """The Parquet files that appear in ``folder``, under a declared schema, at most ``max_files`` per batch."""
-    reader = spark.readStream.schema(schema)
+    # By default, Spark would pass over a file that was written a week before the newest one it has seen.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(folder)
 
 

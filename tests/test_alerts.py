@@ -43,6 +43,27 @@ def test_anything_but_one_json_object_is_skipped(spark):
     assert values(alert_calls.skipped(decoded)) == list(enumerate(malformed, 3))
 
 
+def is_json_object(text):
+    try:
+        return isinstance(json.loads(text), dict)
+    except ValueError:
+        return False
+
+
+def test_mangled_payloads_are_skipped_exactly_when_a_strict_parser_rejects_them(spark):
+    rng = random.Random(5)
+    original = request(1, "a\n, b", owner=["x", "y"], total_net_cost=-1.5e3, trace={"tries": [1, True, None]})
+    payloads = []
+    for _ in range(20_000):
+        # Deliberately corrupted copies of a made-up request.
+        characters = list(original)
+        for _ in range(rng.randint(1, 2)):
+            characters[rng.randrange(len(characters))] = rng.choice([*'{}[],:"\\ x1\t', ""])
+        payloads.append("".join(characters))
+    accepted = set(values(alert_calls.accepted(alert_calls.decode(calls_of(spark, *payloads, first_id=0))), "call_id"))
+    assert [text for number, text in enumerate(payloads) if is_json_object(text) != (number in accepted)] == []
+
+
 def test_one_bad_field_does_not_spoil_the_others(spark):
     fields = {"total_net_cost": "12.5", "forecast_upper_bound": 1e21, "forecast_lower_bound": 3, "owner": ["a", "ü"]}
     dates = ["2025-02-30", "2025-2-3", "2025-02-03T00:00", "0000-01-01", 20250203, "2024-02-29"]
@@ -173,10 +194,10 @@ def test_a_restart_sends_nothing_twice_and_a_failed_delivery_is_retried(spark, w
 
 
 def test_the_generator_sees_only_sent_alerts_and_may_fail(spark, warehouse, handler):
-    def generator(prompts):
+    def generator(prompts, sampling):
         if any("Broken" in prompt for prompt in prompts):
             raise TimeoutError("the model is down")
-        return [f"Re: {prompt}" for prompt in prompts]
+        return [f"At {sampling['temperature']}: {prompt}" for prompt in prompts]
 
     handler = replace(handler, generator=generator)
     handler.handle_calls(calls_of(spark, request(4, project_name="Ada's \"lab\""), request(5, project_name="Broken")))
@@ -184,7 +205,7 @@ def test_the_generator_sees_only_sent_alerts_and_may_fail(spark, warehouse, hand
 
     log = warehouse.alert_log.read().orderBy("usage_start_date")
     generated, suppressed, offline = (row.ai_recommendation for row in log.collect())
-    for part in ("Re: ", "2025-10-04", "Ada's \"lab\"", "$0.00", "dollar rise", "Core (2025-10-01: $10.00)"):
+    for part in ("At 0.3: ", "2025-10-04", "Ada's \"lab\"", "$0.00", "dollar rise", "Core (2025-10-01: $10.00)"):
         assert part in generated
     assert suppressed == "N/A (Suppressed)"
     assert "Core cost $200.00, against $180.00" in offline and offline.count("<br>") == 3

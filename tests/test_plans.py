@@ -60,8 +60,9 @@ def test_top_services_are_cut_before_their_shuffle(planning, tables):
     assert re.search(r"WindowGroupLimit.*Partial", plan_of(alerts.top_growing_services(planning, tables)))
 
 
-def test_a_payload_is_parsed_once(planning, tables):
-    assert plan_of(alerts.most_likely_service(planning, tables)).count("from_json") == 1
+def test_a_payload_is_validated_once_and_read_once(planning, tables):
+    plan = plan_of(alerts.most_likely_service(planning, tables))
+    assert (plan.count("from_json(ArrayType"), plan.count("from_json(StructField")) == (1, 1)
 
 
 @pytest.mark.parametrize(

@@ -63,6 +63,14 @@ def test_daily_runs_end_like_a_full_refresh_and_rewrite_only_touched_days(spark,
     assert contents(warehouse) == contents(rebuilt)
 
 
+def test_days_leave_the_spend_window_as_it_slides(spark, tmp_path):
+    settings = replace(DEFAULTS, model=replace(DEFAULTS.model, history_days=21))
+    warehouse, stages = Warehouse(spark, str(tmp_path), settings), [*SUMMARY_ONLY, refresh.rebuild_project_spend]
+    for today, expected in ((22, [october(1), october(2)]), (23, [october(2)])):
+        refresh.load_increment(warehouse.at(noon(october(today))), export_of(spark, item(1), item(2)), stages)
+        assert values(warehouse.project_daily_spend.read(), "usage_start_date") == expected
+
+
 def test_a_stopped_run_is_logged_and_then_repaired(spark, warehouse):
     export = export_of(spark, *ITEMS)
     refresh.load_increment(warehouse, export, SUMMARY_ONLY, through=october(2))

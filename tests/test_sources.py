@@ -59,7 +59,8 @@ def test_json_lines_survive_the_round_trip_and_broken_ones_are_kept(spark, tmp_p
     (tmp_path / "export" / "ingest_date=2025-10-02").mkdir()
     (tmp_path / "export" / "ingest_date=2025-10-02" / "part.json").write_text("\n".join(broken))
 
-    folders = [str(tmp_path / name) for name in ("export", "landing", "quarantine")]
+    folders = [str(tmp_path / name) for name in ("export", "quarantine")]
+    load_json_export(spark, *folders, since=october(2))
     delivery = load_json_export(spark, *folders, since=october(1))
 
     assert sorted(delivery.items.collect(), key=repr) == sorted(export.limit(2).collect(), key=repr)
