@@ -88,8 +88,8 @@ class LabelColumns:
 
     def __post_init__(self) -> None:
         for column, keys in {**self.resource, **self.project, **self.tags}.items():
-            if isinstance(keys, str) or not keys:
-                raise SettingsError(f"label column {column} needs a non-empty list of keys")
+            if not column.isidentifier() or isinstance(keys, str) or not keys:
+                raise SettingsError(f"label column {column!r} needs a plain name and a non-empty list of keys")
 
 
 @dataclass(frozen=True)

@@ -45,25 +45,23 @@ class EntryList:
         )
         return F.concat_ws(ENTRY_SEPARATOR, pairs)
 
-    def first_entry(self, keys: Sequence[str]) -> Column:
-        """The first entry that has one of ``keys``, or null.
+    def first_position(self, keys: Sequence[str]) -> Column:
+        """Where the first entry with one of ``keys`` stands, counting from 1; without one, 0 or null.
 
         Searching by position rather than with a lambda keeps the lookup in generated code.
         """
-        entries = F.col(self.column)
-        positions = [F.array_position(entries[self.key_field], key) for key in keys]
+        positions = [F.array_position(F.col(self.column)[self.key_field], key) for key in keys]
         if len(positions) > 1:
             positions = [F.when(position > 0, position) for position in positions]
-        return F.get(entries, (reduce(F.least, positions) - 1).cast("int"))
+        return reduce(F.least, positions).cast("int")
+
+    def value_at(self, position: Column) -> Column:
+        """The value at a `first_position`: null when there is no such entry, the placeholder when it is null."""
+        return F.when(position > 0, self.value_of(F.get(self.column, position - 1)))
 
     def raw_value(self, key: str) -> Column:
         """The value of the first entry with ``key``; null when it is absent or null."""
-        return self.first_entry([key])[self.value_field]
-
-    def reported_value(self, keys: Sequence[str]) -> Column:
-        """The first value under one of ``keys``: null when absent, the placeholder when null."""
-        entry = self.first_entry(keys)
-        return F.when(entry.isNotNull(), self.value_of(entry))
+        return F.get(self.column, self.first_position([key]) - 1)[self.value_field]
 
 
 LABELS = EntryList("labels", "labels", "No Label Key", "No Label Value")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import reduce
 
@@ -28,11 +28,13 @@ class Pivot:
     entries: EntryList
     keys: ColumnKeys
 
-    def columns(self) -> list[Column]:
-        return [self.entries.reported_value(keys).alias(name) for name, keys in self.keys.items()]
+    def apply(self, summary: DataFrame) -> DataFrame:
+        """Add the columns. All positions are found in one step, so a row's keys are extracted only once."""
+        positions = summary.withColumns({name: self.entries.first_position(keys) for name, keys in self.keys.items()})
+        return positions.withColumns({name: self.entries.value_at(F.col(name)) for name in self.keys})
 
     def column_types(self) -> list[str]:
-        return [f"`{name}` string" for name in self.keys]
+        return [f"{name} string" for name in self.keys]
 
 
 def pivots(settings: Settings) -> dict[str, Pivot]:
@@ -47,12 +49,13 @@ def pivots(settings: Settings) -> dict[str, Pivot]:
 
 def label_table(summary: DataFrame, pivot: Pivot) -> DataFrame:
     """One row per summary row: its key, and the first value under each chosen label key."""
-    return summary.select(*ROW_KEY, *pivot.columns())
+    return pivot.apply(summary).select(*ROW_KEY, *pivot.keys)
 
 
-def wide_summary(summary: DataFrame, chosen: Iterable[Pivot]) -> DataFrame:
+def wide_summary(summary: DataFrame, chosen: Collection[Pivot]) -> DataFrame:
     """The summary with all chosen label columns beside it: a projection, with no join or shuffle."""
-    return summary.select(*PUBLISHED_COLUMNS, *[column for pivot in chosen for column in pivot.columns()])
+    wide = reduce(lambda rows, pivot: pivot.apply(rows), chosen, summary)
+    return wide.select(*PUBLISHED_COLUMNS, *[name for pivot in chosen for name in pivot.keys])
 
 
 def join_label_tables(summary: DataFrame, *label_tables: DataFrame) -> DataFrame:

@@ -48,10 +48,14 @@ LEGACY_KEY_FIELDS = (
 )
 
 
+@cache
+def _key() -> Column:
+    return row_key(list(DIMENSIONS)).alias("pk")
+
+
 @cache
 def _aggregates() -> list[Column]:
     return [
-        row_key(list(DIMENSIONS)).alias("pk"),
         *totals(*MEASURES),
         F.sum("line_items").alias("line_items"),
         *[F.any_value(entries.column).alias(entries.column) for entries in ENTRY_LISTS],
@@ -63,10 +67,15 @@ def daily_summary(items: DataFrame) -> DataFrame:
     # Carrying the lists makes Spark aggregate by sorting. A leading hash adds no groups, but settles
     # nearly every comparison without touching the long texts.
     sort_prefix = F.xxhash64("usage_start_date", "project_id", "sku_id", "all_labels")
-    summary = cost_rows(items).groupBy(sort_prefix, *DIMENSIONS).agg(*_aggregates())
+    summary = cost_rows(items).groupBy(sort_prefix, *DIMENSIONS).agg(_key(), *_aggregates())
     return summary.selectExpr(*PUBLISHED_COLUMNS, "line_items", *[entries.column for entries in ENTRY_LISTS])
 
 
+def summary_by_key(items: DataFrame) -> DataFrame:
+    """The rows of `daily_summary` without their dimensions, for which only the short key is shuffled."""
+    return cost_rows(items).groupBy(_key(), "usage_start_date").agg(*_aggregates())
+
+
 def published(summary: DataFrame) -> DataFrame:
     """The summary without its working columns."""
     return summary.selectExpr(*PUBLISHED_COLUMNS)

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.config import Settings
-from spendloom.operators import labels, line_items
+from spendloom.operators import labels, line_items, summary
 from spendloom.queries.snapshot import DEFAULTS, Snapshot
 
 
 def _stored_label_table(data: Snapshot, name: str) -> DataFrame:
     warehouse = data.new_warehouse()
     table = warehouse.label_tables[name].rebalanced()
-    table.overwrite(labels.label_table(data.summary(), warehouse.pivots[name]))
+    table.overwrite(labels.label_table(summary.summary_by_key(data.items()), warehouse.pivots[name]))
     return table.read()
 
 
@@ -45,7 +45,7 @@ def wide_summary(spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 
 def label_key_usage(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many summary rows use each resource label key."""
-    return labels.key_usage(Snapshot(spark, folder, settings).summary())
+    return labels.key_usage(summary.summary_by_key(Snapshot(spark, folder, settings).items()))
 
 
 def label_key_cost(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:

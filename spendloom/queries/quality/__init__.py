@@ -41,7 +41,7 @@ def ingest_partition_counts(
 
 def daily_health(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Summary rows and cost per day, in which a missing or doubled load stands out."""
-    return quality.daily_health(Snapshot(spark, folder, settings).summary())
+    return quality.daily_health(summary.summary_by_key(Snapshot(spark, folder, settings).items()))
 
 
 def reconcile_daily_cost(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
