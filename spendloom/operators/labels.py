@@ -28,11 +28,6 @@ class Pivot:
     entries: EntryList
     keys: ColumnKeys
 
-    def apply(self, summary: DataFrame) -> DataFrame:
-        """Add the columns. All positions are found in one step, so a row's keys are extracted only once."""
-        positions = summary.withColumns({name: self.entries.first_position(keys) for name, keys in self.keys.items()})
-        return positions.withColumns({name: self.entries.value_at(F.col(name)) for name in self.keys})
-
     def column_types(self) -> list[str]:
         return [f"{name} string" for name in self.keys]
 
@@ -47,15 +42,21 @@ def pivots(settings: Settings) -> dict[str, Pivot]:
     }
 
 
+def _pivoted(summary: DataFrame, kept: Collection[str], chosen: Collection[Pivot]) -> DataFrame:
+    """All positions are found in a step of their own, so that a row's keys are extracted only once."""
+    wanted = [(name, pivot.entries, keys) for pivot in chosen for name, keys in pivot.keys.items()]
+    positions = summary.withColumns({name: entries.first_position(keys) for name, entries, keys in wanted})
+    return positions.select(*kept, *[entries.value_at(F.col(name)).alias(name) for name, entries, _ in wanted])
+
+
 def label_table(summary: DataFrame, pivot: Pivot) -> DataFrame:
     """One row per summary row: its key, and the first value under each chosen label key."""
-    return pivot.apply(summary).select(*ROW_KEY, *pivot.keys)
+    return _pivoted(summary, ROW_KEY, [pivot])
 
 
 def wide_summary(summary: DataFrame, chosen: Collection[Pivot]) -> DataFrame:
     """The summary with all chosen label columns beside it: a projection, with no join or shuffle."""
-    wide = reduce(lambda rows, pivot: pivot.apply(rows), chosen, summary)
-    return wide.select(*PUBLISHED_COLUMNS, *[name for pivot in chosen for name in pivot.keys])
+    return _pivoted(summary, PUBLISHED_COLUMNS, chosen)
 
 
 def join_label_tables(summary: DataFrame, *label_tables: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from spendloom.config import Settings
 from spendloom.functions.money import MONEY
 from spendloom.operators import baseline, forecasting, incidents, labels, messages, recommendations, summary, taxonomy
+from spendloom.session import tune
 from spendloom.sources import schemas
 from spendloom.sources.tables import LOAD_ID, Table
 
@@ -35,7 +36,7 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings) -> None:
-        self.spark = spark
+        self.spark = tune(spark)
         self.root = root.rstrip("/")
         self.settings = settings
         self.pivots = labels.pivots(settings)

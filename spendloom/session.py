@@ -44,6 +44,11 @@ def tune(spark: SparkSession) -> SparkSession:
         SHUFFLE_PARTITIONS: cores if _is_local(spark) else max(200, 4 * cores),
         # A small table still has a file per day, so its write should not collapse into one task.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+        # Billing rows are so repetitive that they grow twentyfold when read, and a task must sort what it reads.
+        "spark.sql.files.maxPartitionBytes": "32m",
+        "spark.sql.files.openCostInBytes": "64k",
+        # The JVM never compiles a longer method, such as the wide table's; Spark then generates short ones.
+        "spark.sql.codegen.hugeMethodLimit": 8000,
     }
     if _is_local(spark):
         # Local folders list so quickly that one task per folder would be all overhead.
