@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spendloom.config import Settings
 from spendloom.errors import SpendloomError
 from spendloom.operators import anomalies, baseline, forecasting
-from spendloom.plans import alerting, refresh, training
+from spendloom.plans import alerting, rebuild, refresh, training
 from spendloom.plans.run_log import Run
 from spendloom.plans.warehouse import Warehouse
 from spendloom.queries.catalogue import all_queries
@@ -76,7 +76,7 @@ def run_backfill(spark: SparkSession, args: Namespace) -> None:
     warehouse, export = _warehouse(spark, args), exports.read_billing_export(spark, *args.export)
     for run in refresh.backfill(warehouse, export):
         _report_run(run)
-    refresh.rebuild_taxonomy(warehouse, export)
+    rebuild.rebuild_taxonomy(warehouse, export)
 
 
 def run_withdraw(spark: SparkSession, args: Namespace) -> None:

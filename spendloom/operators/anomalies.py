@@ -12,7 +12,7 @@ from spendloom.functions.money import percent, plain_dollars
 from spendloom.functions.normal import BOUND_DECIMALS
 from spendloom.operators import alert_log
 from spendloom.operators.series import COST, DAY, PROJECT, PROJECT_DAY
-from spendloom.session import materialize
+from spendloom.session import materialize, never_broadcast
 
 DISTANCE = "absolute_distance_from_threshold"
 RATIO = "absolute_percent_from_threshold"
@@ -105,7 +105,7 @@ def with_thresholds(
         calendar = rows.agg(F.collect_set(DAY)).scalar()
     else:
         calendar = F.sequence(*map(F.lit, days))
-    winners = _winning_overrides(overrides, calendar)
+    winners = never_broadcast(_winning_overrides(overrides, calendar))
     thresholds = {
         "delta_threshold": F.coalesce("override.absolute_delta_threshold", F.lit(defaults.delta_threshold)),
         "percent_threshold": F.coalesce("override.absolute_percent_threshold", F.lit(defaults.percent_threshold)),

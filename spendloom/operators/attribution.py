@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from spendloom.functions.money import or_zero, plain_dollars, total
 from spendloom.operators.ranking import top_k
 from spendloom.operators.summary import cost_after_commitments
+from spendloom.session import never_broadcast
 
 TARGET = ["project_id", "anomaly_date"]
 SERVICE = "service_description"
@@ -41,7 +42,7 @@ def targets_of(alerts: DataFrame) -> DataFrame:
 
 def _compared_days(targets: DataFrame, offsets: Sequence[int]) -> DataFrame:
     days = targets.withColumn("days_ago", F.explode(F.lit(list(offsets))))
-    return days.withColumn("usage_start_date", F.date_sub("anomaly_date", F.col("days_ago")))
+    return never_broadcast(days.withColumn("usage_start_date", F.date_sub("anomaly_date", F.col("days_ago"))))
 
 
 def daily_costs(costs: DataFrame, *finer_keys: str) -> DataFrame:

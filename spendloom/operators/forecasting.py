@@ -17,6 +17,7 @@ from spendloom.functions.normal import BOUND_DECIMALS, band, critical_value, sha
 from spendloom.operators.anomalies import outside_band
 from spendloom.operators.per_series import PACKED_SERIES_SCHEMA, apply_per_series
 from spendloom.operators.series import COST, DAY, PROJECT, PROJECT_DAY, project_days
+from spendloom.session import never_broadcast
 from spendloom.sources import schemas
 from spendloom.timeseries.spend_model import COMPONENT_SCHEMA, fit_spend_model
 
@@ -123,7 +124,7 @@ def model_scores(models: DataFrame, spend: DataFrame, level: float) -> DataFrame
     probability = F.when(flagged, F.greatest(share, F.lit(level))).when(~flagged, F.least(share, F.lit(level)))
     return (
         project_days(spend)
-        .join(bands, PROJECT_DAY, "left")
+        .join(never_broadcast(bands), PROJECT_DAY, "left")
         .withColumns({"is_anomaly": outside_band(), "z": z})
         .select(
             *PROJECT_DAY,
@@ -187,7 +188,7 @@ def backtest(models: DataFrame, series: DataFrame, cutoff: date, level: float, n
     naive = F.aggregate(last_costs, F.lit(0).cast(MONEY), lambda so_far, cost: so_far + cost).cast("double")
     return (
         series.where(F.col(DAY) > cutoff)
-        .join(forecast(seasoned, level), PROJECT_DAY)
+        .join(never_broadcast(forecast(seasoned, level)), PROJECT_DAY)
         .join(seasoned.select(PROJECT, (naive / naive_days).alias("naive_forecast")), PROJECT)
         .select(
             *PROJECT_DAY,

@@ -4,167 +4,44 @@ Charges arrive by ingest day but are reported by usage day, sometimes a year lat
 therefore appended to a usage-dated detail table, and exactly the usage days it touches are recomputed
 downstream. Every write can be repeated and the bookmark moves last, so a run that stops anywhere is
 repaired by running it again.
+
+``stages`` chooses the tables that a warehouse keeps besides the detail table. Always load a warehouse with
+the same ones: a stage that is left out misses the days of that load.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.errors import SpendloomError
-from spendloom.operators import labels, line_items, recommendations, summary, taxonomy
-from spendloom.plans import run_log
-from spendloom.plans.run_log import Run
+from spendloom.operators.line_items import ingested
+from spendloom.plans import detail, rebuild, run_log
+from spendloom.plans.rebuild import ALL_STAGES, Days, Stage, run_stages
+from spendloom.plans.run_log import Run, current_position, logged_run
 from spendloom.plans.warehouse import ADOPTED, DAY, Warehouse
-from spendloom.session import materialize, run_concurrently
+from spendloom.session import run_concurrently
 from spendloom.sources import exports, schemas
-from spendloom.sources.tables import LOAD_ID, Table
-
-# Some usage days, or None for all of them.
-Days = Sequence[date] | None
-
-# Brings one or more tables up to date for the given days.
-Stage = Callable[[Warehouse, Days], None]
-
-
-def _rebuild(target: Table, source: Table, build: Callable[[DataFrame], DataFrame], days: Days) -> None:
-    if days is None:
-        target.overwrite(build(source.read()))
-    elif days:
-        target.replace(build(source.read(usage_start_date=days)), usage_start_date=days)
-
-
-def rebuild_summary(warehouse: Warehouse, days: Days) -> None:
-    """Recompute days of the daily summary from the detail table."""
-
-    def summarize(detail: DataFrame) -> DataFrame:
-        return summary.daily_summary(detail.where(F.col(DAY) >= warehouse.settings.start_date))
-
-    _rebuild(warehouse.daily_summary, warehouse.usage_detail, summarize, days)
-
-
-def rebuild_project_spend(warehouse: Warehouse, days: Days) -> None:
-    """Bring the sliding window of project spend up to date.
-
-    Besides the touched days, this builds those that the table lacks and empties those that have left the
-    window. It ends like a rebuild from scratch without reading the whole year's summary every day.
-    """
-    settings, table = warehouse.settings, warehouse.project_daily_spend
-    first_day = settings.first_spend_day
-
-    def project_spend(rows: DataFrame) -> DataFrame:
-        return summary.project_daily_spend(summary.with_net_cost(rows, settings.net_cost), first_day)
-
-    if days is not None:
-        stored = set(table.read().agg(F.collect_set(DAY)).first()[0])
-        summarized = {date.fromisoformat(day) for (day,) in warehouse.daily_summary.partitions()}
-        outdated = {day for day in {*days, *(summarized - stored)} if day >= first_day}
-        days = sorted(outdated | {day for day in stored if day < first_day})
-    _rebuild(table, warehouse.daily_summary, project_spend, days)
-
-
-def rebuild_derived_tables(warehouse: Warehouse, days: Days) -> None:
-    """Recompute days of the label tables, the wide table and project spend from the summary, side by side."""
-    builds = {warehouse.wide_summary: partial(labels.wide_summary, chosen=warehouse.pivots.values())}
-    for name, pivot in warehouse.pivots.items():
-        builds[warehouse.label_tables[name]] = partial(labels.label_table, pivot=pivot)
-    run_concurrently(
-        warehouse.spark,
-        partial(rebuild_project_spend, warehouse, days),
-        *[partial(_rebuild, table, warehouse.daily_summary, build, days) for table, build in builds.items()],
-    )
-
-
-ALL_STAGES: tuple[Stage, ...] = (rebuild_summary, rebuild_derived_tables)
-
-
-def _taxonomy_of(warehouse: Warehouse, export: DataFrame, since: date) -> DataFrame:
-    items = line_items.with_usage_day(line_items.ingested(export, since), warehouse.settings.time_zone)
-    return taxonomy.product_taxonomy(line_items.flatten(items), warehouse.settings.provider)
-
-
-def rebuild_taxonomy(warehouse: Warehouse, export: DataFrame) -> None:
-    """Overwrite the product dimension. Products first seen on the open day are listed already."""
-    warehouse.product_taxonomy.overwrite(_taxonomy_of(warehouse, export, warehouse.settings.start_date))
-
-
-def extend_taxonomy(warehouse: Warehouse, export: DataFrame, since: date) -> None:
-    """Add the products that are new among the rows ingested from ``since`` on."""
-    table = warehouse.product_taxonomy
-    new_products = materialize(_taxonomy_of(warehouse, export, since).subtract(table.read()))
-    if not new_products.isEmpty():
-        table.append(new_products)
-
-
-def rebuild_recommendations(warehouse: Warehouse, snapshots: DataFrame) -> None:
-    """Overwrite the table of current recommendations."""
-    settings = warehouse.settings
-    reduce = recommendations.current_per_organization if settings.snapshot_per_organization else recommendations.current
-    warehouse.latest_recommendations.overwrite(recommendations.flatten(reduce(snapshots), settings.provider))
 
-
-def store_detail(warehouse: Warehouse, items: DataFrame, load_id: str, run: Run | None = None) -> None:
-    """Append ``items`` to the detail table as load ``load_id``, and note in ``run`` what was written."""
-    rows = line_items.with_usage_day(items, warehouse.settings.time_zone)
-    written = warehouse.usage_detail.put_load(rows, load_id, *_load_metrics())
-    # Days that only an earlier attempt at this load wrote to are among them, and need rebuilding too.
-    days = {date.fromisoformat(day) for day, _ in written.partitions if day}
-    if run is not None:
-        _note_load(run, written.metrics)
-        run.usage_days = sorted(day for day in days if day >= warehouse.settings.start_date)
-
-
-def reload_detail(warehouse: Warehouse, export: DataFrame, through: date, run: Run | None = None) -> None:
-    """Overwrite the detail table with all line items ingested from the start date through ``through``."""
-    settings = warehouse.settings
-    items = line_items.ingested(exports.billing_export(export), settings.start_date, through)
-    first_load = items.withColumn(LOAD_ID, F.lit(_load_id(settings.start_date)))
-    rows = line_items.with_usage_day(first_load, settings.time_zone)
-    written = warehouse.usage_detail.overwrite(rows, *_load_metrics())
-    if run is not None:
-        _note_load(run, written.metrics)
-
-
-def _load_id(first_ingest_day: date) -> str:
-    """A retry starts from the same bookmark, so it gets the same id and replaces the failed attempt."""
-    return f"from-{first_ingest_day}"
-
-
-def _load_metrics() -> list[Column]:
-    return [F.count("*").alias("rows"), F.max("ingest_date").alias("ingest_day"), F.max(DAY).alias("usage_day")]
-
-
-def _note_load(run: Run, metrics: dict) -> None:
-    run.records_added = metrics["rows"]
-    run.bookmark = metrics["ingest_day"] or run.bookmark
-    run.newest_usage_day = metrics["usage_day"]
-
-
-def current_position(warehouse: Warehouse) -> run_log.Position:
-    return run_log.position(warehouse.batch_log.read(), warehouse.settings.start_date)
+_ONE_DAY = timedelta(days=1)
 
 
 def load_increment(
-    warehouse: Warehouse, export: DataFrame, stages: Sequence[Stage] = ALL_STAGES, through: date | None = None
+    warehouse: Warehouse, export: DataFrame, stages: Sequence[Stage] = ALL_STAGES, through: date = date.max
 ) -> Run:
-    """Load the closed ingest days after the bookmark, up to ``through``, and run ``stages`` on the days touched.
-
-    A warehouse should always be loaded with the same stages: one that is left out misses these days.
-    """
+    """Load the closed ingest days after the bookmark, up to ``through``, and run ``stages`` on the days touched."""
     export = exports.billing_export(export)
     start = current_position(warehouse)
-    if start.unfinished_reset:
-        raise SpendloomError(f"the last {start.unfinished_reset} did not finish; run it again first")
-    first_day = start.bookmark + timedelta(days=1)
-    last_day = min(through or date.max, warehouse.settings.last_closed_day)
-    with run_log.logged_run(warehouse, start, run_log.INCREMENT) as run:
-        store_detail(warehouse, line_items.ingested(export, first_day, last_day), _load_id(first_day), run)
-        for stage in stages:
-            stage(warehouse, run.usage_days)
+    start.require_finished(run_log.FULL_REFRESH, run_log.WITHDRAWAL)
+    first_day = start.bookmark + _ONE_DAY
+    new_items = ingested(export, first_day, min(through, warehouse.settings.last_closed_day))
+    with logged_run(warehouse, start, run_log.INCREMENT) as run:
+        run.note(detail.append(warehouse, new_items, detail.load_id_from(first_day)))
+        run_stages(warehouse, stages, run.usage_days)
     return run
 
 
@@ -172,12 +49,12 @@ def daily_refresh(warehouse: Warehouse, export: DataFrame, snapshots: DataFrame
     """The daily run: load what is new, and update every cost table and, given ``snapshots``, the recommendations."""
     warehouse.batch_log.create()
     warehouse.threshold_settings.create()
-    first_new_day = current_position(warehouse).bookmark + timedelta(days=1)
+    first_new_day = current_position(warehouse).bookmark + _ONE_DAY
 
     def refresh_dimensions(warehouse: Warehouse, _: Days) -> None:
-        extend_taxonomy(warehouse, export, first_new_day)
+        rebuild.extend_taxonomy(warehouse, export, first_new_day)
         if snapshots is not None:
-            rebuild_recommendations(warehouse, snapshots)
+            rebuild.rebuild_recommendations(warehouse, snapshots)
 
     run = load_increment(warehouse, export, (*ALL_STAGES, refresh_dimensions))
     warehouse.publish_reporting_view()
@@ -188,42 +65,25 @@ def full_refresh(warehouse: Warehouse, export: DataFrame, snapshots: DataFrame |
     """Rebuild every reporting table from the exports, whatever the bookmark and the tables held."""
     settings = warehouse.settings
     export = exports.billing_export(export)
-    side_jobs = [partial(rebuild_taxonomy, warehouse, export)]
+    side_jobs = [partial(rebuild.rebuild_taxonomy, warehouse, export)]
     if snapshots is not None:
         schemas.require(snapshots, schemas.RECOMMENDATIONS_EXPORT, "recommendations export")
-        side_jobs.append(partial(rebuild_recommendations, warehouse, snapshots))
+        side_jobs.append(partial(rebuild.rebuild_recommendations, warehouse, snapshots))
 
-    def rebuild_costs() -> None:
-        reload_detail(warehouse, export, settings.last_closed_day, run)
-        for stage in ALL_STAGES:
-            stage(warehouse, None)
+    def rebuild_costs(run: Run) -> None:
+        run.bookmark = settings.start_date - _ONE_DAY
+        run.note(detail.reload(warehouse, export, settings.last_closed_day))
+        run_stages(warehouse, ALL_STAGES, None)
 
-    with run_log.logged_run(warehouse, current_position(warehouse), run_log.FULL_REFRESH) as run:
-        run.bookmark = settings.start_date - timedelta(days=1)
-        run_concurrently(warehouse.spark, rebuild_costs, *side_jobs)
+    with logged_run(warehouse, current_position(warehouse), run_log.FULL_REFRESH) as run:
+        run_concurrently(warehouse.spark, partial(rebuild_costs, run), *side_jobs)
     warehouse.publish_reporting_view()
     return run
 
 
-def adopt(warehouse: Warehouse, export: DataFrame, log: DataFrame, stages: Sequence[Stage] = ALL_STAGES) -> date:
-    """Take over from an earlier deployment: build the tables up to the bookmark of its ``log``, and keep that log.
-
-    Returns the bookmark, from which the next increment carries on.
-    """
-    if warehouse.batch_log.partitions():
-        raise SpendloomError(f"{warehouse.root} already has runs of its own")
-    bookmark = run_log.position(log, warehouse.settings.start_date).bookmark
-    reload_detail(warehouse, export, min(bookmark, warehouse.settings.last_closed_day))
-    for stage in stages:
-        stage(warehouse, None)
-    warehouse.batch_log.put_load(log, ADOPTED)
-    return bookmark
-
-
 def backfill(warehouse: Warehouse, export: DataFrame, stages: Sequence[Stage] = ALL_STAGES) -> Iterator[Run]:
     """Load everything after the bookmark as one logged increment per ingest month, yielding each as it ends."""
-    first_day = current_position(warehouse).bookmark + timedelta(days=1)
-    pending = line_items.ingested(export, first_day, warehouse.settings.last_closed_day)
+    pending = ingested(export, current_position(warehouse).bookmark + _ONE_DAY, warehouse.settings.last_closed_day)
     month_ends = pending.agg(F.sort_array(F.collect_set(F.last_day("ingest_date")))).first()[0]
     for month_end in month_ends:
         yield load_increment(warehouse, export, stages, through=month_end)
@@ -234,21 +94,24 @@ def withdraw(warehouse: Warehouse, since: date, stages: Sequence[Stage] = ALL_ST
 
     Returns ``rows_withdrawn`` for each summary day that was affected.
     """
-    detail, start_date = warehouse.usage_detail, warehouse.settings.start_date
     start = current_position(warehouse)
-    if start.unfinished_reset == run_log.FULL_REFRESH:
-        raise SpendloomError(f"the last {start.unfinished_reset} did not finish; run it again first")
-    with run_log.logged_run(warehouse, start, run_log.WITHDRAWAL) as run:
-        detail.finish_update()
-        affected = materialize(line_items.ingested(detail.read(), since).groupBy(DAY, LOAD_ID).count())
-        # Wrapped in a struct so that the null day, where undated rows lie, is kept in the set.
-        days, loads = affected.agg(F.collect_set(F.struct(DAY))[DAY], F.collect_set(LOAD_ID)).first()
-        if days:
-            detail.update(lambda rows: rows.where(F.col("ingest_date") < since), usage_start_date=days, load_id=loads)
-        run.records_added, run.bookmark = 0, min(start.bookmark, since - timedelta(days=1))
-        # After an interrupted attempt, the detail table no longer shows which days it changed.
+    start.require_finished(run_log.FULL_REFRESH)
+    with logged_run(warehouse, start, run_log.WITHDRAWAL) as run:
+        withdrawn = detail.remove(warehouse, since).where(F.col(DAY) >= warehouse.settings.start_date)
+        run.records_added, run.bookmark = 0, min(start.bookmark, since - _ONE_DAY)
+        # After an interrupted attempt, the detail table no longer shows which days changed, so all are rebuilt.
         if not start.unfinished_reset:
-            run.usage_days = sorted(day for day in days if day and day >= start_date)
-        for stage in stages:
-            stage(warehouse, run.usage_days)
-    return affected.where(F.col(DAY) >= start_date).groupBy(DAY).agg(F.sum("count").alias("rows_withdrawn"))
+            run.usage_days = withdrawn.agg(F.sort_array(F.collect_set(DAY))).first()[0]
+        run_stages(warehouse, stages, run.usage_days)
+    return withdrawn
+
+
+def adopt(warehouse: Warehouse, export: DataFrame, log: DataFrame, stages: Sequence[Stage] = ALL_STAGES) -> None:
+    """Take over from an earlier deployment: build the tables up to the bookmark of its ``log``, and keep that log."""
+    settings = warehouse.settings
+    if warehouse.batch_log.partitions():
+        raise SpendloomError(f"{warehouse.root} already has runs of its own")
+    bookmark = run_log.position(log, settings.start_date).bookmark
+    detail.reload(warehouse, export, min(bookmark, settings.last_closed_day))
+    run_stages(warehouse, stages, None)
+    warehouse.batch_log.put_load(log, ADOPTED)

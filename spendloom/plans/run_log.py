@@ -11,7 +11,9 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendloom.errors import SpendloomError
 from spendloom.operators.runs import FAILED, RUNNING, SUCCEEDED
+from spendloom.plans.detail import Load
 from spendloom.plans.warehouse import Warehouse
 from spendloom.sources import schemas
 
@@ -37,6 +39,11 @@ class Position:
     next_process_id: int
     unfinished_reset: str | None
 
+    def require_finished(self, *names: str) -> None:
+        """Refuse to go on from tables that one of the runs so named left half rewritten."""
+        if self.unfinished_reset in names:
+            raise SpendloomError(f"the last {self.unfinished_reset} did not finish; run it again first")
+
 
 @dataclass
 class Run:
@@ -50,6 +57,13 @@ class Run:
     usage_days: list[date] | None = None
     newest_usage_day: date | None = None
 
+    def note(self, load: Load) -> None:
+        """Take the run's statistics from what it wrote to the detail table. An empty load keeps the bookmark."""
+        self.records_added = load.rows
+        self.bookmark = load.newest_ingest_day or self.bookmark
+        self.usage_days = load.usage_days
+        self.newest_usage_day = load.newest_usage_day
+
 
 def position(log: DataFrame, start_date: date) -> Position:
     """Read the position from a run log. Only successful runs count towards the bookmark."""
@@ -70,6 +84,11 @@ def position(log: DataFrame, start_date: date) -> Position:
     return Position(max(bookmark or before_start, before_start), (last_id or 0) + 1, unfinished_reset)
 
 
+def current_position(warehouse: Warehouse) -> Position:
+    """The `position` of the warehouse's own log."""
+    return position(warehouse.batch_log.read(), warehouse.settings.start_date)
+
+
 def has_succeeded(warehouse: Warehouse, name: str, source: str) -> bool:
     """Whether a run called ``name`` has already loaded ``source``."""
     same_run = (F.col("process_name") == name) & (F.col("source_table") == source)

@@ -30,20 +30,21 @@ def statement_files() -> dict[str, Path]:
     return {path.stem: path for path in _FOLDER.glob("*/*.sql")}
 
 
-def with_includes(sql: str) -> str:
-    """``sql`` with the statement behind each ``{{name}}`` defined ahead of it."""
+def with_includes(sql: str, **substitutes: str) -> str:
+    """``sql`` with each ``{{name}}`` defined ahead of it, from its file or from ``substitutes``."""
     files, included = statement_files(), {}
 
     def include(match: re.Match) -> str:
-        if match[1] not in included:
-            included[match[1]] = _INCLUDE.sub(include, files[match[1]].read_text(encoding="utf-8"))
-        return match[1]
+        name = match[1]
+        if name not in included:
+            included[name] = _INCLUDE.sub(include, substitutes.get(name) or files[name].read_text(encoding="utf-8"))
+        return name
 
     body = _INCLUDE.sub(include, sql)
     definitions = ",\n".join(f"{name} AS (\n{text})" for name, text in included.items())
     return f"WITH {definitions}\nSELECT * FROM (\n{body})" if included else body
 
 
-def statement(name: str) -> str:
+def statement(name: str, **substitutes: str) -> str:
     """The DuckDB statement of a query's result under the default settings, over views of the input tables."""
-    return with_includes(statement_files()[name].read_text(encoding="utf-8"))
+    return with_includes(statement_files()[name].read_text(encoding="utf-8"), **substitutes)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from spendloom.config import Settings
 from spendloom.functions.money import MONEY, total
 from spendloom.operators import line_items, quality, summary
-from spendloom.plans import refresh
+from spendloom.plans import detail, refresh
+from spendloom.plans.rebuild import SUMMARY_ONLY
 from spendloom.plans.warehouse import ADOPTED, DAY, Warehouse
 from spendloom.queries.snapshot import DEFAULTS, Snapshot
 from spendloom.session import materialize
@@ -27,7 +28,7 @@ def usage_detail_load(spark: SparkSession, folder: str, settings: Settings = DEF
     """Copy the closed ingest days into a table laid out by usage day; total it per day and account."""
     data = Snapshot(spark, folder, settings)
     warehouse = data.new_warehouse()
-    refresh.reload_detail(warehouse, data.checked_export(), settings.last_closed_day)
+    detail.reload(warehouse, data.checked_export(), settings.last_closed_day)
     return quality.item_totals(warehouse.usage_detail.read(), DAY, "billing_account_id").drop("rows_with_resource")
 
 
@@ -45,9 +46,7 @@ def daily_refresh(spark: SparkSession, folder: str, settings: Settings = DEFAULT
     """Carry on from the folder's run log with one daily run; report each stored day and whether it was rebuilt."""
     data = Snapshot(spark, folder, settings)
     warehouse, export = data.new_warehouse(), data.checked_export()
-    bookmark = refresh.adopt(warehouse, export, data.table("batch_log"))
-    refresh.rebuild_taxonomy(warehouse, line_items.ingested(export, settings.start_date, bookmark))
-
+    refresh.adopt(warehouse, export, data.table("batch_log"))
     run = refresh.daily_refresh(warehouse, export)
     net_summary = summary.with_net_cost(warehouse.daily_summary.read(), settings.net_cost)
     days = quality.stored_days(warehouse.usage_detail.read(), net_summary, warehouse.wide_summary.read())
@@ -74,13 +73,13 @@ def late_data_refresh(spark: SparkSession, folder: str, settings: Settings = DEF
     """Merge what arrived after the bookmark into the summary; report each restated project-day before and after."""
     data = Snapshot(spark, folder, settings)
     warehouse, export = data.new_warehouse(), data.checked_export()
-    refresh.adopt(warehouse, export, data.table("batch_log"), [refresh.rebuild_summary])
+    refresh.adopt(warehouse, export, data.table("batch_log"), SUMMARY_ONLY)
     states = []
 
     def note_totals(warehouse: Warehouse, days: list[date]) -> None:
         states.append(materialize(quality.project_day_totals(warehouse.daily_summary.read(usage_start_date=days))))
 
-    refresh.load_increment(warehouse, export, [note_totals, refresh.rebuild_summary, note_totals])
+    refresh.load_increment(warehouse, export, [note_totals, *SUMMARY_ONLY, note_totals])
     return quality.restatements(*states)
 
 
@@ -97,7 +96,7 @@ def backfill_by_month(spark: SparkSession, folder: str, settings: Settings = DEF
             "days_rebuilt": len(run.usage_days),
             "summary_cost_after": warehouse.daily_summary.read().agg(total("total_cost")).first()[0],
         }
-        for run in refresh.backfill(warehouse, data.checked_export(), [refresh.rebuild_summary])
+        for run in refresh.backfill(warehouse, data.checked_export(), SUMMARY_ONLY)
     ]
     return schemas.local_rows(spark, _BACKFILL_REPORT, increments)
 
@@ -107,7 +106,7 @@ def withdraw_ingest_days(
 ) -> DataFrame:
     """Back out the deliveries from ``since`` on (by default the last three); report what is left of their days."""
     data = Snapshot(spark, folder, settings)
-    warehouse, stages = data.new_warehouse(), [refresh.rebuild_summary]
-    refresh.load_increment(warehouse, data.checked_export(), stages)
-    withdrawn = refresh.withdraw(warehouse, since or settings.open_ingest_day - timedelta(days=3), stages)
+    warehouse = data.new_warehouse()
+    refresh.load_increment(warehouse, data.checked_export(), SUMMARY_ONLY)
+    withdrawn = refresh.withdraw(warehouse, since or settings.open_ingest_day - timedelta(days=3), SUMMARY_ONLY)
     return quality.after_withdrawal(withdrawn, warehouse.daily_summary.read())

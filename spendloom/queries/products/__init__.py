@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.config import Settings
 from spendloom.operators import line_items, taxonomy
-from spendloom.plans import refresh
+from spendloom.plans import rebuild
 from spendloom.queries.snapshot import DEFAULTS, Snapshot
 
 
@@ -17,7 +17,7 @@ def product_taxonomy(spark: SparkSession, folder: str, settings: Settings = DEFA
     """Every billed SKU classified on six levels, as stored."""
     data = Snapshot(spark, folder, settings)
     warehouse = data.new_warehouse()
-    refresh.rebuild_taxonomy(warehouse, data.table("billing_export"))
+    rebuild.rebuild_taxonomy(warehouse, data.table("billing_export"))
     return warehouse.product_taxonomy.read()
 
 

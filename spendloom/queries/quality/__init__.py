@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.config import Settings
 from spendloom.operators import line_items, quality, runs, summary
-from spendloom.plans import refresh, run_log
+from spendloom.plans import detail, run_log
 from spendloom.queries.snapshot import DEFAULTS, Snapshot
 
 
@@ -34,7 +34,7 @@ def ingest_partition_counts(
     """Stored line items per ingest day, for usage and arrival from ``since`` on (by default the last eight days)."""
     data = Snapshot(spark, folder, settings)
     warehouse = data.new_warehouse()
-    refresh.reload_detail(warehouse, data.checked_export(), settings.last_closed_day)
+    detail.reload(warehouse, data.checked_export(), settings.last_closed_day)
     since = since or settings.open_ingest_day - timedelta(days=8)
     return quality.ingest_day_counts(warehouse.usage_detail.read(), since)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spendloom.config import Settings
 from spendloom.operators import recommendations
-from spendloom.plans import refresh
+from spendloom.plans import rebuild
 from spendloom.queries.snapshot import DEFAULTS, Snapshot
 
 
@@ -16,7 +16,7 @@ def _snapshots(spark: SparkSession, folder: str, settings: Settings) -> DataFram
 def latest_recommendations(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One flat, classified row per resource list and subtype of the newest snapshot, as stored."""
     warehouse = Snapshot(spark, folder, settings).new_warehouse()
-    refresh.rebuild_recommendations(warehouse, _snapshots(spark, folder, settings))
+    rebuild.rebuild_recommendations(warehouse, _snapshots(spark, folder, settings))
     return warehouse.latest_recommendations.read()
 
 

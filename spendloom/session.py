@@ -44,7 +44,9 @@ def tune(spark: SparkSession) -> SparkSession:
         SHUFFLE_PARTITIONS: cores if _is_local(spark) else max(200, 4 * cores),
         # A small table still has a file per day, so its write should not collapse into one task.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
-        # Billing rows are so repetitive that they grow twentyfold when read, and a task must sort what it reads.
+        # These tables are so repetitive that they grow twentyfold when read. The size check before a
+        # broadcast has to allow for that, and so does the amount that one task reads and sorts.
+        "spark.sql.sources.fileCompressionFactor": 20,
         "spark.sql.files.maxPartitionBytes": "32m",
         "spark.sql.files.openCostInBytes": "64k",
         # The JVM never compiles a longer method, such as the wide table's; Spark then generates short ones.
@@ -65,6 +67,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS))))
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join input that was exploded. Spark would estimate it by its size before it fanned out."""
+    return rows.hint("merge")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder that every executor can reach. Only a local session is given one if it has none."""
     context = spark.sparkContext

@@ -104,6 +104,9 @@ class Table:
 
     def overwrite(self, rows: DataFrame, *metrics: Column) -> Written:
         """Replace the whole table by ``rows``."""
+        if self.partition_by:
+            # Otherwise the next update would put the old rows back.
+            self.finish_update()
         return self._overwrite(rows, "static", metrics)
 
     def replace(self, rows: DataFrame, *metrics: Column, **scope: Collection) -> Written:

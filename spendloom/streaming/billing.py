@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from spendloom.operators import line_items
-from spendloom.plans import refresh, run_log
+from spendloom.plans import detail, run_log
+from spendloom.plans.rebuild import ALL_STAGES, Stage, run_stages
 from spendloom.plans.warehouse import Warehouse
 from spendloom.sources import exports
 from spendloom.streaming import runner
@@ -18,7 +19,7 @@ from spendloom.streaming import runner
 def stream_billing_export(
     warehouse: Warehouse,
     export: DataFrame,
-    stages: Sequence[refresh.Stage] = refresh.ALL_STAGES,
+    stages: Sequence[Stage] = ALL_STAGES,
     through: date | None = None,
     continuous: runner.Continuous | None = None,
 ) -> StreamingQuery:
@@ -32,10 +33,9 @@ def stream_billing_export(
     def load(warehouse: Warehouse, batch: DataFrame, load_id: str) -> None:
         if run_log.has_succeeded(warehouse, run_log.STREAM_BATCH, load_id):
             return
-        with run_log.logged_run(warehouse, refresh.current_position(warehouse), run_log.STREAM_BATCH, load_id) as run:
-            refresh.store_detail(warehouse, batch, load_id, run)
-            for stage in stages:
-                stage(warehouse, run.usage_days)
+        with run_log.logged_run(warehouse, run_log.current_position(warehouse), run_log.STREAM_BATCH, load_id) as run:
+            run.note(detail.append(warehouse, batch, load_id))
+            run_stages(warehouse, stages, run.usage_days)
 
     items = line_items.ingested(exports.billing_export(export), warehouse.settings.start_date, through)
     return runner.start(items, warehouse, "billing", load, continuous)

@@ -8,17 +8,20 @@ from spendloom.queries.snapshot import DEFAULTS
 from spendloom.session import build_session
 from tests.damage import write_damaged_copy
 
+JAVA_OPTIONS = ["-XX:+UseParallelGC"]
+if sys.platform == "linux":
+    # Without its native library, Hadoop starts a process for every local file it creates.
+    JAVA_OPTIONS.append("-Djdk.lang.Process.launchMechanism=VFORK")
+
 SESSION_OPTIONS = {
     "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": " ".join(JAVA_OPTIONS),
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
     "spark.log.level": "ERROR",
     # Neither UTC nor the billing zone, so that any dependence on the session's zone shows.
     "spark.sql.session.timeZone": "Pacific/Chatham",
 }
-if sys.platform == "linux":
-    # Without its native library, Hadoop starts a process for every local file it creates.
-    SESSION_OPTIONS["spark.driver.extraJavaOptions"] = "-Djdk.lang.Process.launchMechanism=VFORK"
 
 
 @pytest.fixture(scope="session")

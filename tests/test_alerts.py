@@ -5,6 +5,7 @@ import random
 from dataclasses import replace
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,12 +13,13 @@ from spendloom.operators import alert_calls, attribution, incidents, messages
 from spendloom.operators.anomalies import ALERT_FIELDS
 from spendloom.operators.baseline import baseline_scores
 from spendloom.plans import alerting
-from spendloom.queries import alerts, anomalies
+from spendloom.queries import alerts, anomalies, catalogue, forecasts
 from spendloom.queries.snapshot import DEFAULTS
 from spendloom.sources import schemas
 from spendloom.sources.schemas import local_rows
 from spendloom.sources.tables import Table
 from tests.builders import calls_of, costs_of, item, log_of, log_row, money, noon, october, request, spend_of, values
+from tests.comparison import assert_same_rows, run_sql
 
 CAUSES = "project_id string, anomaly_date date, most_likely_service string"
 
@@ -193,6 +195,19 @@ def test_a_restart_sends_nothing_twice_and_a_failed_delivery_is_retried(spark, w
     assert run_on(26) == announced
 
 
+def test_the_model_run_alerts_on_what_its_models_flag(spark, tables, tmp_path):
+    history = forecasts.explain_forecast(spark, tables).toArrow()
+    pq.write_table(history, tmp_path / "bands.parquet")
+    with_model_bands = f"""
+        SELECT d.*, NULL AS expected_cost, lower_bound, upper_bound,
+               total_net_cost::DOUBLE NOT BETWEEN lower_bound AND upper_bound AS is_anomaly
+        FROM {{{{project_days}}}} d JOIN '{tmp_path}/bands.parquet' USING (project_id, usage_start_date)
+    """
+    expected = run_sql(catalogue.statement("daily_alert_run", baseline_anomaly_scores=with_model_bands), tables)
+    assert set(expected["status"].to_pylist()) == {"sent", "suppressed"}
+    assert_same_rows(alerts.model_alert_run(spark, tables).toArrow(), expected)
+
+
 def test_the_generator_sees_only_sent_alerts_and_may_fail(spark, warehouse, handler):
     def generator(prompts, sampling):
         if any("Broken" in prompt for prompt in prompts):

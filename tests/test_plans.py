@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendloom.operators import messages, quality
-from spendloom.plans import refresh
+from spendloom.plans import detail
 from spendloom.queries import alerts, anomalies, catalogue, products
 from spendloom.queries.snapshot import Snapshot
 from spendloom.sources.tables import Table
@@ -73,8 +73,13 @@ def test_reports_use_neither_python_nor_nested_loops(planning, tables, name):
     assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop", plan)
 
 
+def test_exploded_rows_are_not_broadcast(planning, tables):
+    for query in (anomalies.effective_thresholds, alerts.most_likely_service):
+        assert "Broadcast" not in plan_of(query(planning, tables))
+
+
 def test_a_check_on_recent_days_reads_only_their_partitions(spark, warehouse):
-    refresh.reload_detail(warehouse, export_of(spark, item(1), item(20)), october(22))
+    detail.reload(warehouse, export_of(spark, item(1), item(20)), october(22))
     plan = plan_of(quality.ingest_day_counts(warehouse.usage_detail.read(), october(15)))
     assert re.search(r"PartitionFilters: \[[^\]]*usage_start_date#\d+ >= 2025-10-15", plan)
     assert len(warehouse.usage_detail.read(usage_start_date=[october(20)]).inputFiles()) == 1

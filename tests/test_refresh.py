@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from spendloom.errors import SchemaError, SpendloomError
 from spendloom.plans import refresh, run_log
+from spendloom.plans.rebuild import SUMMARY_ONLY, rebuild_project_spend
 from spendloom.plans.warehouse import Warehouse
 from spendloom.queries.snapshot import DEFAULTS
 from spendloom.sources import schemas
 from spendloom.sources.schemas import local_rows
 from tests.builders import data_files, export_of, item, noon, october, pairs, values
 
-SUMMARY_ONLY = [refresh.rebuild_summary]
 ITEMS = [
     item(-20, 1),
     item(1, 10, labels=pairs(("team-name", "core"))),
@@ -65,7 +65,7 @@ def test_daily_runs_end_like_a_full_refresh_and_rewrite_only_touched_days(spark,
 
 def test_days_leave_the_spend_window_as_it_slides(spark, tmp_path):
     settings = replace(DEFAULTS, model=replace(DEFAULTS.model, history_days=21))
-    warehouse, stages = Warehouse(spark, str(tmp_path), settings), [*SUMMARY_ONLY, refresh.rebuild_project_spend]
+    warehouse, stages = Warehouse(spark, str(tmp_path), settings), [*SUMMARY_ONLY, rebuild_project_spend]
     for today, expected in ((22, [october(1), october(2)]), (23, [october(2)])):
         refresh.load_increment(warehouse.at(noon(october(today))), export_of(spark, item(1), item(2)), stages)
         assert values(warehouse.project_daily_spend.read(), "usage_start_date") == expected
@@ -76,7 +76,7 @@ def test_a_stopped_run_is_logged_and_then_repaired(spark, warehouse):
     refresh.load_increment(warehouse, export, SUMMARY_ONLY, through=october(2))
     with pytest.raises(OSError):
         refresh.load_increment(warehouse, export, [stop])
-    assert refresh.current_position(warehouse).bookmark == october(2)
+    assert run_log.current_position(warehouse).bookmark == october(2)
 
     # The retry covers fewer days than the failed attempt, whose surplus must not be loaded twice.
     refresh.load_increment(warehouse, export, SUMMARY_ONLY, through=october(21))
@@ -120,7 +120,7 @@ def test_an_unfinished_withdrawal_blocks_loads_until_it_is_repeated(spark, wareh
 
     refresh.withdraw(warehouse, october(2), SUMMARY_ONLY)
     assert day_costs(warehouse) == {october(1): 1}
-    assert refresh.current_position(warehouse).bookmark == october(1)
+    assert run_log.current_position(warehouse).bookmark == october(1)
 
 
 def test_only_successful_runs_move_the_bookmark(spark):

@@ -4,7 +4,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from spendloom.errors import SpendloomError
-from spendloom.plans import alerting, refresh
+from spendloom.plans import alerting
+from spendloom.plans.rebuild import SUMMARY_ONLY
 from spendloom.sources import schemas
 from spendloom.sources.schemas import local_rows
 from spendloom.streaming import alerts, anomaly_flags, billing, recommendations, runner
@@ -41,7 +42,7 @@ def deliver(spark, tmp_path, monkeypatch):
 
 def test_streamed_line_items_are_stored_and_logged_exactly_once(spark, warehouse, deliver):
     def start(rows):
-        return billing.stream_billing_export(warehouse, rows, [refresh.rebuild_summary])
+        return billing.stream_billing_export(warehouse, rows, SUMMARY_ONLY)
 
     deliver(export_of(spark, item(-300, 5), item(2, 7), item(2, 7)), start)
     deliver(export_of(spark, item(-300, -2, arrives=20), item(None, 1, arrives=20)), start, replay=True)
