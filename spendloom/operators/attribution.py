@@ -42,7 +42,7 @@ def targets_of(alerts: DataFrame) -> DataFrame:
 
 def _compared_days(targets: DataFrame, offsets: Sequence[int]) -> DataFrame:
     days = targets.withColumn("days_ago", F.explode(F.lit(list(offsets))))
-    return never_broadcast(days.withColumn("usage_start_date", F.date_sub("anomaly_date", F.col("days_ago"))))
+    return days.withColumn("usage_start_date", F.date_sub("anomaly_date", F.col("days_ago")))
 
 
 def daily_costs(costs: DataFrame, *finer_keys: str) -> DataFrame:
@@ -58,15 +58,16 @@ def daily_costs(costs: DataFrame, *finer_keys: str) -> DataFrame:
 def sku_costs_near(costs: DataFrame, targets: DataFrame) -> DataFrame:
     """`daily_costs` per SKU, for just the project-days that ``targets`` are compared with."""
     keys = ["project_id", "usage_start_date"]
-    needed = _compared_days(targets, list(COST_COLUMNS)).select(keys)
-    return daily_costs(costs, SKU).join(needed, keys, "left_semi")
+    needed = _compared_days(targets, list(COST_COLUMNS)).select(keys).distinct()
+    # Spark would move a semi-join below the aggregation, and shuffle a busy project's raw rows to one task.
+    return daily_costs(costs, SKU).join(never_broadcast(needed), keys)
 
 
 def _costs_by_offset(daily: DataFrame, targets: DataFrame, item: str, columns: Mapping[int, str]) -> DataFrame:
     """One row per row of ``targets`` and ``item``, with a cost column per offset; null without rows."""
     shared_keys = [name for name in targets.columns if name in daily.columns]
     return (
-        _compared_days(targets, list(columns))
+        never_broadcast(_compared_days(targets, list(columns)))
         .join(daily, [*shared_keys, "usage_start_date"])
         .groupBy(*targets.columns, item)
         .agg(*[F.sum(F.when(F.col("days_ago") == days, F.col("cost"))).alias(name) for days, name in columns.items()])

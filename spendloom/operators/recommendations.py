@@ -13,6 +13,7 @@ from spendloom.config import Provider
 from spendloom.functions.money import or_zero, total
 from spendloom.functions.text import extract, first_of, strip
 from spendloom.operators.recommender_catalogue import RECOMMENDER_SERVICES, RECOMMENDER_TYPES
+from spendloom.session import materialize
 
 UNKNOWN = "Other"
 SAVINGS_PERIOD = timedelta(days=30)
@@ -96,7 +97,8 @@ def current(snapshots: DataFrame) -> DataFrame:
 def current_per_organization(snapshots: DataFrame) -> DataFrame:
     """Like `current`, but with each organisation at its own newest snapshot, so a lagging one is kept."""
     organization = F.col("ancestors.organization_id")
-    newest = snapshots.groupBy(organization.alias("organization")).agg(F.max("ingest_date").alias("newest_day"))
+    by_organization = snapshots.groupBy(organization.alias("organization"))
+    newest = materialize(by_organization.agg(F.max("ingest_date").alias("newest_day")))
     is_newest = organization.eqNullSafe(F.col("organization")) & (F.col("ingest_date") == F.col("newest_day"))
     # Snapshots older than every organisation's newest need not be read, let alone joined.
     candidates = snapshots.where(F.col("ingest_date") >= newest.agg(F.min("newest_day")).scalar())

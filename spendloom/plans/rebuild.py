@@ -92,7 +92,8 @@ def extend_taxonomy(warehouse: Warehouse, export: DataFrame, since: date) -> Non
     """Add the products that are new among the rows ingested from ``since`` on; all of them, to a new table."""
     table = warehouse.product_taxonomy
     since = since if table.exists() else warehouse.settings.start_date
-    new_products = materialize(_taxonomy_of(warehouse, export, since).subtract(table.read()))
+    # Computed first, or Spark would move the comparison, and with it the classification, down to the line items.
+    new_products = materialize(_taxonomy_of(warehouse, export, since)).subtract(table.read())
     if not new_products.isEmpty():
         table.append(new_products)
 

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from spendloom.operators import messages, quality
+from spendloom.operators import attribution, messages, quality
 from spendloom.plans import detail
 from spendloom.queries import alerts, anomalies, catalogue, products
 from spendloom.queries.snapshot import Snapshot
@@ -73,6 +73,12 @@ def test_reports_use_neither_python_nor_nested_loops(planning, tables, name):
     assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop", plan)
 
 
+def test_attribution_aggregates_line_items_before_it_shuffles_them(planning, tables):
+    targets = planning.range(1).select(F.lit("p").alias("project_id"), F.lit(october(1)).alias("anomaly_date"))
+    plan = plan_of(attribution.sku_costs_near(Snapshot(planning, tables).costs(), targets))
+    assert "partial_sum" in plan.split("FileScan")[0].rpartition("Exchange")[2]
+
+
 def test_exploded_rows_are_not_broadcast(planning, tables):
     for query in (anomalies.effective_thresholds, alerts.most_likely_service):
         assert "Broadcast" not in plan_of(query(planning, tables))
