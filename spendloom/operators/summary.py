@@ -64,9 +64,9 @@ def _aggregates() -> list[Column]:
 
 def daily_summary(items: DataFrame) -> DataFrame:
     """Cost, credits by type and usage per combination of the 21 dimensions, under a unique ``pk``."""
-    # Carrying the lists makes Spark aggregate by sorting. A leading hash adds no groups, but settles
-    # nearly every comparison without touching the long texts.
-    sort_prefix = F.xxhash64("usage_start_date", "project_id", "sku_id", "all_labels")
+    # Carrying the lists makes Spark aggregate by sorting. A leading number adds no groups, but settles most
+    # comparisons without touching the long texts. It keeps a project's rows together, so shuffles compress well.
+    sort_prefix = F.shiftleft(F.hash("project_id").cast("long"), 31) + F.hash("sku_id", "all_labels")
     summary = cost_rows(items).groupBy(sort_prefix, *DIMENSIONS).agg(_key(), *_aggregates())
     return summary.selectExpr(*PUBLISHED_COLUMNS, "line_items", *[entries.column for entries in ENTRY_LISTS])
 
