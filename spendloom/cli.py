@@ -112,7 +112,7 @@ def run_alert(spark: SparkSession, args: Namespace) -> None:
         owners = exports.read_source(spark, args.owners, schemas.PROJECT_OWNERS)
 
     if args.dry_run:
-        metrics, log = anomalies.anomaly_metrics(scores), warehouse.alert_log.read()
+        metrics, log = anomalies.anomaly_metrics(scores), alerting.logged_alerts(warehouse)
         anomalies.eligible_anomalies(metrics, overrides, owners, log, settings).show()
     else:
         outcomes = alerting.AlertHandler(warehouse).run_daily(scores, overrides, owners)

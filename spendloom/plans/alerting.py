@@ -22,8 +22,6 @@ from spendloom.session import materialize, run_concurrently
 from spendloom.sources import schemas
 from spendloom.sources.tables import LOAD_ID
 
-UNALERTED_VIEW = "unalerted_anomalies"
-
 _RUN_PREFIX = "run-"
 _UNDELIVERED = "undelivered"
 _VERDICT = ("most_likely_service", "anomaly_id", "status")
@@ -46,6 +44,11 @@ def finished_loads(warehouse: Warehouse) -> list[str]:
     return sorted(load_id for (load_id,) in warehouse.alert_outcomes.partitions())
 
 
+def logged_alerts(warehouse: Warehouse) -> DataFrame:
+    """The alert log without the leftovers of runs that stopped, whose messages were never released."""
+    return warehouse.alert_log.read().where(F.col(LOAD_ID).isin(ADOPTED, _UNDELIVERED, *finished_loads(warehouse)))
+
+
 @dataclass(frozen=True)
 class AlertHandler:
     """Handles anomalies or JSON requests for one warehouse. Its methods return the outcomes as stored.
@@ -63,24 +66,22 @@ class AlertHandler:
 
     def run_daily(self, scores: DataFrame, overrides: DataFrame, owners: DataFrame) -> DataFrame:
         """Alert on the anomalies in baseline or model ``scores`` that pass their thresholds and are not yet logged."""
-        settings, run_id = self.warehouse.settings, self._next_run_id()
-        log = self._log_before(run_id)
+        settings, log = self.warehouse.settings, self._log()
         eligible = anomalies.eligible_anomalies(anomalies.anomaly_metrics(scores), overrides, owners, log, settings)
         pending = materialize(anomalies.unalerted(eligible))
         if pending.isEmpty():
             return self.warehouse.alert_outcomes.read(load_id=[])
-        return self._store(run_id, self._decide(pending, "owner", incidents.history(log, settings.alerts)))
+        return self._store(self._next_run_id(), self._decide(pending, "owner", incidents.history(log, settings.alerts)))
 
     def handle_calls(self, calls: DataFrame) -> DataFrame:
         """Handle the requests in ``calls`` that have no outcome yet."""
-        run_id = self._next_run_id()
-        return self._answer(run_id, calls, incidents.history(self._log_before(run_id), self.warehouse.settings.alerts))
+        return self._answer(self._next_run_id(), calls, incidents.history(self._log(), self.warehouse.settings.alerts))
 
     def handle_stream_batch(self, calls: DataFrame, stream: str, load_id: str) -> DataFrame:
         """Like `handle_calls`, as if the earlier loads of ``stream`` had been part of the same run."""
         if load_id in finished_loads(self.warehouse):
             return self.warehouse.alert_outcomes.read(load_id=[load_id])
-        log, same_stream = self._log_before(load_id), F.col(LOAD_ID).startswith(f"{stream}-")
+        log, same_stream = self._log(), F.col(LOAD_ID).startswith(f"{stream}-")
         past = incidents.history(log.where(~same_stream), self.warehouse.settings.alerts, log.where(same_stream))
         return self._answer(load_id, calls, past)
 
@@ -89,14 +90,14 @@ class AlertHandler:
         last_number = max((int(run.removeprefix(_RUN_PREFIX)) for run in runs), default=0)
         return f"{_RUN_PREFIX}{last_number + 1:06d}"
 
-    def _log_before(self, load_id: str) -> DataFrame:
-        log = self.warehouse.alert_log.read().where(F.col(LOAD_ID) != load_id)
+    def _log(self) -> DataFrame:
+        log = logged_alerts(self.warehouse)
         if self.earlier_log is None:
             return log
         return log.unionByName(self.earlier_log.withColumn(LOAD_ID, F.lit(ADOPTED)))
 
     def _answer(self, load_id: str, calls: DataFrame, past: DataFrame) -> DataFrame:
-        answered = self.warehouse.alert_outcomes.read().where(F.col(LOAD_ID) != load_id).select("call_id")
+        answered = self.warehouse.alert_outcomes.read().select("call_id")
         decoded = materialize(alert_calls.decode(calls.join(answered, "call_id", "left_anti")))
         if decoded.isEmpty():
             return self.warehouse.alert_outcomes.read(load_id=[])
@@ -123,6 +124,8 @@ class AlertHandler:
         outcomes = decided.withColumns(
             {"actual_cost": F.col("total_net_cost").try_cast(MONEY), "expected_spend": F.col("forecast_upper_bound")}
         )
+        # In an existing table, a load's folder is moved into place whole, so it can mark the run as finished.
+        table.create()
         table.put_load(schemas.padded(outcomes, table.schema), load_id)
         return table.read(load_id=[load_id])
 
@@ -145,5 +148,5 @@ def ready_messages(warehouse: Warehouse) -> DataFrame:
 
 def record_failed_deliveries(warehouse: Warehouse, undelivered: DataFrame) -> None:
     """Log that the messages with these ``anomaly_id`` values did not arrive, so that the next run sends them again."""
-    failures = alert_log.failure_rows(warehouse.alert_log.read().drop(LOAD_ID), undelivered, warehouse.settings.as_of)
+    failures = alert_log.failure_rows(logged_alerts(warehouse).drop(LOAD_ID), undelivered, warehouse.settings.as_of)
     warehouse.alert_log.append(failures.withColumn(LOAD_ID, F.lit(_UNDELIVERED)))

@@ -167,6 +167,12 @@ def test_a_batch_of_calls_is_sent_suppressed_and_logged_once(spark, warehouse, h
     assert values(log, "actual_cost", "expected_spend")[-2:] == [(None, None), (Decimal("1234.5"), Decimal("0.0002"))]
 
 
+def test_dates_at_the_ends_of_the_calendar_are_errors_of_their_own(spark, handler):
+    far_off = [request(1, anomaly_date=day) for day in ("0001-01-01", "1582-10-10", "9999-12-31")]
+    outcomes = handler.handle_calls(calls_of(spark, request(3), *far_off))
+    assert verdicts(outcomes) == [("sent", incident(3)), *[("error", None)] * 3]
+
+
 def test_a_restart_sends_nothing_twice_and_a_failed_delivery_is_retried(spark, warehouse, handler, monkeypatch):
     scores = baseline_scores(spend_of(spark, {"p": {**dict.fromkeys(range(-30, 22), 100), 22: 900}}), DEFAULTS)
     owners = local_rows(spark, schemas.PROJECT_OWNERS, [{"project_id": "p", "owner": name} for name in "ba"])

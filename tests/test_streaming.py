@@ -9,7 +9,19 @@ from spendloom.plans.rebuild import SUMMARY_ONLY
 from spendloom.sources import schemas
 from spendloom.sources.schemas import local_rows
 from spendloom.streaming import alerts, anomaly_flags, billing, recommendations, runner
-from tests.builders import calls_of, costs_of, export_of, item, log_of, log_row, october, request, spend_of, values
+from tests.builders import (
+    calls_of,
+    costs_of,
+    export_of,
+    item,
+    log_of,
+    log_row,
+    noon,
+    october,
+    request,
+    spend_of,
+    values,
+)
 
 
 @pytest.fixture
@@ -92,6 +104,16 @@ def test_incidents_carry_across_batches_and_a_replay_does_not_suppress_itself(sp
     assert (alerting.ready_messages(warehouse).count(), warehouse.alert_log.read().count()) == (2, 4)
 
 
+def test_the_stream_sends_an_undelivered_alert_again(spark, warehouse, deliver):
+    def start(rows):
+        return alerts.stream_alert_calls(alerting.AlertHandler(warehouse, costs_of(spark, item(1, 10))), rows)
+
+    deliver(calls_of(spark, request(1)), start)
+    alerting.record_failed_deliveries(warehouse.at(noon(october(24))), alerting.ready_messages(warehouse))
+    deliver(calls_of(spark, request(1), first_id=2), start)
+    assert values(warehouse.alert_outcomes.read(), "status") == ["sent", "sent"]
+
+
 def test_a_late_row_joins_two_incidents(spark, warehouse, deliver):
     def start(rows):
         return alerts.stream_incidents(warehouse, rows)
