@@ -1 +1,4 @@
-"""The domain transformations. Each takes DataFrames and returns one; none writes a table."""
+"""The domain transformations. Each takes DataFrames and returns one; none changes a stored table.
+
+Most are lazy. Those that need an intermediate result twice compute it at once, into the shared scratch folder.
+"""

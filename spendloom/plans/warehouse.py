@@ -80,7 +80,7 @@ class Warehouse:
             "recommendation_state", f"{recommendations.STATE_SCHEMA}, bucket int", "bucket"
         )
 
-    def _table(self, name: str, schema: str | None, *partition_by: str, **layout) -> Table:
+    def _table(self, name: str, schema: str | None, *partition_by: str, **layout: object) -> Table:
         return Table(self.spark, f"{self.root}/{name}", schema, partition_by, **layout)
 
     def _by_load(self, name: str, schema: str, *partition_by: str) -> Table:
