@@ -164,7 +164,9 @@ class Table:
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         if self.partition_by and self.rebalance:
-            rows = rows.hint("rebalance", *self.partition_by)
+            # Without adaptive execution Spark ignores the hint, and every task would write a file for every day.
+            adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+            rows = rows.hint("rebalance", *self.partition_by) if adaptive else rows.repartition(*self.partition_by)
         return rows.sortWithinPartitions(*self.partition_by, *self.cluster_by) if self.cluster_by else rows
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:

@@ -98,6 +98,12 @@ def test_a_hot_day_is_written_by_several_tasks(cramped, tmp_path):
     assert sum(name.startswith("day=2") for name in data_files(table)) >= 4
 
 
+def test_small_days_get_one_file_each_even_without_adaptive_execution(planning, tmp_path):
+    table = Table(planning, str(tmp_path / "table"), "id bigint, day bigint", ("day",))
+    table.overwrite(planning.range(100, numPartitions=8).withColumn("day", F.col("id") % 3))
+    assert len(data_files(table)) == 3
+
+
 def test_a_much_logged_day_is_split_in_its_join(cramped):
     day = F.lit(october(1)).alias("usage_start_date")
     log = cramped.range(200_000, numPartitions=8).select("id", F.concat(F.lit("p"), F.when(F.col("id") < 9, "q")), day)
