@@ -40,9 +40,9 @@ def _with_nulls(value, rng):
 
 
 def _is_kept(item):
-    """The days around the start date and the last three weeks, which keeps the stored tables small."""
+    """The days around the start date and the last five weeks, which keeps the stored tables small."""
     days = [item["ingest_date"], *([item["usage_start_time"].date()] if item["usage_start_time"] else [])]
-    return all(date(2024, 7, 30) <= day <= date(2024, 8, 3) or day >= date(2025, 10, 1) for day in days)
+    return all(date(2024, 7, 30) <= day <= date(2024, 8, 3) or day >= date(2025, 9, 18) for day in days)
 
 
 def write_damaged_copy(source: str, target: Path) -> None:

@@ -16,16 +16,20 @@ STORE_EVERY_DAY = {
 }
 
 
+def assert_query_matches_statement(spark, folder, name):
+    expected = run_sql(catalogue.statement(name), folder)
+    assert expected.num_rows > 0
+    assert_same_rows(QUERIES[name](spark, folder).toArrow(), expected)
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_query_on_damaged_tables(spark, damaged_tables, name):
-    assert_same_rows(QUERIES[name](spark, damaged_tables).toArrow(), run_sql(catalogue.statement(name), damaged_tables))
+    assert_query_matches_statement(spark, damaged_tables, name)
 
 
 @pytest.mark.parametrize("name", [name for name in STATED if name not in STORE_EVERY_DAY])
 def test_query_on_sample_tables(spark, tables, name):
-    expected = run_sql(catalogue.statement(name), tables)
-    assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, tables).toArrow(), expected)
+    assert_query_matches_statement(spark, tables, name)
 
 
 @pytest.mark.parametrize(
