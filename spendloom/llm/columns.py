@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
 from pathlib import Path
 
 import pyarrow as pa
@@ -25,6 +26,14 @@ _ROW_BYTES = 64
 BROADCAST_ROWS = 500_000
 
 
+class BuiltPerWorker:
+    """Base of objects that are broadcast without their cached properties. Each worker builds those once."""
+
+    def __getstate__(self) -> dict:
+        cached = {name for name, member in vars(type(self)).items() if isinstance(member, cached_property)}
+        return {name: value for name, value in vars(self).items() if name not in cached}
+
+
 def whole_text(text: Column | str = "text") -> Column:
     """The text as batch functions get it: empty for null, and with U+FFFD for bytes that are not UTF-8."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))

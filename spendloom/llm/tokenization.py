@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from spendloom.errors import SettingsError
 from spendloom.llm import arrays
-from spendloom.llm.columns import batch_column
+from spendloom.llm.columns import BuiltPerWorker, batch_column
 
 ID = np.dtype("<u4")
 
@@ -87,7 +87,7 @@ class PieceMemo:
         return found
 
 
-class LibraryTokenizer:
+class LibraryTokenizer(BuiltPerWorker):
     """A ``tokenizer.json`` without added special tokens, truncation or padding. Only the driver reads the file."""
 
     def __init__(self, path: str) -> None:
