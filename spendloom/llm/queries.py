@@ -5,8 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.llm import exact_dedup, language, packing, quality_rules, token_store
-from spendloom.llm.tokenization import LibraryTokenizer, tokenizer_file
+from spendloom.llm import (
+    bpe,
+    class_model,
+    exact_dedup,
+    language,
+    near_dedup,
+    packing,
+    quality_rules,
+    token_counts,
+    token_store,
+    toxicity,
+)
+from spendloom.llm.tokenization import ID, LibraryTokenizer, tokenizer_file
+from spendloom.llm.window_network import WindowNetwork
 from spendloom.session import scratch_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -42,6 +54,33 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.mark_copies(documents(spark, folder))
 
 
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """The digests of every document's token ids and of the text that they decode to."""
+    coded = bpe.round_trip(documents(spark, folder), bpe.BytePairCodec(tokenizer_file(BYTE_TOKENIZER)))
+    return coded.select(
+        "doc_id",
+        (F.length("ids") / ID.itemsize).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def toxicity_classifier(spark: SparkSession, folder: str) -> WindowNetwork:
+    """The toxicity network of the labelled documents that are not held out."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    return toxicity.train(documents(spark, folder), labels.where(~_classifier_fold()))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is to be toxic."""
+    return toxicity.score(documents(spark, folder), toxicity_classifier(spark, folder)).select(
+        "doc_id",
+        _classifier_fold().alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's word statistics, whether it is too short or repetitive, and whether it passes all rules."""
     docs = documents(spark, folder)
@@ -60,6 +99,28 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its class of near copies, and whether it is the one that stays."""
+    marked = near_dedup.mark_near_copies(documents(spark, folder))
+    return marked.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a class bigram model of the nine tenths that are not held out."""
+    docs, held_out = documents(spark, folder), _in_fold(0, 10)
+    model = class_model.train(docs.where(~held_out))
+    return class_model.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def packing_plan(docs: DataFrame) -> DataFrame:
     """The sequence and offset of every piece of ``docs``, with the checksum of its ids."""
     pieces = packing.cut_pieces(docs, LibraryTokenizer(tokenizer_file(BYTE_TOKENIZER)), end_id=0)
@@ -69,3 +130,14 @@ def packing_plan(docs: DataFrame) -> DataFrame:
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """How all documents are cut and packed into sequences of 2,048 tokens."""
     return packing_plan(documents(spark, folder))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The size of every document in bytes and tokens, and whether it exceeds a context of 1,024 tokens."""
+    counter = token_counts.TokenCounter(tokenizer_file(BYTE_TOKENIZER))
+    return token_counts.count_tokens(documents(spark, folder), counter).select(
+        "doc_id",
+        F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > 1024).alias("over_limit"),
+    )

@@ -1,5 +1,6 @@
 """Small corpora for the tests. Every text here is made up."""
 
+import hashlib
 import random
 
 from hypothesis import strategies as st
@@ -44,3 +45,7 @@ def by_id(rows: DataFrame) -> dict:
 
 def words(generator: random.Random, count: int, syllables: str = "ka lo mi ten ru sa po vel di nu") -> list[str]:
     return ["".join(generator.choices(syllables.split(), k=generator.randint(1, 3))) for _ in range(count)]
+
+
+def sha256(data: bytes) -> str:
+    return hashlib.sha256(data).hexdigest()
