@@ -110,7 +110,7 @@ class BytePairCodec(BuiltPerWorker):
         def encode(piece: bytes) -> bytes:
             return np.array(specials[piece] if piece in specials else backtrack(piece), ID).tobytes()
 
-        return PieceMemo(lambda pieces: [encode(piece) for piece in pieces])
+        return PieceMemo(lambda pieces: pa.array([encode(piece) for piece in pieces], pa.large_binary()))
 
 
 def _column(rows: DataFrame, codec: BytePairCodec, method: Callable, values: Column, returns: str) -> Column:

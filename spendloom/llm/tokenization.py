@@ -13,6 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,7 +28,7 @@ ID = np.dtype("<u4")
 _SEPARATOR = chr(0xFFFF)
 _WORDS_PER_CALL = 64
 # A tokenizer that encodes this text differently word by word is always given whole texts.
-_PROBE = "It's  a test: 12 345, x \n y.\n\nÉté ! (end) of the  line "
+_PROBE = "It's  a test: 12 345, x \n y.\n\nÉté ! (see example.com,too) at the  end "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -55,13 +56,15 @@ def unpack_ids(packed: Column | str) -> Column:
 
 
 class PieceMemo:
-    """Remembers the packed ids that ``encode`` gave for short pieces of text, up to ``capacity`` of them."""
+    """Remembers the packed ids that ``encode`` gave for pieces of text, in at most ``max_bytes``.
 
-    _LONGEST_PIECE = 48
+    A piece's hash picks a slot, and the slot names the first piece that landed there. Entry 0 is the empty piece.
+    """
 
-    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], capacity: int = 690_000) -> None:
-        self._encode, self._capacity = encode, capacity
-        self._known: dict[bytes, bytes] = {}
+    def __init__(self, encode: Callable[[list[bytes]], pa.Array], max_bytes: int = 64 << 20) -> None:
+        self._encode, self._max_bytes = encode, max_bytes
+        self._pieces = self._ids = pa.array([b""], pa.large_binary())
+        self._entry = np.zeros(1 << 23, np.int32)
 
     def encode_cut(self, texts: pa.Array, starts_piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ragged ids of ``texts``, each cut before the bytes that ``starts_piece`` flags."""
@@ -70,20 +73,25 @@ class PieceMemo:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         different, piece = arrays.distinct(arrays.binaries(data, cuts))
-        ids, id_offsets = unpacked(pa.array(self._look_up(different.to_pylist()), pa.large_binary()).take(piece))
+        ids, id_offsets = unpacked(self._look_up(different).take(piece))
         return ids, id_offsets[np.searchsorted(cuts, offsets)]
 
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, pieces))
-        missing = [position for position, ids in enumerate(found) if ids is None]
-        for position, ids in zip(missing, self._encode([pieces[position] for position in missing])):
-            found[position] = ids
-            if len(pieces[position]) <= self._LONGEST_PIECE:
-                self._known[pieces[position]] = ids
-        if len(self._known) > self._capacity:
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        slots = arrays.hash_strings(pieces).view(np.int64) & len(self._entry) - 1
+        entries = self._entry[slots]
+        is_free = entries == 0
+        missing = np.flatnonzero(pc.not_equal(self._pieces.take(entries), pieces))
+        if len(missing):
+            entries[missing] = len(self._pieces) + np.arange(len(missing))
+            self._entry[slots[is_free]] = entries[is_free]
+            self._pieces = pa.concat_arrays([self._pieces, new := pieces.take(missing)])
+            self._ids = pa.concat_arrays([self._ids, self._encode(new.to_numpy(zero_copy_only=False).tolist())])
+        found = self._ids.take(entries)
+        while self._pieces.nbytes + self._ids.nbytes > self._max_bytes and len(self._pieces) > 1:
             # Frequent pieces turn up early, so the newest entries are the ones to forget.
-            for _ in range(len(self._known) - 3 * self._capacity // 4):
-                self._known.popitem()
+            kept = 3 * len(self._pieces) // 4
+            self._pieces, self._ids = self._pieces[:kept], self._ids[:kept]
+            self._entry[self._entry >= kept] = 0
         return found
 
 
@@ -97,7 +105,7 @@ class LibraryTokenizer(BuiltPerWorker):
     def __call__(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a batch of texts as a ragged array, each text's followed by ``end_id`` if there is one."""
         data, _ = arrays.buffers(texts)
-        ids, offsets = self._memo.encode_cut(texts, _starts_gap(data) & self._keeps_words_apart)
+        ids, offsets = self._memo.encode_cut(texts, _follows_word(data) & self._keeps_words_apart)
         if end_id is None:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
@@ -126,31 +134,33 @@ class LibraryTokenizer(BuiltPerWorker):
 
     @cached_property
     def _keeps_words_apart(self) -> bool:
-        probe = pa.array([_PROBE])
-        by_word, _ = self._memo.encode_cut(probe, _starts_gap(arrays.buffers(probe)[0]))
-        return np.array_equal(by_word, _encode(self._separating, _PROBE))
+        added = [token.content for token in self._separating.get_added_tokens_decoder().values()]
+        probe = pa.array([" ".join([*added, _PROBE]).replace(_SEPARATOR, "")])
+        by_word, _ = self._memo.encode_cut(probe, _follows_word(arrays.buffers(probe)[0]))
+        return np.array_equal(by_word, _encode(self._separating, probe[0].as_py()))
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+    def _encode_words(self, words: list[bytes]) -> pa.Array:
         """A call to the library costs more than a word does, so words go in together, separated by a special token."""
         separator = _SEPARATOR.encode()
-        if not words or any(separator in word for word in words):
-            return [_encode(self._plain, word.decode()).tobytes() for word in words]
+        if separator in b"".join(words):
+            return pa.array([_encode(self._plain, word.decode()).tobytes() for word in words], pa.large_binary())
         calls = (words[start : start + _WORDS_PER_CALL] for start in range(0, len(words), _WORDS_PER_CALL))
         ids = np.concatenate([_encode(self._separating, separator.join([*call, b""]).decode()) for call in calls])
         is_separator = ids == self._separating.token_to_id(_SEPARATOR)
-        offsets = np.append(0, np.flatnonzero(is_separator) - np.arange(len(words)))
-        return arrays.binaries(ids[~is_separator], offsets).to_pylist()
+        return arrays.binaries(ids[~is_separator], np.append(0, np.flatnonzero(is_separator) - np.arange(len(words))))
 
 
 def _encode(tokenizer: Tokenizer, text: str) -> np.ndarray:
     return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID)
 
 
-def _starts_gap(data: np.ndarray) -> np.ndarray:
-    """The spaces in UTF-8 that certainly open a run of white space.
+def _follows_word(data: np.ndarray) -> np.ndarray:
+    """The spaces in UTF-8 that certainly open a run of white space, and the stops and commas after an ASCII letter.
 
     White space beyond ASCII has two bytes led by 0xC2, or three led by 0xE1 to 0xE3.
     """
     padded = np.pad(data, (3, 0))
     third_last, second_last, last = padded[:-3], padded[1:-2], padded[2:-1]
-    return (data == 0x20) & (last > 0x20) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
+    opens_gap = (data == 0x20) & (last > 0x20) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
+    after_letter = (last | 0x20 >= ord("a")) & (last | 0x20 <= ord("z"))
+    return opens_gap | after_letter & ((data == ord(".")) | (data == ord(",")))

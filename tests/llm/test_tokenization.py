@@ -48,9 +48,9 @@ def test_the_memo_forgets_late_pieces_and_stays_right():
 
     def encode(pieces):
         asked.extend(pieces)
-        return [np.uint32(piece[0]).tobytes() for piece in pieces]
+        return pa.array([np.uint32(piece[0]).tobytes() for piece in pieces], pa.large_binary())
 
-    memo = PieceMemo(encode, capacity=4)
+    memo = PieceMemo(encode, max_bytes=100)
     for _ in range(2):
         assert as_lists(*memo.encode_cut(pa.array(["aabcde"]), np.ones(6, bool))) == [list(b"aabcde")]
     assert b"".join(asked) == b"abcdede"
