@@ -11,8 +11,6 @@ import numpy as np
 
 MAX_ORDER = 5
 STARTING_ORDERS = ((0, 0), (1, 0), (0, 1), (2, 2))
-DAYS_PER_COEFFICIENT = 12
-MIN_DAYS_TO_DIFFERENCE = 10
 KPSS_CRITICAL_VALUE = 0.463
 MAX_ROOT = 0.98
 
@@ -90,13 +88,14 @@ def fit_arima(values: np.ndarray, observed: np.ndarray) -> Arima:
     """Fit a daily series. Only ``observed`` days count in the likelihood; the others were filled in."""
     if np.ptp(values) <= 1e-9 * max(np.abs(values).max(), 1):
         return Arima(np.zeros(0), np.zeros(0), 0, float(np.median(values)), np.zeros(len(values)), 0.0)
-    differences = int(observed.sum() >= MIN_DAYS_TO_DIFFERENCE and not _is_stationary(values))
+    differences = int(not _is_stationary(values))
     series, scored = np.diff(values, differences), observed[differences:]
-    max_order = min(MAX_ORDER, scored.sum() // DAYS_PER_COEFFICIENT)
+    # The corrected AIC needs two days more than there are parameters: the coefficients, the mean and the variance.
+    max_order = np.clip(scored.sum() - 4, 0, MAX_ORDER)
 
     # A long autoregression stands in for the unseen shocks, which makes every candidate a linear fit.
     centred = series - series.mean()
-    past = _lags(centred, 4 * max_order)
+    past = _lags(centred, np.clip(len(series) // 3, max_order, 4 * max_order))
     past_shocks = _lags(centred - past @ np.linalg.lstsq(past, centred)[0], max_order)
 
     def fit(p: int, q: int) -> Arima:
@@ -116,7 +115,21 @@ def forecast_arima(model: Arima, values: np.ndarray, horizon: int) -> tuple[np.n
     """The expected value of each of the next ``horizon`` days, and the variance of its error."""
     shocks = np.concatenate([model.residuals, np.zeros(horizon)])
     expected = model.mean + _filter(shocks, model.ma, -model.ar)[-horizon:]
-    response = _filter(np.eye(1, horizon)[0], model.ma, -model.ar)
     if model.differences:
-        expected, response = values[-1] + np.cumsum(expected), np.cumsum(response)
-    return expected, model.variance * np.cumsum(response**2)
+        expected = values[-1] + np.cumsum(expected)
+    return expected, model.variance * np.cumsum(_response(model, horizon) ** 2)
+
+
+def _response(model: Arima, horizon: int) -> np.ndarray:
+    """How much of one day's shock is still in the series on each of ``horizon`` days."""
+    response = _filter(np.eye(1, horizon)[0], model.ma, -model.ar)
+    return np.cumsum(response) if model.differences else response
+
+
+def rolling_variance(model: Arima, observed: np.ndarray, horizon: int, origins: int) -> np.ndarray:
+    """For each distance ahead, the mean squared error of forecasting the last ``origins`` observed days from there."""
+    targets = np.flatnonzero(observed)[-origins:]
+    # A forecast misses by the shocks since its origin, each weighted by how much of it lasts.
+    shocks = np.concatenate([np.zeros(horizon), model.residuals])[horizon + targets[:, None] - np.arange(horizon)]
+    errors = np.cumsum(shocks * _response(model, horizon), axis=1)
+    return np.maximum.accumulate(np.mean(errors**2, axis=0))

@@ -2,15 +2,17 @@
 
 import numpy as np
 
-from spendloom.timeseries.arima import fit_arima, forecast_arima
+from spendloom.timeseries.arima import fit_arima, forecast_arima, rolling_variance
 from spendloom.timeseries.decomposition import LEVEL_WINDOW, WEEK, decompose, running_median
 
 MIN_TRAINING_DAYS = 3
 
-# A project on which spikes are routine is noisy rather than anomalous. Its standard error is raised
-# until this share of the training days lies within 2.5 of them, and so inside a 99% band.
-MIN_COVERAGE = 0.93
-_COVERED_DEVIATIONS = 2.5
+# Forecasts are checked against what would have happened from each of this many latest origins.
+ROLLING_ORIGINS = 4 * WEEK
+
+# Spend has heavier tails than ARIMA assumes. So spikes count in the bands too, but as no more than this many
+# standard deviations each. A day far outside the ordinary noise is then flagged however many such days there are.
+SPIKE_WEIGHT_LIMIT = 8.0
 
 COMPONENT_SCHEMA = """
     history struct<
@@ -43,10 +45,10 @@ def _fit(days: np.ndarray, costs: np.ndarray, horizon: int) -> dict[str, object]
 
     model = fit_arima(values, observed)
     future, future_variance = forecast_arima(model, values, horizon)
+    future_variance = np.maximum(future_variance, rolling_variance(model, observed, horizon, ROLLING_ORIGINS))
     future_variance += _level_variance(values, parts.steps, model.mean * model.differences, horizon)
     residuals = model.residuals[slots]
-    routine_miss = np.quantile(np.abs(residuals + parts.spikes), MIN_COVERAGE, method="higher")
-    extra_variance = max((routine_miss / _COVERED_DEVIATIONS) ** 2 - model.variance, 0.0)
+    tail_variance = np.mean(np.minimum(parts.spikes**2, SPIKE_WEIGHT_LIMIT**2 * model.variance))
     return {
         "ar_coefficients": model.ar,
         "ma_coefficients": model.ma,
@@ -67,13 +69,13 @@ def _fit(days: np.ndarray, costs: np.ndarray, horizon: int) -> dict[str, object]
             "weekly_season": parts.season,
             "spikes_and_dips": parts.spikes,
             "step_changes": parts.steps,
-            "standard_error": np.sqrt(model.variance + extra_variance),
+            "standard_error": np.sqrt(model.variance + tail_variance),
         },
         "forecast": {
             "trend": future,
             "weekly_season": parts.next_season[(days[-1] + np.arange(1, horizon + 1)) % WEEK],
             "step_changes": parts.steps[-1],
-            "standard_error": np.sqrt(future_variance + extra_variance),
+            "standard_error": np.sqrt(future_variance + tail_variance),
         },
     }
 

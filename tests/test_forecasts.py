@@ -83,7 +83,15 @@ def test_forecasts_beat_the_naive_one_on_a_held_out_month(spark, tables):
     actual = days.actual_cost.astype(float)
     assert days.usage_start_date.min() == date(2025, 9, 22)
     assert (actual - days.forecast).abs().sum() < (actual - days.naive_forecast).abs().sum()
-    assert actual.between(days.lower_bound, days.upper_bound).mean() > 0.6
+    assert actual.between(days.lower_bound, days.upper_bound).mean() > 0.7
+
+
+def test_most_forecasts_stay_near_their_recent_level(chart):
+    actuals = chart[chart.actuals_or_forecast == "Actual"].sort_values("usage_start_date")
+    costs = actuals.net_cost.astype(float).groupby(actuals.project_id)
+    recent = costs.apply(lambda series: series.tail(28).median())[costs.size() >= 60]
+    ratios = (chart.groupby("project_id").forecasted_net_cost.mean() / recent).dropna()
+    assert ratios.between(0.65, 1.35).mean() >= 0.5
 
 
 def test_components_add_up_and_agree_with_the_chart(spark, tables, chart):

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spendloom.timeseries.arima import fit_arima, forecast_arima
+from spendloom.timeseries.arima import fit_arima, forecast_arima, rolling_variance
 from spendloom.timeseries.decomposition import decompose
 from spendloom.timeseries.spend_model import fit_spend_model
 
@@ -103,3 +103,36 @@ def test_any_series_of_three_days_fits_with_finite_numbers(points):
     assert "error_message" not in fit
     assert all(np.isfinite(part).all() for name in ("history", "forecast") for part in fit[name].values())
     assert fit["variance"] == 0 or fit["aic"] > -2 * fit["log_likelihood"]
+
+
+@pytest.mark.parametrize("spikes", [9, 18, 27, 60])
+@pytest.mark.parametrize("deviation", [2, 15])
+def test_fivefold_spikes_are_flagged_however_frequent(spikes, deviation):
+    costs = 100 + deviation * noise(6, 300)
+    planted = np.random.default_rng(spikes).choice(np.arange(2, 300, 3), spikes, replace=False)
+    costs[planted] = 500
+    history = fit_spend_model(DAYS[:300], costs, 7)["history"]
+    flagged = np.abs(costs - expected_costs(history)) > 2.576 * history["standard_error"]
+    assert flagged[planted].all() and flagged.sum() <= spikes + 3
+
+
+def test_rolling_errors_equal_forecasting_from_each_origin():
+    series = np.cumsum(simulate(noise(7, 200), ar=0.5))
+    model = fit_arima(series, np.ones(200, dtype=bool))
+
+    def miss(target, ahead):
+        known = target - ahead + 1
+        earlier = model._replace(residuals=model.residuals[:known])
+        return series[target] - forecast_arima(earlier, series[:known], ahead)[0][-1]
+
+    expected = [np.mean([miss(target, ahead) ** 2 for target in range(190, 200)]) for ahead in range(1, 6)]
+    assert rolling_variance(model, np.ones(200, dtype=bool), 5, 10) == pytest.approx(np.maximum.accumulate(expected))
+
+
+def test_intervals_follow_a_series_that_has_grown_noisier():
+    inside, deviation = [], np.where(DAYS < DAYS[-70], 2, 5)
+    for seed in range(30):
+        costs = 300 + deviation * noise(seed)
+        forecast = fit_spend_model(DAYS[:-7], costs[:-7], 7)["forecast"]
+        inside.append(np.abs(costs[-7:] - expected_costs(forecast)) <= 1.96 * forecast["standard_error"])
+    assert np.mean(inside) >= 0.88
