@@ -109,7 +109,11 @@ class ModelSettings:
 
 @dataclass(frozen=True)
 class AlertSettings:
-    """When an anomaly is worth an alert, and who receives it."""
+    """When an anomaly is worth an alert, who receives it, and who writes its advice.
+
+    ``generator`` names a text generator as ``module:function``. Where it gives no text, ``fallback_advice`` stands
+    in. Without either, the advice is put together offline.
+    """
 
     delta_threshold: float = 150.0
     percent_threshold: float = 0.05
@@ -117,6 +121,8 @@ class AlertSettings:
     incident_gap_days: int = 7
     retry_failed: bool = True
     recipient: str = "cost-alerts"
+    generator: str | None = None
+    fallback_advice: str | None = None
 
 
 @dataclass(frozen=True)
@@ -168,6 +174,10 @@ class Settings:
     def local_today(self) -> date:
         return self.as_of.astimezone(ZoneInfo(self.time_zone)).date()
 
+    @property
+    def new_years_day(self) -> date:
+        return date(self.local_today.year, 1, 1)
+
     @property
     def first_spend_day(self) -> date:
         """The oldest usage day kept in the per-project spend series."""

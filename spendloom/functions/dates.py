@@ -1,6 +1,8 @@
 """Calendar arithmetic in a named zone, independent of the session's own time zone."""
 
+from collections.abc import Collection
 from datetime import date, datetime, time
+from itertools import groupby
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
@@ -30,6 +32,26 @@ def local_midnight(day: date, zone: str) -> Column:
     return F.lit(datetime.combine(day, time.min, ZoneInfo(zone)))
 
 
+def days_between(first: date, last: date) -> list[date]:
+    """The days from ``first`` through ``last``."""
+    return list(map(date.fromordinal, range(first.toordinal(), last.toordinal() + 1)))
+
+
+def on_local_days(instant: str, days: Collection[date], zone: str) -> Column:
+    """Whether ``instant`` falls on one of ``days`` in ``zone``: one range that scans can filter on per run of days."""
+
+    def second(day: date, clock: time) -> int:
+        return int(datetime.combine(day, clock, ZoneInfo(zone)).timestamp())
+
+    ranges = []
+    for _, run in groupby(enumerate(sorted(set(days))), lambda entry: entry[1].toordinal() - entry[0]):
+        run = [day for _, day in run]
+        start, stop = second(run[0], time.min), second(run[-1], time(23, 59, 59, fold=1)) + 1
+        ranges.append(f"({instant} >= timestamp_seconds({start}) AND {instant} < timestamp_seconds({stop}))")
+    # The parser builds a balanced tree, however many ranges there are.
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 def utc_midnight(day: Column | str) -> Column:
     """The instant at which ``day`` begins in UTC."""
     return F.timestamp_seconds(F.unix_date(day).cast("long") * SECONDS_PER_DAY)

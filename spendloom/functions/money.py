@@ -8,6 +8,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(38,6)"
+# Holds single amounts that do not arrive as decimals: byte-seconds up to 1e26, and millionths of a millionth.
+WIDE_AMOUNT = "decimal(38,12)"
+
+
+def exact(amount: Column) -> Column:
+    """A double as a `WIDE_AMOUNT`. One that does not fit fails the job, in any SQL mode, instead of becoming null."""
+    refusal = F.raise_error(F.concat(F.lit(f"an amount does not fit {WIDE_AMOUNT}: "), amount.cast("string")))
+    return F.when(amount.isNotNull(), F.coalesce(amount.try_cast(WIDE_AMOUNT), refusal))
 
 
 def or_zero(amount: Column | str) -> Column:

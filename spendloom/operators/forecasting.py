@@ -26,6 +26,15 @@ FORECAST = "forecast"
 
 _FIT_SCHEMA = f"{schemas.FIT_STATISTICS}, {COMPONENT_SCHEMA}"
 MODEL_SCHEMA = f"{PACKED_SERIES_SCHEMA}, {_FIT_SCHEMA}"
+CHART_SCHEMA = f"""
+    actuals_or_forecast string, {DAY} date, {PROJECT} string, net_cost {MONEY}, forecasted_net_cost double,
+    prediction_interval_lower_bound double, prediction_interval_upper_bound double
+"""
+EXPLANATION_SCHEMA = f"""
+    {PROJECT} string, {DAY} date, row_type string, actual_cost {MONEY}, series_value double, trend double,
+    weekly_season double, spikes_and_dips double, step_changes double, residual double,
+    lower_bound double, upper_bound double
+"""
 
 
 def fit_models(series: DataFrame, horizon: int) -> DataFrame:

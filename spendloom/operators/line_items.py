@@ -7,6 +7,7 @@ unchanged on either. Spark reads only the export fields behind the columns that
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 from functools import cache
 
@@ -14,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.config import Settings
-from spendloom.functions.dates import local_day, local_midnight
+from spendloom.functions.dates import days_between, local_day, local_midnight, on_local_days
 from spendloom.functions.entries import ENTRY_LISTS, EntryList
+from spendloom.sources.exports import with_decimal_amounts
 
 # The summary's dimensions, and the export field or list that each comes from.
 DIMENSIONS: dict[str, str | EntryList] = {
@@ -84,6 +86,17 @@ def reportable(export: DataFrame, settings: Settings, since: date | None = None)
     return with_usage_day(closed.where(F.col("usage_start_time") >= first_instant), settings.time_zone)
 
 
+def reportable_on(export: DataFrame, settings: Settings, days: Collection[date]) -> DataFrame:
+    """The `reportable` line items of some usage days, which reach the scan as ranges of ``usage_start_time``."""
+    counted = [day for day in days if day >= settings.start_date]
+    return reportable(export.where(on_local_days("usage_start_time", counted, settings.time_zone)), settings)
+
+
+def reportable_within(export: DataFrame, settings: Settings, days: tuple[date, date] | None) -> DataFrame:
+    """The `reportable` line items from the first through the last of ``days``; without those, all."""
+    return reportable(export, settings) if days is None else reportable_on(export, settings, days_between(*days))
+
+
 @cache
 def _flat_columns() -> list[Column]:
     dimensions = [
@@ -108,7 +121,7 @@ def _entry_columns(items: DataFrame) -> list[Column]:
 
 def flatten(items: DataFrame) -> DataFrame:
     """One flat row per usage-dated line item: cost rows, but with the credits still in their list."""
-    return items.select(*_flat_columns(), *_entry_columns(items))
+    return with_decimal_amounts(items).select(*_flat_columns(), *_entry_columns(items))
 
 
 @cache

@@ -92,7 +92,8 @@ def backfill(warehouse: Warehouse, export: DataFrame, stages: Sequence[Stage] =
 def withdraw(warehouse: Warehouse, since: date, stages: Sequence[Stage] = ALL_STAGES) -> DataFrame:
     """Back out every line item ingested from ``since`` on, and rewind the bookmark so that they can be loaded anew.
 
-    Returns ``rows_withdrawn`` for each summary day that was affected.
+    Products that no remaining line item has leave the taxonomy. Returns ``rows_withdrawn`` for each summary
+    day that was affected.
     """
     start = current_position(warehouse)
     start.require_finished(run_log.FULL_REFRESH)
@@ -103,6 +104,8 @@ def withdraw(warehouse: Warehouse, since: date, stages: Sequence[Stage] = ALL_ST
         if not start.unfinished_reset:
             run.usage_days = withdrawn.agg(F.sort_array(F.collect_set(DAY))).first()[0]
         run_stages(warehouse, stages, run.usage_days)
+        if warehouse.product_taxonomy.exists():
+            rebuild.rebuild_taxonomy(warehouse, warehouse.usage_detail.read())
     return withdrawn
 
 

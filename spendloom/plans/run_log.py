@@ -1,11 +1,14 @@
-"""The log of load runs, which is also where the bookmark lives."""
+"""The log of load runs, and the position that they have reached.
+
+The position is kept in a register, so a run neither lists nor reads the log, however long that has grown.
+"""
 
 from __future__ import annotations
 
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -33,17 +36,31 @@ class Position:
     Attributes:
         bookmark: The newest ingest day that is completely loaded.
         unfinished_reset: The full refresh or withdrawal that was the last to start, if it did not succeed.
+        last_stream_batch: The load id of the newest stream batch that succeeded.
     """
 
     bookmark: date
     next_process_id: int
     unfinished_reset: str | None
+    last_stream_batch: str | None
 
     def require_finished(self, *names: str) -> None:
         """Refuse to go on from tables that one of the runs so named left half rewritten."""
         if self.unfinished_reset in names:
             raise SpendloomError(f"the last {self.unfinished_reset} did not finish; run it again first")
 
+    def beginning(self, run: Run) -> Position:
+        """The position while ``run`` is under way, and if it fails."""
+        unfinished_reset = run.name if run.name in _RESETS else self.unfinished_reset
+        return replace(self, next_process_id=run.process_id + 1, unfinished_reset=unfinished_reset)
+
+    def after(self, run: Run) -> Position:
+        """The position once ``run`` has succeeded."""
+        if run.name in _RESETS:
+            return replace(self, bookmark=run.bookmark, unfinished_reset=None)
+        last_stream_batch = run.source if run.name == STREAM_BATCH else self.last_stream_batch
+        return replace(self, bookmark=max(self.bookmark, run.bookmark), last_stream_batch=last_stream_batch)
+
 
 @dataclass
 class Run:
@@ -71,28 +88,28 @@ def position(log: DataFrame, start_date: date) -> Position:
     is_reset = F.col("process_name").isin(*_RESETS)
     counted_from = log.where(succeeded & is_reset).agg(F.max("process_id")).scalar()
     still_counts = succeeded & (F.col("process_id") >= F.coalesce("counted_from", "process_id"))
-    bookmark, last_id, unfinished_reset = (
+    is_stream_batch = succeeded & (F.col("process_name") == STREAM_BATCH)
+    bookmark, last_id, *latest = (
         log.withColumn("counted_from", counted_from)
         .agg(
             F.max(F.when(still_counts, F.col("max_source_date"))),
             F.max("process_id"),
             F.max_by(F.when(~succeeded, F.col("process_name")), F.when(is_reset, F.col("process_id"))),
+            F.max_by("source_table", F.when(is_stream_batch, F.col("process_id"))),
         )
         .first()
     )
     before_start = start_date - timedelta(days=1)
-    return Position(max(bookmark or before_start, before_start), (last_id or 0) + 1, unfinished_reset)
+    return Position(max(bookmark or before_start, before_start), (last_id or 0) + 1, *latest)
 
 
 def current_position(warehouse: Warehouse) -> Position:
-    """The `position` of the warehouse's own log."""
-    return position(warehouse.batch_log.read(), warehouse.settings.start_date)
-
-
-def has_succeeded(warehouse: Warehouse, name: str, source: str) -> bool:
-    """Whether a run called ``name`` has already loaded ``source``."""
-    same_run = (F.col("process_name") == name) & (F.col("source_table") == source)
-    return not warehouse.batch_log.read().where(same_run & (F.col("status") == SUCCEEDED)).isEmpty()
+    """The warehouse's position. Before its first run of its own, that is the `position` of any log it took over."""
+    start_date, stored = warehouse.settings.start_date, warehouse.load_position.get()
+    if stored is None:
+        return position(warehouse.batch_log.read(), start_date)
+    bookmark = max(date.fromisoformat(stored["bookmark"]), start_date - timedelta(days=1))
+    return Position(**stored | {"bookmark": bookmark})
 
 
 def _record(warehouse: Warehouse, run: Run, status: str, message: str, ended: datetime | None = None) -> None:
@@ -119,7 +136,7 @@ def _record(warehouse: Warehouse, run: Run, status: str, message: str, ended: da
 def logged_run(warehouse: Warehouse, start: Position, name: str, source: str = "billing_export") -> Iterator[Run]:
     """Log a run as running, and afterwards as succeeded or failed.
 
-    The success is the last thing written, so the bookmark moves only when everything else is stored.
+    The position is the last thing written, so the bookmark moves only when everything else is stored.
     """
     run = Run(start.next_process_id, name, source, start.bookmark)
     started = time.monotonic()
@@ -128,6 +145,8 @@ def logged_run(warehouse: Warehouse, start: Position, name: str, source: str = "
         ended = warehouse.settings.as_of + timedelta(seconds=time.monotonic() - started)
         _record(warehouse, run, status, message, ended)
 
+    underway = start.beginning(run)
+    warehouse.load_position.set(asdict(underway))
     _record(warehouse, run, RUNNING, "Started.")
     try:
         yield run
@@ -135,3 +154,4 @@ def logged_run(warehouse: Warehouse, start: Position, name: str, source: str = "
         finish(FAILED, f"{type(error).__name__}: {error}")
         raise
     finish(SUCCEEDED, "Finished.")
+    warehouse.load_position.set(asdict(underway.after(run)))

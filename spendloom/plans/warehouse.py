@@ -5,13 +5,14 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.config import Settings
+from spendloom.errors import SpendloomError
 from spendloom.functions.money import MONEY
 from spendloom.operators import baseline, forecasting, incidents, labels, messages, recommendations, summary, taxonomy
-from spendloom.session import tune
 from spendloom.sources import schemas
+from spendloom.sources.registers import Register
 from spendloom.sources.tables import LOAD_ID, Table
 
 DAY = "usage_start_date"
@@ -23,11 +24,19 @@ ADOPTED = "adopted"
 _SUMMARY_ORDER = ("project_id", "service_id", "sku_id")
 _ALERT_OUTCOMES = f"""
     call_id bigint, project_id string, anomaly_date date, owner string, most_likely_service string,
-    anomaly_id string, status string, actual_cost {MONEY}, expected_spend double, error string, raw_payload string
+    anomaly_id string, status string, actual_cost {MONEY}, expected_spend double, error string, raw_payload string,
+    advice_source string, advice string
 """
 _ANOMALY_FLAGS = f"project_id string, {DAY} date, total_net_cost {MONEY}, upper_bound double, overspend double"
 
 
+def stored(table: Table, made_by: str) -> DataFrame:
+    """The rows of a table that the command ``made_by`` must have written before."""
+    if not table.exists():
+        raise SpendloomError(f"{table.path} does not exist; run '{made_by}' first")
+    return table.read()
+
+
 class Warehouse:
     """All tables under one root folder.
 
@@ -36,14 +45,14 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings) -> None:
-        self.spark = tune(spark)
+        self.spark = spark
         self.root = root.rstrip("/")
         self.settings = settings
         self.pivots = labels.pivots(settings)
         label_columns = {name: pivot.column_types() for name, pivot in self.pivots.items()}
 
         # Cost reporting. Label tables mirror the summary's files, so they are written without a shuffle.
-        self.usage_detail = self._by_load("usage_detail", f"{schemas.BILLING_EXPORT}, {DAY} date", DAY)
+        self.usage_detail = self._by_load("usage_detail", f"{schemas.BILLING_EXPORT}, {DAY} date", DAY, evolves=True)
         self.daily_summary = self._table("daily_summary", summary.SUMMARY_SCHEMA, DAY, cluster_by=_SUMMARY_ORDER)
         self.label_tables = {
             name: self._table(name, ", ".join(["pk string", f"{DAY} date", *columns]), DAY, rebalance=False)
@@ -58,9 +67,12 @@ class Warehouse:
         self.latest_recommendations = self._table("latest_recommendations", None)
         self.geo_regions = self._table("geo_regions", schemas.GEO_REGIONS)
         self.batch_log = self._by_load("batch_log", schemas.BATCH_LOG)
+        self.load_position = Register(spark, f"{self.root}/load_position.json")
 
         # Models.
         self.spend_models = self._table("spend_models", forecasting.MODEL_SCHEMA)
+        self.spend_forecast = self._table("spend_forecast", forecasting.CHART_SCHEMA)
+        self.modelled_days = self._table("modelled_days", forecasting.EXPLANATION_SCHEMA)
         self.weekday_bands = self._table("weekday_bands", baseline.WEEKDAY_BAND_SCHEMA)
         self.model_info = self._table("model_info", f"{schemas.MODEL_INFO}, created_on date", "created_on")
         self.model_evaluation = self._table(
@@ -69,22 +81,25 @@ class Warehouse:
 
         # Alerting.
         self.threshold_settings = self._table("threshold_settings", schemas.THRESHOLD_SETTINGS)
+        self.project_owners = self._table("project_owners", schemas.PROJECT_OWNERS)
         self.alert_log = self._by_load("alert_log", schemas.ALERT_LOG, DAY)
         self.alert_outbox = self._by_load("alert_outbox", messages.MESSAGE_SCHEMA)
         self.alert_outcomes = self._by_load("alert_outcomes", _ALERT_OUTCOMES)
+        self.alert_progress = Register(spark, f"{self.root}/alert_progress.json")
 
         # Kept current by streams.
         self.anomaly_flags = self._table("anomaly_flags", f"{_ANOMALY_FLAGS}, usage_month date", "usage_month")
-        self.alert_incidents = self._table("alert_incidents", incidents.INCIDENT_SCHEMA)
-        self.recommendation_state = self._table(
-            "recommendation_state", f"{recommendations.STATE_SCHEMA}, bucket int", "bucket"
+        self.alert_incidents = self._table(
+            "alert_incidents", f"{incidents.INCIDENT_SCHEMA}, last_month date", "last_month"
         )
+        self.recommendation_state = self._table("recommendation_state", recommendations.STATE_SCHEMA, "last_seen")
 
     def _table(self, name: str, schema: str | None, *partition_by: str, **layout: object) -> Table:
         return Table(self.spark, f"{self.root}/{name}", schema, partition_by, **layout)
 
-    def _by_load(self, name: str, schema: str, *partition_by: str) -> Table:
-        return self._table(name, f"{schema}, {LOAD_ID} string", *partition_by, LOAD_ID, rebalance=bool(partition_by))
+    def _by_load(self, name: str, schema: str, *partition_by: str, **layout: object) -> Table:
+        schema = f"{schema}, {LOAD_ID} string"
+        return self._table(name, schema, *partition_by, LOAD_ID, rebalance=bool(partition_by), **layout)
 
     def at(self, as_of: datetime) -> Warehouse:
         """The same tables, for a run at another time."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendloom.config import Settings
 from spendloom.operators import anomalies, baseline, line_items, series, summary
 from spendloom.plans.warehouse import Warehouse
-from spendloom.session import scratch_folder, tune
+from spendloom.session import scratch_folder
 from spendloom.sources import exports, schemas
 
 # Queries never read the clock. Pass other settings for a folder exported at another time.
@@ -23,6 +24,7 @@ TABLE_SCHEMAS = {
     "threshold_settings": schemas.THRESHOLD_SETTINGS,
     "alert_log": schemas.ALERT_LOG,
     "alert_calls": schemas.ALERT_CALLS,
+    "delivery_receipts": schemas.DELIVERY_RECEIPTS,
     "model_evaluation": schemas.MODEL_EVALUATION,
     "model_info": schemas.MODEL_INFO,
     "batch_log": schemas.BATCH_LOG,
@@ -34,7 +36,7 @@ class Snapshot:
     """The tables in ``folder``, each a Parquet file or directory called ``<name>.parquet``."""
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
-        self.spark = tune(spark)
+        self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.settings = settings
 
@@ -46,7 +48,7 @@ class Snapshot:
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
 
     def checked_export(self) -> DataFrame:
-        """The billing export as the load jobs take it: validated, and with any undeclared columns."""
+        """The billing export as delivered: validated, with its own amount types and any undeclared columns."""
         return exports.read_billing_export(self.spark, self.path("billing_export"))
 
     def new_warehouse(self) -> Warehouse:
@@ -55,15 +57,25 @@ class Snapshot:
 
     def items(self, since: date | None = None) -> DataFrame:
         """The usage-dated line items that reports count."""
-        return line_items.reportable(self.table("billing_export"), self.settings, since)
+        return line_items.reportable(self.checked_export(), self.settings, since)
 
     def costs(self, since: date | None = None) -> DataFrame:
         """Those line items as cost rows, with net cost."""
         return summary.with_net_cost(line_items.cost_rows(self.items(since)), self.settings.net_cost)
 
+    def costs_on(self, days: Collection[date]) -> DataFrame:
+        """The cost rows of some usage days. The scan skips the others."""
+        return line_items.cost_rows(line_items.reportable_on(self.checked_export(), self.settings, days))
+
     def summary(self) -> DataFrame:
         return summary.daily_summary(self.items())
 
+    def summarized_warehouse(self) -> Warehouse:
+        """A new warehouse that holds the daily summary and nothing else."""
+        warehouse = self.new_warehouse()
+        warehouse.daily_summary.overwrite(self.summary())
+        return warehouse
+
     def project_spend(self) -> DataFrame:
         first_day = self.settings.first_spend_day
         return summary.project_daily_spend(self.costs(first_day), first_day)

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendloom.errors import SettingsError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+_SALT = "_salt"
+_ROWS_NEVER_SPLIT = 100_000
+_ROWS_PER_TASK = 1_000_000
+
 # Parquet checksums its own pages. On a local disk Hadoop would add a checksum file beside every data
 # file, which nearly doubles the cost of writing many days. Other file systems ignore these options.
 PARQUET_OPTIONS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
@@ -33,14 +39,13 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply performance defaults that the session has not set itself. None of them changes a result."""
     cores = spark.sparkContext.defaultParallelism
     defaults = {
-        # On a cluster, start from many partitions; Spark merges the ones that turn out small.
         SHUFFLE_PARTITIONS: cores if _is_local(spark) else max(200, 4 * cores),
         # A small table still has a file per day, so its write should not collapse into one task.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
@@ -55,16 +60,32 @@ def tune(spark: SparkSession) -> SparkSession:
     if _is_local(spark):
         # Local folders list so quickly that one task per folder would be all overhead.
         defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = cores
+    else:
+        # Spark merges partitions that turn out small, but cannot split those of an aggregation.
+        defaults["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = max(2000, 64 * cores)
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, str(value))
     return spark
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, at_most: int | None = None) -> DataFrame:
     """Deal rows out over many tasks, for work that is slow per row however few bytes the rows take."""
     spark = rows.sparkSession
-    return rows.repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS))))
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    return rows.repartition(tasks if at_most is None else max(1, min(tasks, at_most)))
+
+
+def salted(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Shuffle by ``columns``, whose groups must be few, like days. A large one is split as its size calls for."""
+    group, count = F.xxhash64(*columns), F.col("count")
+    sizes = rows.groupBy(group.alias("group")).count().where(count > _ROWS_NEVER_SPLIT)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    parts = F.ceil(F.greatest(count / _ROWS_PER_TASK, cores * count / sizes.agg(F.sum(count)).scalar()))
+    entries = sizes.select(F.struct("group", parts).alias("entry"))
+    parts_of = entries.agg(F.map_from_entries(F.collect_list("entry"))).scalar()
+    salt = F.pmod(F.xxhash64(*rows.columns), F.try_element_at(parts_of, group))
+    return rows.withColumn(_SALT, salt).repartition(*columns, _SALT).drop(_SALT)
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
@@ -80,7 +101,9 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not _is_local(spark):
         raise SettingsError(f"set {CHECKPOINT_SETTING} to a folder on shared storage")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="spendloom-"))
+    own_folder = tempfile.TemporaryDirectory(prefix="spendloom-", ignore_cleanup_errors=True)
+    atexit.register(own_folder.cleanup)
+    context.setCheckpointDir(own_folder.name)
     return context.getCheckpointDir()
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DecimalType, DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StructType
 
+from spendloom.functions.money import exact
 from spendloom.sources import schemas
 
 
@@ -24,44 +26,60 @@ def read_source(spark: SparkSession, source: str, schema: str | None = None) ->
     return spark.read.schema(schema).parquet(source) if is_path else rows.select(schemas.column_names(schema))
 
 
-def _with_decimals(actual: DataType, declared: DataType | None) -> DataType:
-    """``actual``, with a decimal wherever it has a double for a declared decimal."""
-    if isinstance(actual, StructType) and isinstance(declared, StructType):
-        wanted = {field.name: field.dataType for field in declared}
-        return StructType(
-            [StructField(f.name, _with_decimals(f.dataType, wanted.get(f.name))) for f in actual]
-        )
-    if isinstance(actual, ArrayType) and isinstance(declared, ArrayType):
-        return ArrayType(_with_decimals(actual.elementType, declared.elementType))
-    return declared if isinstance(actual, DoubleType) and isinstance(declared, DecimalType) else actual
+def _double_amounts(actual: DataType, declared: DataType, path: str = "") -> Iterator[str]:
+    """The declared amounts that ``actual`` holds as doubles."""
+    if isinstance(declared, StructType):
+        for field in declared:
+            yield from _double_amounts(actual[field.name].dataType, field.dataType, f"{path}.{field.name}".lstrip("."))
+    elif isinstance(declared, ArrayType):
+        yield from _double_amounts(actual.elementType, declared.elementType, path)
+    elif isinstance(actual, DoubleType):
+        yield path
+
+
+def double_amounts(export: DataFrame) -> frozenset[str]:
+    """The amounts of a billing export that are doubles, by their dotted names."""
+    return frozenset(_double_amounts(export.schema, schemas.parse(schemas.BILLING_EXPORT)))
+
+
+def with_decimal_amounts(export: DataFrame) -> DataFrame:
+    """A billing export with its doubles as `exact` decimals, whose sums do not depend on the order of the rows."""
+    for name in sorted(double_amounts(export)):
+        column, _, field = name.partition(".")
+        if column == "credits":
+            changed = F.transform(column, lambda credit: credit.withField("amount", exact(credit["amount"])))
+        else:
+            changed = F.col(column).withField(field, exact(F.col(name))) if field else exact(F.col(name))
+        export = export.withColumn(column, changed)
+    return export
 
 
 def billing_export(rows: DataFrame) -> DataFrame:
-    """Check a billing export of either kind and bring it to the resource-level shape.
+    """Check a billing export, and add as nulls the columns that a standard or an older export lacks.
 
-    Amounts delivered as doubles become decimals. Unknown columns pass through.
+    Everything else passes through unchanged: unknown fields, and amounts of any decimal type or as doubles.
     """
-    exact = _with_decimals(rows.schema, schemas.parse(schemas.BILLING_EXPORT))
-    changes = {
-        field.name: F.col(field.name).cast(field.dataType)
-        for field, original in zip(exact, rows.schema)
-        if field.simpleString() != original.simpleString()
+    amount = dict(rows.dtypes).get("cost", schemas.EXPORT_AMOUNT)
+    optional = {
+        "resource": schemas.RESOURCE,
+        "consumption_model": schemas.NAMED,
+        "cost_at_effective_price_default": amount,
+        "cost_at_list_consumption_model": amount,
     }
-    if "resource" not in rows.columns:
-        changes["resource"] = F.lit(None).cast(schemas.RESOURCE)
-    if changes:
-        rows = rows.withColumns(changes)
-    return schemas.require(rows, schemas.BILLING_EXPORT, "billing export")
+    if missing := {name: F.lit(None).cast(kind) for name, kind in optional.items() if name not in rows.columns}:
+        rows = rows.withColumns(missing)
+    return schemas.require(rows, schemas.BILLING_EXPORT, "billing export", any_amounts=True)
 
 
 def union_billing_exports(*exports: DataFrame) -> DataFrame:
     """Combine the exports of any number of accounts by column name. A missing column is null."""
     if not exports:
         raise ValueError("at least one billing export is needed")
-    return reduce(
-        lambda combined, export: combined.unionByName(export, allowMissingColumns=True),
-        map(billing_export, exports),
-    )
+    checked = [billing_export(export) for export in exports]
+    if len(set(map(double_amounts, checked))) > 1:
+        # Spark would settle on doubles, and so round the decimals.
+        checked = map(with_decimal_amounts, checked)
+    return reduce(lambda combined, export: combined.unionByName(export, allowMissingColumns=True), checked)
 
 
 def read_billing_export(spark: SparkSession, *sources: str) -> DataFrame:

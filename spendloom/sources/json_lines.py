@@ -7,14 +7,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from spendloom.functions.json_values import STRICT_JSON
+from spendloom.functions.json_values import STRICT_JSON, is_json_object
+from spendloom.functions.money import WIDE_AMOUNT
 from spendloom.session import materialize
 from spendloom.sources import schemas
 from spendloom.sources.tables import Table
 
 BROKEN_LINE = "broken_line"
-_PARSED_LINES = f"{schemas.BILLING_EXPORT}, {BROKEN_LINE} string"
 
 
 @dataclass(frozen=True)
@@ -25,20 +26,28 @@ class JsonDelivery:
     broken_lines: DataFrame
 
 
-def load_json_export(spark: SparkSession, source: str, quarantine: str, since: date) -> JsonDelivery:
-    """Parse the day folders from ``since`` on, under the declared schema.
+def load_json_export(
+    spark: SparkSession, source: str, quarantine: str, since: date, amount_type: str = WIDE_AMOUNT
+) -> JsonDelivery:
+    """Parse the day folders from ``since`` on, under the declared schema with amounts of ``amount_type``.
 
+    A line is broken unless it is exactly one JSON object whose fields have their types. Blank lines are ignored.
     The text is parsed once, into Parquet in the shared scratch folder. Whether a line is broken then no
     longer depends on which columns a later query happens to read. Broken lines are added to
     ``quarantine`` as JSON lines, unless an earlier load has put them there already.
     """
-    lines = (
-        spark.read.schema(_PARSED_LINES)
-        .options(mode="PERMISSIVE", columnNameOfCorruptRecord=BROKEN_LINE, timeZone="UTC", **STRICT_JSON)
-        .json(source)
-        .where(F.col("ingest_date") >= since)
+    fields = schemas.parse(schemas.BILLING_EXPORT.replace(schemas.EXPORT_AMOUNT, amount_type))
+    in_line = StructType([field for field in fields if field.name != "ingest_date"]).add(BROKEN_LINE, "string")
+    line, options = F.col("value"), {"columnNameOfCorruptRecord": BROKEN_LINE, "timeZone": "UTC", **STRICT_JSON}
+    parsed = materialize(
+        spark.read.schema("value string, ingest_date date")
+        .text(source)
+        .where((F.col("ingest_date") >= since) & line.rlike(r"\S"))
+        .withColumn("item", F.from_json(line, in_line, options))
+        .select("item.*", "ingest_date", line)
+        .withColumn(BROKEN_LINE, F.when(is_json_object(line), F.col(BROKEN_LINE)).otherwise(line))
+        .drop("value")
     )
-    parsed = materialize(lines)
     broken = unseen = parsed.where(F.col(BROKEN_LINE).isNotNull()).select("ingest_date", BROKEN_LINE)
     if Table(spark, quarantine).exists():
         unseen = broken.exceptAll(spark.read.schema(broken.schema).json(quarantine))

@@ -2,29 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import cache
+import operator
+from collections.abc import Callable, Iterator
+from functools import cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, DecimalType, DoubleType, StructType
 
 from spendloom.errors import SchemaError
 
+# Whether the first type will do where the second is required.
+TypeTest = Callable[[DataType, DataType], bool]
+
+# The usual type of an amount. An export may use any other decimal, or doubles, and is stored as it comes.
 EXPORT_AMOUNT = "decimal(18,6)"
 LOGGED_AMOUNT = "decimal(38,9)"
 RESOURCE = "struct<name: string, global_name: string>"
 _PAIRS = "array<struct<key: string, value: string>>"
-_NAMED = "struct<id: string, description: string>"
+NAMED = "struct<id: string, description: string>"
 
 # The resource-level export. The standard export is the same without `resource`.
 BILLING_EXPORT = f"""
     billing_account_id string,
     usage_start_time timestamp,
-    service {_NAMED},
-    sku {_NAMED},
+    service {NAMED},
+    sku {NAMED},
     project struct<
         id: string, number: string, name: string, ancestry_numbers: string, labels: {_PAIRS},
         ancestors: array<struct<resource_name: string, display_name: string>>>,
@@ -35,7 +40,7 @@ BILLING_EXPORT = f"""
     resource {RESOURCE},
     invoice struct<month: string>,
     transaction_type string,
-    consumption_model {_NAMED},
+    consumption_model {NAMED},
     usage struct<
         amount: {EXPORT_AMOUNT}, unit: string,
         amount_in_pricing_units: {EXPORT_AMOUNT}, pricing_unit: string>,
@@ -79,6 +84,8 @@ THRESHOLD_SETTINGS = f"{THRESHOLD_OVERRIDES}, setting_creation_timestamp timesta
 
 ALERT_CALLS = "call_id bigint, received_at timestamp, payload string"
 
+DELIVERY_RECEIPTS = "anomaly_id string, alert_log_timestamp timestamp, delivered boolean"
+
 ALERT_LOG = f"""
     alert_log_timestamp timestamp, project_id string, usage_start_date date,
     owner string, slack_recipient_list string,
@@ -129,28 +136,49 @@ def column_names(schema: str) -> list[str]:
     return parse(schema).fieldNames()
 
 
-def _mismatches(actual: DataType, required: DataType, path: str) -> Iterator[str]:
+def _is_amount(actual: DataType, required: DataType) -> bool:
+    return isinstance(required, DecimalType) and isinstance(actual, DecimalType | DoubleType)
+
+
+def _holds(wide: DataType, narrow: DataType) -> bool:
+    are_decimals = isinstance(wide, DecimalType) and isinstance(narrow, DecimalType)
+    return are_decimals and 0 <= wide.scale - narrow.scale <= wide.precision - narrow.precision
+
+
+def _mismatches(actual: DataType, required: DataType, path: str, accepts: TypeTest) -> Iterator[str]:
     if isinstance(required, StructType) and isinstance(actual, StructType):
         for field in required:
             nested = f"{path}.{field.name}".lstrip(".")
             if field.name in actual.names:
-                yield from _mismatches(actual[field.name].dataType, field.dataType, nested)
+                yield from _mismatches(actual[field.name].dataType, field.dataType, nested, accepts)
             else:
                 yield f"{nested} is missing"
     elif isinstance(required, ArrayType) and isinstance(actual, ArrayType):
-        yield from _mismatches(actual.elementType, required.elementType, path)
-    elif actual != required:
+        yield from _mismatches(actual.elementType, required.elementType, path, accepts)
+    elif actual != required and not accepts(actual, required):
         yield f"{path} is {actual.simpleString()}, not {required.simpleString()}"
 
 
-def require(rows: DataFrame, schema: str, source: str) -> DataFrame:
-    """Return ``rows`` if they have every field of ``schema``, at any depth. Further fields are welcome."""
-    problems = list(_mismatches(rows.schema, parse(schema), ""))
+def require(rows: DataFrame, schema: str, source: str, any_amounts: bool = False) -> DataFrame:
+    """Return ``rows`` if they have every field of ``schema``, at any depth. Further fields are welcome.
+
+    With ``any_amounts``, a declared decimal may be any decimal or a double.
+    """
+    problems = list(_mismatches(rows.schema, parse(schema), "", _is_amount if any_amounts else operator.eq))
     if problems:
         raise SchemaError(f"{source}: {'; '.join(problems)}")
     return rows
 
 
+def covering(spark: SparkSession, *schemas: str) -> str:
+    """The schema under which Parquet files of all ``schemas`` read unchanged: every field, at its widest."""
+    frames = [no_rows(spark, parse(schema).toNullable().toDDL()) for schema in schemas]
+    merged = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames).schema
+    if problems := [problem for frame in frames for problem in _mismatches(merged, frame.schema, "", _holds)]:
+        raise SchemaError(f"old and new rows have no common type, so all must be loaded anew: {'; '.join(problems)}")
+    return merged.toDDL()
+
+
 def padded(rows: DataFrame, schema: str) -> DataFrame:
     """Exactly the columns of ``schema``, null where ``rows`` lack them."""
     present = set(rows.columns)

@@ -11,8 +11,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.session import PARQUET_OPTIONS
+from spendloom.session import PARQUET_OPTIONS, salted
 from spendloom.sources import schemas
+from spendloom.sources.registers import Register
 
 # The partition column that names the load which wrote a row, so that a retry replaces its own output.
 LOAD_ID = "load_id"
@@ -42,6 +43,12 @@ def _folder_value(value: object) -> str:
     return _NULL_PARTITION if value is None else str(value)
 
 
+def _any_of(values: Collection) -> str:
+    """A pattern for these folder values. A single one is looked up without listing its siblings."""
+    alternatives = ",".join(map(_folder_value, values))
+    return alternatives if len(values) == 1 else f"{{{alternatives}}}"
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet folder with a fixed layout.
@@ -55,6 +62,8 @@ class Table:
         cluster_by: Sort order within each file, which lets readers skip row groups.
         rebalance: Gather each partition's rows before writing; Spark splits oversized partitions
             again. Turn it off when the rows come straight from a table with the same layout.
+        evolves: Rows may bring further fields and wider decimals. The table then records what all its files
+            hold together, and is read and rewritten under that schema.
     """
 
     spark: SparkSession
@@ -63,6 +72,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
     rebalance: bool = True
+    evolves: bool = False
 
     def rebalanced(self) -> Table:
         """The same table, for writing rows that do not come from one with its layout."""
@@ -80,19 +90,31 @@ class Table:
         return found
 
     def read(self, **scope: Collection) -> DataFrame:
-        """The declared columns of the rows within ``scope``."""
+        """The rows within ``scope``: their declared columns, or all columns if the table evolves."""
         if self.schema is None:
             return self.spark.read.parquet(self.path)
-        folders = self._folders(scope) if scope else _glob(self.spark, self.path)
+        schema, folders = self._stored_schema(), self._folders(scope) if scope else _glob(self.spark, self.path)
         if not folders:
-            return schemas.no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).selectExpr(*map("`{}`".format, schemas.column_names(self.schema)))
+            return schemas.no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*folders).selectExpr(*map("`{}`".format, schemas.column_names(schema)))
 
     def read_all_columns(self) -> DataFrame:
-        """Every column that any file holds, declared or not. This opens all file footers."""
+        """Every column that any file holds, declared or not. Without a recorded schema, this opens all footers."""
+        if self.evolves and self._recorded_schema.get():
+            return self.read()
         return self.spark.read.option("mergeSchema", "true").parquet(self.path)
 
+    def as_sql(self) -> str:
+        """The table as SQL text, for a view. Spark infers its schema, so a table without files gets an empty one."""
+        if not self.partition_by:
+            self.create()
+        elif not self.partitions():
+            self._write_empty((None,) * len(self.partition_by))
+        types = {field.name: field.dataType.simpleString() for field in schemas.parse(self._stored_schema())}
+        columns = ", ".join(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in types.items())
+        return f"(SELECT {columns} FROM parquet.`{self.path}`)"
+
     def create(self, rows: DataFrame | None = None) -> None:
         """Create the table, empty or from ``rows``, unless it exists."""
         if not self.exists():
@@ -100,6 +122,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as new files, leaving the stored ones as they are."""
+        self._evolve(rows)
         self._writer(self._arranged(rows)).mode("append").parquet(self.path)
 
     def overwrite(self, rows: DataFrame, *metrics: Column) -> Written:
@@ -119,8 +142,7 @@ class Table:
         # Into a new table, a plain write does the same without moving each partition into place.
         written = self._overwrite(rows, "dynamic" if self.exists() else "static", metrics)
         for partition in before - written.partitions:
-            nothing = schemas.no_rows(self.spark, self.schema).drop(*self.partition_by)
-            nothing.write.mode("overwrite").parquet(self._folder(*map(_folder_value, partition)))
+            self._write_empty(partition)
         return Written(written.partitions | before, written.metrics)
 
     def put_load(self, rows: DataFrame, load_id: str, *metrics: Column) -> Written:
@@ -134,19 +156,39 @@ class Table:
         """
         self.finish_update()
         self._staged.overwrite(change(self.read(**scope)))
-        self.replace(self._staged.read(), **scope)
-        self._staged.overwrite(schemas.no_rows(self.spark, self.schema))
+        self._staged_scope.set({name: list(values) for name, values in scope.items()})
+        self.finish_update()
 
     def finish_update(self) -> None:
-        """Restore the partitions of an `update` that died while swapping them, if there was one."""
-        staged = self._staged
-        if _glob(self.spark, f"{staged.path}/_SUCCESS") and not staged.read().isEmpty():
-            self._overwrite(staged.read(), "dynamic", ())
-            staged.overwrite(schemas.no_rows(self.spark, self.schema))
+        """Swap in the staged partitions of an `update`, if one has got that far and no further."""
+        if (scope := self._staged_scope.get()) is not None:
+            staged = self._staged
+            self.replace(staged.read(), **scope)
+            self._staged_scope.set(None)
+            staged.overwrite(schemas.no_rows(self.spark, staged.schema))
 
     @property
     def _staged(self) -> Table:
-        return Table(self.spark, f"{self.path}_staged", self.schema)
+        return Table(self.spark, f"{self.path}_staged", self._stored_schema())
+
+    @property
+    def _staged_scope(self) -> Register:
+        return Register(self.spark, f"{self.path}_staged.json")
+
+    @property
+    def _recorded_schema(self) -> Register:
+        return Register(self.spark, f"{self.path}_schema.json")
+
+    def _stored_schema(self) -> str:
+        if not self.evolves:
+            return self.schema
+        if recorded := self._recorded_schema.get():
+            return recorded
+        return self.read_all_columns().schema.toDDL() if self.partitions() else self.schema
+
+    def _write_empty(self, partition: Partition) -> None:
+        nothing = schemas.no_rows(self.spark, self._stored_schema()).drop(*self.partition_by)
+        nothing.write.options(**PARQUET_OPTIONS).mode("overwrite").parquet(self._folder(*map(_folder_value, partition)))
 
     def _folder(self, *values: str) -> str:
         return "/".join([self.path, *(f"{name}={value}" for name, value in zip(self.partition_by, values))])
@@ -156,23 +198,31 @@ class Table:
             raise ValueError(f"{self.path} is not partitioned by {', '.join(scope) or 'anything'}")
         if not all(scope.values()):
             return []
-        patterns = [
-            "{" + ",".join(map(_folder_value, scope[name])) + "}" if name in scope else "*"
-            for name in self.partition_by
-        ]
+        patterns = [_any_of(scope[name]) if name in scope else "*" for name in self.partition_by]
         return _glob(self.spark, self._folder(*patterns))
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         if self.partition_by and self.rebalance:
-            # Without adaptive execution Spark ignores the hint, and every task would write a file for every day.
-            adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
-            rows = rows.hint("rebalance", *self.partition_by) if adaptive else rows.repartition(*self.partition_by)
+            if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+                rows = rows.hint("rebalance", *self.partition_by)
+            else:
+                # Spark would ignore the hint, and every task would write a file for every day.
+                rows = salted(rows, self.partition_by)
         return rows.sortWithinPartitions(*self.partition_by, *self.cluster_by) if self.cluster_by else rows
 
+    def _evolve(self, rows: DataFrame, afresh: bool = False) -> None:
+        """Record the schema before the rows are written, so that it always covers every file."""
+        if self.evolves:
+            recorded = self._recorded_schema.get()
+            earlier = [self._stored_schema()] if not afresh and (recorded or self.partitions()) else []
+            if (schema := schemas.covering(self.spark, *earlier, rows.schema.toDDL())) != recorded:
+                self._recorded_schema.set(schema)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.options(**PARQUET_OPTIONS).partitionBy(*self.partition_by)
 
     def _overwrite(self, rows: DataFrame, mode: str, metrics: Collection[Column]) -> Written:
+        self._evolve(rows, afresh=mode == "static")
         # Observed after the shuffle, in the writing tasks, where a retried task counts only once.
         observation = Observation()
         partition = F.array(*[F.col(name).cast("string") for name in self.partition_by])

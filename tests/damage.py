@@ -21,6 +21,7 @@ REQUIRED = {
     "threshold_settings": {"setting_creation_timestamp"},
     "alert_log": {"alert_log_timestamp", "project_id", "usage_start_date"},
     "alert_calls": {"call_id", "received_at"},
+    "delivery_receipts": {"receipt_id", "received_at"},
     "model_evaluation": {"model_name", "date_created", "project_id", "is_latest_model_version"},
     "model_info": {"model_name", "model_type", "date_created", "horizon", "is_latest_model_version"},
     "batch_log": {"process_id", "process_name", "process_start_time"},

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from spendloom.errors import SchemaError, SpendloomError
 from spendloom.plans import refresh, run_log
-from spendloom.plans.rebuild import SUMMARY_ONLY, rebuild_project_spend
+from spendloom.plans.rebuild import SUMMARY_ONLY, rebuild_project_spend, rebuild_taxonomy
 from spendloom.plans.warehouse import Warehouse
 from spendloom.queries.snapshot import DEFAULTS
 from spendloom.sources import schemas
 from spendloom.sources.schemas import local_rows
-from tests.builders import data_files, export_of, item, noon, october, pairs, values
+from tests.builders import data_files, export_of, item, money, noon, october, pairs, values
 
 ITEMS = [
     item(-20, 1),
@@ -149,3 +149,42 @@ def test_the_reporting_view_uses_the_configured_formula(spark, tmp_path):
     spark.sql(f"CREATE DATABASE finance LOCATION '{tmp_path / 'finance'}'")
     for database in (None, "finance"):
         assert values(spark.table(warehouse.publish_reporting_view(database)), "total_net_cost") == [6]
+
+
+@pytest.mark.parametrize(("ansi", "cost_type"), [("true", "double"), ("false", "double"), ("true", "decimal(38,9)")])
+def test_amounts_are_stored_as_delivered(spark, tmp_path, ansi, cost_type):
+    session = spark.newSession()
+    session.conf.set("spark.sql.ansi.enabled", ansi)
+    amounts = {"cost": F.lit(4e-7).cast(cost_type), "usage": F.col("usage").withField("amount", F.lit(1e18))}
+    export = export_of(session, *[item(usage={"unit": "byte-seconds"})] * 5).withColumns(amounts)
+    warehouse = Warehouse(session, str(tmp_path), DEFAULTS)
+    refresh.load_increment(warehouse, export, SUMMARY_ONLY)
+    assert values(warehouse.usage_detail.read(), "cost", "usage.amount") == values(export, "cost", "usage.amount")
+    assert values(warehouse.daily_summary.read(), "total_cost", "total_usage_amount") == [(money("2e-6"), 5 * 10**18)]
+
+
+def test_decimals_may_widen_between_loads_but_not_turn_into_doubles(spark, warehouse):
+    def load(day, cost):
+        refresh.load_increment(warehouse, export_of(spark, item(1, arrives=day)).withColumn("cost", F.expr(cost)), ())
+
+    load(1, "CAST(1.5 AS decimal(18,6))")
+    load(2, "CAST(1e-9 AS decimal(38,9))")
+    with pytest.raises(SchemaError, match="no common type"):
+        load(3, "1.5D")
+    assert values(warehouse.usage_detail.read(), "cost") == [money("1e-9"), money(1.5)]
+
+
+def test_a_withdrawal_ends_like_a_load_that_never_saw_those_rows(spark, warehouse, tmp_path):
+    extra = {"currency": F.lit("USD"), "location": F.struct(F.lit("north").alias("region"), F.lit("b").alias("zone"))}
+    export = export_of(spark, item(1), item(1, arrives=5, sku="Withdrawn"), item(2)).withColumns(extra)
+    unaffected = Warehouse(spark, str(tmp_path / "unaffected"), DEFAULTS)
+    refresh.load_increment(unaffected, export, (), through=october(4))
+    refresh.load_increment(warehouse, export, ())
+    rebuild_taxonomy(warehouse, export)
+
+    refresh.withdraw(warehouse, october(5), ())
+
+    left, expected = (each.usage_detail.read_all_columns().orderBy("ingest_date") for each in (warehouse, unaffected))
+    assert left.collect() == expected.collect() and values(left, "currency", "location.zone") == [("USD", "b")] * 2
+    assert values(warehouse.product_taxonomy.read(), "id") == ["Core"]
+    assert run_log.current_position(warehouse) == run_log.position(warehouse.batch_log.read(), DEFAULTS.start_date)

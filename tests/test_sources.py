@@ -5,13 +5,16 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from spendloom.errors import SchemaError
 from spendloom.functions.keys import EXACT_JSON
-from spendloom.operators import quality
+from spendloom.operators import line_items, quality
+from spendloom.queries.snapshot import DEFAULTS
 from spendloom.sources import exports, schemas
 from spendloom.sources.json_lines import load_json_export
+from spendloom.sources.registers import Register
 from spendloom.sources.schemas import local_rows
 from spendloom.sources.tables import Table
 from tests.builders import data_files, export_of, item, noon, october, pairs, values
@@ -25,11 +28,21 @@ def test_every_missing_or_mistyped_field_is_named(spark):
         exports.billing_export(broken)
 
 
-def test_double_amounts_become_exact(spark):
-    export = export_of(spark, item(cost=0.1, credits=[("PROMOTION", -0.3)]))
+def test_double_amounts_add_up_exactly(spark):
+    export = export_of(spark, *[item(cost=0.1, credits=[("PROMOTION", -0.3)])] * 3)
     credits = F.col("credits").cast("array<struct<type: string, amount: double>>")
-    read = exports.billing_export(export.withColumns({"cost": F.col("cost").cast("double"), "credits": credits}))
-    assert values(read, "cost", "credits.amount") == [(Decimal("0.1"), [Decimal("-0.3")])]
+    doubles = export.withColumns({"cost": F.col("cost").cast("double"), "credits": credits})
+    for read in (exports.billing_export(doubles), exports.union_billing_exports(doubles.limit(1), export.limit(2))):
+        costs = line_items.cost_rows(line_items.reportable(read, DEFAULTS))
+        assert costs.agg(F.sum("total_cost"), F.sum("total_promotion")).first() == (Decimal("0.3"), Decimal("-0.9"))
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_an_amount_that_fits_no_decimal_fails_instead_of_becoming_null(spark, ansi):
+    session = spark.newSession()
+    session.conf.set("spark.sql.ansi.enabled", ansi)
+    with pytest.raises(SparkRuntimeException, match="does not fit"):
+        exports.with_decimal_amounts(export_of(session, item()).withColumn("cost", F.lit(1e40))).collect()
 
 
 def test_exports_combine_by_column_name(spark):
@@ -55,7 +68,7 @@ def test_json_lines_survive_the_round_trip_and_broken_ones_are_kept(spark, tmp_p
     line = F.to_json(F.struct(*export.drop("ingest_date").columns), EXACT_JSON)
     export.select("ingest_date", line).write.partitionBy("ingest_date").text(str(tmp_path / "export"))
     # Deliberately corrupted lines, made up for this test.
-    broken = ['{"cost": "a lot"}', '{"cost": 1']
+    broken = ['{"cost": "a lot"}', '{"cost": 1', '{"cost": 1} junk', '{"cost": 1}{"cost": 2}']
     (tmp_path / "export" / "ingest_date=2025-10-02").mkdir()
     (tmp_path / "export" / "ingest_date=2025-10-02" / "part.json").write_text("\n".join(broken))
 
@@ -67,7 +80,7 @@ def test_json_lines_survive_the_round_trip_and_broken_ones_are_kept(spark, tmp_p
     kept = [json.loads(text) for path in (tmp_path / "quarantine").glob("*.json") for text in path.open()]
     assert sorted(entry["broken_line"] for entry in kept) == broken
     report = quality.delivery_report(delivery.items, delivery.broken_lines)
-    assert values(report, "ingest_date", "line_items", "bad_lines") == [(october(1), 2, 0), (october(2), 0, 2)]
+    assert values(report, "ingest_date", "line_items", "bad_lines") == [(october(1), 2, 0), (october(2), 0, 4)]
 
 
 @pytest.fixture
@@ -127,3 +140,11 @@ def test_an_update_that_dies_while_swapping_loses_nothing(spark, table, monkeypa
 
     table.update(add_three, day=[october(1)])
     assert values(table.read(), "amount") == [1, 2, 3]
+
+
+def test_a_register_holds_its_latest_document(spark, tmp_path):
+    register = Register(spark, str(tmp_path / "new folder" / "state.json"))
+    assert register.get() is None
+    register.set({"first": 1})
+    register.set({"day": october(1), "name": "é"})
+    assert register.get() == {"day": "2025-10-01", "name": "é"}
