@@ -13,6 +13,12 @@ SUPPRESSED = "suppressed"
 ERROR = "error"
 SKIPPED = "skipped"
 
+# What identifies a message, and what its receipts can say about it.
+MESSAGE_KEY = ["anomaly_id", "alert_log_timestamp"]
+DELIVERED = "delivered"
+UNDELIVERED = "failed"
+UNCONFIRMED = "unconfirmed"
+
 SUPPRESSED_ADVICE = "N/A (Suppressed)"
 
 # The log's amounts, and the alert field that each records to four decimals.
@@ -51,6 +57,11 @@ def latest_status(log: DataFrame) -> DataFrame:
     )
 
 
+def logged_advice() -> Column:
+    """What the log holds as the advice of an outcome."""
+    return F.when(F.col("status") == SENT, F.col("advice")).otherwise(SUPPRESSED_ADVICE).alias("ai_recommendation")
+
+
 def log_rows(outcomes: DataFrame, logged_at: datetime, *carried: str) -> DataFrame:
     """One log row per sent or suppressed alert, followed by any ``carried`` columns of its outcome."""
     sent = F.col("status") == SENT
@@ -66,18 +77,33 @@ def log_rows(outcomes: DataFrame, logged_at: datetime, *carried: str) -> DataFra
         *[F.bround(field, 4).try_cast(LOGGED_AMOUNT).alias(name) for name, field in LOGGED_AMOUNTS.items()],
         "anomaly_id",
         "most_likely_service",
-        F.when(sent, F.col("advice")).otherwise(SUPPRESSED_ADVICE).alias("ai_recommendation"),
+        logged_advice(),
         *carried,
     )
 
 
-def failure_rows(log: DataFrame, undelivered: DataFrame, logged_at: datetime) -> DataFrame:
-    """Log rows that reopen the sent alerts whose ``anomaly_id`` is in ``undelivered``."""
-    return (
-        log.where(F.col("slack_alert_success"))
-        .join(undelivered.select("anomaly_id"), "anomaly_id", "left_semi")
-        .groupBy("project_id", "usage_start_date")
-        .agg(F.max(F.struct(*log.columns)).alias("last_send"))
-        .select("last_send.*")
-        .withColumns({"alert_log_timestamp": F.lit(logged_at), "slack_alert_success": F.lit(False)})
+def with_delivery(messages: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Add each message's ``delivery``. One confirming receipt outweighs any number of failures, in any order."""
+    verdicts = receipts.groupBy(MESSAGE_KEY).agg(F.max("delivered").alias("delivered"))
+    delivery = F.when(F.col("delivered"), DELIVERED).when(~F.col("delivered"), UNDELIVERED).otherwise(UNCONFIRMED)
+    return messages.join(verdicts, MESSAGE_KEY, "left").select(*messages.columns, delivery.alias("delivery"))
+
+
+def failure_rows(log: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Log rows that reopen the project-days whose latest message, by its ``receipts``, did not arrive.
+
+    A failure is dated just after its message, so any retry is newer. Once either is logged the message is no
+    longer the latest, and its receipts have no further effect.
+    """
+    keys, logged_at = ["project_id", "usage_start_date"], F.col("alert_log_timestamp")
+    is_message = F.col("slack_alert_success") & ~F.col("alert_suppressed")
+    message = F.struct(logged_at, "anomaly_id", "most_likely_service", F.struct(*log.columns).alias("row"))
+    latest_messages = (
+        log.groupBy(keys)
+        .agg(F.max(F.when(is_message, message)).alias("message"), F.max(logged_at).alias("last_logged"))
+        .where(F.col("message.alert_log_timestamp") == F.col("last_logged"))
+        .select("message.row.*")
     )
+    failed = with_delivery(latest_messages, receipts).where(F.col("delivery") == UNDELIVERED).drop("delivery")
+    just_after = F.timestamp_micros(F.unix_micros(logged_at) + 1)
+    return failed.withColumns({"alert_log_timestamp": just_after, "slack_alert_success": F.lit(False)})

@@ -1,8 +1,8 @@
 """Tracing anomalies to the services and SKUs behind them, for all anomalies at once.
 
-A *target* is a distinct project and anomaly date. Costs are reduced to one row per day before they
-meet the targets, and each target names the exact days it needs, so all joins are equi-joins in which
-a cost row matches at most nine targets.
+A *target* is a distinct project and anomaly date. Each names the nine days it needs, and only those are
+read. Costs are reduced to one row per day before they are shuffled to the targets, so all joins are
+equi-joins in which a cost row matches at most nine targets.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.money import or_zero, plain_dollars, total
+from spendloom.operators.pruning import MAX_BROADCAST_KEYS, Costs, costs_of_project_days
 from spendloom.operators.ranking import top_k
 from spendloom.operators.summary import cost_after_commitments
 from spendloom.session import never_broadcast
@@ -32,7 +33,6 @@ COST_COLUMNS = {
 }
 RECENT_COST_COLUMNS = {days: name for days, name in COST_COLUMNS.items() if days <= 3}
 TARGET_COST = COST_COLUMNS[0]
-LOOKBACK_DAYS = max(COST_COLUMNS)
 
 
 def targets_of(alerts: DataFrame) -> DataFrame:
@@ -45,22 +45,31 @@ def _compared_days(targets: DataFrame, offsets: Sequence[int]) -> DataFrame:
     return days.withColumn("usage_start_date", F.date_sub("anomaly_date", F.col("days_ago")))
 
 
+def _project() -> Column:
+    return F.coalesce("project_id", F.lit(NO_PROJECT)).alias("project_id")
+
+
 def daily_costs(costs: DataFrame, *finer_keys: str) -> DataFrame:
     """The cost that attribution works with, per project, day and service, and per ``finer_keys``."""
-    return costs.groupBy(
-        F.coalesce("project_id", F.lit(NO_PROJECT)).alias("project_id"),
-        "usage_start_date",
-        F.coalesce(SERVICE, F.lit(NO_SERVICE)).alias(SERVICE),
-        *finer_keys,
-    ).agg(total(cost_after_commitments()).alias("cost"))
-
-
-def sku_costs_near(costs: DataFrame, targets: DataFrame) -> DataFrame:
-    """`daily_costs` per SKU, for just the project-days that ``targets`` are compared with."""
-    keys = ["project_id", "usage_start_date"]
-    needed = _compared_days(targets, list(COST_COLUMNS)).select(keys).distinct()
-    # Spark would move a semi-join below the aggregation, and shuffle a busy project's raw rows to one task.
-    return daily_costs(costs, SKU).join(never_broadcast(needed), keys)
+    service = F.coalesce(SERVICE, F.lit(NO_SERVICE)).alias(SERVICE)
+    return costs.groupBy(_project(), "usage_start_date", service, *finer_keys).agg(
+        total(cost_after_commitments()).alias("cost")
+    )
+
+
+def costs_near(costs: Costs, targets: DataFrame, max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """The cost rows that ``targets`` are compared with. ``targets`` is read twice; pass a materialized frame."""
+    return costs_of_project_days(costs, _compared_days(targets, list(COST_COLUMNS)), _project(), max_broadcast_keys)
+
+
+def sku_costs_near(costs: Costs, targets: DataFrame) -> DataFrame:
+    """`daily_costs` per SKU, of the `costs_near` ``targets``."""
+    return daily_costs(costs_near(costs, targets), SKU)
+
+
+def offsets_near(costs: Costs, targets: DataFrame) -> DataFrame:
+    """The `service_offsets` of ``targets``, from just the `costs_near` them."""
+    return service_offsets(daily_costs(costs_near(costs, targets)), targets)
 
 
 def _costs_by_offset(daily: DataFrame, targets: DataFrame, item: str, columns: Mapping[int, str]) -> DataFrame:

@@ -17,7 +17,7 @@ from spendloom.sources.schemas import LOGGED_AMOUNT
 SUBJECT = ["project_id", "most_likely_service"]
 INCIDENT_SCHEMA = f"""
     project_id string, most_likely_service string, first_day date, last_day date,
-    anomaly_days bigint, log_rows bigint, sent_rows bigint, peak_cost {LOGGED_AMOUNT}
+    days array<date>, log_rows bigint, sent_rows bigint, peak_cost {LOGGED_AMOUNT}, last_load string
 """
 
 # Within one day, entries take effect in this order.
@@ -103,19 +103,45 @@ def replayed_incidents(anomalies: DataFrame, gap_days: int) -> DataFrame:
     )
 
 
-def logged_incidents(log: DataFrame, gap_days: int) -> DataFrame:
-    """The incidents in an alert log, static or streaming, judged by dates alone and not by stored ids."""
-    day = "usage_start_date"
+def logged_days(log: DataFrame, load_id: str) -> DataFrame:
+    """The rows of an alert log as incidents of one day each, whatever ids they were stored with."""
+    day = F.col("usage_start_date")
     return (
-        log.where(F.col("most_likely_service").isNotNull())
-        .groupBy(*SUBJECT, _incident_window(day, gap_days))
+        log.where(F.col("most_likely_service").isNotNull() & day.isNotNull())
+        .groupBy(*SUBJECT, day.alias("first_day"))
         .agg(
-            F.min(day).alias("first_day"),
-            F.max(day).alias("last_day"),
-            F.size(F.collect_set(day)).cast("long").alias("anomaly_days"),
             F.count("*").alias("log_rows"),
             F.count_if("slack_alert_success").alias("sent_rows"),
             F.max("actual_cost").alias("peak_cost"),
         )
-        .drop("session_window")
+        .withColumns({"last_day": F.col("first_day"), "days": F.array("first_day"), "last_load": F.lit(load_id)})
     )
+
+
+def merge_incidents(parts: DataFrame, gap_days: int, load_id: str) -> DataFrame:
+    """Join the incidents that overlap or lie at most ``gap_days`` apart.
+
+    An incident with a part from ``load_id`` gets that as its ``last_load``, by which a replay knows it.
+    """
+    timeline = Window.partitionBy(SUBJECT).orderBy("first_day")
+    reached = F.max("last_day").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        parts.withColumn("opens", F.datediff("first_day", reached) > gap_days)
+        .withColumn("number", F.count_if("opens").over(timeline))
+        .groupBy(*SUBJECT, "number")
+        .agg(
+            F.min("first_day").alias("first_day"),
+            F.max("last_day").alias("last_day"),
+            F.array_distinct(F.flatten(F.collect_list("days"))).alias("days"),
+            *[F.sum(name).alias(name) for name in ("log_rows", "sent_rows")],
+            F.max("peak_cost").alias("peak_cost"),
+            F.max_by("last_load", F.col("last_load") == load_id).alias("last_load"),
+        )
+        .drop("number")
+    )
+
+
+def published(stored: DataFrame) -> DataFrame:
+    """Incidents without their working columns."""
+    anomaly_days = F.size("days").cast("long").alias("anomaly_days")
+    return stored.select(*SUBJECT, "first_day", "last_day", anomaly_days, "log_rows", "sent_rows", "peak_cost")

@@ -1,28 +1,31 @@
 """The alert runs: decide, explain, and write the outbox and the log.
 
 Nothing leaves the cluster: a message in the outbox counts as sent, and a delivery process takes it
-from there. All rows of a run are stored under one load id, its outcomes last. A run that stops before
-then leaves its id to the next one, which disregards and replaces the leftovers, so a restart neither
-sends an alert twice nor suppresses it because of its own first attempt.
+from there. All rows of a run are stored under one load id, which is then marked as finished. A run
+that stops before then leaves its id to the next one, which disregards and replaces the leftovers, so a
+restart neither sends an alert twice nor suppresses it because of its own first attempt.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendloom.functions.dates import days_between
 from spendloom.functions.money import MONEY
-from spendloom.operators import advice, alert_calls, alert_log, anomalies, incidents, messages
+from spendloom.operators import advice, alert_calls, alert_log, anomalies, incidents, messages, pruning
 from spendloom.operators.advice import TextGenerator
 from spendloom.operators.triage import triage
+from spendloom.plans.alert_progress import AlertProgress
 from spendloom.plans.warehouse import ADOPTED, Warehouse
 from spendloom.session import materialize, run_concurrently
 from spendloom.sources import schemas
 from spendloom.sources.tables import LOAD_ID
 
-_RUN_PREFIX = "run-"
 _UNDELIVERED = "undelivered"
 _VERDICT = ("most_likely_service", "anomaly_id", "status")
 
@@ -39,14 +42,10 @@ def adopt_alert_log(warehouse: Warehouse, log: DataFrame) -> None:
     warehouse.alert_log.put_load(schemas.require(log, schemas.ALERT_LOG, "alert log"), ADOPTED)
 
 
-def finished_loads(warehouse: Warehouse) -> list[str]:
-    """The ids of the alert runs and stream batches that ran to their end."""
-    return sorted(load_id for (load_id,) in warehouse.alert_outcomes.partitions())
-
-
-def logged_alerts(warehouse: Warehouse) -> DataFrame:
+def logged_alerts(warehouse: Warehouse, **scope: Collection) -> DataFrame:
     """The alert log without the leftovers of runs that stopped, whose messages were never released."""
-    return warehouse.alert_log.read().where(F.col(LOAD_ID).isin(ADOPTED, _UNDELIVERED, *finished_loads(warehouse)))
+    counts = F.col(LOAD_ID).isin(ADOPTED, _UNDELIVERED) | AlertProgress.of(warehouse).is_finished()
+    return warehouse.alert_log.read(**scope).where(counts)
 
 
 @dataclass(frozen=True)
@@ -55,78 +54,97 @@ class AlertHandler:
 
     Attributes:
         costs: The cost rows that anomalies are attributed from; by default the stored summary.
-        generator: Writes the advice; by default it is put together offline.
+        generator: Writes the advice; by default the one that the settings name, if any.
         earlier_log: An alert log kept elsewhere, which counts as history but is not written to.
     """
 
     warehouse: Warehouse
-    costs: DataFrame | None = None
+    costs: pruning.Costs | None = None
     generator: TextGenerator | None = None
     earlier_log: DataFrame | None = None
 
     def run_daily(self, scores: DataFrame, overrides: DataFrame, owners: DataFrame) -> DataFrame:
         """Alert on the anomalies in baseline or model ``scores`` that pass their thresholds and are not yet logged."""
-        settings, log = self.warehouse.settings, self._log()
+        settings, progress = self.warehouse.settings, AlertProgress.of(self.warehouse)
+        log = self._log_near(days_between(*settings.alert_days))
         eligible = anomalies.eligible_anomalies(anomalies.anomaly_metrics(scores), overrides, owners, log, settings)
         pending = materialize(anomalies.unalerted(eligible))
         if pending.isEmpty():
             return self.warehouse.alert_outcomes.read(load_id=[])
-        return self._store(self._next_run_id(), self._decide(pending, "owner", incidents.history(log, settings.alerts)))
+        decided = self._decide(pending, "owner", incidents.history(log, settings.alerts))
+        return self._store(progress, progress.next_run_id, decided)
 
     def handle_calls(self, calls: DataFrame) -> DataFrame:
         """Handle the requests in ``calls`` that have no outcome yet."""
-        return self._answer(self._next_run_id(), calls, incidents.history(self._log(), self.warehouse.settings.alerts))
+        progress = AlertProgress.of(self.warehouse)
+        return self._answer(progress, progress.next_run_id, calls)
 
     def handle_stream_batch(self, calls: DataFrame, stream: str, load_id: str) -> DataFrame:
         """Like `handle_calls`, as if the earlier loads of ``stream`` had been part of the same run."""
-        if load_id in finished_loads(self.warehouse):
+        progress = AlertProgress.of(self.warehouse)
+        if progress.has_finished(load_id):
             return self.warehouse.alert_outcomes.read(load_id=[load_id])
-        log, same_stream = self._log(), F.col(LOAD_ID).startswith(f"{stream}-")
-        past = incidents.history(log.where(~same_stream), self.warehouse.settings.alerts, log.where(same_stream))
-        return self._answer(load_id, calls, past)
+        return self._answer(progress, load_id, calls, stream)
 
-    def _next_run_id(self) -> str:
-        runs = [load for load in finished_loads(self.warehouse) if load.startswith(_RUN_PREFIX)]
-        last_number = max((int(run.removeprefix(_RUN_PREFIX)) for run in runs), default=0)
-        return f"{_RUN_PREFIX}{last_number + 1:06d}"
-
-    def _log(self) -> DataFrame:
-        log = logged_alerts(self.warehouse)
+    def _log_near(self, anomaly_dates: Iterable[date]) -> DataFrame:
+        """The log of these days, and of those before them from which an incident can carry over."""
+        gap = self.warehouse.settings.alerts.incident_gap_days
+        days = {date.fromordinal(max(day.toordinal() - back, 1)) for day in anomaly_dates for back in range(gap + 1)}
+        log = logged_alerts(self.warehouse, usage_start_date=days)
         if self.earlier_log is None:
             return log
-        return log.unionByName(self.earlier_log.withColumn(LOAD_ID, F.lit(ADOPTED)))
-
-    def _answer(self, load_id: str, calls: DataFrame, past: DataFrame) -> DataFrame:
-        answered = self.warehouse.alert_outcomes.read().select("call_id")
-        decoded = materialize(alert_calls.decode(calls.join(answered, "call_id", "left_anti")))
+        return log.unionByName(pruning.on_days(self.earlier_log, days).withColumn(LOAD_ID, F.lit(ADOPTED)))
+
+    def _unanswered(self, calls: DataFrame, progress: AlertProgress) -> DataFrame:
+        """Earlier outcomes are read only if some call's id does not lie above all of theirs."""
+        lowest = None if progress.highest_call_id is None else calls.agg(F.min("call_id")).first()[0]
+        if lowest is None or lowest > progress.highest_call_id:
+            return calls
+        answered = self.warehouse.alert_outcomes.read().where(progress.is_finished() & (F.col("call_id") >= lowest))
+        return calls.join(answered, "call_id", "left_anti")
+
+    def _answer(self, progress: AlertProgress, load_id: str, calls: DataFrame, stream: str | None = None) -> DataFrame:
+        decoded = materialize(alert_calls.decode(self._unanswered(calls, progress)))
         if decoded.isEmpty():
             return self.warehouse.alert_outcomes.read(load_id=[])
+        accepted, rules = alert_calls.accepted(decoded), self.warehouse.settings.alerts
+        log = self._log_near(pruning.days_of(accepted, "anomaly_date"))
+        if stream is None:
+            past = incidents.history(log, rules)
+        else:
+            same_stream = F.col(LOAD_ID).startswith(f"{stream}-")
+            past = incidents.history(log.where(~same_stream), rules, log.where(same_stream))
         skipped = alert_calls.skipped(decoded).withColumn("status", F.lit(alert_log.SKIPPED))
-        decided = self._decide(alert_calls.accepted(decoded), "call_id", past)
-        return self._store(load_id, decided.unionByName(skipped, allowMissingColumns=True))
+        decided = self._decide(accepted, "call_id", past)
+        return self._store(progress, load_id, decided.unionByName(skipped, allowMissingColumns=True))
+
+    def _stored_costs(self, days: list[date]) -> DataFrame:
+        return self.warehouse.daily_summary.read(usage_start_date=days)
 
     def _decide(self, alerts: DataFrame, order_by: str, past: DataFrame) -> DataFrame:
-        costs = self.warehouse.daily_summary.read() if self.costs is None else self.costs
-        decided = triage(alerts, order_by, costs, past, self.warehouse.settings.alerts)
+        rules = self.warehouse.settings.alerts
+        decided = triage(alerts, order_by, self._stored_costs if self.costs is None else self.costs, past, rules)
+        generator = self.generator or advice.named_generator(rules.generator)
         # Computed once: the generator may be slow, and may not say the same thing twice.
-        explained = advice.with_advice(decided, self.generator)
-        return materialize(explained.select(*alerts.columns, *_VERDICT, "error", "advice"))
+        explained = advice.with_advice(decided, generator, rules.fallback_advice)
+        return materialize(explained.select(*alerts.columns, *_VERDICT, "error", "advice", "advice_source"))
 
-    def _store(self, load_id: str, decided: DataFrame) -> DataFrame:
+    def _store(self, progress: AlertProgress, load_id: str, decided: DataFrame) -> DataFrame:
         warehouse = self.warehouse
         as_of, table = warehouse.settings.as_of, warehouse.alert_outcomes
         outbox = messages.render(alert_log.log_rows(decided, as_of, "project_name"))
+        outcomes = decided.withColumns(
+            {"actual_cost": F.col("total_net_cost").try_cast(MONEY), "expected_spend": F.col("forecast_upper_bound")}
+        )
+        # From here on, only the marks say what has finished.
+        progress.store(warehouse)
         run_concurrently(
             warehouse.spark,
             lambda: warehouse.alert_outbox.put_load(outbox, load_id),
             lambda: warehouse.alert_log.put_load(alert_log.log_rows(decided, as_of), load_id),
         )
-        outcomes = decided.withColumns(
-            {"actual_cost": F.col("total_net_cost").try_cast(MONEY), "expected_spend": F.col("forecast_upper_bound")}
-        )
-        # In an existing table, a load's folder is moved into place whole, so it can mark the run as finished.
-        table.create()
-        table.put_load(schemas.padded(outcomes, table.schema), load_id)
+        written = table.put_load(schemas.padded(outcomes, table.schema), load_id, F.max("call_id").alias("highest"))
+        progress.after(load_id, written.metrics["highest"]).store(warehouse)
         return table.read(load_id=[load_id])
 
 
@@ -141,12 +159,22 @@ def anomaly_outcomes(outcomes: DataFrame) -> DataFrame:
     return outcomes.select("project_id", "anomaly_date", "owner", *_VERDICT, "actual_cost", "expected_spend")
 
 
+def advice_outcomes(outcomes: DataFrame) -> DataFrame:
+    """The advice that was logged for each sent or suppressed call, and where it came from."""
+    logged = outcomes.where(F.col("status").isin(alert_log.SENT, alert_log.SUPPRESSED))
+    return logged.select("call_id", "anomaly_id", "status", "advice_source", alert_log.logged_advice())
+
+
 def ready_messages(warehouse: Warehouse) -> DataFrame:
     """The outbox as a delivery process should read it: the messages of finished runs only."""
-    return warehouse.alert_outbox.read(load_id=finished_loads(warehouse))
+    return warehouse.alert_outbox.read().where(AlertProgress.of(warehouse).is_finished())
+
 
+def record_failed_deliveries(warehouse: Warehouse, receipts: DataFrame) -> None:
+    """Log the messages that ``receipts`` report as not delivered, so that the next run sends each of them again.
 
-def record_failed_deliveries(warehouse: Warehouse, undelivered: DataFrame) -> None:
-    """Log that the messages with these ``anomaly_id`` values did not arrive, so that the next run sends them again."""
-    failures = alert_log.failure_rows(logged_alerts(warehouse).drop(LOAD_ID), undelivered, warehouse.settings.as_of)
+    A receipt names its message by ``anomaly_id`` and ``alert_log_timestamp``. A replayed one changes nothing.
+    """
+    schemas.require(receipts, schemas.DELIVERY_RECEIPTS, "delivery receipts")
+    failures = alert_log.failure_rows(logged_alerts(warehouse).drop(LOAD_ID), receipts)
     warehouse.alert_log.append(failures.withColumn(LOAD_ID, F.lit(_UNDELIVERED)))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +13,11 @@ from spendloom.operators import (
     attribution,
     forecasting,
     incidents,
-    line_items,
     messages,
     triage,
 )
 from spendloom.plans import alerting, training
-from spendloom.plans.warehouse import Warehouse
+from spendloom.plans.warehouse import ADOPTED, Warehouse
 from spendloom.queries.anomalies import unalerted_anomalies
 from spendloom.queries.snapshot import DEFAULTS, Snapshot
 from spendloom.session import materialize, scratch_folder
@@ -32,22 +29,21 @@ def _decoded_calls(data: Snapshot) -> DataFrame:
 
 
 def _targets(data: Snapshot) -> DataFrame:
-    return attribution.targets_of(alert_calls.accepted(_decoded_calls(data)))
+    return materialize(attribution.targets_of(alert_calls.accepted(_decoded_calls(data))))
 
 
 def _service_offsets(data: Snapshot) -> DataFrame:
-    return attribution.service_offsets(attribution.daily_costs(data.costs()), _targets(data))
+    return attribution.offsets_near(data.costs_on, _targets(data))
 
 
 def _calls_to_send(data: Snapshot) -> DataFrame:
     calls, rules = materialize(alert_calls.accepted(_decoded_calls(data))), data.settings.alerts
-    decided = triage.triage(calls, "call_id", data.costs(), incidents.history(data.table("alert_log"), rules), rules)
+    decided = triage.triage(calls, "call_id", data.costs_on, incidents.history(data.table("alert_log"), rules), rules)
     return decided.where(F.col("status") == alert_log.SENT)
 
 
 def _alert_on(data: Snapshot, warehouse: Warehouse, scores: DataFrame) -> DataFrame:
-    first_compared_day = data.settings.alert_days[0] - timedelta(days=attribution.LOOKBACK_DAYS)
-    handler = alerting.AlertHandler(warehouse, data.costs(first_compared_day), earlier_log=data.table("alert_log"))
+    handler = alerting.AlertHandler(warehouse, data.costs_on, earlier_log=data.table("alert_log"))
     outcomes = handler.run_daily(scores, data.table("threshold_settings"), data.table("project_owners"))
     return alerting.anomaly_outcomes(outcomes)
 
@@ -92,7 +88,7 @@ def top_skus(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) ->
     """For each reported anomaly, the likely service's five dearest SKUs and their last four days."""
     data = Snapshot(spark, folder, settings)
     targets = materialize(_targets(data))
-    sku_costs = materialize(attribution.sku_costs_near(data.costs(), targets))
+    sku_costs = materialize(attribution.sku_costs_near(data.costs_on, targets))
     services = attribution.most_likely_service(attribution.service_offsets(sku_costs, targets))
     return attribution.top_skus(sku_costs, services)
 
@@ -101,7 +97,7 @@ def assign_anomaly_id(spark: SparkSession, folder: str, settings: Settings = DEF
     """For each reported anomaly on its own: its incident id, its likely service and its service history."""
     data = Snapshot(spark, folder, settings)
     past = incidents.history(data.table("alert_log"), settings.alerts)
-    return triage.identify(_targets(data), data.costs(), past, settings.alerts)
+    return triage.identify(_targets(data), data.costs_on, past, settings.alerts)
 
 
 def explanation_prompts(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -114,14 +110,15 @@ def anomaly_advice(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS, generator: advice.TextGenerator | None = None
 ) -> DataFrame:
     """For each request that would be sent, a short explanation with remedies, from ``generator`` or offline."""
-    explained = advice.with_advice(_calls_to_send(Snapshot(spark, folder, settings)), generator)
+    to_send, rules = _calls_to_send(Snapshot(spark, folder, settings)), settings.alerts
+    explained = advice.with_advice(to_send, generator or advice.named_generator(rules.generator), rules.fallback_advice)
     return explained.select("call_id", "project_id", "anomaly_date", "most_likely_service", "anomaly_id", "advice")
 
 
 def handle_alert_calls(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Handle the waiting requests, writing outbox and log; report each as sent, suppressed or an error."""
     data = Snapshot(spark, folder, settings)
-    handler = alerting.AlertHandler(data.new_warehouse(), data.costs(), earlier_log=data.table("alert_log"))
+    handler = alerting.AlertHandler(data.new_warehouse(), data.costs_on, earlier_log=data.table("alert_log"))
     return alerting.call_outcomes(handler.handle_calls(data.table("alert_calls")))
 
 
@@ -130,15 +127,15 @@ def alert_log_append(spark: SparkSession, folder: str, settings: Settings = DEFA
     data = Snapshot(spark, folder, settings)
     warehouse = data.new_warehouse()
     alerting.adopt_alert_log(warehouse, data.table("alert_log"))
-    alerting.AlertHandler(warehouse, data.costs()).handle_calls(data.table("alert_calls"))
-    return warehouse.alert_log.read().where(F.col(LOAD_ID).isin(alerting.finished_loads(warehouse))).drop(LOAD_ID)
+    alerting.AlertHandler(warehouse, data.costs_on).handle_calls(data.table("alert_calls"))
+    return warehouse.alert_log.read().where(F.col(LOAD_ID) != ADOPTED).drop(LOAD_ID)
 
 
 def alert_messages(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every unsuppressed alert in the log as a chat message, written to the outbox for redelivery."""
     data = Snapshot(spark, folder, settings)
     outbox = data.new_warehouse().alert_outbox
-    named = messages.with_project_names(data.table("alert_log"), line_items.flatten(data.items()))
+    named = messages.with_project_names(data.table("alert_log"), data.costs_on)
     outbox.put_load(messages.render(named), "redelivery")
     return outbox.read().drop(LOAD_ID)
 
@@ -155,3 +152,25 @@ def model_alert_run(spark: SparkSession, folder: str, settings: Settings = DEFAU
     warehouse, spend = data.new_warehouse(), materialize(data.project_spend())
     models, _ = training.timed_fit(warehouse, spend)
     return _alert_on(data, warehouse, forecasting.model_scores(models, spend, settings.model.anomaly_level))
+
+
+def retry_failed_deliveries(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Log the messages that did not arrive and run alerting again; report each message's delivery and retry."""
+    data = Snapshot(spark, folder, settings)
+    warehouse, log, receipts = data.new_warehouse(), data.table("alert_log"), data.table("delivery_receipts")
+    sent = alert_log.latest_status(log).where(F.col("slack_alert_success") & ~F.col("alert_suppressed"))
+    alerting.adopt_alert_log(warehouse, log)
+    alerting.record_failed_deliveries(warehouse, receipts.join(sent, alert_log.MESSAGE_KEY, "left_semi"))
+
+    handler, keys = alerting.AlertHandler(warehouse, data.costs_on), ["project_id", "usage_start_date"]
+    outcomes = handler.run_daily(data.baseline_scores(), data.table("threshold_settings"), data.table("project_owners"))
+    status = F.col("status")
+    retries = (
+        outcomes.where(status.isin(alert_log.SENT, alert_log.SUPPRESSED))
+        .groupBy("project_id", F.col("anomaly_date").alias("usage_start_date"))
+        .agg(
+            F.max_by(status, status == alert_log.SENT).alias("retry_status"),
+            F.max("anomaly_id").alias("retry_anomaly_id"),
+        )
+    )
+    return alert_log.with_delivery(sent, receipts).select(*keys, "anomaly_id", "delivery").join(retries, keys, "left")

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendloom.operators import incidents
+from spendloom.operators.pruning import days_of
 from spendloom.plans.alerting import AlertHandler
 from spendloom.plans.warehouse import Warehouse
 from spendloom.streaming import runner
@@ -30,17 +33,40 @@ def stream_alert_calls(
     return runner.start(calls, handler.warehouse, _CALL_STREAM, handle, continuous)
 
 
+def _merge_batch(warehouse: Warehouse, log: DataFrame, load_id: str) -> None:
+    """Rewrite just the months in which an incident ends that the batch touches or begins."""
+    table, gap = warehouse.alert_incidents, warehouse.settings.alerts.incident_gap_days
+    table.finish_update()
+    arrivals, days = incidents.logged_days(log, load_id), days_of(log, "usage_start_date")
+    if not days:
+        return
+    first_month = date.fromordinal(max(days[0].toordinal() - gap, 1)).replace(day=1)
+    in_reach = table.read(last_month=[month for (month,) in table.partitions() if month >= str(first_month)])
+    is_touched = [
+        *[in_reach[key].eqNullSafe(log[key]) for key in incidents.SUBJECT],
+        log["usage_start_date"].between(F.date_sub("first_day", gap), F.date_add("last_day", gap)),
+    ]
+    touched = in_reach.join(log, is_touched, "left_semi")
+    months, is_replay = touched.agg(F.collect_set("last_month"), F.bool_or(F.col("last_load") == load_id)).first()
+
+    def merge(stored: DataFrame) -> DataFrame:
+        merged = incidents.merge_incidents(stored.drop("last_month").unionByName(arrivals), gap, load_id)
+        return merged.withColumn("last_month", F.trunc("last_day", "month"))
+
+    if not is_replay:
+        table.update(merge, last_month={*months, *(day.replace(day=1) for day in days)})
+
+
 def stream_incidents(
     warehouse: Warehouse, log: DataFrame, continuous: runner.Continuous | None = None
 ) -> StreamingQuery:
     """Keep ``alert_incidents`` equal to the sessions of all log rows seen so far.
 
-    Spark's session windows merge two incidents when a late row bridges them. Since any incident can still
-    change, each batch rewrites the table from the state, which holds one small row per incident.
+    The table is the only state. No row is too late, and a late one may join two incidents.
     """
+    return runner.start(log, warehouse, "incidents", _merge_batch, continuous)
 
-    def store(warehouse: Warehouse, all_incidents: DataFrame, _: str) -> None:
-        warehouse.alert_incidents.overwrite(all_incidents)
 
-    sessions = incidents.logged_incidents(log, warehouse.settings.alerts.incident_gap_days)
-    return runner.start(sessions, warehouse, "incidents", store, continuous, "complete")
+def stored_incidents(warehouse: Warehouse) -> DataFrame:
+    """The incidents that `stream_incidents` has found."""
+    return incidents.published(warehouse.alert_incidents.read())

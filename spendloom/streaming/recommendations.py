@@ -3,41 +3,32 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendloom.operators import recommendations
+from spendloom.operators.pruning import days_of
 from spendloom.plans.warehouse import Warehouse
 from spendloom.streaming import runner
 
-# Names are hashed into this many partitions, so a small batch rewrites only some of the table. It does not
-# limit parallelism, as a large partition is written by many tasks. A stored table depends on the number.
-STATE_BUCKETS = 32
-
-
-def _with_bucket(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("bucket", F.pmod(F.xxhash64("name"), STATE_BUCKETS).cast("int"))
-
 
 def _upsert(warehouse: Warehouse, batch: DataFrame, _: str) -> None:
     """Merging keeps minima and maxima only, so it can be repeated and snapshots may come in any order."""
-    arrivals = recommendations.sightings(batch)
-    buckets = _with_bucket(arrivals).agg(F.collect_set("bucket")).first()[0]
-
-    def merge(stored: DataFrame) -> DataFrame:
-        return _with_bucket(recommendations.merge_states(stored.drop("bucket").unionByName(arrivals)))
-
-    if buckets:
-        warehouse.recommendation_state.update(merge, bucket=buckets)
+    table, arrivals = warehouse.recommendation_state, recommendations.sightings(batch)
+    known = table.read().join(arrivals, "name", "left_semi")
+    if days := days_of(known.unionByName(arrivals), "last_seen"):
+        table.update(lambda stored: recommendations.merge_states(stored.unionByName(arrivals)), last_seen=days)
 
 
 def stream_recommendation_state(
     warehouse: Warehouse, snapshots: DataFrame, continuous: runner.Continuous | None = None
 ) -> StreamingQuery:
-    """Upsert arriving snapshots into ``recommendation_state``, one row per recommendation name."""
+    """Upsert arriving snapshots into ``recommendation_state``, one row per recommendation name.
+
+    The table is partitioned by the day a name was last seen, so names that no longer arrive are not rewritten.
+    """
     return runner.start(snapshots, warehouse, "recommendations", _upsert, continuous)
 
 
 def recommendation_states(warehouse: Warehouse) -> DataFrame:
     """The stored states, each marked by whether it is still in the newest snapshot."""
-    return recommendations.with_current_flag(warehouse.recommendation_state.read().drop("bucket"))
+    return recommendations.with_current_flag(warehouse.recommendation_state.read())

@@ -83,6 +83,10 @@ def log_of(spark, *rows):
     return local_rows(spark, schemas.ALERT_LOG, list(rows))
 
 
+def failure_receipts(messages):
+    return messages.selectExpr("anomaly_id", "alert_log_timestamp", "false AS delivered")
+
+
 def request(day, project="p", **fields):
     return json.dumps({"project_id": project, "anomaly_date": str(october(day)), **fields})
 

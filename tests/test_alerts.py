@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from spendloom.operators import alert_calls, attribution, incidents, messages
+from spendloom.errors import SettingsError
+from spendloom.operators import advice, alert_calls, attribution, incidents, messages
 from spendloom.operators.anomalies import ALERT_FIELDS
 from spendloom.operators.baseline import baseline_scores
 from spendloom.plans import alerting
@@ -18,10 +19,27 @@ from spendloom.queries.snapshot import DEFAULTS
 from spendloom.sources import schemas
 from spendloom.sources.schemas import local_rows
 from spendloom.sources.tables import Table
-from tests.builders import calls_of, costs_of, item, log_of, log_row, money, noon, october, request, spend_of, values
+from tests.builders import (
+    calls_of,
+    costs_of,
+    failure_receipts,
+    item,
+    log_of,
+    log_row,
+    money,
+    noon,
+    october,
+    request,
+    spend_of,
+    values,
+)
 from tests.comparison import assert_same_rows, run_sql
 
 CAUSES = "project_id string, anomaly_date date, most_likely_service string"
+EVIDENCE = """
+    absolute_distance_from_threshold double,
+    leading_sku struct<sku_description: string, cost_target_date: double, usual_cost: double>
+"""
 
 
 @pytest.fixture
@@ -182,10 +200,10 @@ def test_a_restart_sends_nothing_twice_and_a_failed_delivery_is_retried(spark, w
         later = replace(handler, warehouse=warehouse.at(noon(october(day))))
         return verdicts(later.run_daily(scores, warehouse.threshold_settings.read(), owners))
 
-    def stop_before_outcomes(table, rows, load_id):
+    def stop_before_outcomes(table, *load):
         if table.path == warehouse.alert_outcomes.path:
             raise OSError("stopped")
-        return put_load(table, rows, load_id)
+        return put_load(table, *load)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Table, "put_load", stop_before_outcomes)
@@ -197,9 +215,25 @@ def test_a_restart_sends_nothing_twice_and_a_failed_delivery_is_retried(spark, w
     assert run_on(25) == []
     assert (warehouse.alert_outbox.read().count(), warehouse.alert_log.read().count()) == (1, 2)
 
-    alerting.record_failed_deliveries(warehouse.at(noon(october(25))), alerting.ready_messages(warehouse))
+    first_failure = failure_receipts(alerting.ready_messages(warehouse))
+    alerting.record_failed_deliveries(warehouse, first_failure)
+    alerting.record_failed_deliveries(warehouse, first_failure)
+    assert warehouse.alert_log.read().count() == 3
     assert run_on(26) == announced
 
+    alerting.record_failed_deliveries(warehouse, first_failure)
+    assert run_on(27) == []
+    alerting.record_failed_deliveries(warehouse, failure_receipts(alerting.ready_messages(warehouse)))
+    assert run_on(28) == announced
+
+
+def test_exactly_the_failed_messages_that_are_still_eligible_are_retried(spark, tables):
+    report = alerts.retry_failed_deliveries(spark, tables)
+    expected = run_sql(catalogue.statement("message_deliveries"), tables)
+    assert any(expected["retried"].to_pylist())
+    retried = report.withColumn("retried", F.col("retry_status").isNotNull()).select(expected.column_names)
+    assert_same_rows(retried.toArrow(), expected)
+
 
 def test_the_model_run_alerts_on_what_its_models_flag(spark, tables, tmp_path):
     history = forecasts.explain_forecast(spark, tables).toArrow()
@@ -230,6 +264,26 @@ def test_the_generator_sees_only_sent_alerts_and_may_fail(spark, warehouse, hand
         assert part in generated
     assert suppressed == "N/A (Suppressed)"
     assert "Core cost $200.00, against $180.00" in offline and offline.count("<br>") == 3
+    sources = values(warehouse.alert_outcomes.read(), "call_id", "advice_source")
+    assert sources == [(1, "generator"), (2, "none"), (3, "fallback")]
+
+
+def test_one_bad_prompt_costs_no_other_its_advice(spark):
+    def generator(prompts, _):
+        if "7" in prompts:
+            raise ValueError("refused")
+        return [f"about {prompt}" for prompt in prompts]
+
+    prompts = spark.range(20).withColumn("prompt", F.col("id").cast("string"))
+    alerts_with_evidence = schemas.padded(prompts, f"id long, prompt string, {CAUSES}, {EVIDENCE}")
+    explained = advice.with_advice(alerts_with_evidence, generator, fallback="nothing")
+    assert values(explained, "id", "advice") == [(n, "nothing" if n == 7 else f"about {n}") for n in range(20)]
+
+
+def test_a_setting_can_name_the_generator():
+    assert advice.named_generator("json:dumps") is json.dumps and advice.named_generator(None) is None
+    with pytest.raises(SettingsError, match="json:missing"):
+        advice.named_generator("json:missing")
 
 
 def test_every_sent_alert_gets_short_offline_advice(spark, damaged_tables):

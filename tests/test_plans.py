@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from spendloom.operators import attribution, messages, quality
+from spendloom.operators import alert_calls, attribution, messages, quality
 from spendloom.plans import detail
 from spendloom.queries import alerts, anomalies, catalogue, products
 from spendloom.queries.snapshot import Snapshot
+from spendloom.sources.schemas import local_rows
 from spendloom.sources.tables import Table
 from tests.builders import costs_of, data_files, export_of, item, october
 
@@ -17,6 +18,11 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def targets_on(session, *days):
+    rows = [{"project_id": "p", "anomaly_date": day} for day in days]
+    return local_rows(session, "project_id string, anomaly_date date", rows)
+
+
 @pytest.fixture
 def planning(spark):
     """A session whose plans are final, and printed in full, before they run."""
@@ -61,7 +67,8 @@ def test_top_services_are_cut_before_their_shuffle(planning, tables):
 
 
 def test_a_payload_is_validated_once_and_read_once(planning, tables):
-    plan = plan_of(alerts.most_likely_service(planning, tables))
+    calls = Snapshot(planning, tables).table("alert_calls")
+    plan = plan_of(attribution.targets_of(alert_calls.accepted(alert_calls.decode(calls))))
     assert (plan.count("from_json(ArrayType"), plan.count("from_json(StructField")) == (1, 1)
 
 
@@ -74,14 +81,23 @@ def test_reports_use_neither_python_nor_nested_loops(planning, tables, name):
 
 
 def test_attribution_aggregates_line_items_before_it_shuffles_them(planning, tables):
-    targets = planning.range(1).select(F.lit("p").alias("project_id"), F.lit(october(1)).alias("anomaly_date"))
-    plan = plan_of(attribution.sku_costs_near(Snapshot(planning, tables).costs(), targets))
+    plan = plan_of(attribution.sku_costs_near(Snapshot(planning, tables).costs(), targets_on(planning, october(1))))
     assert "partial_sum" in plan.split("FileScan")[0].rpartition("Exchange")[2]
 
 
-def test_exploded_rows_are_not_broadcast(planning, tables):
-    for query in (anomalies.effective_thresholds, alerts.most_likely_service):
-        assert "Broadcast" not in plan_of(query(planning, tables))
+def test_two_calls_a_year_apart_read_only_their_own_days(planning, tables):
+    data = Snapshot(planning, tables)
+    near = attribution.costs_near(data.costs_on, targets_on(planning, october(-364), october(1)))
+    pushed = re.findall(r"GreaterThanOrEqual\(usage_start_time,([\d-]+)[^)]*\),LessThan\(\w+,([\d-]+)", plan_of(near))
+    runs = [(-29, -28), (-20, -19), (-13, -12), (-6, -5), (-3, 2)]
+    assert pushed == [tuple(str(october(day - back)) for day in run) for back in (365, 0) for run in runs]
+
+
+def test_exploded_rows_are_broadcast_only_after_they_were_counted(planning, tables):
+    assert "Broadcast" not in plan_of(anomalies.effective_thresholds(planning, tables))
+    assert plan_of(alerts.most_likely_service(planning, tables)).count("BroadcastExchange") == 1
+    costs, targets = Snapshot(planning, tables).costs_on, targets_on(planning, october(1))
+    assert ["Broadcast" in plan_of(attribution.costs_near(costs, targets, most)) for most in (8, 9)] == [False, True]
 
 
 def test_a_check_on_recent_days_reads_only_their_partitions(spark, warehouse):
@@ -91,7 +107,9 @@ def test_a_check_on_recent_days_reads_only_their_partitions(spark, warehouse):
     assert len(warehouse.usage_detail.read(usage_start_date=[october(20)]).inputFiles()) == 1
 
 
-def test_a_hot_day_is_written_by_several_tasks(cramped, tmp_path):
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_hot_day_is_written_by_several_tasks(cramped, tmp_path, adaptive):
+    cramped.conf.set("spark.sql.adaptive.enabled", adaptive)
     table = Table(cramped, str(tmp_path / "table"), "id bigint, day int", ("day",))
     day = F.when(F.col("id") < 100, 1).otherwise(2)
     table.overwrite(cramped.range(200_000, numPartitions=8).withColumn("day", day))

@@ -1,22 +1,26 @@
 """The streams: batching, restarts and replays must not show in what is stored."""
 
+from functools import partial
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from spendloom.errors import SpendloomError
 from spendloom.plans import alerting
 from spendloom.plans.rebuild import SUMMARY_ONLY
-from spendloom.sources import schemas
+from spendloom.sources import schemas, tables
 from spendloom.sources.schemas import local_rows
 from spendloom.streaming import alerts, anomaly_flags, billing, recommendations, runner
 from tests.builders import (
     calls_of,
     costs_of,
+    data_files,
     export_of,
+    failure_receipts,
     item,
     log_of,
     log_row,
-    noon,
     october,
     request,
     spend_of,
@@ -109,7 +113,7 @@ def test_the_stream_sends_an_undelivered_alert_again(spark, warehouse, deliver):
         return alerts.stream_alert_calls(alerting.AlertHandler(warehouse, costs_of(spark, item(1, 10))), rows)
 
     deliver(calls_of(spark, request(1)), start)
-    alerting.record_failed_deliveries(warehouse.at(noon(october(24))), alerting.ready_messages(warehouse))
+    alerting.record_failed_deliveries(warehouse, failure_receipts(alerting.ready_messages(warehouse)))
     deliver(calls_of(spark, request(1), first_id=2), start)
     assert values(warehouse.alert_outcomes.read(), "status") == ["sent", "sent"]
 
@@ -119,7 +123,7 @@ def test_a_late_row_joins_two_incidents(spark, warehouse, deliver):
         return alerts.stream_incidents(warehouse, rows)
 
     def stored():
-        return values(warehouse.alert_incidents.read(), "first_day", "last_day", "anomaly_days", "log_rows")
+        return values(alerts.stored_incidents(warehouse), "first_day", "last_day", "anomaly_days", "log_rows")
 
     deliver(log_of(spark, log_row(1), log_row(8), log_row(8), log_row(16), log_row(12, service=None)), start)
     assert stored() == [(october(1), october(8), 2, 3), (october(16), october(16), 1, 1)]
@@ -127,6 +131,14 @@ def test_a_late_row_joins_two_incidents(spark, warehouse, deliver):
     deliver(log_of(spark, log_row(9)), start, replay=True)
     assert stored() == [(october(1), october(16), 4, 5)]
 
+    untouched = data_files(warehouse.alert_incidents)
+    deliver(log_of(spark, log_row(-40), log_row(-3, project="q")), start)
+    assert untouched < data_files(warehouse.alert_incidents)
+
+    # This incident's end moves into another month, and so into another partition.
+    deliver(log_of(spark, log_row(2, project="q")), start, replay=True)
+    assert stored()[:2] == [(october(-40), october(-40), 1, 1), (october(-3), october(2), 2, 2)]
+
 
 def test_an_older_snapshot_never_overwrites_a_newer_one(spark, warehouse, deliver):
     def start(rows):
@@ -144,3 +156,29 @@ def test_an_older_snapshot_never_overwrites_a_newer_one(spark, warehouse, delive
         ("kept", october(1), "CLAIMED", True),
         ("new", october(5), "ACTIVE", True),
     ]
+
+    vanished = {name for name in data_files(warehouse.recommendation_state) if str(october(1)) in name}
+    deliver(snapshot(6, kept="CLAIMED"), start)
+    assert vanished and vanished < data_files(warehouse.recommendation_state)
+    assert values(warehouse.recommendation_state.read(), "last_seen") == [october(1), october(5), october(6)]
+
+
+@pytest.mark.parametrize("stream", ["billing", "calls"])
+def test_a_batch_lists_no_more_folders_than_the_one_before(spark, warehouse, deliver, monkeypatch, stream):
+    glob, listed = tables._glob, []
+
+    def counting_glob(session, pattern):
+        paths = glob(session, pattern)
+        listed[-1] += sum(len(list(Path(path.removeprefix("file:")).glob("**/"))) for path in paths)
+        return paths
+
+    monkeypatch.setattr(tables, "_glob", counting_glob)
+    monkeypatch.setattr(tables.Table, "exists", lambda table: Path(table.path).exists())
+    handler = alerting.AlertHandler(warehouse, costs_of(spark, item(1), item(11), item(21)))
+    for day in (1, 11, 21):
+        listed.append(0)
+        if stream == "billing":
+            deliver(export_of(spark, item(day)), partial(billing.stream_billing_export, warehouse, stages=SUMMARY_ONLY))
+        else:
+            deliver(calls_of(spark, request(day), first_id=day), partial(alerts.stream_alert_calls, handler))
+    assert 0 < listed[2] <= listed[1]
