@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import calendar
 import inspect
 import sys
 from argparse import ArgumentParser, Namespace
@@ -14,16 +15,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendloom.config import Settings
 from spendloom.errors import SpendloomError
-from spendloom.operators import anomalies, baseline, forecasting
-from spendloom.plans import alerting, rebuild, refresh, training
+from spendloom.operators import anomalies, baseline, forecasting, line_items, quality
+from spendloom.operators.dashboards import Scope
+from spendloom.plans import alerting, rebuild, refresh, training, views
+from spendloom.plans.reports import REPORTS, Reports
 from spendloom.plans.run_log import Run
-from spendloom.plans.warehouse import Warehouse
+from spendloom.plans.warehouse import Warehouse, stored
 from spendloom.queries.catalogue import all_queries
 from spendloom.session import build_session
 from spendloom.sources import exports, schemas
-from spendloom.sources.tables import Table
 from spendloom.streaming import alerts, anomaly_flags, billing, recommendations, runner
 
+Job = Callable[[SparkSession, Namespace], None]
+
+_OUTPUT_HELP = "write the whole result to this new Parquet folder instead of showing its head"
+_PERIOD_HELP = "only this usage day (YYYY-MM-DD) or month (YYYY-MM)"
+
 
 def _now() -> datetime:
     return datetime.now(UTC)
@@ -43,10 +50,19 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, _settings(args))
 
 
-def _stored(table: Table, made_by: str) -> DataFrame:
-    if not table.exists():
-        raise SpendloomError(f"{table.path} does not exist; run '{made_by}' first")
-    return table.read()
+def _period(text: str) -> tuple[date, date]:
+    """The first and last day of ``YYYY-MM-DD`` or ``YYYY-MM``."""
+    if len(text) > len("YYYY-MM"):
+        return date.fromisoformat(text), date.fromisoformat(text)
+    first = date.fromisoformat(f"{text}-01")
+    return first, first.replace(day=calendar.monthrange(first.year, first.month)[1])
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show()
 
 
 def _report_run(run: Run) -> None:
@@ -82,16 +98,24 @@ def run_backfill(spark: SparkSession, args: Namespace) -> None:
 def run_withdraw(spark: SparkSession, args: Namespace) -> None:
     """Back bad deliveries out of the tables, so that the next refresh loads those days again."""
     warehouse = _warehouse(spark, args)
-    _stored(warehouse.batch_log, "refresh")
+    stored(warehouse.batch_log, "refresh")
     print(f"{refresh.withdraw(warehouse, args.since).count()} usage days restated")
 
 
 def run_train(spark: SparkSession, args: Namespace) -> None:
     """Fit the spend models and record the new version."""
     warehouse = _warehouse(spark, args)
-    spend = _stored(warehouse.project_daily_spend, "refresh")
+    spend = stored(warehouse.project_daily_spend, "refresh")
     anomaly_flags.store_bands(warehouse, spend)
     _report_counts(forecasting.fit_report(training.train(warehouse, spend)), "fitted", "no project is large enough")
+    if args.publish_in:
+        published = views.publish_model_views(warehouse, args.publish_in, follow_clock=args.as_of is None)
+        print(f"published {', '.join(published.values())}")
+
+
+def run_owners(spark: SparkSession, args: Namespace) -> None:
+    """Replace the stored directory of project owners."""
+    _warehouse(spark, args).project_owners.overwrite(exports.read_source(spark, args.owners, schemas.PROJECT_OWNERS))
 
 
 def run_thresholds(spark: SparkSession, args: Namespace) -> None:
@@ -102,35 +126,36 @@ def run_thresholds(spark: SparkSession, args: Namespace) -> None:
 def run_alert(spark: SparkSession, args: Namespace) -> None:
     """Score the stored spend, and write new anomalies to the outbox and the alert log."""
     warehouse = _warehouse(spark, args)
-    settings, spend = warehouse.settings, _stored(warehouse.project_daily_spend, "refresh")
+    settings, spend = warehouse.settings, stored(warehouse.project_daily_spend, "refresh")
     if args.scores == "models":
-        scores = forecasting.model_scores(_stored(warehouse.spend_models, "train"), spend, settings.model.anomaly_level)
+        scores = forecasting.model_scores(stored(warehouse.spend_models, "train"), spend, settings.model.anomaly_level)
     else:
         scores = baseline.baseline_scores(spend, settings)
-    overrides, owners = warehouse.threshold_settings.read(), schemas.no_rows(spark, schemas.PROJECT_OWNERS)
+    overrides, owners = warehouse.threshold_settings.read(), warehouse.project_owners.read()
     if args.owners:
         owners = exports.read_source(spark, args.owners, schemas.PROJECT_OWNERS)
 
     if args.dry_run:
         metrics, log = anomalies.anomaly_metrics(scores), alerting.logged_alerts(warehouse)
-        anomalies.eligible_anomalies(metrics, overrides, owners, log, settings).show()
+        _deliver(anomalies.eligible_anomalies(metrics, overrides, owners, log, settings), args.output)
     else:
         outcomes = alerting.AlertHandler(warehouse).run_daily(scores, overrides, owners)
         _report_counts(outcomes, "status", "nothing to alert")
+        if args.output:
+            _deliver(outcomes, args.output)
 
 
 def run_calls(spark: SparkSession, args: Namespace) -> None:
     """Handle the JSON alert requests that have no outcome yet."""
     warehouse = _warehouse(spark, args)
-    handler = alerting.AlertHandler(warehouse, _stored(warehouse.daily_summary, "refresh"))
+    handler = alerting.AlertHandler(warehouse, stored(warehouse.daily_summary, "refresh"))
     outcomes = handler.handle_calls(exports.read_source(spark, args.calls, schemas.ALERT_CALLS))
     _report_counts(outcomes, "status", "no new calls")
 
 
 def run_undelivered(spark: SparkSession, args: Namespace) -> None:
-    """Log that messages did not arrive, so that the next alert run sends them again."""
-    undelivered = exports.read_source(spark, args.messages, "anomaly_id string")
-    alerting.record_failed_deliveries(_warehouse(spark, args), undelivered)
+    """Log the messages that delivery receipts report as lost, so that the next alert run sends them again."""
+    alerting.record_failed_deliveries(_warehouse(spark, args), exports.read_source(spark, args.receipts))
 
 
 def _stream_calls(warehouse: Warehouse, calls: DataFrame, continuous: runner.Continuous | None) -> StreamingQuery:
@@ -150,18 +175,39 @@ STREAMS = {
 def run_stream(spark: SparkSession, args: Namespace) -> None:
     """Process the Parquet files that have arrived in a folder since the last time."""
     schema, start = STREAMS[args.stream]
+    if args.like:
+        schema = exports.read_source(spark, args.like).schema.toDDL()
     rows = runner.arriving_files(spark, args.inbox, schema, args.max_files)
     continuous = runner.Continuous(args.every, _now) if args.every else None
     start(_warehouse(spark, args), rows, continuous=continuous).awaitTermination()
 
 
 def run_query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query over a folder of input tables."""
-    result = all_queries()[args.name](spark, args.tables, _settings(args))
-    if args.output:
-        result.write.parquet(args.output)
+    """Run a ready-made query over a folder of input tables, or serve it from the stored tables."""
+    scope = Scope(args.since, args.project, args.data_source)
+    limits = ({"days": args.period} if args.period else {}) | ({"scope": scope} if scope != Scope() else {})
+    query = Reports if args.warehouse else all_queries().get(args.name)
+    if query is None:
+        raise SpendloomError(f"{args.name} is served from the stored tables only; give --warehouse")
+    if not limits.keys() <= inspect.signature(query).parameters.keys():
+        raise SpendloomError(f"{args.name} cannot be narrowed by these options")
+    if args.warehouse:
+        _deliver(Reports(_warehouse(spark, args), **limits)[args.name], args.output)
     else:
-        result.show()
+        _deliver(query(spark, args.tables, _settings(args), **limits), args.output)
+
+
+def run_reports(spark: SparkSession, args: Namespace) -> None:
+    """Write several reports from the stored tables, without reading the export or refitting a model."""
+    for name, rows in Reports(_warehouse(spark, args), args.period).write(args.names, args.output).items():
+        print(f"{name}: {rows.count()} rows")
+
+
+def run_reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Compare each day's cost in the export with that in the stored summary."""
+    warehouse, export = _warehouse(spark, args), exports.read_billing_export(spark, *args.export)
+    items = line_items.reportable_within(export, warehouse.settings, args.period)
+    _deliver(quality.reconcile_cost(line_items.flatten(items), Reports(warehouse, args.period).costs), args.output)
 
 
 def list_queries() -> None:
@@ -174,10 +220,10 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="spendloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, job: Callable[[SparkSession, Namespace], None], stored: bool = True) -> ArgumentParser:
+    def command(name: str, job: Job, in_warehouse: bool = True) -> ArgumentParser:
         options = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         options.set_defaults(job=job)
-        if stored:
+        if in_warehouse:
             options.add_argument("--warehouse", required=True, help="root folder of the stored tables")
         options.add_argument("--as-of", type=_instant, help="run time, UTC unless it has an offset (default: now)")
         options.add_argument("--settings", metavar="FILE", help="TOML file of settings")
@@ -196,27 +242,48 @@ def _parser() -> ArgumentParser:
     options = command("withdraw", run_withdraw)
     options.add_argument("--since", type=date.fromisoformat, required=True, help="first ingest day to withdraw")
 
-    command("train", run_train)
+    options = command("train", run_train)
+    options.add_argument("--publish-in", metavar="DATABASE", help="create the forecast and anomaly views there")
+
+    command("owners", run_owners).add_argument("owners", metavar="SOURCE", help="rows of project_id and owner")
     command("thresholds", run_thresholds).add_argument("overrides", metavar="SOURCE", help="the new overrides")
 
     options = command("alert", run_alert)
     options.add_argument("--scores", choices=("baseline", "models"), default="baseline")
-    options.add_argument("--owners", metavar="SOURCE", help="directory of project owners")
-    options.add_argument("--dry-run", action="store_true", help="show eligible anomalies and write nothing")
+    options.add_argument("--owners", metavar="SOURCE", help="directory of project owners (default: the stored one)")
+    options.add_argument("--dry-run", action="store_true", help="list the eligible anomalies and send nothing")
+    options.add_argument("--output", help=_OUTPUT_HELP)
 
     command("calls", run_calls).add_argument("calls", metavar="SOURCE", help="the requests")
-    command("undelivered", run_undelivered).add_argument("messages", metavar="SOURCE", help="rows with an anomaly_id")
+    command("undelivered", run_undelivered).add_argument("receipts", metavar="SOURCE", help="delivery receipts")
 
     options = command("stream", run_stream)
     options.add_argument("stream", choices=STREAMS)
     options.add_argument("--inbox", required=True, help="folder in which the files arrive")
+    options.add_argument("--like", metavar="SOURCE", help="the files have this source's schema, not the usual one")
     options.add_argument("--max-files", type=int, help="files per batch (default: all that have arrived)")
     options.add_argument("--every", metavar="INTERVAL", help="keep running and look this often, as in '10 minutes'")
 
-    options = command("query", run_query, stored=False)
-    options.add_argument("name", choices=all_queries(), metavar="NAME", help="see the 'queries' command")
-    options.add_argument("--tables", required=True, help="folder of <table>.parquet inputs")
-    options.add_argument("--output", help="write the result to this new Parquet folder instead of showing its head")
+    options = command("query", run_query, in_warehouse=False)
+    options.add_argument("name", choices=all_queries() | REPORTS, metavar="NAME", help="see the 'queries' command")
+    source = options.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="folder of <table>.parquet inputs")
+    source.add_argument("--warehouse", help="root folder of the stored tables")
+    options.add_argument("--output", help=_OUTPUT_HELP)
+    options.add_argument("--period", type=_period, help=_PERIOD_HELP)
+    options.add_argument("--since", type=date.fromisoformat, help="dashboard reports: the first ingest day")
+    options.add_argument("--project", help="dashboard reports: only this project")
+    options.add_argument("--data-source", help="dashboard reports: only this data source")
+
+    options = command("reports", run_reports)
+    options.add_argument("names", nargs="+", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))
+    options.add_argument("--output", required=True, help="folder that gets a new Parquet folder per report")
+    options.add_argument("--period", type=_period, help=_PERIOD_HELP)
+
+    options = command("reconcile", run_reconcile)
+    options.add_argument("--export", nargs="+", required=True, metavar="SOURCE", help="billing exports")
+    options.add_argument("--output", help=_OUTPUT_HELP)
+    options.add_argument("--period", type=_period, help=_PERIOD_HELP)
 
     commands.add_parser("queries", help=list_queries.__doc__).set_defaults(job=None)
     return parser

@@ -60,6 +60,33 @@ def regional_spend(net_costs: DataFrame, regions: DataFrame) -> DataFrame:
     )
 
 
+def multi_label_spend(net_wide: DataFrame) -> DataFrame:
+    """Monthly rows, cost and net cost of the wide table by team, application, environment, namespace and machine."""
+    namespace = F.coalesce("label_k8s_namespace", "tag_k8s_namespace").alias("k8s_namespace")
+    labels = ("project_label_team_name", "label_application_name", "label_environment_type", namespace, "machine_spec")
+    return net_wide.groupBy(usage_month(), *labels).agg(
+        F.count("*").alias("summary_rows"), *totals("total_cost", "total_net_cost")
+    )
+
+
+def invoice_bridge(costs: DataFrame) -> DataFrame:
+    """Per account and month: from what was used in it, by way of late charges and corrections, to its invoice."""
+    moves = costs.groupBy(
+        "billing_account_id", F.date_format("usage_start_date", "yyyyMM").alias("usage_month"), "invoice_month"
+    ).agg(total(cost_after_credits()).alias("amount"))
+    sides = moves.select("*", F.posexplode(F.array("usage_month", "invoice_month")).alias("side", "month"))
+    is_usage, has_moved = F.col("side") == 0, ~F.col("usage_month").eqNullSafe(F.col("invoice_month"))
+    figures = {
+        "usage_total": is_usage,
+        "billed_elsewhere": is_usage & has_moved,
+        "brought_in": ~is_usage & has_moved,
+        "invoice_total": ~is_usage,
+    }
+    return sides.groupBy("billing_account_id", "month").agg(
+        *[total(F.when(counts, F.col("amount"))).alias(name) for name, counts in figures.items()]
+    )
+
+
 def net_cost_definitions(net_costs: DataFrame) -> DataFrame:
     """Gross cost and the three meanings of net cost, per project and month."""
     return net_costs.groupBy("project_id", usage_month()).agg(

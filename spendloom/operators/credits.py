@@ -14,15 +14,16 @@ from spendloom.operators.summary import cost_after_commitments
 _FIGURES = ("total_cost", "total_credits", "add_all_credit_types", *CREDIT_TYPES)
 
 
-def daily_credits(costs: DataFrame, after: date) -> DataFrame:
-    """Cost and credits by type per usage day after ``after``.
+def daily_credits(costs: DataFrame, after: date | None = None) -> DataFrame:
+    """Cost and credits by type for every usage day, or for those after ``after``.
 
     ``add_all_credit_types`` is a cross-check: it departs from ``total_credits`` when the provider
     starts using a credit type that has no column.
     """
+    if after is not None:
+        costs = costs.where(F.col("usage_start_date") > after)
     return (
-        costs.where(F.col("usage_start_date") > after)
-        .groupBy("usage_start_date")
+        costs.groupBy("usage_start_date")
         .agg(*totals("total_cost", "total_credits", *CREDIT_TYPES))
         .withColumn("add_all_credit_types", reduce(operator.add, map(F.col, CREDIT_TYPES)))
         .select("usage_start_date", cost_after_commitments().alias("total_net_cost"), *_FIGURES)

@@ -1,10 +1,13 @@
 """What dashboards cost in warehouse queries: by data source, by hour and by job."""
 
+from dataclasses import dataclass
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import local_day, local_hour
-from spendloom.functions.money import total
+from spendloom.functions.money import total, totals
 from spendloom.operators.ranking import with_rank
 from spendloom.session import materialize
 
@@ -16,9 +19,24 @@ DATA_SOURCE_LABEL = "looker_studio_datasource_id"
 EXPENSIVE_ITEM_COST = 7
 
 
-def dashboard_charges(export: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Scope:
+    """Which charges to look at. What is not given does not restrict them."""
+
+    first_ingest_day: date | None = None
+    project: str | None = None
+    data_source: str | None = None
+
+
+def dashboard_charges(export: DataFrame, scope: Scope = Scope()) -> DataFrame:
     """The line items of queries that dashboards ran, with their job and data source."""
     leading_label = F.get("labels", 0)
+    if scope.first_ingest_day is not None:
+        export = export.where(F.col("ingest_date") >= scope.first_ingest_day)
+    if scope.project is not None:
+        export = export.where(F.col("project.id") == scope.project)
+    if scope.data_source is not None:
+        export = export.where(leading_label["value"] == scope.data_source)
     return export.where(
         (F.col("service.description") == WAREHOUSE_SERVICE)
         & F.col("sku.description").contains(QUERY_SKU_WORD)
@@ -66,3 +84,24 @@ def job_details(history: DataFrame, charges: DataFrame) -> DataFrame:
     keys = ["project_id", "job_id"]
     # With its size known, a short list of jobs is joined without shuffling the query texts.
     return history.join(materialize(charges.select(keys).distinct()), keys, "left_semi")
+
+
+def cost_by_user(charges: DataFrame, history: DataFrame, min_cost: float = EXPENSIVE_ITEM_COST) -> DataFrame:
+    """Each data source's jobs, charges and cost per user. Charges whose job is not in ``history`` have no user."""
+    keys = ["project_id", "job_id"]
+    per_job = charges.groupBy(*keys, "data_source").agg(
+        F.count("*").alias("line_items"),
+        total("cost").alias("total_cost"),
+        total(F.when(F.col("cost") > min_cost, F.col("cost"))).alias("expensive_cost"),
+    )
+    users = history.groupBy(keys).agg(F.max("user_email").alias("user_email"), F.lit(True).alias("is_known"))
+    return (
+        per_job.join(users, keys, "left")
+        .groupBy("project_id", "data_source", "user_email")
+        .agg(
+            F.count("job_id").alias("jobs"),
+            F.sum("line_items").alias("line_items"),
+            F.sum(F.when(F.col("is_known"), 0).otherwise(F.col("line_items"))).alias("unmatched_items"),
+            *totals("total_cost", "expensive_cost"),
+        )
+    )

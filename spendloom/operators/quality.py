@@ -17,6 +17,7 @@ DAY = "usage_start_date"
 INVOICE_SERVICE = "Invoice"
 USUAL_LAG_DAYS = 3
 COST_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+_EXACT_AS_DOUBLE = 10**9
 
 
 def _entry_count(list_column: str) -> Column:
@@ -98,22 +99,22 @@ def export_quality(export: DataFrame, time_zone: str) -> DataFrame:
 
 def cost_quantiles(items: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Typical and extreme line item costs per service and month, with a rank error of ``1 / accuracy``."""
-    groups = (
-        items.where(F.col("cost").isNotNull())
-        .groupBy(F.col("service.description").alias("service_description"), usage_month())
-        .agg(
-            F.count("*").alias("line_items"),
-            F.min("cost").cast(MONEY).alias("min_cost"),
-            F.max("cost").cast(MONEY).alias("max_cost"),
-            F.percentile_approx(F.col("cost").cast("double"), list(COST_QUANTILES.values()), accuracy).alias("at"),
-        )
+    group, cost = F.struct(F.col("service.description").alias("service_description"), usage_month()), F.col("cost")
+    costs = items.where(cost.isNotNull()).select(group.alias("group"), cost, cost.cast("double").alias("rounded"))
+    sketched = costs.groupBy("group").agg(
+        F.count("*").alias("line_items"),
+        F.min(cost).cast(MONEY).alias("min_cost"),
+        F.max(cost).cast(MONEY).alias("max_cost"),
+        F.percentile_approx("rounded", list(COST_QUANTILES.values()), accuracy).alias("estimates"),
     )
-    # The sketch holds doubles, which can stray past the exact extremes in their last digit.
-    quantiles = {
-        name: F.greatest("min_cost", F.least("max_cost", F.col("at")[position].cast(MONEY)))
-        for position, name in enumerate(COST_QUANTILES)
-    }
-    return groups.withColumns(quantiles).drop("at")
+    # The sketch holds doubles. Those stand for a cost exactly up to 15 digits; longer costs are looked up again.
+    long_costs = costs.where(~cost.between(-_EXACT_AS_DOUBLE, _EXACT_AS_DOUBLE)).groupBy("group", "rounded")
+    estimates = sketched.select("*", F.posexplode("estimates").alias("position", "rounded"))
+    found = estimates.join(long_costs.agg(F.min(cost).alias("cost")), ["group", "rounded"], "left")
+    exact = F.coalesce(cost.cast(MONEY), F.col("rounded").cast(MONEY))
+    figures = ["line_items", "min_cost", "max_cost"]
+    quantiles = [F.max(F.when(F.col("position") == at, exact)).alias(name) for at, name in enumerate(COST_QUANTILES)]
+    return found.groupBy("group", *figures).agg(*quantiles).select("group.*", *figures, *COST_QUANTILES)
 
 
 def daily_health(summary: DataFrame) -> DataFrame:

@@ -71,9 +71,13 @@ def timed_fit(warehouse: Warehouse, spend: DataFrame) -> tuple[DataFrame, int]:
 def train(warehouse: Warehouse, spend: DataFrame) -> DataFrame:
     """The whole training run over the project daily ``spend``. Returns the stored models."""
     models, duration_ms = timed_fit(warehouse, spend)
+    model = warehouse.settings.model
+    chart = forecasting.actuals_and_forecast(models, model.report_level, model.report_horizon)
     run_concurrently(
         warehouse.spark,
         lambda: register_version(warehouse, models, duration_ms),
         lambda: record_evaluation(warehouse, models),
+        lambda: warehouse.spend_forecast.overwrite(chart),
+        lambda: warehouse.modelled_days.overwrite(forecasting.explain(models, model.anomaly_level)),
     )
     return models

@@ -3,28 +3,37 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendloom.config import Settings
+from spendloom.functions.money import MONEY, total
 from spendloom.operators import allocation, credits, summary
+from spendloom.plans.reports import Reports
 from spendloom.queries.snapshot import DEFAULTS, Snapshot
+from spendloom.session import scratch_folder
+
+# The reports of a reporting run, and the column that each is totalled by.
+_REPORT_TOTALS = {
+    **dict.fromkeys(("daily_health", "net_cost_definitions", "regional_spend", "service_category_spend"), "total_cost"),
+    **dict.fromkeys(
+        ("project_daily_spend", "label_key_cost", "top_label_values", "team_chargeback", "folder_spend"),
+        "total_net_cost",
+    ),
+    **dict.fromkeys(("monthly_credit_report", "label_key_usage")),
+}
 
 
 def daily_summary(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Cost, credits by type and usage per day and combination of dimensions, as stored by usage day."""
-    data = Snapshot(spark, folder, settings)
-    table = data.new_warehouse().daily_summary
-    table.overwrite(data.summary())
-    return summary.published(table.read())
+    return summary.published(Snapshot(spark, folder, settings).summarized_warehouse().daily_summary.read())
 
 
 def reporting_view(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The stored summary with net cost, read through the view that reporting tools use."""
-    data = Snapshot(spark, folder, settings)
-    warehouse = data.new_warehouse()
-    warehouse.daily_summary.overwrite(data.summary())
-    return spark.table(warehouse.publish_reporting_view())
+    return spark.table(Snapshot(spark, folder, settings).summarized_warehouse().publish_reporting_view())
 
 
 def project_daily_spend(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -38,16 +47,15 @@ def project_daily_spend(spark: SparkSession, folder: str, settings: Settings = D
 def daily_credits(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS, after: date | None = None
 ) -> DataFrame:
-    """Cost and credits by type, as numbers, for each day after ``after`` (by default New Year's Day)."""
-    after = after or date(settings.local_today.year, 1, 1)
+    """Cost and credits by type, as numbers, for every usage day, or for those after ``after``."""
     return credits.daily_credits(Snapshot(spark, folder, settings).costs(after), after)
 
 
 def monthly_credit_report(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS, after: date | None = None
 ) -> DataFrame:
-    """`daily_credits` beside the totals of each whole month, written as money."""
-    return credits.monthly_credit_report(daily_credits(spark, folder, settings, after))
+    """`daily_credits` after ``after`` (by default New Year's Day) beside their months' totals, written as money."""
+    return credits.monthly_credit_report(daily_credits(spark, folder, settings, after or settings.new_years_day))
 
 
 def net_cost_definitions(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -69,3 +77,27 @@ def team_chargeback(spark: SparkSession, folder: str, settings: Settings = DEFAU
 def folder_spend(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Monthly net cost of every project, folder and organisation in the resource hierarchy."""
     return allocation.folder_spend(Snapshot(spark, folder, settings).costs())
+
+
+def invoice_month_close(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """From the stored summary, each account's monthly usage bridged to its invoice."""
+    return Reports(Snapshot(spark, folder, settings).summarized_warehouse())["invoice_month_close"]
+
+
+def warehouse_report_run(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, days: tuple[date, date] | None = None
+) -> DataFrame:
+    """Write the main cost reports from a stored summary alone; report the size and the total of each."""
+    data = Snapshot(spark, folder, settings)
+    warehouse = data.summarized_warehouse()
+    warehouse.geo_regions.create(data.table("geo_regions"))
+    written = Reports(warehouse, days).write(list(_REPORT_TOTALS), scratch_folder(spark, "reports"))
+    extents = [
+        written[name].agg(
+            F.lit(name).alias("report_name"),
+            F.count("*").alias("row_count"),
+            (total(amount) if amount else F.lit(None).cast(MONEY)).alias("amount"),
+        )
+        for name, amount in _REPORT_TOTALS.items()
+    ]
+    return reduce(lambda report, extent: report.unionByName(extent), extents)

@@ -1,7 +1,6 @@
 WITH days AS (
     SELECT usage_start_date, sum(COLUMNS('^total_.*')) AS '\0'
     FROM {{daily_summary}}
-    WHERE usage_start_date > DATE '2025-01-01'
     GROUP BY usage_start_date
 )
 SELECT usage_start_date, total_cost + total_fcud_legacy AS total_net_cost, total_cost, total_credits,

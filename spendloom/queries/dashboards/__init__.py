@@ -4,29 +4,48 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.config import Settings
 from spendloom.operators import dashboards
+from spendloom.operators.dashboards import Scope
 from spendloom.queries.snapshot import DEFAULTS, Snapshot
+from spendloom.sources.exports import with_decimal_amounts
 
 
-def _charges(spark: SparkSession, folder: str, settings: Settings) -> DataFrame:
-    return dashboards.dashboard_charges(Snapshot(spark, folder, settings).table("billing_export"))
+def _charges(spark: SparkSession, folder: str, settings: Settings, scope: Scope) -> DataFrame:
+    export = with_decimal_amounts(Snapshot(spark, folder, settings).checked_export())
+    return dashboards.dashboard_charges(export, scope)
 
 
-def data_source_hourly_cost(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def data_source_hourly_cost(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, scope: Scope = Scope()
+) -> DataFrame:
     """Query count and cost per dashboard data source and local hour."""
-    return dashboards.hourly_cost(_charges(spark, folder, settings), settings.time_zone)
+    return dashboards.hourly_cost(_charges(spark, folder, settings, scope), settings.time_zone)
 
 
-def expensive_jobs(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def expensive_jobs(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, scope: Scope = Scope()
+) -> DataFrame:
     """The dashboard jobs that have an expensive line item."""
-    return dashboards.jobs(dashboards.expensive(_charges(spark, folder, settings)), settings.time_zone)
+    return dashboards.jobs(dashboards.expensive(_charges(spark, folder, settings, scope)), settings.time_zone)
 
 
-def expensive_data_sources(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def expensive_data_sources(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, scope: Scope = Scope()
+) -> DataFrame:
     """Each project's data sources, ranked by what their expensive line items add up to."""
-    return dashboards.ranked_data_sources(dashboards.expensive(_charges(spark, folder, settings)))
+    return dashboards.ranked_data_sources(dashboards.expensive(_charges(spark, folder, settings, scope)))
 
 
-def expensive_job_details(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def expensive_job_details(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, scope: Scope = Scope()
+) -> DataFrame:
     """The query text, user and time of each of the `expensive_jobs`."""
     history = Snapshot(spark, folder, settings).table("query_jobs")
-    return dashboards.job_details(history, dashboards.expensive(_charges(spark, folder, settings)))
+    return dashboards.job_details(history, dashboards.expensive(_charges(spark, folder, settings, scope)))
+
+
+def dashboard_cost_by_user(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, scope: Scope = Scope()
+) -> DataFrame:
+    """Each dashboard data source's query cost, traced to the users who ran its jobs."""
+    history = Snapshot(spark, folder, settings).table("query_jobs")
+    return dashboards.cost_by_user(_charges(spark, folder, settings, scope), history)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from spendloom.config import Settings
 from spendloom.operators import anomalies, forecasting, series
 from spendloom.operators.model_history import IS_LATEST
-from spendloom.plans import training
+from spendloom.plans import alerting, training, views
 from spendloom.queries.snapshot import DEFAULTS, Snapshot
-from spendloom.session import materialize
+from spendloom.session import materialize, run_concurrently
 
 
 def _stored_models(spark: SparkSession, folder: str, settings: Settings) -> DataFrame:
@@ -108,3 +108,32 @@ def forecast_backtest(spark: SparkSession, folder: str, settings: Settings = DEF
     days = materialize(Snapshot(spark, folder, settings).training_series())
     models = materialize(forecasting.fit_models(days.where(F.col(series.DAY) <= cutoff), horizon))
     return forecasting.backtest(models, days, cutoff, settings.model.report_level)
+
+
+def monthly_model_run(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Retrain, record the version and publish the four model views; report what they say about each modelled day."""
+    data = Snapshot(spark, folder, settings)
+    warehouse = data.new_warehouse()
+    run_concurrently(
+        spark,
+        lambda: warehouse.project_daily_spend.overwrite(data.project_spend()),
+        lambda: training.adopt_history(warehouse.model_info, data.table("model_info")),
+        lambda: training.adopt_history(warehouse.model_evaluation, data.table("model_evaluation")),
+        lambda: alerting.adopt_alert_log(warehouse, data.table("alert_log")),
+        lambda: warehouse.threshold_settings.create(data.table("threshold_settings")),
+        lambda: warehouse.project_owners.create(data.table("project_owners")),
+    )
+    training.train(warehouse, warehouse.project_daily_spend.read())
+    view = {name: spark.table(published) for name, published in views.publish_model_views(warehouse).items()}
+
+    keys, measured = series.PROJECT_DAY, [series.COST, "lower_bound", "upper_bound", anomalies.DIRECTION]
+    charted = view[views.FORECAST].select(*keys, F.lit(True).alias("in_forecast_view"))
+    pending = view[views.UNALERTED].withColumnRenamed("anomaly_date", series.DAY).select(keys).distinct()
+    return (
+        view[views.EXPLANATION]
+        .select(*keys, "row_type", "actual_cost", "series_value")
+        .join(charted, keys, "left")
+        .join(view[views.METRICS].select(*keys, *measured), keys, "left")
+        .join(pending.withColumn("is_unalerted", F.lit(True)), keys, "left")
+        .fillna(False, ["in_forecast_view", "is_unalerted"])
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.config import Settings
-from spendloom.operators import labels, line_items, summary
+from spendloom.operators import allocation, labels, line_items, summary
 from spendloom.queries.snapshot import DEFAULTS, Snapshot
 
 
@@ -43,6 +43,11 @@ def wide_summary(spark: SparkSession, folder: str, settings: Settings = DEFAULTS
     return table.read()
 
 
+def multi_label_spend(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """From the stored wide table, monthly spend by team, application, environment, namespace and machine."""
+    return allocation.multi_label_spend(summary.with_net_cost(wide_summary(spark, folder, settings), settings.net_cost))
+
+
 def label_key_usage(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many summary rows use each resource label key."""
     return labels.key_usage(summary.summary_by_key(Snapshot(spark, folder, settings).items()))

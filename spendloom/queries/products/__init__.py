@@ -17,7 +17,7 @@ def product_taxonomy(spark: SparkSession, folder: str, settings: Settings = DEFA
     """Every billed SKU classified on six levels, as stored."""
     data = Snapshot(spark, folder, settings)
     warehouse = data.new_warehouse()
-    rebuild.rebuild_taxonomy(warehouse, data.table("billing_export"))
+    rebuild.rebuild_taxonomy(warehouse, data.checked_export())
     return warehouse.product_taxonomy.read()
 
 

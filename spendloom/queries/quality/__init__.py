@@ -44,18 +44,24 @@ def daily_health(spark: SparkSession, folder: str, settings: Settings = DEFAULTS
     return quality.daily_health(summary.summary_by_key(Snapshot(spark, folder, settings).items()))
 
 
-def reconcile_daily_cost(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Day by day, the cost in the raw export against the cost in a stored summary."""
+def reconcile_daily_cost(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, days: tuple[date, date] | None = None
+) -> DataFrame:
+    """Day by day, or for the range ``days``, the cost in the raw export against the cost in a stored summary."""
     data = Snapshot(spark, folder, settings)
-    return quality.reconcile_cost(line_items.flatten(data.items()), _stored_summary(data, data.items()))
+    items = line_items.reportable_within(data.checked_export(), settings, days)
+    return quality.reconcile_cost(line_items.flatten(items), _stored_summary(data, items))
 
 
-def reconcile_stale_summary(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The days on which a summary that stopped at the run log's bookmark disagrees with the export."""
+def reconcile_stale_summary(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, days: tuple[date, date] | None = None
+) -> DataFrame:
+    """The days, of all or of the range ``days``, on which a summary that stopped at the bookmark is out of date."""
     data = Snapshot(spark, folder, settings)
+    items = line_items.reportable_within(data.checked_export(), settings, days)
     bookmark = run_log.position(data.table("batch_log"), settings.start_date).bookmark
-    stale = _stored_summary(data, line_items.ingested(data.items(), settings.start_date, bookmark))
-    return quality.reconcile_usage(data.costs(), stale)
+    stale = _stored_summary(data, line_items.ingested(items, settings.start_date, bookmark))
+    return quality.reconcile_usage(line_items.cost_rows(items), stale)
 
 
 def legacy_row_keys(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:

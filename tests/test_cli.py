@@ -47,5 +47,11 @@ def test_from_first_load_to_alert(spark, tmp_path, capsys):
     assert "setting_start_date is missing" in run("thresholds", tmp_path / "export", status=1)
     run("thresholds", tmp_path / "overrides")
     assert "fitted True: 2" in run("train")
+    run("alert", "--dry-run", "--scores", "models", "--output", tmp_path / "dry-run")
+    assert values(spark.read.parquet(f"{tmp_path}/dry-run"), "project_id") == ["p"]
+    assert "|   true|" in run("reconcile", "--export", tmp_path / "export", "--period", "2025-10-22")
+    assert "2025-10-22|           2|4000.000000|" in run("query", "daily_health", "--period", "2025-10")
+    assert "cannot be narrowed" in run("query", "daily_health", "--project", "p", status=1)
+    assert "total_forecast: 30 rows" in run("reports", "folder_spend", "total_forecast", "--output", tmp_path / "out")
     assert "status sent: 1" in run("alert", "--scores", "models")
     assert "nothing to alert" in run("alert")
