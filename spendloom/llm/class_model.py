@@ -10,6 +10,7 @@ its most frequent words are broadcast, and the others are looked up by a join.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.llm import arrays, word_classes
-from spendloom.llm.columns import batch_column, bounded_batches, map_batches, whole_text
+from spendloom.llm.columns import batch_column, bounded_rows, map_batches, whole_text
 from spendloom.session import materialize, never_broadcast
 
 # No word holds white space, so none equals the end token.
@@ -43,7 +44,7 @@ class ClassModelSettings:
 
 @dataclass(frozen=True)
 class FrequentWords:
-    """The bounded part of a model. ``classes``, ``counts`` and ``log_emission`` end with an entry for all other words."""
+    """The bounded part of a model. The arrays by word end with one more entry, for all other words."""
 
     words: pa.Array
     counts: np.ndarray
@@ -97,7 +98,7 @@ def _positions(words: pa.Array, known: pa.Array) -> np.ndarray:
 
 
 def _token_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    return (_tokens(texts) for batch in batches for texts in bounded_batches(batch["text"], _COUNTING_BYTES))
+    return (_tokens(batch["text"]) for batch in bounded_rows(batches, _COUNTING_BYTES))
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
@@ -182,8 +183,8 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
     )
     rows = rows.join(looked_up, "row", "left").fillna(0, looked_up.columns)
     all_mass = model.tokens + smoothing * (model.distinct + 1)
-    base_score = F.col("log_counts") + F.col("other_log_counts") - F.col("n_tokens") * F.log10(F.lit(all_mass))
-    total = F.col("log_probability") + F.col("other_log_counts") - F.col("other_tokens") * F.log10(F.lit(model.rare_mass))
+    base_score = F.col("log_counts") + F.col("other_log_counts") - F.col("n_tokens") * math.log10(all_mass)
+    total = F.col("log_probability") + F.col("other_log_counts") - F.col("other_tokens") * math.log10(model.rare_mass)
     return rows.select(
         "doc_id",
         "n_tokens",

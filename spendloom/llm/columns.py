@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,10 +40,18 @@ def whole_text(text: Column | str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def _bounded_slices(values: pa.Array, batch_bytes: int) -> Iterator[slice]:
+    return arrays.slices_by_size(pc.binary_length(values).to_numpy() + _ROW_BYTES, batch_bytes)
+
+
 def bounded_batches(values: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator[pa.Array]:
     """Strings or binaries in slices of bounded size. No value is cut."""
-    for rows in arrays.slices_by_size(pc.binary_length(values).to_numpy() + _ROW_BYTES, batch_bytes):
-        yield values[rows]
+    return (values[rows] for rows in _bounded_slices(values, batch_bytes))
+
+
+def bounded_rows(batches: Iterator[pa.RecordBatch], batch_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Rows in batches with a bounded amount of ``text``."""
+    return (batch[rows] for batch in batches for rows in _bounded_slices(batch["text"], batch_bytes))
 
 
 def batch_column(
@@ -75,6 +84,22 @@ def map_groups(rows: DataFrame, keys: list[str], compute: Callable[[pa.Table], d
     return rows.groupBy(*keys).applyInArrow(lambda group: pa.table(compute(group), schema=schema), returns)
 
 
+def total_counts(
+    rows: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """Add up the arrays of a fixed ``shape`` that ``count`` makes of the partitions. Only non-zero cells travel."""
+
+    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        counts = count(batches).ravel()
+        filled = np.flatnonzero(counts)
+        yield {"cell": filled, "n": counts[filled]}
+
+    summed = map_batches(rows, cells, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    totals = np.zeros(shape, np.int64)
+    totals.flat[summed["cell"].to_numpy()] = summed["n"].to_numpy()
+    return totals
+
+
 def with_fields(rows: DataFrame, record: Column, names: Iterable[str]) -> DataFrame:
     """Add fields of ``record`` as columns. Spark computes the record once."""
     return rows.withColumns({name: record[name] for name in names})

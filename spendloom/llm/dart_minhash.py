@@ -64,7 +64,7 @@ def signatures(bags: Bags, size: int) -> np.ndarray:
 def _hits(bags: Bags, horizon: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The owner, hash and time of every dart that hits a set before its ``horizon``.
 
-    The weight axis is cut into the strips 0-1, 1-2, 2-4, 4-8 and so on, and each strip along time into regions of area 1.
+    Weight is cut into the strips 0-1, 1-2, 2-4, 4-8 and so on, and each strip along time into regions of area 1.
     """
     entry, strip = arrays.expand(1 + np.ceil(np.log2(np.maximum(bags.weight, 1))).astype(np.int64))
     floor = (1 << strip) >> 1

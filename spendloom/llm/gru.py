@@ -67,7 +67,8 @@ def forward(
     def backward(d_logits: np.ndarray) -> tuple[Weights, np.ndarray]:
         d_evidence = attention * d_logits
         d_salience = d_evidence * (evidence - pooled)
-        d_outputs = weights["output"][:, None] * d_evidence[:, None] + weights["attention"][:, None] * d_salience[:, None]
+        d_outputs = weights["output"][:, None] * d_evidence[:, None]
+        d_outputs += weights["attention"][:, None] * d_salience[:, None]
         d_outputs = _in_reading_order(d_outputs.reshape(steps, 2, hidden, count))
         d_fed = np.empty((steps, 2, 3 * hidden, count), inputs.dtype)
         d_recalled, d_state = np.empty_like(d_fed), np.zeros_like(states[0])

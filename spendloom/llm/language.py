@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import sys
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spendloom.errors import SettingsError
 from spendloom.llm import arrays
-from spendloom.llm.columns import batch_column, bounded_batches, map_batches, whole_text, with_fields
+from spendloom.llm.columns import batch_column, bounded_batches, total_counts, whole_text, with_fields
 
 UNDETERMINED = "und"
 
@@ -98,22 +97,18 @@ def train(labelled: DataFrame, ngrams: NGrams = NGrams(), smoothing: float = 0.1
     documents = dict(labelled.groupBy("lang").count().orderBy("lang").take(MAX_CELLS // buckets + 1))
     if len(documents) * buckets > MAX_CELLS:
         raise SettingsError(f"{ngrams.bits} hash bits allow for at most {MAX_CELLS // buckets} languages")
-    languages = list(documents)
+    languages, shape = list(documents), (len(documents), buckets)
 
-    def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        totals = defaultdict(lambda: np.zeros(buckets, np.int64))
+    def count_ngrams(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        counts = np.zeros(shape, np.int64)
         for batch in batches:
             for language in batch["lang"].unique().to_pylist():
                 for texts in bounded_batches(batch["text"].filter(pc.equal(batch["lang"], language)), _BATCH_BYTES):
                     found = np.concatenate([bucket for _, bucket in ngrams(texts)])
-                    totals[language] += np.bincount(found, minlength=buckets)
-        for language, total in totals.items():
-            seen = np.flatnonzero(total)
-            yield {"cell": languages.index(language) * buckets + seen, "n": total[seen]}
-
-    cells = map_batches(labelled, count_ngrams, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros((len(languages), buckets))
-    counts.flat[cells["cell"].to_numpy()] = cells["n"].to_numpy()
+                    counts[languages.index(language)] += np.bincount(found, minlength=buckets)
+        return counts
+
+    counts = total_counts(labelled, count_ngrams, shape)
     sizes = np.array(list(documents.values()), float)
     return LanguageModel(languages, np.log(sizes / sizes.sum()), _log_probabilities(counts, smoothing), ngrams)
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.llm import arrays, dart_minhash
-from spendloom.llm.columns import batch_column, bounded_batches, broadcast_if_small, map_batches, map_groups, whole_text
+from spendloom.llm.columns import batch_column, bounded_rows, broadcast_if_small, map_batches, map_groups, whole_text
 from spendloom.llm.components import connected_components
 from spendloom.session import materialize
 
@@ -54,7 +54,9 @@ def mark_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     """
     keys, classes = _find_classes(docs, similarity)
     return keys.join(broadcast_if_small(classes), "digest", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("class_size", F.lit(1)).alias("class_size")
+        "doc_id",
+        F.coalesce("class_id", "doc_id").alias("class_id"),
+        F.coalesce("class_size", F.lit(1)).alias("class_size"),
     )
 
 
@@ -149,13 +151,10 @@ def _without_hopeless(members: DataFrame, texts: DataFrame, similarity: Similari
     """
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            done = 0
-            for part in bounded_batches(batch["text"]):
-                owner, element, weight = dart_minhash.shingle_bags(part, similarity.shingle_words)
-                node, root = batch["node"].take(done + owner), batch["root"].take(done + owner)
-                yield {"node": node, "root": root, "shingle": element.view(np.int64), "weight": weight}
-                done += len(part)
+        for batch in bounded_rows(batches):
+            owner, element, weight = dart_minhash.shingle_bags(batch["text"], similarity.shingle_words)
+            node, root = batch["node"].take(owner), batch["root"].take(owner)
+            yield {"node": node, "root": root, "shingle": element.view(np.int64), "weight": weight}
 
     crowd = members.where("is_crowded").select("node", "root")
     if crowd.isEmpty():

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from spendloom.errors import SettingsError
 from spendloom.llm import arrays
-from spendloom.llm.columns import bounded_batches, map_batches, map_groups, whole_text
+from spendloom.llm.columns import bounded_rows, map_batches, map_groups, whole_text
 from spendloom.llm.tokenization import LibraryTokenizer
 from spendloom.session import materialize
 
@@ -34,22 +34,19 @@ def cut_pieces(docs: DataFrame, tokenizer: LibraryTokenizer, end_id: int, capaci
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            done = 0
-            for texts in bounded_batches(batch["text"]):
-                ids, offsets = shared.value(texts, end_id)
-                sizes = np.diff(offsets)
-                doc, piece = arrays.expand(-(-sizes // capacity))
-                stop = (sizes[doc] - 1) % capacity + 1 + piece * capacity
-                length = np.minimum(stop, capacity)
-                yield {
-                    "doc_id": batch["doc_id"].take(done + doc),
-                    "piece": piece,
-                    "start": stop - length,
-                    "length": length,
-                    "ids": arrays.binaries(ids, arrays.offsets_of(length)),
-                }
-                done += len(texts)
+        for batch in bounded_rows(batches):
+            ids, offsets = shared.value(batch["text"], end_id)
+            sizes = np.diff(offsets)
+            doc, piece = arrays.expand(-(-sizes // capacity))
+            stop = (sizes[doc] - 1) % capacity + 1 + piece * capacity
+            length = np.minimum(stop, capacity)
+            yield {
+                "doc_id": batch["doc_id"].take(doc),
+                "piece": piece,
+                "start": stop - length,
+                "length": length,
+                "ids": arrays.binaries(ids, arrays.offsets_of(length)),
+            }
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary")

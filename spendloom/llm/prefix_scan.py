@@ -26,7 +26,7 @@ _STATE_MASK = (1 << _STATE_BITS) - 1
 
 
 def into_chunks(symbols: np.ndarray, offsets: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ragged texts as the rows of a matrix, and each text's offset in rows. A text is padded with at least one ``end``."""
+    """Ragged texts as the rows of a matrix, and each text's offset in rows. At least one ``end`` pads each."""
     lengths = np.diff(offsets)
     rows = lengths // CHUNK_SYMBOLS + 1
     runs = np.column_stack([lengths, rows * CHUNK_SYMBOLS - lengths]).ravel()

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from spendloom.llm import arrays
-from spendloom.llm.columns import batch_column, bounded_batches, map_batches, whole_text, with_fields
+from spendloom.llm.columns import batch_column, bounded_rows, map_batches, whole_text, with_fields
 from spendloom.llm.text_measures import Measures
 
 _BATCH_BYTES = 1 << 19
@@ -82,7 +82,7 @@ def estimate_rules(sample: DataFrame, rules: Sequence[Rule] = RULES, report: Seq
     """Time every rule alone on ``sample``. The counts in ``report`` are needed anyway, so they cost a rule nothing."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for texts in (texts for batch in batches for texts in bounded_batches(batch["text"], _BATCH_BYTES)):
+        for texts in (batch["text"] for batch in bounded_rows(batches, _BATCH_BYTES)):
             given = Measures(text=texts)
             given.compute(report)
             for position, rule in enumerate(rules):

@@ -21,7 +21,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendloom.llm import arrays, rans
-from spendloom.llm.columns import batch_column, bounded_batches, broadcast_if_small, map_batches, whole_text
+from spendloom.llm.columns import (
+    batch_column,
+    bounded_batches,
+    broadcast_if_small,
+    map_batches,
+    total_counts,
+    whole_text,
+)
 from spendloom.llm.tokenization import ID, LibraryTokenizer, unpacked
 from spendloom.session import scratch_folder
 
@@ -125,17 +132,13 @@ def _tokenize(docs: DataFrame, tokenizer: LibraryTokenizer, end_id: int, width:
 
 
 def _count_ids(tokenized: DataFrame, size: int, width: np.dtype) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        total = np.zeros(size, np.int64)
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        counts = np.zeros(size, np.int64)
         for packed in (packed for batch in batches for packed in bounded_batches(batch["ids"])):
-            total += np.bincount(unpacked(packed, width)[0], minlength=size)
-        yield {"id": np.flatnonzero(total), "n": total[total > 0]}
-
-    by_task = map_batches(tokenized.select("ids"), count, "id long, n long")
-    totals = by_task.groupBy("id").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(size, np.int64)
-    counts[totals["id"].to_numpy()] = totals["n"].to_numpy()
-    return counts
+            counts += np.bincount(unpacked(packed, width)[0], minlength=size)
+        return counts
+
+    return total_counts(tokenized.select("ids"), count, (size,))
 
 
 def _gather_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:

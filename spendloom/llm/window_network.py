@@ -124,7 +124,8 @@ def fit(texts: pa.Array, labels: np.ndarray, schedule: Schedule = Schedule()) ->
         gradients, d_words, d_ngrams = _gradients(network, windows, labels[batch], generator)
         adam.step(gradients, pace * schedule.adam_rate)
         is_read = d_words.any(axis=1)
-        np.subtract.at(network.word_table.T, windows.word_buckets[is_read], pace * schedule.word_rate * d_words[is_read])
+        change = pace * schedule.word_rate * d_words[is_read]
+        np.subtract.at(network.word_table.T, windows.word_buckets[is_read], change)
         ngrams = np.flatnonzero(is_read[windows.ngram_words])
         change = pace * schedule.ngram_rate * d_ngrams[windows.ngram_words[ngrams]]
         np.subtract.at(network.ngram_table.T, windows.ngram_buckets[ngrams], change)

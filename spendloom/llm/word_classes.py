@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.llm import arrays
-from spendloom.llm.columns import map_batches
+from spendloom.llm.columns import map_batches, total_counts
 from spendloom.session import materialize
 
 _FOLLOWS, _PRECEDES, _ITSELF = range(3)
@@ -63,7 +63,8 @@ def exchange(
     length of ``classes`` bounds it, and all that the driver sees, however frequent the word is.
     """
     first, second = F.col("first"), F.col("second")
-    forwards = F.struct(first.alias("word"), second.alias("other"), F.when(first == second, _ITSELF).otherwise(_FOLLOWS))
+    side = F.when(first == second, _ITSELF).otherwise(_FOLLOWS)
+    forwards = F.struct(first.alias("word"), second.alias("other"), side)
     backwards = F.when(first != second, F.struct(second.alias("word"), first.alias("other"), F.lit(_PRECEDES)))
     sides = bigrams.select(F.inline(F.array(forwards, backwards)).alias("word", "other", "side"), "n").dropna()
     neighbours = materialize(sides.groupBy("word").agg(F.collect_list(F.struct("side", "other", "n")).alias("entries")))
@@ -92,16 +93,13 @@ def _contexts(batches: Iterator[pa.RecordBatch], classes: np.ndarray, size: int)
 
 
 def _count_transitions(neighbours: DataFrame, classes: np.ndarray, size: int) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        total = np.zeros((size, size))
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        counts = np.zeros((size, size))
         for word, contexts in _contexts(batches, classes, size):
-            total[classes[word]] += contexts[_FOLLOWS] + contexts[_ITSELF]
-        yield {"cell": np.flatnonzero(total), "n": total[total > 0]}
+            counts[classes[word]] += contexts[_FOLLOWS] + contexts[_ITSELF]
+        return counts
 
-    cells = map_batches(neighbours, count, "cell long, n double").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    transitions = np.zeros((size, size))
-    transitions.flat[cells["cell"].to_numpy()] = cells["n"].to_numpy()
-    return transitions
+    return total_counts(neighbours, count, (size, size)).astype(float)
 
 
 def _best_classes(

@@ -66,7 +66,8 @@ def test_scores_equal_a_plain_computation(spark, model, training):
 
     def probability(word, before, own):
         following = [count for (first, _), count in pairs.items() if first == before]
-        transition = (pairs[before, own] + len(following) * mass[own] / mass.total()) / (sum(following) + len(following))
+        share = mass[own] / mass.total()
+        transition = (pairs[before, own] + len(following) * share) / (sum(following) + len(following))
         return transition * (counts[word] + 0.1) / mass[own]
 
     assert sum(probability(word, known["cat"], known.get(word, rare)) for word in [*counts, "new"]) == pytest.approx(1)

@@ -56,7 +56,8 @@ def test_only_texts_without_a_letter_are_undetermined(spark, model):
 
 
 def test_the_whole_text_decides(spark, model):
-    assert language.identify(frame(spark, [prose("aa", 60_000) + prose("cc", 200_000)]), model).first().lang_pred == "cc"
+    docs = frame(spark, [prose("aa", 60_000) + prose("cc", 200_000)])
+    assert language.identify(docs, model).first().lang_pred == "cc"
 
 
 def test_the_filter_returns_its_rows_unchanged(spark, model):

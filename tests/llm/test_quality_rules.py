@@ -68,7 +68,8 @@ def test_rules_are_ordered_by_rejections_per_second(spark):
             pass
         return measures["n_words"] < 95
 
-    rules = [Rule("never", lambda m: m["n_words"] < 0), Rule("slow", slowly), Rule("quick", lambda m: m["n_words"] < 60)]
+    never, quick = Rule("never", lambda m: m["n_words"] < 0), Rule("quick", lambda m: m["n_words"] < 60)
+    rules = [never, Rule("slow", slowly), quick]
     cascade = quality_rules.plan_cascade(frame(spark, ["w " * n for n in range(100)]), rules, ["n_words"])
     assert [rule.name for rule in cascade.rules] == ["quick", "slow", "never"]
 

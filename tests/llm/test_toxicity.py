@@ -30,7 +30,7 @@ def network(spark):
 
 def test_gradients_equal_finite_differences():
     generator = np.random.default_rng(0)
-    weights = {name: generator.normal(size=values.shape) for name, values in gru.initial_weights(3, 2, generator).items()}
+    weights = {name: generator.normal(size=part.shape) for name, part in gru.initial_weights(3, 2, generator).items()}
     inputs, present = generator.normal(size=(5, 3, 4)), np.arange(5)[:, None] < [5, 3, 1, 4]
     upstream = generator.normal(size=4)
     gradients, d_inputs = gru.forward(weights, inputs, present)[1](upstream)
@@ -58,9 +58,11 @@ def test_one_insult_is_found_anywhere_in_a_long_text_even_in_a_new_form(spark, n
 
 
 def test_odd_rows_and_empty_tables(spark, network):
-    scores = [row.score for row in toxicity.score(with_extra_columns(frame(spark, ODD_TEXTS), "score"), network).collect()]
+    scored = toxicity.score(with_extra_columns(frame(spark, ODD_TEXTS), "score"), network)
+    scores = [row.score for row in scored.collect()]
     assert scores[:4] == [0, 0, 0, 0] and all(0 <= score <= 1 for score in scores)
-    docs = with_extra_columns(frame(spark, [None, "ka lo", "ka lo", "ka grumblewit"], [None, 1, 1, 2]), "score", "toxic")
+    docs = frame(spark, [None, "ka lo", "ka lo", "ka grumblewit"], [None, 1, 1, 2])
+    docs = with_extra_columns(docs, "score", "toxic")
     assert toxicity.keep_harmless(docs, network).collect() == docs.collect()[:3]
     assert toxicity.score(frame(spark, []), network).collect() == []
     untaught = toxicity.train(docs, spark.createDataFrame([], LABELS))
