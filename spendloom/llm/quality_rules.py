@@ -36,11 +36,12 @@ REPEATED_PASSAGES = Rule("repeated_passages", lambda m: 100 * m["n_repeat_words"
 RULES = (
     TOO_SHORT,
     REPEATED_PASSAGES,
-    Rule("repeated_lines", lambda m: 100 * m["n_dup_lines"] > 30 * m["n_lines"]),
+    Rule("repeated_lines", lambda m: 100 * m["n_dup_lines"] > 50 * m["n_lines"]),
+    Rule("doubled_words", lambda m: 100 * m["n_doubled_words"] > 35 * m["n_words"]),
     Rule("many_symbols", lambda m: 100 * m["n_symbols"] > 10 * m["n_words"]),
     Rule("short_words", lambda m: m["word_chars"] < 2 * m["n_words"]),
     Rule("long_words", lambda m: m["word_chars"] > 12 * m["n_words"]),
-    Rule("few_letters", lambda m: 100 * m["n_letter_words"] < 70 * m["n_words"]),
+    Rule("few_letters", lambda m: 100 * m["n_letter_words"] < 60 * m["n_words"]),
 )
 
 

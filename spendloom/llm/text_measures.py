@@ -87,6 +87,14 @@ def _repeated_words(measures: Measures) -> np.ndarray:
     return arrays.group_sums(is_covered, offsets)
 
 
+def _doubled_words(measures: Measures) -> np.ndarray:
+    """Words that equal the word just before them."""
+    words, offsets = arrays.flatten(measures["words"])
+    text = arrays.owners(offsets)
+    is_doubled = pc.equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False) & (text[1:] == text[:-1])
+    return np.bincount(text[1:][is_doubled], minlength=len(offsets) - 1)
+
+
 def _words_with_letter(measures: Measures) -> np.ndarray:
     words, offsets = arrays.flatten(measures["words"])
     different, word = arrays.distinct(words)
@@ -104,5 +112,6 @@ MEASURES: dict[str, Callable[[Measures], pa.Array | np.ndarray]] = {
     "n_symbols": lambda measures: _count_bytes(measures["text"], SYMBOLS),
     "n_dup_lines": _duplicate_lines,
     "n_repeat_words": _repeated_words,
+    "n_doubled_words": _doubled_words,
     "n_letter_words": _words_with_letter,
 }

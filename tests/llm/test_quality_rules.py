@@ -40,11 +40,12 @@ def test_each_rule_rejects_its_own_kind_in_any_order():
         CLEAN: None,
         CLEAN.removesuffix(" ten"): "too_short",
         f"{CLEAN} {CLEAN}": "repeated_passages",
-        f"{CLEAN}\nmenu\nmenu": "repeated_lines",
+        CLEAN + "\nmenu" * 4: "repeated_lines",
+        " ".join(f"{word} {word}" for word in CLEAN.split()): "doubled_words",
         f"{CLEAN} a#b#": "many_symbols",
         "a b c d e f g h i j": "short_words",
         f"{CLEAN} {'x' * 120}": "long_words",
-        f"{CLEAN} 11 22 33 44 55": "few_letters",
+        f"{CLEAN} 11 22 33 44 55 66 77": "few_letters",
     }
     for rules in (RULES, RULES[::-1]):
         assert Cascade(rules)(pa.array(list(cases))).field("rejected_by").to_pylist() == list(cases.values())
