@@ -27,7 +27,7 @@ _ALERT_OUTCOMES = f"""
     anomaly_id string, status string, actual_cost {MONEY}, expected_spend double, error string, raw_payload string,
     advice_source string, advice string
 """
-_ANOMALY_FLAGS = f"project_id string, {DAY} date, total_net_cost {MONEY}, upper_bound double, overspend double"
+_RUNNING_SPEND = f"project_id string, {DAY} date, total_net_cost {MONEY}, usage_month date"
 
 
 def stored(table: Table, made_by: str) -> DataFrame:
@@ -88,7 +88,10 @@ class Warehouse:
         self.alert_progress = Register(spark, f"{self.root}/alert_progress.json")
 
         # Kept current by streams.
-        self.anomaly_flags = self._table("anomaly_flags", f"{_ANOMALY_FLAGS}, usage_month date", "usage_month")
+        self.running_spend = self._table("running_spend", f"{_RUNNING_SPEND}, last_load string", "usage_month")
+        self.anomaly_flags = self._table(
+            "anomaly_flags", f"{_RUNNING_SPEND}, upper_bound double, overspend double", "usage_month"
+        )
         self.alert_incidents = self._table(
             "alert_incidents", f"{incidents.INCIDENT_SCHEMA}, last_month date", "last_month"
         )

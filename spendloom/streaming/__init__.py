@@ -1,6 +1,6 @@
 """Structured Streaming forms of the jobs.
 
 Each takes a streaming DataFrame and a warehouse, and returns the started query. Checkpoints live in the
-warehouse, and every batch is written so that a replay changes nothing. None sets a watermark, because
-billing corrections can be of any age.
+warehouse, and every batch is written so that a replay changes nothing. Billing corrections can be of any age,
+so no stream sets a watermark or keeps state in Spark: what it has seen lies in partitioned tables.
 """

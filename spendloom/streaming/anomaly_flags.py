@@ -12,6 +12,7 @@ from spendloom.errors import SpendloomError
 from spendloom.functions.dates import usage_month
 from spendloom.functions.money import totals
 from spendloom.operators import baseline, line_items, summary
+from spendloom.operators.pruning import days_of
 from spendloom.operators.series import COST, DAY, PROJECT, PROJECT_DAY
 from spendloom.plans.warehouse import Warehouse
 from spendloom.session import materialize
@@ -24,15 +25,27 @@ def store_bands(warehouse: Warehouse, spend: DataFrame) -> None:
     warehouse.weekday_bands.overwrite(baseline.weekday_bands(baseline.baseline_scores(spend, warehouse.settings)))
 
 
-def _update_flags(warehouse: Warehouse, changed_totals: DataFrame, _: str) -> None:
-    """Re-check the project-days whose total changed. The totals are absolute, so a replay is harmless."""
-    changed = materialize(changed_totals.select("*", usage_month()))
-    months = changed.agg(F.collect_set("usage_month")).first()[0]
-    flags = baseline.overspent_days(changed, warehouse.weekday_bands.read())
-    if months:
-        warehouse.anomaly_flags.update(
-            lambda stored: stored.join(changed, PROJECT_DAY, "left_anti").unionByName(flags), usage_month=months
-        )
+def _add_batch(warehouse: Warehouse, items: DataFrame, load_id: str) -> None:
+    """Add a batch to the running totals of its months, unless they have it already, and check those months again."""
+    settings, running = warehouse.settings, warehouse.running_spend
+    arrivals = materialize(
+        summary.with_net_cost(line_items.cost_rows(items), settings.net_cost)
+        .where(F.col(PROJECT).isNotNull() & (F.col(DAY) >= settings.first_spend_day))
+        .groupBy(*PROJECT_DAY, usage_month())
+        .agg(*totals(COST))
+    )
+
+    def add(stored: DataFrame) -> DataFrame:
+        both = stored.drop("last_load").unionByName(arrivals)
+        return both.groupBy(*PROJECT_DAY, "usage_month").agg(*totals(COST), F.lit(load_id).alias("last_load"))
+
+    if months := days_of(arrivals, "usage_month"):
+        running.finish_update()
+        if running.read(usage_month=months).where(F.col("last_load") == load_id).isEmpty():
+            running.update(add, usage_month=months)
+        spend = running.read(usage_month=months).drop("last_load")
+        flags = baseline.overspent_days(spend, warehouse.weekday_bands.read())
+        warehouse.anomaly_flags.replace(flags, usage_month=months)
 
 
 def stream_anomaly_flags(
@@ -40,18 +53,13 @@ def stream_anomaly_flags(
 ) -> StreamingQuery:
     """Keep ``anomaly_flags`` equal to the project-days whose running net cost is above their stored band.
 
-    Spark's state holds one sum per project and day. A correction that brings a day back inside its band
-    withdraws the flag. Rows ingested after ``through`` are ignored.
+    The sums are a table by month, so a batch touches only its own months, and the modelled history moves on with
+    the clock. A correction that brings a day back inside its band withdraws the flag. Rows ingested after
+    ``through`` are ignored.
     """
     if not warehouse.weekday_bands.exists():
         raise SpendloomError(f"{warehouse.weekday_bands.path} does not exist; train, or store the bands, first")
     settings = warehouse.settings
     arrived = line_items.ingested(exports.billing_export(export), settings.start_date, through)
     items = line_items.with_usage_day(arrived, settings.time_zone)
-    running_totals = (
-        summary.with_net_cost(line_items.cost_rows(items), settings.net_cost)
-        .where(F.col(PROJECT).isNotNull() & (F.col(DAY) >= settings.first_spend_day))
-        .groupBy(PROJECT_DAY)
-        .agg(*totals(COST))
-    )
-    return runner.start(running_totals, warehouse, "anomaly-flags", _update_flags, continuous, "update")
+    return runner.start(items, warehouse, "anomaly-flags", _add_batch, continuous)

@@ -31,12 +31,7 @@ def arriving_files(spark: SparkSession, folder: str, schema: str, max_files: int
 
 
 def start(
-    rows: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    write: BatchWriter,
-    continuous: Continuous | None,
-    output_mode: str = "append",
+    rows: DataFrame, warehouse: Warehouse, name: str, write: BatchWriter, continuous: Continuous | None
 ) -> StreamingQuery:
     """Resume the stream called ``name``. Unless ``continuous``, it works off what has arrived and stops."""
 
@@ -45,8 +40,7 @@ def start(
 
     trigger = {"processingTime": continuous.interval} if continuous else {"availableNow": True}
     return (
-        rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
+        rows.writeStream.option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
         .trigger(**trigger)
         .foreachBatch(write_batch)
         .start()
