@@ -66,7 +66,7 @@ class Backtracker:
 class BytePairCodec(BuiltPerWorker):
     """Encodes and decodes batches as the ``tokenizers`` library does with the file at ``path``.
 
-    The strings of special tokens in a text become those tokens, and none is added. Only the driver reads the file.
+    The strings of special tokens in a text become those tokens, and none is added. Executors do not need the file.
     """
 
     def __init__(self, path: str) -> None:

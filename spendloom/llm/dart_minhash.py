@@ -19,6 +19,7 @@ from spendloom.llm import arrays
 
 # The distribution function of the number of darts in a region of area 1.
 _POISSON = np.cumsum([math.exp(-1) / math.factorial(darts) for darts in range(18)])
+_ELEMENTS_AT_ONCE = 1 << 16
 
 
 class Bags(NamedTuple):
@@ -28,6 +29,9 @@ class Bags(NamedTuple):
     element: np.ndarray
     weight: np.ndarray
 
+    def part(self, entries: slice | np.ndarray) -> Bags:
+        return Bags(*(column[entries] for column in self))
+
 
 def shingle_bags(texts: pa.Array, width: int) -> Bags:
     """The hashed runs of ``width`` lower-case words of each text, weighted by how often they occur there.
@@ -54,10 +58,10 @@ def signatures(bags: Bags, size: int) -> np.ndarray:
     # By this time 95% of sets have a dart in every coordinate. The others are given twice as long, and so on.
     horizon = size * (math.log(size) + 3) / totals
     while len(bags.owner):
-        owner, dart, time = _hits(bags, horizon)
-        np.minimum.at(earliest.ravel(), owner * size + (_uniform(dart, 0) * size).astype(np.int64), time)
-        unfinished = np.isinf(earliest).any(axis=1)[bags.owner]
-        bags, horizon = Bags(*(column[unfinished] for column in bags)), 2 * horizon
+        for first in range(0, len(bags.owner), _ELEMENTS_AT_ONCE):
+            owner, dart, time = _hits(bags.part(slice(first, first + _ELEMENTS_AT_ONCE)), horizon)
+            np.minimum.at(earliest.ravel(), owner * size + (_uniform(dart, 0) * size).astype(np.int64), time)
+        bags, horizon = bags.part(np.isinf(earliest).any(axis=1)[bags.owner]), 2 * horizon
     return earliest
 
 
@@ -95,14 +99,16 @@ def similarities(bags: Bags, columns_at_once: int = 8192) -> np.ndarray:
     """The exact weighted Jaccard similarity between all of a few sets with whole weights."""
     # With one column per unit of weight, the sum of the smaller weights of two sets is the product of their rows.
     entry, unit = arrays.expand(bags.weight)
-    _, column, holders = np.unique(arrays.mix(bags.element[entry], unit), return_inverse=True, return_counts=True)
-    is_shared = holders > 1
-    row, column = bags.owner[entry][is_shared[column]], (np.cumsum(is_shared) - 1)[column[is_shared[column]]]
-    totals, columns = np.bincount(bags.owner, bags.weight), is_shared.sum()
+    units = arrays.mix(bags.element[entry], unit)
+    order = np.argsort(units)
+    repeats = np.pad(units[order[1:]] == units[order[:-1]], 1)
+    is_shared = repeats[:-1] | repeats[1:]
+    row, column = bags.owner[entry[order[is_shared]]], np.cumsum(~repeats[:-1][is_shared]) - 1
+    totals = np.bincount(bags.owner, bags.weight)
     overlap = np.zeros((len(totals), len(totals)))
-    for first in range(0, columns, columns_at_once):
-        here = (column >= first) & (column < first + columns_at_once)
-        incidence = np.zeros((len(totals), min(columns_at_once, columns - first)), np.float32)
+    for first in range(0, column.max(initial=-1) + 1, columns_at_once):
+        here = slice(*column.searchsorted([first, first + columns_at_once]))
+        incidence = np.zeros((len(totals), column[here][-1] - first + 1), np.float32)
         incidence[row[here], column[here] - first] = 1
         overlap += incidence @ incidence.T
     np.fill_diagonal(overlap, totals)

@@ -24,6 +24,7 @@ MAX_CELLS = 1 << 25
 
 _SPACE = ord(" ")
 _BATCH_BYTES = 1 << 18
+_SPAN = 1 << 16
 
 
 @cache
@@ -42,18 +43,26 @@ class NGrams:
     bits: int = 17
 
     def __call__(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each length, the text and the bucket of every n-gram."""
+        """The text and the bucket of every n-gram, in parts of bounded size however long a text is."""
         points, offsets = arrays.code_points(pc.utf8_lower(texts))
         is_gap = (points < 128) & ~_is_letter()[points]
         follows_word = np.concatenate([[False], ~is_gap])
         follows_word[offsets] = False
         stays = ~is_gap | follows_word[:-1]
         points, text = np.where(is_gap, _SPACE, points)[stays], arrays.owners(offsets)[stays]
-        hashes = np.zeros(len(points) + 1, np.uint64)
+        for start in range(0, len(points), _SPAN):
+            span = slice(start, start + _SPAN + self.longest - 1)
+            yield self._starting_in_span(points[span], text[span])
+
+    def _starting_in_span(self, points: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        hashes, owners, buckets = np.zeros(len(points) + 1, np.uint64), [], []
         for last in range(self.longest):
             hashes = (hashes[:-1] + points[last:]) * arrays.GOLDEN
             in_one_text = text[: len(hashes)] == text[last:]
-            yield text[last:][in_one_text], (hashes[in_one_text] >> 64 - self.bits).view(np.int64)
+            in_one_text[_SPAN:] = False
+            owners.append(text[last:][in_one_text])
+            buckets.append((hashes[in_one_text] >> 64 - self.bits).view(np.int64))
+        return np.concatenate(owners), np.concatenate(buckets)
 
 
 @dataclass(frozen=True)
@@ -78,11 +87,12 @@ class LanguageModel:
 
     def _log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """The product of the batch's sparse count matrix with the log-probabilities."""
-        bits = self.ngrams.bits
-        occurrences = np.concatenate([text << bits | bucket for text, bucket in self.ngrams(texts)])
-        cells, counts = np.unique(occurrences, return_counts=True)
-        text, bucket = cells >> bits, cells & (1 << bits) - 1
-        return np.column_stack([np.bincount(text, counts * row[bucket], len(texts)) for row in self.log_probability])
+        bits, totals = self.ngrams.bits, np.zeros((len(self.languages), len(texts)))
+        for text, bucket in self.ngrams(texts):
+            cells, counts = np.unique(text << bits | bucket, return_counts=True)
+            text, bucket = cells >> bits, cells & (1 << bits) - 1
+            totals += [np.bincount(text, counts * row[bucket], len(texts)) for row in self.log_probability]
+        return totals.T
 
 
 def train(labelled: DataFrame, ngrams: NGrams = NGrams(), smoothing: float = 0.1) -> LanguageModel:

@@ -21,7 +21,7 @@ from spendloom.llm.splitter import Splitter
 
 
 class TokenCounter(BuiltPerWorker):
-    """Counts tokens as the ``tokenizers`` library does with the file at ``path``. Only the driver reads the file.
+    """Counts tokens as the ``tokenizers`` library does with the file at ``path``. Executors do not need the file.
 
     The string of a special token counts as that one token, and none is added.
     """

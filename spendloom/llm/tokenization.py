@@ -96,7 +96,7 @@ class PieceMemo:
 
 
 class LibraryTokenizer(BuiltPerWorker):
-    """A ``tokenizer.json`` without added special tokens, truncation or padding. Only the driver reads the file."""
+    """A ``tokenizer.json`` without added special tokens, truncation or padding. Executors do not need the file."""
 
     def __init__(self, path: str) -> None:
         self._definition = Path(path).read_text(encoding="utf-8")

@@ -60,7 +60,7 @@ def exchange(
     """Improve ``classes[word]`` for the bigram counts ``first``, ``second``, ``n``; also count the class bigrams.
 
     Words move only among the first ``free_classes``. A word's row has one entry per neighbour and side, so the
-    length of ``classes`` bounds it, and all that the driver sees, however frequent the word is.
+    length of ``classes`` bounds it, and all that is collected, however frequent the word is.
     """
     first, second = F.col("first"), F.col("second")
     side = F.when(first == second, _ITSELF).otherwise(_FOLLOWS)

@@ -3,6 +3,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from spendloom.errors import SettingsError
@@ -46,6 +48,11 @@ def test_posterior_equals_naive_bayes_over_unhashed_ngrams(spark):
     assert found.score == pytest.approx(max(joint.values()) / sum(joint.values()), rel=1e-5)
 
 
+def test_every_ngram_of_a_long_text_is_counted_once():
+    owners = [text for text, _ in language.NGrams()(pa.array(["ab" * 100_000, "", "abc"]))]
+    assert np.bincount(np.concatenate(owners)).tolist() == [599_997, 0, 6]
+
+
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
     found = by_id(language.identify(with_extra_columns(frame(spark, ODD_TEXTS), "score", "lang_pred"), model))
     for doc_id, text in enumerate(ODD_TEXTS):

@@ -50,13 +50,12 @@ def corpus():
 
 def test_signatures_agree_as_often_as_the_weighted_similarity():
     generator = np.random.default_rng(0)
-    for elements in (1, 7, 5000):
+    for elements in (1, 7, 50_000):
         weights = generator.exponential(6, (2, elements))
         bags = Bags(np.repeat([0, 1], elements), np.tile(np.arange(elements, dtype=np.uint64), 2), weights.ravel())
         first, second = dart_minhash.signatures(bags, 8000)
         assert (first == second).mean() == pytest.approx(weights.min(0).sum() / weights.max(0).sum(), abs=0.02)
-        alone = Bags(*(column[:elements] for column in bags))
-        assert np.array_equal(dart_minhash.signatures(alone, 8000)[0], first)
+        assert np.array_equal(dart_minhash.signatures(bags.part(slice(elements)), 8000)[0], first)
 
 
 def test_similarities_equal_a_plain_count():
