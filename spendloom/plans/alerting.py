@@ -131,8 +131,8 @@ class AlertHandler:
 
     def _store(self, progress: AlertProgress, load_id: str, decided: DataFrame) -> DataFrame:
         warehouse = self.warehouse
-        as_of, table = warehouse.settings.as_of, warehouse.alert_outcomes
-        outbox = messages.render(alert_log.log_rows(decided, as_of, "project_name"))
+        logged_at, table = progress.next_timestamp(warehouse.settings.as_of), warehouse.alert_outcomes
+        outbox = messages.render(alert_log.log_rows(decided, logged_at, "project_name"))
         outcomes = decided.withColumns(
             {"actual_cost": F.col("total_net_cost").try_cast(MONEY), "expected_spend": F.col("forecast_upper_bound")}
         )
@@ -141,10 +141,10 @@ class AlertHandler:
         run_concurrently(
             warehouse.spark,
             lambda: warehouse.alert_outbox.put_load(outbox, load_id),
-            lambda: warehouse.alert_log.put_load(alert_log.log_rows(decided, as_of), load_id),
+            lambda: warehouse.alert_log.put_load(alert_log.log_rows(decided, logged_at), load_id),
         )
         written = table.put_load(schemas.padded(outcomes, table.schema), load_id, F.max("call_id").alias("highest"))
-        progress.after(load_id, written.metrics["highest"]).store(warehouse)
+        progress.after(load_id, logged_at, written.metrics["highest"]).store(warehouse)
         return table.read(load_id=[load_id])
 
 

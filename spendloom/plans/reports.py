@@ -35,8 +35,8 @@ class Reports:
         run_concurrently(spark, *[partial(rows.write.parquet, f"{output}/{name}") for name, rows in reports.items()])
         return {name: spark.read.schema(rows.schema).parquet(f"{output}/{name}") for name, rows in reports.items()}
 
-    def in_scope(self, rows: DataFrame, day: str = DAY) -> DataFrame:
-        return rows if self.days is None else rows.where(F.col(day).between(*self.days))
+    def in_scope(self, rows: DataFrame) -> DataFrame:
+        return rows if self.days is None else rows.where(F.col(DAY).between(*self.days))
 
     def _with_net_cost(self, rows: DataFrame) -> DataFrame:
         return summary.with_net_cost(self.in_scope(rows), self.warehouse.settings.net_cost)
@@ -59,6 +59,14 @@ def _monthly_credits(reports: Reports) -> DataFrame:
     return credits.monthly_credit_report(credits.daily_credits(reports.costs, after))
 
 
+def _invoice_bridge(reports: Reports) -> DataFrame:
+    """An invoice can bring in usage of any age, so the scope selects months of the result instead of usage days."""
+    bridge = allocation.invoice_bridge(Reports(reports.warehouse).costs)
+    if reports.days is None:
+        return bridge
+    return bridge.where(F.col("month").between(*(f"{day:%Y%m}" for day in reports.days)))
+
+
 def _forecast(build: Callable[[DataFrame, float, int], DataFrame], reports: Reports) -> DataFrame:
     model = reports.warehouse.settings.model
     return reports.in_scope(build(reports.models, model.report_level, model.report_horizon))
@@ -88,7 +96,7 @@ REPORTS: dict[str, Callable[[Reports], DataFrame]] = {
     "daily_health": lambda reports: quality.daily_health(reports.costs),
     "daily_credits": lambda reports: credits.daily_credits(reports.costs),
     "monthly_credit_report": _monthly_credits,
-    "invoice_month_close": lambda reports: allocation.invoice_bridge(reports.costs),
+    "invoice_month_close": _invoice_bridge,
     "net_cost_definitions": lambda reports: allocation.net_cost_definitions(reports.costs),
     "regional_spend": lambda reports: allocation.regional_spend(reports.costs, reports.warehouse.geo_regions.read()),
     "service_category_spend": lambda reports: taxonomy.service_spend(reports.costs),

@@ -28,6 +28,8 @@ def test_a_report_from_the_stored_summary_equals_its_query(summarized, damaged_t
 def test_reports_can_be_narrowed_and_name_what_is_missing(summarized):
     days = (october(3), october(4))
     assert values(Reports(summarized, days)["daily_health"], "usage_start_date") == list(days)
+    invoices = Reports(summarized)["invoice_month_close"].where("month = '202510'")
+    assert values(Reports(summarized, days)["invoice_month_close"]) == values(invoices) != []
     with pytest.raises(SpendloomError, match="run 'train' first"):
         Reports(summarized)["total_forecast"]
 

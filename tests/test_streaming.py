@@ -108,14 +108,16 @@ def test_incidents_carry_across_batches_and_a_replay_does_not_suppress_itself(sp
     assert (alerting.ready_messages(warehouse).count(), warehouse.alert_log.read().count()) == (2, 4)
 
 
-def test_the_stream_sends_an_undelivered_alert_again(spark, warehouse, deliver):
+def test_the_stream_sends_an_undelivered_alert_again_once_even_if_no_time_passes(spark, warehouse, deliver):
     def start(rows):
         return alerts.stream_alert_calls(alerting.AlertHandler(warehouse, costs_of(spark, item(1, 10))), rows)
 
     deliver(calls_of(spark, request(1)), start)
-    alerting.record_failed_deliveries(warehouse, failure_receipts(alerting.ready_messages(warehouse)))
-    deliver(calls_of(spark, request(1), first_id=2), start)
-    assert values(warehouse.alert_outcomes.read(), "status") == ["sent", "sent"]
+    receipts = failure_receipts(alerting.ready_messages(warehouse))
+    for call_id in (2, 3):
+        alerting.record_failed_deliveries(warehouse, receipts)
+        deliver(calls_of(spark, request(1), first_id=call_id), start)
+    assert values(warehouse.alert_outcomes.read(), "call_id", "status") == [(1, "sent"), (2, "sent"), (3, "suppressed")]
 
 
 def test_a_late_row_joins_two_incidents(spark, warehouse, deliver):
