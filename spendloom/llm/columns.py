@@ -61,9 +61,10 @@ def batch_column(
     _let_local_workers_import()
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
-    def by_batch(column: pa.Array) -> pa.Array:
-        parts = [compute(batch).cast(arrow_type) for batch in bounded_batches(column, batch_bytes)]
-        return pa.chunked_array(parts, arrow_type).combine_chunks()
+    def by_batch(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            for batch in bounded_batches(column, batch_bytes):
+                yield compute(batch).cast(arrow_type)
 
     return F.arrow_udf(by_batch, returns)(values)
 
