@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from spendloom.llm import arrays, gru
+from spendloom.llm.columns import bounded_batches
 
 WINDOW_WORDS, WINDOW_STRIDE = 32, 24
 
@@ -24,6 +25,7 @@ _EMBEDDING, _HIDDEN = 8, 12
 _WINDOWS_AT_ONCE = 384
 _WINDOW_NOISE = 0.3
 _SHRINK_EVERY = 10
+_PRIOR_COUNT, _CLEAR_RATIO = 10, 5
 
 
 class Windows:
@@ -45,6 +47,11 @@ class Windows:
         # Steps past the end of a text hold one more word, whose embedding is zero.
         self.words = np.append(word[spelling], len(words))[np.where(self.present, position, -1)]
 
+    def texts_per_word(self) -> np.ndarray:
+        """In how many of the texts each distinct word occurs."""
+        pairs = np.unique((arrays.owners(self.offsets) << 32 | self.words)[self.present])
+        return np.bincount(pairs & 0xFFFFFFFF).astype(float)
+
 
 def _character_ngrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The word and the bucket of every n-gram of UTF-8 bytes. A space marks both ends of a word."""
@@ -98,7 +105,7 @@ class Schedule:
     every step, so a feature keeps its weight only by turning up again and again, and single texts are not memorized.
     """
 
-    steps: int = 240
+    steps: int = 200
     texts_per_label: int = 16
     adam_rate: float = 0.01
     word_rate: float = 0.3
@@ -116,6 +123,7 @@ def fit(texts: pa.Array, labels: np.ndarray, schedule: Schedule = Schedule()) ->
         network.weights["offset"][:] = -20
         return network
     by_label = [np.flatnonzero(labels == label) for label in np.unique(labels)]
+    tables += _first_embeddings(network.weights, texts, labels)
     adam = _Adam(network.weights)
     for step in range(schedule.steps):
         pace = min(1, 2 * (1 - step / schedule.steps))
@@ -135,13 +143,32 @@ def fit(texts: pa.Array, labels: np.ndarray, schedule: Schedule = Schedule()) ->
     return network
 
 
+def _first_embeddings(weights: gru.Weights, texts: pa.Array, labels: np.ndarray) -> np.ndarray:
+    """Start the features that are clearly more common under label 1 in the direction that raises the output.
+
+    With few examples, the gradient through single windows would not tell those from the words around them.
+    """
+    counts = np.zeros((2, 2, 1 << _BUCKET_BITS))
+    for label, (by_word, by_ngram) in enumerate(counts):
+        for windows in map(Windows, bounded_batches(texts.filter(labels == label))):
+            holders = windows.texts_per_word()
+            np.add.at(by_word, windows.word_buckets, holders)
+            np.add.at(by_ngram, windows.ngram_buckets, holders[windows.ngram_words])
+    shares = (counts.sum(axis=(1, 2), keepdims=True) + 1) / (counts.sum() + 2)
+    rates = counts / shares + _PRIOR_COUNT
+    evidence = np.maximum(np.log(rates[1] / rates[0] / _CLEAR_RATIO), 0)
+    _, backward = gru.forward(weights, np.zeros((1, 2 * _EMBEDDING, 1), np.float32), np.ones((1, 1), bool))
+    direction = backward(np.ones(1, np.float32))[1].reshape(2, _EMBEDDING, 1)
+    return 2 * evidence[:, None].astype(np.float32) * direction / np.linalg.norm(direction, axis=1, keepdims=True)
+
+
 def _gradients(
     network: WindowNetwork, windows: Windows, labels: np.ndarray, generator: np.random.Generator
 ) -> tuple[gru.Weights, np.ndarray, np.ndarray]:
     """The gradients of the log loss: of the weights, and of each distinct word's embedding and n-gram sum."""
     embedded = network.embed(windows)
     logits = network.window_logits(windows, embedded)
-    # Noise lets every window that is close to the highest have its turn. At first, that is all of them.
+    # Noise lets every window that is close to the highest have its turn.
     ranking = np.lexsort((logits + generator.gumbel(0, _WINDOW_NOISE, len(logits)), arrays.owners(windows.offsets)))
     chosen = ranking[windows.offsets[1:] - 1]
     logits, backward = network.read(windows, embedded, chosen)
