@@ -7,6 +7,8 @@ from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendloom.sources.schemas import local_rows
+
 ODD_TEXTS = [
     None,
     "",
@@ -31,8 +33,8 @@ TRICKY_TEXTS = st.lists(st.sampled_from(_FRAGMENTS) | st.text(max_size=2), max_s
 
 
 def frame(spark: SparkSession, texts: list, ids: list | None = None) -> DataFrame:
-    rows = list(zip(range(len(texts)) if ids is None else ids, texts))
-    return spark.createDataFrame(rows, "doc_id long, text string").coalesce(3)
+    rows = [{"doc_id": doc_id, "text": text} for doc_id, text in zip(ids or range(len(texts)), texts)]
+    return local_rows(spark, "doc_id long, text string", rows).coalesce(3)
 
 
 def with_extra_columns(docs: DataFrame, *names: str) -> DataFrame:
