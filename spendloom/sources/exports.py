@@ -29,8 +29,8 @@ def read_source(spark: SparkSession, source: str, schema: str | None = None) ->
 def _double_amounts(actual: DataType, declared: DataType, path: str = "") -> Iterator[str]:
     """The declared amounts that ``actual`` holds as doubles."""
     if isinstance(declared, StructType):
-        for field in declared:
-            yield from _double_amounts(actual[field.name].dataType, field.dataType, f"{path}.{field.name}".lstrip("."))
+        for name in set(declared.names) & set(actual.names):
+            yield from _double_amounts(actual[name].dataType, declared[name].dataType, f"{path}.{name}".lstrip("."))
     elif isinstance(declared, ArrayType):
         yield from _double_amounts(actual.elementType, declared.elementType, path)
     elif isinstance(actual, DoubleType):
