@@ -121,6 +121,15 @@ def _count_bigrams(texts: DataFrame, words: pa.Array) -> DataFrame:
     return pairs.selectExpr(f"int(pair div {size}) as first", f"int(pair % {size}) as second", "n")
 
 
+def _most_frequent(vocabulary: DataFrame, at_most: int) -> pa.Table:
+    """The words of as many frequency bands as fit, in falling order. A histogram finds them without a global sort."""
+    band = F.floor(8 * F.log2("n")).alias("band")
+    histogram = sorted(vocabulary.groupBy(band).count().collect(), reverse=True)
+    fitting = np.searchsorted(np.cumsum([words for _, words in histogram]), at_most, "right")
+    chosen = vocabulary.where(band.isin([number for number, _ in histogram[:fitting]]))
+    return chosen.toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+
+
 def train(docs: DataFrame, settings: ClassModelSettings = ClassModelSettings()) -> ClassModel:
     """Count all tokens and bigrams of all whole texts, and cluster. Repeated rows count each time."""
     texts = docs.select(whole_text().alias("text"))
@@ -128,7 +137,7 @@ def train(docs: DataFrame, settings: ClassModelSettings = ClassModelSettings())
     is_end = F.col("word") == END
     totals = vocabulary.agg(F.count("*"), F.sum("n"), F.sum(F.when(is_end, F.col("n")))).first()
     distinct, tokens, ends = (total or 0 for total in totals)
-    top = vocabulary.where(~is_end).orderBy(F.desc("n"), "word").limit(settings.broadcast_words).toArrow()
+    top = _most_frequent(vocabulary.where(~is_end), settings.broadcast_words)
     words = pa.concat_arrays([pa.array([END]), *top["word"].cast(pa.string()).chunks])
     counts = np.concatenate([[ends], top["n"].to_numpy(), [0]])
 
