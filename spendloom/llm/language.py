@@ -114,8 +114,8 @@ def train(labelled: DataFrame, ngrams: NGrams = NGrams(), smoothing: float = 0.1
         for batch in batches:
             for language in batch["lang"].unique().to_pylist():
                 for texts in bounded_batches(batch["text"].filter(pc.equal(batch["lang"], language)), _BATCH_BYTES):
-                    found = np.concatenate([bucket for _, bucket in ngrams(texts)])
-                    counts[languages.index(language)] += np.bincount(found, minlength=buckets)
+                    for _, found in ngrams(texts):
+                        counts[languages.index(language)] += np.bincount(found, minlength=buckets)
         return counts
 
     counts = total_counts(labelled, count_ngrams, shape)

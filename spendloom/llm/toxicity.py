@@ -38,7 +38,10 @@ def train(
     bytes_per_label: int = 16 << 20,
     schedule: Schedule = Schedule(),
 ) -> WindowNetwork:
-    """Fit a network on the `training_sample`. The result does not depend on how the tables are partitioned."""
+    """Fit a network on the `training_sample`. The result does not depend on how the tables are partitioned.
+
+    If only one label occurs, every text scores close to that label; if none does, close to 0.
+    """
     sample = training_sample(docs, labels, texts_per_label, bytes_per_label).toArrow().sort_by("text")
     return window_network.fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), schedule)
 
