@@ -4,7 +4,8 @@
    band share a *bucket*.
 2. Each node moves to the lowest node it shares a bucket with, and these neighbourhoods are compared exactly. That
    sends a text at most twice and settles nearly every bucket, however large a group of copies is.
-3. In a bucket that still holds several classes, all that lie outside its largest class are compared with the rest.
+3. In a bucket that still holds several classes, the nodes outside its largest class are compared with all others,
+   except where a bound rules a link out.
 
 Comparisons run on *tiles* of bounded size, which return a spanning set of links and never all pairs. No bucket is
 capped: two similar texts that share a bucket always end in one class, and no link is made on an estimate.
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from spendloom.llm import arrays, dart_minhash
 from spendloom.llm.columns import batch_column, bounded_rows, broadcast_if_small, map_batches, map_groups, whole_text
 from spendloom.llm.components import connected_components
+from spendloom.operators.ranking import top_k
 from spendloom.session import materialize
 
 _SKETCH_BYTES = 1 << 16
@@ -143,12 +145,8 @@ def _unsettled(members: DataFrame, neighbourhoods: DataFrame, roots: DataFrame)
     return members.join(_side_table(buckets.where("is_open")), "bucket").drop("anchor", "tile", "is_open")
 
 
-def _without_hopeless(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Thin out buckets that exceed a tile, by a bound that loses no link.
-
-    Such a bucket comes from a passage that many texts share. A text can reach the threshold with another class
-    only if at least that share of its shingles occurs in other classes, which takes linear work to find out.
-    """
+def _excess(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per node, its shingles that no other class has, in proportion to the others; null if there are no others."""
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in bounded_rows(batches):
@@ -156,16 +154,34 @@ def _without_hopeless(members: DataFrame, texts: DataFrame, similarity: Similari
             node, root = batch["node"].take(owner), batch["root"].take(owner)
             yield {"node": node, "root": root, "shingle": element.view(np.int64), "weight": weight}
 
-    crowd = members.where("is_crowded").select("node", "root")
+    bags = map_batches(texts, shingles, "node long, root long, shingle long, weight long")
+    spread = bags.groupBy("shingle").agg((F.min("root") != F.max("root")).alias("is_common")).where("is_common")
+    excess = F.sum("weight") / F.sum(F.when(F.col("is_common"), F.col("weight"))) - 1
+    return bags.join(_side_table(spread), "shingle", "left").groupBy("node").agg(excess.alias("excess"))
+
+
+def _without_hopeless(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Thin out buckets that exceed a tile, in linear time and by a bound that loses no link.
+
+    Such a bucket comes from a passage that many texts share, or from large classes that are somewhat alike. Texts
+    of different classes are no more similar than ``1 / (1 + excess of one + excess of the other)``, so a text can
+    leave if it fails even beside the lowest excess that another class has in the bucket.
+    """
+    crowd = members.where("is_crowded")
     if crowd.isEmpty():
         return members
-    crowd = texts.join(_side_table(crowd.distinct()), "node")
-    bags = map_batches(crowd, shingles, "node long, root long, shingle long, weight long")
-    spread = bags.groupBy("shingle").agg((F.min("root") != F.max("root")).alias("is_common")).where("is_common")
-    share = F.sum(F.when(F.col("is_common"), F.col("weight"))) / F.sum("weight")
-    shares = bags.join(_side_table(spread), "shingle", "left").groupBy("node").agg(share.alias("share"))
-    hopeful = _side_table(shares.where(F.col("share") >= similarity.threshold - _ROUNDING))
-    return members.join(hopeful, "node", "left").where("not is_crowded or share is not null").drop("share")
+    crowd_texts = texts.join(_side_table(crowd.select("node", "root").distinct()), "node")
+    crowd = crowd.join(_side_table(_excess(crowd_texts, similarity).dropna()), "node")
+    by_class = crowd.groupBy("bucket", "root").agg(F.min("excess").alias("excess"))
+    lowest_two = (
+        top_k(by_class, ["bucket"], [F.asc("excess")], 2, "rank")
+        .groupBy("bucket")
+        .agg(F.collect_list(F.struct("root", "excess")).alias("lowest"))
+    )
+    partner = F.array_min(F.filter("lowest", lambda other: other["root"] != F.col("root"))["excess"])
+    best_case = 1 / (1 + F.col("excess") + partner)
+    hopeful = crowd.join(_side_table(lowest_two), "bucket").where(best_case >= similarity.threshold - _ROUNDING)
+    return materialize(members.where("not is_crowded").union(hopeful.select(members.columns)))
 
 
 def _bucket_tiles(members: DataFrame) -> DataFrame:

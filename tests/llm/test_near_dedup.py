@@ -84,6 +84,22 @@ def test_classes_equal_those_of_all_pairs(spark, similarity):
     assert [found[n][1:] for n in range(len(texts))] == [(root, expected.count(root)) for root in expected]
 
 
+def test_two_large_classes_in_one_bucket_are_not_compared_pair_by_pair(spark, monkeypatch):
+    generator, links, sent = random.Random(1), near_dedup._links, []
+    passage = words(generator, 170)
+    originals = [passage + words(generator, 30) for _ in range(2)]
+    texts = [" ".join([*original, f"copy{number}"]) for original in originals for number in range(300)]
+
+    def counting_links(members, *arguments):
+        sent.append(members.selectExpr("explode(tiles)").count())
+        return links(members, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_links", counting_links)
+    marked = near_dedup.mark_near_copies(frame(spark, texts), Similarity(block_texts=20))
+    assert Counter(row.class_id for row in marked.collect()) == {0: 300, 300: 300}
+    assert len(sent) == 2 and sum(sent) <= 2 * len(texts)
+
+
 def test_odd_rows_keep_one_of_each_class(spark):
     # The last three have 4 of 5 shingles in common, exactly the threshold, and then 3 of 6.
     rows = [(3, None), (4, " \n"), (None, ""), (5, "Two  words"), (5, "Two  words"), (6, "two\twords"), (5, "other")]
