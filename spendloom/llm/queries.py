@@ -107,7 +107,7 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with its class of near copies, and whether it is the one that stays."""
+    """Every document with its class of near copies, and whether its id is the one that stays."""
     marked = near_dedup.mark_near_copies(documents(spark, folder))
     return marked.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
 
