@@ -105,7 +105,9 @@ class AlertHandler:
 
     def _answer(self, progress: AlertProgress, load_id: str, calls: DataFrame, stream: str | None = None) -> DataFrame:
         decoded = materialize(alert_calls.decode(self._unanswered(calls, progress)))
-        if decoded.isEmpty():
+        # Leftovers of a stopped attempt must be replaced even by nothing, or a later mark would release them.
+        written_first = (self.warehouse.alert_outbox, self.warehouse.alert_log)
+        if decoded.isEmpty() and not any(table.partitions(load_id=[load_id]) for table in written_first):
             return self.warehouse.alert_outcomes.read(load_id=[])
         accepted, rules = alert_calls.accepted(decoded), self.warehouse.settings.alerts
         log = self._log_near(pruning.days_of(accepted, "anomaly_date"))

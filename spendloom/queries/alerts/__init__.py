@@ -87,7 +87,7 @@ def top_growing_services(spark: SparkSession, folder: str, settings: Settings =
 def top_skus(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For each reported anomaly, the likely service's five dearest SKUs and their last four days."""
     data = Snapshot(spark, folder, settings)
-    targets = materialize(_targets(data))
+    targets = _targets(data)
     sku_costs = materialize(attribution.sku_costs_near(data.costs_on, targets))
     services = attribution.most_likely_service(attribution.service_offsets(sku_costs, targets))
     return attribution.top_skus(sku_costs, services)

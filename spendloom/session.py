@@ -84,7 +84,8 @@ def salted(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     parts = F.ceil(F.greatest(count / _ROWS_PER_TASK, cores * count / sizes.agg(F.sum(count)).scalar()))
     entries = sizes.select(F.struct("group", parts).alias("entry"))
     parts_of = entries.agg(F.map_from_entries(F.collect_list("entry"))).scalar()
-    salt = F.pmod(F.xxhash64(*rows.columns), F.try_element_at(parts_of, group))
+    hashable = [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    salt = F.pmod(F.xxhash64(*hashable), F.try_element_at(parts_of, group))
     return rows.withColumn(_SALT, salt).repartition(*columns, _SALT).drop(_SALT)
 
 

@@ -150,7 +150,7 @@ class Table:
         return self.replace(rows.withColumn(LOAD_ID, F.lit(load_id)), *metrics, **{LOAD_ID: [load_id]})
 
     def update(self, change: Callable[[DataFrame], DataFrame], **scope: Collection) -> None:
-        """Replace the rows within ``scope`` by ``change(those rows)``; ``change`` must be idempotent.
+        """Replace the rows within ``scope`` by ``change(those rows)``, wholly or, after a stop, not at all.
 
         The new rows exist nowhere else, so they are staged beside the table before any partition is swapped.
         """

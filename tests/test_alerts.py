@@ -14,6 +14,7 @@ from spendloom.operators import advice, alert_calls, attribution, incidents, mes
 from spendloom.operators.anomalies import ALERT_FIELDS
 from spendloom.operators.baseline import baseline_scores
 from spendloom.plans import alerting
+from spendloom.plans.alert_progress import AlertProgress
 from spendloom.queries import alerts, anomalies, catalogue, forecasts
 from spendloom.queries.snapshot import DEFAULTS
 from spendloom.sources import schemas
@@ -227,6 +228,16 @@ def test_a_restart_sends_nothing_twice_and_a_failed_delivery_is_retried(spark, w
     assert run_on(28) == announced
 
 
+def test_a_stopped_batch_whose_calls_were_answered_meanwhile_releases_nothing(spark, warehouse, handler, monkeypatch):
+    calls = calls_of(spark, request(1))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(AlertProgress, "after", lambda *_: 1 / 0)
+        handler.handle_stream_batch(calls, "calls", "calls-000000")
+    handler.handle_calls(calls)
+    assert handler.handle_stream_batch(calls, "calls", "calls-000000").isEmpty()
+    assert values(warehouse.alert_outbox.read(), "load_id") == ["run-000001"]
+
+
 def test_exactly_the_failed_messages_that_are_still_eligible_are_retried(spark, tables):
     report = alerts.retry_failed_deliveries(spark, tables)
     expected = run_sql(catalogue.statement("message_deliveries"), tables)

@@ -118,7 +118,7 @@ def test_a_hot_day_is_written_by_several_tasks(cramped, tmp_path, adaptive):
 
 def test_small_days_get_one_file_each_even_without_adaptive_execution(planning, tmp_path):
     table = Table(planning, str(tmp_path / "table"), "id bigint, day bigint", ("day",))
-    table.overwrite(planning.range(100, numPartitions=8).withColumn("day", F.col("id") % 3))
+    table.overwrite(planning.range(100, numPartitions=8).selectExpr("id", "id % 3 AS day", "map(1, 2) AS extra"))
     assert len(data_files(table)) == 3
 
 
