@@ -117,7 +117,7 @@ class MergeTransducer:
     States use few of the 256 bytes, so the table has two levels, one for each half of a byte.
     """
 
-    def __init__(self, vocabulary: ByteVocabulary, max_states: int = 400_000) -> None:
+    def __init__(self, vocabulary: ByteVocabulary, max_states: int) -> None:
         self._threads, self._max_states = _Threads(vocabulary), max_states
         self._reset()
 

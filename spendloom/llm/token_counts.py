@@ -23,11 +23,12 @@ from spendloom.llm.splitter import Splitter
 class TokenCounter(BuiltPerWorker):
     """Counts tokens as the ``tokenizers`` library does with the file at ``path``. Executors do not need the file.
 
-    The string of a special token counts as that one token, and none is added.
+    The string of a special token counts as that one token, and none is added. A worker that has compiled more
+    than ``max_states`` starts afresh.
     """
 
-    def __init__(self, path: str) -> None:
-        self._vocabulary = ByteVocabulary(path)
+    def __init__(self, path: str, max_states: int = 400_000) -> None:
+        self._vocabulary, self._max_states = ByteVocabulary(path), max_states
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         splitter, merger = self._machines
@@ -42,7 +43,7 @@ class TokenCounter(BuiltPerWorker):
 
     @cached_property
     def _machines(self) -> tuple[Splitter, MergeTransducer]:
-        return Splitter(), MergeTransducer(self._vocabulary)
+        return Splitter(), MergeTransducer(self._vocabulary, self._max_states)
 
 
 def count_tokens(docs: DataFrame, counter: TokenCounter) -> DataFrame:

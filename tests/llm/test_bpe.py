@@ -91,6 +91,11 @@ def test_the_scan_equals_a_sequential_run_of_a_machine_that_never_forgets():
     assert [part.tolist() for part in prefix_scan.scan(step, chunks)] == [entered, before]
 
 
+def test_counts_stay_right_when_the_machine_is_compiled_afresh(counter):
+    forgetful = token_counts.TokenCounter(tokenizer_file(queries.BYTE_TOKENIZER), max_states=1)
+    assert [forgetful(pa.array([text]))[0] for text in ODD_TEXTS[1:]] == list(counter(pa.array(ODD_TEXTS[1:])))
+
+
 def test_another_kind_of_tokenizer_is_refused():
     with pytest.raises(SettingsError, match="not a byte-level BPE"):
         bpe.BytePairCodec(tokenizer_file(queries.WORD_TOKENIZER))
