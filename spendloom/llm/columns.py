@@ -106,9 +106,9 @@ def with_fields(rows: DataFrame, record: Column, names: Iterable[str]) -> DataFr
     return rows.withColumns({name: record[name] for name in names})
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a written table of narrow, fixed-width rows: broadcast up to ``max_rows``, shuffled and merged beyond."""
-    return F.broadcast(table) if table.count() <= max_rows else never_broadcast(table)
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a written table of narrow, fixed-width rows: broadcast up to `BROADCAST_ROWS`, and shuffled beyond."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else never_broadcast(table)
 
 
 def _let_local_workers_import() -> None:

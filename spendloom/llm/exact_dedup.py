@@ -4,26 +4,18 @@ The first pass counts into the cells of a blocked Bloom filter and keeps the cel
 with any other cell is certainly unique, and the second pass lets it straight through. Only the rest, the real
 copies and about one unique text in a thousand, are shuffled and compared by SHA-256.
 
-The filter is stored sparsely, so its size follows the number of repeated texts. Up to ``max_broadcast_words``
-it is broadcast. Beyond that it stays a table, and the second pass probes it through a partitioned join.
+The filter grows with the number of repeated texts, up to ``max_broadcast_words``. Beyond some four repeated texts
+to a word, more and more unique texts are compared too. No row is ever shuffled just to probe the filter.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendloom.llm.columns import broadcast_if_small
+from spendloom.llm.bloom import MAX_BROADCAST_WORDS, of_repeats
 from spendloom.session import materialize
 
-# A 64-bit word of the filter serves two rows. A row hits one cell in each 16-bit lane of its word.
-_ROWS_PER_WORD = 2
-_LANES = 4
-
-MAX_BROADCAST_WORDS = 2_000_000
-
 # The most parts into which the copies of one text are split.
 _SALTS = 4096
 
@@ -32,34 +24,11 @@ def _text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
-def _slot(key: Column, words: int) -> tuple[Column, list[Column]]:
-    """The word of the filter that ``key`` falls into, and a mask for each of its cells there."""
-    hashed = F.xxhash64(key)
-    cells = [16 * lane + F.shiftright(hashed, 4 * lane).bitwiseAND(15).cast("int") for lane in range(_LANES)]
-    masks = [F.call_function("shiftleft", F.lit(1).cast("long"), cell) for cell in cells]
-    return F.shiftrightunsigned(hashed, 4 * _LANES) % words, masks
-
-
 def split_unique(
     rows: DataFrame, key: Column, max_broadcast_words: int = MAX_BROADCAST_WORDS
 ) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``key`` certainly occurs once, and those whose key may be repeated."""
-    word, masks = _slot(key, rows.count() // _ROWS_PER_WORD + 1)
-    hit_twice = materialize(
-        rows.select(word.alias("word"), F.array(masks).alias("cells"))
-        .select("word", F.explode("cells").alias("cell"))
-        .groupBy("word", "cell")
-        .count()
-        .where(F.col("count") > 1)
-        .groupBy("word")
-        .agg(F.bit_or("cell").alias("cells"))
-        .where(F.bit_count("cells") >= _LANES)
-    )
-    bloom = broadcast_if_small(hit_twice, max_broadcast_words)
-    all_hit_twice = (bloom["word"] == word) & (
-        F.bit_count(bloom["cells"].bitwiseAND(reduce(Column.bitwiseOR, masks))) == _LANES
-    )
-    return rows.join(bloom, all_hit_twice, "left_anti"), rows.join(bloom, all_hit_twice, "left_semi")
+    return of_repeats(rows, key, max_broadcast_words).split(rows, key)
 
 
 def mark_copies(docs: DataFrame, max_broadcast_words: int = MAX_BROADCAST_WORDS) -> DataFrame:
