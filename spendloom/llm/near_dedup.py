@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.llm import arrays, dart_minhash
+from spendloom.llm import arrays, bloom, dart_minhash
 from spendloom.llm.columns import batch_column, bounded_rows, broadcast_if_small, map_batches, map_groups, whole_text
 from spendloom.llm.components import connected_components
 from spendloom.operators.ranking import top_k
@@ -63,22 +63,44 @@ def mark_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Exactly one row, with all its columns, of each class of `mark_near_copies`: one with the lowest ``doc_id``."""
-    _, classes = _find_classes(docs, similarity)
-    classes = broadcast_if_small(classes)
-    rows = docs.select(_digest(), F.struct("*").alias("document"))
-    keepers = (
-        rows.join(classes.where("has_keeper"), "digest")
-        .where(F.col("document.doc_id").eqNullSafe(F.col("class_id")))
-        .dropDuplicates(["digest"])
-    )
-    return rows.join(classes, "digest", "left_anti").select("document.*").union(keepers.select("document.*"))
+    """Exactly one row, with all its columns, of each class of `mark_near_copies`: one with the lowest ``doc_id``.
+
+    The verdicts are reached on ids and digests. Rows that neither go nor are repeated then pass a Bloom filter.
+    """
+    keys, classes = _find_classes(docs, similarity)
+    stays = F.col("has_keeper") & F.col("doc_id").eqNullSafe(F.col("class_id"))
+    members = keys.groupBy("doc_id", "digest").count().join(broadcast_if_small(classes), "digest")
+    surplus = members.where(~stays | (F.col("count") > 1))
+    surplus = materialize(surplus.select(_row_key("doc_id", F.col("digest")), stays.alias("stays")))
+    untouched, suspects = _split_listed(docs, surplus)
+    kept = suspects.join(broadcast_if_small(surplus.where("not stays")), "row_key", "left_anti")
+    return untouched.union(kept.select("document.*"))
 
 
 def _digest() -> Column:
     return F.unhex(F.sha2(whole_text(), 256)).alias("digest")
 
 
+def _row_key(doc_id: str, digest: Column) -> Column:
+    """What a row is joined by. Unlike the digest alone, it spreads the copies of a text; null ids match each other."""
+    return F.struct(F.col(doc_id).alias("doc_id"), digest).alias("row_key")
+
+
+def _split_listed(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that are certainly not ``listed``, and of the others one ``document`` for each ``row_key``."""
+    unlisted, suspects = bloom.of_keys(listed, F.col("row_key.doc_id")).split(docs, F.col("doc_id"))
+    keyed = suspects.select(_row_key("doc_id", _digest()), F.struct("*").alias("document"))
+    return unlisted, keyed.dropDuplicates(["row_key"])
+
+
+def _texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``text`` of each ``node``, from its first document. Its other copies are dropped in the scan."""
+    wanted = materialize(nodes.select(_row_key("first_id", F.col("digest")), "node"))
+    _, suspects = _split_listed(docs.select("doc_id", "text"), wanted)
+    found = suspects.join(broadcast_if_small(wanted), "row_key")
+    return materialize(found.select("node", whole_text("document.text").alias("text")))
+
+
 def _side_table(rows: DataFrame) -> DataFrame:
     """Write out the lookup side of a join. Its size can then be checked, and Spark can split a hot key against it."""
     return broadcast_if_small(materialize(rows))
@@ -97,9 +119,7 @@ def _find_classes(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, D
     members = materialize(banded.join(_side_table(buckets.where("size > 1").drop("size")), "bucket"))
 
     homes = materialize(members.groupBy("node").agg(F.min("anchor").alias("anchor"), F.max("load").alias("load")))
-    wanted = _side_table(nodes.select("digest", "node").join(broadcast_if_small(homes), "node", "left_semi"))
-    texts = docs.select(_digest(), whole_text().alias("text")).join(wanted, "digest").select("node", "text")
-    texts = materialize(texts.dropDuplicates(["node"]))
+    texts = _texts_of(nodes.join(broadcast_if_small(homes), "node", "left_semi"), docs)
 
     neighbourhoods = _neighbourhood_tiles(homes)
     roots = connected_components(_links(neighbourhoods.withColumn("root", F.col("node")), texts, similarity))

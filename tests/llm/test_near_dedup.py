@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from spendloom.llm import dart_minhash, near_dedup
+from spendloom.llm import columns, dart_minhash, near_dedup
 from spendloom.llm.components import connected_components
 from spendloom.llm.dart_minhash import Bags
 from spendloom.llm.near_dedup import Similarity
@@ -100,7 +100,9 @@ def test_two_large_classes_in_one_bucket_are_not_compared_pair_by_pair(spark, mo
     assert len(sent) == 2 and sum(sent) <= 2 * len(texts)
 
 
-def test_odd_rows_keep_one_of_each_class(spark):
+@pytest.mark.parametrize("broadcast_rows", [columns.BROADCAST_ROWS, 0], ids=["broadcast", "shuffled"])
+def test_odd_rows_keep_one_of_each_class(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(columns, "BROADCAST_ROWS", broadcast_rows)
     # The last three have 4 of 5 shingles in common, exactly the threshold, and then 3 of 6.
     rows = [(3, None), (4, " \n"), (None, ""), (5, "Two  words"), (5, "Two  words"), (6, "two\twords"), (5, "other")]
     rows += [(None, "no id"), (None, "no id"), (7, ODD_TEXTS[-1]), (8, ODD_TEXTS[-1] + "and more")]
@@ -115,3 +117,4 @@ def test_odd_rows_keep_one_of_each_class(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert near_dedup.mark_near_copies(frame(spark, [])).collect() == []
+    assert near_dedup.drop_near_copies(frame(spark, [])).collect() == []
