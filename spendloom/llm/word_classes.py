@@ -3,6 +3,8 @@
 In a round, every task moves each of its words to the class that raises the likelihood most, given where all words
 stood before. Moves made at the same time can work against each other, so a round counts only if the recounted
 likelihood has risen; otherwise fewer words may move in the next (Uszkoreit and Brants, 2008).
+
+Once the classes are formed, `place` adds any number of further words to them, each by one move of the same kind.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from spendloom.llm import arrays
 from spendloom.llm.columns import map_batches, total_counts
 from spendloom.session import materialize
 
+CONTEXT_COLUMNS = "word string, cells array<int>, counts array<int>"
+
 _FOLLOWS, _PRECEDES, _ITSELF = range(3)
 
 
@@ -116,3 +120,57 @@ def _best_classes(
     moves, proposed = map_batches(neighbours, choose, "word long, best long").toArrow(), classes.copy()
     proposed[moves["word"].to_numpy()] = moves["best"].to_numpy()
     return proposed
+
+
+def count_contexts(words: pa.Array, token: np.ndarray, classes: np.ndarray, wanted: np.ndarray, size: int) -> dict:
+    """The neighbours by class of each ``wanted`` word in the ring of tokens ``words[token]``, as `CONTEXT_COLUMNS`."""
+    at = np.flatnonzero(wanted[token])
+    word, before, after = token[at].astype(np.int64), token[at - 1], token[(at + 1) % len(token)]
+    forwards = (3 * word + np.where(after == word, _ITSELF, _FOLLOWS)) * size + classes[after]
+    backwards = (3 * word + _PRECEDES) * size + classes[before]
+    keys, counts = np.unique(np.concatenate([forwards, backwards[before != word]]), return_counts=True)
+    owner, cells = np.divmod(keys, 3 * size)
+    present, lengths = np.unique(owner, return_counts=True)
+    offsets = arrays.offsets_of(lengths)
+    return {
+        "word": words.take(present),
+        "cells": pa.LargeListArray.from_arrays(offsets, cells),
+        "counts": pa.LargeListArray.from_arrays(offsets, counts),
+    }
+
+
+def _summed_contexts(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Add up rows that come sorted by word. The last word of a batch is held back, as it may go on in the next."""
+    last_word, last_sum = None, None
+    for batch in filter(len, batches):
+        words, word = arrays.distinct(batch["word"])
+        cells, offsets = arrays.flatten(batch["cells"])
+        keys = word.astype(np.int64)[arrays.owners(offsets)] * 3 * size + cells.to_numpy()
+        sums = np.bincount(keys, batch["counts"].flatten().to_numpy(), len(words) * 3 * size).reshape(-1, 3, size)
+        if last_word is not None:
+            if last_word[0] == words[0]:
+                sums[:1] += last_sum
+            else:
+                yield last_word, last_sum
+        yield words[:-1], sums[:-1]
+        last_word, last_sum = words[-1:], sums[-1:]
+    if last_word is not None:
+        yield last_word, last_sum
+
+
+def place(contexts: DataFrame, transitions: np.ndarray, current: int, free_classes: int, min_count: int) -> DataFrame:
+    """The count ``n`` and best free ``word_class`` of each ``word`` of class ``current`` seen ``min_count`` times.
+
+    ``contexts`` holds any number of rows of `count_contexts` per word. They are added up as they stream by, so a
+    word needs three cells per class however frequent it is. Of equally good classes the first is taken.
+    """
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for words, sums in _summed_contexts(batches, len(transitions)):
+            counts = sums[:, [_FOLLOWS, _ITSELF]].sum(axis=(1, 2)).astype(np.int64)
+            chosen = np.flatnonzero(counts >= min_count)
+            best = [gains(transitions, current, sums[word])[:free_classes].argmax() for word in chosen]
+            yield {"word": words.take(chosen), "n": counts[chosen], "word_class": np.array(best, np.int32)}
+
+    by_word = contexts.repartition("word").sortWithinPartitions("word")
+    return map_batches(by_word, choose, "word string, n long, word_class int")

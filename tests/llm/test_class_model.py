@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from spendloom.llm import class_model, queries, word_classes
@@ -82,6 +83,59 @@ def test_scores_equal_a_plain_computation(spark, model, training):
         assert found[doc_id][1:] == pytest.approx(expected)
 
 
+def plain_scores(training, class_of, rare, texts):
+    def class_pairs(text):
+        classes = [class_of.get(word, rare) for word in [END, *tokens(text)]]
+        return list(zip(classes, classes[1:]))
+
+    counts = Counter(word for text in training for word in tokens(text))
+    pairs = Counter(pair for text in training for pair in class_pairs(text))
+    mass = Counter({rare: 0.1})
+    for word, count in counts.items():
+        mass[class_of.get(word, rare)] += count + 0.1
+
+    def log_probability(word, before, own):
+        following = [count for (first, _), count in pairs.items() if first == before]
+        share = mass[own] / mass.total()
+        transition = (pairs[before, own] + len(following) * share) / (sum(following) + len(following))
+        return math.log10(transition * (counts[word] + 0.1) / mass[own])
+
+    return [sum(log_probability(word, *pair) for word, pair in zip(tokens(text), class_pairs(text))) for text in texts]
+
+
+@pytest.mark.parametrize("broadcast_words", [6, 9, 100])
+def test_every_word_seen_often_enough_is_scored_in_the_class_of_its_kind(spark, training, broadcast_words):
+    # Only six words form the classes. "yak" is seen just often enough to join one, and "emu" once too seldom.
+    corpus = [*training[:150], *["the yak sees"] * 20, *["the emu sees"] * 19, "rare rare rarer", "", None]
+    settings = ClassModelSettings(3, clustered_words=6, min_count=20, rounds=8, broadcast_words=broadcast_words)
+    model = class_model.train(frame(spark, corpus), settings)
+
+    kind_of = {word: number for number, kind in enumerate(KINDS) for word in kind} | {"yak": 1, END: 3}
+    texts = [*corpus[:5], "that yak fears this emu", "fox fox unseen that rare the fears", "fox", "", None]
+    found = by_id(class_model.score(frame(spark, texts), model))
+    for doc_id, expected in enumerate(plain_scores(corpus, kind_of, 4, texts)):
+        assert found[doc_id].score == pytest.approx(expected)
+
+    class_of = {row.word: row.word_class for row in model.vocabulary.collect()}
+    assert sorted(sorted({class_of[word] for word in kind}) for kind in KINDS) == [[0], [1], [2]]
+    assert (class_of["yak"], class_of["emu"]) == (class_of["cat"], 4)
+
+
+@pytest.mark.parametrize("batch_rows", [1, 2, 100])
+def test_contexts_add_up_over_batches(batch_rows):
+    words, classes, wanted = pa.array(list("abcde")), np.array([0, 1, 2, 2, 2]), np.arange(5) >= 2
+    rings = np.random.default_rng(0).integers(0, 5, (3, 40))
+    expected = np.zeros((5, 3, 3))
+    for first, second in zip(np.roll(rings, 1, axis=1).flat, rings.flat):
+        expected[first, 2 if first == second else 0, classes[second]] += 1
+        expected[second, 1, classes[first]] += first != second
+
+    rows = pa.concat_tables(pa.table(word_classes.count_contexts(words, ring, classes, wanted, 3)) for ring in rings)
+    found_words, sums = zip(*word_classes._summed_contexts(rows.sort_by("word").to_batches(batch_rows), 3))
+    assert pa.concat_arrays(found_words).to_pylist() == list("cde")
+    assert np.array_equal(np.concatenate(sums), expected[wanted])
+
+
 def test_empty_tables_and_repeated_rows(spark, model):
     assert class_model.score(frame(spark, []), model).collect() == []
     docs = frame(spark, ["a b", "a b", None], [1, 1, None])
