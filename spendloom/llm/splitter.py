@@ -39,17 +39,19 @@ _CONTRACTIONS = {
     (State.AWAITS_L, Kind.L): State.BETWEEN,
 }
 _WHITE = (State.SPACE, State.OTHER_SPACE)
+# Half a contraction has been read. Unless the other half follows, its letter starts a piece.
+_AWAITING = (State.AWAITS_E, State.AWAITS_L)
 
 
 def _transition(state: State, kind: Kind) -> tuple[State, int]:
     """The next state, and the marks that the transition makes."""
     if kind == Kind.END:
-        return State.BETWEEN, 0
+        return State.BETWEEN, _BEFORE if state in _AWAITING else 0
     if (state, kind) in _CONTRACTIONS:
         return _CONTRACTIONS[state, kind], 0
     if state == State.APOSTROPHE:
         return _transition(State.SYMBOLS, kind)
-    if state in (State.AWAITS_E, State.AWAITS_L):
+    if state in _AWAITING:
         following, marks = _transition(State.LETTERS, kind)
         return following, marks | _BEFORE
     run = _RUN_OF.get(kind, State.LETTERS)
@@ -85,10 +87,10 @@ class Splitter:
         marks = np.empty_like(chunks)
         for position, kinds in enumerate(np.ascontiguousarray(chunks.T)):
             states, marks[:, position] = _step(states, kinds)
-        marks = np.append(marks[chunks != Kind.END.value], np.uint8(0))
+        marks = np.append(marks, np.uint8(0))
         data, _ = arrays.buffers(texts)
         starts = np.zeros(len(data), bool)
-        starts[data & 0xC0 != 0x80] = marks[:-1] & _HERE | marks[1:] & _BEFORE
+        starts[data & 0xC0 != 0x80] = (marks[:-1] & _HERE | marks[1:] & _BEFORE)[chunks.ravel() != Kind.END.value]
         return starts
 
     def _classify(self, points: np.ndarray) -> np.ndarray:

@@ -4,7 +4,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -15,6 +15,7 @@ from spendloom.llm.tokenization import tokenizer_file
 from tests.llm.samples import ODD_TEXTS, TRICKY_TEXTS, frame, sha256, with_extra_columns
 
 BATCHES = st.lists(TRICKY_TEXTS, min_size=1, max_size=5)
+HALF_CONTRACTIONS = ["'r", "we'v", "I'l", "x" * (prefix_scan.CHUNK_SYMBOLS - 2) + "'r"]
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +32,17 @@ def packed(ids):
     return np.array(ids, "<u4").tobytes()
 
 
+def readers_of(byte_library, folder, merges):
+    """The library, the codec and the counter for a vocabulary of the bytes, ``merges`` and the special token."""
+    definition = json.loads(byte_library.to_str())
+    tokens = [*(text for text in definition["model"]["vocab"] if len(text) == 1), *map("".join, merges)]
+    definition["model"] |= {"vocab": {text: token for token, text in enumerate(tokens)}, "merges": merges}
+    definition["added_tokens"][0]["id"] = len(tokens)
+    path = folder / "tokenizer.json"
+    path.write_text(json.dumps(definition))
+    return [read(str(path)) for read in (Tokenizer.from_file, bpe.BytePairCodec, token_counts.TokenCounter)]
+
+
 def assert_like_library(library, codec, counter, texts):
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
     assert codec.encode(pa.array(texts)).to_pylist() == [packed(ids) for ids in expected]
@@ -39,6 +51,7 @@ def assert_like_library(library, codec, counter, texts):
 
 @settings(deadline=None, max_examples=300)
 @given(texts=BATCHES)
+@example(texts=HALF_CONTRACTIONS)
 def test_pieces_equal_the_library(byte_library, texts):
     lengths = [len(piece) for text in texts for piece, _ in byte_library.pre_tokenizer.pre_tokenize_str(text)]
     assert np.flatnonzero(Splitter().piece_starts(pa.array(texts))).tolist() == np.cumsum([0, *lengths])[:-1].tolist()
@@ -50,24 +63,22 @@ def test_ids_and_counts_equal_the_library(byte_library, codec, counter, texts):
     assert_like_library(byte_library, codec, counter, texts)
 
 
+def test_a_text_may_end_in_half_a_contraction(byte_library, tmp_path):
+    texts = [*HALF_CONTRACTIONS, *(f"{text}<|endoftext|>e" for text in HALF_CONTRACTIONS)]
+    assert_like_library(*readers_of(byte_library, tmp_path, [["'", letter] for letter in "rvl"]), texts)
+
+
 @pytest.mark.parametrize("seed", range(8))
 def test_random_merges_over_two_letters(byte_library, tmp_path, seed):
     """Such vocabularies are full of ties, long chains of backtracking and tokens that merging never reaches."""
-    generator, definition = random.Random(seed), json.loads(byte_library.to_str())
-    ids = {text: token for text, token in definition["model"]["vocab"].items() if len(text) == 1}
-    tokens, merges = ["a", "b"], []
+    generator, tokens, merges = random.Random(seed), ["a", "b"], []
     while len(merges) < 40:
         pair = generator.choices(tokens, k=2)
-        if (merged := "".join(pair)) not in ids and len(merged) < 9:
-            ids[merged] = len(ids)
+        if (merged := "".join(pair)) not in tokens and len(merged) < 9:
             tokens.append(merged)
             merges.append(pair)
-    definition["model"] |= {"vocab": ids, "merges": merges}
-    path = tmp_path / "tokenizer.json"
-    path.write_text(json.dumps(definition | {"added_tokens": []}))
     texts = ["".join(generator.choices("aab", k=length)) for length in range(0, 400, 7)]
-    readers = (Tokenizer.from_file, bpe.BytePairCodec, token_counts.TokenCounter)
-    assert_like_library(*(read(str(path)) for read in readers), texts)
+    assert_like_library(*readers_of(byte_library, tmp_path, merges), texts)
 
 
 @settings(deadline=None)
