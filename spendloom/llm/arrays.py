@@ -84,6 +84,26 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return (parts, offsets) if is_word.all() else (parts.filter(is_word), offsets_of(is_word)[offsets])
 
 
+def byte_set(members: bytes) -> np.ndarray:
+    """A table that says for each byte value whether it is among ``members``."""
+    return np.isin(np.arange(256), list(members))
+
+
+def run_starts(is_member: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where a run of flagged elements begins. No run reaches from one group into the next."""
+    continues = np.append(False, is_member)
+    continues[offsets] = False
+    return np.flatnonzero(is_member & ~continues[:-1])
+
+
+def split_runs(data: np.ndarray, offsets: np.ndarray, members: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The longest runs of ragged UTF-8 within a `byte_set` that has all non-ASCII bytes, and where each starts."""
+    is_member = members[data]
+    starts = run_starts(is_member, offsets)
+    stops = len(data) - run_starts(is_member[::-1], len(data) - offsets)[::-1]
+    return binaries(data[is_member], offsets_of(stops - starts)).view(pa.large_string()), starts
+
+
 def distinct(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The different values, and the index of each original value among them."""
     coded = values.dictionary_encode()
