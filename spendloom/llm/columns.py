@@ -41,11 +41,12 @@ def whole_text(text: Column | str = "text") -> Column:
 
 
 def _bounded_slices(values: pa.Array, batch_bytes: int) -> Iterator[slice]:
-    return arrays.slices_by_size(pc.binary_length(values).to_numpy() + _ROW_BYTES, batch_bytes)
+    sizes = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)
+    return arrays.slices_by_size(sizes.to_numpy() + _ROW_BYTES, batch_bytes)
 
 
 def bounded_batches(values: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator[pa.Array]:
-    """Strings or binaries in slices of bounded size. No value is cut."""
+    """Strings, binaries or lists in slices of bounded size. No value is cut."""
     return (values[rows] for rows in _bounded_slices(values, batch_bytes))
 
 
@@ -57,7 +58,7 @@ def bounded_rows(batches: Iterator[pa.RecordBatch], batch_bytes: int = BATCH_BYT
 def batch_column(
     compute: Callable[[pa.Array], pa.Array], values: Column, returns: str, batch_bytes: int = BATCH_BYTES
 ) -> Column:
-    """A column of type ``returns``, computed from bounded batches of non-null strings or binaries."""
+    """A column of type ``returns``, computed from bounded batches of non-null strings, binaries or lists."""
     _let_local_workers_import()
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 

@@ -105,7 +105,7 @@ class LibraryTokenizer(BuiltPerWorker):
     def __call__(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a batch of texts as a ragged array, each text's followed by ``end_id`` if there is one."""
         data, _ = arrays.buffers(texts)
-        ids, offsets = self._memo.encode_cut(texts, _follows_word(data) & self._keeps_words_apart)
+        ids, offsets = self._memo.encode_cut(texts, follows_word(data) & self._keeps_words_apart)
         if end_id is None:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
@@ -136,7 +136,7 @@ class LibraryTokenizer(BuiltPerWorker):
     def _keeps_words_apart(self) -> bool:
         added = [token.content for token in self._separating.get_added_tokens_decoder().values()]
         probe = pa.array([" ".join([*added, _PROBE]).replace(_SEPARATOR, "")])
-        by_word, _ = self._memo.encode_cut(probe, _follows_word(arrays.buffers(probe)[0]))
+        by_word, _ = self._memo.encode_cut(probe, follows_word(arrays.buffers(probe)[0]))
         return np.array_equal(by_word, _encode(self._separating, probe[0].as_py()))
 
     def _encode_words(self, words: list[bytes]) -> pa.Array:
@@ -154,7 +154,7 @@ def _encode(tokenizer: Tokenizer, text: str) -> np.ndarray:
     return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID)
 
 
-def _follows_word(data: np.ndarray) -> np.ndarray:
+def follows_word(data: np.ndarray) -> np.ndarray:
     """The spaces in UTF-8 that certainly open a run of white space, and the stops and commas after an ASCII letter.
 
     White space beyond ASCII has two bytes led by 0xC2, or three led by 0xE1 to 0xE3.
