@@ -1,4 +1,4 @@
-"""Ready-made corpus queries over a folder with ``documents.parquet`` and ``labels.parquet``."""
+"""Ready-made queries over a folder with ``documents.parquet``, ``labels.parquet`` and ``benchmark.parquet``."""
 
 from __future__ import annotations
 
@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 
 from spendloom.llm import (
     bpe,
+    byte_level,
     class_model,
+    collocations,
     exact_dedup,
+    impact_index,
     language,
     near_dedup,
     packing,
     quality_rules,
+    search,
     token_counts,
     token_store,
     toxicity,
@@ -25,6 +29,7 @@ from spendloom.session import scratch_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def statement(name: str) -> str:
@@ -148,3 +153,25 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
         "n_tokens",
         (F.col("n_tokens") > 1024).alias("over_limit"),
     )
+
+
+def language_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of two or three words that hold together best in each language."""
+    return collocations.top_collocations(documents(spark, folder))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, among which any leak of it would be."""
+    index = impact_index.build_index(documents(spark, folder))
+    return search.search(index, spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def multilingual_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """The digests of every document's ids in the multilingual vocabulary, and of the bytes that they decode to."""
+    codec = byte_level.ByteLevelCodec(tokenizer_file(MULTILINGUAL_RANKS))
+    return byte_level.round_trip(documents(spark, folder), codec).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
+    )

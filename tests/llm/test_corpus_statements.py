@@ -18,14 +18,22 @@ from tests.llm.samples import ODD_TEXTS
         (queries.exact_copies, "exact_copies"),
         (queries.quality_verdicts, "word_statistics"),
         (queries.language_model_scores, "unigram_scores"),
+        (queries.language_collocations, "language_collocations"),
+        (queries.benchmark_matches, "benchmark_matches"),
     ],
 )
-def test_query_on_sample_and_odd_texts(spark, sample_documents, tmp_path, query, statement):
+def test_query_on_sample_and_odd_texts(spark, tables, sample_documents, tmp_path, query, statement):
     texts = [*(document["text"] for document in sample_documents.values()), *ODD_TEXTS]
-    documents = pa.table({"doc_id": range(len(texts)), "text": texts})
-    pq.write_table(documents, tmp_path / "documents.parquet")
+    languages = [*(document["lang"] for document in sample_documents.values()), *[None] * len(ODD_TEXTS)]
+    items = [*pq.read_table(f"{tables}/benchmark.parquet")["text"].to_pylist(), *ODD_TEXTS]
+    inputs = {
+        "documents": pa.table({"doc_id": range(len(texts)), "text": texts, "lang": languages}),
+        "benchmark": pa.table({"item_id": range(len(items)), "text": items}),
+    }
     with duckdb.connect() as connection:
-        connection.register("documents", documents)
+        for name, rows in inputs.items():
+            pq.write_table(rows, tmp_path / f"{name}.parquet")
+            connection.register(name, rows)
         connection.create_function("crc32", lambda text: zlib.crc32(text.encode()), ["VARCHAR"], "BIGINT")
         expected = connection.sql(queries.statement(statement)).to_arrow_table()
     assert_same_rows(query(spark, str(tmp_path)).select(expected.column_names).toArrow(), expected)
