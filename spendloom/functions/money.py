@@ -1,21 +1,46 @@
 """Exact money arithmetic and formatting.
 
-Amounts stay decimal, so totals do not depend on how rows are partitioned. Text is rounded half
-to even, and never shows a negative zero.
+Amounts stay decimal, so totals do not depend on how rows are partitioned. Whatever is added up again keeps every
+delivered digit; only a report's final totals are rounded, to six places. Text is rounded half to even, and never
+shows a negative zero.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType
 
 MONEY = "decimal(38,6)"
 # Holds single amounts that do not arrive as decimals: byte-seconds up to 1e26, and millionths of a millionth.
 WIDE_AMOUNT = "decimal(38,12)"
 
+_MAX_PRECISION = 38
+_REPORTED_PLACES, _DOUBLE_PLACES = 6, 12
+# Digits before the point. Money leaves some of the 38 unused: Spark drops a place whenever it adds at full width.
+_MONEY_DIGITS, _QUANTITY_DIGITS = 20, 26
 
-def exact(amount: Column) -> Column:
-    """A double as a `WIDE_AMOUNT`. One that does not fit fails the job, in any SQL mode, instead of becoming null."""
-    refusal = F.raise_error(F.concat(F.lit(f"an amount does not fit {WIDE_AMOUNT}: "), amount.cast("string")))
-    return F.when(amount.isNotNull(), F.coalesce(amount.try_cast(WIDE_AMOUNT), refusal))
+
+def exact_type(*delivered: DataType, is_quantity: bool = False) -> DecimalType:
+    """The decimal in which amounts of the ``delivered`` types, and their sums, are computed and stored."""
+    places = [kind.scale if isinstance(kind, DecimalType) else _DOUBLE_PLACES for kind in delivered]
+    scale = max(_REPORTED_PLACES, *places)
+    return DecimalType(min(_MAX_PRECISION, scale + (_QUANTITY_DIGITS if is_quantity else _MONEY_DIGITS)), scale)
+
+
+def exact(amount: Column, kind: DecimalType) -> Column:
+    """``amount`` as a ``kind``. One that does not fit fails the job, in any SQL mode, instead of becoming null."""
+    refusal = F.raise_error(F.concat(F.lit(f"an amount does not fit {kind.simpleString()}: "), amount.cast("string")))
+    return F.when(amount.isNotNull(), F.coalesce(amount.try_cast(kind), refusal))
+
+
+def full_width(kind: DataType) -> DataType:
+    """The type in which a column is published: a decimal gets all 38 digits and keeps its places."""
+    return DecimalType(_MAX_PRECISION, kind.scale) if isinstance(kind, DecimalType) else kind
+
+
+def at_full_width(rows: DataFrame) -> DataFrame:
+    """``rows`` with every decimal at `full_width`. No value changes."""
+    narrow = [field for field in rows.schema if full_width(field.dataType) != field.dataType]
+    return rows.withColumns({field.name: F.col(field.name).cast(full_width(field.dataType)) for field in narrow})
 
 
 def or_zero(amount: Column | str) -> Column:
@@ -23,13 +48,23 @@ def or_zero(amount: Column | str) -> Column:
     return F.coalesce(amount, F.lit(0))
 
 
+def subtotal(amount: Column | str) -> Column:
+    """The exact sum of ``amount`` with all its places, which is 0 when there is nothing to add."""
+    return or_zero(F.sum(amount))
+
+
+def subtotals(*names: str) -> list[Column]:
+    """One `subtotal` per named column, under the same name."""
+    return [subtotal(name).alias(name) for name in names]
+
+
 def total(amount: Column | str) -> Column:
-    """The exact sum of ``amount``, which is 0 when there is nothing to add."""
-    return or_zero(F.sum(amount)).cast(MONEY)
+    """The `subtotal` of ``amount`` as a report shows it."""
+    return subtotal(amount).cast(MONEY)
 
 
 def totals(*names: str) -> list[Column]:
-    """One exact sum per named column, under the same name."""
+    """One `total` per named column, under the same name."""
     return [total(name).alias(name) for name in names]
 
 

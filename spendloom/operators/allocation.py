@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.dates import usage_month
 from spendloom.functions.entries import ANCESTORS, LABELS, PROJECT_LABELS
-from spendloom.functions.money import total, totals
+from spendloom.functions.money import subtotal, subtotals, total, totals
 from spendloom.functions.text import non_empty
 from spendloom.operators.summary import cost_after_commitments, cost_after_credits
 
@@ -37,7 +37,7 @@ def folder_spend(net_costs: DataFrame) -> DataFrame:
     """
     per_path = net_costs.groupBy(
         "project_id", F.col(ANCESTORS.column)[ANCESTORS.key_field].alias("path"), usage_month()
-    ).agg(*totals("total_net_cost"), F.sum("line_items").alias("line_items"))
+    ).agg(*subtotals("total_net_cost"), F.sum("line_items").alias("line_items"))
     return (
         per_path.withColumn("resource_name", F.explode_outer(F.array_distinct(F.array_compact("path"))))
         .groupBy("resource_name", "usage_month")
@@ -73,7 +73,7 @@ def invoice_bridge(costs: DataFrame) -> DataFrame:
     """Per account and month: from what was used in it, by way of late charges and corrections, to its invoice."""
     moves = costs.groupBy(
         "billing_account_id", F.date_format("usage_start_date", "yyyyMM").alias("usage_month"), "invoice_month"
-    ).agg(total(cost_after_credits()).alias("amount"))
+    ).agg(subtotal(cost_after_credits()).alias("amount"))
     sides = moves.select("*", F.posexplode(F.array("usage_month", "invoice_month")).alias("side", "month"))
     is_usage, has_moved = F.col("side") == 0, ~F.col("usage_month").eqNullSafe(F.col("invoice_month"))
     figures = {

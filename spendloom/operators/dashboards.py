@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import local_day, local_hour
-from spendloom.functions.money import total, totals
+from spendloom.functions.money import subtotal, total, totals
 from spendloom.operators.ranking import with_rank
 from spendloom.session import materialize
 
@@ -91,8 +91,8 @@ def cost_by_user(charges: DataFrame, history: DataFrame, min_cost: float = EXPEN
     keys = ["project_id", "job_id"]
     per_job = charges.groupBy(*keys, "data_source").agg(
         F.count("*").alias("line_items"),
-        total("cost").alias("total_cost"),
-        total(F.when(F.col("cost") > min_cost, F.col("cost"))).alias("expensive_cost"),
+        subtotal("cost").alias("total_cost"),
+        subtotal(F.when(F.col("cost") > min_cost, F.col("cost"))).alias("expensive_cost"),
     )
     users = history.groupBy(keys).agg(F.max("user_email").alias("user_email"), F.lit(True).alias("is_known"))
     return (

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.dates import local_day, usage_month
 from spendloom.functions.keys import fingerprint
-from spendloom.functions.money import MONEY, or_zero, total, totals
+from spendloom.functions.money import MONEY, at_full_width, or_zero, total, totals
 from spendloom.operators.line_items import CREDIT_TYPES
-from spendloom.operators.summary import cost_after_credits
+from spendloom.operators.summary import cost_after_credits, exact_measure
 
 DAY = "usage_start_date"
 INVOICE_SERVICE = "Invoice"
@@ -127,18 +127,19 @@ def daily_health(summary: DataFrame) -> DataFrame:
 
 
 def _side_by_side(export_costs: DataFrame, summary: DataFrame, measures: dict[str, str]) -> DataFrame:
-    """Daily totals as ``export_<name>`` and ``summary_<name>``; null where a side lacks the day."""
-    export_side, summary_side = (
-        costs.groupBy(DAY).agg(*[total(column).alias(f"{side}_{name}") for name, column in measures.items()])
-        for side, costs in (("export", export_costs), ("summary", summary))
-    )
-    return export_side.join(summary_side, DAY, "full")
+    """Unrounded daily totals as ``export_<name>`` and ``summary_<name>``; null where a side lacks the day."""
+
+    def daily(side: str, costs: DataFrame) -> DataFrame:
+        sums = [exact_measure(costs, column).alias(f"{side}_{name}") for name, column in measures.items()]
+        return costs.groupBy(DAY).agg(*sums)
+
+    return daily("export", export_costs).join(daily("summary", summary), DAY, "full")
 
 
 def reconcile_cost(export_costs: DataFrame, summary: DataFrame) -> DataFrame:
-    """Each usage day's cost in the export and in the summary, and their exact difference."""
+    """Each usage day's cost in the export and in the summary, and their difference, to the last delivered digit."""
     both = _side_by_side(export_costs, summary, {"cost": "total_cost"})
-    return (
+    return at_full_width(
         _zero_filled(both, "export_cost", "summary_cost")
         .withColumn("difference", F.col("export_cost") - F.col("summary_cost"))
         .withColumn("matches", F.col("difference") == 0)
@@ -153,7 +154,8 @@ def reconcile_usage(export_costs: DataFrame, summary: DataFrame) -> DataFrame:
     )
     agree = (F.col("export_cost") == F.col("summary_cost")) & (F.col("export_fcud") == F.col("summary_fcud"))
     status = F.when(agree.isNull(), "missing").when(agree, "match").otherwise("differs")
-    return both.select(DAY, "export_cost", "summary_cost", "export_fcud", "summary_fcud", status.alias("status"))
+    figures = ("export_cost", "summary_cost", "export_fcud", "summary_fcud")
+    return at_full_width(both.select(DAY, *figures, status.alias("status")))
 
 
 def detail_against_summary(detail: DataFrame, summary: DataFrame) -> DataFrame:

@@ -7,12 +7,13 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from spendloom.config import NET_COST_FORMULA
 from spendloom.functions.entries import ENTRY_LISTS
 from spendloom.functions.keys import concatenated_key, row_key
-from spendloom.functions.money import MONEY, totals
-from spendloom.operators.line_items import DIMENSIONS, MEASURES, cost_rows
+from spendloom.functions.money import MONEY, at_full_width, exact, exact_type, subtotal, subtotals, totals
+from spendloom.operators.line_items import DIMENSIONS, MEASURES, USAGE_FIELDS, cost_rows
 
 # What reporting tools see of the summary.
 PUBLISHED_COLUMNS = ("pk", *DIMENSIONS, *MEASURES)
@@ -54,9 +55,18 @@ def _key() -> Column:
 
 
 @cache
-def _aggregates() -> list[Column]:
+def _measure(name: str, delivered: DataType) -> Column:
+    return exact(subtotal(name), exact_type(delivered, is_quantity=name in USAGE_FIELDS))
+
+
+def exact_measure(costs: DataFrame, name: str) -> Column:
+    """The sum of a measure of cost rows as it is stored: with as many places as they have, and at least six."""
+    return _measure(name, costs.schema[name].dataType)
+
+
+def _aggregates(costs: DataFrame) -> list[Column]:
     return [
-        *totals(*MEASURES),
+        *[exact_measure(costs, name).alias(name) for name in MEASURES],
         F.sum("line_items").alias("line_items"),
         *[F.any_value(entries.column).alias(entries.column) for entries in ENTRY_LISTS],
     ]
@@ -67,18 +77,20 @@ def daily_summary(items: DataFrame) -> DataFrame:
     # Carrying the lists makes Spark aggregate by sorting. A leading number adds no groups, but settles most
     # comparisons without touching the long texts. It keeps a project's rows together, so shuffles compress well.
     sort_prefix = F.shiftleft(F.hash("project_id").cast("long"), 31) + F.hash("sku_id", "all_labels")
-    summary = cost_rows(items).groupBy(sort_prefix, *DIMENSIONS).agg(_key(), *_aggregates())
+    costs = cost_rows(items)
+    summary = costs.groupBy(sort_prefix, *DIMENSIONS).agg(_key(), *_aggregates(costs))
     return summary.selectExpr(*PUBLISHED_COLUMNS, "line_items", *[entries.column for entries in ENTRY_LISTS])
 
 
 def summary_by_key(items: DataFrame) -> DataFrame:
     """The rows of `daily_summary` without their dimensions, for which only the short key is shuffled."""
-    return cost_rows(items).groupBy(_key(), "usage_start_date").agg(*_aggregates())
+    costs = cost_rows(items)
+    return costs.groupBy(_key(), "usage_start_date").agg(*_aggregates(costs))
 
 
 def published(summary: DataFrame) -> DataFrame:
-    """The summary without its working columns."""
-    return summary.selectExpr(*PUBLISHED_COLUMNS)
+    """The summary without its working columns. Readers add its rows up, so no measure is rounded."""
+    return at_full_width(summary.selectExpr(*PUBLISHED_COLUMNS))
 
 
 def with_net_cost(costs: DataFrame, formula: str = NET_COST_FORMULA) -> DataFrame:
@@ -86,9 +98,12 @@ def with_net_cost(costs: DataFrame, formula: str = NET_COST_FORMULA) -> DataFram
     return costs.withColumn("total_net_cost", F.expr(formula))
 
 
-def reporting_columns(formula: str = NET_COST_FORMULA) -> list[str]:
-    """The select list of the reporting view: the published summary plus net cost."""
-    return [*PUBLISHED_COLUMNS, f"CAST({formula} AS {MONEY}) AS total_net_cost"]
+def reporting_columns(summary: DataFrame, formula: str = NET_COST_FORMULA) -> list[str]:
+    """The select list of the reporting view over ``summary``: its `published` columns plus net cost."""
+    places = {name: summary.schema[name].dataType.scale for name in MEASURES}
+    finest = max(scale for name, scale in places.items() if name not in USAGE_FIELDS)
+    measures = [f"CAST({name} AS decimal(38,{scale})) AS {name}" for name, scale in places.items()]
+    return ["pk", *DIMENSIONS, *measures, f"CAST({formula} AS decimal(38,{finest})) AS total_net_cost"]
 
 
 def cost_after_commitments() -> Column:
@@ -113,7 +128,7 @@ def project_daily_spend(net_costs: DataFrame, since: date) -> DataFrame:
 def sku_daily_costs(costs: DataFrame) -> DataFrame:
     """Cost rows per project, day, service and SKU: a small stand-in for the summary in attribution."""
     keys = ("project_id", "usage_start_date", "service_description", "sku_description")
-    return costs.groupBy(*keys).agg(*totals("total_cost", "total_fcud_legacy"))
+    return costs.groupBy(*keys).agg(*subtotals("total_cost", "total_fcud_legacy"))
 
 
 def service_daily_totals(net_summary: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from spendloom.config import Provider
 from spendloom.functions.dates import usage_month
 from spendloom.functions.entries import SYSTEM_LABELS
-from spendloom.functions.money import totals
+from spendloom.functions.money import subtotals, totals
 from spendloom.functions.text import extract, first_match, first_of, group_of
 from spendloom.operators import taxonomy_rules as rules
 
@@ -136,7 +136,8 @@ def _spend(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
 def monthly_product_spend(costs: DataFrame, provider: Provider) -> DataFrame:
     """Line items and cost per month and classified product."""
-    return classify(_spend(product_usage(costs, provider), usage_month(), *_PRODUCT))
+    products = product_usage(costs, provider).groupBy(usage_month(), *_PRODUCT)
+    return classify(products.agg(*subtotals("line_items", "total_cost")))
 
 
 def category_spend(product_spend: DataFrame) -> DataFrame:

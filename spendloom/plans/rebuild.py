@@ -22,10 +22,13 @@ Stage = Callable[[Warehouse, Days], None]
 
 
 def _rebuild(target: Table, source: Table, build: Callable[[DataFrame], DataFrame], days: Days) -> None:
-    if days is None:
+    """Other tools read these files, so all have one schema. When that gains a column or a digit, all days are due."""
+    if days is not None and not days:
+        return
+    if days and target.has_schema_of(rows := build(source.read(usage_start_date=days))):
+        target.replace(rows, usage_start_date=days)
+    else:
         target.overwrite(build(source.read()))
-    elif days:
-        target.replace(build(source.read(usage_start_date=days)), usage_start_date=days)
 
 
 def rebuild_summary(warehouse: Warehouse, days: Days) -> None:

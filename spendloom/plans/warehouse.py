@@ -53,13 +53,13 @@ class Warehouse:
 
         # Cost reporting. Label tables mirror the summary's files, so they are written without a shuffle.
         self.usage_detail = self._by_load("usage_detail", f"{schemas.BILLING_EXPORT}, {DAY} date", DAY, evolves=True)
-        self.daily_summary = self._table("daily_summary", summary.SUMMARY_SCHEMA, DAY, cluster_by=_SUMMARY_ORDER)
+        self.daily_summary = self._by_day("daily_summary", summary.SUMMARY_SCHEMA, cluster_by=_SUMMARY_ORDER)
         self.label_tables = {
-            name: self._table(name, ", ".join(["pk string", f"{DAY} date", *columns]), DAY, rebalance=False)
+            name: self._by_day(name, ", ".join(["pk string", f"{DAY} date", *columns]), rebalance=False)
             for name, columns in label_columns.items()
         }
         wide_schema = ", ".join(sum(label_columns.values(), [summary.PUBLISHED_SCHEMA]))
-        self.wide_summary = self._table("wide_summary", wide_schema, DAY, cluster_by=_SUMMARY_ORDER, rebalance=False)
+        self.wide_summary = self._by_day("wide_summary", wide_schema, cluster_by=_SUMMARY_ORDER, rebalance=False)
         self.project_daily_spend = self._table(
             "project_daily_spend", summary.PROJECT_SPEND_SCHEMA, DAY, cluster_by=("project_id",)
         )
@@ -100,6 +100,9 @@ class Warehouse:
     def _table(self, name: str, schema: str | None, *partition_by: str, **layout: object) -> Table:
         return Table(self.spark, f"{self.root}/{name}", schema, partition_by, **layout)
 
+    def _by_day(self, name: str, schema: str, **layout: object) -> Table:
+        return self._table(name, schema, DAY, evolves=True, **layout)
+
     def _by_load(self, name: str, schema: str, *partition_by: str, **layout: object) -> Table:
         schema = f"{schema}, {LOAD_ID} string"
         return self._table(name, schema, *partition_by, LOAD_ID, rebalance=bool(partition_by), **layout)
@@ -123,9 +126,10 @@ class Warehouse:
 
     def publish_reporting_view(self, database: str | None = None) -> str:
         """Publish the summary with net cost, for this session or lastingly in ``database``; return its name."""
-        columns = summary.reporting_columns(self.settings.net_cost)
+        rows = self.daily_summary.read()
+        columns = summary.reporting_columns(rows, self.settings.net_cost)
         if database is None:
-            self.daily_summary.read().selectExpr(*columns).createOrReplaceTempView(REPORTING_VIEW)
+            rows.selectExpr(*columns).createOrReplaceTempView(REPORTING_VIEW)
             return REPORTING_VIEW
         name = f"`{database}`.{REPORTING_VIEW}"
         source = f"parquet.`{self.daily_summary.path}`"

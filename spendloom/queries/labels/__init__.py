@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.config import Settings
+from spendloom.functions.money import at_full_width
 from spendloom.operators import allocation, labels, line_items, summary
 from spendloom.queries.snapshot import DEFAULTS, Snapshot
 
@@ -40,7 +41,7 @@ def wide_summary(spark: SparkSession, folder: str, settings: Settings = DEFAULTS
     warehouse = data.new_warehouse()
     table = warehouse.wide_summary.rebalanced()
     table.overwrite(labels.wide_summary(data.summary(), warehouse.pivots.values()))
-    return table.read()
+    return at_full_width(table.read())
 
 
 def multi_label_spend(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:

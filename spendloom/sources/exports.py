@@ -2,58 +2,102 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, StructType
+from pyspark.sql.types import ArrayType, DataType, DecimalType, DoubleType, StructType
 
-from spendloom.functions.money import exact
-from spendloom.sources import schemas
+from spendloom.functions import money
+from spendloom.sources import files, schemas
+
+# Line items, or the Parquet paths or catalog tables from which a job then reads just the days that it needs.
+Export = DataFrame | str | Sequence[str]
+
+
+def _parts(spark: SparkSession, source: str, folder_tests: files.FolderTests) -> list[DataFrame]:
+    return files.read_by_schema(spark, source, **folder_tests) if "/" in source else [spark.table(source)]
+
+
+def _union(parts: Sequence[DataFrame]) -> DataFrame:
+    """Combine frames by field name. Types that Spark could only combine with a loss are refused."""
+    if len(parts) > 1:
+        schemas.covering(parts[0].sparkSession, *[part.schema.toDDL() for part in parts])
+    return reduce(lambda combined, part: combined.unionByName(part, allowMissingColumns=True), parts)
 
 
 def read_source(spark: SparkSession, source: str, schema: str | None = None) -> DataFrame:
-    """Read a Parquet path, or a catalog table if ``source`` has no slash in it.
+    """Read a Parquet path, or a catalog table if ``source`` has no slash in it. What a file lacks reads null.
 
     With ``schema``, the source must have those fields, and only they are returned.
     """
-    is_path = "/" in source
-    rows = spark.read.parquet(source) if is_path else spark.table(source)
+    rows = _union(_parts(spark, source, {}))
     if schema is None:
         return rows
     schemas.require(rows, schema, source)
-    return spark.read.schema(schema).parquet(source) if is_path else rows.select(schemas.column_names(schema))
+    return spark.read.schema(schema).parquet(source) if "/" in source else rows.select(schemas.column_names(schema))
 
 
-def _double_amounts(actual: DataType, declared: DataType, path: str = "") -> Iterator[str]:
-    """The declared amounts that ``actual`` holds as doubles."""
-    if isinstance(declared, StructType):
-        for name in set(declared.names) & set(actual.names):
-            yield from _double_amounts(actual[name].dataType, declared[name].dataType, f"{path}.{name}".lstrip("."))
-    elif isinstance(declared, ArrayType):
-        yield from _double_amounts(actual.elementType, declared.elementType, path)
-    elif isinstance(actual, DoubleType):
-        yield path
+def _amounts(actual: DataType, declared: DataType, path: str = "") -> Iterator[tuple[str, DataType]]:
+    if isinstance(declared, StructType) and isinstance(actual, StructType):
+        for name in sorted(set(declared.names) & set(actual.names)):
+            yield from _amounts(actual[name].dataType, declared[name].dataType, f"{path}.{name}".lstrip("."))
+    elif isinstance(declared, ArrayType) and isinstance(actual, ArrayType):
+        yield from _amounts(actual.elementType, declared.elementType, path)
+    elif isinstance(declared, DecimalType) and isinstance(actual, DecimalType | DoubleType):
+        yield path, actual
 
 
-def double_amounts(export: DataFrame) -> frozenset[str]:
-    """The amounts of a billing export that are doubles, by their dotted names."""
-    return frozenset(_double_amounts(export.schema, schemas.parse(schemas.BILLING_EXPORT)))
+def amount_types(export: DataFrame) -> dict[str, DataType]:
+    """The type in which a billing export delivers each amount, by its dotted name."""
+    return dict(_amounts(export.schema, schemas.parse(schemas.BILLING_EXPORT)))
 
 
-def with_decimal_amounts(export: DataFrame) -> DataFrame:
-    """A billing export with its doubles as `exact` decimals, whose sums do not depend on the order of the rows."""
-    for name in sorted(double_amounts(export)):
-        column, _, field = name.partition(".")
-        if column == "credits":
-            changed = F.transform(column, lambda credit: credit.withField("amount", exact(credit["amount"])))
-        else:
-            changed = F.col(column).withField(field, exact(F.col(name))) if field else exact(F.col(name))
-        export = export.withColumn(column, changed)
+def _exact_type(name: str, *delivered: DataType) -> DecimalType:
+    return money.exact_type(*delivered, is_quantity=name.startswith("usage."))
+
+
+def _converted(name: str, kind: DecimalType) -> Column:
+    column, _, field = name.partition(".")
+    if column == "credits":
+        return F.transform(column, lambda credit: credit.withField(field, money.exact(credit[field], kind)))
+    amount = money.exact(F.col(name), kind)
+    return F.col(column).withField(field, amount) if field else amount
+
+
+def _with_types(export: DataFrame, types: Mapping[str, DecimalType]) -> DataFrame:
+    for name in sorted(types.keys() & amount_types(export).keys()):
+        export = export.withColumn(name.partition(".")[0], _converted(name, types[name]))
     return export
 
 
+def with_decimal_amounts(export: DataFrame) -> DataFrame:
+    """A billing export whose amounts add up exactly, in any order: doubles and very wide decimals are converted."""
+    types = {}
+    for name, delivered in amount_types(export).items():
+        kind = _exact_type(name, delivered)
+        if isinstance(delivered, DoubleType) or delivered.precision > kind.precision:
+            types[name] = kind
+    return _with_types(export, types)
+
+
+def _combined(exports: Sequence[DataFrame]) -> DataFrame:
+    """One frame of all ``exports``. An amount whose types have no wider one in common becomes an exact decimal."""
+    delivered = defaultdict(set)
+    for export in exports:
+        for name, kind in amount_types(export).items():
+            delivered[name].add(kind)
+    at_odds = {
+        name: _exact_type(name, *kinds)
+        for name, kinds in delivered.items()
+        if not any(all(schemas.holds(wide, kind) for kind in kinds) for wide in kinds)
+    }
+    return _union([_with_types(export, at_odds) for export in exports])
+
+
 def billing_export(rows: DataFrame) -> DataFrame:
     """Check a billing export, and add as nulls the columns that a standard or an older export lacks.
 
@@ -75,16 +119,25 @@ def union_billing_exports(*exports: DataFrame) -> DataFrame:
     """Combine the exports of any number of accounts by column name. A missing column is null."""
     if not exports:
         raise ValueError("at least one billing export is needed")
-    checked = [billing_export(export) for export in exports]
-    if len(set(map(double_amounts, checked))) > 1:
-        # Spark would settle on doubles, and so round the decimals.
-        checked = map(with_decimal_amounts, checked)
-    return reduce(lambda combined, export: combined.unionByName(export, allowMissingColumns=True), checked)
+    return _combined([billing_export(export) for export in exports])
+
+
+def read_billing_export(spark: SparkSession, *sources: str, since: date | None = None) -> DataFrame:
+    """The line items of one or more billing exports, each a Parquet path or a catalog table.
+
+    An export's files may gain fields and digits over time; every delivered value is kept. With ``since``, only rows
+    ingested from that day on are returned, and earlier ``ingest_date=`` folders are neither listed nor opened.
+    """
+    tests = {} if since is None else {"ingest_date": lambda day: day >= since.isoformat()}
+    items = union_billing_exports(*[_combined(_parts(spark, source, tests)) for source in sources])
+    return items if since is None else items.where(F.col("ingest_date") >= since)
 
 
-def read_billing_export(spark: SparkSession, *sources: str) -> DataFrame:
-    """The line items of one or more billing exports, each a Parquet path or a catalog table."""
-    return union_billing_exports(*[read_source(spark, source) for source in sources])
+def items_since(spark: SparkSession, export: Export, since: date) -> DataFrame:
+    """The checked line items that ``export`` has received from ``since`` on."""
+    if isinstance(export, DataFrame):
+        return billing_export(export).where(F.col("ingest_date") >= since)
+    return read_billing_export(spark, *([export] if isinstance(export, str) else export), since=since)
 
 
 def read_recommendations(spark: SparkSession, *sources: str) -> DataFrame:

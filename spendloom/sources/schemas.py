@@ -24,6 +24,8 @@ RESOURCE = "struct<name: string, global_name: string>"
 _PAIRS = "array<struct<key: string, value: string>>"
 NAMED = "struct<id: string, description: string>"
 
+_WIDER_TYPES = {"smallint": ("int", "bigint"), "int": ("bigint",), "float": ("double",)}
+
 # The resource-level export. The standard export is the same without `resource`.
 BILLING_EXPORT = f"""
     billing_account_id string,
@@ -140,9 +142,11 @@ def _is_amount(actual: DataType, required: DataType) -> bool:
     return isinstance(required, DecimalType) and isinstance(actual, DecimalType | DoubleType)
 
 
-def _holds(wide: DataType, narrow: DataType) -> bool:
-    are_decimals = isinstance(wide, DecimalType) and isinstance(narrow, DecimalType)
-    return are_decimals and 0 <= wide.scale - narrow.scale <= wide.precision - narrow.precision
+def holds(wide: DataType, narrow: DataType) -> bool:
+    """Whether every value of the plain type ``narrow`` is one of ``wide`` too."""
+    if isinstance(wide, DecimalType) and isinstance(narrow, DecimalType):
+        return 0 <= wide.scale - narrow.scale <= wide.precision - narrow.precision
+    return wide == narrow or wide.simpleString() in _WIDER_TYPES.get(narrow.simpleString(), ())
 
 
 def _mismatches(actual: DataType, required: DataType, path: str, accepts: TypeTest) -> Iterator[str]:
@@ -174,8 +178,8 @@ def covering(spark: SparkSession, *schemas: str) -> str:
     """The schema under which Parquet files of all ``schemas`` read unchanged: every field, at its widest."""
     frames = [no_rows(spark, parse(schema).toNullable().toDDL()) for schema in schemas]
     merged = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames).schema
-    if problems := [problem for frame in frames for problem in _mismatches(merged, frame.schema, "", _holds)]:
-        raise SchemaError(f"old and new rows have no common type, so all must be loaded anew: {'; '.join(problems)}")
+    if problems := [problem for frame in frames for problem in _mismatches(merged, frame.schema, "", holds)]:
+        raise SchemaError(f"old and new rows have no common type: {'; '.join(problems)}")
     return merged.toDDL()
 
 

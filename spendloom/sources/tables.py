@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from spendloom.session import PARQUET_OPTIONS, salted
 from spendloom.sources import schemas
+from spendloom.sources.files import glob
 from spendloom.sources.registers import Register
 
 # The partition column that names the load which wrote a row, so that a retry replaces its own output.
@@ -32,13 +33,6 @@ class Written:
     metrics: dict[str, object]
 
 
-def _glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match ``pattern``, on whichever file system it names."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [status.getPath().toString() for status in found or ()]
-
-
 def _folder_value(value: object) -> str:
     return _NULL_PARTITION if value is None else str(value)
 
@@ -79,7 +73,7 @@ class Table:
         return replace(self, rebalance=True)
 
     def exists(self) -> bool:
-        return bool(_glob(self.spark, self.path))
+        return bool(glob(self.spark, self.path))
 
     def partitions(self, **scope: Collection) -> set[Partition]:
         """The stored partitions within ``scope``."""
@@ -93,7 +87,7 @@ class Table:
         """The rows within ``scope``: their declared columns, or all columns if the table evolves."""
         if self.schema is None:
             return self.spark.read.parquet(self.path)
-        schema, folders = self._stored_schema(), self._folders(scope) if scope else _glob(self.spark, self.path)
+        schema, folders = self._stored_schema(), self._folders(scope) if scope else glob(self.spark, self.path)
         if not folders:
             return schemas.no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
@@ -105,6 +99,11 @@ class Table:
             return self.read()
         return self.spark.read.option("mergeSchema", "true").parquet(self.path)
 
+    def has_schema_of(self, rows: DataFrame) -> bool:
+        """Whether ``rows`` have just the columns and types of whatever the table holds."""
+        stored, given = schemas.parse(self._stored_schema()), rows.schema.toNullable()
+        return stored.simpleString() == given.simpleString() or not self.exists()
+
     def as_sql(self) -> str:
         """The table as SQL text, for a view. Spark infers its schema, so a table without files gets an empty one."""
         if not self.partition_by:
@@ -199,7 +198,7 @@ class Table:
         if not all(scope.values()):
             return []
         patterns = [_any_of(scope[name]) if name in scope else "*" for name in self.partition_by]
-        return _glob(self.spark, self._folder(*patterns))
+        return glob(self.spark, self._folder(*patterns))
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         if self.partition_by and self.rebalance:
@@ -210,19 +209,20 @@ class Table:
                 rows = salted(rows, self.partition_by)
         return rows.sortWithinPartitions(*self.partition_by, *self.cluster_by) if self.cluster_by else rows
 
-    def _evolve(self, rows: DataFrame, afresh: bool = False) -> None:
-        """Record the schema before the rows are written, so that it always covers every file."""
+    def _evolve(self, rows: DataFrame) -> None:
+        """Record the schema before the rows are added, so that it always covers every file."""
         if self.evolves:
-            recorded = self._recorded_schema.get()
-            earlier = [self._stored_schema()] if not afresh and (recorded or self.partitions()) else []
-            if (schema := schemas.covering(self.spark, *earlier, rows.schema.toDDL())) != recorded:
-                self._recorded_schema.set(schema)
+            recorded, given = self._recorded_schema.get(), rows.schema.toNullable().toDDL()
+            if given != recorded:
+                earlier = [self._stored_schema()] if recorded or self.partitions() else []
+                self._recorded_schema.set(schemas.covering(self.spark, *earlier, given))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.options(**PARQUET_OPTIONS).partitionBy(*self.partition_by)
 
     def _overwrite(self, rows: DataFrame, mode: str, metrics: Collection[Column]) -> Written:
-        self._evolve(rows, afresh=mode == "static")
+        if mode == "dynamic":
+            self._evolve(rows)
         # Observed after the shuffle, in the writing tasks, where a retried task counts only once.
         observation = Observation()
         partition = F.array(*[F.col(name).cast("string") for name in self.partition_by])
@@ -230,5 +230,8 @@ class Table:
             observation, F.collect_set(partition.cast("array<string>")).alias("partitions"), *metrics
         )
         self._writer(observed).mode("overwrite").option("partitionOverwriteMode", mode).parquet(self.path)
+        if mode == "static" and self.evolves:
+            # Recorded last, so that a rewrite under a new schema is still due if it stops halfway.
+            self._recorded_schema.set(rows.schema.toNullable().toDDL())
         seen = dict(observation.get)
         return Written(frozenset(map(tuple, seen.pop("partitions"))), seen)
