@@ -15,9 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendloom.config import Settings
 from spendloom.errors import SpendloomError
-from spendloom.operators import anomalies, baseline, forecasting, line_items, quality
+from spendloom.operators import anomalies, forecasting, line_items, quality
 from spendloom.operators.dashboards import Scope
-from spendloom.plans import alerting, rebuild, refresh, training, views
+from spendloom.plans import alerting, compaction, cycle, label_columns, rebuild, refresh, training, views
+from spendloom.plans.load_index import MAIN_EXPORT
 from spendloom.plans.reports import REPORTS, Reports
 from spendloom.plans.run_log import Run
 from spendloom.plans.warehouse import Warehouse, stored
@@ -30,6 +31,7 @@ Job = Callable[[SparkSession, Namespace], None]
 
 _OUTPUT_HELP = "write the whole result to this new Parquet folder instead of showing its head"
 _PERIOD_HELP = "only this usage day (YYYY-MM-DD) or month (YYYY-MM)"
+_SCORES = ("baseline", "models")
 
 
 def _now() -> datetime:
@@ -67,7 +69,8 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 def _report_run(run: Run) -> None:
     days = "all" if run.usage_days is None else len(run.usage_days)
-    print(f"run {run.process_id}: {run.records_added} rows added, {days} usage days rebuilt, bookmark {run.bookmark}")
+    loaded = f"{run.records_added} rows added, {days} usage days rebuilt, bookmark {run.bookmark}"
+    print(f"run {run.process_id} of {run.source}: {loaded}")
 
 
 def _report_counts(rows: DataFrame, column: str, nothing: str) -> None:
@@ -75,24 +78,60 @@ def _report_counts(rows: DataFrame, column: str, nothing: str) -> None:
     print(", ".join(f"{column} {value}: {count}" for value, count in counts) or nothing)
 
 
+def _exports(args: Namespace) -> dict[str, exports.Export]:
+    named = {MAIN_EXPORT: args.export, **dict(args.further_export)}
+    if len(named) <= len(args.further_export):
+        raise SpendloomError("every export needs a name of its own")
+    return named
+
+
+def _snapshots(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    return exports.read_recommendations(spark, *args.recommendations) if args.recommendations else None
+
+
 def run_refresh(spark: SparkSession, args: Namespace) -> None:
     """Load the newly closed export days and update the reporting tables."""
-    warehouse = _warehouse(spark, args)
-    snapshots = exports.read_recommendations(spark, *args.recommendations) if args.recommendations else None
+    warehouse, pending, snapshots = _warehouse(spark, args), _exports(args), _snapshots(spark, args)
     if args.regions:
         warehouse.geo_regions.create(exports.read_source(spark, args.regions, schemas.GEO_REGIONS))
-    job = refresh.full_refresh if args.full else refresh.daily_refresh
-    _report_run(job(warehouse, exports.read_billing_export(spark, *args.export), snapshots))
+    if args.full:
+        _report_run(refresh.full_refresh(warehouse, pending.pop(MAIN_EXPORT), snapshots))
+    if pending:
+        for run in refresh.refresh_exports(warehouse, pending, None if args.full else snapshots):
+            _report_run(run)
     if args.publish_in:
         print(f"published {warehouse.publish_reporting_view(args.publish_in)}")
 
 
+def run_cycle(spark: SparkSession, args: Namespace) -> None:
+    """Refresh the tables and, if that succeeds, alert on them: all that has to be scheduled daily."""
+    done = cycle.daily_cycle(_warehouse(spark, args), _exports(args), _snapshots(spark, args), args.scores == "models")
+    for run in done.loads:
+        _report_run(run)
+    _report_counts(done.outcomes, "status", "nothing to alert")
+
+
 def run_backfill(spark: SparkSession, args: Namespace) -> None:
-    """Load the export's history month by month, resuming after the last finished month."""
+    """Load an export's history month by month, resuming after the last finished month."""
     warehouse, export = _warehouse(spark, args), exports.read_billing_export(spark, *args.export)
-    for run in refresh.backfill(warehouse, export):
+    for run in refresh.backfill(warehouse, export, name=args.name):
         _report_run(run)
-    rebuild.rebuild_taxonomy(warehouse, export)
+    rebuild.extend_taxonomy(warehouse, export)
+
+
+def run_compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files that many loads have left in the detail table and the run log."""
+    done = compaction.compact(_warehouse(spark, args), args.min_loads, args.rows_per_file)
+    print(f"{done.detail_folders} folders of {done.days} usage days merged, and {done.log_folders} of the run log")
+
+
+def run_labels(spark: SparkSession, args: Namespace) -> None:
+    """Give further label or tag keys a column, over the whole stored history and in all later runs."""
+    wanted = {}
+    for table, column, keys in args.column:
+        wanted.setdefault(table, {})[column] = keys.split(",")
+    rewritten = label_columns.add_label_columns(_warehouse(spark, args), wanted)
+    print(f"rewrote {', '.join(rewritten) or 'nothing'}")
 
 
 def run_withdraw(spark: SparkSession, args: Namespace) -> None:
@@ -126,11 +165,7 @@ def run_thresholds(spark: SparkSession, args: Namespace) -> None:
 def run_alert(spark: SparkSession, args: Namespace) -> None:
     """Score the stored spend, and write new anomalies to the outbox and the alert log."""
     warehouse = _warehouse(spark, args)
-    settings, spend = warehouse.settings, stored(warehouse.project_daily_spend, "refresh")
-    if args.scores == "models":
-        scores = forecasting.model_scores(stored(warehouse.spend_models, "train"), spend, settings.model.anomaly_level)
-    else:
-        scores = baseline.baseline_scores(spend, settings)
+    settings, scores = warehouse.settings, alerting.stored_scores(warehouse, args.scores == "models")
     overrides, owners = warehouse.threshold_settings.read(), warehouse.project_owners.read()
     if args.owners:
         owners = exports.read_source(spark, args.owners, schemas.PROJECT_OWNERS)
@@ -229,15 +264,32 @@ def _parser() -> ArgumentParser:
         options.add_argument("--settings", metavar="FILE", help="TOML file of settings")
         return options
 
-    options = command("refresh", run_refresh)
-    options.add_argument("--export", nargs="+", required=True, metavar="SOURCE", help="billing exports")
-    options.add_argument("--recommendations", nargs="+", metavar="SOURCE", help="recommendation exports")
+    def loading_command(name: str, job: Job) -> ArgumentParser:
+        options = command(name, job)
+        options.add_argument("--export", nargs="+", required=True, metavar="SOURCE", help="the main billing export")
+        further = {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "SOURCE")}
+        options.add_argument("--further-export", **further, help="an export with a bookmark of its own")
+        options.add_argument("--recommendations", nargs="+", metavar="SOURCE", help="recommendation exports")
+        return options
+
+    loading_command("cycle", run_cycle).add_argument("--scores", choices=_SCORES, default=_SCORES[0])
+
+    options = loading_command("refresh", run_refresh)
     options.add_argument("--regions", metavar="SOURCE", help="place names of regions, stored once for maps")
     options.add_argument("--full", action="store_true", help="rebuild everything instead")
     options.add_argument("--publish-in", metavar="DATABASE", help="create the reporting view in this database")
 
     options = command("backfill", run_backfill)
     options.add_argument("--export", nargs="+", required=True, metavar="SOURCE", help="billing exports")
+    options.add_argument("--name", default=MAIN_EXPORT, help="the name of a further export")
+
+    options = command("compact", run_compact)
+    options.add_argument("--min-loads", type=int, default=2, help="leave days with fewer folders alone")
+    options.add_argument("--rows-per-file", type=int, default=compaction.ROWS_PER_FILE)
+
+    options = command("labels", run_labels)
+    column = {"nargs": 3, "action": "append", "required": True, "metavar": ("TABLE", "NAME", "KEY[,KEY]")}
+    options.add_argument("--column", **column, help="a new column, as in: label_table label_squad squad")
 
     options = command("withdraw", run_withdraw)
     options.add_argument("--since", type=date.fromisoformat, required=True, help="first ingest day to withdraw")
@@ -249,7 +301,7 @@ def _parser() -> ArgumentParser:
     command("thresholds", run_thresholds).add_argument("overrides", metavar="SOURCE", help="the new overrides")
 
     options = command("alert", run_alert)
-    options.add_argument("--scores", choices=("baseline", "models"), default="baseline")
+    options.add_argument("--scores", choices=_SCORES, default=_SCORES[0])
     options.add_argument("--owners", metavar="SOURCE", help="directory of project owners (default: the stored one)")
     options.add_argument("--dry-run", action="store_true", help="list the eligible anomalies and send nothing")
     options.add_argument("--output", help=_OUTPUT_HELP)

@@ -77,6 +77,12 @@ class Provider:
         return {fact: [self.machine_label(fact)] for fact in MACHINE_FACTS}
 
 
+def check_column_keys(columns: ColumnKeys) -> None:
+    for column, keys in columns.items():
+        if not column.isidentifier() or isinstance(keys, str) or not keys:
+            raise SettingsError(f"label column {column!r} needs a plain name and a non-empty list of keys")
+
+
 @dataclass(frozen=True)
 class LabelColumns:
     """Which labels and tags get a column of their own, and which label names a team."""
@@ -87,9 +93,7 @@ class LabelColumns:
     team_key: str = "team-name"
 
     def __post_init__(self) -> None:
-        for column, keys in {**self.resource, **self.project, **self.tags}.items():
-            if not column.isidentifier() or isinstance(keys, str) or not keys:
-                raise SettingsError(f"label column {column!r} needs a plain name and a non-empty list of keys")
+        check_column_keys({**self.resource, **self.project, **self.tags})
 
 
 @dataclass(frozen=True)

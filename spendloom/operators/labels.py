@@ -64,6 +64,20 @@ def join_label_tables(summary: DataFrame, *label_tables: DataFrame) -> DataFrame
     return reduce(lambda wide, labels: wide.join(labels, ROW_KEY, "left"), label_tables, summary)
 
 
+def column_values(wide: DataFrame, columns: Collection[str]) -> DataFrame:
+    """For each of some label columns of the wide table and each value in it, null too: rows, cost and day range."""
+    return (
+        wide.unpivot(["usage_start_date", "total_cost"], list(columns), "column_name", "label_value")
+        .groupBy("column_name", "label_value")
+        .agg(
+            F.count("*").alias("summary_rows"),
+            *totals("total_cost"),
+            F.min("usage_start_date").alias("first_day"),
+            F.max("usage_start_date").alias("last_day"),
+        )
+    )
+
+
 def _per_label(costs: DataFrame) -> DataFrame:
     """Each cost row once per resource label; an unlabelled row once, under the key ``''``."""
     labelled = F.col("label_position").isNotNull()

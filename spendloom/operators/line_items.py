@@ -119,9 +119,9 @@ def _entry_columns(items: DataFrame) -> list[Column]:
     return columns
 
 
-def flatten(items: DataFrame) -> DataFrame:
+def flatten(items: DataFrame, *carried: str) -> DataFrame:
     """One flat row per usage-dated line item: cost rows, but with the credits still in their list."""
-    return with_decimal_amounts(items).select(*_flat_columns(), *_entry_columns(items))
+    return with_decimal_amounts(items).select(*_flat_columns(), *_entry_columns(items), *carried)
 
 
 @cache

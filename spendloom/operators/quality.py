@@ -205,6 +205,24 @@ def restatements(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def day_layout(detail: DataFrame) -> DataFrame:
+    """Per usage day of the stored detail table: rows, cost, and how many ingest months and files they span."""
+    ingest_month = F.trunc("ingest_date", "month").alias("ingest_month")
+    parts = detail.select(DAY, "cost", ingest_month, F.input_file_name().alias("file"))
+    return parts.groupBy(DAY).agg(
+        F.count("*").alias("line_items"),
+        total("cost").alias("total_cost"),
+        F.count_distinct("ingest_month").alias("ingest_months"),
+        F.count_distinct("file").alias("data_files"),
+    )
+
+
+def field_counts(detail: DataFrame, **fields: str) -> DataFrame:
+    """Per usage day, its line items and, as ``rows_with_<name>``, how many of them have each of ``fields``."""
+    filled = [F.count(field).alias(f"rows_with_{name}") for name, field in fields.items()]
+    return detail.groupBy(DAY).agg(F.count("*").alias("line_items"), *filled)
+
+
 def table_extent(name: str, rows: DataFrame) -> DataFrame:
     """One row for a table: its size and, if it is dated, its first and last usage day."""
     day = F.col(DAY) if DAY in rows.columns else F.lit(None).cast("date")

@@ -22,6 +22,8 @@ from spendloom.operators import taxonomy_rules as rules
 LEVELS = {level: f"csp_product_lvl{level}" for level in range(2, 8)}
 CATEGORY = LEVELS[2]
 TAXONOMY_SCHEMA = ", ".join(f"{name} string" for name in ("id", *LEVELS.values()))
+FIRST_INGESTED = "first_ingest_date"
+ARRIVAL_SCHEMA = f"{TAXONOMY_SCHEMA}, {FIRST_INGESTED} date"
 
 # Commitment fees are prepayments, not usage of a product.
 COMMITMENT_SKU_WORD = "Commitment"
@@ -130,6 +132,18 @@ def product_taxonomy(costs: DataFrame, provider: Provider) -> DataFrame:
     return classify(products).select("id", *LEVELS.values()).distinct()
 
 
+def product_arrivals(costs: DataFrame, provider: Provider) -> DataFrame:
+    """The `product_taxonomy` of cost rows that have an ``ingest_date``, with the day that first brought each row."""
+    usage = product_usage(costs, provider).groupBy(F.col("sku_id").alias("id"), *_PRODUCT)
+    return first_arrivals(classify(usage.agg(F.min("ingest_date").alias(FIRST_INGESTED))))
+
+
+def first_arrivals(arrivals: DataFrame) -> DataFrame:
+    """Each product's earliest row of `product_arrivals`. An unknown day counts as the earliest."""
+    first = F.min(F.struct(FIRST_INGESTED))[FIRST_INGESTED]
+    return arrivals.groupBy("id", *LEVELS.values()).agg(first.alias(FIRST_INGESTED))
+
+
 def _spend(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.sum("line_items").alias("line_items"), *totals("total_cost"))
 

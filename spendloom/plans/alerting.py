@@ -17,11 +17,21 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.dates import days_between
 from spendloom.functions.money import MONEY
-from spendloom.operators import advice, alert_calls, alert_log, anomalies, incidents, messages, pruning
+from spendloom.operators import (
+    advice,
+    alert_calls,
+    alert_log,
+    anomalies,
+    baseline,
+    forecasting,
+    incidents,
+    messages,
+    pruning,
+)
 from spendloom.operators.advice import TextGenerator
 from spendloom.operators.triage import triage
 from spendloom.plans.alert_progress import AlertProgress
-from spendloom.plans.warehouse import ADOPTED, Warehouse
+from spendloom.plans.warehouse import ADOPTED, Warehouse, stored
 from spendloom.session import materialize, run_concurrently
 from spendloom.sources import schemas
 from spendloom.sources.tables import LOAD_ID
@@ -48,6 +58,14 @@ def logged_alerts(warehouse: Warehouse, **scope: Collection) -> DataFrame:
     return warehouse.alert_log.read(**scope).where(counts)
 
 
+def stored_scores(warehouse: Warehouse, by_models: bool = False) -> DataFrame:
+    """Every stored project-day scored against its weekday band or, with ``by_models``, against its stored model."""
+    settings, spend = warehouse.settings, stored(warehouse.project_daily_spend, "refresh")
+    if by_models:
+        return forecasting.model_scores(stored(warehouse.spend_models, "train"), spend, settings.model.anomaly_level)
+    return baseline.baseline_scores(spend, settings)
+
+
 @dataclass(frozen=True)
 class AlertHandler:
     """Handles anomalies or JSON requests for one warehouse. Its methods return the outcomes as stored.

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.operators import line_items
+from spendloom.plans.load_index import LoadIndex, load_id_from
 from spendloom.plans.warehouse import DAY, Warehouse
-from spendloom.session import materialize
+from spendloom.session import materialize_observed
 from spendloom.sources import exports
-from spendloom.sources.tables import LOAD_ID
+from spendloom.sources.tables import LOAD_ID, Written
 
 
 @dataclass(frozen=True)
@@ -24,43 +25,61 @@ class Load:
     newest_usage_day: date | None
     usage_days: list[date] | None = None
 
-
-def _statistics() -> list[Column]:
-    newest = {"newest_ingest_day": "ingest_date", "newest_usage_day": DAY}
-    return [F.count("*").alias("rows"), *[F.max(column).alias(name) for name, column in newest.items()]]
+    @classmethod
+    def of(cls, written: Written, usage_days: list[date] | None = None) -> Load:
+        arrivals = written.metrics["arrivals"]
+        newest_ingest_day = max((ingest_day for _, ingest_day in arrivals), default=None)
+        newest_usage_day = max((day for day, _ in arrivals if day), default=None)
+        return cls(written.metrics["rows"], newest_ingest_day, newest_usage_day, usage_days)
 
 
-def load_id_from(first_ingest_day: date) -> str:
-    """A retry starts from the same bookmark, so it gets the same id and replaces the failed attempt."""
-    return f"from-{first_ingest_day}"
+def _statistics() -> list[Column]:
+    """The calendar bounds the pairs of usage day and ingest day, however many rows there are."""
+    return [F.count("*").alias("rows"), F.collect_set(F.struct(DAY, "ingest_date")).alias("arrivals")]
 
 
 def append(warehouse: Warehouse, items: DataFrame, load_id: str) -> Load:
-    """Add ``items`` as the load ``load_id``, in place of any earlier attempt at it."""
-    settings = warehouse.settings
+    """Add ``items`` as the load ``load_id``, in place of any earlier attempt at it. A compacted load adds nothing."""
+    settings, index = warehouse.settings, LoadIndex.of(warehouse)
+    if index.has_absorbed(load_id):
+        return Load(0, None, None, [])
+    index.beginning(load_id).store(warehouse)
     rows = line_items.with_usage_day(items, settings.time_zone)
     written = warehouse.usage_detail.put_load(rows, load_id, *_statistics())
+    index.with_load(load_id, written.metrics["arrivals"]).store(warehouse)
     # These include the days that only the earlier attempt wrote to, which need rebuilding too.
     days = {date.fromisoformat(day) for day, _ in written.partitions if day}
-    return Load(**written.metrics, usage_days=sorted(day for day in days if day >= settings.start_date))
+    return Load.of(written, sorted(day for day in days if day >= settings.start_date))
 
 
 def reload(warehouse: Warehouse, export: DataFrame, through: date) -> Load:
     """Overwrite the table with all line items ingested from the start date through ``through``."""
     settings = warehouse.settings
     items = line_items.ingested(exports.billing_export(export), settings.start_date, through)
-    rows = line_items.with_usage_day(items, settings.time_zone)
-    first_load = rows.withColumn(LOAD_ID, F.lit(load_id_from(settings.start_date)))
-    return Load(**warehouse.usage_detail.overwrite(first_load, *_statistics()).metrics)
+    load_id = load_id_from(settings.start_date)
+    rows = line_items.with_usage_day(items, settings.time_zone).withColumn(LOAD_ID, F.lit(load_id))
+    written = warehouse.usage_detail.overwrite(rows, *_statistics())
+    LoadIndex({}, {}).with_load(load_id, written.metrics["arrivals"]).store(warehouse)
+    return Load.of(written)
+
+
+def ingested_since(warehouse: Warehouse, since: date) -> DataFrame:
+    """The stored line items ingested from ``since`` on. Only the loads and days that can hold any are listed."""
+    table, days = warehouse.usage_detail, set()
+    loads = LoadIndex.of(warehouse).ingested_since(since)
+    for load_id, known_days in loads.items():
+        days |= known_days or {day for day, _ in table.partitions(load_id=[load_id])}
+    return line_items.ingested(table.read(usage_start_date=days, load_id=loads), since)
 
 
 def remove(warehouse: Warehouse, since: date) -> DataFrame:
     """Take out the line items ingested from ``since`` on. Returns the ``rows_withdrawn`` per usage day."""
     table = warehouse.usage_detail
     table.finish_update()
-    affected = materialize(line_items.ingested(table.read(), since).groupBy(DAY, LOAD_ID).count())
     # Wrapped in a struct so that the null day, where undated rows lie, is kept in the set.
-    days, loads = affected.agg(F.collect_set(F.struct(DAY))[DAY], F.collect_set(LOAD_ID)).first()
-    if days:
-        table.update(lambda rows: rows.where(F.col("ingest_date") < since), usage_start_date=days, load_id=loads)
+    scope = F.collect_set(F.struct(DAY))[DAY].alias(DAY), F.collect_set(LOAD_ID).alias(LOAD_ID)
+    affected, folders = materialize_observed(ingested_since(warehouse, since).groupBy(DAY, LOAD_ID).count(), *scope)
+    if folders[DAY]:
+        table.update(lambda rows: rows.where(F.col("ingest_date") < since), **folders)
+    LoadIndex.of(warehouse).without(since).store(warehouse)
     return affected.groupBy(DAY).agg(F.sum("count").alias("rows_withdrawn"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ def _rebuild(target: Table, source: Table, build: Callable[[DataFrame], DataFram
     """Other tools read these files, so all have one schema. When that gains a column or a digit, all days are due."""
     if days is not None and not days:
         return
-    if days and target.has_schema_of(rows := build(source.read(usage_start_date=days))):
+    if days and target.is_like(rows := build(source.read(usage_start_date=days))):
         target.replace(rows, usage_start_date=days)
     else:
         target.overwrite(build(source.read()))
@@ -60,16 +60,23 @@ def rebuild_project_spend(warehouse: Warehouse, days: Days) -> None:
     _rebuild(table, warehouse.daily_summary, project_spend, days)
 
 
+def label_builds(warehouse: Warehouse) -> dict[str, tuple[Table, Callable[[DataFrame], DataFrame]]]:
+    """The label tables and the wide table by name, each with the projection of the summary that fills it."""
+    pivots, tables = warehouse.pivots, warehouse.label_tables
+    builds = {name: (tables[name], partial(labels.label_table, pivot=pivot)) for name, pivot in pivots.items()}
+    return {"wide_summary": (warehouse.wide_summary, partial(labels.wide_summary, chosen=pivots.values()))} | builds
+
+
+def rebuild_label_tables(warehouse: Warehouse, days: Days) -> None:
+    """Recompute days of the label tables and the wide table from the summary, side by side."""
+    source, builds = warehouse.daily_summary, label_builds(warehouse).values()
+    run_concurrently(warehouse.spark, *[partial(_rebuild, table, source, build, days) for table, build in builds])
+
+
 def rebuild_derived_tables(warehouse: Warehouse, days: Days) -> None:
-    """Recompute days of the label tables, the wide table and project spend from the summary, side by side."""
-    builds = {warehouse.wide_summary: partial(labels.wide_summary, chosen=warehouse.pivots.values())}
-    for name, pivot in warehouse.pivots.items():
-        builds[warehouse.label_tables[name]] = partial(labels.label_table, pivot=pivot)
-    run_concurrently(
-        warehouse.spark,
-        partial(rebuild_project_spend, warehouse, days),
-        *[partial(_rebuild, table, warehouse.daily_summary, build, days) for table, build in builds.items()],
-    )
+    """Recompute days of all tables that are made from the summary."""
+    stages = rebuild_label_tables, rebuild_project_spend
+    run_concurrently(warehouse.spark, *[partial(stage, warehouse, days) for stage in stages])
 
 
 SUMMARY_ONLY: tuple[Stage, ...] = (rebuild_summary,)
@@ -81,24 +88,36 @@ def run_stages(warehouse: Warehouse, stages: Sequence[Stage], days: Days) -> Non
         stage(warehouse, days)
 
 
-def _taxonomy_of(warehouse: Warehouse, export: DataFrame, since: date) -> DataFrame:
-    items = line_items.with_usage_day(line_items.ingested(export, since), warehouse.settings.time_zone)
-    return taxonomy.product_taxonomy(line_items.flatten(items), warehouse.settings.provider)
+def _arrivals(warehouse: Warehouse, export: DataFrame) -> DataFrame:
+    settings = warehouse.settings
+    items = line_items.with_usage_day(line_items.ingested(export, settings.start_date), settings.time_zone)
+    return taxonomy.product_arrivals(line_items.flatten(items, "ingest_date"), settings.provider)
 
 
 def rebuild_taxonomy(warehouse: Warehouse, export: DataFrame) -> None:
     """Overwrite the product dimension. Products first seen on the open day are listed already."""
-    warehouse.product_taxonomy.overwrite(_taxonomy_of(warehouse, export, warehouse.settings.start_date))
+    warehouse.product_arrivals.overwrite(_arrivals(warehouse, export))
 
 
-def extend_taxonomy(warehouse: Warehouse, export: DataFrame, since: date) -> None:
-    """Add the products that are new among the rows ingested from ``since`` on; all of them, to a new table."""
-    table = warehouse.product_taxonomy
-    since = since if table.exists() else warehouse.settings.start_date
+def extend_taxonomy(warehouse: Warehouse, *deliveries: DataFrame) -> None:
+    """Add the products that are new among the line items of ``deliveries``."""
+    table = warehouse.product_arrivals
+    table.finish_update()
     # Computed first, or Spark would move the comparison, and with it the classification, down to the line items.
-    new_products = materialize(_taxonomy_of(warehouse, export, since)).subtract(table.read())
-    if not new_products.isEmpty():
-        table.append(new_products)
+    arrivals = [materialize(_arrivals(warehouse, items)) for items in deliveries]
+
+    def extended(stored: DataFrame) -> DataFrame:
+        return taxonomy.first_arrivals(reduce(lambda known, new: known.unionByName(new), arrivals, stored))
+
+    if not table.exists() or not extended(table.read()).subtract(table.read()).isEmpty():
+        table.update(extended)
+
+
+def withdraw_products(warehouse: Warehouse, since: date) -> None:
+    """Drop the products that no line item ingested before ``since`` has. No line item is read."""
+    table = warehouse.product_arrivals
+    if table.exists():
+        table.update(lambda stored: stored.where(~(F.col(taxonomy.FIRST_INGESTED) >= since).eqNullSafe(True)))
 
 
 def rebuild_recommendations(warehouse: Warehouse, snapshots: DataFrame) -> None:

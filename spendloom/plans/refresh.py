@@ -5,66 +5,107 @@ therefore appended to a usage-dated detail table, and exactly the usage days it
 downstream. Every write can be repeated and the bookmark moves last, so a run that stops anywhere is
 repaired by running it again.
 
+A warehouse may be fed by several exports, each under a name of its own and with its own bookmark, so one that lags or
+joins later neither holds up nor hides another.
+
 ``stages`` chooses the tables that a warehouse keeps besides the detail table. Always load a warehouse with
 the same ones: a stage that is left out misses the days of that load.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack
 from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.errors import SpendloomError
+from spendloom.errors import SettingsError, SpendloomError
 from spendloom.operators.line_items import ingested
 from spendloom.plans import detail, rebuild, run_log
+from spendloom.plans.load_index import MAIN_EXPORT, load_id_from
 from spendloom.plans.rebuild import ALL_STAGES, Days, Stage, run_stages
 from spendloom.plans.run_log import Run, current_position, logged_run
 from spendloom.plans.warehouse import ADOPTED, DAY, Warehouse
 from spendloom.session import run_concurrently
-from spendloom.sources import exports, schemas
+from spendloom.sources import schemas
+from spendloom.sources.exports import Export, items_since
 
 _ONE_DAY = timedelta(days=1)
 
 
-def load_increment(
-    warehouse: Warehouse, export: DataFrame, stages: Sequence[Stage] = ALL_STAGES, through: date = date.max
-) -> Run:
-    """Load the closed ingest days after the bookmark, up to ``through``, and run ``stages`` on the days touched."""
-    export = exports.billing_export(export)
+def _unloaded(warehouse: Warehouse, exports: Mapping[str, Export]) -> dict[str, DataFrame]:
+    """The line items that each export has after its own bookmark."""
+    if not all(re.fullmatch(r"[A-Za-z0-9_]+", name) for name in exports):
+        raise SettingsError("the name of an export may have only letters, digits and underscores")
     start = current_position(warehouse)
     start.require_finished(run_log.FULL_REFRESH, run_log.WITHDRAWAL)
-    first_day = start.bookmark + _ONE_DAY
-    new_items = ingested(export, first_day, min(through, warehouse.settings.last_closed_day))
-    with logged_run(warehouse, start, run_log.INCREMENT) as run:
-        run.note(detail.append(warehouse, new_items, detail.load_id_from(first_day)))
-        run_stages(warehouse, stages, run.usage_days)
-    return run
+    first_day = partial(start.first_new_day, start_date=warehouse.settings.start_date)
+    return {name: items_since(warehouse.spark, export, first_day(name)) for name, export in exports.items()}
 
 
-def daily_refresh(warehouse: Warehouse, export: DataFrame, snapshots: DataFrame | None = None) -> Run:
+def load_exports(
+    warehouse: Warehouse, exports: Mapping[str, Export], stages: Sequence[Stage] = ALL_STAGES, through: date = date.max
+) -> list[Run]:
+    """Load each export's closed ingest days after its bookmark, up to ``through``; a new one from the start date.
+
+    Each load is a logged run. ``stages`` run once, on all the days touched, before any bookmark moves.
+    """
+    last_day, runs = min(through, warehouse.settings.last_closed_day), []
+    with ExitStack() as underway:
+        for name, items in _unloaded(warehouse, exports).items():
+            run = underway.enter_context(logged_run(warehouse, run_log.INCREMENT, name))
+            first_day = run.bookmark + _ONE_DAY
+            run.note(detail.append(warehouse, ingested(items, first_day, last_day), load_id_from(first_day, name)))
+            runs.append(run)
+        run_stages(warehouse, stages, sorted({day for run in runs for day in run.usage_days}))
+    return runs
+
+
+def load_increment(
+    warehouse: Warehouse, export: Export, stages: Sequence[Stage] = ALL_STAGES, through: date = date.max
+) -> Run:
+    """`load_exports` for the main export alone."""
+    return load_exports(warehouse, {MAIN_EXPORT: export}, stages, through)[0]
+
+
+def refresh_exports(
+    warehouse: Warehouse, exports: Mapping[str, Export], snapshots: DataFrame | None = None
+) -> list[Run]:
     """The daily run: load what is new, and update every cost table and, given ``snapshots``, the recommendations."""
     warehouse.batch_log.create()
     warehouse.threshold_settings.create()
-    first_new_day = current_position(warehouse).bookmark + _ONE_DAY
+    new_items = _unloaded(warehouse, exports)
 
-    def refresh_dimensions(warehouse: Warehouse, _: Days) -> None:
-        rebuild.extend_taxonomy(warehouse, export, first_new_day)
+    def refresh_dimensions() -> None:
+        loaded_before = [] if warehouse.product_taxonomy.exists() else [warehouse.usage_detail.read()]
+        rebuild.extend_taxonomy(warehouse, *loaded_before, *new_items.values())
         if snapshots is not None:
             rebuild.rebuild_recommendations(warehouse, snapshots)
 
-    run = load_increment(warehouse, export, (*ALL_STAGES, refresh_dimensions))
+    def refresh_tables(warehouse: Warehouse, days: Days) -> None:
+        run_concurrently(warehouse.spark, partial(run_stages, warehouse, ALL_STAGES, days), refresh_dimensions)
+
+    runs = load_exports(warehouse, new_items, [refresh_tables])
     warehouse.publish_reporting_view()
-    return run
+    return runs
 
 
-def full_refresh(warehouse: Warehouse, export: DataFrame, snapshots: DataFrame | None = None) -> Run:
-    """Rebuild every reporting table from the exports, whatever the bookmark and the tables held."""
+def daily_refresh(warehouse: Warehouse, export: Export, snapshots: DataFrame | None = None) -> Run:
+    """`refresh_exports` for the main export alone."""
+    return refresh_exports(warehouse, {MAIN_EXPORT: export}, snapshots)[0]
+
+
+def full_refresh(warehouse: Warehouse, export: Export, snapshots: DataFrame | None = None) -> Run:
+    """Rebuild every reporting table from the main export, whatever the bookmarks and the tables held.
+
+    Further exports are loaded from the start date again by the next run that names them.
+    """
     settings = warehouse.settings
-    export = exports.billing_export(export)
+    export = items_since(warehouse.spark, export, settings.start_date)
     side_jobs = [partial(rebuild.rebuild_taxonomy, warehouse, export)]
     if snapshots is not None:
         schemas.require(snapshots, schemas.RECOMMENDATIONS_EXPORT, "recommendations export")
@@ -75,37 +116,38 @@ def full_refresh(warehouse: Warehouse, export: DataFrame, snapshots: DataFrame |
         run.note(detail.reload(warehouse, export, settings.last_closed_day))
         run_stages(warehouse, ALL_STAGES, None)
 
-    with logged_run(warehouse, current_position(warehouse), run_log.FULL_REFRESH) as run:
+    with logged_run(warehouse, run_log.FULL_REFRESH) as run:
         run_concurrently(warehouse.spark, partial(rebuild_costs, run), *side_jobs)
     warehouse.publish_reporting_view()
     return run
 
 
-def backfill(warehouse: Warehouse, export: DataFrame, stages: Sequence[Stage] = ALL_STAGES) -> Iterator[Run]:
+def backfill(
+    warehouse: Warehouse, export: Export, stages: Sequence[Stage] = ALL_STAGES, name: str = MAIN_EXPORT
+) -> Iterator[Run]:
     """Load everything after the bookmark as one logged increment per ingest month, yielding each as it ends."""
-    pending = ingested(export, current_position(warehouse).bookmark + _ONE_DAY, warehouse.settings.last_closed_day)
-    month_ends = pending.agg(F.sort_array(F.collect_set(F.last_day("ingest_date")))).first()[0]
-    for month_end in month_ends:
-        yield load_increment(warehouse, export, stages, through=month_end)
+    pending = _unloaded(warehouse, {name: export})
+    closed = ingested(pending[name], warehouse.settings.start_date, warehouse.settings.last_closed_day)
+    for month_end in closed.agg(F.sort_array(F.collect_set(F.last_day("ingest_date")))).first()[0]:
+        yield from load_exports(warehouse, pending, stages, through=month_end)
 
 
 def withdraw(warehouse: Warehouse, since: date, stages: Sequence[Stage] = ALL_STAGES) -> DataFrame:
-    """Back out every line item ingested from ``since`` on, and rewind the bookmark so that they can be loaded anew.
+    """Back out every line item ingested from ``since`` on, and rewind the bookmarks so that they can be loaded anew.
 
-    Products that no remaining line item has leave the taxonomy. Returns ``rows_withdrawn`` for each summary
-    day that was affected.
+    Only the loads and days that hold such items are read. Products that no remaining line item has leave the
+    taxonomy. Returns ``rows_withdrawn`` for each summary day that was affected.
     """
     start = current_position(warehouse)
     start.require_finished(run_log.FULL_REFRESH)
-    with logged_run(warehouse, start, run_log.WITHDRAWAL) as run:
+    with logged_run(warehouse, run_log.WITHDRAWAL) as run:
         withdrawn = detail.remove(warehouse, since).where(F.col(DAY) >= warehouse.settings.start_date)
-        run.records_added, run.bookmark = 0, min(start.bookmark, since - _ONE_DAY)
+        run.records_added, run.bookmark = 0, min(max(start.bookmarks.values()), since - _ONE_DAY)
         # After an interrupted attempt, the detail table no longer shows which days changed, so all are rebuilt.
         if not start.unfinished_reset:
             run.usage_days = withdrawn.agg(F.sort_array(F.collect_set(DAY))).first()[0]
         run_stages(warehouse, stages, run.usage_days)
-        if warehouse.product_taxonomy.exists():
-            rebuild.rebuild_taxonomy(warehouse, warehouse.usage_detail.read())
+        rebuild.withdraw_products(warehouse, since)
     return withdrawn
 
 

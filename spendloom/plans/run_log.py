@@ -8,7 +8,7 @@ from __future__ import annotations
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from spendloom.errors import SpendloomError
 from spendloom.operators.runs import FAILED, RUNNING, SUCCEEDED
 from spendloom.plans.detail import Load
+from spendloom.plans.load_index import MAIN_EXPORT, origin
 from spendloom.plans.warehouse import Warehouse
 from spendloom.sources import schemas
 
@@ -34,15 +35,35 @@ class Position:
     """Where the log stands.
 
     Attributes:
-        bookmark: The newest ingest day that is completely loaded.
+        bookmark: The newest ingest day of the main export that is completely loaded.
         unfinished_reset: The full refresh or withdrawal that was the last to start, if it did not succeed.
         last_stream_batch: The load id of the newest stream batch that succeeded.
+        further_bookmarks: The bookmark of each further export, by name.
     """
 
     bookmark: date
     next_process_id: int
     unfinished_reset: str | None
     last_stream_batch: str | None
+    further_bookmarks: dict[str, date] = field(default_factory=dict)
+
+    @property
+    def bookmarks(self) -> dict[str, date]:
+        return {MAIN_EXPORT: self.bookmark, **self.further_bookmarks}
+
+    def with_bookmarks(self, bookmarks: dict[str, date]) -> Position:
+        further = dict(bookmarks)
+        return replace(self, bookmark=further.pop(MAIN_EXPORT), further_bookmarks=further)
+
+    def first_new_day(self, export: str, start_date: date) -> date:
+        """The ingest day from which ``export`` is to be loaded next."""
+        return self.bookmarks[export] + timedelta(days=1) if export in self.bookmarks else start_date
+
+    def has_finished(self, load_id: str) -> bool:
+        """Whether a load of the detail table is final, so that no retry will replace it."""
+        source, start = origin(load_id)
+        reached = self.bookmarks | dict([origin(self.last_stream_batch)] if self.last_stream_batch else [])
+        return source in reached and start <= reached[source]
 
     def require_finished(self, *names: str) -> None:
         """Refuse to go on from tables that one of the runs so named left half rewritten."""
@@ -56,10 +77,14 @@ class Position:
 
     def after(self, run: Run) -> Position:
         """The position once ``run`` has succeeded."""
-        if run.name in _RESETS:
-            return replace(self, bookmark=run.bookmark, unfinished_reset=None)
-        last_stream_batch = run.source if run.name == STREAM_BATCH else self.last_stream_batch
-        return replace(self, bookmark=max(self.bookmark, run.bookmark), last_stream_batch=last_stream_batch)
+        if run.name == FULL_REFRESH:
+            return replace(self, unfinished_reset=None).with_bookmarks({MAIN_EXPORT: run.bookmark})
+        if run.name == WITHDRAWAL:
+            rewound = {export: min(bookmark, run.bookmark) for export, bookmark in self.bookmarks.items()}
+            return replace(self, unfinished_reset=None).with_bookmarks(rewound)
+        if run.name == STREAM_BATCH:
+            return replace(self, bookmark=max(self.bookmark, run.bookmark), last_stream_batch=run.source)
+        return self.with_bookmarks(self.bookmarks | {run.source: run.bookmark})
 
 
 @dataclass
@@ -82,34 +107,51 @@ class Run:
         self.newest_usage_day = load.newest_usage_day
 
 
+def _logged_bookmarks(succeeded: DataFrame) -> dict[str, date]:
+    """A full refresh voids the loads before it, and a withdrawal takes back what they loaded beyond its bookmark."""
+    name, process_id = F.col("process_name"), F.col("process_id")
+    refreshed_at = succeeded.where(name == FULL_REFRESH).agg(F.max(process_id)).scalar()
+    withdrawals = succeeded.where(name == WITHDRAWAL).agg(F.collect_list(F.struct(process_id, "max_source_date")))
+    later = F.filter("withdrawals", lambda withdrawal: withdrawal["process_id"] > process_id)
+    loads = succeeded.where(~name.eqNullSafe(WITHDRAWAL) & F.col("max_source_date").isNotNull())
+    return dict(
+        loads.withColumns({"refreshed_at": refreshed_at, "withdrawals": withdrawals.scalar()})
+        .where(process_id >= F.coalesce("refreshed_at", process_id))
+        .groupBy(F.when(name == INCREMENT, F.col("source_table")).otherwise(MAIN_EXPORT))
+        .agg(F.max(F.least("max_source_date", F.array_min(later["max_source_date"]))))
+        .collect()
+    )
+
+
+def _not_before(start_date: date, bookmarks: dict[str, date]) -> dict[str, date]:
+    before_start = start_date - timedelta(days=1)
+    return {export: max(day, before_start) for export, day in ({MAIN_EXPORT: before_start} | bookmarks).items()}
+
+
 def position(log: DataFrame, start_date: date) -> Position:
-    """Read the position from a run log. Only successful runs count towards the bookmark."""
+    """Read the position from a run log. Only successful runs count towards a bookmark."""
     succeeded = F.col("status").eqNullSafe(SUCCEEDED)
     is_reset = F.col("process_name").isin(*_RESETS)
-    counted_from = log.where(succeeded & is_reset).agg(F.max("process_id")).scalar()
-    still_counts = succeeded & (F.col("process_id") >= F.coalesce("counted_from", "process_id"))
     is_stream_batch = succeeded & (F.col("process_name") == STREAM_BATCH)
-    bookmark, last_id, *latest = (
-        log.withColumn("counted_from", counted_from)
-        .agg(
-            F.max(F.when(still_counts, F.col("max_source_date"))),
-            F.max("process_id"),
-            F.max_by(F.when(~succeeded, F.col("process_name")), F.when(is_reset, F.col("process_id"))),
-            F.max_by("source_table", F.when(is_stream_batch, F.col("process_id"))),
-        )
-        .first()
-    )
-    before_start = start_date - timedelta(days=1)
-    return Position(max(bookmark or before_start, before_start), (last_id or 0) + 1, *latest)
+    last_id, *latest = log.agg(
+        F.max("process_id"),
+        F.max_by(F.when(~succeeded, F.col("process_name")), F.when(is_reset, F.col("process_id"))),
+        F.max_by("source_table", F.when(is_stream_batch, F.col("process_id"))),
+    ).first()
+    bookmarks = _not_before(start_date, _logged_bookmarks(log.where(succeeded)))
+    return Position(bookmarks.pop(MAIN_EXPORT), (last_id or 0) + 1, *latest, further_bookmarks=bookmarks)
 
 
 def current_position(warehouse: Warehouse) -> Position:
     """The warehouse's position. Before its first run of its own, that is the `position` of any log it took over."""
     start_date, stored = warehouse.settings.start_date, warehouse.load_position.get()
-    if stored is None:
+    if stored:
+        as_text = Position(**stored)
+        days = {export: date.fromisoformat(day) for export, day in as_text.bookmarks.items()}
+        return as_text.with_bookmarks(_not_before(start_date, days))
+    if warehouse.batch_log.partitions():
         return position(warehouse.batch_log.read(), start_date)
-    bookmark = max(date.fromisoformat(stored["bookmark"]), start_date - timedelta(days=1))
-    return Position(**stored | {"bookmark": bookmark})
+    return Position(start_date - timedelta(days=1), 1, None, None)
 
 
 def _record(warehouse: Warehouse, run: Run, status: str, message: str, ended: datetime | None = None) -> None:
@@ -133,20 +175,20 @@ def _record(warehouse: Warehouse, run: Run, status: str, message: str, ended: da
 
 
 @contextmanager
-def logged_run(warehouse: Warehouse, start: Position, name: str, source: str = "billing_export") -> Iterator[Run]:
+def logged_run(warehouse: Warehouse, name: str, source: str = MAIN_EXPORT) -> Iterator[Run]:
     """Log a run as running, and afterwards as succeeded or failed.
 
     The position is the last thing written, so the bookmark moves only when everything else is stored.
     """
-    run = Run(start.next_process_id, name, source, start.bookmark)
-    started = time.monotonic()
+    start, started = current_position(warehouse), time.monotonic()
+    first_day = start.first_new_day(source if name == INCREMENT else MAIN_EXPORT, warehouse.settings.start_date)
+    run = Run(start.next_process_id, name, source, first_day - timedelta(days=1))
 
     def finish(status: str, message: str) -> None:
         ended = warehouse.settings.as_of + timedelta(seconds=time.monotonic() - started)
         _record(warehouse, run, status, message, ended)
 
-    underway = start.beginning(run)
-    warehouse.load_position.set(asdict(underway))
+    warehouse.load_position.set(asdict(start.beginning(run)))
     _record(warehouse, run, RUNNING, "Started.")
     try:
         yield run
@@ -154,4 +196,4 @@ def logged_run(warehouse: Warehouse, start: Position, name: str, source: str = "
         finish(FAILED, f"{type(error).__name__}: {error}")
         raise
     finish(SUCCEEDED, "Finished.")
-    warehouse.load_position.set(asdict(underway.after(run)))
+    warehouse.load_position.set(asdict(current_position(warehouse).after(run)))

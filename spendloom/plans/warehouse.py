@@ -48,26 +48,21 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.settings = settings
-        self.pivots = labels.pivots(settings)
-        label_columns = {name: pivot.column_types() for name, pivot in self.pivots.items()}
 
-        # Cost reporting. Label tables mirror the summary's files, so they are written without a shuffle.
+        # Cost reporting.
         self.usage_detail = self._by_load("usage_detail", f"{schemas.BILLING_EXPORT}, {DAY} date", DAY, evolves=True)
         self.daily_summary = self._by_day("daily_summary", summary.SUMMARY_SCHEMA, cluster_by=_SUMMARY_ORDER)
-        self.label_tables = {
-            name: self._by_day(name, ", ".join(["pk string", f"{DAY} date", *columns]), rebalance=False)
-            for name, columns in label_columns.items()
-        }
-        wide_schema = ", ".join(sum(label_columns.values(), [summary.PUBLISHED_SCHEMA]))
-        self.wide_summary = self._by_day("wide_summary", wide_schema, cluster_by=_SUMMARY_ORDER, rebalance=False)
         self.project_daily_spend = self._table(
             "project_daily_spend", summary.PROJECT_SPEND_SCHEMA, DAY, cluster_by=("project_id",)
         )
         self.product_taxonomy = self._table("product_taxonomy", taxonomy.TAXONOMY_SCHEMA)
+        self.product_arrivals = replace(self.product_taxonomy, schema=taxonomy.ARRIVAL_SCHEMA)
         self.latest_recommendations = self._table("latest_recommendations", None)
         self.geo_regions = self._table("geo_regions", schemas.GEO_REGIONS)
         self.batch_log = self._by_load("batch_log", schemas.BATCH_LOG)
         self.load_position = Register(spark, f"{self.root}/load_position.json")
+        self.load_index = Register(spark, f"{self.root}/load_index.json")
+        self.added_label_columns = Register(spark, f"{self.root}/added_label_columns.json")
 
         # Models.
         self.spend_models = self._table("spend_models", forecasting.MODEL_SCHEMA)
@@ -111,6 +106,27 @@ class Warehouse:
         """The same tables, for a run at another time."""
         return Warehouse(self.spark, self.root, replace(self.settings, as_of=as_of))
 
+    @property
+    def pivots(self) -> dict[str, labels.Pivot]:
+        """The columns of each label table: those of the settings, and then those that were added to the warehouse."""
+        added = self.added_label_columns.get() or {}
+        configured = labels.pivots(self.settings).items()
+        return {name: replace(pivot, keys={**pivot.keys, **added.get(name, {})}) for name, pivot in configured}
+
+    @property
+    def label_tables(self) -> dict[str, Table]:
+        """They mirror the summary's files, as the wide table does, and so are written without a shuffle."""
+        return {
+            name: self._by_day(name, ", ".join(["pk string", f"{DAY} date", *pivot.column_types()]), rebalance=False)
+            for name, pivot in self.pivots.items()
+        }
+
+    @property
+    def wide_summary(self) -> Table:
+        columns = [column for pivot in self.pivots.values() for column in pivot.column_types()]
+        schema = ", ".join([summary.PUBLISHED_SCHEMA, *columns])
+        return self._by_day("wide_summary", schema, cluster_by=_SUMMARY_ORDER, rebalance=False)
+
     @property
     def reporting_tables(self) -> dict[str, Table]:
         """The tables that a full refresh builds, by name."""

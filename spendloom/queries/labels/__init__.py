@@ -1,12 +1,22 @@
 """Label and tag columns beside the summary, and reports on which keys deserve one."""
 
+from collections.abc import Mapping
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from spendloom.config import Settings
+from spendloom.config import ColumnKeys, Settings
 from spendloom.functions.money import at_full_width
 from spendloom.operators import allocation, labels, line_items, summary
+from spendloom.plans import label_columns, rebuild
 from spendloom.queries.snapshot import DEFAULTS, Snapshot
 
+LATER_COLUMNS = {
+    "label_table": {"label_team_name": ["team-name"], "label_deploy_id": ["deploy-id"]},
+    "project_label_table": {"project_label_team_name": ["team-name"]},
+    "tag_table": {"tag_k8s_namespace": ["cluster-namespace", "k8s-namespace"]},
+}
+
 
 def _stored_label_table(data: Snapshot, name: str) -> DataFrame:
     warehouse = data.new_warehouse()
@@ -49,6 +59,22 @@ def multi_label_spend(spark: SparkSession, folder: str, settings: Settings = DEF
     return allocation.multi_label_spend(summary.with_net_cost(wide_summary(spark, folder, settings), settings.net_cost))
 
 
+def add_label_columns(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, added: Mapping[str, ColumnKeys] = LATER_COLUMNS
+) -> DataFrame:
+    """Add label and tag columns to tables that were stored without them; report the values that each then holds."""
+    names = [name for columns in added.values() for name in columns]
+    earlier = {
+        kind: {name: keys for name, keys in getattr(settings.labels, kind).items() if name not in names}
+        for kind in ("resource", "project", "tags")
+    }
+    data = Snapshot(spark, folder, replace(settings, labels=replace(settings.labels, **earlier)))
+    warehouse = data.summarized_warehouse()
+    rebuild.rebuild_label_tables(warehouse, None)
+    label_columns.add_label_columns(warehouse, added)
+    return labels.column_values(warehouse.wide_summary.read(), names)
+
+
 def label_key_usage(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many summary rows use each resource label key."""
     return labels.key_usage(summary.summary_by_key(Snapshot(spark, folder, settings).items()))

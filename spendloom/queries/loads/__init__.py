@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from spendloom.config import Settings
 from spendloom.functions.money import MONEY, total
 from spendloom.operators import line_items, quality, summary
-from spendloom.plans import detail, refresh
+from spendloom.plans import compaction, detail, refresh
+from spendloom.plans.load_index import load_id_from
 from spendloom.plans.rebuild import SUMMARY_ONLY
 from spendloom.plans.warehouse import ADOPTED, DAY, Warehouse
 from spendloom.queries.snapshot import DEFAULTS, Snapshot
@@ -110,3 +111,14 @@ def withdraw_ingest_days(
     refresh.load_increment(warehouse, data.checked_export(), SUMMARY_ONLY)
     withdrawn = refresh.withdraw(warehouse, since or settings.open_ingest_day - timedelta(days=3), SUMMARY_ONLY)
     return quality.after_withdrawal(withdrawn, warehouse.daily_summary.read())
+
+
+def compact_stored_tables(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Load month by month, merge the files that this leaves and replay the last load; report each day's layout."""
+    data = Snapshot(spark, folder, settings)
+    warehouse, export = data.new_warehouse(), data.checked_export()
+    bookmarks = [run.bookmark for run in refresh.backfill(warehouse, export, stages=())]
+    compaction.compact(warehouse)
+    first_day = bookmarks[-2] + timedelta(days=1) if len(bookmarks) > 1 else settings.start_date
+    detail.append(warehouse, line_items.ingested(export, first_day, settings.last_closed_day), load_id_from(first_day))
+    return quality.day_layout(warehouse.usage_detail.read())

@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.errors import SettingsError
@@ -20,6 +20,7 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SALT = "_salt"
 _ROWS_NEVER_SPLIT = 100_000
 _ROWS_PER_TASK = 1_000_000
+_JOBS_AT_ONCE = 16
 
 # Parquet checksums its own pages. On a local disk Hadoop would add a checksum file beside every data
 # file, which nearly doubles the cost of writing many days. Other file systems ignore these options.
@@ -123,9 +124,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_observed(rows: DataFrame, *metrics: Column) -> tuple[DataFrame, dict[str, object]]:
+    """`materialize` ``rows``, and take named aggregates of them on the way instead of in a job of their own."""
+    observation = Observation()
+    return materialize(rows.observe(observation, *metrics)), dict(observation.get)
+
+
 def run_concurrently(spark: SparkSession, *jobs: Callable[[], object]) -> None:
     """Submit independent Spark jobs side by side, wait for all of them and raise the first failure."""
-    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+    with ThreadPoolExecutor(max_workers=_JOBS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     for job in running:
         job.result()

@@ -5,21 +5,26 @@ Every change goes through Spark's own writer and commit protocol. A table has on
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.session import PARQUET_OPTIONS, salted
+from spendloom.session import PARQUET_OPTIONS, run_concurrently, salted
 from spendloom.sources import schemas
 from spendloom.sources.files import glob
 from spendloom.sources.registers import Register
 
 # The partition column that names the load which wrote a row, so that a retry replaces its own output.
 LOAD_ID = "load_id"
+# The load that stands for all those that compaction has merged.
+MERGED = "merged"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 # The values of a partition's columns, as they appear in its folder names.
 Partition = tuple[str | None, ...]
@@ -99,10 +104,10 @@ class Table:
             return self.read()
         return self.spark.read.option("mergeSchema", "true").parquet(self.path)
 
-    def has_schema_of(self, rows: DataFrame) -> bool:
-        """Whether ``rows`` have just the columns and types of whatever the table holds."""
-        stored, given = schemas.parse(self._stored_schema()), rows.schema.toNullable()
-        return stored.simpleString() == given.simpleString() or not self.exists()
+    def is_like(self, rows: DataFrame) -> bool:
+        """Whether the table has been written, with just the columns and types of ``rows``."""
+        schema = self._recorded_schema.get() if self.evolves else self.exists() and self.schema
+        return bool(schema) and schemas.parse(schema).simpleString() == rows.schema.simpleString()
 
     def as_sql(self) -> str:
         """The table as SQL text, for a view. Spark infers its schema, so a table without files gets an empty one."""
@@ -126,9 +131,8 @@ class Table:
 
     def overwrite(self, rows: DataFrame, *metrics: Column) -> Written:
         """Replace the whole table by ``rows``."""
-        if self.partition_by:
-            # Otherwise the next update would put the old rows back.
-            self.finish_update()
+        # Otherwise the next update would put the old rows back.
+        self.finish_update()
         return self._overwrite(rows, "static", metrics)
 
     def replace(self, rows: DataFrame, *metrics: Column, **scope: Collection) -> Written:
@@ -146,32 +150,56 @@ class Table:
 
     def put_load(self, rows: DataFrame, load_id: str, *metrics: Column) -> Written:
         """Append ``rows`` exactly once: whatever ``load_id`` wrote before is replaced."""
+        self.finish_update()
         return self.replace(rows.withColumn(LOAD_ID, F.lit(load_id)), *metrics, **{LOAD_ID: [load_id]})
 
     def update(self, change: Callable[[DataFrame], DataFrame], **scope: Collection) -> None:
         """Replace the rows within ``scope`` by ``change(those rows)``, wholly or, after a stop, not at all.
 
         The new rows exist nowhere else, so they are staged beside the table before any partition is swapped.
+        Without a scope, the whole table is rewritten.
         """
         self.finish_update()
-        self._staged.overwrite(change(self.read(**scope)))
-        self._staged_scope.set({name: list(values) for name, values in scope.items()})
+        self._staged().overwrite(change(self.read(**scope)))
+        self._swap.set({"scope": {name: list(values) for name, values in scope.items()}})
+        self.finish_update()
+
+    def merge_loads(self, values: Collection[str | None], rows_per_file: int) -> None:
+        """An `update` that gives some values of the outer partition column one folder each, that of `MERGED`."""
+        self.finish_update()
+        outer, _ = self.partition_by
+        staged = self._staged(outer)
+        staged.overwrite(self.read(**{outer: values}).withColumn(LOAD_ID, F.lit(MERGED)))
+        sizes = dict(staged.read().groupBy(F.col(outer).cast("string")).count().collect())
+        self._swap.set({"files": [(value, math.ceil(sizes.get(value, 1) / rows_per_file)) for value in values]})
         self.finish_update()
 
     def finish_update(self) -> None:
         """Swap in the staged partitions of an `update`, if one has got that far and no further."""
-        if (scope := self._staged_scope.get()) is not None:
-            staged = self._staged
-            self.replace(staged.read(), **scope)
-            self._staged_scope.set(None)
-            staged.overwrite(schemas.no_rows(self.spark, staged.schema))
-
-    @property
-    def _staged(self) -> Table:
-        return Table(self.spark, f"{self.path}_staged", self._stored_schema())
+        if (swap := self._swap.get()) is None:
+            return
+        staged = self._staged()
+        if "files" in swap:
+            merged = self._staged(self.partition_by[0])
+            run_concurrently(self.spark, *[partial(self._put_merged, merged, *entry) for entry in swap["files"]])
+        elif swap["scope"]:
+            self.replace(staged.read(), **swap["scope"])
+        else:
+            self._overwrite(staged.read(), "static", ())
+        self._swap.set(None)
+        staged.overwrite(schemas.no_rows(self.spark, staged.schema))
+
+    def _put_merged(self, staged: Table, value: str | None, files: int) -> None:
+        (outer,) = staged.partition_by
+        writer = staged.read(**{outer: [value]}).drop(outer).coalesce(files).write.partitionBy(LOAD_ID)
+        writer.options(partitionOverwriteMode="static", **PARQUET_OPTIONS, **_NO_SUCCESS_FILE)
+        writer.mode("overwrite").parquet(self._folder(_folder_value(value)))
+
+    def _staged(self, *partition_by: str) -> Table:
+        return Table(self.spark, f"{self.path}_staged", self._stored_schema(), partition_by, rebalance=False)
 
     @property
-    def _staged_scope(self) -> Register:
+    def _swap(self) -> Register:
         return Register(self.spark, f"{self.path}_staged.json")
 
     @property

@@ -31,10 +31,9 @@ def stream_billing_export(
     """
 
     def load(warehouse: Warehouse, batch: DataFrame, load_id: str) -> None:
-        position = run_log.current_position(warehouse)
-        if position.last_stream_batch == load_id:
+        if run_log.current_position(warehouse).last_stream_batch == load_id:
             return
-        with run_log.logged_run(warehouse, position, run_log.STREAM_BATCH, load_id) as run:
+        with run_log.logged_run(warehouse, run_log.STREAM_BATCH, load_id) as run:
             run.note(detail.append(warehouse, batch, load_id))
             run_stages(warehouse, stages, run.usage_days)
 

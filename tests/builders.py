@@ -105,3 +105,11 @@ def values(rows, *columns):
 
 def data_files(table):
     return {str(path.relative_to(table.path)) for path in Path(table.path).rglob("*.parquet")}
+
+
+def day_costs(warehouse):
+    return dict(values(warehouse.daily_summary.read().groupBy("usage_start_date").sum("total_cost")))
+
+
+def stop(*_):
+    raise OSError("out of quota")

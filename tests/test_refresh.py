@@ -12,7 +12,7 @@ from spendloom.plans.warehouse import Warehouse
 from spendloom.queries.snapshot import DEFAULTS
 from spendloom.sources import schemas
 from spendloom.sources.schemas import local_rows
-from tests.builders import data_files, export_of, item, money, noon, october, pairs, values
+from tests.builders import data_files, day_costs, export_of, item, money, noon, october, pairs, stop, values
 
 ITEMS = [
     item(-20, 1),
@@ -33,15 +33,6 @@ def contents(warehouse):
     return {name: sorted(map(repr, table.read().drop("load_id").collect())) for name, table in tables.items()}
 
 
-def day_costs(warehouse):
-    days = warehouse.daily_summary.read().groupBy("usage_start_date").agg(F.sum("total_cost"))
-    return dict(values(days))
-
-
-def stop(*_):
-    raise OSError("out of quota")
-
-
 def test_daily_runs_end_like_a_full_refresh_and_rewrite_only_touched_days(spark, warehouse, tmp_path):
     export = export_of(spark, *ITEMS)
     refresh.daily_refresh(warehouse.at(noon(october(3))), export.where(F.col("ingest_date") <= october(3)))
