@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import calendar
 import inspect
 import sys
 from argparse import ArgumentParser, Namespace
@@ -15,11 +14,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendloom.config import Settings
 from spendloom.errors import SpendloomError
+from spendloom.functions.periods import Period
 from spendloom.operators import anomalies, forecasting, line_items, quality
 from spendloom.operators.dashboards import Scope
 from spendloom.plans import alerting, compaction, cycle, label_columns, rebuild, refresh, training, views
 from spendloom.plans.load_index import MAIN_EXPORT
-from spendloom.plans.reports import REPORTS, Reports
+from spendloom.plans.reports import REPORTS, Reports, StoredDays
 from spendloom.plans.run_log import Run
 from spendloom.plans.warehouse import Warehouse, stored
 from spendloom.queries.catalogue import all_queries
@@ -30,7 +30,7 @@ from spendloom.streaming import alerts, anomaly_flags, billing, recommendations,
 Job = Callable[[SparkSession, Namespace], None]
 
 _OUTPUT_HELP = "write the whole result to this new Parquet folder instead of showing its head"
-_PERIOD_HELP = "only this usage day (YYYY-MM-DD) or month (YYYY-MM)"
+_PERIOD_HELP = "only this usage day (YYYY-MM-DD), month (YYYY-MM) or range of them (FIRST..LAST)"
 _SCORES = ("baseline", "models")
 
 
@@ -52,14 +52,6 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, _settings(args))
 
 
-def _period(text: str) -> tuple[date, date]:
-    """The first and last day of ``YYYY-MM-DD`` or ``YYYY-MM``."""
-    if len(text) > len("YYYY-MM"):
-        return date.fromisoformat(text), date.fromisoformat(text)
-    first = date.fromisoformat(f"{text}-01")
-    return first, first.replace(day=calendar.monthrange(first.year, first.month)[1])
-
-
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
@@ -242,7 +234,7 @@ def run_reconcile(spark: SparkSession, args: Namespace) -> None:
     """Compare each day's cost in the export with that in the stored summary."""
     warehouse, export = _warehouse(spark, args), exports.read_billing_export(spark, *args.export)
     items = line_items.reportable_within(export, warehouse.settings, args.period)
-    _deliver(quality.reconcile_cost(line_items.flatten(items), Reports(warehouse, args.period).costs), args.output)
+    _deliver(quality.reconcile_cost(line_items.flatten(items), StoredDays(warehouse, args.period).costs), args.output)
 
 
 def list_queries() -> None:
@@ -322,7 +314,7 @@ def _parser() -> ArgumentParser:
     source.add_argument("--tables", help="folder of <table>.parquet inputs")
     source.add_argument("--warehouse", help="root folder of the stored tables")
     options.add_argument("--output", help=_OUTPUT_HELP)
-    options.add_argument("--period", type=_period, help=_PERIOD_HELP)
+    options.add_argument("--period", type=Period.parse, help=_PERIOD_HELP)
     options.add_argument("--since", type=date.fromisoformat, help="dashboard reports: the first ingest day")
     options.add_argument("--project", help="dashboard reports: only this project")
     options.add_argument("--data-source", help="dashboard reports: only this data source")
@@ -330,12 +322,12 @@ def _parser() -> ArgumentParser:
     options = command("reports", run_reports)
     options.add_argument("names", nargs="+", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))
     options.add_argument("--output", required=True, help="folder that gets a new Parquet folder per report")
-    options.add_argument("--period", type=_period, help=_PERIOD_HELP)
+    options.add_argument("--period", type=Period.parse, help=_PERIOD_HELP)
 
     options = command("reconcile", run_reconcile)
     options.add_argument("--export", nargs="+", required=True, metavar="SOURCE", help="billing exports")
     options.add_argument("--output", help=_OUTPUT_HELP)
-    options.add_argument("--period", type=_period, help=_PERIOD_HELP)
+    options.add_argument("--period", type=Period.parse, help=_PERIOD_HELP)
 
     commands.add_parser("queries", help=list_queries.__doc__).set_defaults(job=None)
     return parser

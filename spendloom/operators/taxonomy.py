@@ -151,7 +151,7 @@ def _spend(rows: DataFrame, *keys: Column | str) -> DataFrame:
 def monthly_product_spend(costs: DataFrame, provider: Provider) -> DataFrame:
     """Line items and cost per month and classified product."""
     products = product_usage(costs, provider).groupBy(usage_month(), *_PRODUCT)
-    return classify(products.agg(*subtotals("line_items", "total_cost")))
+    return classify(products.agg(F.sum("line_items").alias("line_items"), *subtotals("total_cost")))
 
 
 def category_spend(product_spend: DataFrame) -> DataFrame:

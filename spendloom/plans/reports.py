@@ -1,4 +1,9 @@
-"""Reports served from the stored tables, with no scan of the raw export and no refit of a model."""
+"""Reports served from the stored tables, with no scan of the raw export and no refit of a model.
+
+A report can be narrowed to a period. One whose rows are days or months then holds just those rows of the full report,
+figure for figure, so it reads as many days as these depend on: the whole month for a monthly total, and the month
+before for a comparison. A report without dates totals the period itself.
+"""
 
 from __future__ import annotations
 
@@ -7,116 +12,170 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendloom.config import Settings
 from spendloom.errors import SettingsError
-from spendloom.operators import allocation, anomalies, credits, forecasting, labels, quality, summary, taxonomy
+from spendloom.functions.dates import days_between
+from spendloom.functions.periods import Period
+from spendloom.operators import (
+    allocation,
+    anomalies,
+    bridges,
+    credits,
+    forecasting,
+    labels,
+    quality,
+    summary,
+    taxonomy,
+)
 from spendloom.plans import alerting
 from spendloom.plans.warehouse import DAY, Warehouse, stored
 from spendloom.session import run_concurrently
+from spendloom.sources.tables import Table
 
 
 @dataclass(frozen=True)
-class Reports:
-    """The reports of one warehouse, over all usage days or over ``days``, a first and a last one."""
+class StoredDays:
+    """What reports read of a warehouse: all usage days, or those of ``period``. No other day is even listed."""
 
     warehouse: Warehouse
-    days: tuple[date, date] | None = None
-
-    def __getitem__(self, name: str) -> DataFrame:
-        if name not in REPORTS:
-            raise SettingsError(f"{name} cannot be served from the stored tables; these can: {', '.join(REPORTS)}")
-        return REPORTS[name](self)
+    period: Period | None = None
 
-    def write(self, names: Sequence[str], output: str) -> dict[str, DataFrame]:
-        """Write each report whole to the new folder ``output/<name>``, side by side, and read them back."""
-        spark, reports = self.warehouse.spark, {name: self[name] for name in names}
-        run_concurrently(spark, *[partial(rows.write.parquet, f"{output}/{name}") for name, rows in reports.items()])
-        return {name: spark.read.schema(rows.schema).parquet(f"{output}/{name}") for name, rows in reports.items()}
+    @property
+    def settings(self) -> Settings:
+        return self.warehouse.settings
 
-    def in_scope(self, rows: DataFrame) -> DataFrame:
-        return rows if self.days is None else rows.where(F.col(DAY).between(*self.days))
+    def _read(self, table: Table) -> DataFrame:
+        return stored(table, "refresh", **({DAY: days_between(*self.period)} if self.period else {}))
 
-    def _with_net_cost(self, rows: DataFrame) -> DataFrame:
-        return summary.with_net_cost(self.in_scope(rows), self.warehouse.settings.net_cost)
+    @cached_property
+    def items(self) -> DataFrame:
+        return self._read(self.warehouse.usage_detail).where(F.col(DAY) >= self.settings.start_date)
 
     @cached_property
     def costs(self) -> DataFrame:
-        return self._with_net_cost(stored(self.warehouse.daily_summary, "refresh"))
+        return summary.with_net_cost(self._read(self.warehouse.daily_summary), self.settings.net_cost)
 
     @cached_property
     def labelled_costs(self) -> DataFrame:
-        return self._with_net_cost(stored(self.warehouse.wide_summary, "refresh"))
+        return summary.with_net_cost(self._read(self.warehouse.wide_summary), self.settings.net_cost)
+
+    @cached_property
+    def spend(self) -> DataFrame:
+        return self._read(self.warehouse.project_daily_spend)
 
     @cached_property
     def models(self) -> DataFrame:
         return stored(self.warehouse.spend_models, "train")
 
 
-def _monthly_credits(reports: Reports) -> DataFrame:
-    after = None if reports.days else reports.warehouse.settings.new_years_day
-    return credits.monthly_credit_report(credits.daily_credits(reports.costs, after))
+@dataclass(frozen=True)
+class Grain:
+    """For a period: which rows of a report belong to it, and which usage days those rows depend on."""
+
+    keeps: Callable[[Period], Column]
+    reads: Callable[[Period], Period | None] = Period._make
+
+
+def _days_in(period: Period, column: str = DAY) -> Column:
+    return F.col(column).between(*period)
+
+
+def _months_in(period: Period) -> Column:
+    return F.col("usage_month").between(*period.whole_months())
 
 
-def _invoice_bridge(reports: Reports) -> DataFrame:
-    """An invoice can bring in usage of any age, so the scope selects months of the result instead of usage days."""
-    bridge = allocation.invoice_bridge(Reports(reports.warehouse).costs)
-    if reports.days is None:
-        return bridge
-    return bridge.where(F.col("month").between(*(f"{day:%Y%m}" for day in reports.days)))
+_UNDATED = Grain(lambda _: F.lit(True))
+_DAYS = Grain(_days_in)
+_ANOMALY_DAYS = Grain(partial(_days_in, column="anomaly_date"))
+_DAYS_BESIDE_THEIR_MONTH = Grain(_days_in, Period.whole_months)
+_MONTHS = Grain(_months_in, Period.whole_months)
+_MONTHS_BESIDE_THE_LAST = Grain(_months_in, Period.with_month_before)
+# An invoice can bring in usage of any age.
+_INVOICE_MONTHS = Grain(lambda period: F.col("month").between(*(f"{day:%Y%m}" for day in period)), lambda _: None)
 
 
-def _forecast(build: Callable[[DataFrame, float, int], DataFrame], reports: Reports) -> DataFrame:
-    model = reports.warehouse.settings.model
-    return reports.in_scope(build(reports.models, model.report_level, model.report_horizon))
+def _monthly_credits(data: StoredDays) -> DataFrame:
+    """The report starts after New Year's Day; for a period in an earlier year, after that year's."""
+    new_years_day = data.settings.new_years_day
+    after = min(new_years_day, date(data.period.first.year, 1, 1)) if data.period else new_years_day
+    return credits.monthly_credit_report(credits.daily_credits(data.costs, after))
 
 
-def _explanation(reports: Reports) -> DataFrame:
-    return reports.in_scope(forecasting.explain(reports.models, reports.warehouse.settings.model.anomaly_level))
+def _cost_changes(data: StoredDays) -> DataFrame:
+    return bridges.cost_change_drivers(data.costs, data.settings.start_date, data.settings.local_today)
 
 
-def _model_metrics(reports: Reports) -> DataFrame:
-    warehouse = reports.warehouse
-    spend = reports.in_scope(stored(warehouse.project_daily_spend, "refresh"))
-    return anomalies.anomaly_metrics(
-        forecasting.model_scores(reports.models, spend, warehouse.settings.model.anomaly_level)
-    )
+def _chargeback(data: StoredDays) -> DataFrame:
+    return allocation.team_chargeback(data.costs, data.settings.labels.team_key)
 
 
-def _unalerted(reports: Reports) -> DataFrame:
-    warehouse = reports.warehouse
+def _category_spend(data: StoredDays) -> DataFrame:
+    return taxonomy.category_spend(taxonomy.monthly_product_spend(data.costs, data.settings.provider))
+
+
+def _forecast(build: Callable[[DataFrame, float, int], DataFrame], data: StoredDays) -> DataFrame:
+    return build(data.models, data.settings.model.report_level, data.settings.model.report_horizon)
+
+
+def _model_metrics(data: StoredDays) -> DataFrame:
+    scores = forecasting.model_scores(data.models, data.spend, data.settings.model.anomaly_level)
+    return anomalies.anomaly_metrics(scores)
+
+
+def _unalerted(data: StoredDays) -> DataFrame:
+    warehouse = data.warehouse
     rules = warehouse.threshold_settings.read(), warehouse.project_owners.read(), alerting.logged_alerts(warehouse)
-    return anomalies.unalerted(anomalies.eligible_anomalies(_model_metrics(reports), *rules, warehouse.settings))
+    return anomalies.unalerted(anomalies.eligible_anomalies(_model_metrics(data), *rules, data.settings))
 
 
 # Each holds the rows of the ready-made query of the same name. The last is `unalerted_anomalies` by the models.
-REPORTS: dict[str, Callable[[Reports], DataFrame]] = {
-    "daily_summary": lambda reports: summary.published(reports.costs),
-    "daily_health": lambda reports: quality.daily_health(reports.costs),
-    "daily_credits": lambda reports: credits.daily_credits(reports.costs),
-    "monthly_credit_report": _monthly_credits,
-    "invoice_month_close": _invoice_bridge,
-    "net_cost_definitions": lambda reports: allocation.net_cost_definitions(reports.costs),
-    "regional_spend": lambda reports: allocation.regional_spend(reports.costs, reports.warehouse.geo_regions.read()),
-    "service_category_spend": lambda reports: taxonomy.service_spend(reports.costs),
-    "product_category_spend": lambda reports: taxonomy.category_spend(
-        taxonomy.monthly_product_spend(reports.costs, reports.warehouse.settings.provider)
-    ),
-    "project_daily_spend": lambda reports: summary.project_daily_spend(
-        reports.costs, reports.warehouse.settings.first_spend_day
-    ),
-    "team_chargeback": lambda reports: allocation.team_chargeback(
-        reports.costs, reports.warehouse.settings.labels.team_key
-    ),
-    "folder_spend": lambda reports: allocation.folder_spend(reports.costs),
-    "label_key_usage": lambda reports: labels.key_usage(reports.costs),
-    "label_key_cost": lambda reports: labels.cost_by_key(reports.costs),
-    "top_label_values": lambda reports: labels.top_values(reports.costs),
-    "multi_label_spend": lambda reports: allocation.multi_label_spend(reports.labelled_costs),
-    "actuals_and_forecast": partial(_forecast, forecasting.actuals_and_forecast),
-    "total_forecast": partial(_forecast, forecasting.total_forecast),
-    "explain_forecast": _explanation,
-    "model_anomaly_metrics": _model_metrics,
-    "model_unalerted_anomalies": _unalerted,
+REPORTS: dict[str, tuple[Grain, Callable[[StoredDays], DataFrame]]] = {
+    "daily_summary": (_DAYS, lambda data: summary.published(data.costs)),
+    "daily_health": (_DAYS, lambda data: quality.daily_health(data.costs)),
+    "daily_credits": (_DAYS, lambda data: credits.daily_credits(data.costs)),
+    "monthly_credit_report": (_DAYS_BESIDE_THEIR_MONTH, _monthly_credits),
+    "invoice_month_close": (_INVOICE_MONTHS, lambda data: allocation.invoice_bridge(data.costs)),
+    "list_price_savings": (_MONTHS, lambda data: bridges.list_price_savings(data.items)),
+    "cost_change_drivers": (_MONTHS_BESIDE_THE_LAST, _cost_changes),
+    "net_cost_definitions": (_MONTHS, lambda data: allocation.net_cost_definitions(data.costs)),
+    "regional_spend": (_MONTHS, lambda data: allocation.regional_spend(data.costs, data.warehouse.geo_regions.read())),
+    "service_category_spend": (_UNDATED, lambda data: taxonomy.service_spend(data.costs)),
+    "product_category_spend": (_MONTHS, _category_spend),
+    "project_daily_spend": (_DAYS, lambda data: summary.project_daily_spend(data.costs, data.settings.first_spend_day)),
+    "team_chargeback": (_MONTHS_BESIDE_THE_LAST, _chargeback),
+    "folder_spend": (_MONTHS, lambda data: allocation.folder_spend(data.costs)),
+    "label_key_usage": (_UNDATED, lambda data: labels.key_usage(data.costs)),
+    "label_key_cost": (_UNDATED, lambda data: labels.cost_by_key(data.costs)),
+    "top_label_values": (_UNDATED, lambda data: labels.top_values(data.costs)),
+    "multi_label_spend": (_MONTHS, lambda data: allocation.multi_label_spend(data.labelled_costs)),
+    "actuals_and_forecast": (_DAYS, partial(_forecast, forecasting.actuals_and_forecast)),
+    "total_forecast": (_DAYS, partial(_forecast, forecasting.total_forecast)),
+    "explain_forecast": (_DAYS, lambda data: forecasting.explain(data.models, data.settings.model.anomaly_level)),
+    "model_anomaly_metrics": (_DAYS, _model_metrics),
+    "model_unalerted_anomalies": (_ANOMALY_DAYS, _unalerted),
 }
+
+
+class Reports:
+    """The reports of one warehouse, in full or for ``days``, a first and a last usage day."""
+
+    def __init__(self, warehouse: Warehouse, days: tuple[date, date] | None = None) -> None:
+        self._warehouse, self._period = warehouse, days and Period(*days)
+        self._inputs: dict[Period | None, StoredDays] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in REPORTS:
+            raise SettingsError(f"{name} cannot be served from the stored tables; these can: {', '.join(REPORTS)}")
+        grain, build = REPORTS[name]
+        needed = self._period and grain.reads(self._period)
+        rows = build(self._inputs.setdefault(needed, StoredDays(self._warehouse, needed)))
+        return rows.where(grain.keeps(self._period)) if self._period else rows
+
+    def write(self, names: Sequence[str], output: str) -> dict[str, DataFrame]:
+        """Write each report whole to the new folder ``output/<name>``, side by side, and read them back."""
+        spark, reports = self._warehouse.spark, {name: self[name] for name in names}
+        run_concurrently(spark, *[partial(rows.write.parquet, f"{output}/{name}") for name, rows in reports.items()])
+        return {name: spark.read.schema(rows.schema).parquet(f"{output}/{name}") for name, rows in reports.items()}

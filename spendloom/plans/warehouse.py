@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import replace
 from datetime import datetime
 
@@ -30,11 +31,11 @@ _ALERT_OUTCOMES = f"""
 _RUNNING_SPEND = f"project_id string, {DAY} date, total_net_cost {MONEY}, usage_month date"
 
 
-def stored(table: Table, made_by: str) -> DataFrame:
-    """The rows of a table that the command ``made_by`` must have written before."""
+def stored(table: Table, made_by: str, **scope: Collection) -> DataFrame:
+    """The rows within ``scope`` of a table that the command ``made_by`` must have written before."""
     if not table.exists():
         raise SpendloomError(f"{table.path} does not exist; run '{made_by}' first")
-    return table.read()
+    return table.read(**scope)
 
 
 class Warehouse:
@@ -90,6 +91,7 @@ class Warehouse:
         self.alert_incidents = self._table(
             "alert_incidents", f"{incidents.INCIDENT_SCHEMA}, last_month date", "last_month"
         )
+        self.incident_arrivals = self._by_load("incident_arrivals", incidents.INCIDENT_SCHEMA)
         self.recommendation_state = self._table("recommendation_state", recommendations.STATE_SCHEMA, "last_seen")
 
     def _table(self, name: str, schema: str | None, *partition_by: str, **layout: object) -> Table:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spendloom.config import Settings
 from spendloom.functions.money import MONEY, total
-from spendloom.operators import allocation, credits, summary
+from spendloom.operators import allocation, bridges, credits, summary
 from spendloom.plans.reports import Reports
 from spendloom.queries.snapshot import DEFAULTS, Snapshot
 from spendloom.session import scratch_folder
@@ -84,6 +84,16 @@ def invoice_month_close(spark: SparkSession, folder: str, settings: Settings = D
     return Reports(Snapshot(spark, folder, settings).summarized_warehouse())["invoice_month_close"]
 
 
+def list_price_savings(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """What negotiated prices, consumption models and credits each saved, per account, service and month."""
+    return bridges.list_price_savings(Snapshot(spark, folder, settings).items())
+
+
+def cost_change_drivers(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """From the stored summary, each service's monthly change split into usage, price, and new and stopped SKUs."""
+    return Reports(Snapshot(spark, folder, settings).summarized_warehouse())["cost_change_drivers"]
+
+
 def warehouse_report_run(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS, days: tuple[date, date] | None = None
 ) -> DataFrame:

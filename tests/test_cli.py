@@ -55,3 +55,11 @@ def test_from_first_load_to_alert(spark, tmp_path, capsys):
     assert "total_forecast: 30 rows" in run("reports", "folder_spend", "total_forecast", "--output", tmp_path / "out")
     assert "status sent: 1" in run("alert", "--scores", "models")
     assert "nothing to alert" in run("alert")
+
+    assert "rewrote wide_summary, tag_table" in run("labels", "--column", "tag_table", "tag_tier", "tier,Tier")
+    export_of(spark, item(14, 5, project="r", tags=pairs(("Tier", "gold")))).write.parquet(f"{tmp_path}/acquired")
+    daily = ["cycle", "--export", tmp_path / "export", "--further-export", "acquired", tmp_path / "acquired"]
+    assert "run 3 of acquired: 1 rows added" in run(*daily)
+    assert values(spark.read.parquet(f"{tmp_path}/tables/wide_summary").select("tag_tier").dropna()) == ["gold"]
+    assert "2 folders of 1 usage days merged, and 3 of the run log" in run("compact")
+    assert "list_price_savings: 1 rows" in run("reports", "list_price_savings", "--output", tmp_path / "out")

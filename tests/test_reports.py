@@ -1,8 +1,11 @@
 """Reports and views that are served from the stored tables."""
 
+from datetime import date
+
 import pytest
 
 from spendloom.errors import SpendloomError
+from spendloom.functions.periods import Period
 from spendloom.plans import alerting, training, views
 from spendloom.plans.reports import Reports
 from spendloom.queries import catalogue, costs, forecasts
@@ -34,6 +37,36 @@ def test_reports_can_be_narrowed_and_name_what_is_missing(summarized):
         Reports(summarized)["total_forecast"]
 
 
+@pytest.mark.parametrize(
+    ("name", "period", "rows", "months_read"),
+    [
+        ("monthly_credit_report", "2025-10-02", "usage_start_date = '2025-10-02'", {"2025-10"}),
+        ("team_chargeback", "2025-10", "usage_month = '2025-10-01'", {"2025-09", "2025-10"}),
+        ("team_chargeback", "2025-10-02", "usage_month = '2025-10-01'", {"2025-09", "2025-10"}),
+        ("cost_change_drivers", "2024-09", "usage_month = '2024-09-01'", {"2024-08"}),
+        ("cost_change_drivers", "2025-09-30..2025-10-01", "usage_month >= '2025-09-01'", {"2025-09", "2025-10"}),
+        ("folder_spend", "2025-09-25", "usage_month = '2025-09-01'", {"2025-09"}),
+    ],
+)
+def test_a_narrowed_report_holds_those_rows_of_the_full_one(summarized, name, period, rows, months_read):
+    narrowed = Reports(summarized, Period.parse(period))[name]
+    assert values(narrowed) == values(Reports(summarized)[name].where(rows)) != []
+    assert {path.split("usage_start_date=")[1][:7] for path in narrowed.inputFiles()} == months_read
+
+
+def test_a_report_without_dates_totals_the_period_itself(summarized):
+    reports = Reports(summarized, (october(3), october(4)))
+    by_service, by_day = (values(reports[name], "total_cost") for name in ("service_category_spend", "daily_health"))
+    assert sum(by_service) == sum(by_day) != 0
+
+
+def test_periods_follow_the_calendar():
+    assert Period.parse("2024-02") == (date(2024, 2, 1), date(2024, 2, 29))
+    assert Period.parse("2025-01-31..2025-02").with_month_before() == (date(2024, 12, 1), date(2025, 2, 28))
+    with pytest.raises(ValueError):
+        Period.parse("2025-03..2025-02")
+
+
 def test_a_reporting_run_writes_every_report_whole(spark, damaged_tables):
     extents = costs.warehouse_report_run(spark, damaged_tables).collect()
     assert len(extents) == 11
