@@ -118,16 +118,22 @@ def logged_days(log: DataFrame, load_id: str) -> DataFrame:
     )
 
 
-def merge_incidents(parts: DataFrame, gap_days: int, load_id: str) -> DataFrame:
-    """Join the incidents that overlap or lie at most ``gap_days`` apart.
+def merge_incidents(known: DataFrame, arrivals: DataFrame, gap_days: int) -> DataFrame:
+    """Join ``known`` incidents and newly `logged_days` that overlap or lie at most ``gap_days`` apart.
 
-    An incident with a part from ``load_id`` gets that as its ``last_load``, by which a replay knows it.
+    An incident's ``last_load`` is the newest load that it has a part of. Arrivals up to that load are in it already
+    and are passed over, so merging them a second time changes nothing.
     """
-    timeline = Window.partitionBy(SUBJECT).orderBy("first_day")
+    timeline, incident = Window.partitionBy(SUBJECT).orderBy("first_day"), Window.partitionBy(*SUBJECT, "number")
     reached = F.max("last_day").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    batch, is_known = F.substring_index("last_load", "-", -1).cast("long"), F.col("is_known")
     return (
-        parts.withColumn("opens", F.datediff("first_day", reached) > gap_days)
+        known.withColumn("is_known", F.lit(True))
+        .unionByName(arrivals.withColumn("is_known", F.lit(False)))
+        .withColumn("opens", F.datediff("first_day", reached) > gap_days)
         .withColumn("number", F.count_if("opens").over(timeline))
+        .withColumn("merged_through", F.max(F.when(is_known, batch).otherwise(-1)).over(incident))
+        .where(is_known | (batch > F.col("merged_through")))
         .groupBy(*SUBJECT, "number")
         .agg(
             F.min("first_day").alias("first_day"),
@@ -135,12 +141,20 @@ def merge_incidents(parts: DataFrame, gap_days: int, load_id: str) -> DataFrame:
             F.array_distinct(F.flatten(F.collect_list("days"))).alias("days"),
             *[F.sum(name).alias(name) for name in ("log_rows", "sent_rows")],
             F.max("peak_cost").alias("peak_cost"),
-            F.max_by("last_load", F.col("last_load") == load_id).alias("last_load"),
+            F.max_by("last_load", batch).alias("last_load"),
         )
         .drop("number")
     )
 
 
+def touched_by(known: DataFrame, arrivals: DataFrame, gap_days: int) -> tuple[DataFrame, DataFrame]:
+    """The ``known`` incidents that some of the `logged_days` in ``arrivals`` belong to, and all the others."""
+    days = arrivals.select(F.struct(*SUBJECT).alias("subject"), F.col("first_day").alias("day"))
+    in_reach = F.col("day").between(F.date_sub("first_day", gap_days), F.date_add("last_day", gap_days))
+    belongs = (F.struct(*SUBJECT) == F.col("subject")) & in_reach
+    return known.join(days, belongs, "left_semi"), known.join(days, belongs, "left_anti")
+
+
 def published(stored: DataFrame) -> DataFrame:
     """Incidents without their working columns."""
     anomaly_days = F.size("days").cast("long").alias("anomaly_days")

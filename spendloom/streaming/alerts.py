@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +12,12 @@ from spendloom.operators import incidents
 from spendloom.operators.pruning import days_of
 from spendloom.plans.alerting import AlertHandler
 from spendloom.plans.warehouse import Warehouse
+from spendloom.sources import schemas
+from spendloom.sources.tables import LOAD_ID
 from spendloom.streaming import runner
 
+FOLD_AFTER_BATCHES = 50
+
 _CALL_STREAM = "calls"
 
 
@@ -33,40 +36,48 @@ def stream_alert_calls(
     return runner.start(calls, handler.warehouse, _CALL_STREAM, handle, continuous)
 
 
-def _merge_batch(warehouse: Warehouse, log: DataFrame, load_id: str) -> None:
-    """Rewrite just the months in which an incident ends that the batch touches or begins."""
-    table, gap = warehouse.alert_incidents, warehouse.settings.alerts.incident_gap_days
-    table.finish_update()
-    arrivals, days = incidents.logged_days(log, load_id), days_of(log, "usage_start_date")
-    if not days:
-        return
-    first_month = date.fromordinal(max(days[0].toordinal() - gap, 1)).replace(day=1)
-    in_reach = table.read(last_month=[month for (month,) in table.partitions() if month >= str(first_month)])
-    is_touched = [
-        *[in_reach[key].eqNullSafe(log[key]) for key in incidents.SUBJECT],
-        log["usage_start_date"].between(F.date_sub("first_day", gap), F.date_add("last_day", gap)),
-    ]
-    touched = in_reach.join(log, is_touched, "left_semi")
-    months, is_replay = touched.agg(F.collect_set("last_month"), F.bool_or(F.col("last_load") == load_id)).first()
+def stream_incidents(
+    warehouse: Warehouse,
+    log: DataFrame,
+    continuous: runner.Continuous | None = None,
+    fold_after: int = FOLD_AFTER_BATCHES,
+) -> StreamingQuery:
+    """Keep `stored_incidents` equal to the sessions of all log rows seen so far.
 
-    def merge(stored: DataFrame) -> DataFrame:
-        merged = incidents.merge_incidents(stored.drop("last_month").unionByName(arrivals), gap, load_id)
-        return merged.withColumn("last_month", F.trunc("last_day", "month"))
+    No row is too late, and a late one may join two incidents. A batch is one write of its own days, and reads nothing
+    that is stored. Every ``fold_after`` batches, `fold_incidents` keeps the work of readers from growing.
+    """
 
-    if not is_replay:
-        table.update(merge, last_month={*months, *(day.replace(day=1) for day in days)})
+    def store(warehouse: Warehouse, batch: DataFrame, load_id: str) -> None:
+        warehouse.incident_arrivals.put_load(incidents.logged_days(batch, load_id), load_id)
+        if len(warehouse.incident_arrivals.partitions()) >= fold_after:
+            fold_incidents(warehouse)
 
+    return runner.start(log, warehouse, "incidents", store, continuous)
 
-def stream_incidents(
-    warehouse: Warehouse, log: DataFrame, continuous: runner.Continuous | None = None
-) -> StreamingQuery:
-    """Keep ``alert_incidents`` equal to the sessions of all log rows seen so far.
 
-    The table is the only state. No row is too late, and a late one may join two incidents.
+def fold_incidents(warehouse: Warehouse) -> None:
+    """Merge the waiting batches into ``alert_incidents``. After a stop, it can be repeated.
+
+    Only the months are rewritten in which an incident ends that these batches touch or begin.
     """
-    return runner.start(log, warehouse, "incidents", _merge_batch, continuous)
+    table, waiting = warehouse.alert_incidents, warehouse.incident_arrivals
+    table.finish_update()
+    arrivals, gap = waiting.read().drop(LOAD_ID), warehouse.settings.alerts.incident_gap_days
+    touched, _ = incidents.touched_by(table.read().drop("last_month"), arrivals, gap)
+    last_month = F.trunc("last_day", "month")
+
+    def merge(stored: DataFrame) -> DataFrame:
+        return incidents.merge_incidents(stored.drop("last_month"), arrivals, gap).withColumn("last_month", last_month)
+
+    if months := days_of(touched.unionByName(arrivals), last_month):
+        table.update(merge, last_month=months)
+    waiting.overwrite(schemas.no_rows(warehouse.spark, waiting.schema))
 
 
 def stored_incidents(warehouse: Warehouse) -> DataFrame:
-    """The incidents that `stream_incidents` has found."""
-    return incidents.published(warehouse.alert_incidents.read())
+    """The incidents that `stream_incidents` has found. Only those that waiting batches touch are merged anew."""
+    known, gap = warehouse.alert_incidents.read().drop("last_month"), warehouse.settings.alerts.incident_gap_days
+    arrivals = warehouse.incident_arrivals.read().drop(LOAD_ID)
+    touched, settled = incidents.touched_by(known, arrivals, gap)
+    return incidents.published(settled.unionByName(incidents.merge_incidents(touched, arrivals, gap)))

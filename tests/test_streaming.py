@@ -24,6 +24,7 @@ from tests.builders import (
     october,
     request,
     spend_of,
+    stop,
     values,
 )
 
@@ -120,9 +121,10 @@ def test_the_stream_sends_an_undelivered_alert_again_once_even_if_no_time_passes
     assert values(warehouse.alert_outcomes.read(), "call_id", "status") == [(1, "sent"), (2, "sent"), (3, "suppressed")]
 
 
-def test_a_late_row_joins_two_incidents(spark, warehouse, deliver):
+@pytest.mark.parametrize("fold_after", [1, 2, alerts.FOLD_AFTER_BATCHES])
+def test_a_late_row_joins_two_incidents(spark, warehouse, deliver, fold_after):
     def start(rows):
-        return alerts.stream_incidents(warehouse, rows)
+        return alerts.stream_incidents(warehouse, rows, fold_after=fold_after)
 
     def stored():
         return values(alerts.stored_incidents(warehouse), "first_day", "last_day", "anomaly_days", "log_rows")
@@ -133,8 +135,10 @@ def test_a_late_row_joins_two_incidents(spark, warehouse, deliver):
     deliver(log_of(spark, log_row(9)), start, replay=True)
     assert stored() == [(october(1), october(16), 4, 5)]
 
+    alerts.fold_incidents(warehouse)
     untouched = data_files(warehouse.alert_incidents)
     deliver(log_of(spark, log_row(-40), log_row(-3, project="q")), start)
+    alerts.fold_incidents(warehouse)
     assert untouched < data_files(warehouse.alert_incidents)
 
     # This incident's end moves into another month, and so into another partition.
@@ -142,6 +146,32 @@ def test_a_late_row_joins_two_incidents(spark, warehouse, deliver):
     assert stored()[:2] == [(october(-40), october(-40), 1, 1), (october(-3), october(2), 2, 2)]
 
 
+def test_a_log_batch_is_written_once_and_counts_once_across_a_stopped_fold(spark, warehouse, deliver, monkeypatch):
+    def stored():
+        return values(alerts.stored_incidents(warehouse), "project_id", "first_day", "last_day", "log_rows")
+
+    start, overwrite = partial(alerts.stream_incidents, warehouse), tables.Table.overwrite
+    deliver(log_of(spark, log_row(-5), log_row(9), log_row(9, project=None), log_row(-60)), start)
+    alerts.fold_incidents(warehouse)
+    folded = data_files(warehouse.alert_incidents)
+    deliver(log_of(spark, log_row(2), log_row(9), log_row(10, project=None)), start)
+    assert (data_files(warehouse.alert_incidents), len(data_files(warehouse.incident_arrivals))) == (folded, 1)
+    expected = [(None, 9, 10, 2), ("p", -60, -60, 1), ("p", -5, 9, 4)]
+    expected = [(project, october(first), october(last), rows) for project, first, last, rows in expected]
+    assert stored() == expected
+
+    def die_before_the_batches_are_cleared(table, rows):
+        return stop() if table == warehouse.incident_arrivals else overwrite(table, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(tables.Table, "overwrite", die_before_the_batches_are_cleared)
+        alerts.fold_incidents(warehouse)
+    assert stored() == expected
+    alerts.fold_incidents(warehouse)
+    assert stored() == expected and not warehouse.incident_arrivals.partitions()
+    assert len(folded & data_files(warehouse.alert_incidents)) == 1
+
+
 def test_an_older_snapshot_never_overwrites_a_newer_one(spark, warehouse, deliver):
     def start(rows):
         return recommendations.stream_recommendation_state(warehouse, rows)
