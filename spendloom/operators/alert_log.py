@@ -13,6 +13,8 @@ SUPPRESSED = "suppressed"
 ERROR = "error"
 SKIPPED = "skipped"
 
+PROJECT_DAY = ["project_id", "usage_start_date"]
+
 # What identifies a message, and what its receipts can say about it.
 MESSAGE_KEY = ["anomaly_id", "alert_log_timestamp"]
 DELIVERED = "delivered"
@@ -82,28 +84,41 @@ def log_rows(outcomes: DataFrame, logged_at: datetime, *carried: str) -> DataFra
     )
 
 
+def _verdicts(receipts: DataFrame) -> DataFrame:
+    """One confirming receipt outweighs any number of failures, in any order."""
+    return receipts.groupBy(MESSAGE_KEY).agg(F.max("delivered").alias("delivered"))
+
+
+def lost_messages(receipts: DataFrame) -> DataFrame:
+    """The keys of the messages that, by ``receipts``, did not arrive."""
+    return _verdicts(receipts).where(~F.col("delivered")).select(MESSAGE_KEY).dropna()
+
+
 def with_delivery(messages: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Add each message's ``delivery``. One confirming receipt outweighs any number of failures, in any order."""
-    verdicts = receipts.groupBy(MESSAGE_KEY).agg(F.max("delivered").alias("delivered"))
+    """Add each message's ``delivery``, as its ``receipts`` report it."""
     delivery = F.when(F.col("delivered"), DELIVERED).when(~F.col("delivered"), UNDELIVERED).otherwise(UNCONFIRMED)
-    return messages.join(verdicts, MESSAGE_KEY, "left").select(*messages.columns, delivery.alias("delivery"))
-
+    return messages.join(_verdicts(receipts), MESSAGE_KEY, "left").select(*messages.columns, delivery.alias("delivery"))
 
-def failure_rows(log: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Log rows that reopen the project-days whose latest message, by its ``receipts``, did not arrive.
 
-    A failure is dated just after its message, so any retry is newer. Once either is logged the message is no
-    longer the latest, and its receipts have no further effect.
-    """
-    keys, logged_at = ["project_id", "usage_start_date"], F.col("alert_log_timestamp")
+def latest_messages(log: DataFrame) -> DataFrame:
+    """The sent row of each project-day, if nothing was logged later. A suppressed row beside it does not matter."""
+    logged_at = F.col("alert_log_timestamp")
     is_message = F.col("slack_alert_success") & ~F.col("alert_suppressed")
     message = F.struct(logged_at, "anomaly_id", "most_likely_service", F.struct(*log.columns).alias("row"))
-    latest_messages = (
-        log.groupBy(keys)
+    return (
+        log.groupBy(PROJECT_DAY)
         .agg(F.max(F.when(is_message, message)).alias("message"), F.max(logged_at).alias("last_logged"))
         .where(F.col("message.alert_log_timestamp") == F.col("last_logged"))
         .select("message.row.*")
     )
-    failed = with_delivery(latest_messages, receipts).where(F.col("delivery") == UNDELIVERED).drop("delivery")
-    just_after = F.timestamp_micros(F.unix_micros(logged_at) + 1)
+
+
+def failure_rows(log: DataFrame, lost: DataFrame) -> DataFrame:
+    """Log rows that reopen the project-days whose latest message is among the `lost_messages`.
+
+    A failure is dated just after its message, so any retry is newer. Once either is logged the message is no
+    longer the latest, and its receipts have no further effect.
+    """
+    failed = latest_messages(log).join(lost, MESSAGE_KEY, "left_semi").select(log.columns)
+    just_after = F.timestamp_micros(F.unix_micros("alert_log_timestamp") + 1)
     return failed.withColumns({"alert_log_timestamp": just_after, "slack_alert_success": F.lit(False)})

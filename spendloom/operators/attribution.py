@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.money import or_zero, plain_dollars, total
-from spendloom.operators.pruning import MAX_BROADCAST_KEYS, Costs, costs_of_project_days
+from spendloom.operators.pruning import MAX_BROADCAST_KEYS, Costs, DatedRows, costs_of_project_days
 from spendloom.operators.ranking import top_k
 from spendloom.operators.summary import cost_after_commitments
 from spendloom.session import never_broadcast
@@ -40,6 +40,11 @@ def targets_of(alerts: DataFrame) -> DataFrame:
     return alerts.select(TARGET).where(F.col("anomaly_date").isNotNull()).distinct()
 
 
+def stored_targets(targets: DataFrame) -> DatedRows:
+    """Write ``targets`` out once, which also shows the days that their costs must be read for."""
+    return DatedRows.stored(targets, "anomaly_date")
+
+
 def _compared_days(targets: DataFrame, offsets: Sequence[int]) -> DataFrame:
     days = targets.withColumn("days_ago", F.explode(F.lit(list(offsets))))
     return days.withColumn("usage_start_date", F.date_sub("anomaly_date", F.col("days_ago")))
@@ -57,19 +62,19 @@ def daily_costs(costs: DataFrame, *finer_keys: str) -> DataFrame:
     )
 
 
-def costs_near(costs: Costs, targets: DataFrame, max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """The cost rows that ``targets`` are compared with. ``targets`` is read twice; pass a materialized frame."""
-    return costs_of_project_days(costs, _compared_days(targets, list(COST_COLUMNS)), _project(), max_broadcast_keys)
+def costs_near(costs: Costs, targets: DatedRows, max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """The cost rows that ``targets`` are compared with."""
+    return costs_of_project_days(costs, targets, _project(), COST_COLUMNS.keys(), max_broadcast_keys)
 
 
-def sku_costs_near(costs: Costs, targets: DataFrame) -> DataFrame:
+def sku_costs_near(costs: Costs, targets: DatedRows) -> DataFrame:
     """`daily_costs` per SKU, of the `costs_near` ``targets``."""
     return daily_costs(costs_near(costs, targets), SKU)
 
 
-def offsets_near(costs: Costs, targets: DataFrame) -> DataFrame:
+def offsets_near(costs: Costs, targets: DatedRows) -> DataFrame:
     """The `service_offsets` of ``targets``, from just the `costs_near` them."""
-    return service_offsets(daily_costs(costs_near(costs, targets)), targets)
+    return service_offsets(daily_costs(costs_near(costs, targets)), targets.rows)
 
 
 def _costs_by_offset(daily: DataFrame, targets: DataFrame, item: str, columns: Mapping[int, str]) -> DataFrame:

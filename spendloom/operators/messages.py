@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.money import dollars, or_zero, percent
 from spendloom.functions.text import non_empty, template
-from spendloom.operators.pruning import Costs, costs_of_project_days
+from spendloom.operators.pruning import Costs, DatedRows, costs_of_project_days
 from spendloom.session import materialize
 
 TITLE = "Cost Anomaly Detected in {project}"
@@ -33,7 +33,8 @@ MESSAGE_FIELDS = {
 def with_project_names(log: DataFrame, costs: Costs) -> DataFrame:
     """Add to log rows the name that their project had in ``costs`` on that day."""
     keys = ["project_id", "usage_start_date"]
-    logged_costs = costs_of_project_days(costs, log.select(keys).distinct(), F.col("project_id"))
+    logged_days = DatedRows.stored(log.select(keys).distinct(), "usage_start_date")
+    logged_costs = costs_of_project_days(costs, logged_days, F.col("project_id"))
     names_in_use = logged_costs.select(*keys, "project_name").distinct()
     names = names_in_use.groupBy(keys).agg(F.max("project_name").alias("project_name"))
     # Computed first, so that the join shuffles both sides and Spark can split a much-logged day.

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendloom.session import materialize_observed
+
 DAY = "usage_start_date"
 
 # Cost rows, or a function that reads those of some usage days and can therefore skip the files of all others.
@@ -21,11 +24,31 @@ _EPOCH = date(1970, 1, 1).toordinal()
 
 def _day_numbers(day: Column | str) -> Column:
     # As numbers, because a caller may send a date too far off for PySpark to convert.
-    return F.sort_array(F.collect_set(F.unix_date(day)))
+    return F.collect_set(F.unix_date(day)).alias("days")
+
+
+def _as_dates(numbers: Iterable[int]) -> list[date]:
+    ordinals = sorted({_EPOCH + number for number in numbers})
+    return [date.fromordinal(ordinal) for ordinal in ordinals if 1 <= ordinal <= date.max.toordinal()]
+
+
+@dataclass(frozen=True)
+class DatedRows:
+    """Rows on shared storage, whose number and days were noted as they were written. The calendar bounds the days."""
+
+    rows: DataFrame
+    day: str
+    count: int
+    day_numbers: list[int]
 
+    @classmethod
+    def stored(cls, rows: DataFrame, day: str) -> DatedRows:
+        written, seen = materialize_observed(rows, F.count("*").alias("rows"), _day_numbers(day))
+        return cls(written, day, seen["rows"], seen["days"])
 
-def _as_dates(numbers: list[int]) -> list[date]:
-    return [date.fromordinal(_EPOCH + number) for number in numbers if 1 <= _EPOCH + number <= date.max.toordinal()]
+    def days(self, days_ago: Collection[int] = (0,)) -> list[date]:
+        """In order, the dates that lie any of ``days_ago`` before a row's."""
+        return _as_dates(number - back for number in self.day_numbers for back in days_ago)
 
 
 def days_of(rows: DataFrame, day: Column | str) -> list[date]:
@@ -40,17 +63,22 @@ def on_days(rows: DataFrame, days: Collection[date]) -> DataFrame:
 
 
 def costs_of_project_days(
-    costs: Costs, wanted: DataFrame, project: Column, max_broadcast_keys: int = MAX_BROADCAST_KEYS
+    costs: Costs,
+    wanted: DatedRows,
+    project: Column,
+    days_ago: Collection[int] = (0,),
+    max_broadcast_keys: int = MAX_BROADCAST_KEYS,
 ) -> DataFrame:
-    """Cost rows that include all of the ``wanted`` project-days; ``project`` names a cost row's project.
+    """Cost rows that include the ``wanted`` projects on ``days_ago``; ``project`` names a cost row's project.
 
-    Only the wanted days are read. If the list is short enough to broadcast, other projects are dropped in the scan
-    as well. A longer one is left to the caller's join above its aggregation, so raw rows are never shuffled.
+    Only those days are read, and no job is needed to find them. If the project-days are few enough to broadcast,
+    other projects are dropped in the scan as well. More are left to the caller's join above its aggregation, so raw
+    rows are never shuffled.
     """
-    numbers, count = wanted.agg(_day_numbers(DAY), F.count("*")).first()
-    days = _as_dates(numbers)
+    days = wanted.days(days_ago)
     rows = costs(days) if callable(costs) else on_days(costs, days)
-    if count > max_broadcast_keys:
+    if wanted.count * len(days_ago) > max_broadcast_keys:
         return rows
-    keys = F.broadcast(wanted.select(F.xxhash64("project_id", DAY).alias("wanted_key")))
+    hashes = ", ".join(f"xxhash64(project_id, date_sub({wanted.day}, {back}))" for back in days_ago)
+    keys = F.broadcast(wanted.rows.selectExpr(f"explode(array({hashes})) AS wanted_key"))
     return rows.join(keys, F.xxhash64(project, DAY) == F.col("wanted_key"), "left_semi")

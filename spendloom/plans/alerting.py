@@ -31,8 +31,8 @@ from spendloom.operators import (
 from spendloom.operators.advice import TextGenerator
 from spendloom.operators.triage import triage
 from spendloom.plans.alert_progress import AlertProgress
-from spendloom.plans.warehouse import ADOPTED, Warehouse, stored
-from spendloom.session import materialize, run_concurrently
+from spendloom.plans.warehouse import ADOPTED, DAY, Warehouse, stored
+from spendloom.session import materialize, materialize_observed, run_concurrently
 from spendloom.sources import schemas
 from spendloom.sources.tables import LOAD_ID
 
@@ -86,10 +86,10 @@ class AlertHandler:
         settings, progress = self.warehouse.settings, AlertProgress.of(self.warehouse)
         log = self._log_near(days_between(*settings.alert_days))
         eligible = anomalies.eligible_anomalies(anomalies.anomaly_metrics(scores), overrides, owners, log, settings)
-        pending = materialize(anomalies.unalerted(eligible))
-        if pending.isEmpty():
+        pending = pruning.DatedRows.stored(anomalies.unalerted(eligible), "anomaly_date")
+        if not pending.count:
             return self.warehouse.alert_outcomes.read(load_id=[])
-        decided = self._decide(pending, "owner", incidents.history(log, settings.alerts))
+        decided = self._decide(pending.rows, "owner", incidents.history(log, settings.alerts))
         return self._store(progress, progress.next_run_id, decided)
 
     def handle_calls(self, calls: DataFrame) -> DataFrame:
@@ -122,19 +122,19 @@ class AlertHandler:
         return calls.join(answered, "call_id", "left_anti")
 
     def _answer(self, progress: AlertProgress, load_id: str, calls: DataFrame, stream: str | None = None) -> DataFrame:
-        decoded = materialize(alert_calls.decode(self._unanswered(calls, progress)))
+        decoded = pruning.DatedRows.stored(alert_calls.decode(self._unanswered(calls, progress)), "anomaly_date")
         # Leftovers of a stopped attempt must be replaced even by nothing, or a later mark would release them.
         written_first = (self.warehouse.alert_outbox, self.warehouse.alert_log)
-        if decoded.isEmpty() and not any(table.partitions(load_id=[load_id]) for table in written_first):
+        if not decoded.count and not any(table.partitions(load_id=[load_id]) for table in written_first):
             return self.warehouse.alert_outcomes.read(load_id=[])
-        accepted, rules = alert_calls.accepted(decoded), self.warehouse.settings.alerts
-        log = self._log_near(pruning.days_of(accepted, "anomaly_date"))
+        accepted, rules = alert_calls.accepted(decoded.rows), self.warehouse.settings.alerts
+        log = self._log_near(decoded.days())
         if stream is None:
             past = incidents.history(log, rules)
         else:
             same_stream = F.col(LOAD_ID).startswith(f"{stream}-")
             past = incidents.history(log.where(~same_stream), rules, log.where(same_stream))
-        skipped = alert_calls.skipped(decoded).withColumn("status", F.lit(alert_log.SKIPPED))
+        skipped = alert_calls.skipped(decoded.rows).withColumn("status", F.lit(alert_log.SKIPPED))
         decided = self._decide(accepted, "call_id", past)
         return self._store(progress, load_id, decided.unionByName(skipped, allowMissingColumns=True))
 
@@ -193,8 +193,17 @@ def ready_messages(warehouse: Warehouse) -> DataFrame:
 def record_failed_deliveries(warehouse: Warehouse, receipts: DataFrame) -> None:
     """Log the messages that ``receipts`` report as not delivered, so that the next run sends each of them again.
 
-    A receipt names its message by ``anomaly_id`` and ``alert_log_timestamp``. A replayed one changes nothing.
+    A receipt names its message by ``anomaly_id`` and ``alert_log_timestamp``. A replayed one changes nothing. The log
+    is searched by these keys alone; whole rows are read, and shuffled, only for the project-days so found.
     """
     schemas.require(receipts, schemas.DELIVERY_RECEIPTS, "delivery receipts")
-    failures = alert_log.failure_rows(logged_alerts(warehouse).drop(LOAD_ID), receipts)
-    warehouse.alert_log.append(failures.withColumn(LOAD_ID, F.lit(_UNDELIVERED)))
+    oldest = F.min(F.unix_micros("alert_log_timestamp")).alias("oldest")
+    lost, seen = materialize_observed(alert_log.lost_messages(receipts), oldest)
+    if seen["oldest"] is None:
+        return
+    recent = logged_alerts(warehouse).where(F.col("alert_log_timestamp") >= F.timestamp_micros(F.lit(seen["oldest"])))
+    named = recent.join(lost, alert_log.MESSAGE_KEY, "left_semi").select(alert_log.PROJECT_DAY).distinct()
+    concerned = pruning.DatedRows.stored(named, DAY)
+    log = logged_alerts(warehouse, usage_start_date=concerned.days()).drop(LOAD_ID)
+    failures = alert_log.failure_rows(log.join(concerned.rows, alert_log.PROJECT_DAY, "left_semi"), lost)
+    warehouse.alert_log.append(failures.select(*log.columns, F.lit(_UNDELIVERED).alias(LOAD_ID)))

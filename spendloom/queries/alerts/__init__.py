@@ -29,11 +29,11 @@ def _decoded_calls(data: Snapshot) -> DataFrame:
 
 
 def _targets(data: Snapshot) -> DataFrame:
-    return materialize(attribution.targets_of(alert_calls.accepted(_decoded_calls(data))))
+    return attribution.targets_of(alert_calls.accepted(_decoded_calls(data)))
 
 
 def _service_offsets(data: Snapshot) -> DataFrame:
-    return attribution.offsets_near(data.costs_on, _targets(data))
+    return attribution.offsets_near(data.costs_on, attribution.stored_targets(_targets(data)))
 
 
 def _calls_to_send(data: Snapshot) -> DataFrame:
@@ -87,9 +87,9 @@ def top_growing_services(spark: SparkSession, folder: str, settings: Settings =
 def top_skus(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For each reported anomaly, the likely service's five dearest SKUs and their last four days."""
     data = Snapshot(spark, folder, settings)
-    targets = _targets(data)
+    targets = attribution.stored_targets(_targets(data))
     sku_costs = materialize(attribution.sku_costs_near(data.costs_on, targets))
-    services = attribution.most_likely_service(attribution.service_offsets(sku_costs, targets))
+    services = attribution.most_likely_service(attribution.service_offsets(sku_costs, targets.rows))
     return attribution.top_skus(sku_costs, services)
 
 
@@ -158,9 +158,8 @@ def retry_failed_deliveries(spark: SparkSession, folder: str, settings: Settings
     """Log the messages that did not arrive and run alerting again; report each message's delivery and retry."""
     data = Snapshot(spark, folder, settings)
     warehouse, log, receipts = data.new_warehouse(), data.table("alert_log"), data.table("delivery_receipts")
-    sent = alert_log.latest_status(log).where(F.col("slack_alert_success") & ~F.col("alert_suppressed"))
     alerting.adopt_alert_log(warehouse, log)
-    alerting.record_failed_deliveries(warehouse, receipts.join(sent, alert_log.MESSAGE_KEY, "left_semi"))
+    alerting.record_failed_deliveries(warehouse, receipts)
 
     handler, keys = alerting.AlertHandler(warehouse, data.costs_on), ["project_id", "usage_start_date"]
     outcomes = handler.run_daily(data.baseline_scores(), data.table("threshold_settings"), data.table("project_owners"))
@@ -173,4 +172,5 @@ def retry_failed_deliveries(spark: SparkSession, folder: str, settings: Settings
             F.max("anomaly_id").alias("retry_anomaly_id"),
         )
     )
-    return alert_log.with_delivery(sent, receipts).select(*keys, "anomaly_id", "delivery").join(retries, keys, "left")
+    deliveries = alert_log.with_delivery(alert_log.latest_messages(log), receipts)
+    return deliveries.select(*keys, "anomaly_id", "delivery").join(retries, keys, "left")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendloom.errors import SettingsError
-from spendloom.operators import advice, alert_calls, attribution, incidents, messages
+from spendloom.operators import advice, alert_calls, alert_log, attribution, incidents, messages
 from spendloom.operators.anomalies import ALERT_FIELDS
 from spendloom.operators.baseline import baseline_scores
 from spendloom.plans import alerting
@@ -238,6 +238,23 @@ def test_a_stopped_batch_whose_calls_were_answered_meanwhile_releases_nothing(sp
     assert values(warehouse.alert_outbox.read(), "load_id") == ["run-000001"]
 
 
+def test_receipts_are_checked_against_the_project_days_that_they_name_only(spark, warehouse, monkeypatch):
+    lost, failure_rows, examined = log_row(5, "lost"), alert_log.failure_rows, []
+    others = log_row(5, "lost", sent=False, suppressed=True), log_row(5, project="q"), log_row(1), log_row(9)
+    alerting.adopt_alert_log(warehouse, log_of(spark, lost, *others))
+    monkeypatch.setattr(alert_log, "failure_rows", lambda log, keys: examined.append(log) or failure_rows(log, keys))
+
+    receipts = failure_receipts(log_of(spark, lost))
+    alerting.record_failed_deliveries(warehouse, receipts.withColumn("delivered", F.lit(True)).union(receipts))
+    alerting.record_failed_deliveries(warehouse, receipts)
+
+    (log,) = examined
+    assert values(log, "anomaly_id") == ["lost", "lost"]
+    assert all("=2025-10-05/" in path for path in log.inputFiles() if "/alert_log/" in path)
+    reopened = alert_log.latest_status(alerting.logged_alerts(warehouse)).where("NOT handled")
+    assert values(reopened, "project_id", "usage_start_date") == [("p", october(5))]
+
+
 def test_exactly_the_failed_messages_that_are_still_eligible_are_retried(spark, tables):
     report = alerts.retry_failed_deliveries(spark, tables)
     expected = run_sql(catalogue.statement("message_deliveries"), tables)

@@ -20,7 +20,7 @@ def plan_of(rows):
 
 def targets_on(session, *days):
     rows = [{"project_id": "p", "anomaly_date": day} for day in days]
-    return local_rows(session, "project_id string, anomaly_date date", rows)
+    return attribution.stored_targets(local_rows(session, "project_id string, anomaly_date date", rows))
 
 
 @pytest.fixture
@@ -93,6 +93,14 @@ def test_two_calls_a_year_apart_read_only_their_own_days(planning, tables):
     assert pushed == [tuple(str(october(day - back)) for day in run) for back in (365, 0) for run in runs]
 
 
+def test_the_days_to_read_are_known_without_a_job_of_their_own(spark):
+    costs, targets, context = costs_of(spark, item(1)), targets_on(spark, october(1)), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "planning")
+    attribution.offsets_near(costs, targets)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert context.statusTracker().getJobIdsForGroup("planning") == []
+
+
 def test_exploded_rows_are_broadcast_only_after_they_were_counted(planning, tables):
     assert "Broadcast" not in plan_of(anomalies.effective_thresholds(planning, tables))
     assert plan_of(alerts.most_likely_service(planning, tables)).count("BroadcastExchange") == 1

@@ -1,7 +1,6 @@
 """Changing tables that are in service: further exports, compaction, withdrawals and new label columns."""
 
 from collections import Counter
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from spendloom.plans.rebuild import SUMMARY_ONLY, extend_taxonomy
 from spendloom.plans.warehouse import Warehouse
 from spendloom.queries.snapshot import DEFAULTS
 from spendloom.sources.tables import Table
-from tests.builders import data_files, day_costs, export_of, item, noon, october, pairs, stop, values
+from tests.builders import data_files, day_costs, export_of, item, noon, october, pairs, spoil, stop, values
 
 # Days 1 and 2 and the undated rows arrive over several days; day 3 arrives at once.
 TRICKLE = [
@@ -48,12 +47,6 @@ def files_per_day(warehouse):
     return sorted(Counter(name.split("/")[0] for name in data_files(warehouse.usage_detail)).values())
 
 
-def spoil(table, is_chosen=lambda name: True):
-    """Deliberately corrupt data files, so that any job that opens one fails."""
-    for name in filter(is_chosen, data_files(table)):
-        Path(table.path, name).write_bytes(b"not parquet")
-
-
 def assert_log_agrees_with_position(warehouse):
     assert run_log.current_position(warehouse) == run_log.position(warehouse.batch_log.read(), DEFAULTS.start_date)
 
