@@ -114,13 +114,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """Compute ``rows`` once into shared storage, where the result survives the loss of executors.
 
     Unlike a checkpoint, a written table can be read by column, and tells the planner its true size.
+    ``options`` go to the Parquet writer.
     """
     path = scratch_folder(rows.sparkSession, "rows")
-    rows.write.options(**PARQUET_OPTIONS).parquet(path)
+    rows.write.options(**PARQUET_OPTIONS, **options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
