@@ -2,258 +2,98 @@
 
     P(word | previous word) = P(class of word | class of previous word) * P(word | class of word)
 
-Tokens are the words between ASCII white space, with A to Z in lower case, and then one end token. Exchange
-clustering forms the classes from the most frequent words, and every other word seen often enough joins the class
-that suits its neighbours best. All rarer ones, whose contexts say little, share one class. Every word of the corpus
-keeps its own exact count and emission probability. That vocabulary has no bound, so it stays a table: only its most
-frequent words are broadcast, and the counts and classes of the others are looked up by a join.
+Tokens are those of `spendloom.llm.word_corpus`. Every word seen often enough takes part in every round of exchange
+clustering. All rarer ones, whose contexts say little, share one class. Every word of the corpus keeps its own exact
+count and emission probability. That vocabulary has no bound, so it stays a table.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.llm import arrays, word_classes
-from spendloom.llm.columns import batch_column, bounded_rows, map_batches, total_counts, whole_text
-from spendloom.session import materialize, never_broadcast
+from spendloom.llm.word_corpus import END, Shard, WordCorpus, split_corpus
+from spendloom.operators.ranking import with_rank
+from spendloom.session import materialize, materialize_observed
 
-# No word holds white space, so none equals the end token.
-END = "\n"
-
-_COUNTING_BYTES = 8 << 20
-_OTHERS = "array<struct<word: string, before: int, after: int>>"
+# The ranks of the two tokens that have a class to themselves: the end token, and that which stands for any rare word.
+_FIXED = _END, _RARE = range(2)
+_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
 @dataclass(frozen=True)
 class ClassModelSettings:
-    """Every word seen ``min_count`` times gets one of the ``classes``.
+    """Every word seen ``min_count`` times finds one of the ``classes`` in ``rounds`` of exchange.
 
-    The ``clustered_words`` most frequent ones form them in ``rounds`` of exchange, and all the others then join them.
+    A task moves ``block_words`` words at a time, and the classes of ``range_blocks`` such blocks are broadcast
+    together, at two bytes a word. These two bound memory; they leave no word out.
     """
 
     classes: int = 48
-    clustered_words: int = 8192
-    min_count: int = 50
+    min_count: int = 10
     rounds: int = 5
     smoothing: float = 0.1
-    broadcast_words: int = 300_000
-
-
-@dataclass(frozen=True)
-class FrequentWords:
-    """The bounded part of a model. The arrays by word end with one more entry, for all other words."""
-
-    words: pa.Array
-    counts: np.ndarray
-    classes: np.ndarray
-    log_emission: np.ndarray
-    log_transition: np.ndarray
-    smoothing: float
-
-    def score(self, texts: pa.Array) -> pa.StructArray:
-        """Each text's sums over the words known here and the transitions between them, and its other words."""
-        different, token, offsets = _tokens(texts)
-        word = _positions(different, self.words)[token]
-        is_other, classes = word == len(self.words), self.classes[word]
-        # Every text ends in the end token, which therefore also stands before the next text's first word.
-        log_transition = np.where(is_other | np.roll(is_other, 1), 0, self.log_transition[np.roll(classes, 1), classes])
-        log_probability = log_transition + self.log_emission[word]
-        log_counts = np.append(np.log10(self.counts[:-1] + self.smoothing), 0)
-        return arrays.struct(
-            n_tokens=np.diff(offsets),
-            n_known=arrays.group_sums(self.counts[word] > 0, offsets),
-            log_counts=np.add.reduceat(log_counts[word], offsets[:-1]),
-            log_probability=np.add.reduceat(log_probability, offsets[:-1]),
-            others=_list_others(different, token, offsets, is_other, classes),
-        )
+    block_words: int = 4096
+    range_blocks: int = 8192
 
 
 @dataclass(frozen=True)
 class ClassModel:
     """``vocabulary`` holds the count ``n`` and ``word_class`` of every ``word``: ``distinct`` words, ``tokens`` in all.
 
-    ``class_mass`` is the smoothed count of all words in each class.
+    ``class_mass`` is the smoothed count of all words in each class. Rare and unseen words are in the last one.
     """
 
     vocabulary: DataFrame
     tokens: int
     distinct: int
-    frequent: FrequentWords
     class_mass: np.ndarray
+    log_transition: np.ndarray
+    smoothing: float
 
 
-def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """A batch's different tokens, and its texts as a ragged array of indices among them."""
-    words, offsets = arrays.split_words(pc.ascii_lower(texts))
-    different, word = arrays.distinct(words)
-    token = np.insert(word, offsets[1:], len(different))
-    return pa.concat_arrays([different, pa.array([END], different.type)]), token, offsets + np.arange(len(offsets))
-
-
-def _positions(words: pa.Array, known: pa.Array) -> np.ndarray:
-    """Where each word stands in ``known``, or the length of that if it is absent."""
-    return pc.index_in(words, known).fill_null(len(known)).to_numpy()
-
-
-def _list_others(
-    different: pa.Array, token: np.ndarray, offsets: np.ndarray, is_other: np.ndarray, classes: np.ndarray
-) -> pa.Array:
-    """Each text's words that are not broadcast, with the classes beside them: null where another such word stands."""
-    at = np.flatnonzero(is_other)
-    before, after = (pa.array(classes[beside], mask=is_other[beside]) for beside in (at - 1, at + 1))
-    others = arrays.struct(word=different.take(token[at]), before=before, after=after)
-    return pa.LargeListArray.from_arrays(arrays.offsets_of(is_other)[offsets], others)
+def _as_corpus(docs: DataFrame | WordCorpus) -> WordCorpus:
+    return docs if isinstance(docs, WordCorpus) else split_corpus(docs)
 
 
-def _look_up_others(rows: DataFrame, vocabulary: DataFrame, size: int) -> DataFrame:
-    """The ``n`` and ``word_class`` of the ``others`` of each ``row``, and their cells in the table of transitions.
+def train(docs: DataFrame | WordCorpus, settings: ClassModelSettings = ClassModelSettings()) -> ClassModel:
+    """Count all tokens and bigrams of all whole texts, and cluster. Repeated rows count each time.
 
-    ``leaving`` is null where it would repeat the next word's ``entering``. Unseen words are in the last class.
+    Equally frequent words are ranked by spelling, so the model does not depend on how the rows are partitioned. To
+    learn from and score the same documents, pass both steps one `split_corpus`.
     """
-    others = rows.select("row", F.posexplode("others").alias("position", "other")).select("row", "position", "other.*")
-    found = never_broadcast(others).join(vocabulary, "word", "left").fillna(size - 1, "word_class")
-    own = F.col("word_class")
-    before = F.coalesce("before", F.lag(own).over(Window.partitionBy("row").orderBy("position")))
-    entering, leaving = before * size + own, own * size + F.col("after")
-    return found.select("row", "n", own, entering.alias("entering"), leaving.alias("leaving"))
-
-
-def _token_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    return (_tokens(batch["text"]) for batch in bounded_rows(batches, _COUNTING_BYTES))
-
-
-def _count_words(texts: DataFrame) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        return ({"word": different, "n": np.bincount(token)} for different, token, _ in _token_batches(batches))
-
-    return map_batches(texts, count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def _count_bigrams(texts: DataFrame, words: pa.Array) -> DataFrame:
-    """Bigrams by the positions of their tokens in ``words``."""
-    shared, size = texts.sparkSession.sparkContext.broadcast(pa.array(words.to_pylist())), len(words) + 1
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for different, token, _ in _token_batches(batches):
-            word = _positions(different, shared.value).astype(np.int64)[token]
-            yield dict(zip(["pair", "n"], np.unique(np.roll(word, 1) * size + word, return_counts=True)))
-
-    pairs = map_batches(texts, count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    return pairs.selectExpr(f"int(pair div {size}) as first", f"int(pair % {size}) as second", "n")
-
-
-def _count_contexts(texts: DataFrame, words: pa.Array, classes: np.ndarray, size: int) -> DataFrame:
-    """The neighbours by class of every word that ``words`` lacks, batch by batch."""
-    shared = texts.sparkSession.sparkContext.broadcast((pa.array(words.to_pylist()), classes))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        known, class_of = shared.value
-        for different, token, _ in _token_batches(batches):
-            word = _positions(different, known)
-            yield word_classes.count_contexts(different, token, class_of[word], word == len(known), size)
-
-    return map_batches(texts, count, word_classes.CONTEXT_COLUMNS)
-
-
-def _count_transitions(
-    texts: DataFrame, words: pa.Array, classes: np.ndarray, vocabulary: DataFrame | None, size: int
-) -> np.ndarray:
-    """All class bigrams. A word that ``words`` lacks is looked up in ``vocabulary``, or is rare if none is given."""
-    shared = texts.sparkSession.sparkContext.broadcast((pa.array(words.to_pylist()), classes))
-    looks_up = vocabulary is not None
-
-    def classify(different: pa.Array, token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        known, class_of = shared.value
-        word = _positions(different, known)[token]
-        return word == len(known), class_of[word]
-
-    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        counts = np.zeros(size * size, np.int64)
-        for different, token, _ in _token_batches(batches):
-            is_other, own = classify(different, token)
-            cells = np.roll(own, 1) * size + own
-            if looks_up:
-                cells = cells[~(is_other | np.roll(is_other, 1))]
-            counts += np.bincount(cells, minlength=len(counts))
-        return counts
-
-    def list_others(batch: pa.Array) -> pa.Array:
-        different, token, offsets = _tokens(batch)
-        return _list_others(different, token, offsets, *classify(different, token))
-
-    transitions = total_counts(texts, count, (size, size))
-    if looks_up:
-        rows = texts.select(batch_column(list_others, F.col("text"), _OTHERS, _COUNTING_BYTES // 2).alias("others"))
-        found = _look_up_others(materialize(rows.withColumn("row", F.monotonically_increasing_id())), vocabulary, size)
-        cells = found.select(F.explode(F.array("entering", "leaving")).alias("cell")).dropna()
-        for cell, n in cells.groupBy("cell").count().collect():
-            transitions.flat[cell] += n
-    return transitions.astype(float)
-
-
-def _most_frequent(vocabulary: DataFrame, at_most: int) -> pa.Table:
-    """The words of as many frequency bands as fit, in falling order. A histogram finds them without a global sort."""
-    band = F.floor(8 * F.log2("n")).alias("band")
-    histogram = sorted(vocabulary.groupBy(band).count().collect(), reverse=True)
-    fitting = np.searchsorted(np.cumsum([words for _, words in histogram]), at_most, "right")
-    chosen = vocabulary.where(band.isin([number for number, _ in histogram[:fitting]]))
-    return chosen.toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-
-
-def train(docs: DataFrame, settings: ClassModelSettings = ClassModelSettings()) -> ClassModel:
-    """Count all tokens and bigrams of all whole texts, and cluster. Repeated rows count each time."""
-    texts = docs.select(whole_text().alias("text"))
-    vocabulary = materialize(_count_words(texts))
-    is_end, n = F.col("word") == END, F.col("n")
-    totals = F.count("*"), F.sum(n), F.sum(F.when(is_end, n)), F.count_if(~is_end & (n >= settings.min_count))
-    distinct, tokens, ends, common = (total or 0 for total in vocabulary.agg(*totals).first())
-    top = _most_frequent(vocabulary.where(~is_end), settings.broadcast_words)
-    words = pa.concat_arrays([pa.array([END]), *top["word"].cast(pa.string()).chunks])
-    counts = np.concatenate([[ends], top["n"].to_numpy(), [0]])
-    common_broadcast = int((counts[1:-1] >= settings.min_count).sum())
-
-    # The end token and the rare words have classes of their own. The others start out dealt in turn by frequency.
-    end_class, rare_class, size = settings.classes, settings.classes + 1, settings.classes + 2
-    clustered = min(settings.clustered_words, common_broadcast)
-    classes = np.concatenate([[end_class], np.arange(clustered) % settings.classes, [rare_class]])
-    head = words[: clustered + 1]
-    bigrams = _count_bigrams(texts, head)
-    classes, transitions = word_classes.exchange(bigrams, classes, settings.classes, size, settings.rounds)
-    learned = docs.sparkSession.createDataFrame(pa.table({"word": head, "word_class": classes[:-1].astype(np.int32)}))
-    members = np.bincount(classes, minlength=size)
-    classes = np.pad(classes, (0, len(counts) - len(classes)), constant_values=rare_class)
+    corpus, n, is_end = _as_corpus(docs).learned(), F.col("n"), F.col("word") == END
+    is_common = ~is_end & (n >= settings.min_count)
+    sizes = F.count("*").alias("distinct"), F.sum(n).alias("tokens"), F.count_if(is_common).alias("common")
+    counts, size = materialize_observed(corpus.words.groupBy("word").agg(F.sum(n).alias("n")), *sizes)
+
+    bounds = settings.block_words, settings.range_blocks
+    layout = word_classes.Layout(size["common"] + len(_FIXED), len(_FIXED), settings.classes, *bounds)
+    ranked = with_rank(counts.where(is_common | is_end), [], [is_end.desc(), n.desc(), F.asc("word")], "rank")
+    number = layout.number(F.when(is_end, _END).otherwise(F.col("rank")))
+    numbered = materialize(ranked.select("word", n, number.alias("number")))
+
+    def count_neighbours(shard: Shard) -> dict:
+        # Every text ends in the end token, which therefore also stands before the next text's first word.
+        return layout.count_neighbours(shard.per_token("number", layout.number(_RARE)))
 
-    # All other words that are not rare join those classes, and the transitions are counted again.
-    if common > clustered:
-        contexts = _count_contexts(texts, head, classes[: len(head) + 1], size)
-        placed = word_classes.place(contexts, transitions, rare_class, settings.classes, settings.min_count)
-        placed = materialize(placed)
-        learned = learned.unionByName(placed.drop("n"))
-        for word_class, joined in placed.groupBy("word_class").count().collect():
-            members[word_class] += joined
-        if common_broadcast > clustered:
-            moves = placed.where(n >= int(counts[common_broadcast])).toArrow()
-            classes[_positions(moves["word"], words)] = moves["word_class"].to_numpy()
-    vocabulary = materialize(vocabulary.join(learned, "word", "left").fillna(rare_class, "word_class"))
-    if common > clustered:
-        known, lookup = words[: common_broadcast + 1], vocabulary if common > common_broadcast else None
-        transitions = _count_transitions(texts, known, classes[: len(known) + 1], lookup, size)
+    neighbours = corpus.map_shards(numbered.drop("n"), count_neighbours, word_classes.NEIGHBOUR_COLUMNS)
+    classes, transitions = word_classes.exchange(neighbours, layout, settings.rounds)
+    rare = counts.where(~is_common & ~is_end).withColumn("word_class", F.lit(layout.classes - 1))
+    vocabulary = materialize(numbered.join(classes, "number").drop("number")).unionByName(rare)
 
-    # Smoothing adds to every word of a class, and to one more rare word that stands for all unseen ones.
-    members[rare_class] += distinct - common - bool(ends)
+    # Smoothing adds to every word, to the end token, and to one more rare word that stands for all unseen ones.
+    members = np.append(np.zeros(settings.classes), np.ones(len(_FIXED)))
+    for word_class, words in vocabulary.where(~is_end).groupBy("word_class").count().collect():
+        members[word_class] += words
     mass = transitions.sum(axis=0) + settings.smoothing * members
-    log_emission = np.append(np.log10((counts + settings.smoothing) / mass[classes])[:-1], 0)
     log_transition = _log_transitions(transitions, mass / mass.sum())
-    frequent = FrequentWords(words, counts, classes, log_emission, log_transition, settings.smoothing)
-    return ClassModel(vocabulary, tokens, distinct, frequent, mass)
+    return ClassModel(vocabulary, size["tokens"] or 0, size["distinct"], mass, log_transition, settings.smoothing)
 
 
 def _log_transitions(counts: np.ndarray, class_shares: np.ndarray) -> np.ndarray:
@@ -263,40 +103,28 @@ def _log_transitions(counts: np.ndarray, class_shares: np.ndarray) -> np.ndarray
     return np.log10(probability, out=np.full_like(probability, -np.inf), where=probability > 0)
 
 
-def score(docs: DataFrame, model: ClassModel) -> DataFrame:
+def score(docs: DataFrame | WordCorpus, model: ClassModel) -> DataFrame:
     """One row per document: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
 
     ``score`` is the model's log10 probability of the whole text, and ``base_score`` that of a smoothed unigram
-    model, to compare it with. A null or empty text is the end token alone. Both are finite for any text, even under
-    the model of an empty table. Repeated rows are scored each for itself.
+    model, to compare it with. A null or empty text is the end token alone. Both are finite for any text that fits
+    into one task, even under the model of an empty table. Repeated rows are scored each for itself, and an empty
+    table gives no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model.frequent)
-    returns = f"n_tokens long, n_known long, log_counts double, log_probability double, others {_OTHERS}"
-    sums = batch_column(lambda texts: shared.value.score(texts), whole_text(), returns, _COUNTING_BYTES // 2)
-    rows = docs.select("doc_id", sums.alias("sums")).select("doc_id", "sums.*")
-    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
-
-    smoothing = model.frequent.smoothing
-    log_transition, mass = F.lit(model.frequent.log_transition.ravel()), F.lit(model.class_mass)
-    log_transitions = log_transition[F.col("entering")] + F.coalesce(log_transition[F.col("leaving")], F.lit(0))
-    looked_up = (
-        _look_up_others(rows, model.vocabulary, len(model.class_mass))
-        .groupBy("row")
-        .agg(
-            F.count("n").alias("other_known"),
-            F.sum(F.log10(F.coalesce("n", F.lit(0)) + smoothing)).alias("other_log_counts"),
-            F.sum(log_transitions - F.log10(mass[F.col("word_class")])).alias("other_class_terms"),
-        )
-    )
-    rows = rows.join(looked_up, "row", "left").fillna(0, looked_up.columns)
-    all_mass = model.tokens + smoothing * (model.distinct + 1)
-    base_score = F.col("log_counts") + F.col("other_log_counts") - F.col("n_tokens") * math.log10(all_mass)
-    total = F.col("log_probability") + F.col("other_log_counts") + F.col("other_class_terms")
-    return rows.select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_known") + F.col("other_known")).alias("n_known"),
-        base_score.alias("base_score"),
-        total.alias("score"),
-        F.pow(10.0, -total / F.col("n_tokens")).alias("perplexity"),
-    )
+    smoothing, mass, log_transition = model.smoothing, model.class_mass, model.log_transition
+    log_all_mass = math.log10(model.tokens + smoothing * (model.distinct + 1))
+
+    def score_shard(shard: Shard) -> dict:
+        counts, classes = shard.per_token("n", 0), shard.per_token("word_class", len(mass) - 1)
+        by_token = np.log10(counts + smoothing), log_transition[np.roll(classes, 1), classes] - np.log10(mass[classes])
+        log_counts, class_terms = (np.add.reduceat(terms, shard.offsets[:-1]) for terms in by_token)
+        return {
+            "doc_id": shard.doc_ids,
+            "n_tokens": np.diff(shard.offsets),
+            "n_known": arrays.group_sums(counts > 0, shard.offsets),
+            "base_score": log_counts - np.diff(shard.offsets) * log_all_mass,
+            "score": log_counts + class_terms,
+        }
+
+    scores = _as_corpus(docs).map_shards(model.vocabulary, score_shard, _SCORES)
+    return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))

@@ -10,13 +10,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 from spendloom.llm import arrays
-from spendloom.session import never_broadcast
+from spendloom.session import materialize, never_broadcast
 
 # Batch functions need some tens of bytes of work space for each byte of text.
 BATCH_BYTES = 2 << 20
@@ -55,6 +56,11 @@ def bounded_rows(batches: Iterator[pa.RecordBatch], batch_bytes: int = BATCH_BYT
     return (batch[rows] for batch in batches for rows in _bounded_slices(batch["text"], batch_bytes))
 
 
+def numbered_shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """A task's `bounded_rows`, each with a number that no other task uses."""
+    return enumerate(bounded_rows(batches, shard_bytes), TaskContext.get().partitionId() << 32)
+
+
 def batch_column(
     compute: Callable[[pa.Array], pa.Array], values: Column, returns: str, batch_bytes: int = BATCH_BYTES
 ) -> Column:
@@ -86,6 +92,17 @@ def map_groups(rows: DataFrame, keys: list[str], compute: Callable[[pa.Table], d
     return rows.groupBy(*keys).applyInArrow(lambda group: pa.table(compute(group), schema=schema), returns)
 
 
+def map_group_pairs(
+    left: DataFrame, right: DataFrame, key: str, compute: Callable[[pa.Table, pa.Table], dict], returns: str
+) -> DataFrame:
+    """`map_groups` over the groups of two frames that have the same ``key``."""
+    _let_local_workers_import()
+    schema = to_arrow_schema(DataType.fromDDL(returns))
+    # Named anew, since Spark could not tell the keys of two parts of one table apart.
+    pairs = left.toDF(*left.columns).groupBy(key).cogroup(right.toDF(*right.columns).groupBy(key))
+    return pairs.applyInArrow(lambda first, second: pa.table(compute(first, second), schema=schema), returns)
+
+
 def total_counts(
     rows: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
@@ -112,6 +129,11 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else never_broadcast(table)
 
 
+def side_table(rows: DataFrame) -> DataFrame:
+    """Write out the lookup side of a join. Its size can then be checked, and Spark can split a hot key against it."""
+    return broadcast_if_small(materialize(rows))
+
+
 def _let_local_workers_import() -> None:
     """Show the workers of a local session where this package is. A cluster gets it through ``--py-files``."""
     context = SparkSession.active().sparkContext

@@ -14,13 +14,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.errors import SettingsError
 from spendloom.llm import arrays
-from spendloom.llm.columns import batch_column, bounded_rows, map_batches, total_counts, whole_text
+from spendloom.llm.columns import batch_column, bounded_rows, map_batches, numbered_shards, total_counts, whole_text
 from spendloom.session import materialize
 
 SHARD_BYTES = 8 << 20
@@ -123,7 +122,7 @@ def build_index(docs: DataFrame, scoring: Bm25 = Bm25(), shard_bytes: int = SHAR
     documents, terms = total_counts(texts.select("text"), _corpus_size, (2,)).tolist()
 
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for number, shard in enumerate(bounded_rows(batches, shard_bytes), TaskContext.get().partitionId() << 32):
+        for number, shard in numbered_shards(batches, shard_bytes):
             lists = _invert(shard, scoring, documents, terms)
             yield {"shard": np.full(len(lists["term"]), number), **lists}
 

@@ -1,176 +1,198 @@
-"""Exchange clustering: word classes that make a class bigram model fit the corpus (Kneser and Ney, 1993).
+"""Exchange clustering of any number of words: classes that make a class bigram model fit the corpus.
 
-In a round, every task moves each of its words to the class that raises the likelihood most, given where all words
-stood before. Moves made at the same time can work against each other, so a round counts only if the recounted
-likelihood has risen; otherwise fewer words may move in the next (Uszkoreit and Brants, 2008).
+In a round, every word moves to the class that raises the likelihood most, given where all words stood before. Moves
+made at the same time can work against each other, so a round counts only if the recounted likelihood has risen;
+otherwise fewer words may move in the next (Uszkoreit and Brants, 2008).
 
-Once the classes are formed, `place` adds any number of further words to them, each by one move of the same kind.
+Bigrams are counted once, by word number. Words are dealt into *blocks*, whose classes and contexts are the rows of a
+table. A frequent word's neighbours are spread over tasks and reduced to counts by class before they are shuffled.
+The classes of neighbours are broadcast one bounded *range* of blocks at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.llm import arrays
 from spendloom.llm.columns import map_batches, total_counts
+from spendloom.llm.exchange_gains import FOLLOWS, ITSELF, PRECEDES, SIDES, gains, log_likelihood
+from spendloom.llm.sparse_counts import SparseCounts
 from spendloom.session import materialize
 
-CONTEXT_COLUMNS = "word string, cells array<int>, counts array<int>"
+NEIGHBOUR_COLUMNS = "range long, block long, counts binary"
 
-_FOLLOWS, _PRECEDES, _ITSELF = range(3)
+_STATE_COLUMNS = "block long, classes array<smallint>, contexts binary, transitions binary"
+_ENTRIES_AT_ONCE = 1 << 20
+_WORDS_AT_ONCE = 256
 
 
-def _x_log_x(counts: np.ndarray) -> np.ndarray:
-    return counts * np.log(np.maximum(counts, 1))
+@dataclass(frozen=True)
+class Layout:
+    """How ``words``, ranked from 0, are numbered. The first ``fixed_words`` keep a class each, after the free ones."""
+
+    words: int
+    fixed_words: int
+    free_classes: int
+    block_words: int
+    range_blocks: int
 
-
-def log_likelihood(transitions: np.ndarray) -> float:
-    """The part of the corpus's log-likelihood that depends on the classes, from the counts of class bigrams."""
-    return _x_log_x(transitions).sum() - _x_log_x(transitions.sum(0)).sum() - _x_log_x(transitions.sum(1)).sum()
-
-
-def gains(transitions: np.ndarray, current: int, contexts: np.ndarray) -> np.ndarray:
-    """Up to a constant, the log-likelihood with a word taken out of class ``current`` and put into each class.
-
-    ``contexts`` counts, by class, the words that follow it, those that precede it, and the word itself repeated.
-    """
-    after, before, repeats = contexts[_FOLLOWS], contexts[_PRECEDES], contexts[_ITSELF].sum()
-    rest = transitions.copy()
-    rest[current] -= after
-    rest[:, current] -= before
-    rest[current, current] -= repeats
-
-    def rise(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
-        return _x_log_x(counts + added) - _x_log_x(counts)
-
-    own = rest.diagonal()
-    return (
-        rise(rest, after).sum(1)
-        + rise(rest.T, before).sum(1)
-        + (rise(own, after + before + repeats) - rise(own, after) - rise(own, before))
-        - rise(rest.sum(1) + before, after.sum() + repeats)
-        - rise(rest.sum(0) + after, before.sum() + repeats)
-    )
-
-
-def exchange(
-    bigrams: DataFrame, classes: np.ndarray, free_classes: int, total_classes: int, rounds: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Improve ``classes[word]`` for the bigram counts ``first``, ``second``, ``n``; also count the class bigrams.
-
-    Words move only among the first ``free_classes``. A word's row has one entry per neighbour and side, so the
-    length of ``classes`` bounds it, and all that is collected, however frequent the word is.
-    """
-    first, second = F.col("first"), F.col("second")
-    side = F.when(first == second, _ITSELF).otherwise(_FOLLOWS)
-    forwards = F.struct(first.alias("word"), second.alias("other"), side)
-    backwards = F.when(first != second, F.struct(second.alias("word"), first.alias("other"), F.lit(_PRECEDES)))
-    sides = bigrams.select(F.inline(F.array(forwards, backwards)).alias("word", "other", "side"), "n").dropna()
-    neighbours = materialize(sides.groupBy("word").agg(F.collect_list(F.struct("side", "other", "n")).alias("entries")))
-
-    transitions, share = _count_transitions(neighbours, classes, total_classes), 1.0
+    @property
+    def classes(self) -> int:
+        return self.free_classes + self.fixed_words
+
+    @property
+    def blocks(self) -> int:
+        return -(-self.words // self.block_words)
+
+    @property
+    def range_words(self) -> int:
+        return min(self.blocks, self.range_blocks) * self.block_words
+
+    def number(self, rank: Column | int) -> Column | int:
+        """Ranks are dealt to the blocks in turn, so that each gets its share of the frequent words."""
+        turn = F.floor(rank / self.blocks) if isinstance(rank, Column) else rank // self.blocks
+        return rank % self.blocks * self.block_words + turn
+
+    def first_classes(self, block: Column) -> Column:
+        """The classes that a block starts from: words are dealt to the free ones in turn by rank."""
+
+        def first_class(turn: Column) -> Column:
+            rank = turn * self.blocks + block
+            dealt = (rank - self.fixed_words) % self.free_classes
+            return F.when(rank < self.fixed_words, self.free_classes + rank).otherwise(dealt).cast("smallint")
+
+        return F.transform(F.sequence(F.lit(0).cast("long"), F.lit(self.block_words - 1)), first_class)
+
+    def no_contexts(self) -> np.ndarray:
+        return np.zeros((self.block_words, len(SIDES), self.classes), np.int64)
+
+    def count_neighbours(self, ring: np.ndarray) -> dict:
+        """The bigrams of a ring of word numbers, under each of their two words, as `NEIGHBOUR_COLUMNS`."""
+        before, rows = np.roll(ring, 1), {"range": [], "block": [], "counts": []}
+        differs = ring != before
+        forwards = before * len(SIDES) + np.where(differs, FOLLOWS, ITSELF)
+        side, other = np.append(forwards, ring[differs] * len(SIDES) + PRECEDES), np.append(ring, before[differs])
+        in_range, block_keys = other // self.range_words, self.block_words * len(SIDES) * self.range_words
+        every_key = side * self.range_words + other % self.range_words
+        for number in np.flatnonzero(np.bincount(in_range)):
+            keys, counts = np.unique(every_key[in_range == number], return_counts=True)
+            cuts = np.flatnonzero(np.diff(keys // block_keys)) + 1
+            for own_keys, own_counts in zip(np.split(keys, cuts), np.split(counts, cuts)):
+                rows["range"].append(number)
+                rows["block"].append(own_keys[0] // block_keys)
+                rows["counts"].append(SparseCounts(own_keys % block_keys, own_counts).pack())
+        return rows
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row.as_py() for batch in batches for row in batch.to_struct_array())
+
+
+def _merged(neighbours: DataFrame) -> DataFrame:
+    """Add up the counts that land in one task, in rows of bounded size. A bigram may stay in several rows."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for (number, block), rows in groupby(_rows(batches), itemgetter("range", "block")):
+            pending = (SparseCounts.unpack(row["counts"]) for row in rows)
+            for first in pending:
+                parts, entries = [first], len(first.keys)
+                while entries < _ENTRIES_AT_ONCE and (part := next(pending, None)):
+                    parts.append(part)
+                    entries += len(part.keys)
+                yield {"range": [number], "block": [block], "counts": [SparseCounts.added_up(parts).pack()]}
+
+    gathered = neighbours.hint("rebalance", "range", "block").sortWithinPartitions("range", "block")
+    return materialize(map_batches(gathered, merge, NEIGHBOUR_COLUMNS))
+
+
+def _contexts_in_range(neighbours: DataFrame, classes: DataFrame, layout: Layout, number: int) -> DataFrame:
+    """Each block's neighbours in one range, by class, as far as one task has seen them."""
+    first = number * layout.range_blocks
+    in_range = classes.where(F.col("block").between(first, first + layout.range_blocks - 1)).toArrow().sort_by("block")
+    class_of = classes.sparkSession.sparkContext.broadcast(in_range["classes"].combine_chunks().flatten().to_numpy())
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for block, rows in groupby(_rows(batches), itemgetter("block")):
+            contexts = layout.no_contexts().ravel()
+            for keys, counts in (SparseCounts.unpack(row["counts"]) for row in rows):
+                side, other = np.divmod(keys, layout.range_words)
+                np.add.at(contexts, side * layout.classes + class_of.value[other], counts)
+            yield {"block": [block], "contexts": [SparseCounts.of_dense(contexts).pack()]}
+
+    return map_batches(neighbours.where(F.col("range") == number), count, "block long, contexts binary")
+
+
+def _add_to(dense: np.ndarray, packed: bytes) -> np.ndarray:
+    keys, counts = SparseCounts.unpack(packed)
+    dense.ravel()[keys] += counts
+    return dense
+
+
+def _recount(neighbours: DataFrame, classes: DataFrame, layout: Layout) -> tuple[DataFrame, np.ndarray]:
+    """Every block's ``classes`` with its words' ``contexts`` under them, and the counts of all class bigrams."""
+    ranges = range(-(-layout.blocks // layout.range_blocks))
+    parts = (_contexts_in_range(neighbours, classes, layout, number) for number in ranges)
+    # Several ranges are counted one after the other, so that only one broadcast is needed at a time.
+    contexts = reduce(lambda left, right: left.union(right), map(materialize, parts) if len(ranges) > 1 else parts)
+    shape = (layout.classes, layout.classes)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for block, rows in groupby(_rows(batches), itemgetter("block")):
+            own = next(rows)["classes"]
+            counts = reduce(_add_to, (row["contexts"] for row in rows), layout.no_contexts())
+            transitions = np.zeros(shape, np.int64)
+            np.add.at(transitions, own, counts[:, FOLLOWS] + counts[:, ITSELF])
+            contexts, transitions = (SparseCounts.of_dense(dense).pack() for dense in (counts, transitions))
+            yield {"block": [block], "classes": [own], "contexts": [contexts], "transitions": [transitions]}
+
+    def add_transitions(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        return reduce(_add_to, (row["transitions"] for row in _rows(batches)), np.zeros(shape, np.int64))
+
+    by_block = classes.unionByName(contexts, allowMissingColumns=True).repartition("block")
+    classes_first = by_block.sortWithinPartitions("block", F.col("classes").isNull())
+    state = materialize(map_batches(classes_first, gather, _STATE_COLUMNS))
+    return state, total_counts(state.select("transitions"), add_transitions, shape).astype(float)
+
+
+def _moved(state: DataFrame, transitions: np.ndarray, layout: Layout, share: float, seed: int) -> DataFrame:
+    """The classes after a random ``share`` of the words has moved. Of equally good classes, a word takes the first."""
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for row in _rows(batches):
+            classes, contexts = np.array(row["classes"], np.int16), _add_to(layout.no_contexts(), row["contexts"])
+            ranks = np.arange(len(classes)) * layout.blocks + row["block"]
+            may_move = arrays.mix(ranks, seed) <= share * 2.0**64
+            movable = np.flatnonzero(may_move & (classes < layout.free_classes) & contexts.any(axis=(1, 2)))
+            for start in range(0, len(movable), _WORDS_AT_ONCE):
+                words = movable[start : start + _WORDS_AT_ONCE]
+                classes[words] = gains(transitions, classes[words], contexts[words])[:, : layout.free_classes].argmax(1)
+            yield {"block": [row["block"]], "classes": [classes]}
+
+    return materialize(map_batches(state.drop("transitions"), move, "block long, classes array<smallint>"))
+
+
+def exchange(neighbours: DataFrame, layout: Layout, rounds: int) -> tuple[DataFrame, np.ndarray]:
+    """From any number of rows of `Layout.count_neighbours`: each ``number``'s ``word_class``, and the class bigrams."""
+    blocks = neighbours.sparkSession.range(layout.blocks).toDF("block")
+    neighbours, share = _merged(neighbours), 1.0
+    dealt = blocks.withColumn("classes", layout.first_classes(F.col("block")))
+    state, transitions = _recount(neighbours, dealt, layout)
     for number in range(rounds):
-        movable = (classes < free_classes) & (np.random.default_rng(number).random(len(classes)) < share)
-        proposed = _best_classes(neighbours, classes, transitions, movable, free_classes)
-        if share == 1 and np.array_equal(proposed, classes):
+        proposed, recounted = _recount(neighbours, _moved(state, transitions, layout, share, number), layout)
+        if share == 1 and np.array_equal(recounted, transitions):
             break
-        recounted = _count_transitions(neighbours, proposed, total_classes)
         if log_likelihood(recounted) >= log_likelihood(transitions):
-            classes, transitions, share = proposed, recounted, min(1.0, 1.25 * share)
+            state, transitions, share = proposed, recounted, min(1.0, 1.25 * share)
         else:
             share /= 2
-    return classes, transitions
-
-
-def _contexts(batches: Iterator[pa.RecordBatch], classes: np.ndarray, size: int) -> Iterator[tuple[int, np.ndarray]]:
-    for batch in batches:
-        entries, offsets = arrays.flatten(batch["entries"])
-        side, other, counts = (field.to_numpy() for field in entries.flatten())
-        cells = side * size + classes[other]
-        for word, start, stop in zip(batch["word"].to_pylist(), offsets, offsets[1:]):
-            yield word, np.bincount(cells[start:stop], counts[start:stop], 3 * size).reshape(3, size)
-
-
-def _count_transitions(neighbours: DataFrame, classes: np.ndarray, size: int) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        counts = np.zeros((size, size))
-        for word, contexts in _contexts(batches, classes, size):
-            counts[classes[word]] += contexts[_FOLLOWS] + contexts[_ITSELF]
-        return counts
-
-    return total_counts(neighbours, count, (size, size)).astype(float)
-
-
-def _best_classes(
-    neighbours: DataFrame, classes: np.ndarray, transitions: np.ndarray, movable: np.ndarray, free_classes: int
-) -> np.ndarray:
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        best = {
-            word: gains(transitions, classes[word], contexts)[:free_classes].argmax()
-            for word, contexts in _contexts(batches, classes, len(transitions))
-            if movable[word]
-        }
-        yield {"word": list(best), "best": list(best.values())}
-
-    moves, proposed = map_batches(neighbours, choose, "word long, best long").toArrow(), classes.copy()
-    proposed[moves["word"].to_numpy()] = moves["best"].to_numpy()
-    return proposed
-
-
-def count_contexts(words: pa.Array, token: np.ndarray, classes: np.ndarray, wanted: np.ndarray, size: int) -> dict:
-    """The neighbours by class of each ``wanted`` word in the ring of tokens ``words[token]``, as `CONTEXT_COLUMNS`."""
-    at = np.flatnonzero(wanted[token])
-    word, before, after = token[at].astype(np.int64), token[at - 1], token[(at + 1) % len(token)]
-    forwards = (3 * word + np.where(after == word, _ITSELF, _FOLLOWS)) * size + classes[after]
-    backwards = (3 * word + _PRECEDES) * size + classes[before]
-    keys, counts = np.unique(np.concatenate([forwards, backwards[before != word]]), return_counts=True)
-    owner, cells = np.divmod(keys, 3 * size)
-    present, lengths = np.unique(owner, return_counts=True)
-    offsets = arrays.offsets_of(lengths)
-    return {
-        "word": words.take(present),
-        "cells": pa.LargeListArray.from_arrays(offsets, cells),
-        "counts": pa.LargeListArray.from_arrays(offsets, counts),
-    }
-
-
-def _summed_contexts(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """Add up rows that come sorted by word. The last word of a batch is held back, as it may go on in the next."""
-    last_word, last_sum = None, None
-    for batch in filter(len, batches):
-        words, word = arrays.distinct(batch["word"])
-        cells, offsets = arrays.flatten(batch["cells"])
-        keys = word.astype(np.int64)[arrays.owners(offsets)] * 3 * size + cells.to_numpy()
-        sums = np.bincount(keys, batch["counts"].flatten().to_numpy(), len(words) * 3 * size).reshape(-1, 3, size)
-        if last_word is not None:
-            if last_word[0] == words[0]:
-                sums[:1] += last_sum
-            else:
-                yield last_word, last_sum
-        yield words[:-1], sums[:-1]
-        last_word, last_sum = words[-1:], sums[-1:]
-    if last_word is not None:
-        yield last_word, last_sum
-
-
-def place(contexts: DataFrame, transitions: np.ndarray, current: int, free_classes: int, min_count: int) -> DataFrame:
-    """The count ``n`` and best free ``word_class`` of each ``word`` of class ``current`` seen ``min_count`` times.
-
-    ``contexts`` holds any number of rows of `count_contexts` per word. They are added up as they stream by, so a
-    word needs three cells per class however frequent it is. Of equally good classes the first is taken.
-    """
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for words, sums in _summed_contexts(batches, len(transitions)):
-            counts = sums[:, [_FOLLOWS, _ITSELF]].sum(axis=(1, 2)).astype(np.int64)
-            chosen = np.flatnonzero(counts >= min_count)
-            best = [gains(transitions, current, sums[word])[:free_classes].argmax() for word in chosen]
-            yield {"word": words.take(chosen), "n": counts[chosen], "word_class": np.array(best, np.int32)}
-
-    by_word = contexts.repartition("word").sortWithinPartitions("word")
-    return map_batches(by_word, choose, "word string, n long, word_class int")
+    by_turn = state.select("block", F.posexplode("classes").alias("turn", "word_class"))
+    return by_turn.selectExpr(f"block * {layout.block_words} + turn AS number", "word_class"), transitions

@@ -1,17 +1,23 @@
 import math
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
 import pytest
-
-from spendloom.llm import class_model, queries, word_classes
-from spendloom.llm.class_model import END, ClassModelSettings
+from hypothesis import given
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
+
+from spendloom.llm import class_model, exchange_gains, queries
+from spendloom.llm.class_model import ClassModelSettings
+from spendloom.llm.sparse_counts import SparseCounts
+from spendloom.llm.word_corpus import END, split_corpus
 from tests.llm.samples import ODD_TEXTS, by_id, frame, with_extra_columns
 
 # A made-up language in which the three kinds of word follow each other in turn.
 KINDS = [["the", "a", "this", "that"], ["cat", "dog", "owl", "fox"], ["sees", "hears", "likes", "fears"]]
+COUNTS_BY_KEY = st.dictionaries(st.integers(0, 9) | st.integers(0, 2**60), st.integers(1, 2**50), min_size=1)
 
 
 def tokens(text):
@@ -22,118 +28,98 @@ def tokens(text):
 def training():
     generator = random.Random(0)
     texts = [" ".join(generator.choices(kind, [8, 4, 2, 1])[0] for kind in KINDS * 6) for _ in range(150)]
+    # "yak" is seen just often enough to get a class, and "emu" once too seldom.
+    texts += ["the yak sees"] * 20 + ["the emu sees"] * 19
     return [*texts, *ODD_TEXTS[:-1], "rare Rare RARE rarer rarer É é"]
 
 
 @pytest.fixture(scope="module")
 def model(spark, training):
-    # Only 14 words are broadcast, so that the others have to be joined.
-    return class_model.train(frame(spark, training), ClassModelSettings(3, min_count=20, rounds=8, broadcast_words=14))
-
-
-def test_gains_equal_recounting_after_each_move():
-    generator = np.random.default_rng(0)
-    bigrams, classes = generator.integers(0, 4, (9, 9)) * generator.integers(0, 30, (9, 9)), np.arange(9) % 4
+    return class_model.train(frame(spark, training), ClassModelSettings(3, min_count=20, rounds=8))
 
-    def transitions(class_of_first_word):
-        membership = np.eye(4)[[class_of_first_word, *classes[1:]]]
-        return membership.T @ bigrams @ membership
 
-    others = np.eye(4)[classes[1:]]
-    contexts = np.array([bigrams[0, 1:] @ others, bigrams[1:, 0] @ others, [bigrams[0, 0], 0, 0, 0]])
-    gains = word_classes.gains(transitions(0), 0, contexts)
-    recounted = np.array([word_classes.log_likelihood(transitions(target)) for target in range(4)])
-    assert gains - gains[0] == pytest.approx(recounted - recounted[0])
+def classes_in(model):
+    return {row.word: row.word_class for row in model.vocabulary.collect()}
 
 
-def test_exchange_finds_the_kinds_of_word(model):
-    class_of = dict(zip(model.frequent.words.to_pylist(), model.frequent.classes))
-    assert sorted(sorted({class_of[word] for word in kind}) for kind in KINDS) == [[0], [1], [2]]
-
+def bigrams_of(text):
+    return list(pairwise([END, *tokens(text)]))
 
-def test_scores_equal_a_plain_computation(spark, model, training):
-    known = dict(zip(model.frequent.words.to_pylist(), model.frequent.classes))
-    rare = model.frequent.classes[-1]
-
-    def class_pairs(text):
-        classes = [known.get(word, rare) for word in [END, *tokens(text)]]
-        return list(zip(classes, classes[1:]))
 
+def plain_model(training, class_of, rare):
+    """The probability of a word after another."""
     counts = Counter(word for text in training for word in tokens(text))
-    pairs = Counter(pair for text in training for pair in class_pairs(text))
+    pairs = Counter((class_of[first], class_of[second]) for text in training for first, second in bigrams_of(text))
     mass = Counter({rare: 0.1})
     for word, count in counts.items():
-        mass[known.get(word, rare)] += count + 0.1
+        mass[class_of[word]] += count + 0.1
 
-    def probability(word, before, own):
+    def probability(previous, word):
+        before, own = class_of.get(previous, rare), class_of.get(word, rare)
         following = [count for (first, _), count in pairs.items() if first == before]
         share = mass[own] / mass.total()
         transition = (pairs[before, own] + len(following) * share) / (sum(following) + len(following))
         return transition * (counts[word] + 0.1) / mass[own]
 
-    assert sum(probability(word, known["cat"], known.get(word, rare)) for word in [*counts, "new"]) == pytest.approx(1)
-    texts = [*ODD_TEXTS, "The cat sees a rarer unseen É"]
-    found = by_id(class_model.score(with_extra_columns(frame(spark, texts), "row", "score", "word"), model))
-    assert (model.tokens, model.distinct) == (counts.total(), len(counts))
-    for doc_id, text in enumerate(texts):
-        own = tokens(text)
-        base = sum(math.log10((counts[word] + 0.1) / (counts.total() + 0.1 * (len(counts) + 1))) for word in own)
-        score = sum(math.log10(probability(word, *pair)) for word, pair in zip(own, class_pairs(text)))
-        expected = (len(own), sum(word in counts for word in own), base, score, 10 ** (-score / len(own)))
-        assert found[doc_id][1:] == pytest.approx(expected)
-
+    return probability
 
-def plain_scores(training, class_of, rare, texts):
-    def class_pairs(text):
-        classes = [class_of.get(word, rare) for word in [END, *tokens(text)]]
-        return list(zip(classes, classes[1:]))
 
-    counts = Counter(word for text in training for word in tokens(text))
-    pairs = Counter(pair for text in training for pair in class_pairs(text))
-    mass = Counter({rare: 0.1})
-    for word, count in counts.items():
-        mass[class_of.get(word, rare)] += count + 0.1
+def test_gains_equal_recounting_after_each_move():
+    generator = np.random.default_rng(0)
+    bigrams, classes = generator.integers(0, 2, (9, 9)) * generator.integers(0, 30, (9, 9)), np.arange(9) % 4
 
-    def log_probability(word, before, own):
-        following = [count for (first, _), count in pairs.items() if first == before]
-        share = mass[own] / mass.total()
-        transition = (pairs[before, own] + len(following) * share) / (sum(following) + len(following))
-        return math.log10(transition * (counts[word] + 0.1) / mass[own])
+    def transitions(moved):
+        return np.eye(4)[moved].T @ bigrams @ np.eye(4)[moved]
 
-    return [sum(log_probability(word, *pair) for word, pair in zip(tokens(text), class_pairs(text))) for text in texts]
+    repeats = np.diag(bigrams.diagonal())
+    contexts = np.stack([bigrams - repeats, bigrams.T - repeats, repeats], axis=1) @ np.eye(4, dtype=int)[classes]
+    for word, gains in enumerate(exchange_gains.gains(transitions(classes), classes, contexts)):
+        moves = [np.where(np.arange(9) == word, target, classes) for target in range(4)]
+        recounted = np.array([exchange_gains.log_likelihood(transitions(moved)) for moved in moves])
+        assert gains - gains[0] == pytest.approx(recounted - recounted[0])
 
 
-@pytest.mark.parametrize("broadcast_words", [6, 9, 100])
-def test_every_word_seen_often_enough_is_scored_in_the_class_of_its_kind(spark, training, broadcast_words):
-    # Only six words form the classes. "yak" is seen just often enough to join one, and "emu" once too seldom.
-    corpus = [*training[:150], *["the yak sees"] * 20, *["the emu sees"] * 19, "rare rare rarer", "", None]
-    settings = ClassModelSettings(3, clustered_words=6, min_count=20, rounds=8, broadcast_words=broadcast_words)
-    model = class_model.train(frame(spark, corpus), settings)
+@given(st.lists(COUNTS_BY_KEY, min_size=1))
+def test_packed_counts_add_up(parts):
+    packed = [SparseCounts(*np.array(sorted(part.items())).T).pack() for part in parts]
+    added = SparseCounts.added_up(list(map(SparseCounts.unpack, packed)))
+    assert list(zip(*added)) == sorted(sum(map(Counter, parts), Counter()).items())
 
-    kind_of = {word: number for number, kind in enumerate(KINDS) for word in kind} | {"yak": 1, END: 3}
-    texts = [*corpus[:5], "that yak fears this emu", "fox fox unseen that rare the fears", "fox", "", None]
-    found = by_id(class_model.score(frame(spark, texts), model))
-    for doc_id, expected in enumerate(plain_scores(corpus, kind_of, 4, texts)):
-        assert found[doc_id].score == pytest.approx(expected)
 
-    class_of = {row.word: row.word_class for row in model.vocabulary.collect()}
+def test_exchange_finds_the_kind_of_every_word_seen_often_enough(model):
+    class_of = classes_in(model)
     assert sorted(sorted({class_of[word] for word in kind}) for kind in KINDS) == [[0], [1], [2]]
-    assert (class_of["yak"], class_of["emu"]) == (class_of["cat"], 4)
-
-
-@pytest.mark.parametrize("batch_rows", [1, 2, 100])
-def test_contexts_add_up_over_batches(batch_rows):
-    words, classes, wanted = pa.array(list("abcde")), np.array([0, 1, 2, 2, 2]), np.arange(5) >= 2
-    rings = np.random.default_rng(0).integers(0, 5, (3, 40))
-    expected = np.zeros((5, 3, 3))
-    for first, second in zip(np.roll(rings, 1, axis=1).flat, rings.flat):
-        expected[first, 2 if first == second else 0, classes[second]] += 1
-        expected[second, 1, classes[first]] += first != second
-
-    rows = pa.concat_tables(pa.table(word_classes.count_contexts(words, ring, classes, wanted, 3)) for ring in rings)
-    found_words, sums = zip(*word_classes._summed_contexts(rows.sort_by("word").to_batches(batch_rows), 3))
-    assert pa.concat_arrays(found_words).to_pylist() == list("cde")
-    assert np.array_equal(np.concatenate(sums), expected[wanted])
+    assert (class_of["yak"], class_of["emu"], class_of[END]) == (class_of["cat"], 4, 3)
+
+
+def test_the_model_does_not_depend_on_shards_blocks_or_ranges(spark, model, training):
+    corpus = split_corpus(frame(spark, [*training, "not learned"]), F.col("doc_id") < len(training), shard_bytes=900)
+    settings = ClassModelSettings(3, min_count=20, rounds=8, block_words=4, range_blocks=3)
+    scattered = class_model.train(corpus, settings)
+    assert classes_in(scattered) == classes_in(model)
+    assert np.array_equal(scattered.log_transition, model.log_transition)
+    assert (scattered.tokens, scattered.distinct) == (model.tokens, model.distinct)
+
+
+def test_a_tie_between_classes_goes_to_the_first(spark):
+    model = class_model.train(frame(spark, ["a b", "a b"]), ClassModelSettings(5, min_count=1, rounds=1))
+    assert classes_in(model) == {"a": 0, "b": 1, END: 5}
+
+
+def test_scores_equal_a_plain_computation(spark, model, training):
+    counts = Counter(word for text in training for word in tokens(text))
+    probability = plain_model(training, classes_in(model), rare=4)
+    assert sum(probability("cat", word) for word in [*counts, "new"]) == pytest.approx(1)
+    assert (model.tokens, model.distinct) == (counts.total(), len(counts))
+
+    texts = [*ODD_TEXTS, *training[:5], "The cat sees a rarer unseen É", "that yak fears this emu", "fox fox"]
+    found = by_id(class_model.score(with_extra_columns(frame(spark, texts), "shard", "score", "word", "n"), model))
+    for doc_id, text in enumerate(texts):
+        own = tokens(text)
+        base = sum(math.log10((counts[word] + 0.1) / (counts.total() + 0.1 * (len(counts) + 1))) for word in own)
+        score = sum(math.log10(probability(*pair)) for pair in bigrams_of(text))
+        expected = (len(own), sum(word in counts for word in own), base, score, 10 ** (-score / len(own)))
+        assert found[doc_id][1:] == pytest.approx(expected)
 
 
 def test_empty_tables_and_repeated_rows(spark, model):
