@@ -4,8 +4,8 @@
    band share a *bucket*.
 2. Each node moves to the lowest node it shares a bucket with, and these neighbourhoods are compared exactly. That
    sends a text at most twice and settles nearly every bucket, however large a group of copies is.
-3. In a bucket that still holds several classes, the nodes outside its largest class are compared with all others,
-   except where a bound rules a link out.
+3. In a bucket that still holds several classes, the nodes outside its largest class are compared with all others.
+   Crowded buckets are first broken up by `spendloom.llm.prefix_filter`, which loses no link.
 
 Comparisons run on *tiles* of bounded size, which return a spanning set of links and never all pairs. No bucket is
 capped: two similar texts that share a bucket always end in one class, and no link is made on an estimate.
@@ -13,7 +13,6 @@ capped: two similar texts that share a bucket always end in one class, and no li
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,10 +20,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.llm import arrays, bloom, dart_minhash
-from spendloom.llm.columns import batch_column, bounded_rows, broadcast_if_small, map_batches, map_groups, whole_text
+from spendloom.llm import arrays, bloom, dart_minhash, prefix_filter
+from spendloom.llm.columns import batch_column, broadcast_if_small, map_groups, side_table, whole_text
 from spendloom.llm.components import connected_components
-from spendloom.operators.ranking import top_k
+from spendloom.llm.prefix_filter import TILE_LOAD
 from spendloom.session import materialize
 
 _SKETCH_BYTES = 1 << 16
@@ -52,7 +51,7 @@ def mark_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
     Case and the kind of white space do not matter. Texts shorter than a shingle are linked only if their words are
     equal, so all null, empty and blank texts form one class. Repeated rows each count, and a null id is never
-    a ``class_id`` unless the class has no other.
+    a ``class_id`` unless the class has no other. An empty table gives no rows. A text must fit into one task.
     """
     keys, classes = _find_classes(docs, similarity)
     return keys.join(broadcast_if_small(classes), "digest", "left").select(
@@ -65,7 +64,8 @@ def mark_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row, with all its columns, of each class of `mark_near_copies`: one with the lowest ``doc_id``.
 
-    The verdicts are reached on ids and digests. Rows that neither go nor are repeated then pass a Bloom filter.
+    The verdicts are reached on ids and digests. Rows that neither go nor are repeated then pass a Bloom filter. An
+    empty table stays empty.
     """
     keys, classes = _find_classes(docs, similarity)
     stays = F.col("has_keeper") & F.col("doc_id").eqNullSafe(F.col("class_id"))
@@ -101,11 +101,6 @@ def _texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     return materialize(found.select("node", whole_text("document.text").alias("text")))
 
 
-def _side_table(rows: DataFrame) -> DataFrame:
-    """Write out the lookup side of a join. Its size can then be checked, and Spark can split a hot key against it."""
-    return broadcast_if_small(materialize(rows))
-
-
 def _find_classes(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """The ``digest`` of every document, and the class of each digest that is not alone in its own."""
     sketches = materialize(docs.select("doc_id", _digest(), _sketch(similarity).alias("sketch")))
@@ -116,7 +111,7 @@ def _find_classes(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, D
     )
     banded = nodes.select("node", "sketch.load", F.explode("sketch.buckets").alias("bucket"))
     buckets = banded.groupBy("bucket").agg(F.min("node").alias("anchor"), F.count("*").alias("size"))
-    members = materialize(banded.join(_side_table(buckets.where("size > 1").drop("size")), "bucket"))
+    members = materialize(banded.join(side_table(buckets.where("size > 1").drop("size")), "bucket"))
 
     homes = materialize(members.groupBy("node").agg(F.min("anchor").alias("anchor"), F.max("load").alias("load")))
     texts = _texts_of(nodes.join(broadcast_if_small(homes), "node", "left_semi"), docs)
@@ -125,7 +120,7 @@ def _find_classes(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, D
     roots = connected_components(_links(neighbourhoods.withColumn("root", F.col("node")), texts, similarity))
     unsettled = materialize(_unsettled(members, neighbourhoods, roots))
     if not unsettled.isEmpty():
-        links = _links(_bucket_tiles(_without_hopeless(unsettled, texts, similarity)), texts, similarity)
+        links = _links(_bucket_tiles(_uncrowded(unsettled, texts, similarity)), texts, similarity)
         roots = connected_components(links.union(roots))
     return sketches.select("doc_id", "digest"), materialize(_name_classes(nodes, roots))
 
@@ -150,76 +145,47 @@ def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _neighbourhood_tiles(homes: DataFrame) -> DataFrame:
     """One tile per neighbourhood. A larger one is dealt out twice at random, so that its tiles overlap."""
-    sizes = homes.groupBy("anchor").agg(F.ceil(F.sum("load")).alias("tiles")).where("tiles > 2")
+    sizes = homes.groupBy("anchor").agg(F.ceil(F.sum("load")).alias("tiles")).where(F.col("tiles") > TILE_LOAD)
     deals = [F.pmod(F.xxhash64("node", F.lit(deal)), F.coalesce("tiles", F.lit(1))) for deal in range(2)]
     tiles = F.array_distinct(F.array([F.xxhash64("anchor", deal) for deal in deals]))
-    return homes.join(_side_table(sizes), "anchor", "left").select("node", tiles.alias("tiles"))
+    return homes.join(side_table(sizes), "anchor", "left").select("node", tiles.alias("tiles"))
 
 
 def _unsettled(members: DataFrame, neighbourhoods: DataFrame, roots: DataFrame) -> DataFrame:
     """The members of buckets whose nodes are neither in one class nor have all met in one tile."""
-    known = _side_table(_with_root(neighbourhoods, roots).select("node", "root", F.col("tiles")[0].alias("tile")))
+    known = side_table(_with_root(neighbourhoods, roots).select("node", "root", F.col("tiles")[0].alias("tile")))
     members = members.join(known, "node")
     is_open = (F.min("root") != F.max("root")) & (F.min("tile") != F.max("tile"))
-    buckets = members.groupBy("bucket").agg(is_open.alias("is_open"), (F.sum("load") > 2).alias("is_crowded"))
-    return members.join(_side_table(buckets.where("is_open")), "bucket").drop("anchor", "tile", "is_open")
-
-
-def _excess(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per node, its shingles that no other class has, in proportion to the others; null if there are no others."""
-
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in bounded_rows(batches):
-            owner, element, weight = dart_minhash.shingle_bags(batch["text"], similarity.shingle_words)
-            node, root = batch["node"].take(owner), batch["root"].take(owner)
-            yield {"node": node, "root": root, "shingle": element.view(np.int64), "weight": weight}
+    buckets = members.groupBy("bucket").agg(is_open.alias("is_open"), (F.sum("load") > TILE_LOAD).alias("is_crowded"))
+    return members.join(side_table(buckets.where("is_open")), "bucket").drop("anchor", "tile", "is_open")
 
-    bags = map_batches(texts, shingles, "node long, root long, shingle long, weight long")
-    spread = bags.groupBy("shingle").agg((F.min("root") != F.max("root")).alias("is_common")).where("is_common")
-    excess = F.sum("weight") / F.sum(F.when(F.col("is_common"), F.col("weight"))) - 1
-    return bags.join(_side_table(spread), "shingle", "left").groupBy("node").agg(excess.alias("excess"))
 
-
-def _without_hopeless(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Thin out buckets that exceed a tile, in linear time and by a bound that loses no link.
-
-    Such a bucket comes from a passage that many texts share, or from large classes that are somewhat alike. Texts
-    of different classes are no more similar than ``1 / (1 + excess of one + excess of the other)``, so a text can
-    leave if it fails even beside the lowest excess that another class has in the bucket.
-    """
+def _uncrowded(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Break up the buckets that exceed a tile, and name the ``camp`` within which a member needs no comparison."""
     crowd = members.where("is_crowded")
+    others = members.where("not is_crowded").select("bucket", "node", "root", "load", F.col("root").alias("camp"))
     if crowd.isEmpty():
-        return members
-    crowd_texts = texts.join(_side_table(crowd.select("node", "root").distinct()), "node")
-    crowd = crowd.join(_side_table(_excess(crowd_texts, similarity).dropna()), "node")
-    by_class = crowd.groupBy("bucket", "root").agg(F.min("excess").alias("excess"))
-    lowest_two = (
-        top_k(by_class, ["bucket"], [F.asc("excess")], 2, "rank")
-        .groupBy("bucket")
-        .agg(F.collect_list(F.struct("root", "excess")).alias("lowest"))
-    )
-    partner = F.array_min(F.filter("lowest", lambda other: other["root"] != F.col("root"))["excess"])
-    best_case = 1 / (1 + F.col("excess") + partner)
-    hopeful = crowd.join(_side_table(lowest_two), "bucket").where(best_case >= similarity.threshold - _ROUNDING)
-    return materialize(members.where("not is_crowded").union(hopeful.select(members.columns)))
+        return others
+    broken_up = prefix_filter.break_up(crowd, texts, similarity.shingle_words, similarity.threshold)
+    return materialize(others.unionByName(broken_up))
 
 
 def _bucket_tiles(members: DataFrame) -> DataFrame:
-    """Cut each bucket into blocks, and pair them into tiles. Blocks of its main class need not meet each other."""
-    classes = members.groupBy("bucket", "root").agg(F.sum("load").alias("load"))
-    layout = classes.groupBy("bucket").agg(
-        F.max_by("root", "load").alias("main_root"),
+    """Cut each bucket into blocks, and pair them into tiles. Blocks of its largest camp need not meet each other."""
+    camps = members.groupBy("bucket", "camp").agg(F.sum("load").alias("load"))
+    layout = camps.groupBy("bucket").agg(
+        F.max_by("camp", "load").alias("main_camp"),
         F.ceil(F.max("load")).alias("main_blocks"),
         F.ceil(F.sum("load") - F.max("load")).alias("other_blocks"),
     )
-    is_main, main, other = F.col("root") == F.col("main_root"), F.col("main_blocks"), F.col("other_blocks")
+    is_main, main, other = F.col("camp").eqNullSafe(F.col("main_camp")), F.col("main_blocks"), F.col("other_blocks")
     block = F.when(is_main, other + F.pmod(F.xxhash64("node"), main)).otherwise(F.pmod(F.xxhash64("node"), other))
     partners = F.sequence(F.lit(0).cast("long"), F.when(is_main, other).otherwise(other + main) - 1)
     tiles = F.transform(
         F.array_remove(partners, block),
         lambda partner: F.xxhash64("bucket", F.least(block, partner), F.greatest(block, partner)),
     )
-    return members.join(_side_table(layout.where(other > 0)), "bucket").select("node", "root", tiles.alias("tiles"))
+    return members.join(side_table(layout.where(other > 0)), "bucket").select("node", "root", tiles.alias("tiles"))
 
 
 def _links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -244,7 +210,7 @@ def _name_classes(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     nodes = _with_root(nodes.drop("sketch"), roots)
     keeper = F.min(F.struct(F.isnull("first_id"), "first_id", "node"))
     classes = nodes.groupBy("root").agg(keeper.alias("keeper"), F.sum("copies").alias("class_size"))
-    return nodes.join(_side_table(classes.where("class_size > 1")), "root").select(
+    return nodes.join(side_table(classes.where("class_size > 1")), "root").select(
         "digest",
         F.col("keeper.first_id").alias("class_id"),
         "class_size",

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from spendloom.llm import columns, dart_minhash, near_dedup
+from spendloom.llm import columns, dart_minhash, near_dedup, queries
 from spendloom.llm.components import connected_components
 from spendloom.llm.dart_minhash import Bags
 from spendloom.llm.near_dedup import Similarity
@@ -48,6 +48,36 @@ def corpus():
     return [" ".join(tokens) for tokens in texts]
 
 
+def templated(pages):
+    """Pages of 150 words that differ in five slots. Each value of a slot is used about eight times."""
+    generator = random.Random(pages)
+    template = words(random.Random(0), 150)
+
+    def filled(position, word):
+        return f"value{generator.randrange(pages // 8)}" if position % 30 == 15 else word
+
+    return [" ".join(filled(*entry) for entry in enumerate(template)) for _ in range(pages)]
+
+
+def classes_of_all_pairs(texts):
+    """For corpora too large for `jaccard`, to which another test holds these similarities equal."""
+    similar = dart_minhash.similarities(dart_minhash.shingle_bags(pa.array(texts), 5)) >= 0.8
+    return lowest_connected(len(texts), np.argwhere(np.tril(similar, -1)))
+
+
+@pytest.fixture
+def sent(monkeypatch):
+    """How many copies of texts each round of comparisons is sent."""
+    links, copies = near_dedup._links, []
+
+    def counting_links(members, *arguments):
+        copies.append(members.selectExpr("explode(tiles)").count())
+        return links(members, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_links", counting_links)
+    return copies
+
+
 def test_signatures_agree_as_often_as_the_weighted_similarity():
     generator = np.random.default_rng(0)
     for elements in (1, 7, 50_000):
@@ -84,17 +114,27 @@ def test_classes_equal_those_of_all_pairs(spark, similarity):
     assert [found[n][1:] for n in range(len(texts))] == [(root, expected.count(root)) for root in expected]
 
 
-def test_two_large_classes_in_one_bucket_are_not_compared_pair_by_pair(spark, monkeypatch):
-    generator, links, sent = random.Random(1), near_dedup._links, []
+def test_pages_from_one_template_are_compared_in_linear_time(spark, sent):
+    for pages in (1000, 2000):
+        texts = templated(pages)
+        found = by_id(near_dedup.mark_near_copies(frame(spark, texts), Similarity(block_texts=40)))
+        expected = classes_of_all_pairs(texts)
+        assert [found[n].class_id for n in range(pages)] == expected and len(set(expected)) < 0.9 * pages
+    assert sum(sent[2:]) <= 2.5 * sum(sent[:2])
+
+
+def test_the_sample_corpus_keeps_the_first_document_of_each_class(spark, tables, sample_documents):
+    ids = sorted(sample_documents)
+    roots = classes_of_all_pairs([sample_documents[doc_id]["text"] for doc_id in ids])
+    expected = [(ids[n], ids[root], roots.count(root), n == root) for n, root in enumerate(roots)]
+    assert sorted(queries.near_copy_classes(spark, tables).collect()) == expected and len(set(roots)) < len(ids)
+
+
+def test_two_large_classes_in_one_bucket_are_not_compared_pair_by_pair(spark, sent):
+    generator = random.Random(1)
     passage = words(generator, 170)
     originals = [passage + words(generator, 30) for _ in range(2)]
     texts = [" ".join([*original, f"copy{number}"]) for original in originals for number in range(300)]
-
-    def counting_links(members, *arguments):
-        sent.append(members.selectExpr("explode(tiles)").count())
-        return links(members, *arguments)
-
-    monkeypatch.setattr(near_dedup, "_links", counting_links)
     marked = near_dedup.mark_near_copies(frame(spark, texts), Similarity(block_texts=20))
     assert Counter(row.class_id for row in marked.collect()) == {0: 300, 300: 300}
     assert len(sent) == 2 and sum(sent) <= 2 * len(texts)
