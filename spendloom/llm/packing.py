@@ -2,7 +2,11 @@
 
 Pieces are dealt into groups of bounded size, and each group is packed by best-fit decreasing. Bins that are
 nearly full are final. The others become the items of the next round, in which sibling groups are merged, and so
-on up a tree. Only numbers and lengths pass through the rounds; the token ids stay where they were written.
+on to the root of a tree. Only numbers and lengths pass through the rounds; the token ids stay where they were written.
+
+No two bins of a group fit together, so at most one is half empty, and only that one can join a sibling's bin. A round
+therefore uses up at most one bin per sibling, and an emptier bin serves wherever a fuller one would. So a group passes
+on its emptiest bins, enough for all rounds to come, and every task stays within one group's size.
 """
 
 from __future__ import annotations
@@ -29,7 +33,8 @@ def cut_pieces(docs: DataFrame, tokenizer: LibraryTokenizer, end_id: int, capaci
     """Tokenize every row into pieces: ``doc_id``, ``piece``, ``start``, ``length`` and the packed ``ids``.
 
     A document is its ids and then ``end_id``, so a null or empty text is one piece of one token. Only a document
-    longer than ``capacity`` is cut; its first piece takes the remainder, and all later ones are full.
+    longer than ``capacity`` is cut; its first piece takes the remainder, and all later ones are full. Repeated
+    rows are cut each for itself, and an empty table has no pieces. A text must fit into one task.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
@@ -75,30 +80,41 @@ def best_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
     return bins, offsets
 
 
-def _pack_round(items: DataFrame, capacity: int) -> DataFrame:
-    """Pack each ``group`` of items. A bin takes the number of its first item, and ``filled`` is its total length."""
+def _pack_round(items: DataFrame, capacity: int, nearly_full: float, passed_on: int) -> DataFrame:
+    """Pack each ``group`` of items. A bin takes the number of its first item, which has ``filled`` if it goes on."""
 
     def pack_group(group: pa.Table) -> dict:
         group = group.sort_by([("length", "descending"), ("item", "ascending")])
-        lengths = group["length"].to_numpy()
+        item, lengths = group["item"], group["length"].to_numpy()
         bins, offsets = best_fit(lengths.tolist(), capacity)
-        filled = np.bincount(bins, lengths).astype(np.int64)[bins]
-        item = group["item"]
+        filled = np.bincount(bins, lengths, len(bins)).astype(np.int64)
+        underfull = np.flatnonzero((filled > 0) & (filled < nearly_full * capacity))
+        emptiest = underfull[np.argsort(filled[underfull], kind="stable")[:passed_on]]
+        filled = pa.array(filled, mask=~np.isin(np.arange(len(bins)), emptiest))
         return {"group": group["group"], "item": item, "bin": item.take(bins), "offset": offsets, "filled": filled}
 
     returns = "group long, item long, bin long, offset long, filled long"
     return materialize(map_groups(items, ["group"], pack_group, returns))
 
 
+def _siblings(groups: int, group_size: int) -> int:
+    """How many groups to merge at a time, so that each can pass on a bin per sibling and round."""
+    fitting = (n for n in range(math.isqrt(group_size), 2, -1) if n * n * math.ceil(math.log(groups, n)) <= group_size)
+    return next(fitting, 2)
+
+
 def _place(items: DataFrame, capacity: int, group_size: int, nearly_full: float) -> DataFrame:
     """The final ``bin`` and ``offset`` of every ``item``."""
-    items, rounds, groups = items.withColumn("group", F.xxhash64("item")), [], math.inf
-    # No two bins of one group fit together, so a round is worth running only if it merges a good share of the groups.
-    while groups > 1 and (merged := max(1, math.ceil(items.count() / group_size))) <= 0.75 * groups:
-        groups = merged
-        rounds.append(_pack_round(items.withColumn("group", F.pmod("group", F.lit(groups))), capacity))
-        underfull = rounds[-1].where((F.col("item") == F.col("bin")) & (F.col("filled") < nearly_full * capacity))
-        items = underfull.select("group", "item", F.col("filled").alias("length"))
+    groups = max(1, math.ceil(items.count() / group_size))
+    siblings, rounds = _siblings(groups, group_size), []
+    items = items.withColumn("group", F.xxhash64("item"))
+    while True:
+        items = items.withColumn("group", F.pmod("group", F.lit(groups)))
+        rounds.append(_pack_round(items, capacity, nearly_full, math.ceil(group_size / siblings)))
+        if groups == 1:
+            break
+        items = rounds[-1].select("group", "item", F.col("filled").alias("length")).dropna()
+        groups = math.ceil(groups / siblings)
     placed = rounds.pop().select("item", "bin", "offset")
     for lower in reversed(rounds):
         placed = lower.join(placed.toDF("bin", "outer_bin", "outer_offset"), "bin", "left").select(
@@ -116,6 +132,8 @@ def pack(
 
     Every row is placed once, repeated rows each for itself, and a sequence is filled from 0 without gaps. A task
     holds about ``group_size`` lengths. Bins filled to the share ``nearly_full`` take no part in later rounds.
+    Equally long pieces are placed in the order of the rows, so which of them share a sequence depends on how the
+    table is partitioned. An empty table gives no rows.
     """
     numbered = materialize(pieces.select(F.monotonically_increasing_id().alias("item"), F.struct("*").alias("row")))
     items = numbered.select("item", F.col("row.length").cast("long").alias("length"))

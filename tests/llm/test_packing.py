@@ -45,7 +45,35 @@ def test_later_rounds_merge_what_the_groups_left_underfull(spark):
     assert count_gapless_sequences(rows) < 0.9 * len(lengths) / 20
 
 
-def test_items_that_fit_with_no_other_end_the_rounds(spark):
+def plain_fills(lengths):
+    fills = []
+    for length in sorted(lengths, reverse=True):
+        fullest = max((fill for fill in fills if fill + length <= 2048), default=0)
+        if fullest:
+            fills.remove(fullest)
+        fills.append(fullest + length)
+    return fills
+
+
+def test_the_rounds_equal_a_plain_tree_that_passes_on_every_underfull_bin(spark):
+    lengths = np.random.default_rng(1).integers(1, 400, 1000).tolist()
+    numbered = items(spark, lengths).coalesce(1).selectExpr("*", "xxhash64(monotonically_increasing_id()) AS hash")
+    pending, final = [(row.hash, row.length) for row in numbered.collect()], []
+    for groups in (25, 9, 3, 1):
+        members = [[length for group, length in pending if group % groups == number] for number in range(groups)]
+        bins = [(number, fill) for number, own in enumerate(members) for fill in plain_fills(own)]
+        pending = [(number, fill) for number, fill in bins if fill < 0.99 * 2048 and groups > 1]
+        final += [fill for _, fill in (Counter(bins) - Counter(pending)).elements()]
+    sequences = packing.pack(numbered, group_size=40).groupBy("sequence_id").sum("length")
+    assert sorted(fill for _, fill in sequences.collect()) == sorted(final)
+
+
+def test_the_root_joins_what_no_group_could(spark):
+    packed = packing.pack(items(spark, [1000, *[1500] * 300, 1048]), group_size=20)
+    assert count_gapless_sequences(packed.collect()) == 301
+
+
+def test_items_that_fit_with_no_other_stay_alone(spark):
     assert count_gapless_sequences(packing.pack(items(spark, [1100] * 200 + [2048]), group_size=10).collect()) == 201
 
 
