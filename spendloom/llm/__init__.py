@@ -1,4 +1,4 @@
-"""Preparing text corpora for language-model training: filtering, deduplication, scoring, tokenizing and packing.
+"""Preparing text corpora for language-model training: filtering, deduplication, scoring, search and tokenizing.
 
 Operators take a DataFrame of documents with a ``text`` column, and a ``doc_id`` where they must name one.
 A null text counts as empty everywhere. Other columns are ignored or passed through, whatever they are called;

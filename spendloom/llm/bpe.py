@@ -119,7 +119,11 @@ def _column(rows: DataFrame, codec: BytePairCodec, method: Callable, values: Col
 
 
 def encode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """Add the packed ``ids`` of each whole text. A null or empty text has none."""
+    """Add the packed ``ids`` of each whole text. A null or empty text has none.
+
+    Every row is encoded for itself, repeated ones too, and an empty table stays empty. Of equal merges the leftmost
+    comes first. A text of any length is encoded whole, and must fit into one task.
+    """
     return docs.withColumn("ids", _column(docs, codec, BytePairCodec.encode, whole_text(), "binary"))
 
 

@@ -35,7 +35,8 @@ def mark_copies(docs: DataFrame, max_broadcast_words: int = MAX_BROADCAST_WORDS)
     """One row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Texts are equal if they are identical, and null equals empty. Exactly one row of each group is kept: one with
-    the largest ``doc_id``, even if that row is repeated. A null ``doc_id`` is the smallest. The texts are read once.
+    the largest ``doc_id``, even if that row is repeated. A null ``doc_id`` is the smallest. The texts are read once,
+    and hashed whole however long they are. An empty table gives no rows.
     """
     hashed = materialize(
         docs.select(
@@ -65,7 +66,7 @@ def mark_copies(docs: DataFrame, max_broadcast_words: int = MAX_BROADCAST_WORDS)
 
 
 def drop_copies(docs: DataFrame, max_broadcast_words: int = MAX_BROADCAST_WORDS) -> DataFrame:
-    """The documents, with all their columns, that `mark_copies` keeps.
+    """The documents, with all their columns, that `mark_copies` keeps. An empty table stays empty.
 
     Each task sends only its own best copy of a text into the shuffle, however many copies there are.
     """

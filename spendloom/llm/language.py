@@ -142,7 +142,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its posterior probability ``score``, from the whole text alone.
 
     A text that is null or has no letter gets ``und`` and 0, as does every text if the model learned no language.
-    A tie goes to the language that sorts first.
+    A tie goes to the language that sorts first. Repeated rows get the same answer, and an empty table stays empty.
+    A text of any length is read whole, and must fit into one task.
     """
     return with_fields(docs, _prediction(docs, model), ["lang_pred", "score"])
 

@@ -113,6 +113,8 @@ def apply_cascade(docs: DataFrame, cascade: Cascade) -> DataFrame:
     """Add the reported counts, ``kept``, and ``rejected_by``: the first rule in the cascade that the text fails.
 
     Each whole text is judged by itself. A null or empty text has counts of 0, so the default rules reject it.
+    Repeated rows get the same verdict, an empty table stays empty, and a text must fit into one task. A planned order
+    comes from timings, so for a text that fails several rules ``rejected_by`` can differ between runs; ``kept`` cannot.
     """
     returns = ", ".join([*(f"{name} long" for name in cascade.report), "kept boolean", "rejected_by string"])
     verdict = batch_column(cascade, whole_text(), returns, _BATCH_BYTES)

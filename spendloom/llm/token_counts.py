@@ -47,6 +47,10 @@ class TokenCounter(BuiltPerWorker):
 
 
 def count_tokens(docs: DataFrame, counter: TokenCounter) -> DataFrame:
-    """Add ``n_tokens`` of each whole text, which is 0 if it is null or empty. Nothing is shuffled."""
+    """Add ``n_tokens`` of each whole text, which is 0 if it is null or empty. Nothing is shuffled.
+
+    Every row is counted for itself, repeated ones too, and an empty table stays empty. A text of any length is
+    counted whole, and must fit into one task.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(counter)
     return docs.withColumn("n_tokens", batch_column(lambda texts: shared.value(texts), whole_text(), "long"))

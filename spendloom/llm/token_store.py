@@ -53,7 +53,8 @@ def write_tokens(
     """Store every row's ids, followed by ``end_id``, in the new folder ``path``.
 
     A null or empty text is ``end_id`` alone. Null ids come first; rows with equal ids are all stored, in an order
-    fixed by their content. A block holds whole documents, up to ``block_tokens`` unless one document is longer.
+    fixed by their content. A block holds whole documents, up to ``block_tokens`` unless one document is longer;
+    that must fit into one task. An empty table gives a store that reads back empty.
     """
     spark = docs.sparkSession
     size = max(tokenizer.size, end_id + 1)

@@ -53,10 +53,14 @@ def _score(docs: DataFrame, network: WindowNetwork) -> Column:
 
 
 def score(docs: DataFrame, network: WindowNetwork) -> DataFrame:
-    """Add ``score``, from 0 to 1: that of the text's most toxic window. A null, empty or blank text scores 0."""
+    """Add ``score``, from 0 to 1: that of the text's most toxic window. A null, empty or blank text scores 0.
+
+    Every row is scored for itself, repeated ones too, and an empty table stays empty. All windows of a text are read,
+    however long it is; it must fit into one task.
+    """
     return docs.withColumn("score", _score(docs, network))
 
 
 def keep_harmless(docs: DataFrame, network: WindowNetwork, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents, unchanged, that score below ``threshold``."""
+    """The documents, unchanged, that `score` below ``threshold``. One that scores just that goes."""
     return docs.where(_score(docs, network) < threshold)

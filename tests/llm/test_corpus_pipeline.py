@@ -1,9 +1,11 @@
 import random
+from collections import Counter
 
 import pytest
 
 import corpus_pipeline
-from tests.llm.samples import words
+from spendloom.session import materialize
+from tests.llm.samples import with_extra_columns, words
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, score string"
 LABELS = "doc_id long, toxic int"
@@ -30,5 +32,25 @@ def test_every_stage_takes_effect(spark, write_tables):
     assert sorted(piece.doc_id for piece in corpus_pipeline.run(spark, folder).collect()) == [*range(1, 60), 103]
 
 
+def test_each_stage_keeps_whole_rows_of_very_long_texts_with_clashing_columns(spark, write_tables):
+    generator = random.Random(1)
+    long, clean = " ".join(words(generator, 200_000)), [" ".join(words(generator, 80)) for _ in range(60)]
+    # "grumblewit" is a made-up insult.
+    toxic = [" grumblewit ".join(" ".join(words(generator, 20)) for _ in range(3)) for _ in range(40)]
+    texts = [*clean, *toxic, "7 " * 200_000, f"{long} {toxic[0]}", long, long, f"{long} kalo"]
+    rows = [(doc_id, text, "xx" if doc_id < 100 else None, None, "extra") for doc_id, text in enumerate(texts)]
+    folder = write_tables(rows, [(doc_id, int(doc_id >= 60)) for doc_id in range(100)])
+
+    clashing = ("lang_pred", "toxic", "digest", "document", "node", "class_id", "ids", "length", "offset")
+    docs = with_extra_columns(spark.read.parquet(f"{folder}/documents.parquet"), *clashing)
+    remaining = Counter(docs.collect())
+    for (_, stage), dropped in zip(corpus_pipeline.STAGES, [[100], [*range(60, 100), 101], [102], [104]]):
+        docs = materialize(stage(spark, docs, folder))
+        remaining = Counter(row for row in remaining if row.doc_id not in dropped)
+        assert Counter(docs.collect()) == remaining
+    pieces = corpus_pipeline.pack_sequences(spark, docs, folder).where("doc_id = 103").collect()
+    assert sum(piece.length for piece in pieces) > 200_000 and max(piece.length for piece in pieces) == 2048
+
+
 def test_empty_tables_give_no_pieces(spark, write_tables):
     assert corpus_pipeline.run(spark, write_tables([], [])).collect() == []

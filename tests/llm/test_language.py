@@ -88,3 +88,8 @@ def test_a_matrix_too_large_to_broadcast_is_refused(spark):
 def test_held_out_accuracy(spark, tables, sample_documents):
     held_out = [row for row in queries.language_predictions(spark, tables).collect() if row.held_out]
     assert sum(row.lang_pred == sample_documents[row.doc_id]["lang"] for row in held_out) >= 0.99 * len(held_out) > 0
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark):
+    twins = language.train(spark.createDataFrame([("same text", lang) for lang in ("zz", "aa")], LABELLED))
+    assert language.identify(frame(spark, ["same"]), twins).first()[2:] == ("aa", 0.5)

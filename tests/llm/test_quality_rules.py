@@ -35,6 +35,24 @@ def test_counts_equal_a_plain_count(pieces):
     assert [[row[name] for name in COUNTS] for row in found] == [plain_counts(text) for text in texts]
 
 
+def plainly_kept(text):
+    n_words, word_chars, symbols, repeated_lines, repeated_words = plain_counts(text)
+    words, lines = WORD.findall(text or ""), sum(map(bool, map(WORD.search, (text or "").split("\n"))))
+    doubled = sum(first == second for first, second in zip(words, words[1:]))
+    letterless = sum(not any(map(str.isalpha, word)) for word in words)
+    limits = [(repeated_words, 20, n_words), (repeated_lines, 50, lines), (doubled, 35, n_words)]
+    limits += [(symbols, 10, n_words), (letterless, 40, n_words)]
+    is_within = all(100 * count <= percent * whole for count, percent, whole in limits)
+    return n_words >= 10 and 2 * n_words <= word_chars <= 12 * n_words and is_within
+
+
+def test_verdicts_equal_all_rules_applied_plainly(spark, sample_documents):
+    texts = [*(document["text"] for document in sample_documents.values()), *ODD_TEXTS]
+    docs = frame(spark, texts)
+    kept = [row.kept for row in quality_rules.apply_cascade(docs, quality_rules.plan_cascade(docs)).collect()]
+    assert kept == list(map(plainly_kept, texts)) and len(set(kept)) == 2
+
+
 def test_each_rule_rejects_its_own_kind_in_any_order():
     cases = {
         CLEAN: None,

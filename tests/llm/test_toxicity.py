@@ -50,6 +50,35 @@ def test_windows_overlap_and_reach_the_last_word(length):
     assert read == [list(range(start, min(start + 32, length))) for start in range(0, max(length - 8, 1), 24)]
 
 
+def plain_window_score(network, inputs):
+    """One window, step by step. A short one is filled up with zeros, which attention passes over."""
+    weights = {name: values.astype(float) for name, values in network.weights.items()}
+    steps = [*inputs, *[0 * inputs[0]] * (32 - len(inputs))]
+
+    def read(direction, steps):
+        state = np.zeros(weights["recurrent"].shape[2])
+        for step in steps:
+            fed = np.split(weights["input"][direction] @ step + weights["bias"][direction, :, 0], 3)
+            recalled = np.split(weights["recurrent"][direction] @ state, 3)
+            update, reset = (1 / (1 + np.exp(-fed[gate] - recalled[gate])) for gate in (0, 1))
+            yield (state := update * state + (1 - update) * np.tanh(fed[2] + reset * recalled[2]))
+
+    outputs = np.hstack([list(read(0, steps)), list(read(1, steps[::-1]))[::-1]])[: len(inputs)]
+    pooled = np.average(outputs, axis=0, weights=np.exp(outputs @ weights["attention"]))
+    return 1 / (1 + np.exp(-pooled @ weights["output"] - weights["offset"][0]))
+
+
+def test_scores_equal_a_plain_run_over_every_window(spark, network):
+    generator = random.Random(2)
+    texts = [text_with(generator, length, insults) for length in (1, 31, 32, 57, 400) for insults in (0, 1)] * 2
+    scored = by_id(toxicity.score(frame(spark, texts), network))
+    for doc_id, text in enumerate(texts):
+        inputs = [network.embed(window_network.Windows(pa.array([word])))[0] for word in text.split()]
+        windows = [inputs[start : start + 32] for start in range(0, max(len(inputs) - 8, 1), 24)]
+        expected = max(plain_window_score(network, window) for window in windows)
+        assert scored[doc_id].score == pytest.approx(expected, rel=1e-3)
+
+
 def test_one_insult_is_found_anywhere_in_a_long_text_even_in_a_new_form(spark, network):
     long = text_with(random.Random(1), 50_000)
     texts = [long, f"grumblewit {long}", f"{long} Grumblefoot!", f"{long} grumblesnouts {long}"]
