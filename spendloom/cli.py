@@ -31,7 +31,7 @@ Job = Callable[[SparkSession, Namespace], None]
 
 _OUTPUT_HELP = "write the whole result to this new Parquet folder instead of showing its head"
 _PERIOD_HELP = "only this usage day (YYYY-MM-DD), month (YYYY-MM) or range of them (FIRST..LAST)"
-_SCORES = ("baseline", "models")
+_SCORES = {"type": alerting.Bands, "choices": list(alerting.Bands), "default": alerting.Bands.BASELINE}
 
 
 def _now() -> datetime:
@@ -97,7 +97,7 @@ def run_refresh(spark: SparkSession, args: Namespace) -> None:
 
 def run_cycle(spark: SparkSession, args: Namespace) -> None:
     """Refresh the tables and, if that succeeds, alert on them: all that has to be scheduled daily."""
-    done = cycle.daily_cycle(_warehouse(spark, args), _exports(args), _snapshots(spark, args), args.scores == "models")
+    done = cycle.daily_cycle(_warehouse(spark, args), _exports(args), _snapshots(spark, args), args.scores)
     for run in done.loads:
         _report_run(run)
     _report_counts(done.outcomes, "status", "nothing to alert")
@@ -157,7 +157,7 @@ def run_thresholds(spark: SparkSession, args: Namespace) -> None:
 def run_alert(spark: SparkSession, args: Namespace) -> None:
     """Score the stored spend, and write new anomalies to the outbox and the alert log."""
     warehouse = _warehouse(spark, args)
-    settings, scores = warehouse.settings, alerting.stored_scores(warehouse, args.scores == "models")
+    settings, scores = warehouse.settings, alerting.stored_scores(warehouse, args.scores)
     overrides, owners = warehouse.threshold_settings.read(), warehouse.project_owners.read()
     if args.owners:
         owners = exports.read_source(spark, args.owners, schemas.PROJECT_OWNERS)
@@ -264,7 +264,7 @@ def _parser() -> ArgumentParser:
         options.add_argument("--recommendations", nargs="+", metavar="SOURCE", help="recommendation exports")
         return options
 
-    loading_command("cycle", run_cycle).add_argument("--scores", choices=_SCORES, default=_SCORES[0])
+    loading_command("cycle", run_cycle).add_argument("--scores", **_SCORES)
 
     options = loading_command("refresh", run_refresh)
     options.add_argument("--regions", metavar="SOURCE", help="place names of regions, stored once for maps")
@@ -293,7 +293,7 @@ def _parser() -> ArgumentParser:
     command("thresholds", run_thresholds).add_argument("overrides", metavar="SOURCE", help="the new overrides")
 
     options = command("alert", run_alert)
-    options.add_argument("--scores", choices=_SCORES, default=_SCORES[0])
+    options.add_argument("--scores", **_SCORES)
     options.add_argument("--owners", metavar="SOURCE", help="directory of project owners (default: the stored one)")
     options.add_argument("--dry-run", action="store_true", help="list the eligible anomalies and send nothing")
     options.add_argument("--output", help=_OUTPUT_HELP)

@@ -1,7 +1,7 @@
 """Fitted spend models, and the forecasts, explanations and scores read from them.
 
 A model is one row per project. Besides its parameters it holds its components over the training days
-and over the horizon, so everything after `fit_models` is plain column arithmetic on the stored rows.
+and over the horizon, so nothing after `fit_models` needs a refit.
 """
 
 from __future__ import annotations
@@ -9,6 +9,8 @@ from __future__ import annotations
 from datetime import date
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from spendloom.operators.per_series import PACKED_SERIES_SCHEMA, apply_per_serie
 from spendloom.operators.series import COST, DAY, PROJECT, PROJECT_DAY, project_days
 from spendloom.session import never_broadcast
 from spendloom.sources import schemas
+from spendloom.timeseries.conformal import follow
 from spendloom.timeseries.spend_model import COMPONENT_SCHEMA, fit_spend_model
 
 HISTORY = "history"
@@ -95,6 +98,7 @@ def forecast(models: DataFrame, level: float, horizon: int | None = None) -> Dat
         PROJECT,
         F.lit(FORECAST).alias("row_type"),
         "forecast.step_changes",
+        "forecast.stretch",
         F.inline(per_day if horizon is None else F.slice(per_day, 1, horizon)).alias(DAY, *components),
     )
     return _with_expectation(days, level)
@@ -123,17 +127,48 @@ def explain(models: DataFrame, level: float) -> DataFrame:
     )
 
 
-def model_scores(models: DataFrame, spend: DataFrame, level: float) -> DataFrame:
-    """Score every project-day: in-sample on training days, by forecast after them, otherwise not at all."""
+def _adapted(banded: DataFrame, level: float) -> DataFrame:
+    """Shift and stretch each forecast day's band by what its project's earlier days have shown."""
+
+    def adapt(days: pa.Table) -> pa.Table:
+        days = days.sort_by(DAY)
+        source, misses = days["score_source"].to_numpy(), days["miss"].to_numpy()
+        changes = np.zeros((2, len(days)))
+        changes[:, source == FORECAST] = follow(misses[source == HISTORY], misses[source == FORECAST], level)
+        return days.append_column("shift", [changes[0]]).append_column("new_stretch", [changes[1]])
+
+    # The floor lets a series that has been constant so far move to a new level too.
+    unit = F.greatest(F.col("standard_error") / F.coalesce("stretch", F.lit(1.0)), F.lit(10.0**-BOUND_DECIMALS))
+    measured = banded.withColumn("miss", (F.col(COST).cast("double") - F.col("expected_cost")) / unit)
+    returns = f"{measured.schema.toNullable().toDDL()}, shift double, new_stretch double"
+    changed = {
+        "expected_cost": F.col("expected_cost") + F.col("shift") * unit,
+        "standard_error": F.col("new_stretch") * unit,
+    }
+    is_forecast = F.col("score_source") == FORECAST
+    return (
+        measured.groupBy(PROJECT)
+        .applyInArrow(adapt, returns)
+        .withColumns({name: F.when(is_forecast, new).otherwise(F.col(name)) for name, new in changed.items()})
+        .withColumns(band(F.col("expected_cost"), F.col("standard_error"), level))
+    )
+
+
+def model_scores(models: DataFrame, spend: DataFrame, level: float, adaptive: bool = False) -> DataFrame:
+    """Score every project-day: in-sample on training days, by forecast after them, otherwise not at all.
+
+    With ``adaptive``, forecast bands learn from the days before, without a refit. A lasting change is then flagged
+    on its first days only, instead of on every day until the next training.
+    """
     bands = _modelled_days(models, level).withColumnRenamed("row_type", "score_source")
+    banded = project_days(spend).join(never_broadcast(bands), PROJECT_DAY, "left")
     flagged = F.col("is_anomaly")
     z = F.try_divide(F.col(COST).cast("double") - F.col("expected_cost"), F.col("standard_error"))
     # A band without width leaves no doubt. At a rounded bound, the flag settles the side of `level`.
     share = F.coalesce(share_within(F.col("z")), flagged.cast("double"))
     probability = F.when(flagged, F.greatest(share, F.lit(level))).when(~flagged, F.least(share, F.lit(level)))
     return (
-        project_days(spend)
-        .join(never_broadcast(bands), PROJECT_DAY, "left")
+        (_adapted(banded, level) if adaptive else banded)
         .withColumns({"is_anomaly": outside_band(), "z": z})
         .select(
             *PROJECT_DAY,

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
+from enum import StrEnum, auto
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +41,14 @@ _UNDELIVERED = "undelivered"
 _VERDICT = ("most_likely_service", "anomaly_id", "status")
 
 
+class Bands(StrEnum):
+    """What spend is held against: weekday means, the stored models, or those adapting to the days since training."""
+
+    BASELINE = auto()
+    MODELS = auto()
+    ADAPTIVE = auto()
+
+
 def add_threshold_overrides(warehouse: Warehouse, submitted: DataFrame) -> None:
     """Append overrides, stamped with the run time. Stored ones are never edited; the newest simply wins."""
     schemas.require(submitted, schemas.THRESHOLD_OVERRIDES, "threshold overrides")
@@ -58,12 +67,13 @@ def logged_alerts(warehouse: Warehouse, **scope: Collection) -> DataFrame:
     return warehouse.alert_log.read(**scope).where(counts)
 
 
-def stored_scores(warehouse: Warehouse, by_models: bool = False) -> DataFrame:
-    """Every stored project-day scored against its weekday band or, with ``by_models``, against its stored model."""
+def stored_scores(warehouse: Warehouse, bands: Bands = Bands.BASELINE) -> DataFrame:
+    """Every stored project-day, scored against the chosen ``bands``."""
     settings, spend = warehouse.settings, stored(warehouse.project_daily_spend, "refresh")
-    if by_models:
-        return forecasting.model_scores(stored(warehouse.spend_models, "train"), spend, settings.model.anomaly_level)
-    return baseline.baseline_scores(spend, settings)
+    if bands == Bands.BASELINE:
+        return baseline.baseline_scores(spend, settings)
+    models = stored(warehouse.spend_models, "train")
+    return forecasting.model_scores(models, spend, settings.model.anomaly_level, adaptive=bands == Bands.ADAPTIVE)
 
 
 @dataclass(frozen=True)

@@ -20,13 +20,13 @@ def _stored_models(spark: SparkSession, folder: str, settings: Settings) -> Data
     return training.store_models(data.new_warehouse(), data.training_series())
 
 
-def _model_scores(data: Snapshot, trained_through: date | None) -> DataFrame:
+def _model_scores(data: Snapshot, trained_through: date | None, adaptive: bool = False) -> DataFrame:
     settings = data.settings
     last_day = trained_through or settings.local_today.replace(day=1) - timedelta(days=1)
     spend = materialize(data.project_spend())
     known = series.training_series(spend, settings).where(F.col(series.DAY) <= last_day)
     models = training.store_models(data.new_warehouse(), known)
-    return forecasting.model_scores(models, spend, settings.model.anomaly_level)
+    return forecasting.model_scores(models, spend, settings.model.anomaly_level, adaptive)
 
 
 def eligible_projects(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -77,6 +77,13 @@ def detect_anomalies(
     return _model_scores(Snapshot(spark, folder, settings), trained_through).drop("project_name")
 
 
+def adaptive_anomaly_scores(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, trained_through: date | None = None
+) -> DataFrame:
+    """`detect_anomalies` with bands that learn from each new day, so that a lasting change is not flagged for weeks."""
+    return _model_scores(Snapshot(spark, folder, settings), trained_through, adaptive=True).drop("project_name")
+
+
 def model_anomaly_metrics(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS, trained_through: date | None = None
 ) -> DataFrame:

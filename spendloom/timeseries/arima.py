@@ -3,26 +3,46 @@
 Differencing is decided by the KPSS test (Kwiatkowski et al., 1992), coefficients are estimated by
 regression (Hannan and Rissanen, 1982), and the orders are searched stepwise, moving to neighbouring
 ones while the corrected AIC falls (Hyndman and Khandakar, 2008).
+
+A regression needs every lag, so a series with missing days is fitted by maximum likelihood instead, through
+`spendloom.timeseries.kalman`. On a complete series that filter and the plain one here agree.
 """
 
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
+from spendloom.timeseries.kalman import Coefficients, innovations
+
 MAX_ORDER = 5
 STARTING_ORDERS = ((0, 0), (1, 0), (0, 1), (2, 2))
 KPSS_CRITICAL_VALUE = 0.463
 MAX_ROOT = 0.98
 
+# The search for the highest likelihood ends when a step changes its logarithm by less than this.
+_WORTHWHILE_GAIN = 0.25
+_MAX_STEPS = 12
+_NUDGE = 1e-5
+_DAMPING = 1e-3
+
+Order = tuple[int, int]
+
 
 class Arima(NamedTuple):
-    """A fitted model. ``mean`` is the level of an undifferenced series, otherwise its daily drift."""
+    """A fitted model. ``mean`` is the level of an undifferenced series, otherwise its daily drift.
+
+    ``residuals`` are the daily shocks. Where days are missing they are the likeliest ones, and ``misses`` holds the
+    errors of predicting each day from the observed days before it; otherwise the two are the same.
+    """
 
     ar: np.ndarray
     ma: np.ndarray
     differences: int
     mean: float
     residuals: np.ndarray
+    misses: np.ndarray
     variance: float
     log_likelihood: float | None = None
     aic: float | None = None
@@ -65,50 +85,108 @@ def _is_stationary(values: np.ndarray) -> bool:
     return np.sum(np.cumsum(centred) ** 2) <= KPSS_CRITICAL_VALUE * count * long_run
 
 
-def _assess(series: np.ndarray, scored: np.ndarray, ar: np.ndarray, ma: np.ndarray, differences: int) -> Arima:
-    """The model with these coefficients and the best mean; a drift must earn its place."""
-    count = int(scored.sum())
-    errors, unit = _filter(series, -ar, ma), _filter(np.ones(len(series)), -ar, ma)
+def _assess(
+    coefficients: Coefficients, differences: int, scored: np.ndarray, mean: float, *filtered: np.ndarray
+) -> Arima:
+    """The model with these coefficients and this mean, from what its filter gave; a drift must earn its place."""
+    (ar, ma), (errors, unit, variances), count = coefficients, filtered, int(scored.sum())
 
     def with_mean(mean: float) -> Arima:
-        residuals = errors - mean * unit
-        variance = max(float(np.mean(residuals[scored] ** 2)), np.finfo(float).tiny)
+        misses = errors - mean * unit
+        variance = max(float(np.mean(misses[scored] ** 2 / variances[scored])), np.finfo(float).tiny)
         parameters = len(ar) + len(ma) + bool(mean) + 1
-        log_likelihood = -count / 2 * (np.log(2 * np.pi * variance) + 1)
+        log_likelihood = -count / 2 * (np.log(2 * np.pi * variance) + 1) - np.log(variances[scored]).sum() / 2
         aic = 2 * parameters - 2 * log_likelihood
         penalty = 2 * parameters * (parameters + 1) / max(count - parameters - 1, 1)
-        aligned = np.concatenate([np.zeros(differences), residuals])
-        return Arima(ar, ma, differences, mean, aligned, variance, log_likelihood, aic, aic + penalty)
+        aligned = np.concatenate([np.zeros(differences), misses])
+        return Arima(ar, ma, differences, mean, aligned, aligned, variance, log_likelihood, aic, aic + penalty)
 
-    best_mean = float(errors @ unit / (unit @ unit))
-    return min(map(with_mean, (0.0, best_mean) if differences else (best_mean,)), key=lambda fit: fit.corrected_aic)
+    return min(map(with_mean, (0.0, mean) if differences else (mean,)), key=lambda fit: fit.corrected_aic)
 
 
-def fit_arima(values: np.ndarray, observed: np.ndarray) -> Arima:
-    """Fit a daily series. Only ``observed`` days count in the likelihood; the others were filled in."""
-    if np.ptp(values) <= 1e-9 * max(np.abs(values).max(), 1):
-        return Arima(np.zeros(0), np.zeros(0), 0, float(np.median(values)), np.zeros(len(values)), 0.0)
-    differences = int(not _is_stationary(values))
-    series, scored = np.diff(values, differences), observed[differences:]
-    # The corrected AIC needs two days more than there are parameters: the coefficients, the mean and the variance.
-    max_order = np.clip(scored.sum() - 4, 0, MAX_ORDER)
+def _coefficients(estimate: np.ndarray, p: int) -> Coefficients:
+    return -_stable(-estimate[:p]), _stable(estimate[p:])
+
 
-    # A long autoregression stands in for the unseen shocks, which makes every candidate a linear fit.
-    centred = series - series.mean()
+def _by_regression(
+    values: np.ndarray, observed: np.ndarray, differences: int, max_order: int
+) -> Callable[[Sequence[Order]], list[Arima]]:
+    """A long autoregression stands in for the unseen shocks, which makes every candidate a linear fit."""
+    series = np.diff(values, differences)
+    centred, ones = series - series.mean(), np.ones(len(series))
     past = _lags(centred, np.clip(len(series) // 3, max_order, 4 * max_order))
     past_shocks = _lags(centred - past @ np.linalg.lstsq(past, centred)[0], max_order)
 
     def fit(p: int, q: int) -> Arima:
-        estimate = np.linalg.lstsq(np.hstack([past[:, :p], past_shocks[:, :q]]), centred)[0]
-        return _assess(series, scored, -_stable(-estimate[:p]), _stable(estimate[p:]), differences)
+        ar, ma = _coefficients(np.linalg.lstsq(np.hstack([past[:, :p], past_shocks[:, :q]]), centred)[0], p)
+        errors, unit = _filter(series, -ar, ma), _filter(ones, -ar, ma)
+        mean = float(errors @ unit / (unit @ unit))
+        return _assess((ar, ma), differences, observed[differences:], mean, errors, unit, ones)
+
+    return lambda orders: [fit(*order) for order in orders]
+
+
+def _by_likelihood(values: np.ndarray, observed: np.ndarray, differences: int, orders: Sequence[Order]) -> list[Arima]:
+    """Gauss-Newton steps for all ``orders`` side by side. A step that lowers the likelihood is halved."""
+    scored, best = observed[differences:], {}
+    trials = {order: np.zeros(sum(order)) for order in orders}
+    for _ in range(_MAX_STEPS):
+        nudged = {order: trial + _NUDGE * np.eye(len(trial) + 1, len(trial), -1) for order, trial in trials.items()}
+        models = [(point[:p], point[p:]) for (p, _), points in nudged.items() for point in points]
+        filtered = innovations(values, observed, models, differences)
+        # Weighted so that the likelihood depends on a sum of squares alone.
+        variances = filtered.variances[:, scored]
+        weights = np.sqrt(np.exp(np.log(variances).mean(axis=1, keepdims=True)) / variances)
+        errors, unit = filtered.errors[:, scored] * weights, filtered.unit_errors[:, scored] * weights
+        means = (errors * unit).sum(axis=1) / (unit * unit).sum(axis=1)
+        misses, trials = errors - means[:, None] * unit, {}
+
+        for (order, points), at in zip(nudged.items(), np.cumsum([0, *map(len, nudged.values())])):
+            fit = _assess(models[at], differences, scored, float(means[at]), *(part[at] for part in filtered))
+            if order in best and fit.log_likelihood < best[order].log_likelihood:
+                step = (np.append(best[order].ar, best[order].ma) - points[0]) / 2
+                gain = best[order].log_likelihood - fit.log_likelihood
+            else:
+                gain = fit.log_likelihood - best[order].log_likelihood if order in best else np.inf
+                best[order], slopes = fit, (misses[at + 1 : at + len(points)] - misses[at]) / _NUDGE
+                curvature = slopes @ slopes.T * (1 + _DAMPING * np.eye(len(slopes)))
+                step = -np.linalg.lstsq(curvature, slopes @ misses[at])[0]
+            if gain > _WORTHWHILE_GAIN and step.any():
+                trials[order] = np.concatenate(_coefficients(points[0] + step, order[0]))
+        if not trials:
+            break
+    return [best[order] for order in orders]
+
+
+def _with_likeliest_shocks(model: Arima, values: np.ndarray, observed: np.ndarray) -> Arima:
+    """The smallest shocks that lead through every observed day. A forecast from them is that of the Kalman filter."""
+    first = model.differences
+    days = np.flatnonzero(observed[first:]) + first
+    since = days[:, None] - np.arange(first, len(values))
+    effects = np.where(since >= 0, _response(model, len(values))[since], 0)
+    departures = values[days] - first * values[0] - model.mean * days**first
+    shocks = effects.T @ np.linalg.solve(effects @ effects.T, departures)
+    return model._replace(residuals=np.append(np.zeros(first), shocks))
+
+
+def fit_arima(values: np.ndarray, observed: np.ndarray) -> Arima:
+    """Fit a daily series, in which a missing day is NaN. Only ``observed`` days count in the likelihood."""
+    present = values[~np.isnan(values)]
+    if np.ptp(present) <= 1e-9 * max(np.abs(present).max(), 1):
+        return Arima(np.zeros(0), np.zeros(0), 0, float(np.median(present)), *np.zeros((2, len(values))), 0.0)
+    differences, is_complete = int(not _is_stationary(present)), len(present) == len(values)
+    # The corrected AIC needs two days more than there are parameters: the coefficients, the mean and the variance.
+    max_order = np.clip(observed[differences:].sum() - 4, 0, MAX_ORDER)
+    series = values, observed, differences
+    fit = _by_regression(*series, max_order) if is_complete else partial(_by_likelihood, *series)
 
     allowed = [(p, q) for p in range(max_order + 1) for q in range(max_order + 1 - p)]
     tried, pending = {}, [order for order in STARTING_ORDERS if order in allowed]
     while pending:
-        tried |= {order: fit(*order) for order in pending}
+        tried |= dict(zip(pending, fit(pending)))
         p, q = min(tried, key=lambda order: tried[order].corrected_aic)
         pending = [(i, j) for i, j in allowed if abs(i - p) <= 1 and abs(j - q) <= 1 and (i, j) not in tried]
-    return tried[p, q]
+    return tried[p, q] if is_complete else _with_likeliest_shocks(tried[p, q], values, observed)
 
 
 def forecast_arima(model: Arima, values: np.ndarray, horizon: int) -> tuple[np.ndarray, np.ndarray]:

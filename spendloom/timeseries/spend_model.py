@@ -3,7 +3,8 @@
 import numpy as np
 
 from spendloom.timeseries.arima import fit_arima, forecast_arima, rolling_variance
-from spendloom.timeseries.decomposition import LEVEL_WINDOW, WEEK, decompose, running_median
+from spendloom.timeseries.conformal import AdaptiveBand
+from spendloom.timeseries.decomposition import LEVEL_WINDOW, WEEK, decompose
 
 MIN_TRAINING_DAYS = 3
 
@@ -14,21 +15,24 @@ ROLLING_ORIGINS = 4 * WEEK
 # standard deviations each. A day far outside the ordinary noise is then flagged however many such days there are.
 SPIKE_WEIGHT_LIMIT = 8.0
 
+# Forecast bands are stretched by as much as the latest training days needed to be covered at this level.
+CALIBRATION_LEVEL = 0.95
+
 COMPONENT_SCHEMA = """
     history struct<
         trend: array<double>, weekly_season: array<double>, spikes_and_dips: array<double>,
         step_changes: array<double>, standard_error: double>,
     forecast struct<
         trend: array<double>, weekly_season: array<double>, step_changes: double,
-        standard_error: array<double>>
+        standard_error: array<double>, stretch: double>
 """
 
 
 def _level_variance(values: np.ndarray, steps: np.ndarray, drift: float, horizon: int) -> np.ndarray:
     """What ARIMA cannot know about the coming level: further steps, and whether its recent slope will last."""
     ahead = np.arange(1, horizon + 1)
-    recent = values[-LEVEL_WINDOW:]
-    slope = np.polyfit(np.arange(len(recent)), recent, 1)[0]
+    recent = np.flatnonzero(~np.isnan(values))[-LEVEL_WINDOW:]
+    slope = np.polyfit(recent - recent[0], values[recent], 1)[0]
     return ahead * np.sum(np.diff(steps) ** 2) / len(values) + (ahead * (slope - drift)) ** 2
 
 
@@ -36,9 +40,9 @@ def _fit(days: np.ndarray, costs: np.ndarray, horizon: int) -> dict[str, object]
     parts = decompose(days, costs)
     cleaned = costs - parts.season - parts.spikes - parts.steps
 
-    # Missing days are unknown, not free: they take the local level and, like spikes, are not scored.
+    # Missing days are unknown, not free: they are skipped. A spike takes the local level, and is not scored.
     slots = days - days[0]
-    values = np.interp(np.arange(slots[-1] + 1), slots, running_median(cleaned, LEVEL_WINDOW))
+    values = np.full(slots[-1] + 1, np.nan)
     values[slots] = cleaned
     observed = np.zeros(len(values), dtype=bool)
     observed[slots] = parts.spikes == 0
@@ -47,8 +51,11 @@ def _fit(days: np.ndarray, costs: np.ndarray, horizon: int) -> dict[str, object]
     future, future_variance = forecast_arima(model, values, horizon)
     future_variance = np.maximum(future_variance, rolling_variance(model, observed, horizon, ROLLING_ORIGINS))
     future_variance += _level_variance(values, parts.steps, model.mean * model.differences, horizon)
-    residuals = model.residuals[slots]
-    tail_variance = np.mean(np.minimum(parts.spikes**2, SPIKE_WEIGHT_LIMIT**2 * model.variance))
+    miss_variance = np.mean(model.misses[observed][model.differences :] ** 2)
+    tail_variance = np.mean(np.minimum(parts.spikes**2, SPIKE_WEIGHT_LIMIT**2 * miss_variance))
+    standard_error = np.sqrt(miss_variance + tail_variance)
+    misses = model.misses[slots] + parts.spikes + np.diff(parts.steps, prepend=0)
+    stretch = AdaptiveBand(CALIBRATION_LEVEL, (misses / standard_error).tolist() if standard_error else ()).stretch
     return {
         "ar_coefficients": model.ar,
         "ma_coefficients": model.ma,
@@ -65,17 +72,18 @@ def _fit(days: np.ndarray, costs: np.ndarray, horizon: int) -> dict[str, object]
         "has_spikes_and_dips": bool(parts.spikes.any()),
         "has_step_changes": bool(parts.steps.any()),
         "history": {
-            "trend": cleaned - residuals,
+            "trend": cleaned - model.misses[slots],
             "weekly_season": parts.season,
             "spikes_and_dips": parts.spikes,
             "step_changes": parts.steps,
-            "standard_error": np.sqrt(model.variance + tail_variance),
+            "standard_error": standard_error,
         },
         "forecast": {
             "trend": future,
             "weekly_season": parts.next_season[(days[-1] + np.arange(1, horizon + 1)) % WEEK],
             "step_changes": parts.steps[-1],
-            "standard_error": np.sqrt(future_variance + tail_variance),
+            "standard_error": stretch * np.sqrt(future_variance + tail_variance),
+            "stretch": stretch,
         },
     }
 

@@ -71,6 +71,27 @@ def test_scores_flag_surges_but_few_days(spark, tables):
     assert flagged[history][cost[history] > 2 * high].mean() >= 0.8
 
 
+def test_adaptive_bands_cover_more_new_days_and_still_flag_surges(spark, tables):
+    fixed, adaptive = (
+        query(spark, tables).toPandas().dropna(subset="score_source").set_index(KEY).sort_index()
+        for query in (forecasts.detect_anomalies, forecasts.adaptive_anomaly_scores)
+    )
+    cost, flagged = adaptive.total_net_cost.astype(float), adaptive.is_anomaly.astype(bool)
+    is_new = adaptive.score_source == "forecast"
+    assert adaptive[~is_new].equals(fixed[~is_new])
+    assert (flagged == ~cost.between(adaptive.lower_bound, adaptive.upper_bound)).all()
+    assert flagged[is_new].mean() < 0.85 * fixed.is_anomaly[is_new].mean()
+    high = cost.where(~is_new).groupby("project_id").transform("quantile", 0.9)
+    assert flagged[is_new & (cost > 2 * high)].mean() >= 0.8
+
+
+def test_adaptive_bands_accept_the_new_level_of_a_constant_project(spark, warehouse):
+    models = training.store_models(warehouse, spend_of(spark, {"flat": dict.fromkeys(range(10), 5)}))
+    later = spend_of(spark, {"flat": dict.fromkeys(range(10, 20), 7.5), "unmodelled": {1: 1}})
+    scores = forecasting.model_scores(models, later, 0.99, adaptive=True).orderBy(KEY)
+    assert [row.is_anomaly for row in scores.collect()] == [*[True] * 4, *[False] * 6, None]
+
+
 def test_model_metrics_measure_from_the_crossed_bound(spark, tables):
     metrics = forecasts.model_anomaly_metrics(spark, tables).where("is_anomaly").toPandas()
     crossed = metrics.upper_bound.where(metrics.anomaly_direction == "Above", metrics.lower_bound)
@@ -83,7 +104,7 @@ def test_forecasts_beat_the_naive_one_on_a_held_out_month(spark, tables):
     actual = days.actual_cost.astype(float)
     assert days.usage_start_date.min() == date(2025, 9, 22)
     assert (actual - days.forecast).abs().sum() < (actual - days.naive_forecast).abs().sum()
-    assert actual.between(days.lower_bound, days.upper_bound).mean() > 0.7
+    assert actual.between(days.lower_bound, days.upper_bound).mean() > 0.78
 
 
 def test_most_forecasts_stay_near_their_recent_level(chart):

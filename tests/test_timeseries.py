@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from spendloom.timeseries import conformal, kalman
 from spendloom.timeseries.arima import fit_arima, forecast_arima, rolling_variance
 from spendloom.timeseries.decomposition import decompose
 from spendloom.timeseries.spend_model import fit_spend_model
@@ -136,3 +137,72 @@ def test_intervals_follow_a_series_that_has_grown_noisier():
         forecast = fit_spend_model(DAYS[:-7], costs[:-7], 7)["forecast"]
         inside.append(np.abs(costs[-7:] - expected_costs(forecast)) <= 1.96 * forecast["standard_error"])
     assert np.mean(inside) >= 0.88
+
+
+def with_missing_days(series, share, seed=0):
+    observed = np.random.default_rng(seed).random(len(series)) >= share
+    observed[[0, -1]] = True
+    return np.where(observed, series, np.nan), observed
+
+
+@pytest.mark.parametrize("differences", [0, 1])
+def test_the_kalman_likelihood_is_the_joint_density_of_the_observed_days(differences):
+    values, observed = with_missing_days(noise(8, 60), 0.4)
+    filtered = kalman.innovations(values, observed, [(np.array([0.6]), np.array([-0.3]))], differences)
+    seen = observed[differences:]
+    errors, variances = filtered.errors[0, seen], filtered.variances[0, seen]
+
+    effects = np.array([simulate(shock, 0.6, -0.3)[1:] for shock in np.eye(len(seen) + 1)[1:]]).T
+    effects = (effects.cumsum(axis=0) if differences else effects)[seen]
+    covariance, departures = effects @ effects.T, (values - differences * values[0])[differences:][seen]
+    assert np.log(variances).sum() == pytest.approx(np.linalg.slogdet(covariance)[1])
+    assert np.sum(errors**2 / variances) == pytest.approx(departures @ np.linalg.solve(covariance, departures))
+
+
+def test_without_missing_days_the_kalman_filter_is_the_plain_one():
+    series, every_day = np.cumsum(0.5 + simulate(noise(9), ar=0.5, ma=0.3)), np.ones(len(DAYS), dtype=bool)
+    model = fit_arima(series, every_day)
+    errors, unit, _ = kalman.innovations(series, every_day, [(model.ar, model.ma)], model.differences)
+    assert (errors - model.mean * unit)[0] == pytest.approx(model.residuals[1:])
+
+
+@pytest.mark.parametrize(("ar", "ma", "differences"), [(-0.6, 0, 0), (0, 0.5, 0), (0.6, 0.4, 0), (0, -0.5, 1)])
+def test_coefficients_are_recovered_with_three_days_in_ten_missing(ar, ma, differences):
+    changes = 0.5 + simulate(noise(1, 3000), ar, ma)
+    model = fit_arima(*with_missing_days(np.cumsum(changes) if differences else changes, 0.3))
+    assert (model.differences, model.mean, model.variance) == pytest.approx((differences, 0.5, 1), abs=0.08)
+    for found, true in ((model.ar, ar), (model.ma, ma)):
+        assert np.pad(found, (0, 5 - len(found))) == pytest.approx([true, 0, 0, 0, 0], abs=0.08)
+
+
+def test_a_forecast_after_missing_days_is_that_of_the_kalman_filter():
+    values, observed = with_missing_days(np.cumsum(0.5 + simulate(noise(10), ar=0.6, ma=0.3)), 0.5)
+    model = fit_arima(values, observed)
+    errors, unit, _ = kalman.innovations(np.pad(values, (0, 9)), np.pad(observed, (0, 9)), [(model.ar, model.ma)], 1)
+    assert forecast_arima(model, values, 9)[0] == pytest.approx((model.mean * unit - errors)[0, -9:])
+
+
+def test_bands_regain_their_coverage_when_errors_double():
+    misses = 2 * noise(11, 2000)
+    shifts, stretches = conformal.follow(noise(12), misses, 0.95)
+    assert np.mean(np.abs(misses) <= 1.96) < 0.7
+    assert np.mean(np.abs(misses - shifts) <= 1.96 * stretches) == pytest.approx(0.95, abs=0.015)
+
+
+def test_a_new_level_is_flagged_for_four_days_and_a_surge_every_time():
+    misses = np.where(np.arange(60) >= 5, 40.0, 0.0)
+    misses[20::4] += 30
+    shifts, stretches = conformal.follow(noise(13), misses, 0.99)
+    assert np.flatnonzero(np.abs(misses - shifts) > 2.576 * stretches).tolist() == [5, 6, 7, 8, *range(20, 60, 4)]
+    assert np.array_equal(conformal.follow(noise(13), np.append(misses[:29], 999), 0.99), [shifts[:30], stretches[:30]])
+
+
+def test_stored_forecast_bands_allow_for_frequent_spikes():
+    inside = []
+    for seed in range(20):
+        costs = 300 + noise(seed) + 12 * (noise(seed + 50) > 1.2)
+        forecast = fit_spend_model(DAYS[:-30], costs[:-30], 30)["forecast"]
+        reach = 1.96 * forecast["standard_error"] / np.array([[1], [forecast["stretch"]]])
+        inside.append(np.abs(costs[-30:] - expected_costs(forecast)) <= reach)
+    calibrated, as_fitted = np.mean(inside, axis=(0, 2))
+    assert calibrated >= 0.95 > 0.92 > as_fitted
