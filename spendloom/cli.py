@@ -24,7 +24,7 @@ from spendloom.plans.run_log import Run
 from spendloom.plans.warehouse import Warehouse, stored
 from spendloom.queries.catalogue import all_queries
 from spendloom.session import build_session
-from spendloom.sources import exports, schemas
+from spendloom.sources import exports, files, schemas
 from spendloom.streaming import alerts, anomaly_flags, billing, recommendations, runner
 
 Job = Callable[[SparkSession, Namespace], None]
@@ -204,6 +204,9 @@ def run_stream(spark: SparkSession, args: Namespace) -> None:
     schema, start = STREAMS[args.stream]
     if args.like:
         schema = exports.read_source(spark, args.like).schema.toDDL()
+    elif schema == schemas.BILLING_EXPORT:
+        # A running stream keeps its schema, so fields and digits that an export gains are taken up at the next start.
+        schema = files.covering_schema(spark, args.inbox) or schema
     rows = runner.arriving_files(spark, args.inbox, schema, args.max_files)
     continuous = runner.Continuous(args.every, _now) if args.every else None
     start(_warehouse(spark, args), rows, continuous=continuous).awaitTermination()

@@ -30,6 +30,11 @@ def origin(load_id: str) -> tuple[str, date | int]:
     return f"{stream}-", int(number)
 
 
+def _newest_of(arrivals: Iterable[tuple[str, str]]) -> dict[str, str]:
+    """The latest ingest day of each usage day."""
+    return dict(sorted(arrivals))
+
+
 @dataclass(frozen=True)
 class LoadIndex:
     """It has an entry per folder of the detail table, so compaction keeps it as short as the calendar.
@@ -58,7 +63,7 @@ class LoadIndex:
 
     def with_load(self, load_id: str, arrivals: Iterable[tuple[date | None, date]]) -> LoadIndex:
         """The index once ``load_id`` holds rows of just these pairs of usage day and ingest day."""
-        newest = dict(sorted((str(day or _UNDATED), str(ingest_day)) for day, ingest_day in arrivals))
+        newest = _newest_of((str(day or _UNDATED), str(ingest_day)) for day, ingest_day in arrivals)
         loads = self.newest | {load_id: newest}
         return replace(self, newest={name: days for name, days in loads.items() if days != {}})
 
@@ -91,17 +96,14 @@ class LoadIndex:
 
     def absorbing(self, folders: Collection[tuple[str | None, str]]) -> LoadIndex:
         """The index while these pairs of usage day and load are merged: their rows may lie in either place."""
-        absorbed, merged = dict(self.absorbed), self.newest.get(MERGED, {})
-        merged = None if merged is None else dict(merged)
-        for day, load_id in folders:
-            if load_id != MERGED and not replace(self, absorbed=absorbed).has_absorbed(load_id):
-                absorbed[origin(load_id)[0]] = load_id
-            days, key = self.newest.get(load_id, {}), day or _UNDATED
-            if days is None or merged is None:
-                merged = None
-            elif key in days:
-                merged[key] = max(merged.get(key, ""), days[key])
-        return LoadIndex(self.newest | {MERGED: merged}, absorbed)
+        loads = {load_id for _, load_id in folders} - {MERGED}
+        in_order = sorted({*self.absorbed.values(), *loads}, key=origin)
+        absorbed = {origin(load_id)[0]: load_id for load_id in in_order}
+        known = {load_id: self.newest.get(load_id, {}) for load_id in (*loads, MERGED)}
+        if None in known.values():
+            return LoadIndex(self.newest | {MERGED: None}, absorbed)
+        moved = [(day or _UNDATED, known[load_id].get(day or _UNDATED, "")) for day, load_id in folders]
+        return LoadIndex(self.newest | {MERGED: _newest_of([*known[MERGED].items(), *moved])}, absorbed)
 
     def with_days_merged(self, merged_days: Collection[str | None]) -> LoadIndex:
         """The index once no load has a folder of its own in these days."""

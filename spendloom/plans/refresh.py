@@ -79,9 +79,10 @@ def refresh_exports(
     warehouse.batch_log.create()
     warehouse.threshold_settings.create()
     new_items = _unloaded(warehouse, exports)
+    lacks_earlier_products = warehouse.usage_detail.exists() and not warehouse.product_taxonomy.exists()
 
     def refresh_dimensions() -> None:
-        loaded_before = [] if warehouse.product_taxonomy.exists() else [warehouse.usage_detail.read()]
+        loaded_before = [warehouse.usage_detail.read()] if lacks_earlier_products else []
         rebuild.extend_taxonomy(warehouse, *loaded_before, *new_items.values())
         if snapshots is not None:
             rebuild.rebuild_recommendations(warehouse, snapshots)

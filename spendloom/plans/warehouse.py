@@ -84,7 +84,9 @@ class Warehouse:
         self.alert_progress = Register(spark, f"{self.root}/alert_progress.json")
 
         # Kept current by streams.
-        self.running_spend = self._table("running_spend", f"{_RUNNING_SPEND}, last_load string", "usage_month")
+        self.running_spend = self._table(
+            "running_spend", f"{_RUNNING_SPEND}, last_load string", "usage_month", evolves=True
+        )
         self.anomaly_flags = self._table(
             "anomaly_flags", f"{_RUNNING_SPEND}, upper_bound double, overspend double", "usage_month"
         )

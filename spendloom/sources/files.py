@@ -18,6 +18,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from spendloom.sources import schemas
+
 # For some partition columns, whether the folder with this value is to be read.
 FolderTests = Mapping[str, Callable[[str], bool]]
 
@@ -90,3 +92,10 @@ def read_by_schema(spark: SparkSession, source: str, **tests: Callable[[str], bo
     # Partition columns are those below the source. A pattern that matches several paths has none.
     options = {"basePath": roots[0]} if len(roots) == 1 and glob(spark, f"{source}/*=*") else {}
     return [spark.read.schema(schema).options(**options).parquet(*paths) for schema, paths in groups.items()]
+
+
+def covering_schema(spark: SparkSession, folder: str) -> str | None:
+    """The one schema under which all Parquet files now in ``folder`` read unchanged, or None if it has none."""
+    if not _data_files(spark, folder, {}):
+        return None
+    return schemas.covering(spark, *[part.schema.toDDL() for part in read_by_schema(spark, folder)])

@@ -160,7 +160,9 @@ class Table:
         Without a scope, the whole table is rewritten.
         """
         self.finish_update()
-        self._staged().overwrite(change(self.read(**scope)))
+        rows = change(self.read(**scope))
+        self._evolve(rows)
+        self._staged().overwrite(rows)
         self._swap.set({"scope": {name: list(values) for name, values in scope.items()}})
         self.finish_update()
 

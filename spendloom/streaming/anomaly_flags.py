@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendloom.errors import SpendloomError
 from spendloom.functions.dates import usage_month
-from spendloom.functions.money import totals
+from spendloom.functions.money import MONEY, exact, exact_type
 from spendloom.operators import baseline, line_items, summary
 from spendloom.operators.pruning import days_of
 from spendloom.operators.series import COST, DAY, PROJECT, PROJECT_DAY
@@ -28,22 +28,24 @@ def store_bands(warehouse: Warehouse, spend: DataFrame) -> None:
 def _add_batch(warehouse: Warehouse, items: DataFrame, load_id: str) -> None:
     """Add a batch to the running totals of its months, unless they have it already, and check those months again."""
     settings, running = warehouse.settings, warehouse.running_spend
+    costs = summary.with_net_cost(line_items.cost_rows(items), settings.net_cost)
     arrivals = materialize(
-        summary.with_net_cost(line_items.cost_rows(items), settings.net_cost)
-        .where(F.col(PROJECT).isNotNull() & (F.col(DAY) >= settings.first_spend_day))
+        costs.where(F.col(PROJECT).isNotNull() & (F.col(DAY) >= settings.first_spend_day))
         .groupBy(*PROJECT_DAY, usage_month())
-        .agg(*totals(COST))
+        .agg(summary.exact_measure(costs, COST).alias(COST))
     )
 
     def add(stored: DataFrame) -> DataFrame:
-        both = stored.drop("last_load").unionByName(arrivals)
-        return both.groupBy(*PROJECT_DAY, "usage_month").agg(*totals(COST), F.lit(load_id).alias("last_load"))
+        kind = exact_type(stored.schema[COST].dataType, arrivals.schema[COST].dataType)
+        both = stored.drop("last_load").withColumn(COST, exact(F.col(COST), kind)).unionByName(arrivals)
+        total = summary.exact_measure(both, COST).alias(COST)
+        return both.groupBy(*PROJECT_DAY, "usage_month").agg(total, F.lit(load_id).alias("last_load"))
 
     if months := days_of(arrivals, "usage_month"):
         running.finish_update()
         if running.read(usage_month=months).where(F.col("last_load") == load_id).isEmpty():
             running.update(add, usage_month=months)
-        spend = running.read(usage_month=months).drop("last_load")
+        spend = running.read(usage_month=months).drop("last_load").withColumn(COST, F.col(COST).cast(MONEY))
         flags = baseline.overspent_days(spend, warehouse.weekday_bands.read())
         warehouse.anomaly_flags.replace(flags, usage_month=months)
 

@@ -5,6 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from spendloom.cli import main
 from spendloom.errors import SchemaError
 from spendloom.operators import allocation, line_items, quality, summary, taxonomy
 from spendloom.plans import refresh
@@ -103,6 +104,13 @@ def test_files_of_one_schema_are_one_scan(spark, tmp_path):
     assert sorted(part.count() for part in files.read_by_schema(spark, deliver(tmp_path / "export", *days))) == [2, 9]
 
 
+def test_the_stream_command_takes_up_new_fields_and_digits(spark, warehouse, tmp_path):
+    for delivery in (export_of(spark, item(1, 1)), newer(spark, item(2, 2))):
+        inbox = deliver(tmp_path / "inbox", delivery)
+        assert main(["stream", "billing", "--inbox", inbox, "--warehouse", warehouse.root]) == 0
+    assert values(warehouse.usage_detail.read(), "cost", "currency") == [(1, None), (Decimal("2.000000001"), "USD")]
+
+
 @pytest.mark.parametrize("kind", ["decimal(38,9)", "decimal(38,18)", "double"])
 def test_tiny_amounts_reconcile_to_the_last_digit(spark, warehouse, kind):
     export = priced(spark, kind, *["0.000000404"] * 10, credits=[("PROMOTION", -1)])

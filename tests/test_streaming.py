@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from spendloom.errors import SpendloomError
 from spendloom.plans import alerting
@@ -21,6 +22,7 @@ from tests.builders import (
     item,
     log_of,
     log_row,
+    money,
     october,
     request,
     spend_of,
@@ -89,6 +91,14 @@ def test_a_correction_withdraws_a_flag(spark, warehouse, deliver):
     assert flags() == [(october(1), 20), (october(2), 1)]
 
 
+def test_running_totals_keep_every_digit_from_batch_to_batch(spark, warehouse, deliver):
+    anomaly_flags.store_bands(warehouse, spend_of(spark, {"p": dict.fromkeys(range(-20, 1), 100)}))
+    export = export_of(spark, item(1, 100))
+    for rows in (export, *[export.withColumn("cost", F.lit("0.0000004").cast("decimal(38,9)"))] * 2):
+        deliver(rows, partial(anomaly_flags.stream_anomaly_flags, warehouse))
+    assert values(warehouse.anomaly_flags.read(), "total_net_cost") == [money("100.000001")]
+
+
 def test_incidents_carry_across_batches_and_a_replay_does_not_suppress_itself(spark, warehouse, deliver):
     costs = costs_of(spark, item(1, 10), item(5, 10), item(6, 500, service="Cloud Run"), item(20, 900))
     handler = alerting.AlertHandler(warehouse, costs, earlier_log=log_of(spark, log_row(1, service="Cloud Run")))
