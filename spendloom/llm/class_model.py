@@ -13,87 +13,109 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.llm import arrays, word_classes
-from spendloom.llm.word_corpus import END, Shard, WordCorpus, split_corpus
+from spendloom.llm import arrays
+from spendloom.llm.word_classes import Clustering, Layout, exchange
+from spendloom.llm.word_corpus import END, SHARD_BYTES, Shard, WordCorpus, split_corpus
 from spendloom.operators.ranking import with_rank
 from spendloom.session import materialize, materialize_observed
 
 # The ranks of the two tokens that have a class to themselves: the end token, and that which stands for any rare word.
 _FIXED = _END, _RARE = range(2)
-_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+_NUMBERED_TEXTS = "doc_id long, is_learned boolean, n_tokens long, n_known long, log_counts double, numbers binary"
 
 
 @dataclass(frozen=True)
 class ClassModelSettings:
     """Every word seen ``min_count`` times finds one of the ``classes`` in ``rounds`` of exchange.
 
-    A task moves ``block_words`` words at a time, and the classes of ``range_blocks`` such blocks are broadcast
-    together, at two bytes a word. These two bound memory; they leave no word out.
+    The last three settings only bound memory, and change no result. A task splits ``shard_bytes`` of text and moves
+    ``block_words`` words at a time, and the classes of ``range_blocks`` blocks are broadcast at two bytes a word.
     """
 
     classes: int = 48
     min_count: int = 10
     rounds: int = 5
     smoothing: float = 0.1
+    shard_bytes: int = SHARD_BYTES
     block_words: int = 4096
     range_blocks: int = 8192
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """``vocabulary`` holds the count ``n`` and ``word_class`` of every ``word``: ``distinct`` words, ``tokens`` in all.
+    """``vocabulary`` holds the count ``n`` of every ``word``: ``distinct`` words, ``tokens`` in all.
 
-    ``class_mass`` is the smoothed count of all words in each class. Rare and unseen words are in the last one.
+    A word that is not rare also has a ``number`` in the ``clustering``. ``class_mass`` is the smoothed count of all
+    words in each class; rare and unseen words are in the last one. ``texts`` are the documents that `train` was given.
     """
 
     vocabulary: DataFrame
     tokens: int
     distinct: int
+    clustering: Clustering
     class_mass: np.ndarray
-    log_transition: np.ndarray
     smoothing: float
+    texts: DataFrame
 
+    def word_classes(self) -> DataFrame:
+        """Every ``word`` with its count ``n`` and its ``word_class``."""
+        return _with_classes(self.vocabulary, self.clustering)
 
-def _as_corpus(docs: DataFrame | WordCorpus) -> WordCorpus:
-    return docs if isinstance(docs, WordCorpus) else split_corpus(docs)
 
+def _with_classes(vocabulary: DataFrame, clustering: Clustering) -> DataFrame:
+    rare = vocabulary.where(F.col("number").isNull()).withColumn("word_class", F.lit(clustering.layout.classes - 1))
+    return vocabulary.join(clustering.by_number(), "number").unionByName(rare).drop("number")
 
-def train(docs: DataFrame | WordCorpus, settings: ClassModelSettings = ClassModelSettings()) -> ClassModel:
-    """Count all tokens and bigrams of all whole texts, and cluster. Repeated rows count each time.
 
-    Equally frequent words are ranked by spelling, so the model does not depend on how the rows are partitioned. To
-    learn from and score the same documents, pass both steps one `split_corpus`.
+def _numbered(corpus: WordCorpus, vocabulary: DataFrame, layout: Layout, smoothing: float) -> DataFrame:
+    """Each text as the numbers of its words, with all that its scores need to know of their counts."""
+
+    def number(shard: Shard) -> dict:
+        counts, numbers = shard.per_token("n", 0), shard.per_token("number", layout.number(_RARE))
+        return {
+            "doc_id": shard.texts["doc_id"],
+            "is_learned": shard.texts["is_learned"],
+            "n_tokens": np.diff(shard.offsets),
+            "n_known": arrays.group_sums(counts > 0, shard.offsets),
+            "log_counts": np.add.reduceat(np.log10(counts + smoothing), shard.offsets[:-1]),
+            "numbers": arrays.binaries(numbers.astype(layout.number_type), shard.offsets),
+        }
+
+    return corpus.map_shards(vocabulary, number, _NUMBERED_TEXTS)
+
+
+def train(
+    docs: DataFrame, settings: ClassModelSettings = ClassModelSettings(), learn_from: Column | None = None
+) -> ClassModel:
+    """Count all tokens and bigrams of all whole texts, or of those for which ``learn_from`` is true, and cluster.
+
+    Repeated rows count each time. Equally frequent words are ranked by spelling, so the model does not depend on how
+    the rows are partitioned.
     """
-    corpus, n, is_end = _as_corpus(docs).learned(), F.col("n"), F.col("word") == END
+    corpus, n, is_end = split_corpus(docs, learn_from, settings.shard_bytes), F.col("n"), F.col("word") == END
     is_common = ~is_end & (n >= settings.min_count)
     sizes = F.count("*").alias("distinct"), F.sum(n).alias("tokens"), F.count_if(is_common).alias("common")
-    counts, size = materialize_observed(corpus.words.groupBy("word").agg(F.sum(n).alias("n")), *sizes)
+    counts, size = materialize_observed(corpus.words.where(n > 0).groupBy("word").agg(F.sum(n).alias("n")), *sizes)
 
     bounds = settings.block_words, settings.range_blocks
-    layout = word_classes.Layout(size["common"] + len(_FIXED), len(_FIXED), settings.classes, *bounds)
+    layout = Layout(size["common"] + len(_FIXED), len(_FIXED), settings.classes, *bounds)
     ranked = with_rank(counts.where(is_common | is_end), [], [is_end.desc(), n.desc(), F.asc("word")], "rank")
-    number = layout.number(F.when(is_end, _END).otherwise(F.col("rank")))
-    numbered = materialize(ranked.select("word", n, number.alias("number")))
-
-    def count_neighbours(shard: Shard) -> dict:
-        # Every text ends in the end token, which therefore also stands before the next text's first word.
-        return layout.count_neighbours(shard.per_token("number", layout.number(_RARE)))
-
-    neighbours = corpus.map_shards(numbered.drop("n"), count_neighbours, word_classes.NEIGHBOUR_COLUMNS)
-    classes, transitions = word_classes.exchange(neighbours, layout, settings.rounds)
-    rare = counts.where(~is_common & ~is_end).withColumn("word_class", F.lit(layout.classes - 1))
-    vocabulary = materialize(numbered.join(classes, "number").drop("number")).unionByName(rare)
+    number = layout.number(F.when(is_end, _END).otherwise(F.col("rank"))).alias("number")
+    rare = counts.where(~is_common & ~is_end)
+    vocabulary = materialize(ranked.select("word", n, number)).unionByName(rare, allowMissingColumns=True)
 
+    texts = materialize(_numbered(corpus, vocabulary, layout, settings.smoothing), compression="zstd")
+    clustering = exchange(texts.where("is_learned"), layout, settings.rounds)
     # Smoothing adds to every word, to the end token, and to one more rare word that stands for all unseen ones.
     members = np.append(np.zeros(settings.classes), np.ones(len(_FIXED)))
-    for word_class, words in vocabulary.where(~is_end).groupBy("word_class").count().collect():
+    class_sizes = _with_classes(vocabulary.where(~is_end), clustering).groupBy("word_class").count()
+    for word_class, words in class_sizes.collect():
         members[word_class] += words
-    mass = transitions.sum(axis=0) + settings.smoothing * members
-    log_transition = _log_transitions(transitions, mass / mass.sum())
-    return ClassModel(vocabulary, size["tokens"] or 0, size["distinct"], mass, log_transition, settings.smoothing)
+    mass = clustering.transitions.sum(axis=0) + settings.smoothing * members
+    return ClassModel(vocabulary, size["tokens"] or 0, size["distinct"], clustering, mass, settings.smoothing, texts)
 
 
 def _log_transitions(counts: np.ndarray, class_shares: np.ndarray) -> np.ndarray:
@@ -103,7 +125,27 @@ def _log_transitions(counts: np.ndarray, class_shares: np.ndarray) -> np.ndarray
     return np.log10(probability, out=np.full_like(probability, -np.inf), where=probability > 0)
 
 
-def score(docs: DataFrame | WordCorpus, model: ClassModel) -> DataFrame:
+def _scores(texts: DataFrame, model: ClassModel) -> DataFrame:
+    mass = model.class_mass
+    log_transition = _log_transitions(model.clustering.transitions, mass / mass.sum())
+
+    def class_terms(classes: np.ndarray) -> np.ndarray:
+        # Every text ends in the end token, which therefore also stands before the next text's first word.
+        return log_transition[np.roll(classes, 1), classes] - np.log10(mass[classes])
+
+    log_all_mass = math.log10(model.tokens + model.smoothing * (model.distinct + 1))
+    total = F.col("log_counts") + F.col("class_terms")
+    return model.clustering.sum_over_classes(texts, class_terms, "class_terms").select(
+        "doc_id",
+        "n_tokens",
+        "n_known",
+        (F.col("log_counts") - F.col("n_tokens") * log_all_mass).alias("base_score"),
+        total.alias("score"),
+        F.pow(10.0, -total / F.col("n_tokens")).alias("perplexity"),
+    )
+
+
+def score(docs: DataFrame, model: ClassModel) -> DataFrame:
     """One row per document: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
 
     ``score`` is the model's log10 probability of the whole text, and ``base_score`` that of a smoothed unigram
@@ -111,20 +153,9 @@ def score(docs: DataFrame | WordCorpus, model: ClassModel) -> DataFrame:
     into one task, even under the model of an empty table. Repeated rows are scored each for itself, and an empty
     table gives no rows.
     """
-    smoothing, mass, log_transition = model.smoothing, model.class_mass, model.log_transition
-    log_all_mass = math.log10(model.tokens + smoothing * (model.distinct + 1))
+    return _scores(_numbered(split_corpus(docs), model.vocabulary, model.clustering.layout, model.smoothing), model)
 
-    def score_shard(shard: Shard) -> dict:
-        counts, classes = shard.per_token("n", 0), shard.per_token("word_class", len(mass) - 1)
-        by_token = np.log10(counts + smoothing), log_transition[np.roll(classes, 1), classes] - np.log10(mass[classes])
-        log_counts, class_terms = (np.add.reduceat(terms, shard.offsets[:-1]) for terms in by_token)
-        return {
-            "doc_id": shard.doc_ids,
-            "n_tokens": np.diff(shard.offsets),
-            "n_known": arrays.group_sums(counts > 0, shard.offsets),
-            "base_score": log_counts - np.diff(shard.offsets) * log_all_mass,
-            "score": log_counts + class_terms,
-        }
 
-    scores = _as_corpus(docs).map_shards(model.vocabulary, score_shard, _SCORES)
-    return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
+def score_own_documents(model: ClassModel) -> DataFrame:
+    """The `score` of all documents that `train` was given, learned from or not. None is split or looked up again."""
+    return _scores(model.texts, model)

@@ -25,7 +25,6 @@ from spendloom.llm import (
 )
 from spendloom.llm.tokenization import ID, LibraryTokenizer, tokenizer_file
 from spendloom.llm.window_network import WindowNetwork
-from spendloom.llm.word_corpus import split_corpus
 from spendloom.session import scratch_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -121,9 +120,8 @@ def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is under a class bigram model of the nine tenths that are not held out."""
     held_out = _in_fold(0, 10)
-    corpus = split_corpus(documents(spark, folder), learn_from=~held_out)
-    model = class_model.train(corpus)
-    return class_model.score(corpus, model).select(
+    model = class_model.train(documents(spark, folder), learn_from=~held_out)
+    return class_model.score_own_documents(model).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

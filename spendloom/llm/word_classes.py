@@ -11,26 +11,28 @@ The classes of neighbours are broadcast one bounded *range* of blocks at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.llm import arrays
-from spendloom.llm.columns import map_batches, total_counts
+from spendloom.llm.columns import batch_column, bounded_batches, map_batches, total_counts
 from spendloom.llm.exchange_gains import FOLLOWS, ITSELF, PRECEDES, SIDES, gains, log_likelihood
 from spendloom.llm.sparse_counts import SparseCounts
+from spendloom.llm.tokenization import unpacked
 from spendloom.session import materialize
 
-NEIGHBOUR_COLUMNS = "range long, block long, counts binary"
-
+_NEIGHBOUR_COLUMNS = "range long, block long, counts binary"
 _STATE_COLUMNS = "block long, classes array<smallint>, contexts binary, transitions binary"
+_COUNTING_BYTES = 8 << 20
 _ENTRIES_AT_ONCE = 1 << 20
 _WORDS_AT_ONCE = 256
 
@@ -57,6 +59,15 @@ class Layout:
     def range_words(self) -> int:
         return min(self.blocks, self.range_blocks) * self.block_words
 
+    @property
+    def ranges(self) -> int:
+        return -(-self.blocks // self.range_blocks)
+
+    @property
+    def number_type(self) -> np.dtype:
+        """How the numbers of a text's words are packed."""
+        return np.dtype("<i4" if self.blocks * self.block_words < 2**31 else "<i8")
+
     def number(self, rank: Column | int) -> Column | int:
         """Ranks are dealt to the blocks in turn, so that each gets its share of the frequent words."""
         turn = F.floor(rank / self.blocks) if isinstance(rank, Column) else rank // self.blocks
@@ -76,7 +87,7 @@ class Layout:
         return np.zeros((self.block_words, len(SIDES), self.classes), np.int64)
 
     def count_neighbours(self, ring: np.ndarray) -> dict:
-        """The bigrams of a ring of word numbers, under each of their two words, as `NEIGHBOUR_COLUMNS`."""
+        """The bigrams of a ring of word numbers, under each of their two words: a row per range and block."""
         before, rows = np.roll(ring, 1), {"range": [], "block": [], "counts": []}
         differs = ring != before
         forwards = before * len(SIDES) + np.where(differs, FOLLOWS, ITSELF)
@@ -97,8 +108,12 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     return (row.as_py() for batch in batches for row in batch.to_struct_array())
 
 
-def _merged(neighbours: DataFrame) -> DataFrame:
-    """Add up the counts that land in one task, in rows of bounded size. A bigram may stay in several rows."""
+def _count_neighbours(texts: DataFrame, layout: Layout) -> DataFrame:
+    """The counts that land in one task are added up in rows of bounded size, so a bigram may stay in several rows."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for numbers in (part for batch in batches for part in bounded_batches(batch["numbers"], _COUNTING_BYTES)):
+            yield layout.count_neighbours(unpacked(numbers, layout.number_type)[0].astype(np.int64))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for (number, block), rows in groupby(_rows(batches), itemgetter("range", "block")):
@@ -110,15 +125,20 @@ def _merged(neighbours: DataFrame) -> DataFrame:
                     entries += len(part.keys)
                 yield {"range": [number], "block": [block], "counts": [SparseCounts.added_up(parts).pack()]}
 
+    neighbours = map_batches(texts.select("numbers"), count, _NEIGHBOUR_COLUMNS)
     gathered = neighbours.hint("rebalance", "range", "block").sortWithinPartitions("range", "block")
-    return materialize(map_batches(gathered, merge, NEIGHBOUR_COLUMNS))
+    return materialize(map_batches(gathered, merge, _NEIGHBOUR_COLUMNS))
 
 
-def _contexts_in_range(neighbours: DataFrame, classes: DataFrame, layout: Layout, number: int) -> DataFrame:
-    """Each block's neighbours in one range, by class, as far as one task has seen them."""
+def _classes_in_range(classes: DataFrame, layout: Layout, number: int) -> Broadcast:
     first = number * layout.range_blocks
     in_range = classes.where(F.col("block").between(first, first + layout.range_blocks - 1)).toArrow().sort_by("block")
-    class_of = classes.sparkSession.sparkContext.broadcast(in_range["classes"].combine_chunks().flatten().to_numpy())
+    return classes.sparkSession.sparkContext.broadcast(in_range["classes"].combine_chunks().flatten().to_numpy())
+
+
+def _contexts_in_range(neighbours: DataFrame, classes: DataFrame, layout: Layout, number: int) -> DataFrame:
+    """Each block's neighbours in one range, by class, as far as one task has seen them."""
+    class_of = _classes_in_range(classes, layout, number)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for block, rows in groupby(_rows(batches), itemgetter("block")):
@@ -139,10 +159,9 @@ def _add_to(dense: np.ndarray, packed: bytes) -> np.ndarray:
 
 def _recount(neighbours: DataFrame, classes: DataFrame, layout: Layout) -> tuple[DataFrame, np.ndarray]:
     """Every block's ``classes`` with its words' ``contexts`` under them, and the counts of all class bigrams."""
-    ranges = range(-(-layout.blocks // layout.range_blocks))
-    parts = (_contexts_in_range(neighbours, classes, layout, number) for number in ranges)
+    parts = (_contexts_in_range(neighbours, classes, layout, number) for number in range(layout.ranges))
     # Several ranges are counted one after the other, so that only one broadcast is needed at a time.
-    contexts = reduce(lambda left, right: left.union(right), map(materialize, parts) if len(ranges) > 1 else parts)
+    contexts = reduce(lambda left, right: left.union(right), map(materialize, parts) if layout.ranges > 1 else parts)
     shape = (layout.classes, layout.classes)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -180,10 +199,45 @@ def _moved(state: DataFrame, transitions: np.ndarray, layout: Layout, share: flo
     return materialize(map_batches(state.drop("transitions"), move, "block long, classes array<smallint>"))
 
 
-def exchange(neighbours: DataFrame, layout: Layout, rounds: int) -> tuple[DataFrame, np.ndarray]:
-    """From any number of rows of `Layout.count_neighbours`: each ``number``'s ``word_class``, and the class bigrams."""
-    blocks = neighbours.sparkSession.range(layout.blocks).toDF("block")
-    neighbours, share = _merged(neighbours), 1.0
+@dataclass(frozen=True)
+class Clustering:
+    """The ``classes`` of each block, and the counts of the class bigrams under them."""
+
+    layout: Layout
+    classes: DataFrame
+    transitions: np.ndarray
+
+    def by_number(self) -> DataFrame:
+        """The ``word_class`` of every ``number``."""
+        by_turn = self.classes.select("block", F.posexplode("classes").alias("turn", "word_class"))
+        return by_turn.selectExpr(f"block * {self.layout.block_words} + turn AS number", "word_class")
+
+    def sum_over_classes(self, texts: DataFrame, terms: Callable[[np.ndarray], np.ndarray], name: str) -> DataFrame:
+        """Replace each text's ``numbers`` by the sum of the ``terms`` of a ring of their classes, without a shuffle."""
+        layout = self.layout
+
+        def classify(class_of: Broadcast, number: int, texts: pa.Array) -> pa.Array:
+            # A word whose range has had its turn stands as the complement of its class, which is negative.
+            words, offsets = unpacked(texts, layout.number_type)
+            is_due, words = words // layout.range_words == number, words.copy()
+            words[is_due] = ~class_of.value[words[is_due] % layout.range_words]
+            if number < layout.ranges - 1:
+                return arrays.binaries(words, offsets)
+            return pa.array(np.add.reduceat(terms(~words), offsets[:-1]))
+
+        def after_range(number: int, returns: str) -> Column:
+            class_of = _classes_in_range(self.classes, layout, number)
+            return batch_column(partial(classify, class_of, number), F.col("numbers"), returns)
+
+        for number in range(layout.ranges - 1):
+            texts = materialize(texts.withColumn("numbers", after_range(number, "binary")), compression="zstd")
+        return texts.withColumn(name, after_range(layout.ranges - 1, "double")).drop("numbers")
+
+
+def exchange(texts: DataFrame, layout: Layout, rounds: int) -> Clustering:
+    """Cluster the words of ``texts``, which are packed ``numbers`` that all end in the same word."""
+    blocks = texts.sparkSession.range(layout.blocks).toDF("block")
+    neighbours, share = _count_neighbours(texts, layout), 1.0
     dealt = blocks.withColumn("classes", layout.first_classes(F.col("block")))
     state, transitions = _recount(neighbours, dealt, layout)
     for number in range(rounds):
@@ -194,5 +248,4 @@ def exchange(neighbours: DataFrame, layout: Layout, rounds: int) -> tuple[DataFr
             state, transitions, share = proposed, recounted, min(1.0, 1.25 * share)
         else:
             share /= 2
-    by_turn = state.select("block", F.posexplode("classes").alias("turn", "word_class"))
-    return by_turn.selectExpr(f"block * {layout.block_words} + turn AS number", "word_class"), transitions
+    return Clustering(layout, state.select("block", "classes"), transitions)

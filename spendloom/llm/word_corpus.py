@@ -22,7 +22,7 @@ from spendloom.session import materialize
 
 # No word holds white space, so none equals the end token.
 END = "\n"
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 16 << 20
 
 _WORD_COLUMNS, _TEXT_COLUMNS = ("entry", "word", "n"), ("doc_id", "is_learned", "tokens")
 _ROWS = "shard long, entry int, word string, n long, doc_id long, is_learned boolean, tokens binary"
@@ -30,16 +30,16 @@ _ROWS = "shard long, entry int, word string, n long, doc_id long, is_learned boo
 
 @dataclass(frozen=True)
 class Shard:
-    """Texts as a ragged array of dictionary entries, and the rows that were ``found`` for some of those."""
+    """``texts``, their tokens as a ragged array of dictionary entries, and the rows ``found`` for some of those."""
 
-    doc_ids: pa.ChunkedArray
+    texts: pa.Table
     tokens: np.ndarray
     offsets: np.ndarray
     found: pa.Table
 
     def per_token(self, column: str, otherwise: int) -> np.ndarray:
         values = np.full(max(self.tokens.max(), self.found["entry"].to_numpy().max(initial=0)) + 1, otherwise)
-        values[self.found["entry"].to_numpy()] = self.found[column].to_numpy()
+        values[self.found["entry"].to_numpy()] = self.found[column].fill_null(otherwise).to_numpy()
         return values[self.tokens]
 
 
@@ -50,16 +50,14 @@ class WordCorpus:
     words: DataFrame
     texts: DataFrame
 
-    def learned(self) -> WordCorpus:
-        return WordCorpus(self.words.where(F.col("n") > 0), self.texts.where("is_learned"))
-
     def map_shards(self, by_word: DataFrame, compute: Callable[[Shard], dict], returns: str) -> DataFrame:
         """Run ``compute`` on each shard, with the rows of ``by_word`` that have a ``word`` of its dictionary."""
 
         def on_shard(texts: pa.Table, found: pa.Table) -> dict:
-            return compute(Shard(texts["doc_id"], *unpacked(texts["tokens"].combine_chunks()), found))
+            return compute(Shard(texts, *unpacked(texts["tokens"].combine_chunks()), found))
 
-        found = self.words.drop("n").join(by_word, "word").drop("word")
+        # Written out, so that the shuffles by word are no longer needed when those by shard take their room.
+        found = materialize(self.words.drop("n").join(by_word, "word").drop("word"), compression="zstd")
         return map_group_pairs(self.texts, found, "shard", on_shard, returns)
 
 

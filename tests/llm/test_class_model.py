@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spendloom.llm import class_model, exchange_gains, queries
 from spendloom.llm.class_model import ClassModelSettings
 from spendloom.llm.sparse_counts import SparseCounts
-from spendloom.llm.word_corpus import END, split_corpus
+from spendloom.llm.word_corpus import END
 from tests.llm.samples import ODD_TEXTS, by_id, frame, with_extra_columns
 
 # A made-up language in which the three kinds of word follow each other in turn.
@@ -39,7 +39,7 @@ def model(spark, training):
 
 
 def classes_in(model):
-    return {row.word: row.word_class for row in model.vocabulary.collect()}
+    return {row.word: row.word_class for row in model.word_classes().collect()}
 
 
 def bigrams_of(text):
@@ -93,12 +93,11 @@ def test_exchange_finds_the_kind_of_every_word_seen_often_enough(model):
 
 
 def test_the_model_does_not_depend_on_shards_blocks_or_ranges(spark, model, training):
-    corpus = split_corpus(frame(spark, [*training, "not learned"]), F.col("doc_id") < len(training), shard_bytes=900)
-    settings = ClassModelSettings(3, min_count=20, rounds=8, block_words=4, range_blocks=3)
-    scattered = class_model.train(corpus, settings)
+    docs = frame(spark, [*training, "the cat is not learned"])
+    settings = ClassModelSettings(3, min_count=20, rounds=8, shard_bytes=900, block_words=4, range_blocks=3)
+    scattered = class_model.train(docs, settings, learn_from=F.col("doc_id") < len(training))
     assert classes_in(scattered) == classes_in(model)
-    assert np.array_equal(scattered.log_transition, model.log_transition)
-    assert (scattered.tokens, scattered.distinct) == (model.tokens, model.distinct)
+    assert by_id(class_model.score_own_documents(scattered)) == by_id(class_model.score(docs, model))
 
 
 def test_a_tie_between_classes_goes_to_the_first(spark):
