@@ -29,7 +29,7 @@ _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _IS_BREAK = arrays.byte_set(_BREAKS)
 _IN_WORD = ~arrays.byte_set(_BREAKS + b" \t")
 
-_COUNTING_BYTES = 8 << 20
+_COUNTING_BYTES = 4 << 20
 _COUNTS = "lang string, phrase string, n long"
 _PHRASES_PER_SIEVE_WORD = 4
 
