@@ -93,7 +93,10 @@ class Warehouse:
         self.alert_incidents = self._table(
             "alert_incidents", f"{incidents.INCIDENT_SCHEMA}, last_month date", "last_month"
         )
-        self.incident_arrivals = self._by_load("incident_arrivals", incidents.INCIDENT_SCHEMA)
+        self.incident_arrivals = self._table(
+            "incident_arrivals", f"{incidents.INCIDENT_SCHEMA}, slot int", "slot", rebalance=False
+        )
+        self.waiting_batches = Register(spark, f"{self.root}/waiting_incident_batches.json")
         self.recommendation_state = self._table("recommendation_state", recommendations.STATE_SCHEMA, "last_seen")
 
     def _table(self, name: str, schema: str | None, *partition_by: str, **layout: object) -> Table:

@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from spendloom.errors import SpendloomError
 from spendloom.session import PARQUET_OPTIONS, run_concurrently, salted
 from spendloom.sources import schemas
 from spendloom.sources.files import glob
@@ -181,6 +182,8 @@ class Table:
         if (swap := self._swap.get()) is None:
             return
         staged = self._staged()
+        if not staged.exists():
+            raise SpendloomError(f"{self.path} is halfway through an update, but {staged.path} is gone; restore it")
         if "files" in swap:
             merged = self._staged(self.partition_by[0])
             run_concurrently(self.spark, *[partial(self._put_merged, merged, *entry) for entry in swap["files"]])

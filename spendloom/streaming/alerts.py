@@ -12,8 +12,6 @@ from spendloom.operators import incidents
 from spendloom.operators.pruning import days_of
 from spendloom.plans.alerting import AlertHandler
 from spendloom.plans.warehouse import Warehouse
-from spendloom.sources import schemas
-from spendloom.sources.tables import LOAD_ID
 from spendloom.streaming import runner
 
 FOLD_AFTER_BATCHES = 50
@@ -36,6 +34,15 @@ def stream_alert_calls(
     return runner.start(calls, handler.warehouse, _CALL_STREAM, handle, continuous)
 
 
+def _waiting_batches(warehouse: Warehouse) -> list[str]:
+    """The load id in each slot that is in use."""
+    return warehouse.waiting_batches.get() or []
+
+
+def _waiting_days(warehouse: Warehouse) -> DataFrame:
+    return warehouse.incident_arrivals.read(slot=range(len(_waiting_batches(warehouse)))).drop("slot")
+
+
 def stream_incidents(
     warehouse: Warehouse,
     log: DataFrame,
@@ -44,13 +51,17 @@ def stream_incidents(
 ) -> StreamingQuery:
     """Keep `stored_incidents` equal to the sessions of all log rows seen so far.
 
-    No row is too late, and a late one may join two incidents. A batch is one write of its own days, and reads nothing
-    that is stored. Every ``fold_after`` batches, `fold_incidents` keeps the work of readers from growing.
+    No row is too late, and a late one may join two incidents. A batch is one write of its own days, into the next free
+    slot, and reads no table. Every ``fold_after`` batches, `fold_incidents` frees the slots again.
     """
 
     def store(warehouse: Warehouse, batch: DataFrame, load_id: str) -> None:
-        warehouse.incident_arrivals.put_load(incidents.logged_days(batch, load_id), load_id)
-        if len(warehouse.incident_arrivals.partitions()) >= fold_after:
+        waiting = list(dict.fromkeys([*_waiting_batches(warehouse), load_id]))
+        slot = waiting.index(load_id)
+        arrivals = incidents.logged_days(batch, load_id).withColumn("slot", F.lit(slot))
+        warehouse.incident_arrivals.replace(arrivals, slot=[slot])
+        warehouse.waiting_batches.set(waiting)
+        if len(waiting) >= fold_after:
             fold_incidents(warehouse)
 
     return runner.start(log, warehouse, "incidents", store, continuous)
@@ -61,9 +72,9 @@ def fold_incidents(warehouse: Warehouse) -> None:
 
     Only the months are rewritten in which an incident ends that these batches touch or begin.
     """
-    table, waiting = warehouse.alert_incidents, warehouse.incident_arrivals
+    table = warehouse.alert_incidents
     table.finish_update()
-    arrivals, gap = waiting.read().drop(LOAD_ID), warehouse.settings.alerts.incident_gap_days
+    arrivals, gap = _waiting_days(warehouse), warehouse.settings.alerts.incident_gap_days
     touched, _ = incidents.touched_by(table.read().drop("last_month"), arrivals, gap)
     last_month = F.trunc("last_day", "month")
 
@@ -72,12 +83,12 @@ def fold_incidents(warehouse: Warehouse) -> None:
 
     if months := days_of(touched.unionByName(arrivals), last_month):
         table.update(merge, last_month=months)
-    waiting.overwrite(schemas.no_rows(warehouse.spark, waiting.schema))
+    warehouse.waiting_batches.set([])
 
 
 def stored_incidents(warehouse: Warehouse) -> DataFrame:
     """The incidents that `stream_incidents` has found. Only those that waiting batches touch are merged anew."""
     known, gap = warehouse.alert_incidents.read().drop("last_month"), warehouse.settings.alerts.incident_gap_days
-    arrivals = warehouse.incident_arrivals.read().drop(LOAD_ID)
+    arrivals = _waiting_days(warehouse)
     touched, settled = incidents.touched_by(known, arrivals, gap)
     return incidents.published(settled.unionByName(incidents.merge_incidents(touched, arrivals, gap)))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from spendloom.errors import SchemaError
+from spendloom.errors import SchemaError, SpendloomError
 from spendloom.functions.keys import EXACT_JSON
 from spendloom.operators import line_items, quality
 from spendloom.queries.snapshot import DEFAULTS
@@ -142,6 +142,14 @@ def test_an_update_that_dies_while_swapping_loses_nothing(spark, table, monkeypa
     assert values(table.read(), "amount") == [1, 2, 3]
 
 
+def test_an_update_whose_staged_rows_are_missing_is_not_completed_with_none(spark, table):
+    table.overwrite(amounts(spark, (1, 1)))
+    table._swap.set({"scope": {}})
+    with pytest.raises(SpendloomError, match="halfway through an update"):
+        table.finish_update()
+    assert values(table.read(), "amount") == [1]
+
+
 def test_a_register_holds_its_latest_document(spark, tmp_path):
     register = Register(spark, str(tmp_path / "new folder" / "state.json"))
     assert register.get() is None

@@ -11,6 +11,7 @@ from spendloom.errors import SpendloomError
 from spendloom.plans import alerting
 from spendloom.plans.rebuild import SUMMARY_ONLY
 from spendloom.sources import schemas, tables
+from spendloom.sources.registers import Register
 from spendloom.sources.schemas import local_rows
 from spendloom.streaming import alerts, anomaly_flags, billing, recommendations, runner
 from tests.builders import (
@@ -160,7 +161,7 @@ def test_a_log_batch_is_written_once_and_counts_once_across_a_stopped_fold(spark
     def stored():
         return values(alerts.stored_incidents(warehouse), "project_id", "first_day", "last_day", "log_rows")
 
-    start, overwrite = partial(alerts.stream_incidents, warehouse), tables.Table.overwrite
+    start, set_register = partial(alerts.stream_incidents, warehouse), Register.set
     deliver(log_of(spark, log_row(-5), log_row(9), log_row(9, project=None), log_row(-60)), start)
     alerts.fold_incidents(warehouse)
     folded = data_files(warehouse.alert_incidents)
@@ -170,15 +171,15 @@ def test_a_log_batch_is_written_once_and_counts_once_across_a_stopped_fold(spark
     expected = [(project, october(first), october(last), rows) for project, first, last, rows in expected]
     assert stored() == expected
 
-    def die_before_the_batches_are_cleared(table, rows):
-        return stop() if table == warehouse.incident_arrivals else overwrite(table, rows)
+    def die_before_the_slots_are_freed(register, document):
+        return stop() if register == warehouse.waiting_batches else set_register(register, document)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(tables.Table, "overwrite", die_before_the_batches_are_cleared)
+        patch.setattr(Register, "set", die_before_the_slots_are_freed)
         alerts.fold_incidents(warehouse)
     assert stored() == expected
     alerts.fold_incidents(warehouse)
-    assert stored() == expected and not warehouse.incident_arrivals.partitions()
+    assert stored() == expected and warehouse.waiting_batches.get() == []
     assert len(folded & data_files(warehouse.alert_incidents)) == 1
 
 
@@ -207,14 +208,14 @@ def test_an_older_snapshot_never_overwrites_a_newer_one(spark, warehouse, delive
 
 @pytest.mark.parametrize("stream", ["billing", "calls"])
 def test_a_batch_lists_no_more_folders_than_the_one_before(spark, warehouse, deliver, monkeypatch, stream):
-    glob, listed = tables._glob, []
+    glob, listed = tables.glob, []
 
     def counting_glob(session, pattern):
         paths = glob(session, pattern)
         listed[-1] += sum(len(list(Path(path.removeprefix("file:")).glob("**/"))) for path in paths)
         return paths
 
-    monkeypatch.setattr(tables, "_glob", counting_glob)
+    monkeypatch.setattr(tables, "glob", counting_glob)
     monkeypatch.setattr(tables.Table, "exists", lambda table: Path(table.path).exists())
     handler = alerting.AlertHandler(warehouse, costs_of(spark, item(1), item(11), item(21)))
     for day in (1, 11, 21):
