@@ -20,15 +20,27 @@ Days = Sequence[date] | None
 # Brings one or more tables up to date for the given days.
 Stage = Callable[[Warehouse, Days], None]
 
+# Makes a table's rows from those of the table before it.
+Build = Callable[[DataFrame], DataFrame]
 
-def _rebuild(target: Table, source: Table, build: Callable[[DataFrame], DataFrame], days: Days) -> None:
-    """Other tools read these files, so all have one schema. When that gains a column or a digit, all days are due."""
+
+def _rebuild(source: Table, days: Days, *builds: tuple[Table, Build]) -> None:
+    """Recompute days of some tables, side by side, from one listing of their ``source``."""
     if days is not None and not days:
         return
-    if days and target.is_like(rows := build(source.read(usage_start_date=days))):
-        target.replace(rows, usage_start_date=days)
-    else:
-        target.overwrite(build(source.read()))
+    touched = source.read() if days is None else source.read(usage_start_date=days)
+
+    def write(target: Table, build: Build) -> None:
+        rows = build(touched)
+        if days is None:
+            target.overwrite(rows)
+        elif target.is_like(rows):
+            target.replace(rows, usage_start_date=days)
+        else:
+            # Other tools read these files and need them alike, so a new column or digit makes all days due.
+            target.overwrite(build(source.read()))
+
+    run_concurrently(source.spark, *[partial(write, *entry) for entry in builds])
 
 
 def rebuild_summary(warehouse: Warehouse, days: Days) -> None:
@@ -37,7 +49,7 @@ def rebuild_summary(warehouse: Warehouse, days: Days) -> None:
     def summarize(detail: DataFrame) -> DataFrame:
         return summary.daily_summary(detail.where(F.col(DAY) >= warehouse.settings.start_date))
 
-    _rebuild(warehouse.daily_summary, warehouse.usage_detail, summarize, days)
+    _rebuild(warehouse.usage_detail, days, (warehouse.daily_summary, summarize))
 
 
 def rebuild_project_spend(warehouse: Warehouse, days: Days) -> None:
@@ -57,10 +69,10 @@ def rebuild_project_spend(warehouse: Warehouse, days: Days) -> None:
         summarized = {date.fromisoformat(day) for (day,) in warehouse.daily_summary.partitions()}
         outdated = {day for day in {*days, *(summarized - stored)} if day >= first_day}
         days = sorted(outdated | {day for day in stored if day < first_day})
-    _rebuild(table, warehouse.daily_summary, project_spend, days)
+    _rebuild(warehouse.daily_summary, days, (table, project_spend))
 
 
-def label_builds(warehouse: Warehouse) -> dict[str, tuple[Table, Callable[[DataFrame], DataFrame]]]:
+def label_builds(warehouse: Warehouse) -> dict[str, tuple[Table, Build]]:
     """The label tables and the wide table by name, each with the projection of the summary that fills it."""
     pivots, tables = warehouse.pivots, warehouse.label_tables
     builds = {name: (tables[name], partial(labels.label_table, pivot=pivot)) for name, pivot in pivots.items()}
@@ -69,8 +81,7 @@ def label_builds(warehouse: Warehouse) -> dict[str, tuple[Table, Callable[[DataF
 
 def rebuild_label_tables(warehouse: Warehouse, days: Days) -> None:
     """Recompute days of the label tables and the wide table from the summary, side by side."""
-    source, builds = warehouse.daily_summary, label_builds(warehouse).values()
-    run_concurrently(warehouse.spark, *[partial(_rebuild, table, source, build, days) for table, build in builds])
+    _rebuild(warehouse.daily_summary, days, *label_builds(warehouse).values())
 
 
 def rebuild_derived_tables(warehouse: Warehouse, days: Days) -> None:
