@@ -25,10 +25,13 @@ from spendloom.plans.warehouse import Warehouse, stored
 from spendloom.queries.catalogue import all_queries
 from spendloom.session import build_session
 from spendloom.sources import exports, files, schemas
+from spendloom.sources.json_lines import JsonExport
 from spendloom.streaming import alerts, anomaly_flags, billing, recommendations, runner
 
 Job = Callable[[SparkSession, Namespace], None]
 
+_JSON_PREFIX = "json:"
+_EXPORT_HELP = f"billing exports; write {_JSON_PREFIX}FOLDER for one that is delivered as JSON lines"
 _OUTPUT_HELP = "write the whole result to this new Parquet folder instead of showing its head"
 _PERIOD_HELP = "only this usage day (YYYY-MM-DD), month (YYYY-MM) or range of them (FIRST..LAST)"
 _SCORES = {"type": alerting.Bands, "choices": list(alerting.Bands), "default": alerting.Bands.BASELINE}
@@ -70,8 +73,21 @@ def _report_counts(rows: DataFrame, column: str, nothing: str) -> None:
     print(", ".join(f"{column} {value}: {count}" for value, count in counts) or nothing)
 
 
+def _export_sources(args: Namespace, *names: str) -> list[exports.Source]:
+    quarantine = f"{args.warehouse.rstrip('/')}/quarantine"
+    return [
+        JsonExport(name.removeprefix(_JSON_PREFIX), quarantine) if name.startswith(_JSON_PREFIX) else name
+        for name in names
+    ]
+
+
+def _whole_export(spark: SparkSession, args: Namespace) -> DataFrame:
+    return exports.read_billing_export(spark, *_export_sources(args, *args.export))
+
+
 def _exports(args: Namespace) -> dict[str, exports.Export]:
-    named = {MAIN_EXPORT: args.export, **dict(args.further_export)}
+    further = {name: _export_sources(args, source) for name, source in args.further_export}
+    named = {MAIN_EXPORT: _export_sources(args, *args.export), **further}
     if len(named) <= len(args.further_export):
         raise SpendloomError("every export needs a name of its own")
     return named
@@ -105,7 +121,7 @@ def run_cycle(spark: SparkSession, args: Namespace) -> None:
 
 def run_backfill(spark: SparkSession, args: Namespace) -> None:
     """Load an export's history month by month, resuming after the last finished month."""
-    warehouse, export = _warehouse(spark, args), exports.read_billing_export(spark, *args.export)
+    warehouse, export = _warehouse(spark, args), _whole_export(spark, args)
     for run in refresh.backfill(warehouse, export, name=args.name):
         _report_run(run)
     rebuild.extend_taxonomy(warehouse, export)
@@ -235,7 +251,7 @@ def run_reports(spark: SparkSession, args: Namespace) -> None:
 
 def run_reconcile(spark: SparkSession, args: Namespace) -> None:
     """Compare each day's cost in the export with that in the stored summary."""
-    warehouse, export = _warehouse(spark, args), exports.read_billing_export(spark, *args.export)
+    warehouse, export = _warehouse(spark, args), _whole_export(spark, args)
     items = line_items.reportable_within(export, warehouse.settings, args.period)
     _deliver(quality.reconcile_cost(line_items.flatten(items), StoredDays(warehouse, args.period).costs), args.output)
 
@@ -261,7 +277,7 @@ def _parser() -> ArgumentParser:
 
     def loading_command(name: str, job: Job) -> ArgumentParser:
         options = command(name, job)
-        options.add_argument("--export", nargs="+", required=True, metavar="SOURCE", help="the main billing export")
+        options.add_argument("--export", nargs="+", required=True, metavar="SOURCE", help=_EXPORT_HELP)
         further = {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "SOURCE")}
         options.add_argument("--further-export", **further, help="an export with a bookmark of its own")
         options.add_argument("--recommendations", nargs="+", metavar="SOURCE", help="recommendation exports")
@@ -275,7 +291,7 @@ def _parser() -> ArgumentParser:
     options.add_argument("--publish-in", metavar="DATABASE", help="create the reporting view in this database")
 
     options = command("backfill", run_backfill)
-    options.add_argument("--export", nargs="+", required=True, metavar="SOURCE", help="billing exports")
+    options.add_argument("--export", nargs="+", required=True, metavar="SOURCE", help=_EXPORT_HELP)
     options.add_argument("--name", default=MAIN_EXPORT, help="the name of a further export")
 
     options = command("compact", run_compact)
@@ -328,7 +344,7 @@ def _parser() -> ArgumentParser:
     options.add_argument("--period", type=Period.parse, help=_PERIOD_HELP)
 
     options = command("reconcile", run_reconcile)
-    options.add_argument("--export", nargs="+", required=True, metavar="SOURCE", help="billing exports")
+    options.add_argument("--export", nargs="+", required=True, metavar="SOURCE", help=_EXPORT_HELP)
     options.add_argument("--output", help=_OUTPUT_HELP)
     options.add_argument("--period", type=Period.parse, help=_PERIOD_HELP)
 

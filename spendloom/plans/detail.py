@@ -12,8 +12,8 @@ from spendloom.operators import line_items
 from spendloom.plans.load_index import LoadIndex, load_id_from
 from spendloom.plans.warehouse import DAY, Warehouse
 from spendloom.session import materialize_observed
-from spendloom.sources import exports
-from spendloom.sources.tables import LOAD_ID, Written
+from spendloom.sources import exports, schemas
+from spendloom.sources.tables import LOAD_ID, Table, Written
 
 
 @dataclass(frozen=True)
@@ -38,13 +38,27 @@ def _statistics() -> list[Column]:
     return [F.count("*").alias("rows"), F.collect_set(F.struct(DAY, "ingest_date")).alias("arrivals")]
 
 
+def _in_common_types(table: Table, items: DataFrame) -> DataFrame:
+    """Where a stored and a delivered amount cannot hold each other, both become one exact decimal."""
+    if not (recorded := table.recorded_schema()):
+        return items
+    stored = schemas.no_rows(table.spark, recorded)
+    if not (at_odds := exports.amounts_at_odds(stored, items)):
+        return items
+    # A stored type that will do is kept, or two exports of different types would change it back and forth.
+    known = exports.amount_types(stored)
+    types = {name: known[name] if schemas.holds(known[name], kind) else kind for name, kind in at_odds.items()}
+    table.retype(exports.with_amount_types(stored, types).schema.toNullable().toDDL())
+    return exports.with_amount_types(items, types)
+
+
 def append(warehouse: Warehouse, items: DataFrame, load_id: str) -> Load:
     """Add ``items`` as the load ``load_id``, in place of any earlier attempt at it. A compacted load adds nothing."""
     settings, index = warehouse.settings, LoadIndex.of(warehouse)
     if index.has_absorbed(load_id):
         return Load(0, None, None, [])
     index.beginning(load_id).store(warehouse)
-    rows = line_items.with_usage_day(items, settings.time_zone)
+    rows = line_items.with_usage_day(_in_common_types(warehouse.usage_detail, items), settings.time_zone)
     written = warehouse.usage_detail.put_load(rows, load_id, *_statistics())
     index.with_load(load_id, written.metrics["arrivals"]).store(warehouse)
     # These include the days that only the earlier attempt wrote to, which need rebuilding too.

@@ -13,9 +13,12 @@ from pyspark.sql.types import ArrayType, DataType, DecimalType, DoubleType, Stru
 
 from spendloom.functions import money
 from spendloom.sources import files, schemas
+from spendloom.sources.json_lines import JsonExport
 
-# Line items, or the Parquet paths or catalog tables from which a job then reads just the days that it needs.
-Export = DataFrame | str | Sequence[str]
+# A Parquet path, a catalog table or a folder of JSON lines.
+Source = str | JsonExport
+# Line items, or the sources from which a job then reads just the days that it needs.
+Export = DataFrame | Source | Sequence[Source]
 
 
 def _parts(spark: SparkSession, source: str, folder_tests: files.FolderTests) -> list[DataFrame]:
@@ -68,7 +71,8 @@ def _converted(name: str, kind: DecimalType) -> Column:
     return F.col(column).withField(field, amount) if field else amount
 
 
-def _with_types(export: DataFrame, types: Mapping[str, DecimalType]) -> DataFrame:
+def with_amount_types(export: DataFrame, types: Mapping[str, DecimalType]) -> DataFrame:
+    """Convert the amounts of these dotted names. One that does not fit its new type fails the job."""
     for name in sorted(types.keys() & amount_types(export).keys()):
         export = export.withColumn(name.partition(".")[0], _converted(name, types[name]))
     return export
@@ -81,21 +85,25 @@ def with_decimal_amounts(export: DataFrame) -> DataFrame:
         kind = _exact_type(name, delivered)
         if isinstance(delivered, DoubleType) or delivered.precision > kind.precision:
             types[name] = kind
-    return _with_types(export, types)
+    return with_amount_types(export, types)
 
 
-def _combined(exports: Sequence[DataFrame]) -> DataFrame:
-    """One frame of all ``exports``. An amount whose types have no wider one in common becomes an exact decimal."""
+def amounts_at_odds(*exports: DataFrame) -> dict[str, DecimalType]:
+    """An exact decimal for each amount whose types in ``exports`` have no wider one among them."""
     delivered = defaultdict(set)
     for export in exports:
         for name, kind in amount_types(export).items():
             delivered[name].add(kind)
-    at_odds = {
+    return {
         name: _exact_type(name, *kinds)
         for name, kinds in delivered.items()
         if not any(all(schemas.holds(wide, kind) for kind in kinds) for wide in kinds)
     }
-    return _union([_with_types(export, at_odds) for export in exports])
+
+
+def _combined(exports: Sequence[DataFrame]) -> DataFrame:
+    at_odds = amounts_at_odds(*exports)
+    return _union([with_amount_types(export, at_odds) for export in exports])
 
 
 def billing_export(rows: DataFrame) -> DataFrame:
@@ -122,14 +130,20 @@ def union_billing_exports(*exports: DataFrame) -> DataFrame:
     return _combined([billing_export(export) for export in exports])
 
 
-def read_billing_export(spark: SparkSession, *sources: str, since: date | None = None) -> DataFrame:
-    """The line items of one or more billing exports, each a Parquet path or a catalog table.
+def _delivered(spark: SparkSession, source: Source, since: date | None) -> DataFrame:
+    if isinstance(source, JsonExport):
+        return source.delivered_since(spark, since).items
+    tests = {} if since is None else {"ingest_date": lambda day: day >= since.isoformat()}
+    return _combined(_parts(spark, source, tests))
+
+
+def read_billing_export(spark: SparkSession, *sources: Source, since: date | None = None) -> DataFrame:
+    """The line items of one or more billing exports, each a Parquet path, a catalog table or a `JsonExport`.
 
     An export's files may gain fields and digits over time; every delivered value is kept. With ``since``, only rows
     ingested from that day on are returned, and earlier ``ingest_date=`` folders are neither listed nor opened.
     """
-    tests = {} if since is None else {"ingest_date": lambda day: day >= since.isoformat()}
-    items = union_billing_exports(*[_combined(_parts(spark, source, tests)) for source in sources])
+    items = union_billing_exports(*[_delivered(spark, source, since) for source in sources])
     return items if since is None else items.where(F.col("ingest_date") >= since)
 
 
@@ -137,7 +151,7 @@ def items_since(spark: SparkSession, export: Export, since: date) -> DataFrame:
     """The checked line items that ``export`` has received from ``since`` on."""
     if isinstance(export, DataFrame):
         return billing_export(export).where(F.col("ingest_date") >= since)
-    return read_billing_export(spark, *([export] if isinstance(export, str) else export), since=since)
+    return read_billing_export(spark, *([export] if isinstance(export, Source) else export), since=since)
 
 
 def read_recommendations(spark: SparkSession, *sources: str) -> DataFrame:

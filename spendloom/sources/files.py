@@ -47,10 +47,15 @@ def _wanted(paths: list[str], tests: FolderTests) -> list[str]:
     return [_literal(path) for path in sorted(filter(passes, paths)) or sorted(paths)[-1:]]
 
 
+def top_folders(spark: SparkSession, source: str, **tests: Callable[[str], bool]) -> list[str]:
+    """What to list of ``source``: its partition folders that pass ``tests``, or all of it if it has no such folders."""
+    return _wanted([folder for name in tests for folder in glob(spark, f"{source}/{name}=*")], tests) or [source]
+
+
 def _data_files(spark: SparkSession, source: str, tests: FolderTests) -> list[str]:
     """Unwanted top-level folders are not even listed."""
-    folders = _wanted([folder for name in tests for folder in glob(spark, f"{source}/{name}=*")], tests)
-    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folders or source)
+    folders = top_folders(spark, source, **tests)
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folders)
     return _wanted([unquote(uri) for uri in listed.inputFiles()], tests)
 
 

@@ -1,22 +1,39 @@
-"""Billing exports delivered as JSON lines, one ``ingest_date=YYYY-MM-DD`` folder per day."""
+"""Billing exports delivered as JSON lines, one ``ingest_date=YYYY-MM-DD`` folder per day.
+
+Declared fields are always read under their declared types. Fields that the provider has added since are found in
+the lines themselves, and get one of three types that do not depend on the day's values: text, boolean or amount.
+"""
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    NullType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+)
 
+from spendloom.errors import SchemaError
 from spendloom.functions.json_values import STRICT_JSON, is_json_object
 from spendloom.functions.money import WIDE_AMOUNT
 from spendloom.session import materialize
-from spendloom.sources import schemas
+from spendloom.sources import files, schemas
 from spendloom.sources.tables import Table
 
 BROKEN_LINE = "broken_line"
 
+_QUOTED_NAME_OR_OBJECT = re.compile(r"(`[^`]*`)|\bOBJECT(?=<)")
+
 
 @dataclass(frozen=True)
 class JsonDelivery:
@@ -26,28 +43,87 @@ class JsonDelivery:
     broken_lines: DataFrame
 
 
+@dataclass(frozen=True)
+class JsonExport:
+    """A JSON export as the loading jobs take it: with every delivered field, and broken lines in ``quarantine``."""
+
+    source: str
+    quarantine: str
+    amount_type: str = WIDE_AMOUNT
+
+    def delivered_since(self, spark: SparkSession, since: date | None) -> JsonDelivery:
+        return load_json_export(spark, self.source, self.quarantine, since, self.amount_type, further_fields=True)
+
+
+def _lines(spark: SparkSession, source: str, since: date | None) -> DataFrame:
+    """The lines that are not blank. Earlier day folders are not even listed."""
+    folders = files.top_folders(spark, source, ingest_date=lambda day: since is None or day >= since.isoformat())
+    lines = spark.read.schema("value string, ingest_date date").option("basePath", source).text(folders)
+    wanted = lines if since is None else lines.where(F.col("ingest_date") >= since)
+    return wanted.where(F.col("value").rlike(r"\S"))
+
+
+def _parsed(lines: DataFrame, fields: StructType) -> DataFrame:
+    """Add each line's ``item``, and as `BROKEN_LINE` the text of one that has none."""
+    line, options = F.col("value"), {"columnNameOfCorruptRecord": BROKEN_LINE, "timeZone": "UTC", **STRICT_JSON}
+    items = lines.withColumn("item", F.from_json(line, StructType([*fields]).add(BROKEN_LINE, "string"), options))
+    return items.withColumn(BROKEN_LINE, F.when(is_json_object(line), F.col("item")[BROKEN_LINE]).otherwise(line))
+
+
+def _delivered_shape(lines: DataFrame, declared: StructType) -> DataType:
+    """What all sound lines hold together. Each task merges the shapes of its lines, and only those are shuffled."""
+    sound = _parsed(lines, declared).where(F.col(BROKEN_LINE).isNull())
+    shape = sound.agg(F.schema_of_variant_agg(F.try_parse_json("value"))).first()[0]
+    return DataType.fromDDL(_QUOTED_NAME_OR_OBJECT.sub(lambda match: match[1] or "STRUCT", shape))
+
+
+def _extended(declared: DataType | None, found: DataType | None, number: DataType) -> DataType | None:
+    """The ``declared`` type with the further fields of ``found``. None for a further field that never has a value."""
+    if isinstance(found, StructType) and isinstance(declared, StructType | None):
+        known, seen = ({field.name: field.dataType for field in fields or ()} for fields in (declared, found))
+        kinds = {name: _extended(known.get(name), seen.get(name), number) for name in known | seen}
+        names = [name for name, kind in kinds.items() if kind is not None]
+        first_spelling = {name.lower(): name for name in reversed(names)}
+        if clashing := [name for name in names if name != first_spelling[name.lower()] or name.lower() == BROKEN_LINE]:
+            raise SchemaError(f"the export has fields whose names are taken, ignoring case: {', '.join(clashing)}")
+        return StructType([StructField(name, kinds[name]) for name in names]) if names else None
+    if isinstance(found, ArrayType) and isinstance(declared, ArrayType | None):
+        entry = _extended(declared and declared.elementType, found.elementType, number)
+        return entry and ArrayType(entry)
+    if declared is not None or isinstance(found, NullType):
+        return declared
+    return number if isinstance(found, NumericType) else found if isinstance(found, BooleanType) else StringType()
+
+
+def _without_ingest_day(fields: StructType) -> StructType:
+    """The folder says when a line arrived, whatever the line itself claims."""
+    return StructType([field for field in fields if field.name.lower() != "ingest_date"])
+
+
 def load_json_export(
-    spark: SparkSession, source: str, quarantine: str, since: date, amount_type: str = WIDE_AMOUNT
+    spark: SparkSession,
+    source: str,
+    quarantine: str,
+    since: date | None,
+    amount_type: str = WIDE_AMOUNT,
+    further_fields: bool = False,
 ) -> JsonDelivery:
-    """Parse the day folders from ``since`` on, under the declared schema with amounts of ``amount_type``.
+    """Parse the day folders from ``since`` on, or all, under the declared schema with amounts of ``amount_type``.
 
     A line is broken unless it is exactly one JSON object whose fields have their types. Blank lines are ignored.
-    The text is parsed once, into Parquet in the shared scratch folder. Whether a line is broken then no
+    The text is parsed into Parquet in the shared scratch folder. Whether a line is broken then no
     longer depends on which columns a later query happens to read. Broken lines are added to
     ``quarantine`` as JSON lines, unless an earlier load has put them there already.
+
+    With ``further_fields``, a first pass over all lines finds the undeclared fields, at any depth, and they are kept.
+    Their numbers are read like amounts, and a field whose values are of several kinds as JSON text.
     """
-    fields = schemas.parse(schemas.BILLING_EXPORT.replace(schemas.EXPORT_AMOUNT, amount_type))
-    in_line = StructType([field for field in fields if field.name != "ingest_date"]).add(BROKEN_LINE, "string")
-    line, options = F.col("value"), {"columnNameOfCorruptRecord": BROKEN_LINE, "timeZone": "UTC", **STRICT_JSON}
-    parsed = materialize(
-        spark.read.schema("value string, ingest_date date")
-        .text(source)
-        .where((F.col("ingest_date") >= since) & line.rlike(r"\S"))
-        .withColumn("item", F.from_json(line, in_line, options))
-        .select("item.*", "ingest_date", line)
-        .withColumn(BROKEN_LINE, F.when(is_json_object(line), F.col(BROKEN_LINE)).otherwise(line))
-        .drop("value")
-    )
+    lines = _lines(spark, source, since)
+    fields = _without_ingest_day(schemas.parse(schemas.BILLING_EXPORT.replace(schemas.EXPORT_AMOUNT, amount_type)))
+    if further_fields:
+        fields = _without_ingest_day(_extended(fields, _delivered_shape(lines, fields), DataType.fromDDL(amount_type)))
+    columns = [F.col("item")[name].alias(name) for name in fields.names]
+    parsed = materialize(_parsed(lines, fields).select(*columns, "ingest_date", BROKEN_LINE))
     broken = unseen = parsed.where(F.col(BROKEN_LINE).isNotNull()).select("ingest_date", BROKEN_LINE)
     if Table(spark, quarantine).exists():
         unseen = broken.exceptAll(spark.read.schema(broken.schema).json(quarantine))

@@ -174,6 +174,11 @@ def require(rows: DataFrame, schema: str, source: str, any_amounts: bool = False
     return rows
 
 
+def covers(wide: str, narrow: str) -> bool:
+    """Whether Parquet files of the schema ``narrow`` read unchanged under ``wide``."""
+    return not any(_mismatches(parse(wide), parse(narrow), "", holds))
+
+
 def covering(spark: SparkSession, *schemas: str) -> str:
     """The schema under which Parquet files of all ``schemas`` read unchanged: every field, at its widest."""
     frames = [no_rows(spark, parse(schema).toNullable().toDDL()) for schema in schemas]

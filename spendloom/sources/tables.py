@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spendloom.errors import SpendloomError
 from spendloom.session import PARQUET_OPTIONS, run_concurrently, salted
-from spendloom.sources import schemas
+from spendloom.sources import retyped, schemas
 from spendloom.sources.files import glob
 from spendloom.sources.registers import Register
 
@@ -96,8 +96,13 @@ class Table:
         schema, folders = self._stored_schema(), self._folders(scope) if scope else glob(self.spark, self.path)
         if not folders:
             return schemas.no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).selectExpr(*map("`{}`".format, schemas.column_names(schema)))
+
+        def scan_under(file_schema: str) -> DataFrame:
+            return self.spark.read.schema(file_schema).option("basePath", self.path).parquet(*folders)
+
+        if self.evolves and (earlier := self._earlier_writes.get()):
+            return retyped.read(scan_under, schema, earlier)
+        return scan_under(schema).selectExpr(*map("`{}`".format, schemas.column_names(schema)))
 
     def read_all_columns(self) -> DataFrame:
         """Every column that any file holds, declared or not. Without a recorded schema, this opens all footers."""
@@ -110,6 +115,18 @@ class Table:
         schema = self._recorded_schema.get() if self.evolves else self.exists() and self.schema
         return bool(schema) and schemas.parse(schema).simpleString() == rows.schema.simpleString()
 
+    def recorded_schema(self) -> str | None:
+        """What the files of an evolving table hold together, or None before its first write."""
+        return self._recorded_schema.get()
+
+    def retype(self, schema: str) -> None:
+        """Give fields of an evolving table other types. No file is rewritten: `read` converts the older ones."""
+        recorded = self._stored_schema()
+        if self.exists() and not schemas.covers(schema, recorded):
+            # Noted first, which changes nothing as long as the recorded schema is still that of these files.
+            self._earlier_writes.set(retyped.leaving(self.spark, self.path, recorded, self._earlier_writes.get() or {}))
+        self._recorded_schema.set(schema)
+
     def as_sql(self) -> str:
         """The table as SQL text, for a view. Spark infers its schema, so a table without files gets an empty one."""
         if not self.partition_by:
@@ -211,6 +228,10 @@ class Table:
     def _recorded_schema(self) -> Register:
         return Register(self.spark, f"{self.path}_schema.json")
 
+    @property
+    def _earlier_writes(self) -> Register:
+        return Register(self.spark, f"{self.path}_earlier_writes.json")
+
     def _stored_schema(self) -> str:
         if not self.evolves:
             return self.schema
@@ -264,6 +285,8 @@ class Table:
         )
         self._writer(observed).mode("overwrite").option("partitionOverwriteMode", mode).parquet(self.path)
         if mode == "static" and self.evolves:
+            if self._earlier_writes.get():
+                self._earlier_writes.set(None)
             # Recorded last, so that a rewrite under a new schema is still due if it stops halfway.
             self._recorded_schema.set(rows.schema.toNullable().toDDL())
         seen = dict(observation.get)
