@@ -15,17 +15,18 @@ from pyspark.sql.streaming import StreamingQuery
 from spendloom.config import Settings
 from spendloom.errors import SpendloomError
 from spendloom.functions.periods import Period
-from spendloom.operators import anomalies, forecasting, line_items, quality
+from spendloom.operators import anomalies, export_fields, forecasting, line_items, quality, reconciliation
 from spendloom.operators.dashboards import Scope
-from spendloom.plans import alerting, compaction, cycle, label_columns, rebuild, refresh, training, views
+from spendloom.plans import alerting, compaction, cycle, label_columns, rebuild, refresh, repair, training, views
 from spendloom.plans.load_index import MAIN_EXPORT
 from spendloom.plans.reports import REPORTS, Reports, StoredDays
 from spendloom.plans.run_log import Run
-from spendloom.plans.warehouse import Warehouse, stored
+from spendloom.plans.warehouse import DAY, Warehouse, stored
 from spendloom.queries.catalogue import all_queries
 from spendloom.session import build_session
 from spendloom.sources import exports, files, schemas
 from spendloom.sources.json_lines import JsonExport
+from spendloom.sources.tables import LOAD_ID
 from spendloom.streaming import alerts, anomaly_flags, billing, recommendations, runner
 
 Job = Callable[[SparkSession, Namespace], None]
@@ -250,10 +251,31 @@ def run_reports(spark: SparkSession, args: Namespace) -> None:
 
 
 def run_reconcile(spark: SparkSession, args: Namespace) -> None:
-    """Compare each day's cost in the export with that in the stored summary."""
+    """Compare the export with the stored summary: each day's cost, or every figure by some dimensions."""
     warehouse, export = _warehouse(spark, args), _whole_export(spark, args)
     items = line_items.reportable_within(export, warehouse.settings, args.period)
-    _deliver(quality.reconcile_cost(line_items.flatten(items), StoredDays(warehouse, args.period).costs), args.output)
+    costs = StoredDays(warehouse, args.period).costs
+    if args.by:
+        _deliver(reconciliation.differences(line_items.cost_rows(items), costs, *dict.fromkeys(args.by)), args.output)
+    else:
+        _deliver(quality.reconcile_cost(line_items.flatten(items), costs), args.output)
+
+
+def run_deliveries(spark: SparkSession, args: Namespace) -> None:
+    """Find the loaded ingest days that an export has since added to or restated."""
+    _deliver(repair.changed_deliveries(_warehouse(spark, args), _exports(args), args.since), args.output)
+
+
+def run_repair(spark: SparkSession, args: Namespace) -> None:
+    """Check each reporting table against the one that it is made from, and rebuild the days that differ."""
+    job = repair.stale_days if args.dry_run else repair.repair
+    _deliver(job(StoredDays(_warehouse(spark, args), args.period)), args.output)
+
+
+def run_fields(spark: SparkSession, args: Namespace) -> None:
+    """Show when the loaded deliveries began, and ceased, to fill each field."""
+    items = stored(_warehouse(spark, args).usage_detail, "refresh").drop(DAY, LOAD_ID)
+    _deliver(export_fields.field_history(items), args.output)
 
 
 def list_queries() -> None:
@@ -275,11 +297,15 @@ def _parser() -> ArgumentParser:
         options.add_argument("--settings", metavar="FILE", help="TOML file of settings")
         return options
 
-    def loading_command(name: str, job: Job) -> ArgumentParser:
+    def export_command(name: str, job: Job) -> ArgumentParser:
         options = command(name, job)
         options.add_argument("--export", nargs="+", required=True, metavar="SOURCE", help=_EXPORT_HELP)
         further = {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "SOURCE")}
         options.add_argument("--further-export", **further, help="an export with a bookmark of its own")
+        return options
+
+    def loading_command(name: str, job: Job) -> ArgumentParser:
+        options = export_command(name, job)
         options.add_argument("--recommendations", nargs="+", metavar="SOURCE", help="recommendation exports")
         return options
 
@@ -343,7 +369,20 @@ def _parser() -> ArgumentParser:
     options.add_argument("--output", required=True, help="folder that gets a new Parquet folder per report")
     options.add_argument("--period", type=Period.parse, help=_PERIOD_HELP)
 
+    options = export_command("deliveries", run_deliveries)
+    options.add_argument("--since", type=date.fromisoformat, help="first ingest day to compare")
+    options.add_argument("--output", help=_OUTPUT_HELP)
+
+    options = command("repair", run_repair)
+    options.add_argument("--dry-run", action="store_true", help="list the days and rebuild nothing")
+    options.add_argument("--output", help=_OUTPUT_HELP)
+    options.add_argument("--period", type=Period.parse, help=_PERIOD_HELP)
+
+    command("fields", run_fields).add_argument("--output", help=_OUTPUT_HELP)
+
     options = command("reconcile", run_reconcile)
+    dimensions = {"nargs": "+", "choices": line_items.DIMENSIONS, "metavar": "DIMENSION"}
+    options.add_argument("--by", **dimensions, help="list every figure that differs, by these summary columns")
     options.add_argument("--export", nargs="+", required=True, metavar="SOURCE", help=_EXPORT_HELP)
     options.add_argument("--output", help=_OUTPUT_HELP)
     options.add_argument("--period", type=Period.parse, help=_PERIOD_HELP)

@@ -137,7 +137,7 @@ def _credit_columns() -> dict[str, Column]:
     return {**once, "total_credits": F.expr("coalesce(credit.amount, 0)"), **by_type}
 
 
-def cost_rows(items: DataFrame) -> DataFrame:
+def cost_rows(items: DataFrame, *carried: str) -> DataFrame:
     """Cost rows of usage-dated line items, one per credit and at least one per item.
 
     An item's own amounts ride on its first row only, so several credits never multiply its cost.
@@ -145,7 +145,7 @@ def cost_rows(items: DataFrame) -> DataFrame:
     with a lambda would break.
     """
     return (
-        flatten(items)
+        flatten(items, *carried)
         .select("*", F.posexplode_outer("credits").alias("credit_position", "credit"))
         .withColumns(_credit_columns())
         .drop("credits", "credit_position", "credit")

@@ -47,24 +47,24 @@ class StoredDays:
     def settings(self) -> Settings:
         return self.warehouse.settings
 
-    def _read(self, table: Table) -> DataFrame:
+    def read(self, table: Table) -> DataFrame:
         return stored(table, "refresh", **({DAY: days_between(*self.period)} if self.period else {}))
 
     @cached_property
     def items(self) -> DataFrame:
-        return self._read(self.warehouse.usage_detail).where(F.col(DAY) >= self.settings.start_date)
+        return self.read(self.warehouse.usage_detail).where(F.col(DAY) >= self.settings.start_date)
 
     @cached_property
     def costs(self) -> DataFrame:
-        return summary.with_net_cost(self._read(self.warehouse.daily_summary), self.settings.net_cost)
+        return summary.with_net_cost(self.read(self.warehouse.daily_summary), self.settings.net_cost)
 
     @cached_property
     def labelled_costs(self) -> DataFrame:
-        return summary.with_net_cost(self._read(self.warehouse.wide_summary), self.settings.net_cost)
+        return summary.with_net_cost(self.read(self.warehouse.wide_summary), self.settings.net_cost)
 
     @cached_property
     def spend(self) -> DataFrame:
-        return self._read(self.warehouse.project_daily_spend)
+        return self.read(self.warehouse.project_daily_spend)
 
     @cached_property
     def models(self) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.config import Settings
-from spendloom.operators import line_items, quality, runs, summary
+from spendloom.operators import export_fields, line_items, quality, reconciliation, runs, summary
 from spendloom.plans import detail, run_log
 from spendloom.queries.snapshot import DEFAULTS, Snapshot
 
@@ -18,6 +18,17 @@ def _stored_summary(data: Snapshot, items: DataFrame) -> DataFrame:
     return table.read()
 
 
+def _summary_at_bookmark(data: Snapshot, items: DataFrame) -> DataFrame:
+    start_date = data.settings.start_date
+    bookmark = run_log.position(data.table("batch_log"), start_date).bookmark
+    return _stored_summary(data, line_items.ingested(items, start_date, bookmark))
+
+
+def export_field_history(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The runs of deliveries in which each field of the export has values, to see when one appeared or vanished."""
+    return export_fields.field_history(Snapshot(spark, folder, settings).checked_export())
+
+
 def export_quality_report(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each day's delivery checked for missing fields, corrections, repeats, unknown credits and lateness."""
     return quality.export_quality(Snapshot(spark, folder, settings).checked_export(), settings.time_zone)
@@ -59,9 +70,17 @@ def reconcile_stale_summary(
     """The days, of all or of the range ``days``, on which a summary that stopped at the bookmark is out of date."""
     data = Snapshot(spark, folder, settings)
     items = line_items.reportable_within(data.checked_export(), settings, days)
-    bookmark = run_log.position(data.table("batch_log"), settings.start_date).bookmark
-    stale = _stored_summary(data, line_items.ingested(items, settings.start_date, bookmark))
-    return quality.reconcile_usage(line_items.cost_rows(items), stale)
+    return quality.reconcile_usage(line_items.cost_rows(items), _summary_at_bookmark(data, items))
+
+
+def stale_summary_differences(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, days: tuple[date, date] | None = None
+) -> DataFrame:
+    """Every figure, by day, project and service, in which a summary that stopped at the bookmark is out of date."""
+    data = Snapshot(spark, folder, settings)
+    items = line_items.reportable_within(data.checked_export(), settings, days)
+    sides = line_items.cost_rows(items), _summary_at_bookmark(data, items)
+    return reconciliation.differences(*sides, "usage_start_date", "project_id", "service_description")
 
 
 def legacy_row_keys(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
