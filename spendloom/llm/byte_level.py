@@ -11,8 +11,10 @@ from __future__ import annotations
 import base64
 import codecs
 import os
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator, Mapping
 from functools import cached_property
+from itertools import groupby, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -88,16 +90,29 @@ def library_tokenizer(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) ->
 class ByteLevelCodec(BuiltPerWorker):
     """Encodes and decodes Arrow batches by the rank file at ``path``. Executors do not need the file.
 
-    ``pattern`` must match all of any text. There are no special tokens: their strings are ordinary text.
+    ``pattern`` must match all of any text. The ids of ``special_tokens`` decode to their strings. In a text, those
+    strings are ordinary text, so that a document cannot forge its own end, unless ``match_special`` is set. Then the
+    leftmost and longest one wins, and the stretches between them are encoded each for itself.
     """
 
-    def __init__(self, path: str, pattern: str = SPLIT_PATTERN) -> None:
-        self._definition = library_tokenizer(read_ranks(path), pattern).to_str()
+    def __init__(
+        self,
+        path: str,
+        pattern: str = SPLIT_PATTERN,
+        special_tokens: Mapping[str, int] | None = None,
+        match_special: bool = False,
+    ) -> None:
+        ranks, self._special = read_ranks(path), dict(special_tokens or {})
+        free_ids = {token for text, token in self._special.items() if text and token >= 0} - set(ranks.values())
+        if len(free_ids) < len(self._special):
+            raise SettingsError("every special token needs some text, and an id that no other token has")
+        self._definition = library_tokenizer(ranks, pattern).to_str()
         self._keeps_words_apart = pattern == SPLIT_PATTERN
+        self._matched = self._special if match_special else {}
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text. Under the usual split, the library sees each different word only once."""
-        ids, offsets = self._memo.encode_cut(texts, follows_word(arrays.buffers(texts)[0]) & self._keeps_words_apart)
+        ids, offsets = self._memo.encode_cut(texts, self._word_starts(texts))
         return pa.LargeListArray.from_arrays(offsets, ids.view(np.int32))
 
     def encode_with_spans(self, texts: pa.Array) -> pa.StructArray:
@@ -124,6 +139,22 @@ class ByteLevelCodec(BuiltPerWorker):
         texts = map(reader.decode, self._spelled(ids).to_pylist(), is_last.tolist())
         return pa.LargeListArray.from_arrays(offsets, pa.array(texts, pa.string()))
 
+    def _word_starts(self, texts: pa.Array) -> np.ndarray:
+        """The bytes before which a text may be cut. A matched special token is one word, whatever it holds."""
+        data, offsets = arrays.buffers(texts)
+        starts_word = np.append(follows_word(data) & self._keeps_words_apart, False)
+        for start, stop in self._special_spans(data, offsets):
+            starts_word[start:stop] = False
+            starts_word[[start, stop]] = True
+        return starts_word[:-1]
+
+    def _special_spans(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+        if self._matched:
+            longest_first = sorted(map(str.encode, self._matched), key=len, reverse=True)
+            any_special = re.compile(b"|".join(map(re.escape, longest_first)))
+            for text in pairwise(offsets.tolist()):
+                yield from (match.span() for match in any_special.finditer(data.data, *text))
+
     def _spelled(self, ids: pa.Array) -> pa.Array:
         known = ids.fill_null(-1).to_numpy()
         spelled = self._token_bytes.take(pa.array(known, mask=(known < 0) | (known >= len(self._token_bytes))))
@@ -142,20 +173,29 @@ class ByteLevelCodec(BuiltPerWorker):
         """The bytes of every id, from the library's characters through the reversed table; null for unused ids."""
         vocabulary = self._library.get_vocab()
         characters, offsets = arrays.code_points(pa.array(list(vocabulary)))
-        place = np.full(max(vocabulary.values()) + 1, -1)
-        place[list(vocabulary.values())] = np.arange(len(vocabulary))
-        return arrays.binaries(BYTE_OF_CHARACTER[characters], offsets).take(pa.array(place, mask=place < 0))
+        ordinary = arrays.binaries(BYTE_OF_CHARACTER[characters], offsets)
+        tokens = pa.concat_arrays([ordinary, pa.array(list(self._special), ordinary.type)])
+        ids = [*vocabulary.values(), *self._special.values()]
+        place = np.full(max(ids) + 1, -1)
+        place[ids] = np.arange(len(ids))
+        return tokens.take(pa.array(place, mask=place < 0))
 
     @cached_property
     def _memo(self) -> PieceMemo:
         return PieceMemo(self._encode_words, max_bytes=32 << 20)
 
+    def _encode_ordinary(self, words: list[str]) -> list[int]:
+        found = []
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            call = [words[start : start + _WORDS_PER_CALL]]
+            found += self._library.encode_batch_fast(call, is_pretokenized=True, add_special_tokens=False)[0].ids
+        return found
+
     def _encode_words(self, words: list[bytes]) -> pa.Array:
         """Many words share a call. No byte is lost, so the byte offsets of the tokens show where each word ends."""
-        texts, found = [word.decode() for word in words], []
-        for start in range(0, len(texts), _WORDS_PER_CALL):
-            call = [texts[start : start + _WORDS_PER_CALL]]
-            found += self._library.encode_batch_fast(call, is_pretokenized=True, add_special_tokens=False)[0].ids
+        found = []
+        for is_special, run in groupby(map(bytes.decode, words), self._matched.__contains__):
+            found += map(self._matched.get, run) if is_special else self._encode_ordinary(list(run))
         ids = np.array(found, ID)
         token_cuts = arrays.buffers(self._token_bytes.take(ids))[1]
         return arrays.binaries(ids, np.searchsorted(token_cuts, arrays.offsets_of([len(word) for word in words])))

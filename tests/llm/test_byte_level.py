@@ -17,6 +17,8 @@ from spendloom.sources.schemas import local_rows
 from tests.llm.samples import ODD_TEXTS, TRICKY_TEXTS, frame, sha256, with_extra_columns
 
 BYTES = [bytes([byte]) for byte in range(256)]
+# Made up for the tests, with characters at which words are otherwise cut.
+SPECIAL = {"<end>": 50_256, "<new page, é.>": 50_300}
 
 
 def by_ranks(path, pattern=byte_level.SPLIT_PATTERN):
@@ -116,6 +118,38 @@ def test_an_unknown_id_is_refused(codec, token):
         codec.decode_bytes(pa.array([[1, token]]))
 
 
+@pytest.fixture(scope="module")
+def with_special(path):
+    """The codec that matches special tokens, the one that only decodes them, and the library's encoding."""
+    ranks, pattern = byte_level.read_ranks(path), byte_level.SPLIT_PATTERN
+    codecs = [ByteLevelCodec(path, special_tokens=SPECIAL, match_special=match) for match in (True, False)]
+    return *codecs, tiktoken.Encoding("special", pat_str=pattern, mergeable_ranks=ranks, special_tokens=SPECIAL)
+
+
+@settings(deadline=None, max_examples=300)
+@given(parts=st.lists(st.lists(TRICKY_TEXTS | st.sampled_from([*SPECIAL, "<en", "d>", "  "])), min_size=1, max_size=4))
+def test_special_tokens_are_matched_only_on_request(with_special, parts):
+    (matching, decoding, expected), texts = with_special, list(map("".join, parts))
+    encoded = matching.encode_with_spans(pa.array(texts))
+    assert decoding.encode(pa.array(texts)).to_pylist() == list(map(expected.encode_ordinary, texts))
+    assert decoding.decode_bytes(encoded.field("ids")).to_pylist() == list(map(str.encode, texts))
+    for text, found in zip(texts, encoded.to_pylist()):
+        assert found["ids"] == expected.encode(text, allowed_special="all")
+        spelled = {(text[start:stop], token) for token, start, stop in zip(*found.values()) if token > 50_255}
+        assert spelled <= SPECIAL.items()
+
+
+def test_the_longest_special_token_wins_and_none_spans_two_texts(tmp_path):
+    codec = ByteLevelCodec(rank_file(tmp_path, BYTES), special_tokens={"ab": 300, "abc": 301}, match_special=True)
+    assert codec.encode(pa.array(["abcab", "a", "b", ""])).to_pylist() == [[301, 300], [97], [98], []]
+
+
+@pytest.mark.parametrize("special", [{"<a>": 7}, {"<a>": 300, "<b>": 300}, {"": 300}, {"<a>": -1}])
+def test_special_tokens_need_ids_of_their_own(tmp_path, special):
+    with pytest.raises(SettingsError):
+        ByteLevelCodec(rank_file(tmp_path, BYTES), special_tokens=special)
+
+
 def test_other_files_are_refused(tmp_path):
     for path in (tokenizer_file(queries.BYTE_TOKENIZER), rank_file(tmp_path, BYTES[1:])):
         with pytest.raises(SettingsError):
