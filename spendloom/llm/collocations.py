@@ -11,10 +11,11 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.errors import SettingsError
+from spendloom.llm import stored
 from spendloom.llm.count_streams import merge_join, prefix_order, suffix_order
 from spendloom.llm.phrase_counts import frequent_phrases
 from spendloom.operators.ranking import top_k
@@ -23,6 +24,7 @@ SCORE_UNIT = 1_000_000
 
 _FIGURES = ("phrase", "a", "l", "r", "n", "score")
 _SLICES_RANKED_TOGETHER = 64
+_KIND = "phrase counts"
 
 
 @dataclass(frozen=True)
@@ -43,15 +45,52 @@ class CollocationSettings:
             raise SettingsError("collocations need at least two words, and positive counts and shares")
 
 
+@dataclass(frozen=True)
+class CountedCorpus:
+    """The `frequent_phrases` of a corpus. They stand in for it under these settings and any stricter ones.
+
+    Counting reads the corpus once per phrase length and scoring not at all, so thresholds are best tried on this.
+    """
+
+    counts: DataFrame
+    max_words: int
+    min_count: int
+
+    @classmethod
+    def of(cls, docs: DataFrame, settings: CollocationSettings = CollocationSettings()) -> CountedCorpus:
+        limits = settings.max_words, settings.min_count
+        return cls(frequent_phrases(docs, *limits), *limits)
+
+    def save(self, path: str) -> None:
+        """Keep the counts in the new folder ``path``."""
+        stored.write(self.counts, path, _KIND, max_words=self.max_words, min_count=self.min_count)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> CountedCorpus:
+        counts, facts = stored.read(spark, path, _KIND)
+        return cls(counts, **facts)
+
+    def under(self, settings: CollocationSettings) -> DataFrame:
+        """The counts that the corpus itself would give under ``settings``."""
+        if settings.max_words > self.max_words or settings.min_count < self.min_count:
+            raise SettingsError(f"only phrases of up to {self.max_words} words seen {self.min_count} times are counted")
+        return self.counts.where((F.col("length") <= settings.max_words) & (F.col("n") >= settings.min_count))
+
+
+# Documents with ``lang`` and ``text``, or their counts.
+Corpus = DataFrame | CountedCorpus
+
+
 def cut_score(count: Column, left: Column, right: Column) -> Column:
     """A cut's score in millionths, rounded down. It is exact for counts below 10^16."""
     count, left, right = (number.cast("decimal(19,0)") for number in (count, left, right))
     return F.call_function("div", count * count * SCORE_UNIT, left * right)
 
 
-def _scored(docs: DataFrame, settings: CollocationSettings) -> tuple[DataFrame, int]:
-    counts, longest = frequent_phrases(docs, settings.max_words, settings.min_count), settings.max_words
-    slices = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(counts.count() / settings.slice_phrases))
+def _scored(docs: Corpus, settings: CollocationSettings) -> tuple[DataFrame, int]:
+    counts = docs.under(settings) if isinstance(docs, CountedCorpus) else CountedCorpus.of(docs, settings).counts
+    cores, longest = counts.sparkSession.sparkContext.defaultParallelism, settings.max_words
+    slices = max(cores, math.ceil(counts.count() / settings.slice_phrases))
     counts = merge_join(counts, suffix_order(), longest, slices, "endings", "extended_before")
     counts = merge_join(counts, prefix_order(), longest, slices, "beginnings", "extended_after")
     count, length = F.col("n"), F.col("length")
@@ -68,7 +107,7 @@ def _scored(docs: DataFrame, settings: CollocationSettings) -> tuple[DataFrame,
     return candidates.select("slice", "lang", "phrase", *figures), slices
 
 
-def score_phrases(docs: DataFrame, settings: CollocationSettings = CollocationSettings()) -> DataFrame:
+def score_phrases(docs: Corpus, settings: CollocationSettings = CollocationSettings()) -> DataFrame:
     """One row per ``lang`` and candidate ``phrase`` that is no fragment, from the whole ``text`` of all rows.
 
     ``a`` is its count, ``n`` that of all words in the language, and ``l``, ``r`` and ``score`` those of its weakest
@@ -78,9 +117,7 @@ def score_phrases(docs: DataFrame, settings: CollocationSettings = CollocationSe
     return _scored(docs, settings)[0].drop("slice")
 
 
-def top_collocations(
-    docs: DataFrame, k: int = 2000, settings: CollocationSettings = CollocationSettings()
-) -> DataFrame:
+def top_collocations(docs: Corpus, k: int = 2000, settings: CollocationSettings = CollocationSettings()) -> DataFrame:
     """The ``k`` best of `score_phrases` in each language, with their ``rank`` from 1.
 
     Of equal scores the more frequent phrase comes first, and then the one that is lower in byte order. The slices

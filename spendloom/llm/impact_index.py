@@ -14,11 +14,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.errors import SettingsError
-from spendloom.llm import arrays
+from spendloom.llm import arrays, stored
 from spendloom.llm.columns import batch_column, bounded_rows, map_batches, numbered_shards, total_counts, whole_text
 from spendloom.session import materialize
 
@@ -30,6 +30,7 @@ ENTRY = np.dtype("<i4")
 ALL_DOCUMENTS = ""
 
 _IN_TERM = arrays.byte_set((string.ascii_letters + string.digits).encode() + bytes(range(128, 256)))
+_KIND = "impact index"
 _LISTS = "shard long, term string, size int, documents binary, impacts binary, doc_ids array<long>"
 
 
@@ -60,6 +61,16 @@ class ImpactIndex:
     lists: DataFrame
     documents: int
 
+    def save(self, path: str) -> None:
+        """Keep the index in the new folder ``path``, for searches in later sessions."""
+        stored.write(self.lists, path, _KIND, documents=self.documents)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ImpactIndex:
+        """A saved index. Searching it reads no document."""
+        lists, facts = stored.read(spark, path, _KIND)
+        return cls(lists, **facts)
+
     def weight(self, holders: Column) -> Column:
         """The inverse document frequency, in whole thousandths, of a term that so many documents hold."""
         return F.floor(1000 * F.log(F.lit(2.0 * self.documents + 2) / (2 * holders + 1)))

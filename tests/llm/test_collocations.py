@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spendloom.errors import SettingsError
 from spendloom.llm import collocations, count_streams, phrase_counts
-from spendloom.llm.collocations import CollocationSettings
+from spendloom.llm.collocations import CollocationSettings, CountedCorpus
 from spendloom.sources.schemas import local_rows
 from tests.llm.samples import ODD_TEXTS, with_extra_columns
 
@@ -102,6 +102,17 @@ def test_a_phrase_that_is_half_inside_a_longer_one_is_a_fragment(spark):
     ]
 
 
+def test_saved_counts_serve_stricter_settings_and_refuse_looser_ones(spark, tmp_path):
+    rows, path = made_up_rows(), str(tmp_path / "counts")
+    CountedCorpus.of(in_languages(spark, rows), CollocationSettings(4, min_count=2)).save(path)
+    counted, stricter = CountedCorpus.load(spark.newSession(), path), CollocationSettings(3, 5, fragment_percent=30)
+    expected = plain_collocations(rows, stricter)
+    assert expected and sorted(collocations.score_phrases(counted, stricter).collect()) == sorted(expected)
+    for looser in (CollocationSettings(5, min_count=2), CollocationSettings(4, min_count=1)):
+        with pytest.raises(SettingsError, match="up to 4 words seen 2 times"):
+            collocations.top_collocations(counted, settings=looser)
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     cases = [(10**15, 10**15, 10**15 + 1), (10**15, 10**15, 10**15), (3 * 10**12 + 1, 7 * 10**13, 9 * 10**14 + 5)]
     scores = [collocations.cut_score(*map(F.lit, case)) for case in cases]

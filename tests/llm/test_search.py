@@ -7,9 +7,11 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 
+from spendloom.errors import SpendloomError
 from spendloom.llm import arrays, impact_index, search
-from spendloom.llm.impact_index import Bm25
+from spendloom.llm.impact_index import Bm25, ImpactIndex
 from tests.llm.samples import ODD_TEXTS, frame, with_extra_columns, words
 
 
@@ -102,3 +104,20 @@ def test_nothing_to_find(spark, texts, asked):
 
 def test_length_norms_do_not_overflow():
     assert Bm25().norms(np.array([10**8]), 10**12, 10**15).tolist() == [50 + 5 * 10**6]
+
+
+@pytest.mark.parametrize("texts", [["red fox", "red red hen", None, "fox", "fox"], []], ids=["some", "none"])
+def test_a_saved_index_serves_another_session(spark, tmp_path, texts):
+    path, session, scoring = str(tmp_path / "index"), spark.newSession(), Bm25(12, 75)
+    index = impact_index.build_index(frame(spark, texts), scoring, shard_bytes=150)
+    index.save(path)
+    found = search.search(ImpactIndex.load(session, path), frame(session, ["Red fox"]), k=3, key="text")
+    assert sorted(found.collect()) == list(plain_search(list(enumerate(texts)), [("Red fox",) * 2], 3, scoring))
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        index.save(path)
+
+
+def test_an_index_whose_save_stopped_is_refused(spark, tmp_path):
+    impact_index.build_index(frame(spark, ["red fox"])).lists.write.parquet(path := str(tmp_path / "index"))
+    with pytest.raises(SpendloomError, match="no complete impact index"):
+        ImpactIndex.load(spark, path)
