@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from spendloom.operators import line_items
 from spendloom.plans.load_index import LoadIndex, load_id_from
@@ -38,12 +39,20 @@ def _statistics() -> list[Column]:
     return [F.count("*").alias("rows"), F.collect_set(F.struct(DAY, "ingest_date")).alias("arrivals")]
 
 
+def _doubles(*frames: DataFrame) -> set[str]:
+    return {name for rows in frames for name, kind in exports.amount_types(rows).items() if kind == DoubleType()}
+
+
 def _in_common_types(table: Table, items: DataFrame) -> DataFrame:
-    """Where a stored and a delivered amount cannot hold each other, both become one exact decimal."""
-    if not (recorded := table.recorded_schema()):
+    """Where a stored and a delivered amount cannot hold each other, both become one exact decimal.
+
+    That would round a double. An amount that has always been exact is therefore left for the table to refuse one.
+    """
+    if not (recorded := table.recorded_schemas()):
         return items
-    stored = schemas.no_rows(table.spark, recorded)
-    if not (at_odds := exports.amounts_at_odds(stored, items)):
+    stored, *earlier = (schemas.no_rows(table.spark, schema) for schema in recorded)
+    at_odds = exports.amounts_at_odds(stored, items)
+    if not at_odds or _doubles(items) - _doubles(stored, *earlier):
         return items
     # A stored type that will do is kept, or two exports of different types would change it back and forth.
     known = exports.amount_types(stored)

@@ -115,9 +115,10 @@ class Table:
         schema = self._recorded_schema.get() if self.evolves else self.exists() and self.schema
         return bool(schema) and schemas.parse(schema).simpleString() == rows.schema.simpleString()
 
-    def recorded_schema(self) -> str | None:
-        """What the files of an evolving table hold together, or None before its first write."""
-        return self._recorded_schema.get()
+    def recorded_schemas(self) -> list[str]:
+        """The current schema of an evolving table, and then those that it has left behind. Empty before a write."""
+        current = self._recorded_schema.get()
+        return [current, *(self._earlier_writes.get() or ())] if current else []
 
     def retype(self, schema: str) -> None:
         """Give fields of an evolving table other types. No file is rewritten: `read` converts the older ones."""

@@ -26,7 +26,7 @@ def scans(table):
 
 @pytest.mark.parametrize(
     ("before", "after", "schemas_read"),
-    [("double", "decimal(38,9)", 2), ("decimal(38,6)", "decimal(38,9)", 2), ("decimal(18,6)", "double", 1)],
+    [("double", "decimal(38,9)", 2), ("decimal(38,6)", "decimal(38,9)", 2), ("decimal(18,6)", "decimal(18,9)", 1)],
 )
 def test_no_digit_is_lost_and_no_file_rewritten(spark, warehouse, before, after, schemas_read):
     table, old, new = warehouse.usage_detail, Decimal("1.000001"), Decimal("2.000000002")
@@ -56,8 +56,9 @@ def test_compaction_withdrawal_and_full_refresh_work_across_the_change(spark, wa
     assert values(table.read(), "cost") == [1.5, 2.5] and scans(table) == 1
 
 
-def test_exports_of_different_types_settle_on_one(spark, warehouse):
-    kinds = {MAIN_EXPORT: "decimal(38,6)", "acquired": "decimal(38,9)"}
+@pytest.mark.parametrize("main_kind", ["decimal(38,6)", "double"])
+def test_exports_of_different_types_settle_on_one(spark, warehouse, main_kind):
+    kinds = {MAIN_EXPORT: main_kind, "acquired": "decimal(38,9)"}
     for day in (1, 2, 3):
         refresh.load_exports(warehouse, {name: delivered_as(spark, kind, day, day) for name, kind in kinds.items()}, ())
     assert values(warehouse.usage_detail.read(), "cost") == [1, 1, 2, 2, 3, 3] and scans(warehouse.usage_detail) == 2
