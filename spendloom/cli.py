@@ -24,10 +24,11 @@ from spendloom.plans.run_log import Run
 from spendloom.plans.warehouse import DAY, Warehouse, stored
 from spendloom.queries.catalogue import all_queries
 from spendloom.session import build_session
-from spendloom.sources import exports, files, schemas
+from spendloom.sources import exports, schemas
 from spendloom.sources.json_lines import JsonExport
 from spendloom.sources.tables import LOAD_ID
 from spendloom.streaming import alerts, anomaly_flags, billing, recommendations, runner
+from spendloom.streaming.inbox import Inbox
 
 Job = Callable[[SparkSession, Namespace], None]
 
@@ -217,14 +218,15 @@ STREAMS = {
 
 
 def run_stream(spark: SparkSession, args: Namespace) -> None:
-    """Process the Parquet files that have arrived in a folder since the last time."""
+    """Process the files that have arrived in a folder since the last time."""
     schema, start = STREAMS[args.stream]
-    if args.like:
-        schema = exports.read_source(spark, args.like).schema.toDDL()
-    elif schema == schemas.BILLING_EXPORT:
-        # A running stream keeps its schema, so fields and digits that an export gains are taken up at the next start.
-        schema = files.covering_schema(spark, args.inbox) or schema
-    rows = runner.arriving_files(spark, args.inbox, schema, args.max_files)
+    if schema == schemas.BILLING_EXPORT and not args.like:
+        rows = Inbox(*_export_sources(args, args.inbox), args.max_files)
+    elif args.inbox.startswith(_JSON_PREFIX):
+        raise SpendloomError("only a billing export can be streamed as JSON lines, and only without --like")
+    else:
+        schema = exports.read_source(spark, args.like).schema.toDDL() if args.like else schema
+        rows = runner.arriving_files(spark, args.inbox, schema, args.max_files)
     continuous = runner.Continuous(args.every, _now) if args.every else None
     start(_warehouse(spark, args), rows, continuous=continuous).awaitTermination()
 
@@ -348,7 +350,7 @@ def _parser() -> ArgumentParser:
 
     options = command("stream", run_stream)
     options.add_argument("stream", choices=STREAMS)
-    options.add_argument("--inbox", required=True, help="folder in which the files arrive")
+    options.add_argument("--inbox", required=True, help=f"folder in which Parquet files arrive, or {_JSON_PREFIX}FOLDER")
     options.add_argument("--like", metavar="SOURCE", help="the files have this source's schema, not the usual one")
     options.add_argument("--max-files", type=int, help="files per batch (default: all that have arrived)")
     options.add_argument("--every", metavar="INTERVAL", help="keep running and look this often, as in '10 minutes'")

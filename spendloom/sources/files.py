@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import cache
 from urllib.parse import unquote
 
@@ -18,8 +18,6 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from spendloom.sources import schemas
-
 # For some partition columns, whether the folder with this value is to be read.
 FolderTests = Mapping[str, Callable[[str], bool]]
 
@@ -33,7 +31,7 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in found or ()]
 
 
-def _literal(path: str) -> str:
+def literal(path: str) -> str:
     """A pattern that matches just ``path``."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
@@ -44,7 +42,7 @@ def _wanted(paths: list[str], tests: FolderTests) -> list[str]:
     def passes(path: str) -> bool:
         return all(tests[name](value) for name, value in _PARTITION.findall(f"{path}/") if name in tests)
 
-    return [_literal(path) for path in sorted(filter(passes, paths)) or sorted(paths)[-1:]]
+    return [literal(path) for path in sorted(filter(passes, paths)) or sorted(paths)[-1:]]
 
 
 def top_folders(spark: SparkSession, source: str, **tests: Callable[[str], bool]) -> list[str]:
@@ -86,7 +84,15 @@ def read_by_schema(spark: SparkSession, source: str, **tests: Callable[[str], bo
     files = _data_files(spark, source, tests)
     if len(files) <= 1 and not any(map(_PARTITION.search, files)):
         return [spark.read.parquet(source)]
+    return _by_schema(spark, source, files)
+
+
+def read_named(spark: SparkSession, source: str, paths: Iterable[str]) -> list[DataFrame]:
+    """`read_by_schema` for just these files under ``source``."""
+    return _by_schema(spark, source, [literal(path) for path in sorted(paths)])
 
+
+def _by_schema(spark: SparkSession, source: str, files: list[str]) -> list[DataFrame]:
     @cache
     def schema_of(*paths: str) -> StructType:
         return spark.read.option("mergeSchema", "true").parquet(*paths).schema
@@ -97,10 +103,3 @@ def read_by_schema(spark: SparkSession, source: str, **tests: Callable[[str], bo
     # Partition columns are those below the source. A pattern that matches several paths has none.
     options = {"basePath": roots[0]} if len(roots) == 1 and glob(spark, f"{source}/*=*") else {}
     return [spark.read.schema(schema).options(**options).parquet(*paths) for schema, paths in groups.items()]
-
-
-def covering_schema(spark: SparkSession, folder: str) -> str | None:
-    """The one schema under which all Parquet files now in ``folder`` read unchanged, or None if it has none."""
-    if not _data_files(spark, folder, {}):
-        return None
-    return schemas.covering(spark, *[part.schema.toDDL() for part in read_by_schema(spark, folder)])

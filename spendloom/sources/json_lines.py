@@ -7,6 +7,7 @@ the lines themselves, and get one of three types that do not depend on the day's
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -26,7 +27,7 @@ from pyspark.sql.types import (
 from spendloom.errors import SchemaError
 from spendloom.functions.json_values import STRICT_JSON, is_json_object
 from spendloom.functions.money import WIDE_AMOUNT
-from spendloom.session import materialize
+from spendloom.session import materialize_observed
 from spendloom.sources import files, schemas
 from spendloom.sources.tables import Table
 
@@ -54,13 +55,23 @@ class JsonExport:
     def delivered_since(self, spark: SparkSession, since: date | None) -> JsonDelivery:
         return load_json_export(spark, self.source, self.quarantine, since, self.amount_type, further_fields=True)
 
+    def delivered_in(self, spark: SparkSession, paths: Sequence[str]) -> JsonDelivery:
+        """Just these files. A broken line that an earlier file of the same day had too is not set aside again."""
+        lines = _lines(spark, self.source, [files.literal(path) for path in paths])
+        return _delivery(lines, self.quarantine, self.amount_type, further_fields=True)
 
-def _lines(spark: SparkSession, source: str, since: date | None) -> DataFrame:
-    """The lines that are not blank. Earlier day folders are not even listed."""
+
+def _lines(spark: SparkSession, source: str, paths: list[str]) -> DataFrame:
+    """The lines that are not blank, in some files or folders of ``source``."""
+    lines = spark.read.schema("value string, ingest_date date").option("basePath", source).text(paths)
+    return lines.where(F.col("value").rlike(r"\S"))
+
+
+def _lines_since(spark: SparkSession, source: str, since: date | None) -> DataFrame:
+    """Earlier day folders are not even listed."""
     folders = files.top_folders(spark, source, ingest_date=lambda day: since is None or day >= since.isoformat())
-    lines = spark.read.schema("value string, ingest_date date").option("basePath", source).text(folders)
-    wanted = lines if since is None else lines.where(F.col("ingest_date") >= since)
-    return wanted.where(F.col("value").rlike(r"\S"))
+    lines = _lines(spark, source, folders)
+    return lines if since is None else lines.where(F.col("ingest_date") >= since)
 
 
 def _parsed(lines: DataFrame, fields: StructType) -> DataFrame:
@@ -118,14 +129,20 @@ def load_json_export(
     With ``further_fields``, a first pass over all lines finds the undeclared fields, at any depth, and they are kept.
     Their numbers are read like amounts, and a field whose values are of several kinds as JSON text.
     """
-    lines = _lines(spark, source, since)
+    return _delivery(_lines_since(spark, source, since), quarantine, amount_type, further_fields)
+
+
+def _delivery(lines: DataFrame, quarantine: str, amount_type: str, further_fields: bool) -> JsonDelivery:
+    spark = lines.sparkSession
     fields = _without_ingest_day(schemas.parse(schemas.BILLING_EXPORT.replace(schemas.EXPORT_AMOUNT, amount_type)))
     if further_fields:
         fields = _without_ingest_day(_extended(fields, _delivered_shape(lines, fields), DataType.fromDDL(amount_type)))
     columns = [F.col("item")[name].alias(name) for name in fields.names]
-    parsed = materialize(_parsed(lines, fields).select(*columns, "ingest_date", BROKEN_LINE))
-    broken = unseen = parsed.where(F.col(BROKEN_LINE).isNotNull()).select("ingest_date", BROKEN_LINE)
-    if Table(spark, quarantine).exists():
-        unseen = broken.exceptAll(spark.read.schema(broken.schema).json(quarantine))
-    unseen.write.mode("append").json(quarantine)
+    rows = _parsed(lines, fields).select(*columns, "ingest_date", BROKEN_LINE)
+    parsed, seen = materialize_observed(rows, F.count(BROKEN_LINE).alias("broken"))
+    broken = parsed.where(F.col(BROKEN_LINE).isNotNull()).select("ingest_date", BROKEN_LINE)
+    if not Table(spark, quarantine).exists():
+        broken.write.mode("append").json(quarantine)
+    elif seen["broken"]:
+        broken.exceptAll(spark.read.schema(broken.schema).json(quarantine)).write.mode("append").json(quarantine)
     return JsonDelivery(items=parsed.where(F.col(BROKEN_LINE).isNull()).drop(BROKEN_LINE), broken_lines=broken)

@@ -16,8 +16,7 @@ from spendloom.operators.pruning import days_of
 from spendloom.operators.series import COST, DAY, PROJECT, PROJECT_DAY
 from spendloom.plans.warehouse import Warehouse
 from spendloom.session import materialize
-from spendloom.sources import exports
-from spendloom.streaming import runner
+from spendloom.streaming import inbox, runner
 
 
 def store_bands(warehouse: Warehouse, spend: DataFrame) -> None:
@@ -28,7 +27,8 @@ def store_bands(warehouse: Warehouse, spend: DataFrame) -> None:
 def _add_batch(warehouse: Warehouse, items: DataFrame, load_id: str) -> None:
     """Add a batch to the running totals of its months, unless they have it already, and check those months again."""
     settings, running = warehouse.settings, warehouse.running_spend
-    costs = summary.with_net_cost(line_items.cost_rows(items), settings.net_cost)
+    dated = line_items.with_usage_day(items, settings.time_zone)
+    costs = summary.with_net_cost(line_items.cost_rows(dated), settings.net_cost)
     arrivals = materialize(
         costs.where(F.col(PROJECT).isNotNull() & (F.col(DAY) >= settings.first_spend_day))
         .groupBy(*PROJECT_DAY, usage_month())
@@ -51,7 +51,10 @@ def _add_batch(warehouse: Warehouse, items: DataFrame, load_id: str) -> None:
 
 
 def stream_anomaly_flags(
-    warehouse: Warehouse, export: DataFrame, through: date | None = None, continuous: runner.Continuous | None = None
+    warehouse: Warehouse,
+    export: inbox.Arrivals,
+    through: date | None = None,
+    continuous: runner.Continuous | None = None,
 ) -> StreamingQuery:
     """Keep ``anomaly_flags`` equal to the project-days whose running net cost is above their stored band.
 
@@ -61,7 +64,4 @@ def stream_anomaly_flags(
     """
     if not warehouse.weekday_bands.exists():
         raise SpendloomError(f"{warehouse.weekday_bands.path} does not exist; train, or store the bands, first")
-    settings = warehouse.settings
-    arrived = line_items.ingested(exports.billing_export(export), settings.start_date, through)
-    items = line_items.with_usage_day(arrived, settings.time_zone)
-    return runner.start(items, warehouse, "anomaly-flags", _add_batch, continuous)
+    return inbox.start(export, warehouse, "anomaly-flags", _add_batch, through, continuous)

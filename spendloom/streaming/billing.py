@@ -8,17 +8,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from spendloom.operators import line_items
 from spendloom.plans import detail, run_log
 from spendloom.plans.rebuild import ALL_STAGES, Stage, run_stages
 from spendloom.plans.warehouse import Warehouse
-from spendloom.sources import exports
-from spendloom.streaming import runner
+from spendloom.streaming import inbox, runner
 
 
 def stream_billing_export(
     warehouse: Warehouse,
-    export: DataFrame,
+    export: inbox.Arrivals,
     stages: Sequence[Stage] = ALL_STAGES,
     through: date | None = None,
     continuous: runner.Continuous | None = None,
@@ -37,5 +35,4 @@ def stream_billing_export(
             run.note(detail.append(warehouse, batch, load_id))
             run_stages(warehouse, stages, run.usage_days)
 
-    items = line_items.ingested(exports.billing_export(export), warehouse.settings.start_date, through)
-    return runner.start(items, warehouse, "billing", load, continuous)
+    return inbox.start(export, warehouse, "billing", load, through, continuous)

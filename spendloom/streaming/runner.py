@@ -7,13 +7,15 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from spendloom.plans.warehouse import Warehouse
 
 # Stores one batch. The third argument is its load id, which a replay of the batch receives again.
 BatchWriter = Callable[[Warehouse, DataFrame, str], None]
 
+_FILE_FACTS = "path string, modificationTime timestamp, length long, content binary"
+
 
 @dataclass(frozen=True)
 class Continuous:
@@ -23,11 +25,21 @@ class Continuous:
     clock: Callable[[], datetime]
 
 
-def arriving_files(spark: SparkSession, folder: str, schema: str, max_files: int | None = None) -> DataFrame:
-    """The Parquet files that appear in ``folder``, under a declared schema, at most ``max_files`` per batch."""
+def _reader(spark: SparkSession, schema: str, max_files: int | None) -> DataStreamReader:
     # By default, Spark would pass over a file that was written a week before the newest one it has seen.
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(folder)
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+
+
+def arriving_files(spark: SparkSession, folder: str, schema: str, max_files: int | None = None) -> DataFrame:
+    """The Parquet files that appear in ``folder``, under a declared schema, at most ``max_files`` per batch."""
+    return _reader(spark, schema, max_files).parquet(folder)
+
+
+def arriving_names(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """The ``path`` of every file that appears in ``folder`` and is not empty. None of them is opened."""
+    reader = _reader(spark, _FILE_FACTS, max_files).format("binaryFile").option("recursiveFileLookup", "true")
+    return reader.load(folder).select("path")
 
 
 def start(
