@@ -87,14 +87,26 @@ def _months_in(period: Period) -> Column:
     return F.col("usage_month").between(*period.whole_months())
 
 
+def _invoices_of(period: Period, column: str = "month") -> Column:
+    return F.col(column).between(*(f"{day:%Y%m}" for day in period))
+
+
 _UNDATED = Grain(lambda _: F.lit(True))
 _DAYS = Grain(_days_in)
 _ANOMALY_DAYS = Grain(partial(_days_in, column="anomaly_date"))
 _DAYS_BESIDE_THEIR_MONTH = Grain(_days_in, Period.whole_months)
 _MONTHS = Grain(_months_in, Period.whole_months)
 _MONTHS_BESIDE_THE_LAST = Grain(_months_in, Period.with_month_before)
-# An invoice can bring in usage of any age.
-_INVOICE_MONTHS = Grain(lambda period: F.col("month").between(*(f"{day:%Y%m}" for day in period)), lambda _: None)
+_INVOICE_MONTHS = Grain(_invoices_of, Period.whole_months)
+
+
+def _invoice_bridge(data: StoredDays) -> DataFrame:
+    """An invoice can bring in usage of any age. On other days, the scan skips the row groups that lack its month."""
+    costs = data.costs
+    if data.period:
+        other_days = StoredDays(data.warehouse).costs.where(~_days_in(data.period))
+        costs = costs.unionByName(other_days.where(_invoices_of(data.period, "invoice_month")))
+    return allocation.invoice_bridge(costs)
 
 
 def _monthly_credits(data: StoredDays) -> DataFrame:
@@ -137,7 +149,7 @@ REPORTS: dict[str, tuple[Grain, Callable[[StoredDays], DataFrame]]] = {
     "daily_health": (_DAYS, lambda data: quality.daily_health(data.costs)),
     "daily_credits": (_DAYS, lambda data: credits.daily_credits(data.costs)),
     "monthly_credit_report": (_DAYS_BESIDE_THEIR_MONTH, _monthly_credits),
-    "invoice_month_close": (_INVOICE_MONTHS, lambda data: allocation.invoice_bridge(data.costs)),
+    "invoice_month_close": (_INVOICE_MONTHS, _invoice_bridge),
     "list_price_savings": (_MONTHS, lambda data: bridges.list_price_savings(data.items)),
     "cost_change_drivers": (_MONTHS_BESIDE_THE_LAST, _cost_changes),
     "net_cost_definitions": (_MONTHS, lambda data: allocation.net_cost_definitions(data.costs)),

@@ -6,11 +6,12 @@ import pytest
 
 from spendloom.errors import SpendloomError
 from spendloom.functions.periods import Period
+from spendloom.operators import summary
 from spendloom.plans import alerting, training, views
 from spendloom.plans.reports import Reports
 from spendloom.queries import catalogue, costs, forecasts
 from spendloom.queries.snapshot import Snapshot
-from tests.builders import october, values
+from tests.builders import item, items_of, october, values
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -54,6 +55,16 @@ def test_a_narrowed_report_holds_those_rows_of_the_full_one(summarized, name, pe
     assert {path.split("usage_start_date=")[1][:7] for path in narrowed.inputFiles()} == months_read
 
 
+def test_a_month_close_takes_only_its_own_invoice_from_other_days(spark, warehouse):
+    billed = [(-100, 1, "202506"), (-100, 2, "202510"), (-100, 4, None), (1, 8, "202510"), (9, 16, "202511")]
+    items = [item(day, cost, invoice={"month": month}) for day, cost, month in billed]
+    warehouse.daily_summary.overwrite(summary.daily_summary(items_of(spark, *items)))
+    close = Reports(warehouse, Period.parse("2025-10-02"))["invoice_month_close"]
+    assert values(close) == [("account", "202510", 24, 16, 2, 10)]
+    plan = spark._jvm.PythonSQLUtils.explainString(close._jdf.queryExecution(), "formatted")
+    assert "GreaterThanOrEqual(invoice_month,202510), LessThanOrEqual(invoice_month,202510)" in plan
+
+
 def test_a_report_without_dates_totals_the_period_itself(summarized):
     reports = Reports(summarized, (october(3), october(4)))
     by_service, by_day = (values(reports[name], "total_cost") for name in ("service_category_spend", "daily_health"))
