@@ -263,6 +263,11 @@ def run_reconcile(spark: SparkSession, args: Namespace) -> None:
         _deliver(quality.reconcile_cost(line_items.flatten(items), costs), args.output)
 
 
+def run_trail(spark: SparkSession, args: Namespace) -> None:
+    """Show where each day's cost stands between the exports and the summary, and what would close a gap."""
+    _deliver(repair.cost_trail(StoredDays(_warehouse(spark, args), args.period), _exports(args)), args.output)
+
+
 def run_deliveries(spark: SparkSession, args: Namespace) -> None:
     """Find the loaded ingest days that an export has since added to or restated."""
     _deliver(repair.changed_deliveries(_warehouse(spark, args), _exports(args), args.since), args.output)
@@ -371,6 +376,10 @@ def _parser() -> ArgumentParser:
     options.add_argument("--output", required=True, help="folder that gets a new Parquet folder per report")
     options.add_argument("--period", type=Period.parse, help=_PERIOD_HELP)
 
+    options = export_command("trail", run_trail)
+    options.add_argument("--output", help=_OUTPUT_HELP)
+    options.add_argument("--period", type=Period.parse, help=_PERIOD_HELP)
+
     options = export_command("deliveries", run_deliveries)
     options.add_argument("--since", type=date.fromisoformat, help="first ingest day to compare")
     options.add_argument("--output", help=_OUTPUT_HELP)

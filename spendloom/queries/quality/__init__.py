@@ -7,8 +7,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.config import Settings
+from spendloom.functions.periods import Period
 from spendloom.operators import export_fields, line_items, quality, reconciliation, runs, summary
-from spendloom.plans import detail, run_log
+from spendloom.plans import detail, refresh, repair, run_log
+from spendloom.plans.load_index import MAIN_EXPORT
+from spendloom.plans.rebuild import SUMMARY_ONLY
+from spendloom.plans.reports import StoredDays
 from spendloom.queries.snapshot import DEFAULTS, Snapshot
 
 
@@ -83,6 +87,16 @@ def stale_summary_differences(
     return reconciliation.differences(*sides, "usage_start_date", "project_id", "service_description")
 
 
+def daily_cost_trail(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, days: tuple[date, date] | None = None
+) -> DataFrame:
+    """Each day's cost from the export to tables that stopped at the bookmark: what still waits, and what was lost."""
+    data = Snapshot(spark, folder, settings)
+    warehouse, export = data.new_warehouse(), data.checked_export()
+    refresh.adopt(warehouse, export, data.table("batch_log"), SUMMARY_ONLY)
+    return repair.cost_trail(StoredDays(warehouse, days and Period(*days)), {MAIN_EXPORT: export})
+
+
 def legacy_row_keys(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The older 17-field summary key, and where it merges different summary rows."""
     return summary.legacy_keys(Snapshot(spark, folder, settings).summary())

@@ -13,7 +13,7 @@ STORE_EVERY_DAY = {
     *(name for name, query in QUERIES.items() if query.__module__ == loads.__name__),
     *("label_table", "project_label_table", "system_label_table", "tag_table", "daily_summary", "reporting_view"),
     *("ingest_partition_counts", "reconcile_daily_cost", "reconcile_stale_summary", "stale_summary_differences"),
-    *("invoice_month_close", "multi_label_spend", "add_label_columns"),
+    *("invoice_month_close", "multi_label_spend", "add_label_columns", "daily_cost_trail"),
 }
 
 
