@@ -58,19 +58,32 @@ class Shard:
     least: np.ndarray
 
     def best(self, lists: np.ndarray, weights: np.ndarray, k: int, bar: int = 1) -> Found:
-        """The ``k`` best documents that score at least ``bar`` over ``lists``. Of equal ones, the first."""
-        cursors, ends = self.offsets[lists], self.offsets[lists + 1]
-        lower, is_unread = np.zeros(len(self.least), np.int64), np.ones((len(self.least), len(lists)), bool)
-        candidates, step = np.arange(len(self.least)), k
+        """The ``k`` best documents that score at least ``bar`` over ``lists``. Of equal ones, the first.
+
+        A list is *open* to a document until it falls below that document's least impact. An upper bound adds the
+        heads of all open lists, and takes off those in which the document was already seen. Only such sightings are
+        remembered, so the work space is that of the entries read, however many terms a query has.
+        """
+        cursors, ends, least = self.offsets[lists], self.offsets[lists + 1], np.maximum(self.least, 1)
+        lower, is_candidate = np.zeros(len(least), np.int64), np.ones(len(least), bool)
+        candidates, step = np.arange(len(least)), k
+        seen = seen_in = np.zeros(0, np.int64)
         while True:
             heads = np.where(cursors < ends, self.impacts[np.minimum(cursors, ends - 1)], 0)
-            # A list that has fallen below a document's least impact cannot hold it any more.
-            may_follow = is_unread[candidates] & (heads >= np.maximum(self.least[candidates, None], 1))
-            known = lower[candidates]
-            if len(known) >= k:
-                bar = max(bar, np.partition(known, -k)[-k])
-            in_reach = known + may_follow @ (weights * heads) >= bar
-            candidates, is_needed = candidates[in_reach], may_follow[in_reach].any(axis=0)
+            gains, rising = weights * heads, np.argsort(heads)
+            closed = np.searchsorted(heads[rising], least[candidates])
+            still_open = np.flatnonzero(is_candidate[seen] & (heads[seen_in] >= least[seen]))
+            seen, seen_in = seen[still_open], seen_in[still_open]
+            upper = lower.copy()
+            upper[candidates] += gains.sum() - arrays.offsets_of(gains[rising])[closed]
+            np.subtract.at(upper, seen, gains[seen_in])
+
+            if len(candidates) >= k:
+                bar = max(bar, np.partition(lower[candidates], -k)[-k])
+            is_candidate[candidates] = in_reach = upper[candidates] >= bar
+            candidates, open_to = candidates[in_reach], np.zeros(len(lists), np.int64)
+            open_to[rising] = np.bincount(closed[in_reach], minlength=len(lists) + 1).cumsum()[:-1]
+            is_needed = open_to > np.bincount(seen_in[is_candidate[seen]], minlength=len(lists))
             if not is_needed.any():
                 winners = candidates[np.argsort(-lower[candidates], kind="stable")[:k]]
                 return Found(winners, lower[winners], int((cursors - self.offsets[lists]).sum()))
@@ -78,8 +91,9 @@ class Shard:
             lengths = np.minimum(step, ends - cursors) * is_needed
             term, position = arrays.expand(lengths)
             entries = cursors[term] + position
-            np.add.at(lower, self.documents[entries], weights[term] * self.impacts[entries])
-            is_unread[self.documents[entries], term] = False
+            documents = self.documents[entries]
+            np.add.at(lower, documents, weights[term] * self.impacts[entries])
+            seen, seen_in = np.append(seen, documents), np.append(seen_in, term)
             cursors, step = cursors + lengths, step * _READ_GROWTH
 
 

@@ -1,6 +1,7 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -65,6 +66,20 @@ def test_reading_stops_once_the_result_is_certain():
     assert shard.best(lists, weights, k=2, bar=301).entries_read == 0
 
 
+def test_a_very_long_query_needs_no_cell_per_document_and_term():
+    size, generator = 10_000, np.random.default_rng(0)
+    documents, impacts = generator.permutation(size), generator.permutation(size) + 1
+    shard = search.Shard(documents, impacts, np.arange(size + 1), np.ones(size, np.int64))
+    tracemalloc.start()
+    try:
+        found = shard.best(np.arange(size), np.ones(size, np.int64), k=3)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found.documents.tolist() == documents[np.argsort(-impacts)[:3]].tolist()
+    assert peak < 500 * size
+
+
 @pytest.mark.parametrize(
     ("scoring", "shard_bytes", "block_bytes"),
     [(Bm25(), impact_index.SHARD_BYTES, search.QUERY_BLOCK_BYTES), (Bm25(12, 75), 1500, 6000)],
