@@ -12,8 +12,9 @@ import base64
 import codecs
 import os
 import re
+import unicodedata
 from collections.abc import Callable, Iterator, Mapping
-from functools import cached_property
+from functools import cache, cached_property
 from itertools import groupby, pairwise
 from pathlib import Path
 
@@ -33,6 +34,7 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 
 _BATCH_BYTES = 1 << 20
 _WORDS_PER_CALL = 256
+_LONG_WORD = 256
 
 
 def _byte_table() -> np.ndarray:
@@ -87,6 +89,27 @@ def library_tokenizer(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) ->
     return tokenizer
 
 
+@cache
+def _run_ends() -> re.Pattern:
+    """Where a run of letters or digits ends, by characters on which the oldest and the newest Unicode tables agree."""
+    kinds = {character: unicodedata.category(character)[0] for character in map(chr, range(1 << 16))}
+    settled = [character for character, kind in kinds.items() if unicodedata.ucd_3_2_0.category(character)[0] == kind]
+
+    def any_of(wanted: str) -> str:
+        return re.escape("".join(character for character in settled if kinds[character] in wanted))
+
+    followers = {"L": "MNPSZ", "N": "LMPSZ"}
+    return re.compile("|".join(rf"(?<=[{any_of(run)}])(?=[\t-\r{any_of(rest)}])" for run, rest in followers.items()))
+
+
+def cut_long_words(words: list[str]) -> list[str]:
+    """Cut text without spaces, such as Chinese or a list of numbers, at places where `SPLIT_PATTERN` cuts it anyway.
+
+    The library needs over a hundred bytes for each byte of a call.
+    """
+    return [part for word in words for part in (_run_ends().split(word) if len(word) > _LONG_WORD else (word,))]
+
+
 class ByteLevelCodec(BuiltPerWorker):
     """Encodes and decodes Arrow batches by the rank file at ``path``. Executors do not need the file.
 
@@ -185,7 +208,7 @@ class ByteLevelCodec(BuiltPerWorker):
         return PieceMemo(self._encode_words, max_bytes=32 << 20)
 
     def _encode_ordinary(self, words: list[str]) -> list[int]:
-        found = []
+        words, found = cut_long_words(words) if self._keeps_words_apart else words, []
         for start in range(0, len(words), _WORDS_PER_CALL):
             call = [words[start : start + _WORDS_PER_CALL]]
             found += self._library.encode_batch_fast(call, is_pretokenized=True, add_special_tokens=False)[0].ids

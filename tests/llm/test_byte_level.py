@@ -1,6 +1,7 @@
 import base64
 import random
 import sys
+from itertools import accumulate
 
 import pyarrow as pa
 import pytest
@@ -86,6 +87,20 @@ def test_ranks_in_any_order_over_two_letters(tmp_path, seed):
     assert ByteLevelCodec(path).encode(pa.array(texts)).to_pylist() == list(map(by_ranks(path).encode_ordinary, texts))
 
 
+@pytest.mark.parametrize("phrase", ["漢字かな、", "12345+", "ΟΔΟΣ's\N{NO-BREAK SPACE}\N{NO-BREAK SPACE}", "٣٤٥—"])
+def test_text_without_spaces_reaches_the_library_in_short_parts(codec, expected, phrase):
+    text = phrase * 5000
+    assert max(map(len, byte_level.cut_long_words([text]))) <= len(phrase)
+    assert codec.encode(pa.array([text])).to_pylist() == [expected.encode_ordinary(text)]
+
+
+def test_no_character_is_cut_off_where_the_library_would_not(library):
+    characters = (chr(point) for point in range(1 << 16) if not 0xD800 <= point < 0xE000)
+    text = "".join(f"a{character}!1{character}a{character}1" for character in characters)
+    piece_ends = {stop for _, (_, stop) in library.pre_tokenizer.pre_tokenize_str(text)}
+    assert set(accumulate(map(len, byte_level.cut_long_words([text])))) <= piece_ends
+
+
 def test_another_split_may_merge_across_words(tmp_path):
     path, pattern, texts = rank_file(tmp_path, [*BYTES, b"a ", b"a b"]), r"[^\n]+|\n", ["a b a\nb a b", ""]
     found = ByteLevelCodec(path, pattern).encode(pa.array(texts)).to_pylist()
