@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, LongType
 
+from spendloom import bundles
 from spendloom.config import NET_COST_FORMULA
 from spendloom.functions.entries import ENTRY_LISTS
 from spendloom.functions.keys import concatenated_key, row_key
@@ -72,13 +74,23 @@ def _aggregates(costs: DataFrame) -> list[Column]:
     ]
 
 
+def _summed(costs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cost rows added up by ``keys``, with the measures that they have as `exact_measure` gives them."""
+    # To carry the lists, Spark would aggregate by sorting the wide rows on both sides of a shuffle.
+    kinds = {
+        field.name: exact_type(field.dataType, is_quantity=field.name in USAGE_FIELDS)
+        for field in costs.schema
+        if field.name in MEASURES
+    }
+    return bundles.summed_by_day(costs, "usage_start_date", keys, kinds | {"line_items": LongType()})
+
+
 def daily_summary(items: DataFrame) -> DataFrame:
-    """Cost, credits by type and usage per combination of the 21 dimensions, under a unique ``pk``."""
-    # Carrying the lists makes Spark aggregate by sorting. A leading number adds no groups, but settles most
-    # comparisons without touching the long texts. It keeps a project's rows together, so shuffles compress well.
-    sort_prefix = F.shiftleft(F.hash("project_id").cast("long"), 31) + F.hash("sku_id", "all_labels")
-    costs = cost_rows(items)
-    summary = costs.groupBy(sort_prefix, *DIMENSIONS).agg(_key(), *_aggregates(costs))
+    """Cost, credits by type and usage per combination of the 21 dimensions, under a unique ``pk``.
+
+    The rows come gathered by usage day, so storing them takes no further shuffle. The days are counted at once.
+    """
+    summary = _summed(cost_rows(items), list(DIMENSIONS)).select(_key(), "*")
     return summary.selectExpr(*PUBLISHED_COLUMNS, "line_items", *[entries.column for entries in ENTRY_LISTS])
 
 

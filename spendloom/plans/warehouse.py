@@ -52,7 +52,9 @@ class Warehouse:
 
         # Cost reporting.
         self.usage_detail = self._by_load("usage_detail", f"{schemas.BILLING_EXPORT}, {DAY} date", DAY, evolves=True)
-        self.daily_summary = self._by_day("daily_summary", summary.SUMMARY_SCHEMA, cluster_by=_SUMMARY_ORDER)
+        self.daily_summary = self._by_day(
+            "daily_summary", summary.SUMMARY_SCHEMA, cluster_by=_SUMMARY_ORDER, rebalance=False
+        )
         self.project_daily_spend = self._table(
             "project_daily_spend", summary.PROJECT_SPEND_SCHEMA, DAY, cluster_by=("project_id",)
         )

@@ -77,6 +77,11 @@ def spread(rows: DataFrame, at_most: int | None = None) -> DataFrame:
     return rows.repartition(tasks if at_most is None else max(1, min(tasks, at_most)))
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of all the columns that Spark can hash, which deals rows out in the same way when a task is retried."""
+    return F.xxhash64(*[f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind])
+
+
 def salted(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Shuffle by ``columns``, whose groups must be few, like days. A large one is split as its size calls for."""
     group, count = F.xxhash64(*columns), F.col("count")
@@ -85,8 +90,7 @@ def salted(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     parts = F.ceil(F.greatest(count / _ROWS_PER_TASK, cores * count / sizes.agg(F.sum(count)).scalar()))
     entries = sizes.select(F.struct("group", parts).alias("entry"))
     parts_of = entries.agg(F.map_from_entries(F.collect_list("entry"))).scalar()
-    hashable = [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    salt = F.pmod(F.xxhash64(*hashable), F.try_element_at(parts_of, group))
+    salt = F.pmod(row_hash(rows), F.try_element_at(parts_of, group))
     return rows.withColumn(_SALT, salt).repartition(*columns, _SALT).drop(_SALT)
 
 
