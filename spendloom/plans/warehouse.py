@@ -51,7 +51,9 @@ class Warehouse:
         self.settings = settings
 
         # Cost reporting.
-        self.usage_detail = self._by_load("usage_detail", f"{schemas.BILLING_EXPORT}, {DAY} date", DAY, evolves=True)
+        self.usage_detail = self._by_load(
+            "usage_detail", f"{schemas.BILLING_EXPORT}, {DAY} date", DAY, evolves=True, wide=True
+        )
         self.daily_summary = self._by_day(
             "daily_summary", summary.SUMMARY_SCHEMA, cluster_by=_SUMMARY_ORDER, rebalance=False
         )

@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from spendloom import bundles
 from spendloom.errors import SpendloomError
 from spendloom.session import PARQUET_OPTIONS, run_concurrently, salted
 from spendloom.sources import retyped, schemas
@@ -62,6 +63,7 @@ class Table:
         cluster_by: Sort order within each file, which lets readers skip row groups.
         rebalance: Gather each partition's rows before writing; Spark splits oversized partitions
             again. Turn it off when the rows come straight from a table with the same layout.
+        wide: Gather the rows as `bundles`, by the first partition column, which must be a date.
         evolves: Rows may bring further fields and wider decimals. The table then records what all its files
             hold together, and is read and rewritten under that schema.
     """
@@ -73,6 +75,7 @@ class Table:
     cluster_by: tuple[str, ...] = ()
     rebalance: bool = True
     evolves: bool = False
+    wide: bool = False
 
     def rebalanced(self) -> Table:
         """The same table, for writing rows that do not come from one with its layout."""
@@ -257,7 +260,9 @@ class Table:
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         if self.partition_by and self.rebalance:
-            if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+            if self.wide:
+                rows = bundles.by_day(rows, self.partition_by[0])
+            elif rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
                 rows = rows.hint("rebalance", *self.partition_by)
             else:
                 # Spark would ignore the hint, and every task would write a file for every day.

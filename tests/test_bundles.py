@@ -9,7 +9,8 @@ from pyspark.sql.types import DecimalType
 
 from spendloom import bundles
 from spendloom.operators import summary
-from tests.builders import item, items_of, values
+from spendloom.plans import detail
+from tests.builders import data_files, export_of, item, items_of, october, values
 
 DAY = "date_add(DATE'2025-10-01', CAST({} AS int)) AS day"
 
@@ -64,3 +65,14 @@ def test_rows_of_any_shape_come_back_unchanged(spark):
     found = bundles.by_day(rows, "day")
     assert found.dtypes == rows.dtypes and sorted(found.toJSON().collect()) == sorted(rows.toJSON().collect())
     assert bundles.by_day(rows.where("false"), "day").count() == 0
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_line_items_are_stored_by_tasks_of_a_bounded_size(spark, warehouse, monkeypatch, adaptive):
+    monkeypatch.setattr(bundles, "ROWS_PER_TASK", 100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", adaptive)
+    export = export_of(session, item(1), item(None, arrives=1), *[item(2, cost) for cost in range(350)])
+    detail.reload(warehouse, export, october(22))
+    assert len(data_files(warehouse.usage_detail)) == 1 + 1 + 4
+    assert values(warehouse.usage_detail.read(), "cost") == values(export, "cost")
