@@ -126,7 +126,7 @@ class Warehouse:
 
     @property
     def label_tables(self) -> dict[str, Table]:
-        """They mirror the summary's files, as the wide table does, and so are written without a shuffle."""
+        """They are narrow and mirror the summary's files, and so are written without a shuffle."""
         return {
             name: self._by_day(name, ", ".join(["pk string", f"{DAY} date", *pivot.column_types()]), rebalance=False)
             for name, pivot in self.pivots.items()
@@ -136,7 +136,7 @@ class Warehouse:
     def wide_summary(self) -> Table:
         columns = [column for pivot in self.pivots.values() for column in pivot.column_types()]
         schema = ", ".join([summary.PUBLISHED_SCHEMA, *columns])
-        return self._by_day("wide_summary", schema, cluster_by=_SUMMARY_ORDER, rebalance=False)
+        return self._by_day("wide_summary", schema, cluster_by=_SUMMARY_ORDER, wide=True)
 
     @property
     def reporting_tables(self) -> dict[str, Table]:

@@ -26,6 +26,8 @@ LOAD_ID = "load_id"
 MERGED = "merged"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Spark's default codec leaves hexadecimal row keys at their full length, and six tables hold them.
+_FILE_OPTIONS = {**PARQUET_OPTIONS, "compression": "zstd"}
 _NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 # The values of a partition's columns, as they appear in its folder names.
@@ -218,7 +220,7 @@ class Table:
     def _put_merged(self, staged: Table, value: str | None, files: int) -> None:
         (outer,) = staged.partition_by
         writer = staged.read(**{outer: [value]}).drop(outer).coalesce(files).write.partitionBy(LOAD_ID)
-        writer.options(partitionOverwriteMode="static", **PARQUET_OPTIONS, **_NO_SUCCESS_FILE)
+        writer.options(partitionOverwriteMode="static", **_FILE_OPTIONS, **_NO_SUCCESS_FILE)
         writer.mode("overwrite").parquet(self._folder(_folder_value(value)))
 
     def _staged(self, *partition_by: str) -> Table:
@@ -278,7 +280,7 @@ class Table:
                 self._recorded_schema.set(schemas.covering(self.spark, *earlier, given))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.options(**PARQUET_OPTIONS).partitionBy(*self.partition_by)
+        return rows.write.options(**_FILE_OPTIONS).partitionBy(*self.partition_by)
 
     def _overwrite(self, rows: DataFrame, mode: str, metrics: Collection[Column]) -> Written:
         if mode == "dynamic":

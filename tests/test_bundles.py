@@ -9,7 +9,7 @@ from pyspark.sql.types import DecimalType
 
 from spendloom import bundles
 from spendloom.operators import summary
-from spendloom.plans import detail
+from spendloom.plans import detail, refresh
 from tests.builders import data_files, export_of, item, items_of, october, values
 
 DAY = "date_add(DATE'2025-10-01', CAST({} AS int)) AS day"
@@ -76,3 +76,11 @@ def test_line_items_are_stored_by_tasks_of_a_bounded_size(spark, warehouse, monk
     detail.reload(warehouse, export, october(22))
     assert len(data_files(warehouse.usage_detail)) == 1 + 1 + 4
     assert values(warehouse.usage_detail.read(), "cost") == values(export, "cost")
+
+
+def test_a_full_refresh_writes_wide_rows_in_bounded_tasks_and_compresses_row_keys(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(bundles, "ROWS_PER_TASK", 100)
+    refresh.full_refresh(warehouse, export_of(spark, *[item(2, project=f"p{number}") for number in range(250)]))
+    wide = warehouse.wide_summary
+    assert wide.read().count() == 250 and shuffles_only_bundles(wide._arranged(wide.read()))
+    assert {name.split(".")[-2] for name in data_files(warehouse.label_tables["tag_table"])} == {"zstd"}
