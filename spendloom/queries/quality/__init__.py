@@ -56,7 +56,8 @@ def ingest_partition_counts(
 
 def daily_health(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Summary rows and cost per day, in which a missing or doubled load stands out."""
-    return quality.daily_health(summary.summary_by_key(Snapshot(spark, folder, settings).items()))
+    items = Snapshot(spark, folder, settings).items()
+    return quality.daily_health(summary.summary_by_key(items, "total_cost", "total_credits"))
 
 
 def reconcile_daily_cost(

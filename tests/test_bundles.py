@@ -84,3 +84,10 @@ def test_a_full_refresh_writes_wide_rows_in_bounded_tasks_and_compresses_row_key
     wide = warehouse.wide_summary
     assert wide.read().count() == 250 and shuffles_only_bundles(wide._arranged(wide.read()))
     assert {name.split(".")[-2] for name in data_files(warehouse.label_tables["tag_table"])} == {"zstd"}
+
+
+def test_the_summary_by_key_has_the_summarys_figures_after_one_shuffle_of_bundles(spark):
+    items = items_of(spark, item(1, 2, credits=[("DISCOUNT", -1), ("PROMOTION", -1)]), item(1, 3), item(2, None))
+    by_key = summary.summary_by_key(items, "total_cost", "total_credits")
+    assert shuffles_only_bundles(by_key)
+    assert values(by_key) == values(summary.daily_summary(items), *by_key.columns)
