@@ -49,7 +49,7 @@ def wide_summary(spark: SparkSession, folder: str, settings: Settings = DEFAULTS
     """The summary with all label and tag columns, as stored for dashboards that should not join."""
     data = Snapshot(spark, folder, settings)
     warehouse = data.new_warehouse()
-    table = warehouse.wide_summary.rebalanced()
+    table = warehouse.wide_summary.unshuffled()
     table.overwrite(labels.wide_summary(data.summary(), warehouse.pivots.values()))
     return at_full_width(table.read())
 

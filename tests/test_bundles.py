@@ -10,6 +10,8 @@ from pyspark.sql.types import DecimalType
 from spendloom import bundles
 from spendloom.operators import summary
 from spendloom.plans import detail, refresh
+from spendloom.queries import labels
+from spendloom.sources.tables import Table
 from tests.builders import data_files, export_of, item, items_of, october, values
 
 DAY = "date_add(DATE'2025-10-01', CAST({} AS int)) AS day"
@@ -91,3 +93,17 @@ def test_the_summary_by_key_has_the_summarys_figures_after_one_shuffle_of_bundle
     by_key = summary.summary_by_key(items, "total_cost", "total_credits")
     assert shuffles_only_bundles(by_key)
     assert values(by_key) == values(summary.daily_summary(items), *by_key.columns)
+
+
+@pytest.fixture
+def folder(spark, tmp_path):
+    export_of(spark, item(1), item(1), item(2)).write.parquet(f"{tmp_path}/billing_export.parquet")
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize("query", [labels.wide_summary])
+def test_a_table_made_straight_from_the_export_is_stored_after_one_shuffle(spark, folder, monkeypatch, query):
+    written, writer = [], Table._writer
+    monkeypatch.setattr(Table, "_writer", lambda table, rows: written.append(rows) or writer(table, rows))
+    assert query(spark, folder).count() == 2
+    assert [shuffles_only_bundles(rows) for rows in written] == [True]
