@@ -20,8 +20,8 @@ LATER_COLUMNS = {
 
 def _stored_label_table(data: Snapshot, name: str) -> DataFrame:
     warehouse = data.new_warehouse()
-    table = warehouse.label_tables[name].rebalanced()
-    table.overwrite(labels.label_table(summary.summary_by_key(data.items()), warehouse.pivots[name]))
+    table, pivot = warehouse.label_tables[name], warehouse.pivots[name]
+    table.overwrite(labels.label_table(summary.summary_by_key(data.items(), pivot.entries.column), pivot))
     return table.read()
 
 

@@ -79,10 +79,6 @@ class Table:
     evolves: bool = False
     wide: bool = False
 
-    def rebalanced(self) -> Table:
-        """The same table, for writing rows that do not come from one with its layout."""
-        return replace(self, rebalance=True)
-
     def unshuffled(self) -> Table:
         """The same table, for writing rows that are gathered by partition already."""
         return replace(self, rebalance=False)
