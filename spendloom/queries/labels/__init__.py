@@ -6,6 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.config import ColumnKeys, Settings
+from spendloom.functions.entries import LABELS
 from spendloom.functions.money import at_full_width
 from spendloom.operators import allocation, labels, line_items, summary
 from spendloom.plans import label_columns, rebuild
@@ -77,7 +78,7 @@ def add_label_columns(
 
 def label_key_usage(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many summary rows use each resource label key."""
-    return labels.key_usage(summary.summary_by_key(Snapshot(spark, folder, settings).items()))
+    return labels.key_usage(summary.summary_by_key(Snapshot(spark, folder, settings).items(), LABELS.column))
 
 
 def label_key_cost(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -107,3 +107,9 @@ def test_a_table_made_straight_from_the_export_is_stored_after_one_shuffle(spark
     monkeypatch.setattr(Table, "_writer", lambda table, rows: written.append(rows) or writer(table, rows))
     assert query(spark, folder).count() == 2
     assert [shuffles_only_bundles(rows) for rows in written] == [True]
+
+
+def test_counting_label_keys_neither_sorts_line_items_nor_carries_their_costs(spark, folder):
+    usage = labels.label_key_usage(spark, folder)
+    assert "Sort" not in plan_of(usage) and "total_cost" not in plan_of(usage)
+    assert values(usage) == [("", 2)]
