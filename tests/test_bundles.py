@@ -101,7 +101,7 @@ def folder(spark, tmp_path):
     return str(tmp_path)
 
 
-@pytest.mark.parametrize("query", [labels.wide_summary, labels.project_label_table])
+@pytest.mark.parametrize("query", [labels.wide_summary, labels.project_label_table, labels.label_table])
 def test_a_table_made_straight_from_the_export_is_stored_after_one_shuffle(spark, folder, monkeypatch, query):
     written, writer = [], Table._writer
     monkeypatch.setattr(Table, "_writer", lambda table, rows: written.append(rows) or writer(table, rows))
