@@ -3,6 +3,9 @@
 A line item takes some tens of bytes in Parquet, but hundreds in a shuffle of rows and over a thousand in a sort. So the
 rows that go from one task to another travel together, as one bundle in Parquet's format. The days are counted first,
 and each gets as many tasks as its size calls for: more data makes more tasks, never larger ones.
+
+Bundles and files are small because a project's rows repeat its names and labels. A large day is therefore split between
+projects where it can be. Split row by row, every bundle and file would have to spell out every project anew.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +37,8 @@ ROWS_PER_TASK = 150_000
 _BYTES_AT_ONCE = 32 << 20
 _ROWS_PER_BATCH = 10_000
 _ROWS_WORTH_A_BUNDLE = 200
-_DAY, _HASH = "day", "hash"
+_SLICES_PER_DAY = 128
+_SLICE, _HASH = "slice", "hash"
 
 # Combines the rows of a table that belong together, and gives the result in parts.
 Combine = Callable[[pa.Table], Iterator[pa.Table]]
@@ -41,9 +46,9 @@ Combine = Callable[[pa.Table], Iterator[pa.Table]]
 
 @dataclass(frozen=True)
 class _Tasks:
-    """For each day number, ascending: the first task that receives its rows, and how many tasks share them."""
+    """For each run of slices, ascending: its start, the first task that receives it, and how many tasks share it."""
 
-    days: np.ndarray
+    starts: np.ndarray
     first: np.ndarray
     shares: np.ndarray
 
@@ -51,21 +56,36 @@ class _Tasks:
         return int(self.first[-1] + self.shares[-1])
 
     def of(self, rows: pa.Table) -> np.ndarray:
-        at = np.searchsorted(self.days, rows[_DAY].to_numpy()).clip(max=len(self.days) - 1)
+        at = (np.searchsorted(self.starts, rows[_SLICE].to_numpy(), side="right") - 1).clip(min=0)
         return self.first[at] + rows[_HASH].to_numpy() % self.shares[at]
 
 
-def _tasks_for(rows: DataFrame, day: Column) -> _Tasks:
-    """Small days share a task, and only a day that is too large for one is split."""
-    sizes = sorted(rows.groupBy(day).count().collect()) or [(0, 1)]
+def _slice_number(day: str, together: str | None) -> Column:
+    """Each day has a fixed number of slices, so the calendar bounds their count however many projects there are."""
+    start = F.coalesce(F.unix_date(day), F.lit(-(2**31))).cast("long") * _SLICES_PER_DAY
+    return start + F.pmod(F.xxhash64(together), F.lit(_SLICES_PER_DAY)) if together else start
+
+
+def _runs(rows: DataFrame, number: Column) -> Iterator[tuple[int, int]]:
+    """The start and size of each day that fits a task, and of each slice of the other days."""
+    counts = rows.groupBy(number.alias(_SLICE)).count().toArrow().sort_by(_SLICE).to_pydict()
+    for day, slices in groupby(zip(counts[_SLICE], counts["count"]), lambda entry: entry[0] // _SLICES_PER_DAY):
+        slices = list(slices)
+        size = sum(count for _, count in slices)
+        yield from slices if size > ROWS_PER_TASK else [(day * _SLICES_PER_DAY, size)]
+
+
+def _tasks_for(rows: DataFrame, number: Column) -> _Tasks:
+    """Small days and slices share a task, and only a slice that is too large for one is split row by row."""
+    sizes = list(_runs(rows, number)) or [(0, 1)]
     cores = rows.sparkSession.sparkContext.defaultParallelism
     capacity = min(ROWS_PER_TASK, math.ceil(sum(size for _, size in sizes) / cores))
     placed, first, shares, room = [], 0, 0, 0
-    for number, size in sizes:
+    for start, size in sizes:
         if size > room:
             first, shares, room = first + shares, math.ceil(size / ROWS_PER_TASK), capacity
         room -= size
-        placed.append((number, first, shares))
+        placed.append((start, first, shares))
     return _Tasks(*map(np.array, zip(*placed)))
 
 
@@ -110,7 +130,7 @@ def _buffered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 def _bundles(rows: pa.Table, tasks: _Tasks) -> pa.RecordBatch:
     """One bundle for each task that receives any of ``rows``."""
     receivers = tasks.of(rows)
-    rows = rows.drop_columns([_DAY, _HASH]).take(np.argsort(receivers, kind="stable"))
+    rows = rows.drop_columns([_SLICE, _HASH]).take(np.argsort(receivers, kind="stable"))
     receivers, sizes = np.unique(receivers, return_counts=True)
     packed = [_packed(rows.slice(end - size, size)) for end, size in zip(np.cumsum(sizes), sizes)]
     return pa.record_batch({"task": pa.array(receivers, pa.int32()), "bundle": pa.array(packed, pa.binary())})
@@ -134,28 +154,30 @@ def _strays_together(parts: Iterable[pa.Table], tasks: _Tasks) -> Iterator[pa.Ta
         yield pa.concat_tables(waiting)
 
 
-def _shuffled(rows: DataFrame, day: str, split_by: Column, combine: Combine | None = None) -> DataFrame:
-    """Bundles of ``rows``, whose columns are named by position. Rows of one day and ``split_by`` meet in one task."""
-    number = F.coalesce(F.unix_date(day), F.lit(-(2**31)))
+def _shuffled(rows: DataFrame, number: Column, split_by: Column, combine: Combine | None = None) -> DataFrame:
+    """Bundles of ``rows``, with columns named by position. Rows of one slice and ``split_by`` meet in one task."""
     tasks = _tasks_for(rows, number)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (pa.concat_tables(combine(held)) if combine else held for held in _buffered(batches))
         return (_bundles(part, tasks) for part in _strays_together(parts, tasks))
 
-    numbered = rows.select("*", number, split_by).toDF(*map(str, range(len(rows.columns))), _DAY, _HASH)
+    numbered = rows.select("*", number, split_by).toDF(*map(str, range(len(rows.columns))), _SLICE, _HASH)
     return numbered.mapInArrow(pack, "task int, bundle binary").repartitionById(len(tasks), F.col("task"))
 
 
-def by_day(rows: DataFrame, day: str) -> DataFrame:
-    """The same rows, with each value of the date column ``day`` in as few tasks as `ROWS_PER_TASK` allows."""
+def by_day(rows: DataFrame, day: str, together: str | None = None) -> DataFrame:
+    """The same rows, with each value of the date column ``day`` in one task, as far as `ROWS_PER_TASK` allows.
+
+    A larger day is split between the values of the field ``together``, and within one only if that is too large too.
+    """
     names = rows.columns
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for held in _buffered(_unpacked(batches)):
             yield from held.rename_columns(names).to_batches(_ROWS_PER_BATCH)
 
-    return _shuffled(rows, day, row_hash(rows)).mapInArrow(unpack, rows.schema.toNullable())
+    return _shuffled(rows, _slice_number(day, together), row_hash(rows)).mapInArrow(unpack, rows.schema.toNullable())
 
 
 def _narrowed(sums: pa.Array, kind: pa.DataType) -> pa.Array:
@@ -198,5 +220,5 @@ def summed_by_day(rows: DataFrame, day: str, keys: Sequence[str], amounts: Mappi
                 yield from part.rename_columns(names).to_batches()
 
     schema = StructType([StructField(field.name, amounts.get(field.name, field.dataType)) for field in rows.schema])
-    shuffled = _shuffled(rows, day, F.xxhash64(*keys), partial(add_up, amounts=subtotals))
+    shuffled = _shuffled(rows, _slice_number(day, None), F.xxhash64(*keys), partial(add_up, amounts=subtotals))
     return shuffled.mapInArrow(unpack, schema.toNullable())

@@ -129,10 +129,10 @@ def materialize(rows: DataFrame, **options: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_observed(rows: DataFrame, *metrics: Column) -> tuple[DataFrame, dict[str, object]]:
+def materialize_observed(rows: DataFrame, *metrics: Column, **options: str) -> tuple[DataFrame, dict[str, object]]:
     """`materialize` ``rows``, and take named aggregates of them on the way instead of in a job of their own."""
     observation = Observation()
-    return materialize(rows.observe(observation, *metrics)), dict(observation.get)
+    return materialize(rows.observe(observation, *metrics), **options), dict(observation.get)
 
 
 def run_concurrently(spark: SparkSession, *jobs: Callable[[], object]) -> None:

@@ -139,7 +139,7 @@ def _delivery(lines: DataFrame, quarantine: str, amount_type: str, further_field
         fields = _without_ingest_day(_extended(fields, _delivered_shape(lines, fields), DataType.fromDDL(amount_type)))
     columns = [F.col("item")[name].alias(name) for name in fields.names]
     rows = _parsed(lines, fields).select(*columns, "ingest_date", BROKEN_LINE)
-    parsed, seen = materialize_observed(rows, F.count(BROKEN_LINE).alias("broken"))
+    parsed, seen = materialize_observed(rows, F.count(BROKEN_LINE).alias("broken"), compression="zstd")
     broken = parsed.where(F.col(BROKEN_LINE).isNotNull()).select("ingest_date", BROKEN_LINE)
     if not Table(spark, quarantine).exists():
         broken.write.mode("append").json(quarantine)

@@ -91,3 +91,9 @@ def test_the_commands_take_a_json_export(spark, warehouse, deliver, capsys):
     assert "|   true|" in capsys.readouterr().out
     assert values(warehouse.usage_detail.read(), "cost", "currency") == [(5, "USD")]
     assert values(spark.read.json(f"{warehouse.root}/quarantine"), "broken_line") == ['{"cost": ']
+
+
+def test_parsed_lines_are_kept_as_tightly_compressed_as_stored_tables(spark, deliver):
+    items = exports.read_billing_export(spark, deliver(1, line(1, 1), line(1, 2)))
+    assert {path.split(".")[-2] for path in items.inputFiles()} == {"zstd"}
+    assert values(items, "cost") == [1, 2]
