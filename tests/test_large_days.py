@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendloom import bundles
+from spendloom.plans import detail
 from tests.builders import export_of, item, values
 
 PROJECTS, SKUS = 40, 8
@@ -32,3 +33,12 @@ def test_rows_without_a_project_are_split_too_when_they_do_not_fit_a_task(spark,
     rows = bundles.by_day(export, "ingest_date", "project.id")
     assert places_per_project(rows, "project.id", F.spark_partition_id())[None] == 3
     assert values(rows, "project.id", "cost") == values(export, "project.id", "cost")
+
+
+def files_per_project(rows, project):
+    return list(places_per_project(rows, project, F.input_file_name()).values())
+
+
+def test_a_load_stores_a_projects_day_in_one_file(warehouse, export):
+    detail.append(warehouse, export, "billing-000000")
+    assert files_per_project(warehouse.usage_detail.read(), "project.id") == [1] * PROJECTS
