@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendloom import bundles
-from spendloom.plans import detail
+from spendloom.plans import detail, rebuild, refresh
 from tests.builders import export_of, item, values
 
 PROJECTS, SKUS = 40, 8
@@ -42,3 +42,12 @@ def files_per_project(rows, project):
 def test_a_load_stores_a_projects_day_in_one_file(warehouse, export):
     detail.append(warehouse, export, "billing-000000")
     assert files_per_project(warehouse.usage_detail.read(), "project.id") == [1] * PROJECTS
+
+
+def test_late_rows_are_added_up_with_their_project_and_stored_with_it(spark, warehouse, export):
+    late = export_of(spark, item(2, 1000, arrives=9, project="p0", sku="s0"))
+    for delivered in (export, export.unionByName(late)):
+        refresh.load_increment(warehouse, delivered, rebuild.SUMMARY_ONLY)
+    stored = warehouse.daily_summary.read()
+    assert files_per_project(stored, "project_id") == [1] * PROJECTS
+    assert values(stored, "total_cost") == [*range(1, PROJECTS * SKUS), 1000]
