@@ -35,8 +35,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ROWS_PER_TASK = 150_000
 
 _BYTES_AT_ONCE = 32 << 20
+_BYTES_WAITING = 96 << 20
 _ROWS_PER_BATCH = 10_000
-_ROWS_WORTH_A_BUNDLE = 200
 _SLICES_PER_DAY = 128
 _SLICE, _HASH = "slice", "hash"
 
@@ -136,22 +136,19 @@ def _bundles(rows: pa.Table, tasks: _Tasks) -> pa.RecordBatch:
     return pa.record_batch({"task": pa.array(receivers, pa.int32()), "bundle": pa.array(packed, pa.binary())})
 
 
-def _strays_together(parts: Iterable[pa.Table], tasks: _Tasks) -> Iterator[pa.Table]:
-    """The same rows. Those too few for a bundle of their own, like late corrections, wait for more of their kind."""
-    waiting, size = [], 0
+def _fullest_first(parts: Iterable[pa.Table], tasks: _Tasks) -> Iterator[pa.Table]:
+    """The same rows. Small bundles compress badly, so rows wait, and only the fuller bundles leave to make room."""
+    waiting = None
     for rows in parts:
-        receivers = tasks.of(rows)
-        is_stray = np.bincount(receivers)[receivers] < _ROWS_WORTH_A_BUNDLE
-        if not is_stray.all():
-            yield rows.filter(~is_stray) if is_stray.any() else rows
-        if is_stray.any():
-            waiting.append(rows.filter(is_stray))
-            size += waiting[-1].nbytes
-        if size >= _BYTES_AT_ONCE:
-            yield pa.concat_tables(waiting)
-            waiting, size = [], 0
+        waiting = rows if waiting is None else pa.concat_tables([waiting, rows])
+        while waiting.nbytes >= _BYTES_WAITING:
+            receivers = tasks.of(waiting)
+            bundle_sizes = np.bincount(receivers)[receivers]
+            leaves = bundle_sizes >= np.median(bundle_sizes)
+            rows, waiting = waiting.filter(leaves), waiting.filter(~leaves).combine_chunks()
+            yield rows
     if waiting:
-        yield pa.concat_tables(waiting)
+        yield waiting
 
 
 def _shuffled(rows: DataFrame, number: Column, split_by: Column, combine: Combine | None = None) -> DataFrame:
@@ -160,7 +157,7 @@ def _shuffled(rows: DataFrame, number: Column, split_by: Column, combine: Combin
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (pa.concat_tables(combine(held)) if combine else held for held in _buffered(batches))
-        return (_bundles(part, tasks) for part in _strays_together(parts, tasks))
+        return (_bundles(part, tasks) for part in _fullest_first(parts, tasks))
 
     numbered = rows.select("*", number, split_by).toDF(*map(str, range(len(rows.columns))), _SLICE, _HASH)
     return numbered.mapInArrow(pack, "task int, bundle binary").repartitionById(len(tasks), F.col("task"))

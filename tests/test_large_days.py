@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spendloom import bundles
 from spendloom.plans import detail, rebuild, refresh
-from tests.builders import export_of, item, values
+from tests.builders import export_of, item, october, values
 
 PROJECTS, SKUS = 40, 8
 
@@ -51,3 +51,19 @@ def test_late_rows_are_added_up_with_their_project_and_stored_with_it(spark, war
     stored = warehouse.daily_summary.read()
     assert files_per_project(stored, "project_id") == [1] * PROJECTS
     assert values(stored, "total_cost") == [*range(1, PROJECTS * SKUS), 1000]
+
+
+def bundle_sizes(rows):
+    shuffled = bundles._shuffled(rows, bundles._slice_number("day", None), F.col("id"))
+    return values(shuffled.select(F.length("bundle")))
+
+
+def test_rows_for_many_tasks_wait_until_they_fill_their_bundles(spark, monkeypatch):
+    monkeypatch.setattr(bundles, "ROWS_PER_TASK", 10_000)
+    monkeypatch.setattr(bundles, "_BYTES_AT_ONCE", 1000)
+    rows = spark.range(60_000, numPartitions=1).withColumn("day", F.lit(october(2)))
+    assert len(bundle_sizes(rows)) == 6
+
+    monkeypatch.setattr(bundles, "_BYTES_WAITING", 600_000)
+    assert 6 < len(bundle_sizes(rows)) < 6 * 6
+    assert values(bundles.by_day(rows, "day"), "id") == list(range(60_000))
