@@ -38,6 +38,8 @@ _BYTES_AT_ONCE = 32 << 20
 _BYTES_WAITING = 96 << 20
 _ROWS_PER_BATCH = 10_000
 _SLICES_PER_DAY = 128
+# Arrow's default, level 1, looks back only half a megabyte, which is less than a few columns of a full bundle.
+_ZSTD_LEVEL = 6
 _SLICE, _HASH = "slice", "hash"
 
 # Combines the rows of a table that belong together, and gives the result in parts.
@@ -102,10 +104,10 @@ def _optional(field: pa.Field) -> pa.Field:
 
 
 def _packed(rows: pa.Table) -> bytes:
+    """Compressed as a whole, so that columns which repeat each other, like a list and its text, are paid for once."""
     sink, rows = pa.BufferOutputStream(), rows.cast(pa.schema(map(_optional, rows.schema)))
-    with pa.CompressedOutputStream(sink, "zstd") as stream:
-        pq.write_table(rows, stream, compression="none", write_statistics=False)
-    return sink.getvalue().to_pybytes()
+    pq.write_table(rows, sink, compression="none", write_statistics=False)
+    return pa.Codec("zstd", _ZSTD_LEVEL).compress(sink.getvalue(), asbytes=True)
 
 
 def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

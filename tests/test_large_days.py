@@ -67,3 +67,9 @@ def test_rows_for_many_tasks_wait_until_they_fill_their_bundles(spark, monkeypat
     monkeypatch.setattr(bundles, "_BYTES_WAITING", 600_000)
     assert 6 < len(bundle_sizes(rows)) < 6 * 6
     assert values(bundles.by_day(rows, "day"), "id") == list(range(60_000))
+
+
+def test_a_column_that_repeats_another_adds_little_to_a_full_bundle(spark):
+    rows = spark.range(20_000, numPartitions=1).withColumn("day", F.lit(october(2)))
+    named = rows.withColumn("name", F.md5(F.col("id").cast("string")))
+    assert sum(bundle_sizes(named.withColumn("again", F.col("name")))) < 1.1 * sum(bundle_sizes(named))
