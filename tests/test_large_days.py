@@ -1,11 +1,12 @@
 """A day that needs many tasks takes no more bytes per row, in the shuffle or in its files, than a small one."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from spendloom import bundles
 from spendloom.plans import detail, rebuild, refresh
-from tests.builders import export_of, item, october, values
+from tests.builders import data_files, export_of, item, october, values
 
 PROJECTS, SKUS = 40, 8
 
@@ -73,3 +74,15 @@ def test_a_column_that_repeats_another_adds_little_to_a_full_bundle(spark):
     rows = spark.range(20_000, numPartitions=1).withColumn("day", F.lit(october(2)))
     named = rows.withColumn("name", F.md5(F.col("id").cast("string")))
     assert sum(bundle_sizes(named.withColumn("again", F.col("name")))) < 1.1 * sum(bundle_sizes(named))
+
+
+def fields_with_a_dictionary(table):
+    groups = [pq.read_metadata(f"{table.path}/{name}").row_group(0) for name in data_files(table)]
+    chunks = [group.column(at) for group in groups for at in range(group.num_columns)]
+    return {chunk.path_in_schema for chunk in chunks if chunk.has_dictionary_page}
+
+
+def test_line_items_keep_dictionaries_for_names_but_not_for_money(spark, warehouse):
+    detail.append(warehouse, export_of(spark, *[item(2, 5, credits=[("DISCOUNT", -1)])] * 50), "billing-000000")
+    fields = fields_with_a_dictionary(warehouse.usage_detail)
+    assert fields & {"sku.id", "cost", "credits.list.element.amount"} == {"sku.id"}
