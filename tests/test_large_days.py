@@ -86,3 +86,8 @@ def test_line_items_keep_dictionaries_for_names_but_not_for_money(spark, warehou
     detail.append(warehouse, export_of(spark, *[item(2, 5, credits=[("DISCOUNT", -1)])] * 50), "billing-000000")
     fields = fields_with_a_dictionary(warehouse.usage_detail)
     assert fields & {"sku.id", "cost", "credits.list.element.amount"} == {"sku.id"}
+
+
+def test_the_wide_table_stores_a_projects_day_in_one_file(warehouse, export):
+    refresh.load_increment(warehouse, export, [rebuild.rebuild_summary, rebuild.rebuild_label_tables])
+    assert files_per_project(warehouse.wide_summary.read(), "project_id") == [1] * PROJECTS
