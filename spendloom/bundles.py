@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -21,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
@@ -41,6 +42,9 @@ _SLICES_PER_DAY = 128
 # Arrow's default, level 1, looks back only half a megabyte, which is less than a few columns of a full bundle.
 _ZSTD_LEVEL = 6
 _SLICE, _HASH = "slice", "hash"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+_NO_BYTE_LIMIT = str(2**31 - 1)
 
 # Combines the rows of a table that belong together, and gives the result in parts.
 Combine = Callable[[pa.Table], Iterator[pa.Table]]
@@ -165,6 +169,22 @@ def _shuffled(rows: DataFrame, number: Column, split_by: Column, combine: Combin
     return numbered.mapInArrow(pack, "task int, bundle binary").repartitionById(len(tasks), F.col("task"))
 
 
+@contextmanager
+def batched_by_rows(spark: SparkSession) -> Iterator[None]:
+    """Let this thread's jobs cut Arrow batches by their number of rows alone, unless the session sets its own limits.
+
+    To keep a limit in bytes, Spark measures every nested field anew after each row, which takes longer than copying it.
+    """
+    context = spark.sparkContext
+    earlier = context.getLocalProperty(_BATCH_BYTES)
+    if all(spark.conf.get(limit, None) is None for limit in (_BATCH_BYTES, _BATCH_ROWS)):
+        context.setLocalProperty(_BATCH_BYTES, _NO_BYTE_LIMIT)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_BATCH_BYTES, earlier)
+
+
 def by_day(rows: DataFrame, day: str, together: str | None = None) -> DataFrame:
     """The same rows, with each value of the date column ``day`` in one task, as far as `ROWS_PER_TASK` allows.
 

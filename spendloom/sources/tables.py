@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Collection
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -155,7 +156,7 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as new files, leaving the stored ones as they are."""
         self._evolve(rows)
-        self._writer(self._arranged(rows)).mode("append").parquet(self.path)
+        self._save(self._arranged(rows), "append")
 
     def overwrite(self, rows: DataFrame, *metrics: Column) -> Written:
         """Replace the whole table by ``rows``."""
@@ -290,6 +291,11 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.options(**self._file_options).partitionBy(*self.partition_by)
 
+    def _save(self, rows: DataFrame, mode: str, **options: str) -> None:
+        # Unpartitioned tables get no bundles, and their rows may come from texts of any length.
+        with bundles.batched_by_rows(rows.sparkSession) if self.partition_by else nullcontext():
+            self._writer(rows).mode(mode).options(**options).parquet(self.path)
+
     def _overwrite(self, rows: DataFrame, mode: str, metrics: Collection[Column]) -> Written:
         if mode == "dynamic":
             self._evolve(rows)
@@ -299,7 +305,7 @@ class Table:
         observed = self._arranged(rows).observe(
             observation, F.collect_set(partition.cast("array<string>")).alias("partitions"), *metrics
         )
-        self._writer(observed).mode("overwrite").option("partitionOverwriteMode", mode).parquet(self.path)
+        self._save(observed, "overwrite", partitionOverwriteMode=mode)
         if mode == "static" and self.evolves:
             if self._earlier_writes.get():
                 self._earlier_writes.set(None)

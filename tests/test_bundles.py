@@ -3,6 +3,7 @@
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -113,3 +114,16 @@ def test_counting_label_keys_neither_sorts_line_items_nor_carries_their_costs(sp
     usage = labels.label_key_usage(spark, folder)
     assert "Sort" not in plan_of(usage) and "total_cost" not in plan_of(usage)
     assert values(usage) == [("", 2)]
+
+
+@pytest.mark.parametrize(("configured", "in_tasks"), [(None, str(2**31 - 1)), ("1m", "1m")])
+def test_a_partitioned_write_measures_no_batch_in_bytes_unless_asked_to(spark, tmp_path, configured, in_tasks):
+    session, limit = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    if configured:
+        session.conf.set(limit, configured)
+    rows = session.range(1).withColumn("limit", F.udf(lambda: TaskContext.get().getLocalProperty(limit))())
+    for partition_by, expected in ((("id",), in_tasks), ((), configured)):
+        table = Table(session, f"{tmp_path}/{len(partition_by)}", partition_by=partition_by)
+        table.append(rows)
+        assert values(table.read(), "limit") == [expected]
+    assert session.conf.get(limit, None) == configured and spark.sparkContext.getLocalProperty(limit) is None
