@@ -225,11 +225,12 @@ class Table:
     def _put_merged(self, staged: Table, value: str | None, files: int) -> None:
         (outer,) = staged.partition_by
         writer = staged.read(**{outer: [value]}).drop(outer).coalesce(files).write.partitionBy(LOAD_ID)
-        writer.options(partitionOverwriteMode="static", **_FILE_OPTIONS, **_NO_SUCCESS_FILE)
+        writer.options(partitionOverwriteMode="static", **self._file_options, **_NO_SUCCESS_FILE)
         writer.mode("overwrite").parquet(self._folder(_folder_value(value)))
 
     def _staged(self, *partition_by: str) -> Table:
-        return Table(self.spark, f"{self.path}_staged", self._stored_schema(), partition_by, rebalance=False)
+        path = f"{self.path}_staged"
+        return Table(self.spark, path, self._stored_schema(), partition_by, rebalance=False, plain=self.plain)
 
     @property
     def _swap(self) -> Register:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendloom import bundles
-from spendloom.plans import detail, rebuild, refresh
+from spendloom.plans import compaction, detail, rebuild, refresh
 from tests.builders import data_files, export_of, item, october, values
 
 PROJECTS, SKUS = 40, 8
@@ -91,3 +91,10 @@ def test_line_items_keep_dictionaries_for_names_but_not_for_money(spark, warehou
 def test_the_wide_table_stores_a_projects_day_in_one_file(warehouse, export):
     refresh.load_increment(warehouse, export, [rebuild.rebuild_summary, rebuild.rebuild_label_tables])
     assert files_per_project(warehouse.wide_summary.read(), "project_id") == [1] * PROJECTS
+
+
+def test_compaction_builds_no_dictionaries_for_money_either(spark, warehouse):
+    for day in (2, 3):
+        refresh.load_increment(warehouse, export_of(spark, *[item(2, 5, arrives=day)] * 50), stages=())
+    assert compaction.compact(warehouse).days == 1
+    assert fields_with_a_dictionary(warehouse.usage_detail) & {"sku.id", "cost"} == {"sku.id"}
