@@ -147,11 +147,16 @@ def read_billing_export(spark: SparkSession, *sources: Source, since: date | Non
     return items if since is None else items.where(F.col("ingest_date") >= since)
 
 
-def read_export_files(spark: SparkSession, source: Source, paths: Sequence[str]) -> DataFrame:
-    """The line items in some files of a Parquet folder or a `JsonExport`, with every value that those deliver."""
+def read_export_files(
+    spark: SparkSession, source: Source, paths: Sequence[str], schema: str | None = None
+) -> DataFrame:
+    """The line items in some files of a Parquet folder or a `JsonExport`, with every value that those deliver.
+
+    With ``schema``, Parquet files are read under that instead of their own.
+    """
     if isinstance(source, JsonExport):
         return billing_export(source.delivered_in(spark, paths).items)
-    return billing_export(_combined(files.read_named(spark, source, paths)))
+    return billing_export(_combined(files.read_named(spark, source, paths, schema)))
 
 
 def items_since(spark: SparkSession, export: Export, since: date) -> DataFrame:

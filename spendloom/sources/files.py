@@ -87,9 +87,10 @@ def read_by_schema(spark: SparkSession, source: str, **tests: Callable[[str], bo
     return _by_schema(spark, source, files)
 
 
-def read_named(spark: SparkSession, source: str, paths: Iterable[str]) -> list[DataFrame]:
-    """`read_by_schema` for just these files under ``source``."""
-    return _by_schema(spark, source, [literal(path) for path in sorted(paths)])
+def read_named(spark: SparkSession, source: str, paths: Iterable[str], schema: str | None = None) -> list[DataFrame]:
+    """`read_by_schema` for just these files under ``source``. With ``schema``, they are all read under that."""
+    files = [literal(path) for path in sorted(paths)]
+    return _read(spark, source, {schema: files}) if schema else _by_schema(spark, source, files)
 
 
 def _by_schema(spark: SparkSession, source: str, files: list[str]) -> list[DataFrame]:
@@ -97,9 +98,14 @@ def _by_schema(spark: SparkSession, source: str, files: list[str]) -> list[DataF
     def schema_of(*paths: str) -> StructType:
         return spark.read.option("mergeSchema", "true").parquet(*paths).schema
 
-    groups, roots = defaultdict(list), glob(spark, source)
+    groups = defaultdict(list)
     for schema, run in _runs(files, schema_of):
         groups[schema.toDDL()] += run
+    return _read(spark, source, groups)
+
+
+def _read(spark: SparkSession, source: str, groups: Mapping[str, list[str]]) -> list[DataFrame]:
+    roots = glob(spark, source)
     # Partition columns are those below the source. A pattern that matches several paths has none.
     options = {"basePath": roots[0]} if len(roots) == 1 and glob(spark, f"{source}/*=*") else {}
     return [spark.read.schema(schema).options(**options).parquet(*paths) for schema, paths in groups.items()]

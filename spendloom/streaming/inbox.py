@@ -22,10 +22,15 @@ from spendloom.streaming import runner
 
 @dataclass(frozen=True)
 class Inbox:
-    """A Parquet folder or a JSON export in which files arrive. A batch takes at most ``max_files`` of them."""
+    """A Parquet folder or a JSON export in which files arrive. A batch takes at most ``max_files`` of them.
+
+    With ``schema``, Parquet files are read under that alone, as by a stream of rows. Unlike such a stream's batch,
+    which decodes every field each time it is used, a batch of files lets each job read just the fields that it needs.
+    """
 
     source: exports.Source
     max_files: int | None = None
+    schema: str | None = None
 
     @property
     def folder(self) -> str:
@@ -57,7 +62,8 @@ def start(
 
     def write_files(warehouse: Warehouse, names: DataFrame, load_id: str) -> None:
         if paths := [path for (path,) in names.collect()]:
-            write(warehouse, wanted(exports.read_export_files(warehouse.spark, export.source, paths)), load_id)
+            items = exports.read_export_files(warehouse.spark, export.source, paths, export.schema)
+            write(warehouse, wanted(items), load_id)
 
     names = runner.arriving_names(warehouse.spark, export.folder, export.max_files)
     return runner.start(names, warehouse, name, write_files, continuous)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from spendloom.cli import main
+from spendloom.plans import detail
 from spendloom.plans.rebuild import SUMMARY_ONLY
 from spendloom.queries.snapshot import DEFAULTS
 from spendloom.sources import schemas
@@ -15,6 +16,7 @@ from spendloom.sources.tables import Table
 from spendloom.streaming import anomaly_flags, billing, runner
 from spendloom.streaming.inbox import Inbox
 from tests.builders import day_costs, export_of, item, october, spend_of, spoil, stop, values
+from tests.test_bundles import plan_of
 from tests.test_evolving_exports import deliver, newer, priced, write_files
 from tests.test_json_exports import line
 
@@ -100,3 +102,18 @@ def test_the_command_streams_json_for_billing_alone(warehouse, tmp_path):
     drop_lines(folder, 1, "part.json", line(1, 5))
     assert main(["stream", "billing", *options]) == 0
     assert day_costs(warehouse) == {october(1): 5} and Path(warehouse.root, "quarantine").exists()
+
+
+def test_an_inbox_with_a_schema_keeps_to_it_and_is_read_field_by_field(spark, warehouse, tmp_path, monkeypatch):
+    scans, append = [], detail.append
+
+    def watched(warehouse, batch, load_id):
+        scans.append(plan_of(batch.select("cost")).split("ReadSchema: ")[1].strip())
+        return append(warehouse, batch, load_id)
+
+    monkeypatch.setattr(detail, "append", watched)
+    folder = deliver(tmp_path / "inbox", export_of(spark, item(1, 2), item(1, 2)).selectExpr("*", "'USD' AS currency"))
+    billing.stream_billing_export(warehouse, Inbox(folder, schema=schemas.BILLING_EXPORT), ()).awaitTermination()
+    stored = warehouse.usage_detail.read()
+    assert values(stored, "cost", "ingest_date") == [(2, october(1))] * 2 and "currency" not in stored.columns
+    assert scans == ["struct<cost:decimal(18,6)>"]
