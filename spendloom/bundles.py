@@ -41,7 +41,7 @@ _ROWS_PER_BATCH = 10_000
 _SLICES_PER_DAY = 128
 # Arrow's default, level 1, looks back only half a megabyte, which is less than a few columns of a full bundle.
 _ZSTD_LEVEL = 6
-_SLICE, _HASH = "slice", "hash"
+_SLICE, _HASH, _LIKENESS = "slice", "hash", "likeness"
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 _NO_BYTE_LIMIT = str(2**31 - 1)
@@ -72,6 +72,15 @@ def _slice_number(day: str, together: str | None) -> Column:
     return start + F.pmod(F.xxhash64(together), F.lit(_SLICES_PER_DAY)) if together else start
 
 
+def _likeness(fields: Sequence[str]) -> Column:
+    """A number in whose order rows stand together by the first of ``fields``, within that by the second, and so on."""
+    number = F.lit(0).cast("long")
+    for field in fields:
+        room = 2 ** (62 // len(fields))
+        number = number * room + F.pmod(F.xxhash64(field), F.lit(room))
+    return number
+
+
 def _runs(rows: DataFrame, number: Column) -> Iterator[tuple[int, int]]:
     """The start and size of each day that fits a task, and of each slice of the other days."""
     counts = rows.groupBy(number.alias(_SLICE)).count().toArrow().sort_by(_SLICE).to_pydict()
@@ -136,7 +145,8 @@ def _buffered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 def _bundles(rows: pa.Table, tasks: _Tasks) -> pa.RecordBatch:
     """One bundle for each task that receives any of ``rows``."""
     receivers = tasks.of(rows)
-    rows = rows.drop_columns([_SLICE, _HASH]).take(np.argsort(receivers, kind="stable"))
+    order = np.lexsort((rows[_LIKENESS].to_numpy(), receivers))
+    rows = rows.drop_columns([_SLICE, _HASH, _LIKENESS]).take(order)
     receivers, sizes = np.unique(receivers, return_counts=True)
     packed = [_packed(rows.slice(end - size, size)) for end, size in zip(np.cumsum(sizes), sizes)]
     return pa.record_batch({"task": pa.array(receivers, pa.int32()), "bundle": pa.array(packed, pa.binary())})
@@ -157,7 +167,9 @@ def _fullest_first(parts: Iterable[pa.Table], tasks: _Tasks) -> Iterator[pa.Tabl
         yield waiting
 
 
-def _shuffled(rows: DataFrame, number: Column, split_by: Column, combine: Combine | None = None) -> DataFrame:
+def _shuffled(
+    rows: DataFrame, number: Column, split_by: Column, combine: Combine | None = None, alike: Sequence[str] = ()
+) -> DataFrame:
     """Bundles of ``rows``, with columns named by position. Rows of one slice and ``split_by`` meet in one task."""
     tasks = _tasks_for(rows, number)
 
@@ -165,7 +177,8 @@ def _shuffled(rows: DataFrame, number: Column, split_by: Column, combine: Combin
         parts = (pa.concat_tables(combine(held)) if combine else held for held in _buffered(batches))
         return (_bundles(part, tasks) for part in _fullest_first(parts, tasks))
 
-    numbered = rows.select("*", number, split_by).toDF(*map(str, range(len(rows.columns))), _SLICE, _HASH)
+    positions = map(str, range(len(rows.columns)))
+    numbered = rows.select("*", number, split_by, _likeness(alike)).toDF(*positions, _SLICE, _HASH, _LIKENESS)
     return numbered.mapInArrow(pack, "task int, bundle binary").repartitionById(len(tasks), F.col("task"))
 
 
@@ -185,10 +198,11 @@ def batched_by_rows(spark: SparkSession) -> Iterator[None]:
         context.setLocalProperty(_BATCH_BYTES, earlier)
 
 
-def by_day(rows: DataFrame, day: str, together: str | None = None) -> DataFrame:
+def by_day(rows: DataFrame, day: str, together: str | None = None, alike: Sequence[str] = ()) -> DataFrame:
     """The same rows, with each value of the date column ``day`` in one task, as far as `ROWS_PER_TASK` allows.
 
     A larger day is split between the values of the field ``together``, and within one only if that is too large too.
+    Rows that agree in the fields ``alike`` travel side by side, where what else they share compresses well.
     """
     names = rows.columns
 
@@ -196,7 +210,8 @@ def by_day(rows: DataFrame, day: str, together: str | None = None) -> DataFrame:
         for held in _buffered(_unpacked(batches)):
             yield from held.rename_columns(names).to_batches(_ROWS_PER_BATCH)
 
-    return _shuffled(rows, _slice_number(day, together), row_hash(rows)).mapInArrow(unpack, rows.schema.toNullable())
+    shuffled = _shuffled(rows, _slice_number(day, together), row_hash(rows), alike=alike)
+    return shuffled.mapInArrow(unpack, rows.schema.toNullable())
 
 
 def _narrowed(sums: pa.Array, kind: pa.DataType) -> pa.Array:

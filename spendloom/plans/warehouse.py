@@ -23,8 +23,11 @@ REPORTING_VIEW = "reporting_view"
 # The load under which rows taken over from an earlier deployment are stored.
 ADOPTED = "adopted"
 
+# In this order, a line item repeats most of the one before it, and so takes little room in any format.
+LINE_ITEM_ORDER = ("project.id", "sku.id", "resource.name")
 # How a table of whole line items is written.
 LINE_ITEM_LAYOUT = {
+    "cluster_by": LINE_ITEM_ORDER,
     "wide": True,
     "together": "project.id",
     "plain": (*COST_FIELDS.values(), "credits.list.element.amount"),

@@ -63,7 +63,7 @@ class Table:
     Attributes:
         schema: DDL of the columns. A declared table that has not been written yet reads as empty.
         partition_by: Folder columns. Their values must be dates, numbers or plain words.
-        cluster_by: Sort order within each file, which lets readers skip row groups.
+        cluster_by: Sort order within each file, which makes it smaller and lets readers skip row groups.
         rebalance: Gather each partition's rows before writing; Spark splits oversized partitions
             again. Turn it off when the rows come straight from a table with the same layout.
         wide: Gather the rows as `bundles`, by the first partition column, which must be a date.
@@ -269,7 +269,7 @@ class Table:
     def _arranged(self, rows: DataFrame) -> DataFrame:
         if self.partition_by and self.rebalance:
             if self.wide:
-                rows = bundles.by_day(rows, self.partition_by[0], self.together)
+                rows = bundles.by_day(rows, self.partition_by[0], self.together, self.cluster_by)
             elif rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
                 rows = rows.hint("rebalance", *self.partition_by)
             else:
