@@ -1,11 +1,15 @@
 """Loads shuffle, store and leave behind no more than their rows call for."""
 
+import time
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from spendloom import bundles
 from spendloom.plans import detail
+from spendloom.sources.tables import Table
 from tests.builders import data_files, export_of, item, values
 
 
@@ -44,3 +48,19 @@ def test_like_line_items_travel_and_are_stored_side_by_side(warehouse, mixed, sh
     for rows in (carried(*shuffles), pq.ParquetFile(f"{table.path}/{name}").read()):
         assert [stretches(rows[mixed.columns.index(field)]) for field in ("project", "sku")] == [3, 15]
     assert values(table.read(), "project.id", "sku.id", "cost") == values(mixed, "project.id", "sku.id", "cost")
+
+
+def shuffle_files(spark):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+    return {path.name for folder in folders for path in Path(folder.getPath()).glob("*/shuffle_*.data")}
+
+
+def test_a_write_leaves_no_shuffle_files_and_no_setting_behind(spark, tmp_path):
+    table = Table(spark, f"{tmp_path}/table", partition_by=("odd",))
+    earlier, settings = shuffle_files(spark), spark.conf.getAll
+    table.overwrite(spark.range(10).selectExpr("id", "id % 2 AS odd"))
+    deadline = time.monotonic() + 5
+    while shuffle_files(spark) - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files(spark) - earlier
+    assert spark.conf.getAll == settings and values(table.read(), "id") == list(range(10))
