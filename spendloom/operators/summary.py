@@ -52,7 +52,8 @@ LEGACY_KEY_FIELDS = (
 
 
 @cache
-def _key() -> Column:
+def summary_key() -> Column:
+    """``pk``, which follows from the dimensions."""
     return row_key(list(DIMENSIONS)).alias("pk")
 
 
@@ -82,7 +83,7 @@ def daily_summary(items: DataFrame) -> DataFrame:
 
     The rows come gathered by usage day, so storing them takes no further shuffle. The days are counted at once.
     """
-    summary = _summed(cost_rows(items), list(DIMENSIONS), "project_id").select(_key(), "*")
+    summary = _summed(cost_rows(items), list(DIMENSIONS), "project_id").select(summary_key(), "*")
     return summary.selectExpr(*PUBLISHED_COLUMNS, "line_items", *[entries.column for entries in ENTRY_LISTS])
 
 
@@ -92,7 +93,7 @@ def summary_by_key(items: DataFrame, *columns: str) -> DataFrame:
     ``columns`` are the measures and lists to carry besides ``line_items``; by default all of them.
     """
     chosen = columns or (*MEASURES, "line_items", *[entries.column for entries in ENTRY_LISTS])
-    costs = cost_rows(items).select(_key(), "usage_start_date", *dict.fromkeys([*chosen, "line_items"]))
+    costs = cost_rows(items).select(summary_key(), "usage_start_date", *dict.fromkeys([*chosen, "line_items"]))
     return _summed(costs, ["pk", "usage_start_date"])
 
 

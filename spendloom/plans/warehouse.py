@@ -147,7 +147,8 @@ class Warehouse:
     def wide_summary(self) -> Table:
         columns = [column for pivot in self.pivots.values() for column in pivot.column_types()]
         schema = ", ".join([summary.PUBLISHED_SCHEMA, *columns])
-        return self._by_day("wide_summary", schema, cluster_by=_SUMMARY_ORDER, wide=True, together="project_id")
+        layout = {"wide": True, "together": "project_id", "derived": (("pk", summary.summary_key),)}
+        return self._by_day("wide_summary", schema, cluster_by=_SUMMARY_ORDER, **layout)
 
     @property
     def reporting_tables(self) -> dict[str, Table]:

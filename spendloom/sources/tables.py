@@ -68,6 +68,8 @@ class Table:
             again. Turn it off when the rows come straight from a table with the same layout.
         wide: Gather the rows as `bundles`, by the first partition column, which must be a date.
         together: The field between whose values a large day of a ``wide`` table is split.
+        derived: Columns of a ``wide`` table that follow from the others, each with what makes it. They are made
+            again after the shuffle instead of crossing it, which pays for a hash that no codec can shorten.
         plain: Fields whose values seldom repeat, and so take less room without Parquet's dictionary.
         evolves: Rows may bring further fields and wider decimals. The table then records what all its files
             hold together, and is read and rewritten under that schema.
@@ -83,6 +85,7 @@ class Table:
     wide: bool = False
     together: str | None = None
     plain: tuple[str, ...] = ()
+    derived: tuple[tuple[str, Callable[[], Column]], ...] = ()
 
     def unshuffled(self) -> Table:
         """The same table, for writing rows that are gathered by partition already."""
@@ -266,10 +269,15 @@ class Table:
         patterns = [_any_of(scope[name]) if name in scope else "*" for name in self.partition_by]
         return glob(self.spark, self._folder(*patterns))
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        derived = {name: make() for name, make in self.derived}
+        gathered = bundles.by_day(rows.drop(*derived), self.partition_by[0], self.together, self.cluster_by)
+        return gathered.withColumns(derived).select(rows.columns) if derived else gathered
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         if self.partition_by and self.rebalance:
             if self.wide:
-                rows = bundles.by_day(rows, self.partition_by[0], self.together, self.cluster_by)
+                rows = self._gathered(rows)
             elif rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
                 rows = rows.hint("rebalance", *self.partition_by)
             else:

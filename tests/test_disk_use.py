@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from spendloom import bundles
-from spendloom.plans import detail
+from spendloom.plans import detail, label_columns, rebuild, refresh
 from spendloom.sources.tables import Table
 from tests.builders import data_files, export_of, item, values
 
@@ -64,3 +64,12 @@ def test_a_write_leaves_no_shuffle_files_and_no_setting_behind(spark, tmp_path):
         time.sleep(0.1)
     assert not shuffle_files(spark) - earlier
     assert spark.conf.getAll == settings and values(table.read(), "id") == list(range(10))
+
+
+def test_the_wide_table_has_the_summarys_keys_without_shuffling_them(warehouse, mixed, shuffles):
+    refresh.load_increment(warehouse, mixed, rebuild.SUMMARY_ONLY)
+    label_columns.add_label_columns(warehouse, {"label_table": {"label_deploy_id": ["deploy-id"]}})
+    stored, columns = warehouse.daily_summary.read(), ("pk", "project_id", "sku_id", "total_cost")
+    assert values(warehouse.wide_summary.read(), *columns) == values(stored, *columns)
+    shuffled = {value for column in carried(shuffles[-1]).columns for value in column.to_pylist()}
+    assert "p0" in shuffled and not shuffled & set(values(stored, "pk"))
