@@ -99,6 +99,7 @@ class Warehouse:
         self.alert_progress = Register(spark, f"{self.root}/alert_progress.json")
 
         # Kept current by streams.
+        self.waiting_days = Register(spark, f"{self.root}/waiting_usage_days.json")
         self.running_spend = self._table(
             "running_spend", f"{_RUNNING_SPEND}, last_load string", "usage_month", evolves=True
         )

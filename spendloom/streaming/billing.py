@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -26,13 +27,24 @@ def stream_billing_export(
     The checkpoint remembers files rather than days, so unlike the daily run a stream need not wait for an
     ingest day to close. Rows ingested after ``through`` are dropped for good. Feed a warehouse either by
     this stream or by the daily run, not by both.
+
+    Late charges make nearly every batch touch old days. A run that works off an inbox in several batches and stops
+    therefore only notes their days, and its last batch rebuilds them all at once. They stay noted across a restart.
     """
 
-    def load(warehouse: Warehouse, batch: DataFrame, load_id: str) -> None:
+    def load(warehouse: Warehouse, batch: DataFrame, load_id: str, is_interim: bool = False) -> None:
         if run_log.current_position(warehouse).last_stream_batch == load_id:
             return
         with run_log.logged_run(warehouse, run_log.STREAM_BATCH, load_id) as run:
             run.note(detail.append(warehouse, batch, load_id))
-            run_stages(warehouse, stages, run.usage_days)
-
-    return inbox.start(export, warehouse, "billing", load, through, continuous)
+            waiting = warehouse.waiting_days.get() or []
+            due = sorted({*run.usage_days, *map(date.fromisoformat, waiting)})
+            if is_interim:
+                warehouse.waiting_days.set(due)
+                return
+            run.usage_days = due
+            run_stages(warehouse, stages, due)
+            if waiting:
+                warehouse.waiting_days.set(None)
+
+    return inbox.start(export, warehouse, "billing", load, through, continuous, partial(load, is_interim=True))

@@ -17,6 +17,7 @@ from spendloom.operators import line_items
 from spendloom.plans.warehouse import Warehouse
 from spendloom.sources import exports
 from spendloom.sources.json_lines import JsonExport
+from spendloom.sources.registers import Register
 from spendloom.streaming import runner
 
 
@@ -41,6 +42,25 @@ class Inbox:
 Arrivals = Inbox | DataFrame
 
 
+@dataclass(frozen=True)
+class _Backlog:
+    """The files that a run found when it started, of which the newest was written at ``last_written``."""
+
+    last_written: int
+    progress: Register
+
+    def outlasts(self, load_id: str, written: int) -> bool:
+        """Note a batch whose newest file was ``written`` then, and tell whether a file is surely still unread."""
+        batch = int(load_id.rpartition("-")[2])
+        noted_batch, newest_read = (self.progress.get() if batch else None) or (-1, 0)
+        if noted_batch not in (batch - 1, batch):
+            # The batches that left no note may have read any of the files.
+            newest_read = self.last_written
+        newest_read = max(newest_read, written)
+        self.progress.set([batch, newest_read])
+        return newest_read < self.last_written
+
+
 def start(
     export: Arrivals,
     warehouse: Warehouse,
@@ -48,10 +68,12 @@ def start(
     write: runner.BatchWriter,
     through: date | None,
     continuous: runner.Continuous | None,
+    write_interim: runner.BatchWriter | None = None,
 ) -> StreamingQuery:
     """Resume a stream that hands ``write`` the checked line items ingested from the start date through ``through``.
 
     A stream that began as a frame over a folder can go on as the `Inbox` of that folder, with the same checkpoint.
+    Where a run works off an inbox and stops, ``write_interim`` gets the batches that another is sure to follow.
     """
 
     def wanted(items: DataFrame) -> DataFrame:
@@ -60,10 +82,15 @@ def start(
     if isinstance(export, DataFrame):
         return runner.start(wanted(export), warehouse, name, write, continuous)
 
+    names, backlog = runner.arriving_names(warehouse.spark, export.folder, export.max_files), None
+    if write_interim and export.max_files and not continuous:
+        progress = Register(warehouse.spark, f"{warehouse.root}/{name}_files_read.json")
+        backlog = _Backlog(runner.last_written(warehouse.spark, export.folder), progress)
+
     def write_files(warehouse: Warehouse, names: DataFrame, load_id: str) -> None:
-        if paths := [path for (path,) in names.collect()]:
-            items = exports.read_export_files(warehouse.spark, export.source, paths, export.schema)
-            write(warehouse, wanted(items), load_id)
+        if files := dict(names.collect()):
+            is_interim = backlog and backlog.outlasts(load_id, max(files.values())) and len(files) == export.max_files
+            items = exports.read_export_files(warehouse.spark, export.source, list(files), export.schema)
+            (write_interim if is_interim else write)(warehouse, wanted(items), load_id)
 
-    names = runner.arriving_names(warehouse.spark, export.folder, export.max_files)
     return runner.start(names, warehouse, name, write_files, continuous)

@@ -7,9 +7,11 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from spendloom.plans.warehouse import Warehouse
+from spendloom.sources.files import glob
 
 # Stores one batch. The third argument is its load id, which a replay of the batch receives again.
 BatchWriter = Callable[[Warehouse, DataFrame, str], None]
@@ -37,9 +39,20 @@ def arriving_files(spark: SparkSession, folder: str, schema: str, max_files: int
 
 
 def arriving_names(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """The ``path`` of every file that appears in ``folder`` and is not empty. None of them is opened."""
+    """The ``path`` of every file that appears in ``folder`` and is not empty, and when it was ``written``.
+
+    None of them is opened.
+    """
     reader = _reader(spark, _FILE_FACTS, max_files).format("binaryFile").option("recursiveFileLookup", "true")
-    return reader.load(folder).select("path")
+    return reader.load(folder).select("path", F.unix_millis("modificationTime").alias("written"))
+
+
+def last_written(spark: SparkSession, folder: str) -> int:
+    """The greatest ``written`` of the files that `arriving_names` would find in ``folder`` now, or 0."""
+    if not glob(spark, folder):
+        return 0
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return files.agg(F.max(F.unix_millis("modificationTime"))).first()[0] or 0
 
 
 def start(
