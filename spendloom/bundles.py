@@ -236,7 +236,12 @@ def _added_up(rows: pa.Table, keys: list[str], amounts: Mapping[str, pa.DataType
 
 
 def summed_by_day(
-    rows: DataFrame, day: str, keys: Sequence[str], amounts: Mapping[str, DataType], together: str | None = None
+    rows: DataFrame,
+    day: str,
+    keys: Sequence[str],
+    amounts: Mapping[str, DataType],
+    together: str | None = None,
+    alike: Sequence[str] = (),
 ) -> DataFrame:
     """One row per combination of ``keys``, which include ``day``, laid out as `by_day` does and in its one shuffle.
 
@@ -257,5 +262,6 @@ def summed_by_day(
                 yield from part.rename_columns(names).to_batches()
 
     schema = StructType([StructField(field.name, amounts.get(field.name, field.dataType)) for field in rows.schema])
-    shuffled = _shuffled(rows, _slice_number(day, together), F.xxhash64(*keys), partial(add_up, amounts=subtotals))
+    combine = partial(add_up, amounts=subtotals)
+    shuffled = _shuffled(rows, _slice_number(day, together), F.xxhash64(*keys), combine, alike)
     return shuffled.mapInArrow(unpack, schema.toNullable())

@@ -29,6 +29,9 @@ SUMMARY_SCHEMA = ", ".join(
 )
 PROJECT_SPEND_SCHEMA = f"project_id string, project_name string, usage_start_date date, total_net_cost {MONEY}"
 
+# Cost rows that agree in these have most of their other dimensions in common too.
+_ALIKE = ("project_id", "all_labels", "sku_id")
+
 # The fields of the older summary key, in the order in which existing reports hash them.
 LEGACY_KEY_FIELDS = (
     "billing_account_id",
@@ -67,7 +70,7 @@ def exact_measure(costs: DataFrame, name: str) -> Column:
     return _measure(name, costs.schema[name].dataType)
 
 
-def _summed(costs: DataFrame, keys: Sequence[str], together: str | None = None) -> DataFrame:
+def _summed(costs: DataFrame, keys: Sequence[str], together: str | None = None, alike: Sequence[str] = ()) -> DataFrame:
     """Cost rows added up by ``keys``, with the measures that they have as `exact_measure` gives them."""
     # To carry the lists, Spark would aggregate by sorting the wide rows on both sides of a shuffle.
     kinds = {
@@ -75,7 +78,7 @@ def _summed(costs: DataFrame, keys: Sequence[str], together: str | None = None)
         for field in costs.schema
         if field.name in MEASURES
     }
-    return bundles.summed_by_day(costs, "usage_start_date", keys, kinds | {"line_items": LongType()}, together)
+    return bundles.summed_by_day(costs, "usage_start_date", keys, kinds | {"line_items": LongType()}, together, alike)
 
 
 def daily_summary(items: DataFrame) -> DataFrame:
@@ -83,7 +86,7 @@ def daily_summary(items: DataFrame) -> DataFrame:
 
     The rows come gathered by usage day, so storing them takes no further shuffle. The days are counted at once.
     """
-    summary = _summed(cost_rows(items), list(DIMENSIONS), "project_id").select(summary_key(), "*")
+    summary = _summed(cost_rows(items), list(DIMENSIONS), "project_id", _ALIKE).select(summary_key(), "*")
     return summary.selectExpr(*PUBLISHED_COLUMNS, "line_items", *[entries.column for entries in ENTRY_LISTS])
 
 

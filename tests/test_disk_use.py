@@ -8,7 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from spendloom import bundles
+from spendloom.operators import line_items, summary
 from spendloom.plans import detail, label_columns, rebuild, refresh
+from spendloom.queries.snapshot import DEFAULTS
 from spendloom.sources.tables import Table
 from tests.builders import data_files, export_of, item, values
 
@@ -73,3 +75,9 @@ def test_the_wide_table_has_the_summarys_keys_without_shuffling_them(warehouse,
     assert values(warehouse.wide_summary.read(), *columns) == values(stored, *columns)
     shuffled = {value for column in carried(shuffles[-1]).columns for value in column.to_pylist()}
     assert "p0" in shuffled and not shuffled & set(values(stored, "pk"))
+
+
+def test_a_projects_sums_travel_side_by_side(mixed, shuffles):
+    items = line_items.reportable(mixed, DEFAULTS)
+    assert sum(values(summary.daily_summary(items), "total_cost")) == sum(range(60))
+    assert stretches(carried(*shuffles)[line_items.cost_rows(items).columns.index("project_id")]) == 3
