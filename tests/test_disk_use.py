@@ -8,11 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from spendloom import bundles
-from spendloom.operators import line_items, summary
+from spendloom.operators import line_items, reconciliation, summary
 from spendloom.plans import detail, label_columns, rebuild, refresh
 from spendloom.queries.snapshot import DEFAULTS
 from spendloom.sources.tables import Table
-from tests.builders import data_files, export_of, item, values
+from tests.builders import costs_of, data_files, export_of, item, values
+from tests.test_bundles import plan_of
 
 
 @pytest.fixture
@@ -81,3 +82,15 @@ def test_a_projects_sums_travel_side_by_side(mixed, shuffles):
     items = line_items.reportable(mixed, DEFAULTS)
     assert sum(values(summary.daily_summary(items), "total_cost")) == sum(range(60))
     assert stretches(carried(*shuffles)[line_items.cost_rows(items).columns.index("project_id")]) == 3
+
+
+def test_a_comparison_shuffles_each_side_once_and_pairs_null_keys(spark):
+    expected = costs_of(spark, item(1, 5, project=None), item(1, 2), item(2, 1))
+    stored = costs_of(spark, item(1, 3, project=None), item(1, 2))
+    found = reconciliation.differences(expected, stored, "usage_start_date", "project_id")
+    assert plan_of(found).count("Exchange hashpartitioning") == 2
+    assert values(found, "project_id", "figure", "difference") == [
+        (None, "total_cost", 2),
+        ("p", "line_items", 1),
+        ("p", "total_cost", 1),
+    ]
