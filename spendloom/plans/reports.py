@@ -32,7 +32,7 @@ from spendloom.operators import (
 )
 from spendloom.plans import alerting
 from spendloom.plans.warehouse import DAY, Warehouse, stored
-from spendloom.session import run_concurrently
+from spendloom.session import run_concurrently, shuffles_released
 from spendloom.sources.tables import Table
 
 
@@ -189,5 +189,7 @@ class Reports:
     def write(self, names: Sequence[str], output: str) -> dict[str, DataFrame]:
         """Write each report whole to the new folder ``output/<name>``, side by side, and read them back."""
         spark, reports = self._warehouse.spark, {name: self[name] for name in names}
-        run_concurrently(spark, *[partial(rows.write.parquet, f"{output}/{name}") for name, rows in reports.items()])
+        writes = [partial(rows.write.parquet, f"{output}/{name}", compression="zstd") for name, rows in reports.items()]
+        with shuffles_released(spark):
+            run_concurrently(spark, *writes)
         return {name: spark.read.schema(rows.schema).parquet(f"{output}/{name}") for name, rows in reports.items()}

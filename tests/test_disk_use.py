@@ -10,6 +10,7 @@ import pytest
 from spendloom import bundles
 from spendloom.operators import line_items, reconciliation, summary
 from spendloom.plans import detail, label_columns, rebuild, refresh
+from spendloom.plans.reports import Reports
 from spendloom.queries.snapshot import DEFAULTS
 from spendloom.sources.tables import Table
 from tests.builders import costs_of, data_files, export_of, item, values
@@ -94,3 +95,10 @@ def test_a_comparison_shuffles_each_side_once_and_pairs_null_keys(spark):
         ("p", "line_items", 1),
         ("p", "total_cost", 1),
     ]
+
+
+def test_reports_are_compressed_like_the_tables(warehouse, mixed, tmp_path):
+    warehouse.daily_summary.overwrite(summary.daily_summary(line_items.reportable(mixed, DEFAULTS)))
+    (written,) = Reports(warehouse).write(["daily_health"], f"{tmp_path}/reports").values()
+    assert {path.split(".")[-2] for path in written.inputFiles()} == {"zstd"}
+    assert values(written, "total_cost") == [sum(range(60))]
